@@ -1,0 +1,26 @@
+"""The standing choices of the current inspection campaign, for jobs that are given no others."""
+
+from datetime import date
+
+from heatgrade.period import Period
+
+# Everything recorded so far, and the day from which it is looked back on.
+CAMPAIGN = Period(date(2025, 12, 1), date(2026, 5, 31))
+AS_OF = date(2026, 6, 1)
+
+# What the period reports and the daily report cover.
+REPORT_PERIOD = Period(date(2026, 2, 1), date(2026, 4, 30))
+REPORT_DAY = date(2026, 3, 17)
+
+# The part of a plant that a narrowed report looks at: the main building's first sections.
+REPORT_FACILITY = "Главный корпус"
+REPORT_FOLDER = "Секция_1"
+
+# Readings before this day are not shown as the history of a piece of equipment.
+HISTORY_SINCE = date(2026, 1, 1)
+
+# Models learn from readings before this day and are judged on the later ones.
+TRAINING_CUTOFF = date(2026, 4, 1)
+
+# Uploads are taken into the table of latest findings in batches that end as these days begin.
+UPLOAD_CUTOFFS = (date(2026, 3, 1), date(2026, 4, 1))

@@ -46,11 +46,12 @@ class Ratio:
 
     def rounded(self, places: int, *, halves_to_even: bool = True) -> Column:
         """The quotient as a decimal with `places` digits. Halves go to even, or else upwards."""
-        unit = F.lit(Decimal(1).scaleb(-places))
+        unit = Decimal(1).scaleb(-places)
         step = self.denominator * unit
-        remainder = F.pmod(self.numerator, step)
-        units = ((self.numerator - remainder) / step).cast("decimal(28,0)")
-        goes_up = remainder * 2 >= step
-        if halves_to_even:
-            goes_up &= (remainder * 2 > step) | (F.pmod(units, F.lit(2)) == 1)
-        return (units + goes_up.cast("tinyint")) * unit
+        # Add half a step and split off the whole pairs of steps, which make an even result. The
+        # odd result follows if the rest exceeds one step, and a rest of just one step is the tie.
+        shifted = self.numerator + self.denominator * (unit / 2)
+        rest = F.pmod(shifted, step * 2)
+        even = ((shifted - rest) / step).cast("decimal(28,0)")
+        is_odd = rest > step if halves_to_even else rest >= step
+        return (even + is_odd.cast("tinyint")) * unit

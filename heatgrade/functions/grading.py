@@ -79,11 +79,6 @@ def sticker_grade() -> Column:
     return F.when(stickers.reached_limit(), EMERGENCY).otherwise(DEVELOPING)
 
 
-def grade() -> Column:
-    """The worse of the two grades."""
-    return F.least(camera_grade(), sticker_grade())
-
-
 def grade_name(number: Column) -> Column:
     """The name of a grade."""
     return F.elt(number, *map(F.lit, GRADE_NAMES.values()))
@@ -95,12 +90,6 @@ def camera_excess() -> Column:
     return F.greatest(_by_rule(lambda rule: rule.margin.as_double()), F.lit(0.0))
 
 
-@cache
-def worst_excess() -> Column:
-    """The larger of the camera's and the sticker's excess."""
-    return F.greatest(camera_excess(), stickers.sticker_excess())
-
-
 @cache
 def camera_margin() -> Ratio:
     """The exact amount by which the camera's reading is over its limit; negative if under."""

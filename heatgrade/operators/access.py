@@ -6,8 +6,9 @@ only if every plant that bears it, deleted ones included, is granted to them.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled
@@ -31,31 +32,32 @@ class Scope:
 
     def restrict(self, rows: DataFrame, name: str = "plant_name") -> DataFrame:
         """Keep the rows whose `plant_id` is covered, and set the column `name` to its name."""
+        is_covered, plant_name = self._lookup
+        return rows.where(is_covered).withColumn(name, plant_name)
+
+    @cached_property
+    def _lookup(self) -> tuple[Column, Column]:
         ids, names = list(self.plants), list(self.plants.values())
         name_by_id = F.map_from_arrays(F.lit(ids), F.lit(names)).cast("map<string,string>")
-        plant_id = F.col("plant_id")
-        return rows.where(plant_id.isin(ids)).withColumn(name, name_by_id[plant_id])
+        return F.col("plant_id").isin(ids), name_by_id[F.col("plant_id")]
 
 
 def grants(inspectors: DataFrame) -> DataFrame:
     """One row per inspector and distinct granted `plant_id`, beside the whole list `granted`."""
     return inspectors.selectExpr(
-        "id AS inspector_id", "plant_ids AS granted", "explode(array_distinct(plant_ids)) AS plant_id"
+        "id AS inspector_id",
+        "plant_ids AS granted",
+        "explode(array_distinct(plant_ids)) AS plant_id",
     )
 
 
 def open_plant_names(inspectors: DataFrame, plants: DataFrame) -> DataFrame:
     """One row per inspector and plant name open to them, with the sorted ids behind the name."""
-    names = (
-        plants.where(filled("name"))
-        .groupBy(F.col("name").alias("plant_name"))
-        .agg(F.sort_array(F.collect_set("id")).alias("plant_ids"), F.min("id").alias("plant_id"))
-    )
     # Whoever holds all plants of a name holds the first, so each name is met at most once.
     return (
         grants(inspectors)
-        .join(names, "plant_id")
-        .where(F.size(F.array_except("plant_ids", "granted")) == 0)
+        .join(_plants_by_name(plants), F.col("plant_id") == F.col("plant_ids")[0])
+        .where(_all_among(F.col("granted")))
         .select("inspector_id", "plant_name", "plant_ids")
     )
 
@@ -65,13 +67,14 @@ def visible_scope(
 ) -> Scope:
     """The requested plant names that are open to the requester; all of theirs by default."""
     inspectors = tables["inspector"].select("id", "plant_ids")
-    if requester is Role.SUPERVISOR:
-        requester = inspectors.agg(F.min("id")).first()[0]
-    names = open_plant_names(inspectors.where(F.col("id") == requester), tables.lookup("plant"))
+    by_role = requester is Role.SUPERVISOR
+    matching = inspectors.orderBy("id") if by_role else inspectors.where(F.col("id") == requester)
+    requester_id, granted = matching.first() or (None if by_role else requester, None)
+    names = _plants_by_name(tables["plant"]).where(_all_among(F.lit(granted).cast("array<string>")))
     if plant_names is not None:
         names = names.where(F.col("plant_name").isin(list(plant_names)))
     plants = names.select(F.explode("plant_ids"), "plant_name").collect()
-    return Scope(requester, dict(sorted(plants)))
+    return Scope(requester_id, dict(sorted(plants)))
 
 
 def authorise(
@@ -83,3 +86,15 @@ def authorise(
     if refused:
         raise AccessDenied(f"inspector {scope.requester_id} may not report on {refused}")
     return scope
+
+
+def _plants_by_name(plants: DataFrame) -> DataFrame:
+    return (
+        plants.where(filled("name"))
+        .groupBy(F.col("name").alias("plant_name"))
+        .agg(F.sort_array(F.collect_set("id")).alias("plant_ids"))
+    )
+
+
+def _all_among(granted: Column) -> Column:
+    return F.size(F.array_except("plant_ids", granted)) == 0

@@ -8,10 +8,11 @@ what came before.
 `order` should tell the rows of a group apart, because equal rows cannot be split.
 """
 
+import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled
@@ -20,6 +21,11 @@ from heatgrade.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# A group of this size is not worth splitting, however small the rest of the table is.
+HARMLESS_GROUP_ROWS = 5_000
+
+_BUCKETS_PER_PARTITION = 32
+
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `row_no`, counting from 1 within each group by `order`, ascending with nulls last."""
@@ -55,11 +61,12 @@ def first_rows(
 
 @dataclass(frozen=True, eq=False)
 class Fold:
-    """An aggregate of `value`, and the way to merge two of its partial results."""
+    """An aggregate of `value`, the way to merge two partial results, and its result for no rows."""
 
     value: str | Column
     aggregate: Callable[[str | Column], Column]
     merge: Callable[[Column, Column], Column]
+    empty: int | None = None
 
 
 def highest(value: str | Column) -> Fold:
@@ -74,54 +81,72 @@ def lowest(value: str | Column) -> Fold:
 
 def total(value: str | Column) -> Fold:
     """The sum of the values, or 0."""
-    return Fold(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    return Fold(value, F.sum, operator.add, empty=0)
+
+
+def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
+    """Tell whether a group might fill more than a quarter of an average shuffle partition.
+
+    Rows are counted per hash bucket, which bounds the size of every group in the bucket and takes
+    next to no shuffle. `rows` is read in full, so it should be a stored table.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = rows.groupBy(F.pmod(F.hash(*groups), F.lit(_BUCKETS_PER_PARTITION * partitions)))
+    fullest, all_rows = buckets.count().agg(F.max("count"), F.sum("count")).first()
+    return fullest is not None and fullest > max(HARMLESS_GROUP_ROWS, all_rows / partitions / 4)
 
 
 def with_preceding(
     rows: DataFrame, groups: Sequence[str], order: Order, **folds: Fold
 ) -> DataFrame:
-    """Add one column per fold, aggregating all earlier rows of the group but not the row itself."""
+    """Add one column per fold, aggregating all earlier rows of the group but not the row itself.
+
+    Slicing costs a second shuffle, so it is used only if the data has a group that needs it.
+    """
+    rows = materialize(rows)
+    if not has_hot_group(rows, groups):
+        return rows.select("*", *_folded(folds, Window.partitionBy(*groups).orderBy(*order), -1))
+
     run = ["_slice", *groups]
     in_run = Window.partitionBy(*run).orderBy(*order)
-    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_run.rowsBetween(Window.unboundedPreceding, 0)
-    totals = [fold.aggregate(fold.value).over(so_far).alias(name) for name, fold in folds.items()]
-    ends_run = F.lead("_slice").over(in_run).isNull()
-    within_slices = materialize(
+    run_total = F.when(F.lead("_slice").over(in_run).isNull(), F.struct(*_folded(folds, in_run, 0)))
+    sliced = materialize(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
-        .select(
-            "*",
-            *(fold.aggregate(fold.value).over(earlier).alias(name) for name, fold in folds.items()),
-            F.when(ends_run, F.struct(*totals)).alias("_total"),
-        )
+        .select("*", *_folded(folds, in_run, -1), run_total.alias("_total"))
     )
-    carried = F.broadcast(_carried_into_slices(within_slices, groups, folds))
-    merged = {name: fold.merge(F.col(name), F.col(f"_carry.{name}")) for name, fold in folds.items()}
-    return attach(within_slices, carried, run).withColumns(merged).select(*rows.columns, *folds)
+    carried = F.broadcast(_carried_into_slices(sliced, groups, folds))
+    merged = (
+        fold.merge(F.col(name), F.coalesce(f"_carry.{name}", F.lit(fold.empty))).alias(name)
+        for name, fold in folds.items()
+    )
+    return attach(sliced, carried, run).select(*rows.columns, *merged)
+
+
+def _folded(folds: dict[str, Fold], window: WindowSpec, last_row: int) -> list[Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+    return [
+        F.coalesce(fold.aggregate(fold.value).over(frame), F.lit(fold.empty)).alias(name)
+        for name, fold in folds.items()
+    ]
 
 
 def _carried_into_slices(
-    within_slices: DataFrame, groups: Sequence[str], folds: dict[str, Fold]
+    sliced: DataFrame, groups: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:
     """What earlier slices add to a slice's groups, in at most two rows per slice.
 
     Only the first and the last group of a slice can reach into another one.
     """
     run_total = F.struct(*groups, "_total")
-    earlier_slices = (
-        Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carry = [
-        fold.aggregate(f"_total.{name}").over(earlier_slices).alias(name)
-        for name, fold in folds.items()
-    ]
+    of_totals = {name: replace(fold, value=f"_total.{name}") for name, fold in folds.items()}
+    carry = F.struct(*_folded(of_totals, Window.partitionBy(*groups).orderBy("_slice"), -1))
     return (
-        within_slices.where(filled("_total"))
+        sliced.where(filled("_total"))
         .groupBy("_slice")
         .agg(F.array_distinct(F.array(F.min(run_total), F.max(run_total))).alias("_edges"))
         .select("_slice", F.inline("_edges"))
-        .select("_slice", *groups, F.struct(*carry).alias("_carry"))
+        .select("_slice", *groups, carry.alias("_carry"))
     )
 
 

@@ -14,6 +14,17 @@ from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import first_rows
 from heatgrade.sources.tables import Tables
 
+GRADE_COLUMNS = (
+    "t_sticker_min",
+    "criticality_sticker_numeric",
+    "criticality_load_numeric",
+    "t_sticker_excess",
+    "t_thermal_excess",
+    "t_over_max_excess",
+    "criticality_numeric",
+    "criticality",
+)
+
 
 def live_steps(steps: DataFrame) -> DataFrame:
     """The live rows of the step table, with the key named `step_id`."""
@@ -95,9 +106,10 @@ def findings(
         equipment_class().alias("is_panel"),
     )
     visits = live_inspections(inspections).join(described, "equipment_id")
-    visited = live_steps(steps).where(filled("defect_id")).join(visits, "inspection_id")
+    # The limits come first, so that a later filter on the grade sinks below both shuffles.
+    limited = with_limits(live_steps(steps).where(filled("defect_id")), tables)
     defects = live_defects(tables["equipment_defect"])
-    return with_limits(attach(visited, defects, ["defect_id"], "inner"), tables)
+    return attach(limited.join(visits, "inspection_id"), defects, ["defect_id"], "inner")
 
 
 def latest_per_defect(steps: DataFrame) -> DataFrame:
@@ -120,24 +132,22 @@ def load_rise_columns() -> dict[str, Column]:
     }
 
 
-@cache
-def grade_columns() -> dict[str, Column]:
-    """The grades of a reading and the amounts by which it passes its limits, by column name."""
-    return {
+def with_grades(readings: DataFrame) -> DataFrame:
+    """Add the load and rise columns and the `GRADE_COLUMNS` to steps that carry their limits."""
+    by_method = {
         "t_sticker_min": stickers.first_number(),
         "criticality_sticker_numeric": grading.sticker_grade(),
         "criticality_load_numeric": grading.camera_grade(),
         "t_sticker_excess": stickers.sticker_excess(),
         "t_thermal_excess": grading.camera_excess(),
-        "t_over_max_excess": grading.worst_excess(),
-        "criticality_numeric": grading.grade(),
-        "criticality": grading.grade_name(grading.grade()),
     }
-
-
-def with_grades(readings: DataFrame) -> DataFrame:
-    """Add the load, rise and grade columns to steps that carry their limits."""
-    return readings.withColumns(load_rise_columns() | grade_columns())
+    worse_grade = F.least("criticality_sticker_numeric", "criticality_load_numeric")
+    overall = {
+        "t_over_max_excess": F.greatest("t_sticker_excess", "t_thermal_excess"),
+        "criticality_numeric": worse_grade,
+        "criticality": grading.grade_name(worse_grade),
+    }
+    return readings.withColumns(load_rise_columns() | by_method).withColumns(overall)
 
 
 def graded_findings(tables: Tables) -> DataFrame:

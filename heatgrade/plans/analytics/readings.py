@@ -7,6 +7,7 @@ from heatgrade.functions.grading import EMERGENCY
 from heatgrade.functions.load import load_band, rise
 from heatgrade.functions.predicates import filled
 from heatgrade.operators.defects import UNIT
+from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import highest_as_of
 from heatgrade.operators.readings import (
     findings,
@@ -16,6 +17,7 @@ from heatgrade.operators.readings import (
     live_steps,
 )
 from heatgrade.parameters import job
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
 
 # A quantile's place is off by at most the number of readings divided by this.
@@ -26,13 +28,15 @@ QUANTILE_ACCURACY = 2000
 def previous_unit_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each finding beside the last earlier camera reading of its unit, with or without a defect."""
     tables = Tables(spark, data_dir)
-    current = findings(tables).select("step_id", *UNIT, "started_at", "t_observed")
-    earlier = (
-        inspected_steps(tables)
-        .where(filled("t_observed"))
-        .withColumn("previous", F.struct("started_at", "step_id", "t_observed"))
+    reading = ["step_id", *UNIT, "started_at", "t_observed"]
+    current = materialize(findings(tables).select(*reading))
+    measured = inspected_steps(tables).where(filled("t_observed")).select(*reading)
+    earlier = attach(measured, current.select(*UNIT).distinct(), UNIT, "left_semi").withColumn(
+        "previous", F.struct("started_at", "step_id", "t_observed")
+    )
+    paired = highest_as_of(
+        current, earlier, UNIT, at="started_at", value="previous", inclusive=False
     )
-    paired = highest_as_of(current, earlier, UNIT, at="started_at", value="previous", inclusive=False)
     return paired.selectExpr(
         "step_id",
         "previous.step_id AS previous_step_id",

@@ -5,13 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.functions.grading import grade, worst_excess
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import day_of
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import attach
 from heatgrade.operators.quantiles import exact_quantiles
-from heatgrade.operators.readings import findings, live_inspections, live_steps
+from heatgrade.operators.readings import findings, live_inspections, live_steps, with_grades
 from heatgrade.parameters import job
 from heatgrade.sources.schemas import MEASURE
 from heatgrade.sources.scratch import materialize
@@ -24,9 +23,9 @@ def limit_change_impact(spark: SparkSession, data_dir: str, *, lower_by: float =
     change = F.lit(Decimal(str(lower_by))).cast(MEASURE)
     return (
         findings(Tables(spark, data_dir))
-        .withColumns({"old_grade": grade(), "old_excess": worst_excess()})
+        .transform(_graded_as, "old")
         .withColumns({limit: F.col(limit) - change for limit in ("t_max", "t_excess")})
-        .withColumns({"new_grade": grade(), "new_excess": worst_excess()})
+        .transform(_graded_as, "new")
         .where("new_grade != old_grade")
         .select(
             "step_id",
@@ -69,13 +68,17 @@ def ambient_fill_regrade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         attach(lacking, typical, place)
-        .withColumn("old_grade", grade())
-        .withColumn("t_environment", F.col("filled_ambient"))
-        .select(
-            "step_id",
-            F.zeroifnull("size").alias("donors"),
-            "filled_ambient",
-            "old_grade",
-            grade().alias("new_grade"),
-        )
+        .transform(_graded_as, "old")
+        .withColumns({"t_environment": F.col("filled_ambient"), "donors": F.zeroifnull("size")})
+        .transform(_graded_as, "new")
+        .select("step_id", "donors", "filled_ambient", "old_grade", "new_grade")
+    )
+
+
+def _graded_as(readings: DataFrame, prefix: str) -> DataFrame:
+    """Add `<prefix>_grade` and `<prefix>_excess` for the values that the readings now have."""
+    return with_grades(readings).select(
+        *readings.columns,
+        F.col("criticality_numeric").alias(f"{prefix}_grade"),
+        F.col("t_over_max_excess").alias(f"{prefix}_excess"),
     )

@@ -11,8 +11,9 @@ from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
 from heatgrade.operators.readings import graded_steps
 from heatgrade.parameters import job
-from heatgrade.plans.models.classifier import Classifier, clipped
-from heatgrade.plans.models.features import full_load_share, ramps, seen_share
+from heatgrade.plans.models.classifier import Classifier
+from heatgrade.plans.models.features import on_grid, ramps, with_heat_shares
+from heatgrade.plans.models.metrics import area_under_roc, report_metrics
 from heatgrade.sources.scratch import output_folder
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
@@ -34,17 +35,13 @@ def attention_flag_model(
     limits. Writes `model`, `scores` and `metrics`, and returns the scores.
     """
     folder = output_folder(spark, output_dir)
-    steps = (
-        graded_steps(Tables(spark, data_dir))
-        .where(filled("started_at"))
-        .withColumns({"seen_share": seen_share(), "full_load_share": full_load_share()})
-    )
+    steps = with_heat_shares(graded_steps(Tables(spark, data_dir)).where(filled("started_at")))
     is_example = (F.col("started_at") < midnight(cutoff)) & filled(LABEL)
     classifier = Classifier(_features(), folder)
     classifier.train(steps.where(is_example), LABEL)
     scores = classifier.score(steps.where(~is_example), "score").select("step_id", LABEL, "score")
     scores = store(scores, folder, "scores")
-    classifier.report(scores, LABEL, "score")
+    report_metrics(area_under_roc(scores, LABEL, "score"), folder)
     return scores
 
 
@@ -53,11 +50,11 @@ def _features() -> dict[str, Column]:
         **ramps("seen", F.col("seen_share"), 0.0, 0.3, 0.7, 1.5),
         **ramps("full_load", F.col("full_load_share"), 0.0, 0.5, 1.0, 1.5, 3.0),
         "no_rise": F.isnull("seen_share"),
-        "lead_over_like_unit": clipped(F.expr("t_observed - t_similar_unit"), 0.0, 50.0),
+        "lead_over_like_unit": on_grid(F.expr("t_observed - t_similar_unit"), 10.0, 50.0),
         "camera_critical": F.col("criticality_load_numeric") == CRITICAL,
         "camera_emergency": F.col("criticality_load_numeric") == EMERGENCY,
         "camera_sees_unit": F.col("is_test_ready"),
         "sticker_has_number": filled("t_sticker_min"),
-        "sticker_share": clipped(F.try_divide("t_sticker_min", "t_max"), 0.0, 1.5),
+        "sticker_share": on_grid(F.try_divide("t_sticker_min", "t_max"), 0.25, 1.5),
         "sticker_alarm": F.col("criticality_sticker_numeric") == EMERGENCY,
     }

@@ -4,24 +4,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.plans.models.metrics import report_metrics
 from heatgrade.sources.scratch import materialize
 
 REGULARISATION = 0.001
 MAX_ITERATIONS = 20
 
 
-def clipped(value: Column, lowest: float, highest: float) -> Column:
-    """`value` as a double within bounds, so that a typing error has no leverage. Null stays."""
-    bounded = F.least(F.greatest(value.cast("double"), F.lit(lowest)), F.lit(highest))
-    return F.when(value.isNotNull(), bounded)
-
-
 @dataclass(frozen=True, eq=False)
 class Classifier:
     """A model kept in `<output_dir>/model`. Features are numbers or flags, and null counts as 0."""
@@ -32,34 +24,38 @@ class Classifier:
     def train(self, examples: DataFrame, label: str) -> None:
         """Fit the boolean column `label` and save the model.
 
-        One blank example of each class acts as a weak prior, which keeps the fit finite when the
-        examples are all alike or there are none.
+        Equal examples become one weighted row. With features on a coarse grid the optimiser then
+        iterates over a table that stops growing with the data. One blank example of each class
+        acts as a weak prior, which keeps the fit finite if the examples are all alike or absent.
         """
-        blank = F.array_repeat(F.lit(0.0), len(self.features))
-        prior = examples.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
-        rows = materialize(examples.select(self._values().alias("values"), label).union(prior))
-        training = rows.select(
-            array_to_vector("values").alias("features"), F.col(label).cast("double").alias("label")
+        counted = (
+            examples.select(*self._values(), F.col(label).cast("double").alias("label"))
+            .groupBy(*self.features, "label")
+            .agg(F.count("*").alias("weight"))
+        )
+        prior = examples.sparkSession.sql("VALUES (0D, 1L), (1D, 1L) AS prior(label, weight)")
+        weighted = materialize(counted.unionByName(prior, allowMissingColumns=True).fillna(0.0))
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+        regression = LogisticRegression(
+            weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS
         )
-        model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS).fit(training)
-        model.write().overwrite().save(f"{self.output_dir}/model")
+        regression.fit(assembler.transform(weighted)).write().overwrite().save(self._path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the column `name`: the chance of a true label according to the saved model."""
-        model = LogisticRegressionModel.load(f"{self.output_dir}/model")
-        scored = model.transform(rows.withColumn("features", array_to_vector(self._values())))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        """Add the column `name`: the chance of a true label according to the saved model.
 
-    def report(self, scored: DataFrame, label: str, score: str) -> None:
-        """Report the area under the ROC curve of the labelled rows; null if a class is absent."""
-        labelled = scored.select(F.col(label).cast("double").alias("label"), score).dropna()
-        area = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(labelled)
-        counts = labelled.selectExpr(
-            "count_if(label = 1) AS positives", "count_if(label = 0) AS negatives"
-        )
-        has_both = F.least("positives", "negatives") > 0
-        report_metrics(counts.withColumn("area_under_roc", F.when(has_both, area)), self.output_dir)
-
-    def _values(self) -> Column:
-        values = (F.coalesce(value.cast("double"), F.lit(0.0)) for value in self.features.values())
-        return F.array(*values)
+        The model is applied as plain arithmetic, so that no vector is built per row.
+        """
+        model = LogisticRegressionModel.load(self._path)
+        terms = (value * float(weight) for value, weight in zip(self._values(), model.coefficients))
+        return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+
+    @property
+    def _path(self) -> str:
+        return f"{self.output_dir}/model"
+
+    def _values(self) -> list[Column]:
+        return [
+            F.coalesce(value.cast("double"), F.lit(0.0)).alias(name)
+            for name, value in self.features.items()
+        ]

@@ -10,10 +10,17 @@ from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
 from heatgrade.operators.defects import UNIT
 from heatgrade.operators.ordering import Fold, highest, total, with_preceding
-from heatgrade.operators.readings import inspected_steps, with_limits
+from heatgrade.operators.readings import live_inspections, live_steps, with_limits
 from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
-from heatgrade.plans.models.features import full_load_share, ramps
+from heatgrade.plans.models.features import (
+    HIGHEST_SHARE,
+    SHARE_STEP,
+    on_grid,
+    ramps,
+    with_heat_shares,
+)
+from heatgrade.plans.models.metrics import area_under_roc, report_metrics
 from heatgrade.sources.scratch import materialize, output_folder
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
@@ -36,15 +43,7 @@ def next_visit_defect_risk(
     returns the scores.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    readings = materialize(
-        with_limits(inspected_steps(tables).where(filled(*UNIT, "started_at")), tables, "left").select(
-            *UNIT,
-            *ORDER,
-            filled("defect_id").alias("has_defect"),
-            full_load_share().alias("heat"),
-            "is_attention_required",
-        )
-    )
+    readings = materialize(_unit_readings(tables))
     is_past = F.col("started_at") < midnight(cutoff)
     past, record = readings.where(is_past), _unit_record()
 
@@ -69,10 +68,29 @@ def next_visit_defect_risk(
         .selectExpr(*UNIT, "last.step_id AS last_step_id", "outcome", "risk")
     )
     scores = store(scores, folder, "scores")
-    classifier.report(scores, "outcome", "risk")
+    report_metrics(area_under_roc(scores, "outcome", "risk"), folder)
     return scores
 
 
+def _unit_readings(tables: Tables) -> DataFrame:
+    """The timed readings of all known units, cut down to what the model uses before the join."""
+    steps = with_heat_shares(with_limits(live_steps(tables["inspection_step"]), tables, "left"))
+    visits = live_inspections(tables["inspection"]).select("inspection_id", "equipment_id")
+    return (
+        steps.selectExpr(
+            "inspection_id",
+            "unit_name",
+            *ORDER,
+            "defect_id IS NOT NULL AS has_defect",
+            "full_load_share AS heat",
+            "is_attention_required",
+        )
+        .join(visits, "inspection_id")
+        .where(filled(*UNIT, "started_at"))
+        .drop("inspection_id")
+    )
+
+
 def _unit_record() -> dict[str, Fold]:
     """What is remembered of a unit's readings so far."""
     return {
@@ -84,10 +102,11 @@ def _unit_record() -> dict[str, Fold]:
 
 
 def _features() -> dict[str, Column]:
-    knots = (0.0, 0.25, 0.45, 0.7, 1.2, 3.0)
+    knots = (0.0, 0.25, 0.45, 0.7, 1.2, HIGHEST_SHARE)
+    mean_heat = on_grid(F.try_divide("heat_sum", "heat_readings"), SHARE_STEP, HIGHEST_SHARE)
     return {
         **ramps("last_heat", F.col("last.heat"), *knots),
-        **ramps("mean_heat", F.try_divide("heat_sum", "heat_readings"), *knots),
+        **ramps("mean_heat", mean_heat, *knots),
         "last_not_measured": F.isnull("last.heat"),
         "never_measured": F.col("heat_readings") == 0,
         "last_marked": F.col("last.is_attention_required"),

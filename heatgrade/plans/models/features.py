@@ -1,10 +1,11 @@
 """Measures of how hot a reading is that compare across contact types and loads."""
 
-from pyspark.sql import Column
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.functions import load
-from heatgrade.plans.models.classifier import clipped
 
 # Stand-ins for a permitted rise and a load factor that are not known.
 TYPICAL_LIMIT = 50.0
@@ -15,26 +16,36 @@ LOWEST_SCALED_LOAD = 0.4
 
 HIGHEST_SHARE = 3.0
 
-
-def seen_share() -> Column:
-    """The rise as it was seen, as a share of the permitted rise."""
-    return clipped(load.rise().cast("double") / _limit(), 0.0, HIGHEST_SHARE)
+# A power of two, so that sums of shares are exact in whatever order they are added.
+SHARE_STEP = 1 / 32
 
 
-def full_load_share() -> Column:
-    """The rise scaled to full load, as a share of the permitted rise."""
+def with_heat_shares(readings: DataFrame) -> DataFrame:
+    """Add the rise as a share of the permitted rise: `seen_share` and `full_load_share`."""
+    limit = F.when(F.col("t_excess") > 0, F.col("t_excess").cast("double")).otherwise(TYPICAL_LIMIT)
     factor = F.coalesce(F.abs(load.load_factor().as_double()), F.lit(TYPICAL_LOAD))
-    believed = clipped(factor, LOWEST_SCALED_LOAD, float(load.HIGHEST_PLAUSIBLE_LOAD))
-    return clipped(seen_share() / F.pow(believed, 2), 0.0, HIGHEST_SHARE)
+    believed = _clipped(factor, LOWEST_SCALED_LOAD, float(load.HIGHEST_PLAUSIBLE_LOAD))
+    seen = load.rise().cast("double") / limit
+    shares = {"seen_share": seen, "full_load_share": seen / F.pow(believed, 2)}
+    return readings.withColumns(shares).withColumns(
+        {name: on_grid(F.col(name), SHARE_STEP, HIGHEST_SHARE) for name in shares}
+    )
+
+
+def on_grid(value: Column, step: float, highest: float) -> Column:
+    """`value` in whole steps from 0 to `highest`, so that a typing error has no leverage."""
+    steps = F.rint(_clipped(value.cast("double"), 0.0, highest) / step)
+    return F.when(value.isNotNull(), steps * step)
 
 
 def ramps(name: str, value: Column, *knots: float) -> dict[str, Column]:
     """`value` cut into the stretches between `knots`, so that a linear model can bend at each."""
     return {
-        f"{name}_{lower}_to_{upper}": clipped(value, lower, upper) - lower
-        for lower, upper in zip(knots, knots[1:])
+        f"{name}_ramp_{number}": _clipped(value, lower, upper) - lower
+        for number, (lower, upper) in enumerate(pairwise(knots), start=1)
     }
 
 
-def _limit() -> Column:
-    return F.when(F.col("t_excess") > 0, F.col("t_excess").cast("double")).otherwise(TYPICAL_LIMIT)
+def _clipped(value: Column, lowest: float, highest: float) -> Column:
+    """`value` within bounds; null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

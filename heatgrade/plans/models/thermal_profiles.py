@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.functions import load
 from heatgrade.functions.predicates import filled
-from heatgrade.operators.quantiles import exact_quantiles
+from heatgrade.operators.quantiles import exact_medians
 from heatgrade.operators.readings import inspected_steps
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
@@ -17,8 +17,7 @@ from heatgrade.sources.tables import Tables
 
 MIN_READINGS = 5
 
-# Each trait of a profile, and the statistic of the readings that gives it.
-TRAITS = {"median_rise": "median", "median_load": "median", "defect_share": "mean"}
+TRAITS = ("median_rise", "median_load", "defect_share")
 
 # K-means can settle in a poor optimum, so it starts several times and the best result is kept.
 SEEDS = (1, 2, 3)
@@ -45,27 +44,26 @@ def equipment_thermal_clusters(
 
 
 def _profiles(tables: Tables) -> DataFrame:
-    """The traits of all equipment with enough readings, all three from one pass over the steps."""
-    values = (
+    """The traits of all equipment with enough readings."""
+    readings = materialize(
         inspected_steps(tables)
         .where(filled("equipment_id", "t_observed", "t_environment") & load.has_plausible_load())
         .select(
             "equipment_id",
-            load.rise().cast("double").alias("median_rise"),
-            load.load_factor().as_double().alias("median_load"),
-            filled("defect_id").cast("double").alias("defect_share"),
+            load.rise().cast("double").alias("rise"),
+            load.load_factor().as_double().alias("load"),
+            filled("defect_id").cast("int").alias("has_defect"),
         )
-        .unpivot("equipment_id", list(TRAITS), "trait", "value")
     )
-    traits = (
-        F.max(F.when(F.col("trait") == trait, F.col(statistic))).alias(trait)
-        for trait, statistic in TRAITS.items()
+    shares = (
+        readings.groupBy("equipment_id")
+        .agg(F.count("*").alias("readings"), F.avg("has_defect").alias("defect_share"))
+        .where(F.col("readings") >= MIN_READINGS)
     )
     return (
-        exact_quantiles(values, ["equipment_id", "trait"], "value", median=0.5)
-        .where(F.col("size") >= MIN_READINGS)
-        .groupBy("equipment_id")
-        .agg(*traits)
+        exact_medians(readings, ["equipment_id"], "rise", "load")
+        .join(shares, "equipment_id")
+        .selectExpr("equipment_id", "rise AS median_rise", "load AS median_load", "defect_share")
     )
 
 

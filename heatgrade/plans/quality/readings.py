@@ -12,8 +12,8 @@ from heatgrade.operators.ordering import highest_as_of
 from heatgrade.operators.readings import graded_steps, live_inspections, with_limits
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
-from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import TEXT_TIMESTAMPS, store
+from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
 # No contact or switch room is colder or hotter than this, in °C.
@@ -78,23 +78,23 @@ def resubmitted_steps(
     """
     steps, folder = Tables(spark, data_dir)["inspection_step"], output_folder(spark, output_dir)
     content = [name for name in steps.columns if name not in ("id", "synced_at")]
-    # JSON tells null from empty and keeps list order; its digest stands in for the wide row.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*content), TEXT_TIMESTAMPS), 256))
     candidates = steps.where(is_live() & filled("inspection_id")).select(
-        F.col("id").alias("step_id"), "inspection_id", "synced_at", digest.alias("content")
+        F.col("id").alias("step_id"),
+        "synced_at",
+        F.struct(*content).alias("content"),
+        F.xxhash64(*content).alias("hash"),
     )
-    repeated = (
-        candidates.groupBy("content")
-        .agg(
-            F.min(F.struct("synced_at", "step_id"))["step_id"].alias("kept_step_id"),
-            F.count("*").alias("copies"),
-        )
-        .where("copies > 1")
+    # Equal hashes only narrow the search; the few steps that share one are compared in full.
+    shared_hashes = candidates.groupBy("hash").count().where("count > 1").drop("count")
+    suspects = materialize(candidates.join(materialize(shared_hashes), "hash", "left_semi"))
+    originals = suspects.groupBy("content").agg(
+        F.min(F.struct("synced_at", "step_id"))["step_id"].alias("kept_step_id"),
+        F.count("*").alias("copies"),
     )
     surplus = (
-        attach(candidates, repeated, ["content"], "inner")
+        attach(suspects, originals, ["content"])
         .where("step_id != kept_step_id")
-        .select("step_id", "kept_step_id", "inspection_id", "copies")
+        .select("step_id", "kept_step_id", "content.inspection_id", "copies")
     )
     surplus = store(surplus, folder, "resubmitted")
     remaining = steps.join(surplus.selectExpr("step_id AS id"), "id", "left_anti")

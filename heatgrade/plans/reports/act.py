@@ -46,7 +46,7 @@ def service_act(
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     # An act is filed under the requested name but prints the name stored with the equipment.
-    equipment = scope.restrict(all_equipment(tables), name="requested_name")
+    equipment = scope.restrict(all_equipment(tables), name="act")
     readings = (
         completed_with_readings(tables.during("inspection", period), tables["inspection_step"])
         .groupBy("equipment_id")
@@ -57,17 +57,15 @@ def service_act(
         .groupBy("equipment_id")
         .agg(stickers_installed())
     )
-    act = (
+    lines = (
         equipment.join(readings, "equipment_id", "left")
         .join(stickers, "equipment_id", "left")
         .where(filled("inspection") | filled("montage"))
         .withColumn("equipment_path", flat_path())
-        .select(
-            "requested_name", "equipment_id", "plant_name", "equipment_path", "inspection", "montage"
-        )
+        .select("act", "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
+        .hint("rebalance", "act")
     )
-    stored = store_by_plant(act, output_folder(spark, output_dir), "data", "requested_name")
-    return stored.drop("requested_name")
+    return store_by_plant(lines, output_folder(spark, output_dir), "data", "act").drop("act")
 
 
 @job

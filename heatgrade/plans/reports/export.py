@@ -41,7 +41,8 @@ def report_export(
         raise ParameterError("name at least one format")
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     listed = findings(tables).select(*COLUMNS, "image_ids")
-    rows = materialize(with_image_keys(listed, tables["inspection_image"]).drop("visual_image_ids"))
+    pictured = with_image_keys(listed, tables["inspection_image"]).drop("visual_image_ids")
+    rows = materialize(pictured.hint("rebalance", "plant_id"))
 
     def export(file_format: str) -> DataFrame:
         stored = store_by_plant(rows, folder, file_format, "plant_id", file_format)

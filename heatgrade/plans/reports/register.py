@@ -9,8 +9,8 @@ from heatgrade.operators.access import visible_scope
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import image_keys
 from heatgrade.operators.readings import (
+    GRADE_COLUMNS,
     findings,
-    grade_columns,
     graded_steps,
     live_steps,
     load_rise_columns,
@@ -77,7 +77,7 @@ def reading_load_rises(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def reading_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live reading's grade from camera and sticker, and how far it passes its limit."""
-    return graded_steps(Tables(spark, data_dir)).select("step_id", *grade_columns())
+    return graded_steps(Tables(spark, data_dir)).select("step_id", *GRADE_COLUMNS)
 
 
 @job

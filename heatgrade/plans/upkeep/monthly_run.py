@@ -17,7 +17,7 @@ from heatgrade.functions.grading import counts_by_grade
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import union_all
-from heatgrade.operators.readings import grade_columns, graded_findings
+from heatgrade.operators.readings import GRADE_COLUMNS, graded_findings
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
 from heatgrade.sources.keyed_table import KeyedTable
@@ -62,7 +62,8 @@ def monthly_protocol_run(
     findings = materialize(
         graded_findings(Tables(spark, data_dir))
         .where(filled("plant_id", "inspected_at"))
-        .select(*FINDING_COLUMNS, *grade_columns(), month_of("inspected_at").alias("month")),
+        .select(*FINDING_COLUMNS, *GRADE_COLUMNS, month_of("inspected_at").alias("month"))
+        .hint("rebalance", "month", "plant_id"),
         partition_by="month",
     )
     months = _months_in(findings)

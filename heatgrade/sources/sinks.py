@@ -13,14 +13,14 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from heatgrade.parameters import ParameterError
 
 # Spark would cut timestamps to milliseconds when it writes them as text.
-TEXT_TIMESTAMPS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # CSV follows RFC 4180: quotes are doubled, null is an empty field and empty text is "".
 FORMAT_OPTIONS = {
     "parquet": {},
-    "json": TEXT_TIMESTAMPS,
+    "json": _MICROSECONDS,
     "csv": {
-        **TEXT_TIMESTAMPS,
+        **_MICROSECONDS,
         "header": True,
         "escape": '"',
         "lineSep": "\n",
@@ -62,7 +62,7 @@ def store(
         raise ParameterError(f"format must be one of {list(FORMAT_OPTIONS)}, not {file_format!r}")
     path = f"{output_dir}/{name}"
     nested = _as_json(rows.schema, file_format)
-    as_text = {field.name: F.to_json(field.name, TEXT_TIMESTAMPS) for field in nested}
+    as_text = {field.name: F.to_json(field.name, _MICROSECONDS) for field in nested}
     writer = rows.withColumns(as_text).write.option("partitionOverwriteMode", "static")
     writer.save(path, file_format, "overwrite", list(partition_by), **FORMAT_OPTIONS[file_format])
     return load(rows.sparkSession, path, rows.schema, file_format)
@@ -73,13 +73,10 @@ def store_by_plant(
 ) -> DataFrame:
     """As `store`, with one subfolder for each value of the column `plant`.
 
-    Numbered rows already lie in ranges by plant and keep their order in each file. Other rows are
-    rebalanced, which gives small plants few files and shares a large one among many tasks.
+    Nothing is shuffled here, so a large plant is written by many tasks. To get few files, pass
+    rows that were numbered or rebalanced by plant. Numbered rows keep their order in each file.
     """
-    if "row_no" in rows.columns:
-        order = [PLANT_FOLDER, "row_no"]
-    else:
-        order, rows = [PLANT_FOLDER], rows.hint("rebalance", plant)
+    order = [PLANT_FOLDER, "row_no"] if "row_no" in rows.columns else [PLANT_FOLDER]
     keyed = rows.withColumn(PLANT_FOLDER, folder_key(plant)).sortWithinPartitions(*order)
     stored = store(keyed, output_dir, name, file_format=file_format, partition_by=[PLANT_FOLDER])
     return stored.drop(PLANT_FOLDER)
@@ -96,7 +93,7 @@ def load(
         # Spark takes "" for null too, unless the null marker is a text that cannot occur.
         options["nullValue"] = uuid.uuid4().hex
     rows = spark.read.load(path, file_format, on_disk, **options)
-    parsed = {f.name: F.from_json(f.name, f.dataType, TEXT_TIMESTAMPS) for f in nested}
+    parsed = {f.name: F.from_json(f.name, f.dataType, _MICROSECONDS) for f in nested}
     return rows.withColumns(parsed).select(*(f"`{name}`" for name in schema.names))
 
 

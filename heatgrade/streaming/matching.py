@@ -1,16 +1,26 @@
-"""Pairing the streams of readings and of inspections, which devices upload separately."""
+"""Pairing the streams of readings and of inspections, which devices upload separately.
+
+Spark's stream-to-stream join would put every row through the state store, and could not split
+an inspection with very many steps. Here each batch is paired by an ordinary join, and only the
+rows that are young enough to find a partner later are kept, in a table of their own.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled, is_live
-from heatgrade.functions.times import epoch_seconds
+from heatgrade.functions.times import SECONDS_PER_HOUR, seconds_between
+from heatgrade.operators.joins import attach, union_all
 from heatgrade.parameters import job
+from heatgrade.sources.scratch import materialize
+from heatgrade.sources.sinks import load, store
 from heatgrade.streaming.runner import StreamOutput, read_uploads
 
-# Streaming joins do not split hot keys, so the steps of an inspection are spread over this many
-# lanes and the inspection waits in each. Changing it needs a fresh output folder.
-LANES = 8
+SCHEMA = """
+    step_id string, inspection_id string, equipment_id string, inspector_id bigint,
+    t_observed decimal(9,3), matched_at timestamp_ntz"""
 
 
 @job
@@ -26,44 +36,68 @@ def stream_step_inspection_match(
 ) -> DataFrame:
     """Append to `matched_steps` each live step that arrives within hours of its live inspection.
 
-    Either may come first. Files must land in order of `synced_at`, give or take `disorder_hours`;
-    that is what lets a waiting row be forgotten once its partner can no longer come.
+    Either may come first. Each table's files must land in order of `synced_at`, give or take
+    `disorder_hours`; that is what lets a waiting row be forgotten once its partner cannot come.
     """
+    steps, inspections = (
+        read_uploads(spark, inbox_dir or data_dir, table, files_per_batch).where(is_live())
+        for table in ("inspection_step", "inspection")
+    )
+    arrivals = union_all(
+        [
+            steps.selectExpr("true AS is_step", "synced_at", "inspection_id", "id", "t_observed"),
+            inspections.selectExpr(
+                "false AS is_step", "synced_at", "id AS inspection_id", "equipment_id", "inspector_id"
+            ),
+        ]
+    )
+    output = StreamOutput(spark, output_dir)
+    match = partial(_match_batch, output.folder, within_hours, disorder_hours)
+    output.for_each_batch(arrivals.where(filled("inspection_id")), "matched_steps", match)
+    return output.read("matched_steps", SCHEMA)
 
-    def arrivals(table: str, side: str) -> DataFrame:
-        # Watermarks need a zoned timestamp; reading the wall clock as UTC keeps all distances.
-        arrived = F.timestamp_seconds(epoch_seconds("synced_at"))
-        return (
-            read_uploads(spark, inbox_dir or data_dir, table, files_per_batch)
-            .withColumn(f"{side}_arrived", arrived)
-            .withWatermark(f"{side}_arrived", f"{disorder_hours} hours")
-            .where(is_live())
-        )
 
-    steps = (
-        arrivals("inspection_step", "step")
-        .where(filled("inspection_id"))
-        .selectExpr("id AS step_id", "inspection_id", "t_observed", "synced_at", "step_arrived")
-        .withColumn("step_lane", F.pmod(F.hash("step_id"), F.lit(LANES)))
-    )
-    inspections = (
-        arrivals("inspection", "visit")
+def _match_batch(
+    folder: str, within_hours: int, disorder_hours: int, batch: DataFrame, batch_no: int
+) -> None:
+    """Write the batch's new pairs, and the rows that still wait.
+
+    The waiting rows alternate between two folders, so a batch that is repeated after a failure
+    finds its input intact and writes the same output again.
+    """
+    rows = materialize(batch).withColumn("is_new", F.lit(True))
+    if batch_no > 0:
+        waiting = load(batch.sparkSession, f"{folder}/waiting/{(batch_no - 1) % 2}", batch.schema)
+        rows = rows.unionByName(waiting.withColumn("is_new", F.lit(False)))
+    store(_new_pairs(rows, within_hours), folder, f"matched_steps/batch={batch_no}")
+    still_waiting = _may_still_match(rows.drop("is_new"), within_hours + disorder_hours)
+    store(still_waiting, folder, f"waiting/{batch_no % 2}")
+
+
+def _new_pairs(rows: DataFrame, within_hours: int) -> DataFrame:
+    apart = F.abs(seconds_between("step.synced_at", "visit.synced_at"))
+    return (
+        rows.where("is_step")
+        .alias("step")
+        .join(rows.where("NOT is_step").alias("visit"), "inspection_id")
+        .where(F.expr("step.is_new OR visit.is_new") & (apart <= within_hours * SECONDS_PER_HOUR))
         .selectExpr(
-            "id", "equipment_id", "inspector_id", "synced_at AS visit_synced_at", "visit_arrived"
+            "step.id AS step_id",
+            "inspection_id",
+            "visit.equipment_id",
+            "visit.inspector_id",
+            "step.t_observed",
+            "greatest(step.synced_at, visit.synced_at) AS matched_at",
         )
-        .withColumn("visit_lane", F.explode(F.lit(list(range(LANES)))))
     )
-    belong_together = F.expr(
-        f"""inspection_id = id AND step_lane = visit_lane
-            AND step_arrived >= visit_arrived - INTERVAL {within_hours} HOURS
-            AND step_arrived <= visit_arrived + INTERVAL {within_hours} HOURS"""
-    )
-    pairs = steps.join(inspections, belong_together).select(
-        "step_id",
-        "inspection_id",
-        "equipment_id",
-        "inspector_id",
-        "t_observed",
-        F.greatest("synced_at", "visit_synced_at").alias("matched_at"),
+
+
+def _may_still_match(rows: DataFrame, patience_hours: int) -> DataFrame:
+    """The rows that the other stream has not yet left behind by more than `patience_hours`."""
+    # One row for each of the two streams.
+    progress = F.broadcast(
+        rows.groupBy((~F.col("is_step")).alias("is_step")).agg(F.max("synced_at").alias("other_at"))
     )
-    return StreamOutput(spark, output_dir).append(pairs, "matched_steps")
+    left_behind = seconds_between("synced_at", "other_at") > patience_hours * SECONDS_PER_HOUR
+    compared = attach(rows, progress, ["is_step"])
+    return compared.where(F.isnull("other_at") | ~left_behind).drop("other_at")

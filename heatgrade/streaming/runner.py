@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from heatgrade.session import overridden
 from heatgrade.sources.filesystem import Location
@@ -40,18 +41,23 @@ class StreamOutput:
 
     def __init__(self, spark: SparkSession, output_dir: str | None):
         self._spark = spark
-        self._folder = output_folder(spark, output_dir)
+        self.folder = output_folder(spark, output_dir)
+
+    def read(self, name: str, schema: StructType | str) -> DataFrame:
+        """The append-only table `name`, which is empty until a batch has written to it."""
+        path = f"{self.folder}/{name}"
+        written = [path] if Location(self._spark, path).exists() else []
+        return self._spark.read.schema(schema).parquet(*written).drop("batch")
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each new row to the Parquet table `name` exactly once, and return that table."""
-        path = f"{self._folder}/{name}"
-        self._catch_up(rows.writeStream.format("parquet").option("path", path), name)
-        written = [path] if Location(self._spark, path).exists() else []
-        return self._spark.read.schema(rows.schema).parquet(*written)
+        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        self._catch_up(writer, name)
+        return self.read(name, rows.schema)
 
     def update(self, totals: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate as they change, and return the stored table."""
-        table = KeyedTable(self._spark, f"{self._folder}/{name}", totals.schema, keys)
+        table = KeyedTable(self._spark, f"{self.folder}/{name}", totals.schema, keys)
 
         def upsert(changed: DataFrame, batch_no: int) -> None:
             if batch_no < table.next_batch():
@@ -72,16 +78,22 @@ class StreamOutput:
         merge_batch: Callable[[KeyedTable, int, DataFrame], None],
     ) -> DataFrame:
         """Let `merge_batch` fold each batch into a table that is its own state, and return it."""
-        path = f"{self._folder}/{name}"
+        path = f"{self.folder}/{name}"
 
         def fold(batch: DataFrame, batch_no: int) -> None:
             merge_batch(KeyedTable(batch.sparkSession, path, schema, keys), batch_no, batch)
 
-        self._catch_up(rows.writeStream.foreachBatch(fold), name)
+        self.for_each_batch(rows, name, fold)
         return KeyedTable(self._spark, path, schema, keys).read()
 
+    def for_each_batch(
+        self, rows: DataFrame, name: str, action: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Call `action` with each batch and its number. After a failure a batch comes again."""
+        self._catch_up(rows.writeStream.foreachBatch(action), name)
+
     def _catch_up(self, writer: DataStreamWriter, name: str) -> None:
-        writer = writer.option("checkpointLocation", f"{self._folder}/progress/{name}")
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
         with overridden(self._spark, _STATE_ON_DISK):
             query = writer.trigger(availableNow=True).start()
         try:

@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import types
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -14,6 +15,7 @@ from heatgrade.catalog import all_jobs
 from heatgrade.operators.access import AccessDenied
 from heatgrade.parameters import ParameterError
 from heatgrade.period import Period
+from heatgrade.plans.reports.custom_sql import SqlReport
 from heatgrade.session import build_session
 from heatgrade.sources.sinks import FORMAT_OPTIONS, store
 from heatgrade.sources.validation import SourceError
@@ -34,6 +36,8 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     float: float,
     date: date.fromisoformat,
     Period: period,
+    Mapping: json.loads,
+    SqlReport: SqlReport.from_file,
 }
 
 

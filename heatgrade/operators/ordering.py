@@ -47,7 +47,14 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     return numbered.select(*rows.columns, F.expr("_place + _offset AS row_no"))
 
 
-def first_rows(
+def mark_first_rows(numbered: DataFrame, groups: Sequence[str], flag: str) -> DataFrame:
+    """Add the column `flag` to a result of `number_rows`, true on each group's lowest number."""
+    starts = numbered.groupBy(*groups).agg(F.min("row_no").alias("_first_row"))
+    marked = attach(numbered, starts, groups)
+    return marked.select(*numbered.columns, F.expr("row_no = _first_row").alias(flag))
+
+
+def top_rows(
     rows: DataFrame, groups: Sequence[str], order: Order, limit: int, place: str
 ) -> DataFrame:
     """Keep each group's first `limit` rows, numbered from 1 in the column `place`.

@@ -11,7 +11,7 @@ from heatgrade.functions.names import equipment_class, full_equipment_name
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import attach
-from heatgrade.operators.ordering import first_rows
+from heatgrade.operators.ordering import top_rows
 from heatgrade.sources.tables import Tables
 
 GRADE_COLUMNS = (
@@ -116,7 +116,7 @@ def latest_per_defect(steps: DataFrame) -> DataFrame:
     """Each defect's step with the latest time of its own, ties to the larger id."""
     newest_first = [F.desc("started_at"), F.desc("step_id")]
     timed = steps.where(filled("defect_id", "started_at"))
-    return first_rows(timed, ["defect_id"], newest_first, 1, "_age").drop("_age")
+    return top_rows(timed, ["defect_id"], newest_first, 1, "_age").drop("_age")
 
 
 @cache

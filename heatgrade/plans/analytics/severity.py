@@ -7,7 +7,7 @@ from heatgrade.functions.grading import counts_by_grade, is_severe
 from heatgrade.functions.predicates import DETECTED, filled
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import attach
-from heatgrade.operators.ordering import first_rows
+from heatgrade.operators.ordering import top_rows
 from heatgrade.operators.readings import (
     findings,
     graded_findings,
@@ -55,7 +55,7 @@ def repair_priorities(spark: SparkSession, data_dir: str, *, per_plant: int = 20
     rounded = with_rounded_excess(urgent, 3, halves_to_even=False).withColumn(
         "rounded_excess", F.coalesce("rounded_excess", "t_over_max_excess")
     )
-    return first_rows(rounded, ["plant_id"], order, per_plant, "priority").select(
+    return top_rows(rounded, ["plant_id"], order, per_plant, "priority").select(
         "plant_id",
         "priority",
         "defect_id",
@@ -101,7 +101,7 @@ def finding_review_sample(
     sizes = population.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     ticket = F.sha2(F.concat(F.lit(f"{draw}:"), "step_id"), 256)
     size = F.col("stratum_size")
-    drawn = first_rows(population, stratum, [ticket], per_stratum, "draw_no")
+    drawn = top_rows(population, stratum, [ticket], per_stratum, "draw_no")
     return attach(drawn, sizes, stratum).withColumn(
         "weight", size / F.least(size, F.lit(per_stratum))
     )

@@ -12,8 +12,7 @@ from heatgrade.functions.names import folder_label
 from heatgrade.functions.predicates import is_device, is_live
 from heatgrade.functions.times import day_of
 from heatgrade.operators.equipment import equipment_of_named_plants
-from heatgrade.operators.joins import attach
-from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.ordering import mark_first_rows, number_rows
 from heatgrade.parameters import job
 from heatgrade.period import Period
 from heatgrade.sources.tables import Tables
@@ -72,11 +71,7 @@ def covered_at_each_visit(tables: Tables, equipment: DataFrame, period: Period)
 def summary_by_visit(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
     """The rows of `coverage_by_visit`. `starts_facility` marks where a heading is printed."""
     folders = _sum_by_folder(covered_at_each_visit(tables, equipment, period))
-    facility = ["plant_name", "facility_name"]
-    headings = folders.groupBy(*facility).agg(F.min("row_no").alias("first_row"))
-    return attach(folders, headings, facility).selectExpr(
-        *folders.columns, "row_no = first_row AS starts_facility"
-    )
+    return mark_first_rows(folders, ["plant_name", "facility_name"], "starts_facility")
 
 
 def summary_by_equipment(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:

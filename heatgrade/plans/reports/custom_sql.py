@@ -1,8 +1,12 @@
 """Reports that users write themselves, as Spark SQL with typed `:name` parameters."""
 
+from __future__ import annotations
+
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from pathlib import Path
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -19,6 +23,17 @@ from heatgrade.sources.tables import Tables
 # Set from the request for every report, and never by the report or its user.
 RESERVED = ("current_inspector_id", "plant_ids")
 
+# The names of the parameter types in a declaration file.
+KINDS = {
+    "string": str,
+    "integer": int,
+    "float": float,
+    "boolean": bool,
+    "date": date,
+    "datetime": datetime,
+    "list": list[str | int | float | date],
+}
+
 # Otherwise Spark pastes values into the text, where `1-:n` with n = -1 starts a comment.
 _BIND_AS_CONSTANTS = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "true"}
 
@@ -27,7 +42,7 @@ _BINDING_ERRORS = ("UNBOUND_SQL_PARAMETER", "INVALID_QUERY_MIXED_QUERY_PARAMETER
 
 @dataclass(frozen=True)
 class Parameter:
-    """A declared parameter. `kind` is str, int, float, bool, date, datetime or `list[...]`."""
+    """A declared parameter. `kind` is one of the values of `KINDS`, or any `list[...]`."""
 
     name: str
     kind: Any
@@ -40,11 +55,19 @@ class Parameter:
         value = self.default if given is None else given
         if value is None and not self.required:
             return None
+        if self.kind in (date, datetime) and isinstance(value, str):
+            value = self._from_iso(value)
         check_type(self.name, value, self.kind)
         if self.choices is not None and value not in self.choices:
             raise ParameterError(f"parameter {self.name} must be one of {list(self.choices)}")
         return float(value) if self.kind is float else value
 
+    def _from_iso(self, text: str) -> date:
+        try:
+            return self.kind.fromisoformat(text)
+        except ValueError as error:
+            raise ParameterError(f"parameter {self.name}: {error}") from error
+
 
 @dataclass(frozen=True)
 class SqlReport:
@@ -53,6 +76,17 @@ class SqlReport:
     text: str
     parameters: Sequence[Parameter] = ()
 
+    @classmethod
+    def from_file(cls, path: str) -> SqlReport:
+        """Read `report.sql`, and its parameters from `report.json` if that lies beside it.
+
+        The JSON is a list of objects with the fields of `Parameter`, and `kind` named as in `KINDS`.
+        """
+        query, declarations = Path(path), Path(path).with_suffix(".json")
+        declared = json.loads(declarations.read_bytes()) if declarations.exists() else []
+        parameters = [Parameter(**item | {"kind": KINDS[item["kind"]]}) for item in declared]
+        return cls(query.read_text(encoding="utf-8"), parameters)
+
     def run(self, tables: Tables, scope: Scope, values: Mapping[str, Any]) -> DataFrame:
         """Bind `values` and the reserved parameters, and return the query's rows.
 

@@ -123,8 +123,20 @@ def equipment_history(
     before: date = REPORT_PERIOD.first_day,
 ) -> DataFrame:
     """Each piece of equipment's earlier defect readings, newest first, as parallel arrays."""
+    return pack_history(equipment_history_entries(spark, data_dir, since=since, before=before))
+
+
+@job
+def equipment_history_entries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    since: date = HISTORY_SINCE,
+    before: date = REPORT_PERIOD.first_day,
+) -> DataFrame:
+    """The equipment history with one row per reading, for histories too long for one row."""
     tables = Tables(spark, data_dir)
-    return pack_history(history_entries(tables, all_equipment(tables), since, before))
+    return history_entries(tables, all_equipment(tables), since, before)
 
 
 def _results(

@@ -13,7 +13,7 @@ from heatgrade.functions.predicates import THERMAL, VISUAL
 from heatgrade.operators.access import authorise
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import with_image_keys
-from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.ordering import mark_first_rows, number_rows
 from heatgrade.operators.readings import findings, graded_findings, with_rounded_excess
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
@@ -23,20 +23,42 @@ from heatgrade.sources.tables import Tables
 NOT_AVAILABLE = "N/A"
 
 
+@job
+def printed_protocol(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requester: int | Role = Role.SUPERVISOR,
+    plant_names: Sequence[str] | None = None,
+    period: Period = REPORT_PERIOD,
+    include_developing: bool = False,
+) -> DataFrame:
+    """The body of each plant's graded protocol as it is printed, one row per finding.
+
+    Each row has its number, section, pictures, shown readings and verdict, so that a document
+    tool has nothing left to decide. `protocol_header` gives what stands above it.
+    """
+    tables = Tables(spark, data_dir)
+    equipment = selected_equipment(tables, authorise(tables, requester, plant_names))
+    listed = protocol_findings(tables, equipment, period, include_developing).select(
+        "plant_name", *SEVERITY_ORDER, _section(), *_shown_readings(), *_verdict(), "image_ids"
+    )
+    rows = (
+        with_image_keys(listed, tables["inspection_image"])
+        .withColumn("image_keys", F.concat(*_picture_lists()))
+        .drop("visual_image_ids", "thermal_image_ids")
+    )
+    return _numbered_in_sections(rows, ["plant_name"]).drop("criticality_numeric", "is_panel")
+
+
 @job
 def protocol_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all findings of the fleet by severity, and mark where each section begins.
 
     A section is one grade of one equipment class, such as `CRITICAL_MOTOR`.
     """
-    section = F.concat_ws("_", "criticality", "is_panel").alias("section")
-    rows = graded_findings(Tables(spark, data_dir)).select(*SEVERITY_ORDER, section)
-    numbered = number_rows(rows, [], SEVERITY_ORDER)
-    # Three grades times two classes: at most six rows.
-    starts = F.broadcast(numbered.groupBy("section").agg(F.min("row_no").alias("first_row")))
-    return numbered.join(starts, "section").selectExpr(
-        "step_id", "row_no", "section", "row_no = first_row AS starts_section"
-    )
+    rows = graded_findings(Tables(spark, data_dir)).select(*SEVERITY_ORDER, _section())
+    return _numbered_in_sections(rows, []).select("step_id", "row_no", "section", "starts_section")
 
 
 @job
@@ -46,19 +68,7 @@ def finding_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     It takes a temperature limit and a reading to conclude anything. A finding without excess is
     within the norm, even an emergency that lies exactly on its threshold.
     """
-    can_conclude = _is_set("t_max") & (_is_set("t_observed") | (F.col("t_sticker") != ""))
-    has_excess = _is_set("t_over_max_excess")
-    verdict = (
-        F.when(~has_excess, "WITHIN_NORM")
-        .when(F.col("criticality_numeric") == CRITICAL, "REPAIR_NOW")
-        .otherwise("REPAIR")
-    )
-    return graded_findings(Tables(spark, data_dir)).select(
-        "step_id",
-        "criticality",
-        F.when(can_conclude, verdict).alias("verdict"),
-        F.when(can_conclude & has_excess, F.col("t_over_max_excess")).alias("excess"),
-    )
+    return graded_findings(Tables(spark, data_dir)).select("step_id", "criticality", *_verdict())
 
 
 @job
@@ -68,36 +78,7 @@ def finding_details(spark: SparkSession, data_dir: str) -> DataFrame:
     Sticker lines need a sticker. Camera lines need a unit that the camera could see and a value
     other than 0, and a scaled rise appears only in the load band that is graded by it.
     """
-    band = F.col("load_factor_range")
-    camera_lines = {
-        **{
-            name: F.when(_is_set(name), F.bround(name, 1).cast("double"))
-            for name in ("t_observed", "t_environment", "t_similar_unit")
-        },
-        **{
-            name: F.when(_is_set(name), F.col(name))
-            for name in ("nominal_current", "measured_current")
-        },
-        "load_factor": load.load_factor().rounded(2).cast("double"),
-        "t_observed_excess": F.when(
-            _is_set("t_observed") & _is_set("t_environment"),
-            F.bround("t_observed_excess", 1).cast("double"),
-        ),
-        "t_observed_excess_50": F.when(
-            (band == load.MEDIUM) & _is_set("t_observed_excess_50"),
-            load.rise_at_half_load().rounded(1).cast("double"),
-        ),
-        "t_observed_excess_100": F.when(
-            (band == load.HIGH) & _is_set("t_observed_excess_100"),
-            load.rise_at_full_load().rounded(1).cast("double"),
-        ),
-    }
-    sticker_lines = {name: F.col(name) for name in ("sticker_name", "t_sticker")}
-    return graded_findings(Tables(spark, data_dir)).select(
-        "step_id",
-        *_shown_if("is_sticker_present", sticker_lines),
-        *_shown_if("is_test_ready", camera_lines),
-    )
+    return graded_findings(Tables(spark, data_dir)).select("step_id", *_shown_readings())
 
 
 @job
@@ -105,9 +86,7 @@ def finding_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures to print for each finding, photographs first, or one row saying it has none."""
     tables = Tables(spark, data_dir)
     steps = findings(tables).select("step_id", "image_ids")
-    visual, thermal = (
-        F.coalesce(keys, F.array()) for keys in ("visual_image_ids", "thermal_image_ids")
-    )
+    visual, thermal = _picture_lists()
     pictures = with_image_keys(steps, tables["inspection_image"]).select(
         "step_id",
         F.size(visual).alias("photographs"),
@@ -155,6 +134,64 @@ def grade_trace(
     )
 
 
+def _section() -> Column:
+    return F.concat_ws("_", "criticality", "is_panel").alias("section")
+
+
+def _numbered_in_sections(rows: DataFrame, protocol: Sequence[str]) -> DataFrame:
+    """Add `row_no` and `starts_section` within each protocol."""
+    numbered = number_rows(rows, protocol, SEVERITY_ORDER)
+    return mark_first_rows(numbered, [*protocol, "section"], "starts_section")
+
+
+def _verdict() -> list[Column]:
+    can_conclude = _is_set("t_max") & (_is_set("t_observed") | (F.col("t_sticker") != ""))
+    has_excess = _is_set("t_over_max_excess")
+    verdict = (
+        F.when(~has_excess, "WITHIN_NORM")
+        .when(F.col("criticality_numeric") == CRITICAL, "REPAIR_NOW")
+        .otherwise("REPAIR")
+    )
+    return [
+        F.when(can_conclude, verdict).alias("verdict"),
+        F.when(can_conclude & has_excess, F.col("t_over_max_excess")).alias("excess"),
+    ]
+
+
+def _shown_readings() -> list[Column]:
+    band = F.col("load_factor_range")
+    sticker_lines = {name: F.col(name) for name in ("sticker_name", "t_sticker")}
+    camera_lines = {
+        **{
+            name: F.when(_is_set(name), F.bround(name, 1).cast("double"))
+            for name in ("t_observed", "t_environment", "t_similar_unit")
+        },
+        **{
+            name: F.when(_is_set(name), F.col(name))
+            for name in ("nominal_current", "measured_current")
+        },
+        "load_factor": load.load_factor().rounded(2).cast("double"),
+        "t_observed_excess": F.when(
+            _is_set("t_observed") & _is_set("t_environment"),
+            F.bround("t_observed_excess", 1).cast("double"),
+        ),
+        "t_observed_excess_50": F.when(
+            (band == load.MEDIUM) & _is_set("t_observed_excess_50"),
+            load.rise_at_half_load().rounded(1).cast("double"),
+        ),
+        "t_observed_excess_100": F.when(
+            (band == load.HIGH) & _is_set("t_observed_excess_100"),
+            load.rise_at_full_load().rounded(1).cast("double"),
+        ),
+    }
+    return _shown_if("is_sticker_present", sticker_lines) + _shown_if("is_test_ready", camera_lines)
+
+
+def _picture_lists() -> list[Column]:
+    """The keys of the photographs and of the thermograms, empty instead of null."""
+    return [F.coalesce(keys, F.array()) for keys in ("visual_image_ids", "thermal_image_ids")]
+
+
 def _traced_numbers() -> dict[str, Column]:
     """The numbers of the trace as text, rounded from their exact values."""
     limits_and_currents = ("t_max", "t_excess", "measured_current", "nominal_current")

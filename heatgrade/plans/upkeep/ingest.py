@@ -1,17 +1,19 @@
 """Loading the source tables into the storage that the other jobs read."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import union_all
-from heatgrade.parameters import job
+from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
+from heatgrade.sources.filesystem import Location
+from heatgrade.sources.relational import RELATIONS, nest_relations
 from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, SCHEMAS
 from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.tables import Tables, table_path
+from heatgrade.sources.tables import Tables, read_act_wording, table_path
 from heatgrade.sources.validation import check_ids, conform
 
 
@@ -25,19 +27,64 @@ def source_ingest(
     id that is null or repeated. No value changes and no row is dropped. The copy serves as the
     `data_dir` of any job, and its event tables are split by month so that a period reads less.
     """
-    delivered = concurrently(spark, lambda name: spark.read.parquet(table_path(data_dir, name)), SCHEMAS)
-    return ingest(spark, dict(zip(SCHEMAS, delivered)), output_folder(spark, output_dir))
+    _refuse_to_overwrite(spark, data_dir, output_dir)
+    return ingest(spark, _read_as_delivered(spark, data_dir, SCHEMAS), output_dir)
 
 
-def ingest(spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
+@job
+def database_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording_file: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """As `source_ingest`, from a Parquet dump of the normalised database and the wording file.
+
+    To load straight from the database, pass what `read_database` returns to `ingest_relations`.
+    """
+    _refuse_to_overwrite(spark, data_dir, output_dir)
+    relations = _read_as_delivered(spark, data_dir, RELATIONS)
+    wording = read_act_wording(spark, wording_file or [])
+    return ingest_relations(spark, relations, wording, output_dir)
+
+
+def ingest_relations(
+    spark: SparkSession,
+    relations: Mapping[str, DataFrame],
+    wording: DataFrame,
+    output_dir: str | None,
+) -> DataFrame:
+    """Fold the database's relations into the source tables, and ingest those."""
+    return ingest(spark, nest_relations(relations, wording), output_dir)
+
+
+def ingest(
+    spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str | None
+) -> DataFrame:
     """As `source_ingest`, for tables from any source."""
+    folder = output_folder(spark, output_dir)
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})
-    concurrently(spark, lambda name: _write(checked[name], name, output_dir), checked)
-    stored = Tables(spark, output_dir)
+    concurrently(spark, lambda name: _write(checked[name], name, folder), checked)
+    stored = Tables(spark, folder)
     return union_all(_account_for(stored[name], name) for name in SCHEMAS)
 
 
+def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+    """The copy has the same file names as the delivery, and would wipe it before reading it."""
+    if output_dir and Location(spark, output_dir).uri() == Location(spark, data_dir).uri():
+        raise ParameterError("output_dir must not be the folder of the delivered tables")
+
+
+def _read_as_delivered(
+    spark: SparkSession, data_dir: str, names: Collection[str]
+) -> dict[str, DataFrame]:
+    """The tables with the schemas that their files have, which need not be the declared ones."""
+    paths = [table_path(data_dir, name) for name in names]
+    return dict(zip(names, concurrently(spark, lambda path: spark.read.parquet(path), paths)))
+
+
 def _write(rows: DataFrame, name: str, output_dir: str) -> None:
     months = []
     if name in EVENT_TIMES:

@@ -1,7 +1,7 @@
 """Publishing the graded findings of every plant and month, in a run that can be resumed.
 
-    <output_dir>/findings/<month>/plant=<key>/   the published findings
-    <output_dir>/manifest/                       one row per finished plant and month
+    <output_dir>/findings/month=<first day>/plant=<key>/   the published findings
+    <output_dir>/manifest/                                 one row per finished plant and month
 
 A month is finished only once the manifest lists it. Whatever an interrupted run left of another
 month is replaced when that month is published again.
@@ -86,8 +86,9 @@ def _publish(
     """Write the months side by side, then list them with counts taken from the written files."""
 
     def write(month: date) -> DataFrame:
-        rows = findings.where(F.col("month") == month)
-        return store_by_plant(rows, folder, f"findings/{month}", "plant_id")
+        rows = findings.where(F.col("month") == month).drop("month")
+        stored = store_by_plant(rows, folder, f"findings/month={month}", "plant_id")
+        return stored.withColumn("month", F.lit(month))
 
     entries = (
         union_all(concurrently(findings.sparkSession, write, months))

@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The full name, which is the same however the path was spelled."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Tell whether anything is there."""
         return self._files.exists(self._path)

@@ -57,6 +57,6 @@ class Tables:
         return self._opened[name]
 
 
-def read_act_wording(spark: SparkSession, path: str) -> DataFrame:
-    """Read the `plant_reference` records from a hand-kept file that holds one JSON array."""
+def read_act_wording(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read `plant_reference` records from hand-kept files, each holding one JSON array."""
     return spark.read.json(path, SCHEMAS["plant_reference"], multiLine=True, mode="FAILFAST")

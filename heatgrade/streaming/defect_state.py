@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled, is_live
-from heatgrade.operators.ordering import first_rows
+from heatgrade.operators.ordering import top_rows
 from heatgrade.parameters import job
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import MEASURE
@@ -59,7 +59,7 @@ def merge_readings(state: KeyedTable, batch_no: int, readings: DataFrame) -> Non
     )
     peaks = observations.groupBy("defect_id").agg(F.max("peak").alias("peak_t_observed"))
     last_two = (
-        first_rows(observations, ["defect_id"], [F.desc("started_at")], 2, "age")
+        top_rows(observations, ["defect_id"], [F.desc("started_at")], 2, "age")
         .groupBy("defect_id")
         .agg(
             *(

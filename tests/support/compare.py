@@ -19,6 +19,11 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it; the final adaptive one if `rows` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The given columns of all rows, by default all columns, in a fixed order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

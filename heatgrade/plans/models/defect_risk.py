@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from heatgrade.defaults import TRAINING_CUTOFF
 from heatgrade.functions.predicates import filled
-from heatgrade.functions.times import midnight
+from heatgrade.functions.times import in_days, midnight, seconds_between
 from heatgrade.operators.defects import UNIT
 from heatgrade.operators.ordering import Fold, highest, total, with_preceding
 from heatgrade.operators.readings import live_inspections, live_steps, with_limits
 from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
-from heatgrade.plans.models.features import (
-    HIGHEST_SHARE,
-    SHARE_STEP,
-    on_grid,
-    ramps,
-    with_heat_shares,
-)
+from heatgrade.plans.models.features import SOUND_SHARE, on_grid, ramps, with_heat_shares
 from heatgrade.plans.models.metrics import area_under_roc, report_metrics
 from heatgrade.sources.scratch import materialize, output_folder
 from heatgrade.sources.sinks import store
@@ -27,6 +21,9 @@ from heatgrade.sources.tables import Tables
 
 ORDER = ("started_at", "step_id")
 
+# When a unit will be read next is not known at the cut-off; it is taken to be this long after it.
+DAYS_TO_NEXT_VISIT = 21
+
 
 @job
 def next_visit_defect_risk(
@@ -50,12 +47,13 @@ def next_visit_defect_risk(
     # Each past reading is an example: the unit's record just before it, and what it then showed.
     examples = with_preceding(past, UNIT, ORDER, **record).where("NOT last.has_defect")
     classifier = Classifier(_features(), folder)
-    classifier.train(examples, "has_defect")
+    classifier.train(examples.withColumn("wait", _days_since_last("started_at")), "has_defect")
 
     at_cutoff = (
         past.groupBy(*UNIT)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in record.items()))
         .where("NOT last.has_defect")
+        .withColumn("wait", _days_since_last(midnight(cutoff)) + DAYS_TO_NEXT_VISIT)
     )
     outcomes = (
         readings.where(~is_past)
@@ -101,14 +99,17 @@ def _unit_record() -> dict[str, Fold]:
     }
 
 
+def _days_since_last(time: str | Column) -> Column:
+    return in_days(seconds_between("last.started_at", time))
+
+
 def _features() -> dict[str, Column]:
-    knots = (0.0, 0.25, 0.45, 0.7, 1.2, HIGHEST_SHARE)
-    mean_heat = on_grid(F.try_divide("heat_sum", "heat_readings"), SHARE_STEP, HIGHEST_SHARE)
+    last_heat = F.coalesce("last.heat", F.lit(SOUND_SHARE))
+    mean_heat = F.coalesce(F.try_divide("heat_sum", "heat_readings"), F.lit(SOUND_SHARE))
     return {
-        **ramps("last_heat", F.col("last.heat"), *knots),
-        **ramps("mean_heat", mean_heat, *knots),
-        "last_not_measured": F.isnull("last.heat"),
-        "never_measured": F.col("heat_readings") == 0,
+        **ramps("last_heat", last_heat, 0.0, 0.25, 0.45, 0.7, 1.2),
+        "mean_heat": on_grid(mean_heat, 0.125, 1.0),
         "last_marked": F.col("last.is_attention_required"),
         "had_defect": F.col("defect_readings") > 0,
+        "log_wait": on_grid(F.log1p("wait"), 0.25, 6.0),
     }

@@ -11,8 +11,10 @@ from heatgrade.functions import load
 TYPICAL_LIMIT = 50.0
 TYPICAL_LOAD = 0.65
 
-# Lower loads are treated as this one, since scaling up from them would only magnify noise.
-LOWEST_SCALED_LOAD = 0.4
+# Scaling up from a low load magnifies noise, so the result is pulled towards that of a sound
+# contact. At this load factor the reading and the sound share count the same.
+SOUND_SHARE = 0.33
+HALF_TRUSTED_LOAD = 0.35
 
 HIGHEST_SHARE = 3.0
 
@@ -21,12 +23,17 @@ SHARE_STEP = 1 / 32
 
 
 def with_heat_shares(readings: DataFrame) -> DataFrame:
-    """Add the rise as a share of the permitted rise: `seen_share` and `full_load_share`."""
+    """Add the rise as a share of the permitted rise: `seen_share` and `full_load_share`.
+
+    Both are null unless the unit's and the air's temperature were entered as other than 0.
+    """
     limit = F.when(F.col("t_excess") > 0, F.col("t_excess").cast("double")).otherwise(TYPICAL_LIMIT)
-    factor = F.coalesce(F.abs(load.load_factor().as_double()), F.lit(TYPICAL_LOAD))
-    believed = _clipped(factor, LOWEST_SCALED_LOAD, float(load.HIGHEST_PLAUSIBLE_LOAD))
-    seen = load.rise().cast("double") / limit
-    shares = {"seen_share": seen, "full_load_share": seen / F.pow(believed, 2)}
+    factor = F.when(load.has_plausible_load(), load.load_factor().as_double())
+    heating, doubt = F.pow(factor.otherwise(TYPICAL_LOAD), 2), HALF_TRUSTED_LOAD**4
+    was_measured = F.expr("t_observed != 0 AND t_environment != 0")
+    seen = F.when(was_measured, load.rise().cast("double") / limit)
+    scaled = (seen * heating + SOUND_SHARE * doubt) / (F.pow(heating, 2) + doubt)
+    shares = {"seen_share": seen, "full_load_share": scaled}
     return readings.withColumns(shares).withColumns(
         {name: on_grid(F.col(name), SHARE_STEP, HIGHEST_SHARE) for name in shares}
     )

@@ -31,11 +31,7 @@ def equipment_thermal_clusters(
 
     Writes each cluster's centre, in the traits' own units, and its size to `centres`.
     """
-    profiles = materialize(_profiles(Tables(spark, data_dir)))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        assigned = _assign_clusters(profiles, clusters)
+    assigned = _assign_clusters(materialize(_profiles(Tables(spark, data_dir))), clusters)
     centres = assigned.groupBy("cluster").agg(
         *(F.avg(trait).alias(trait) for trait in TRAITS), F.count("*").alias("size")
     )
@@ -72,6 +68,8 @@ def _assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     moments = profiles.agg(
         *(F.struct(F.avg(trait), F.stddev_pop(trait)).alias(trait) for trait in TRAITS)
     ).first()
+    if not any(deviation for _, deviation in moments):
+        return profiles.withColumn("cluster", F.lit(0))
     scaled = [
         (F.col(trait) - mean) / deviation if deviation else F.lit(0.0)
         for trait, (mean, deviation) in zip(TRAITS, moments)

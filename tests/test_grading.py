@@ -49,9 +49,12 @@ CASES = {
     "camera's grade, sticker's excess": ((35, 20, None, 10, 100, "120"), ("LOW", 1, 1, 30)),
 }
 
-measures = st.decimals(Decimal("-999999.999"), Decimal("999999.999"), places=3)
-temperatures = st.decimals(-50, 300, places=1)
-currents = st.none() | st.decimals(-20, 150, places=0)
+LARGEST = 999_999_999
+
+measures = st.integers(-LARGEST, LARGEST).map(lambda n: Decimal(n).scaleb(-3))
+positive_measures = st.integers(1, LARGEST).map(lambda n: Decimal(n).scaleb(-3))
+temperatures = st.integers(-500, 3000).map(lambda n: Decimal(n).scaleb(-1))
+currents = st.none() | st.integers(-20, 150)
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 
@@ -64,7 +67,8 @@ def graded_cases(spark):
 
 @pytest.mark.parametrize("case", CASES)
 def test_worked_case(graded_cases, case):
-    assert graded_cases[case] == pytest.approx(CASES[case][1], rel=1e-14, abs=0)
+    *grades, excess = CASES[case][1]
+    assert graded_cases[case] == (*grades, pytest.approx(excess, rel=1e-14, abs=0))
 
 
 @few_examples
@@ -83,7 +87,7 @@ def test_a_hotter_reading_never_gets_a_milder_grade(spark, readings):
 
 
 @few_examples
-@given(st.lists(st.tuples(measures, measures.filter(lambda value: value > 0)), min_size=30))
+@given(st.lists(st.tuples(measures, positive_measures), min_size=30))
 def test_ratios_round_from_their_exact_value(spark, pairs):
     halves = [(Decimal(odd), Decimal(200)) for odd in range(-9, 10, 2)]
     pairs = dict(enumerate(pairs + halves))

@@ -100,6 +100,9 @@ def test_quantiles_are_exact(spread_spark, rows, group_handling):
     medians = by_key(exact_medians(table, ["owner"], "id", "value"), "owner", "id", "value")
     for owner, members in by_owner(rows).items():
         values = [value for _, _, value in members if value is not None]
+        if not values:
+            assert owner not in blended and medians[owner][1] is None
+            continue
         summary = (len(values), np.mean(values), *np.quantile(values, [0.5, 0.9]))
         assert blended[owner] == pytest.approx(summary)
         assert lower[owner] == statistics.median_low(values)

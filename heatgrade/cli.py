@@ -7,7 +7,7 @@ import logging
 import types
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from typing import Any, get_args, get_origin, get_type_hints
+from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -64,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in sorted(all_jobs().items()):
         description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of the source tables")
         command.add_argument("--save-to", metavar="DIR", help="write the result to DIR/" + name)
@@ -77,9 +78,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
     annotations = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            command.add_argument(
-                f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **_reader(annotations[name])
-            )
+            option = "--" + name.replace("_", "-")
+            command.add_argument(option, default=argparse.SUPPRESS, **_reader(annotations[name]))
 
 
 def _reader(annotation: Any) -> dict[str, Any]:
@@ -88,6 +88,8 @@ def _reader(annotation: Any) -> dict[str, Any]:
         return _reader(get_args(annotation)[0])
     if get_origin(annotation) is Sequence:
         return {"nargs": "+", **_reader(get_args(annotation)[0])}
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": _READERS[get_origin(annotation) or annotation]}

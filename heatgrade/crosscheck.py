@@ -1,7 +1,7 @@
 """Plain SQL that states what each job returns with its default parameters.
 
 The statements lie in `sql/` folders beside the jobs, are written for DuckDB, and favour being
-obviously right over being fast. The tests run them against the same tables as the jobs. A first
+obviously right over being fast. The tests run them against the same tables as the jobs. A
 line `-- uses: a, b` names other statements that the text reads as tables.
 """
 
@@ -29,6 +29,6 @@ def _with_definitions(name: str, texts: dict[str, str]) -> str:
 
 def _in_order(name: str, texts: dict[str, str]) -> list[str]:
     """`name`, after everything that it uses directly or indirectly."""
-    header = re.match(r"-- uses: (.*)", texts[name])
-    uses = header.group(1).split(", ") if header else []
+    lines = re.findall(r"^-- uses: (.*)$", texts[name], flags=re.MULTILINE)
+    uses = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys([*(each for used in uses for each in _in_order(used, texts)), name]))

@@ -31,7 +31,8 @@ def _known_currents() -> tuple[Column, Column]:
 def load_factor() -> Ratio:
     """Measured over nominal current, sign kept; null if either is null or 0."""
     measured, nominal = _known_currents()
-    return Ratio(F.when(F.col("nominal_current") < 0, -measured).otherwise(measured), F.abs(nominal))
+    signed = F.when(F.col("nominal_current") < 0, -measured).otherwise(measured)
+    return Ratio(signed, F.abs(nominal))
 
 
 @cache

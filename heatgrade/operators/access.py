@@ -51,12 +51,21 @@ def grants(inspectors: DataFrame) -> DataFrame:
     )
 
 
+def plants_by_name(plants: DataFrame) -> DataFrame:
+    """One row per `plant_name`, with the sorted `plant_ids` of all plants that bear it."""
+    return (
+        plants.where(filled("name"))
+        .groupBy(F.col("name").alias("plant_name"))
+        .agg(F.sort_array(F.collect_set("id")).alias("plant_ids"))
+    )
+
+
 def open_plant_names(inspectors: DataFrame, plants: DataFrame) -> DataFrame:
     """One row per inspector and plant name open to them, with the sorted ids behind the name."""
     # Whoever holds all plants of a name holds the first, so each name is met at most once.
     return (
         grants(inspectors)
-        .join(_plants_by_name(plants), F.col("plant_id") == F.col("plant_ids")[0])
+        .join(plants_by_name(plants), F.col("plant_id") == F.col("plant_ids")[0])
         .where(_all_among(F.col("granted")))
         .select("inspector_id", "plant_name", "plant_ids")
     )
@@ -70,7 +79,7 @@ def visible_scope(
     by_role = requester is Role.SUPERVISOR
     matching = inspectors.orderBy("id") if by_role else inspectors.where(F.col("id") == requester)
     requester_id, granted = matching.first() or (None if by_role else requester, None)
-    names = _plants_by_name(tables["plant"]).where(_all_among(F.lit(granted).cast("array<string>")))
+    names = plants_by_name(tables["plant"]).where(_all_among(F.lit(granted).cast("array<string>")))
     if plant_names is not None:
         names = names.where(F.col("plant_name").isin(list(plant_names)))
     plants = names.select(F.explode("plant_ids"), "plant_name").collect()
@@ -88,13 +97,5 @@ def authorise(
     return scope
 
 
-def _plants_by_name(plants: DataFrame) -> DataFrame:
-    return (
-        plants.where(filled("name"))
-        .groupBy(F.col("name").alias("plant_name"))
-        .agg(F.sort_array(F.collect_set("id")).alias("plant_ids"))
-    )
-
-
 def _all_among(granted: Column) -> Column:
     return F.size(F.array_except("plant_ids", granted)) == 0

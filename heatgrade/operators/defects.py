@@ -43,5 +43,6 @@ def duplicated_defects(defects: DataFrame) -> DataFrame:
 
 def with_open_defects(equipment: DataFrame, defects: DataFrame) -> DataFrame:
     """Add `open_defects`, the number of each piece of equipment's own open defects."""
-    counts = defects.where(is_open()).groupBy("equipment_id").agg(F.count("*").alias("open_defects"))
+    still_open = defects.where(is_open())
+    counts = still_open.groupBy("equipment_id").agg(F.count("*").alias("open_defects"))
     return equipment.join(counts, "equipment_id", "left").fillna(0, ["open_defects"])

@@ -73,7 +73,8 @@ def _ticket(node: str, seed: int) -> Column:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels; nodes without one stay."""
     mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    return attach(rows, mapping, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
+    labelled = attach(rows, mapping, [column])
+    return labelled.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def count_neighbours(memberships: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:

@@ -63,7 +63,8 @@ def join_within(
 def _cell_width(length: Column) -> Column:
     """The width in seconds of the coarsest cells that are no longer than `length`."""
     scale = F.floor(F.log(float(_CELL_GROWTH), length.cast("double") / _FINEST_CELL_SECONDS))
-    return F.pow(float(_CELL_GROWTH), F.greatest(scale, F.lit(0))).cast("long") * _FINEST_CELL_SECONDS
+    finest_cells = F.pow(float(_CELL_GROWTH), F.greatest(scale, F.lit(0))).cast("long")
+    return finest_cells * _FINEST_CELL_SECONDS
 
 
 def _cell(time: str) -> Column:

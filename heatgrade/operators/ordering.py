@@ -21,8 +21,9 @@ from heatgrade.sources.scratch import materialize
 
 Order = Sequence[str | Column]
 
-# A group of this size is not worth splitting, however small the rest of the table is.
+# Whatever the size of the table, the first is too small to split and the second too large not to.
 HARMLESS_GROUP_ROWS = 5_000
+LARGEST_WHOLE_GROUP_ROWS = 5_000_000
 
 _BUCKETS_PER_PARTITION = 32
 
@@ -100,7 +101,9 @@ def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = rows.groupBy(F.pmod(F.hash(*groups), F.lit(_BUCKETS_PER_PARTITION * partitions)))
     fullest, all_rows = buckets.count().agg(F.max("count"), F.sum("count")).first()
-    return fullest is not None and fullest > max(HARMLESS_GROUP_ROWS, all_rows / partitions / 4)
+    if fullest is None or fullest <= HARMLESS_GROUP_ROWS:
+        return False
+    return fullest > min(all_rows / partitions / 4, LARGEST_WHOLE_GROUP_ROWS)
 
 
 def with_preceding(

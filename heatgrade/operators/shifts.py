@@ -48,16 +48,16 @@ def participants(shifts: DataFrame, tables: Tables) -> DataFrame:
     return people.where(filled(*person)).distinct().join(shifts.drop("inspector_id"), "work_log_id")
 
 
-def shift_matches(inspections: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The pairs of `inspection_id` and `work_log_id` where the inspector was leading that shift.
+def shift_matches(inspected: DataFrame, key: str, shifts: DataFrame) -> DataFrame:
+    """The pairs of `key` and `work_log_id` for which the inspector led that shift at the time.
 
     A shift includes its start but not its end, and an open shift includes nothing.
     """
     return join_within(
-        inspections.select("inspection_id", "inspector_id", "inspected_at"),
+        inspected.select(key, "inspector_id", "inspected_at"),
         shifts.select("work_log_id", "inspector_id", "started_at", "completed_at"),
         "inspector_id",
         at="inspected_at",
         start="started_at",
         end="completed_at",
-    ).select("inspection_id", "work_log_id")
+    ).select(key, "work_log_id")

@@ -6,7 +6,7 @@ import inspect
 import types
 from collections.abc import Callable, Sequence
 from datetime import date
-from typing import Any, ParamSpec, TypeVar, Union, get_args, get_origin, get_type_hints
+from typing import Any, Literal, ParamSpec, TypeVar, Union, get_args, get_origin, get_type_hints
 
 # The entry of the facility and folder lists that switches the filter off.
 ALL = "-= ВСЕ =-"
@@ -30,6 +30,8 @@ def has_type(value: Any, expected: Any) -> bool:
     origin = get_origin(expected)
     if origin in (Union, types.UnionType):
         return any(has_type(value, option) for option in get_args(expected))
+    if origin is Literal:
+        return value in get_args(expected)
     if origin in (Sequence, list):
         (item_type,) = get_args(expected)
         return isinstance(value, (list, tuple)) and all(has_type(v, item_type) for v in value)

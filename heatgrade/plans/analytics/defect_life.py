@@ -82,7 +82,8 @@ def open_defect_backlog(
     The times decide, not the status. A defect resolved before its detection closes as it opens.
     """
     tables = Tables(spark, data_dir)
-    defects = with_plant(tables["equipment_defect"].where(is_live() & filled("detected_at")), tables)
+    dated = tables["equipment_defect"].where(is_live() & filled("detected_at"))
+    defects = with_plant(dated, tables)
     opens = day_of("detected_at")
     closes = F.when(filled("resolved_at"), F.greatest(opens, day_of("resolved_at")))
     changes = materialize(
@@ -129,8 +130,10 @@ def defect_survival(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF)
     long as it has been seen.
     """
     tables, cutoff = Tables(spark, data_dir), midnight(as_of)
-    defects = tables["equipment_defect"].where(
-        is_live() & (F.col("detected_at") < cutoff) & F.expr("(resolved_at < detected_at) IS NOT TRUE")
+    defects = (
+        tables["equipment_defect"]
+        .where(is_live() & (F.col("detected_at") < cutoff))
+        .where("resolved_at IS NULL OR resolved_at >= detected_at")
     )
     seen_for = F.floor(seconds_between("detected_at", F.least("resolved_at", cutoff)))
     by_age = Window.partitionBy("plant_id").orderBy("age_days")

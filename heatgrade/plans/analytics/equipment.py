@@ -104,7 +104,8 @@ def approx_units_covered(
     Writes one HyperLogLog sketch per plant and month to `unit_sketches`, and answers from those.
     """
     tables = Tables(spark, data_dir)
-    visits = with_plant(live_inspections(tables["inspection"]).where(filled("inspected_at")), tables)
+    dated = live_inspections(tables["inspection"]).where(filled("inspected_at"))
+    visits = with_plant(dated, tables)
     sketches = (
         live_steps(tables["inspection_step"])
         .where(filled("unit_name"))

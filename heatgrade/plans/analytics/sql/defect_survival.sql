@@ -7,9 +7,11 @@ WITH aged AS (
       AND (resolved_at IS NULL OR resolved_at >= detected_at)
 ), steps AS (
     SELECT plant_id, age::INT AS age_days,
-           (SELECT count(*) FROM aged o WHERE o.plant_id = a.plant_id AND o.age >= a.age) AS at_risk,
+           (SELECT count(*) FROM aged o WHERE o.plant_id = a.plant_id AND o.age >= a.age)
+               AS at_risk,
            count(*) AS repaired
     FROM aged a WHERE is_repaired GROUP BY plant_id, age
 )
-SELECT *, product(1 - repaired / at_risk) OVER (PARTITION BY plant_id ORDER BY age_days) AS still_open
+SELECT *,
+       product(1 - repaired / at_risk) OVER (PARTITION BY plant_id ORDER BY age_days) AS still_open
 FROM steps

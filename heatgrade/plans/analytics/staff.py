@@ -54,9 +54,8 @@ def shift_overlap_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     order = ["started_at", "completed_at", "work_log_id"]
     shifts = participants(as_shifts(tables["work_log"]).where(has_length()), tables)
-    sequence = with_preceding(
-        shifts.select("inspector_id", *order), ["inspector_id"], order, reach=highest("completed_at")
-    )
+    spans = shifts.select("inspector_id", *order)
+    sequence = with_preceding(spans, ["inspector_id"], order, reach=highest("completed_at"))
     newly_covered = seconds_between(
         F.greatest("started_at", "reach"), F.greatest("completed_at", "reach")
     )
@@ -119,7 +118,8 @@ def inspector_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     best_first = Window.partitionBy("month").orderBy(F.desc("readings"))
     rank = F.sum("count").over(best_first) - F.col("count") + 1
     tie = ["month", "readings"]
-    return attach(monthly, monthly.groupBy(*tie).count().select(*tie, rank.alias("month_rank")), tie)
+    ranks = monthly.groupBy(*tie).count().select(*tie, rank.alias("month_rank"))
+    return attach(monthly, ranks, tie)
 
 
 @job

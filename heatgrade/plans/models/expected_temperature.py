@@ -64,9 +64,8 @@ def fit_rises(training: DataFrame, defect_types: DataFrame) -> DataFrame:
     # At low load a rise is mostly noise, which scaling to full load would multiply.
     scaled = F.when(load.load_factor() >= load.MEDIUM_FROM, load.rise_at_full_load().as_double())
     readings = training.select("defect_type_id", load.rise().alias("rise"), scaled.alias("scaled"))
-    fleet_rise, median_rise = readings.agg(
-        *(F.zeroifnull(F.percentile_approx(name, 0.5)).cast("double") for name in ("scaled", "rise"))
-    ).first()
+    medians = (F.percentile_approx(name, 0.5).cast("double") for name in ("scaled", "rise"))
+    fleet_rise, median_rise = readings.agg(*map(F.zeroifnull, medians)).first()
     own = readings.groupBy("defect_type_id").agg(
         F.count("scaled").alias("readings"), F.percentile_approx("scaled", 0.5).alias("own_rise")
     )

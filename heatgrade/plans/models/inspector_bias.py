@@ -30,7 +30,9 @@ def inspector_reading_bias(spark: SparkSession, data_dir: str, *, sweeps: int =
     cells = _cells(Tables(spark, data_dir))
     mean = cells.agg(F.sum("rise") / F.sum("readings")).first()[0] or 0.0
     cells = cells.withColumn("surplus", F.col("rise") - F.col("readings") * mean)
-    biases = cells.groupBy("inspector_id").agg(F.sum("readings").alias("n"), F.lit(0.0).alias("effect"))
+    biases = cells.groupBy("inspector_id").agg(
+        F.sum("readings").alias("n"), F.lit(0.0).alias("effect")
+    )
     for sweep in range(1, sweeps + 1):
         levels = _estimate(cells, "equipment_id", biases, "inspector_id")
         biases = _estimate(cells, "inspector_id", levels, "equipment_id")

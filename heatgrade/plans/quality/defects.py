@@ -7,6 +7,8 @@ from heatgrade.functions.names import unit_key
 from heatgrade.functions.predicates import filled, is_live, is_open
 from heatgrade.operators.defects import duplicated_defects, open_on_known_unit
 from heatgrade.operators.graphs import connected_components, star_links
+from heatgrade.operators.joins import attach
+from heatgrade.operators.readings import findings
 from heatgrade.parameters import job
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
@@ -15,16 +17,33 @@ from heatgrade.sources.tables import Tables
 @job
 def duplicate_defects_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open duplicates that the exact comparison misses because the unit was typed differently."""
+    group = ["equipment_id", "unit_key"]
+    defects = open_on_known_unit(Tables(spark, data_dir)["equipment_defect"])
+    keyed = defects.withColumn("unit_key", unit_key())
+    # Counted first, so that ids are gathered only for the groups that are reported.
+    misspelt = (
+        keyed.groupBy(*group)
+        .agg(F.count_distinct("unit_name").alias("spellings"))
+        .where("spellings > 1 AND unit_key != ''")
+    )
+    return (
+        attach(keyed, misspelt, group, "inner")
+        .groupBy(*group, "spellings")
+        .agg(F.sort_array(F.collect_list("id")).alias("defect_ids"))
+    )
+
+
+@job
+def misfiled_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings whose defect is registered for other equipment than the one that was inspected.
+
+    The protocols list such a reading under one piece of equipment, and later show it in the
+    history of the other.
+    """
     return (
-        open_on_known_unit(Tables(spark, data_dir)["equipment_defect"])
-        .withColumn("unit_key", unit_key())
-        .where("unit_key != ''")
-        .groupBy("equipment_id", "unit_key")
-        .agg(
-            F.count_distinct("unit_name").alias("spellings"),
-            F.sort_array(F.collect_list("id")).alias("defect_ids"),
-        )
-        .where("spellings > 1")
+        findings(Tables(spark, data_dir))
+        .where("defect_equipment_id IS DISTINCT FROM equipment_id")
+        .select("step_id", "defect_id", "plant_id", "equipment_id", "defect_equipment_id")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heatgrade.defaults import CAMPAIGN
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.functions.times import midnight, month_of
+from heatgrade.operators.access import grants, plants_by_name
 from heatgrade.operators.equipment import all_equipment, live_point_total, with_plant
 from heatgrade.operators.joins import union_all
 from heatgrade.operators.readings import live_inspections
@@ -78,6 +79,24 @@ def ungranted_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def missing_namesake_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant names that an inspector holds only in part, with the grants that would open them.
+
+    Such a name is offered in the inspector's plant list, and then refused.
+    """
+    tables = Tables(spark, data_dir)
+    names = plants_by_name(tables.lookup("plant")).withColumn("plant_id", F.explode("plant_ids"))
+    missing = F.array_except("plant_ids", "granted").alias("missing_plant_ids")
+    return (
+        grants(tables["inspector"])
+        .join(names, "plant_id")
+        .select("inspector_id", "plant_name", missing)
+        .where(F.size("missing_plant_ids") > 0)
+        .distinct()
+    )
+
+
 @job
 def image_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images that are `UNUSED`, `REUSED` for different equipment, or `DELETED_IN_USE`."""
@@ -161,5 +180,7 @@ def _check_foreign_key(rows: DataFrame, column: str, targets: DataFrame) -> Data
         "unknown_refs": "id IS NOT NULL AND is_dead IS NULL",
         "dead_refs": "is_dead",
     }
-    sums = (f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS {name}" for name, test in kinds.items())
+    sums = (
+        f"coalesce(sum(count) FILTER (WHERE {test}), 0) AS {name}" for name, test in kinds.items()
+    )
     return values.groupBy("id").count().join(targets, "id", "left").selectExpr(*sums)

@@ -125,6 +125,29 @@ def unregistered_hot_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def overheated_but_developing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings at or above their highest permitted temperature that are still graded developing.
+
+    The camera's grade looks only at rises. A missing air temperature, a hot room or an equally
+    hot neighbour can therefore hide a contact that is simply too hot.
+    """
+    return (
+        graded_steps(Tables(spark, data_dir))
+        .where(F.expr("t_max > 0 AND t_observed >= t_max") & ~is_severe())
+        .select(
+            "step_id",
+            "inspection_id",
+            "defect_id",
+            "load_factor_range",
+            "t_observed",
+            "t_max",
+            "t_environment",
+            "t_similar_unit",
+        )
+    )
+
+
 def _faults() -> dict[str, Column]:
     """The test for each reason. A test that comes out null is passed."""
     temperatures = ("t_observed", "t_environment", "t_similar_unit")

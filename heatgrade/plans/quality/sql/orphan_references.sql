@@ -5,7 +5,8 @@ WITH pointers (reference, target, id) AS (
     UNION ALL SELECT 'inspection_step.defect_id', 'defect', defect_id FROM inspection_step
     UNION ALL SELECT 'inspection_step.defect_type_id', 'type', defect_type_id FROM inspection_step
     UNION ALL SELECT 'inspection_step.image_ids', 'image', unnest(image_ids) FROM inspection_step
-    UNION ALL SELECT 'equipment_defect.equipment_id', 'equipment', equipment_id FROM equipment_defect
+    UNION ALL SELECT 'equipment_defect.equipment_id', 'equipment', equipment_id
+              FROM equipment_defect
     UNION ALL SELECT 'equipment.plant_id', 'plant', plant_id FROM equipment
     UNION ALL SELECT 'sticker_installation.control_point_id', 'point', control_point_id
               FROM sticker_installation

@@ -16,7 +16,7 @@ from heatgrade.operators.work import at_live_points, completed_with_readings, st
 from heatgrade.parameters import ParameterError, Role, job
 from heatgrade.period import Period
 from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import store_by_plant
+from heatgrade.sources.sinks import FileFormat, store_by_plant
 from heatgrade.sources.tables import Tables, read_act_wording
 
 # The services that an act can cover: both, sticker installation only, inspection only.
@@ -36,6 +36,7 @@ def service_act(
     plant_names: Sequence[str] | None = None,
     period: Period = REPORT_PERIOD,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The readings taken and the stickers installed per piece of equipment in a period.
 
@@ -65,7 +66,8 @@ def service_act(
         .select("act", "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
         .hint("rebalance", "act")
     )
-    return store_by_plant(lines, output_folder(spark, output_dir), "data", "act").drop("act")
+    stored = store_by_plant(lines, output_folder(spark, output_dir), "data", "act", file_format)
+    return stored.drop("act")
 
 
 @job

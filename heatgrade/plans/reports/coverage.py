@@ -27,7 +27,7 @@ def inspection_dates(
 ) -> DataFrame:
     """The days on which each plant was inspected, numbered, for a protocol's header."""
     tables = Tables(spark, data_dir)
-    return dates_inspected(tables, equipment_of_named_plants(tables), period)
+    return dates_inspected(header_visits(tables, period), equipment_of_named_plants(tables))
 
 
 @job
@@ -48,12 +48,16 @@ def coverage_by_equipment(
     return summary_by_equipment(tables, equipment_of_named_plants(tables), period)
 
 
-def dates_inspected(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
-    """The rows of `inspection_dates` for the given equipment."""
+def header_visits(tables: Tables, period: Period) -> DataFrame:
+    """The inspections that the dates and the coverage by visit are made from."""
+    return tables.around("inspection", period).where(period.to_last_midnight("started_at"))
+
+
+def dates_inspected(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The rows of `inspection_dates` for the given inspections and equipment."""
     by_date = Window.partitionBy("plant_name").orderBy("inspection_date")
     return (
-        _visits(tables, period)
-        .select("equipment_id", day_of("started_at").alias("inspection_date"))
+        inspections.select("equipment_id", day_of("started_at").alias("inspection_date"))
         .join(equipment, "equipment_id")
         .select("plant_name", "inspection_date")
         .distinct()
@@ -63,7 +67,7 @@ def dates_inspected(tables: Tables, equipment: DataFrame, period: Period) -> Dat
 
 def covered_at_each_visit(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
     """The visited devices, their stored totals multiplied by their number of visits."""
-    visits = _visits(tables, period).groupBy("equipment_id").agg(F.count("*").alias("visits"))
+    visits = header_visits(tables, period).groupBy("equipment_id").agg(F.count("*").alias("visits"))
     visited = equipment.where(is_device()).join(visits, "equipment_id")
     return visited.withColumns({total: F.col(total) * F.col("visits") for total in TOTALS})
 
@@ -80,10 +84,6 @@ def summary_by_equipment(tables: Tables, equipment: DataFrame, period: Period) -
     return _sum_by_folder(equipment.where(is_device()).join(inspected.distinct(), "equipment_id"))
 
 
-def _visits(tables: Tables, period: Period) -> DataFrame:
-    return tables.around("inspection", period).where(period.to_last_midnight("started_at"))
-
-
 def _sum_by_folder(devices: DataFrame) -> DataFrame:
     folders = (
         devices.withColumn("full_folder_name", folder_label())

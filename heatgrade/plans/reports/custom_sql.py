@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 from pathlib import Path
 from typing import Any
 
@@ -33,6 +35,7 @@ KINDS = {
     "datetime": datetime,
     "list": list[str | int | float | date],
 }
+ANY_KIND = reduce(operator.or_, KINDS.values())
 
 # Otherwise Spark pastes values into the text, where `1-:n` with n = -1 starts a comment.
 _BIND_AS_CONSTANTS = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "true"}
@@ -80,7 +83,7 @@ class SqlReport:
     def from_file(cls, path: str) -> SqlReport:
         """Read `report.sql`, and its parameters from `report.json` if that lies beside it.
 
-        The JSON is a list of objects with the fields of `Parameter`, and `kind` named as in `KINDS`.
+        The JSON is a list of objects with the fields of `Parameter`; `kind` is a key of `KINDS`.
         """
         query, declarations = Path(path), Path(path).with_suffix(".json")
         declared = json.loads(declarations.read_bytes()) if declarations.exists() else []
@@ -90,8 +93,9 @@ class SqlReport:
     def run(self, tables: Tables, scope: Scope, values: Mapping[str, Any]) -> DataFrame:
         """Bind `values` and the reserved parameters, and return the query's rows.
 
-        Values that the report does not declare are ignored. The tables are put in front of the
-        text as a WITH clause, so it can only be a query and the session's views stay untouched.
+        A value needs no declaration, and one that the text does not use is ignored. The tables are
+        put in front of the text as a WITH clause, so it can only be a query and the session's own
+        views stay untouched.
         """
         arguments = {name: _literal(value) for name, value in self._resolve(scope, values).items()}
         used = {name: tables[name] for name in SCHEMAS if name in self.text.lower()}
@@ -103,15 +107,16 @@ class SqlReport:
                 return tables.spark.sql(f"WITH {sources} (\n{query}\n)", arguments, **used)
         except AnalysisException as error:
             if _is_about_parameters(error):
-                raise ParameterError(f"use only declared :name parameters: {error}") from error
+                raise ParameterError(f"use only :name parameters with a value: {error}") from error
             raise
 
     def _resolve(self, scope: Scope, values: Mapping[str, Any]) -> dict[str, Any]:
-        declared = {parameter.name: parameter for parameter in self.parameters}
+        parameters = {name: Parameter(name, ANY_KIND) for name in values}
+        parameters |= {parameter.name: parameter for parameter in self.parameters}
         for name in RESERVED:
-            if name in values or name in declared:
+            if name in parameters:
                 raise ParameterError(f"parameter {name} is reserved")
-        resolved = {name: item.resolve(values.get(name)) for name, item in declared.items()}
+        resolved = {name: item.resolve(values.get(name)) for name, item in parameters.items()}
         return resolved | dict(zip(RESERVED, (scope.requester_id, list(scope.plants))))
 
 

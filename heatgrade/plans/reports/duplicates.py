@@ -18,7 +18,7 @@ from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.history import EQUIPMENT_ORDER
 from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import store_by_plant
+from heatgrade.sources.sinks import FileFormat, store_by_plant
 from heatgrade.sources.tables import Tables
 
 COLUMNS = (
@@ -69,6 +69,7 @@ def duplicates_report(
     facility: str = ALL,
     folder: str = ALL,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The findings of a period whose open defect was registered more than once.
 
@@ -97,7 +98,7 @@ def duplicates_report(
         )
         .select("plant_name", *COLUMNS)
     )
-    report = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER).select(
-        "plant_name", "row_no", *COLUMNS
-    )
-    return store_by_plant(report, output_folder(spark, output_dir), "data", "plant_name")
+    numbered = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER)
+    report = numbered.select("plant_name", "row_no", *COLUMNS)
+    target = output_folder(spark, output_dir)
+    return store_by_plant(report, target, "data", "plant_name", file_format)

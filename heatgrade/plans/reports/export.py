@@ -11,7 +11,7 @@ from heatgrade.operators.readings import findings
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.scratch import materialize, output_folder
-from heatgrade.sources.sinks import FORMAT_OPTIONS, store_by_plant
+from heatgrade.sources.sinks import FORMAT_OPTIONS, FileFormat, store_by_plant
 from heatgrade.sources.tables import Tables
 
 COLUMNS = (
@@ -30,7 +30,7 @@ def report_export(
     spark: SparkSession,
     data_dir: str,
     *,
-    formats: Sequence[str] = tuple(FORMAT_OPTIONS),
+    formats: Sequence[FileFormat] = tuple(FORMAT_OPTIONS),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write all findings as Parquet, JSON and CSV, one folder per format, split by plant.
@@ -44,7 +44,7 @@ def report_export(
     pictured = with_image_keys(listed, tables["inspection_image"]).drop("visual_image_ids")
     rows = materialize(pictured.hint("rebalance", "plant_id"))
 
-    def export(file_format: str) -> DataFrame:
+    def export(file_format: FileFormat) -> DataFrame:
         stored = store_by_plant(rows, folder, file_format, "plant_id", file_format)
         return stored.select(F.lit(file_format).alias("file_format"), "*")
 

@@ -15,8 +15,9 @@ from heatgrade.operators.ordering import number_rows
 from heatgrade.operators.readings import findings, with_grades, with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.coverage import dates_inspected, summary_by_visit
+from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_visit
 from heatgrade.plans.reports.publishing import publish_by_plant
+from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
 # Worst grade first, and within a grade motors before switchgear.
@@ -78,6 +79,7 @@ def graded_protocol(
     period: Period = REPORT_PERIOD,
     include_developing: bool = False,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """For each plant, the defects that need repair, worst first, with images and inspector.
 
@@ -89,10 +91,10 @@ def graded_protocol(
     equipment = selected_equipment(tables, authorise(tables, requester, plant_names))
     results = {
         "data": partial(_numbered_rows, tables, equipment, period, include_developing),
-        "inspection_dates": partial(dates_inspected, tables, equipment, period),
+        "inspection_dates": partial(dates_inspected, header_visits(tables, period), equipment),
         "inspection_summary": partial(summary_by_visit, tables, equipment, period),
     }
-    return publish_by_plant(spark, results, output_dir)["data"]
+    return publish_by_plant(spark, results, output_dir, file_format)["data"]
 
 
 def protocol_findings(

@@ -13,7 +13,7 @@ from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.readings import with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.coverage import covered_at_each_visit, dates_inspected
+from heatgrade.plans.reports.coverage import covered_at_each_visit, dates_inspected, header_visits
 from heatgrade.plans.reports.graded import SEVERITY_ORDER, protocol_findings
 from heatgrade.sources.tables import Tables
 
@@ -62,7 +62,7 @@ def protocol_header(
     )
     days = F.transform(F.sort_array(F.collect_list("inspection_date")), format_date)
     dates = (
-        dates_inspected(tables, equipment, period)
+        dates_inspected(header_visits(tables, period), equipment)
         .groupBy("plant_name")
         .agg(F.array_join(days, LIST_SEPARATOR).alias("dates_text"))
     )

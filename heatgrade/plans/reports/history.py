@@ -11,17 +11,18 @@ from heatgrade.defaults import HISTORY_SINCE, REPORT_DAY, REPORT_PERIOD
 from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.equipment import all_equipment, selected_equipment
 from heatgrade.operators.history import HISTORY_ARRAYS, history_entries, pack_history
-from heatgrade.operators.images import with_image_keys
+from heatgrade.operators.images import image_keys
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import number_rows
 from heatgrade.operators.readings import findings, with_grades, with_inspector
 from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, with_crew
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.coverage import dates_inspected, summary_by_equipment
+from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_equipment
 from heatgrade.plans.reports.publishing import Results, publish_by_plant
 from heatgrade.sources.schemas import MEASURE
 from heatgrade.sources.scratch import materialize
+from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
 EQUIPMENT_ORDER = ("full_equipment_name", "defect_type_name", "unit_name", "step_id")
@@ -77,6 +78,7 @@ def history_protocol(
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """All findings of a period, with the defect's status, the crew and the earlier readings.
 
@@ -88,7 +90,7 @@ def history_protocol(
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     results = _results(tables, scope, period, facility, folder, history_since)
-    return publish_by_plant(spark, results, output_dir)["data"]
+    return publish_by_plant(spark, results, output_dir, file_format)["data"]
 
 
 @job
@@ -103,6 +105,7 @@ def express_protocol(
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The history protocol of a single day.
 
@@ -110,8 +113,14 @@ def express_protocol(
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
-    results = _results(tables, scope, Period(day, day), facility, folder, history_since)
-    return publish_by_plant(spark, results, output_dir, issue=f"day={day}")["data"]
+    period = Period(day, day)
+    # The usual rule for the dates stops at 00:00 on the last day, which here is the only one.
+    visits, whole_plants = tables.during("inspection", period), selected_equipment(tables, scope)
+    results = {
+        **_results(tables, scope, period, facility, folder, history_since),
+        "inspection_dates": partial(dates_inspected, visits, whole_plants),
+    }
+    return publish_by_plant(spark, results, output_dir, file_format, issue=f"day={day}")["data"]
 
 
 @job
@@ -151,7 +160,7 @@ def _results(
     )
     return {
         "data": partial(_numbered_rows, listed, tables, scope, period, history_since),
-        "inspection_dates": partial(dates_inspected, tables, whole_plants, period),
+        "inspection_dates": partial(dates_inspected, header_visits(tables, period), whole_plants),
         "inspection_summary": partial(summary_by_equipment, tables, whole_plants, period),
     }
 
@@ -159,13 +168,14 @@ def _results(
 def _numbered_rows(
     listed: DataFrame, tables: Tables, scope: Scope, period: Period, history_since: date
 ) -> DataFrame:
-    # Stored once, so that crews and histories are gathered only for what the protocol lists.
+    # Stored once, so that images, crews and histories are gathered only for what is listed.
     listed = materialize(with_inspector(listed, tables, "inner"))
     equipment = listed.select("equipment_id", "facility_id").distinct()
     history = pack_history(history_entries(tables, equipment, history_since, period.first_day))
     rows = (
-        with_grades(with_image_keys(listed, tables["inspection_image"]))
-        .join(_crews_on_shift(listed, tables, period), "inspection_id", "left")
+        with_grades(listed)
+        .join(image_keys(listed, tables["inspection_image"]), "step_id", "left")
+        .join(_crews_on_shift(listed, tables, period), "step_id", "left")
         .join(scope.restrict(history).drop("plant_id"), ["equipment_id", "plant_name"], "left")
         .withColumns(
             {
@@ -183,12 +193,11 @@ def _numbered_rows(
 
 
 def _crews_on_shift(listed: DataFrame, tables: Tables, period: Period) -> DataFrame:
-    """One row per listed inspection and shift during which it began, with that shift's crew."""
+    """One row per finding and shift during which its inspection began, with that shift's crew."""
     overlaps = (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
     shifts = as_shifts(tables["work_log"]).where(overlaps)
-    inspections = listed.select("inspection_id", "inspector_id", "inspected_at").distinct()
     crews = with_crew(shifts.select("work_log_id"), tables)
-    return attach(shift_matches(inspections, shifts), crews, ["work_log_id"])
+    return attach(shift_matches(listed, "step_id", shifts), crews, ["work_log_id"])
 
 
 def _zero_shown_as_one(temperature: str) -> Column:

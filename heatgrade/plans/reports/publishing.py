@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatgrade.session import concurrently
 from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import store_by_plant
+from heatgrade.sources.sinks import FileFormat, store_by_plant
 
 Results = Mapping[str, Callable[[], DataFrame]]
 
 
 def publish_by_plant(
-    spark: SparkSession, results: Results, output_dir: str | None, issue: str | None = None
+    spark: SparkSession,
+    results: Results,
+    output_dir: str | None,
+    file_format: FileFormat,
+    issue: str | None = None,
 ) -> dict[str, DataFrame]:
     """Build and write all results side by side, and return them as stored.
 
@@ -23,6 +27,6 @@ def publish_by_plant(
 
     def publish(name: str) -> DataFrame:
         target = f"{name}/{issue}" if issue else name
-        return store_by_plant(results[name](), folder, target, "plant_name")
+        return store_by_plant(results[name](), folder, target, "plant_name", file_format)
 
     return dict(zip(results, concurrently(spark, publish, results)))

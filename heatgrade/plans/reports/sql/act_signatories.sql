@@ -3,7 +3,8 @@ WITH chosen AS (
            NOT EXISTS (FROM plant_reference own WHERE own.plant_name = names.name) AS is_default
     FROM (SELECT DISTINCT name FROM plant WHERE name IS NOT NULL) names, plant_reference r
 ), signed AS (
-    SELECT *, unnest(if(len(signatories) > 0, generate_series(1, len(signatories)), [NULL])) AS place
+    SELECT *,
+           unnest(if(len(signatories) > 0, generate_series(1, len(signatories)), [NULL])) AS place
     FROM chosen
     WHERE plant_name = if(is_default, 'Default', name)
 )

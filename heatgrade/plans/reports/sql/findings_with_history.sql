@@ -1,4 +1,5 @@
--- uses: graded_findings, supervisor_scope, step_image_keys, inspection_shift_match, shift_crews, history_before_day
+-- uses: graded_findings, supervisor_scope, step_image_keys
+-- uses: inspection_shift_match, shift_crews, history_before_day
 -- The rows of the period's protocol and of the report day's, told apart by first_day.
 SELECT periods.first_day, scope.plant_name,
        row_number() OVER (

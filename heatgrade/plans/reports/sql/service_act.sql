@@ -1,8 +1,8 @@
 -- uses: supervisor_scope, live_control_points
 WITH delivered AS (
     SELECT equipment_id, started_at::DATE AS day,
-           (SELECT count(*) FROM inspection_step s WHERE s.inspection_id = i.id AND NOT s.is_deleted)
-               AS readings
+           (SELECT count(*) FROM inspection_step s
+            WHERE s.inspection_id = i.id AND NOT s.is_deleted) AS readings
     FROM inspection i
     WHERE NOT is_deleted AND status = 'COMPLETED'
     UNION ALL BY NAME

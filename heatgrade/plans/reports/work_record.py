@@ -23,7 +23,7 @@ from heatgrade.period import Period
 from heatgrade.plans.reports.listings import staff
 from heatgrade.session import concurrently
 from heatgrade.sources.scratch import materialize, output_folder
-from heatgrade.sources.sinks import store
+from heatgrade.sources.sinks import FileFormat, store
 from heatgrade.sources.tables import Tables
 
 SHIFT_COLUMNS = (
@@ -45,6 +45,7 @@ def work_control(
     *,
     period: Period = REPORT_PERIOD,
     output_dir: str | None = None,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The work record of all plants: one row per day, with one array element per shift.
 
@@ -56,7 +57,11 @@ def work_control(
         "data": lambda: _pack_by_day(_recorded_shifts(tables, period)),
         "inspectors": lambda: staff(tables),
     }
-    data, _ = concurrently(spark, lambda name: store(results[name](), folder, name), results)
+
+    def publish(name: str) -> DataFrame:
+        return store(results[name](), folder, name, file_format=file_format)
+
+    data, _ = concurrently(spark, publish, results)
     return data
 
 
@@ -88,8 +93,8 @@ def inspection_shift_match(spark: SparkSession, data_dir: str) -> DataFrame:
     `matching_shifts` shows the inspections that lie in no shift or in several.
     """
     tables = Tables(spark, data_dir)
-    inspections = live_inspections(tables["inspection"])
-    matches = materialize(shift_matches(inspections, as_shifts(tables["work_log"])))
+    inspections, shifts = live_inspections(tables["inspection"]), as_shifts(tables["work_log"])
+    matches = materialize(shift_matches(inspections, "inspection_id", shifts))
     counts = matches.groupBy("inspection_id").agg(F.count("*").alias("matching_shifts"))
     matched = attach(matches, counts.join(inspections, "inspection_id"), ["inspection_id"])
     unmatched = inspections.join(counts, "inspection_id", "left_anti")

@@ -50,9 +50,9 @@ def duplicate_defect_merge(
     tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
     defects, steps = tables["equipment_defect"], tables["inspection_step"]
     members = materialize(
-        duplicated_defects(defects).selectExpr(
-            "defect_id", "first_defect_id AS survivor_id", "defect_id != first_defect_id AS is_deleted"
-        )
+        duplicated_defects(defects)
+        .selectExpr("defect_id", "first_defect_id AS survivor_id")
+        .withColumn("is_deleted", F.col("defect_id") != F.col("survivor_id"))
     )
     retired = store(members.where("is_deleted").drop("is_deleted"), folder, "retired_defects")
     store(_mark_deleted(defects, retired.select("defect_id")), folder, "equipment_defect")
@@ -63,7 +63,8 @@ def duplicate_defect_merge(
         .withColumn("defect_id", F.coalesce("survivor_id", "defect_id"))
         .drop("survivor_id")
     )
-    corrected = store(steps.where("defect_id IS NULL").unionByName(repointed), folder, "inspection_step")
+    all_steps = steps.where("defect_id IS NULL").unionByName(repointed)
+    corrected = store(all_steps, folder, "inspection_step")
     return (
         members.join(_steps_per_defect(steps, "steps_before"), "defect_id", "left")
         .join(_steps_per_defect(corrected, "steps_after"), "defect_id", "left")
@@ -122,7 +123,10 @@ def _register_changes(register: DataFrame, evidence: DataFrame) -> DataFrame:
         .where(action.isNotNull())
         .select(
             "id",
-            *(F.when(is_new, new).otherwise(F.col(name)).alias(name) for name, new in when_new.items()),
+            *(
+                F.when(is_new, value).otherwise(F.col(name)).alias(name)
+                for name, value in when_new.items()
+            ),
             F.when(repaired, RESOLVED).otherwise(DETECTED).alias("status"),
             F.when(repaired, seen_at).alias("resolved_at"),
             F.lit(False).alias("is_deleted"),

@@ -91,7 +91,8 @@ def defect_grade_periods(
         f"next_{number}": lowest(F.when(grade == number, F.col("started_at")))
         for number in GRADE_NAMES
     }
-    valid_to = F.least(*(F.when(grade != number, F.col(f"next_{number}")) for number in GRADE_NAMES))
+    other_grades = (F.when(grade != number, F.col(f"next_{number}")) for number in GRADE_NAMES)
+    valid_to = F.least(*other_grades)
     periods = (
         with_preceding(observations, ["defect_id"], [F.desc("started_at")], **next_seen)
         .groupBy("defect_id", "grade", valid_to.alias("valid_to"))

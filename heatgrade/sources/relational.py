@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Mapping
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,18 @@ RELATIONS = {
     "work_log_inspector": "work_log_id",
 }
 
+# Each list column, with the relation that it is gathered from, the owner's key there and the item.
+LISTS = {
+    ("plant", "facilities"): ("facility", "plant_id", "struct(id, name, is_deleted)"),
+    ("inspector", "plant_ids"): ("inspector_plant_access", "inspector_id", "plant_id"),
+    ("inspection_step", "image_ids"): ("inspection_image_link", "inspection_step_id", "image_id"),
+    ("equipment", "control_points"): (
+        "equipment_control_point",
+        "equipment_id",
+        "struct(id, point_count, is_deleted)",
+    ),
+}
+
 
 def read_database(
     spark: SparkSession, url: str, options: Mapping[str, str], partitions: int
@@ -65,39 +77,20 @@ def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> di
 
     Rows that do not say when they reached the server get the time of this load as `synced_at`.
     """
-    facility = F.struct("id", "name", "is_deleted")
-    point = F.struct("id", "point_count", "is_deleted")
-    located = relations["equipment_detailed_view"].drop("facility_id").join(
-        relations["equipment"].select("id", "facility_id"), "id", "left"
-    )
     stickers = relations["sticker_type"].selectExpr("id AS sticker_type_id", "name AS sticker_name")
-    steps = relations["inspection_step"].join(stickers, "sticker_type_id", "left")
-
-    def listed(relation: str, owner: str, item: Column | str, name: str) -> DataFrame:
-        items = F.sort_array(F.collect_list(item)).alias(name)
-        return relations[relation].dropna(subset=owner).groupBy(owner).agg(items).toDF("id", name)
-
-    owners_and_lists = {
-        "plant": (relations["plant"], listed("facility", "plant_id", facility, "facilities")),
-        "inspector": (
-            relations["inspector"],
-            listed("inspector_plant_access", "inspector_id", "plant_id", "plant_ids"),
-        ),
-        "equipment": (
-            located,
-            listed("equipment_control_point", "equipment_id", point, "control_points"),
-        ),
-        "inspection_step": (
-            steps,
-            listed("inspection_image_link", "inspection_step_id", "image_id", "image_ids"),
-        ),
-    }
+    sites = relations["equipment"].select("id", "facility_id")
+    described = relations["equipment_detailed_view"].drop("facility_id")
     tables = {
         **relations,
-        **{name: rows.join(lists, "id", "left") for name, (rows, lists) in owners_and_lists.items()},
-        "inspection_image": relations["image"],
         "plant_reference": wording,
+        "equipment": described.join(sites, "id", "left"),
+        "inspection_step": relations["inspection_step"].join(stickers, "sticker_type_id", "left"),
+        "inspection_image": relations["image"],
     }
+    for (table, column), (relation, owner, item) in LISTS.items():
+        items = F.sort_array(F.collect_list(F.expr(item))).alias(column)
+        owned = relations[relation].dropna(subset=owner).groupBy(owner).agg(items)
+        tables[table] = tables[table].join(owned.withColumnRenamed(owner, "id"), "id", "left")
     return {name: _as_declared(tables[name], schema) for name, schema in SCHEMAS.items()}
 
 

@@ -5,12 +5,15 @@ A result always goes into a subfolder named after it, and a rerun replaces that
 
 import uuid
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
-from heatgrade.parameters import ParameterError
+from heatgrade.parameters import check_type
+
+FileFormat = Literal["parquet", "json", "csv"]
 
 # Spark would cut timestamps to milliseconds when it writes them as text.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -54,12 +57,11 @@ def store(
     output_dir: str,
     name: str,
     *,
-    file_format: str = "parquet",
+    file_format: FileFormat = "parquet",
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write `rows` to `output_dir/name` and return them as they read back from there."""
-    if file_format not in FORMAT_OPTIONS:
-        raise ParameterError(f"format must be one of {list(FORMAT_OPTIONS)}, not {file_format!r}")
+    check_type("file_format", file_format, FileFormat)
     path = f"{output_dir}/{name}"
     nested = _as_json(rows.schema, file_format)
     as_text = {field.name: F.to_json(field.name, _MICROSECONDS) for field in nested}
@@ -69,7 +71,7 @@ def store(
 
 
 def store_by_plant(
-    rows: DataFrame, output_dir: str, name: str, plant: str, file_format: str = "parquet"
+    rows: DataFrame, output_dir: str, name: str, plant: str, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """As `store`, with one subfolder for each value of the column `plant`.
 
@@ -83,7 +85,7 @@ def store_by_plant(
 
 
 def load(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = "parquet"
 ) -> DataFrame:
     """Read a folder that `store` wrote."""
     nested = _as_json(schema, file_format)
@@ -97,7 +99,7 @@ def load(
     return rows.withColumns(parsed).select(*(f"`{name}`" for name in schema.names))
 
 
-def _as_json(schema: StructType, file_format: str) -> list[StructField]:
+def _as_json(schema: StructType, file_format: FileFormat) -> list[StructField]:
     """The columns that the format can hold only as JSON text."""
     if file_format != "csv":
         return []

@@ -49,4 +49,5 @@ def stream_duplicate_alerts(
 ) -> DataFrame:
     """Enter a unit in `duplicate_alerts` with its second open defect, and update it with more."""
     defects = read_uploads(spark, inbox_dir or data_dir, "equipment_defect", files_per_batch)
-    return StreamOutput(spark, output_dir).update(duplicated_units(defects), "duplicate_alerts", UNIT)
+    output = StreamOutput(spark, output_dir)
+    return output.update(duplicated_units(defects), "duplicate_alerts", UNIT)

@@ -43,17 +43,15 @@ def stream_step_inspection_match(
         read_uploads(spark, inbox_dir or data_dir, table, files_per_batch).where(is_live())
         for table in ("inspection_step", "inspection")
     )
-    arrivals = union_all(
-        [
-            steps.selectExpr("true AS is_step", "synced_at", "inspection_id", "id", "t_observed"),
-            inspections.selectExpr(
-                "false AS is_step", "synced_at", "id AS inspection_id", "equipment_id", "inspector_id"
-            ),
-        ]
-    )
+    sides = [
+        steps.selectExpr("true AS is_step", "synced_at", "inspection_id", "id", "t_observed"),
+        inspections.selectExpr(
+            "false AS is_step", "synced_at", "id AS inspection_id", "equipment_id", "inspector_id"
+        ),
+    ]
     output = StreamOutput(spark, output_dir)
     match = partial(_match_batch, output.folder, within_hours, disorder_hours)
-    output.for_each_batch(arrivals.where(filled("inspection_id")), "matched_steps", match)
+    output.for_each_batch(union_all(sides).where(filled("inspection_id")), "matched_steps", match)
     return output.read("matched_steps", SCHEMA)
 
 

@@ -33,7 +33,8 @@ def stream_daily_inspections(
     Lateness is a property of the row: the time from its start until it reached the server.
     """
     uploads = read_uploads(spark, inbox_dir or data_dir, "inspection", files_per_batch)
-    inspections = with_plant(uploads.where(is_live() & filled("started_at")), Tables(spark, data_dir))
+    timed = uploads.where(is_live() & filled("started_at"))
+    inspections = with_plant(timed, Tables(spark, data_dir))
     is_late = seconds_between("started_at", "synced_at") > late_after_hours * SECONDS_PER_HOUR
     counts = inspections.groupBy("plant_id", day_of("started_at").alias("day")).agg(
         F.count_if(~is_late).alias("inspections"),
@@ -77,7 +78,7 @@ def stream_sticker_totals(
     files_per_batch: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep `sticker_totals` per inspector and day, counting a record once however often it is sent."""
+    """Keep `sticker_totals` per inspector and day, counting a re-sent record only once."""
     uploads = read_uploads(spark, inbox_dir or data_dir, "sticker_installation", files_per_batch)
     records = uploads.where(filled("inspector_id", "installed_at")).drop("synced_at")
     totals = (

@@ -26,6 +26,7 @@ PEOPLE = ("Первый П. П.", "ПЕРВЫЙ П. П.", "Второй В. В."
 
 COUNTS = {"p": 7, "f": 14, "t": 5, "e": 60, "c": 120, "i": 260, "d": 130, "m": 300, "w": 70}
 INSPECTORS = 40
+MAX_INT = 2**31 - 1
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -140,7 +141,7 @@ class _Maker:
                 "inspector_id": self._inspector(),
                 "installed_at": self._any(self._time()),
                 "kind": self._any("INSTALLATION", "INSTALLATION", "REPLACEMENT", "installation"),
-                "count": self._any(0, 1, 5, -2, 2**31 - 1, None),
+                "count": self._any(0, 1, 5, -2, MAX_INT, None),
                 "synced_at": self._time(),
             }
             for _ in range(400)
@@ -151,12 +152,14 @@ class _Maker:
         return [self._one_shift(n) for n in range(COUNTS["w"])]
 
     def work_log_inspector(self) -> list[dict]:
-        return [{"work_log_id": self._key("w"), "inspector_id": self._inspector()} for _ in range(150)]
+        return [
+            {"work_log_id": self._key("w"), "inspector_id": self._inspector()} for _ in range(150)
+        ]
 
     def _one_equipment(self, n: int) -> dict:
         path = self.random.choices(FOLDERS, k=self.random.randint(1, 3))
         points = [
-            {"id": f"c{k}", "point_count": self._any(0, 3, 2**31 - 1), "is_deleted": self._deleted()}
+            {"id": f"c{k}", "point_count": self._any(0, 3, MAX_INT), "is_deleted": self._deleted()}
             for k in (2 * n, 2 * n + 1)
         ]
         return {

@@ -36,6 +36,7 @@ def run(spread_spark, source):
 )
 def test_a_value_arrives_unchanged(run, kind, value):
     assert run("SELECT :v AS v", Parameter("v", kind), v=value) == [(value,)]
+    assert run("SELECT :undeclared AS v", undeclared=value) == [(value,)]
 
 
 def test_a_negative_number_does_not_start_a_comment(run):
@@ -63,7 +64,8 @@ def test_tables_and_reserved_parameters_are_provided(run, spread_spark):
         ("SELECT :n", [Parameter("n", int)], {"n": "1"}),
         ("SELECT :n", [Parameter("n", int, choices=[1, 2])], {"n": 3}),
         ("SELECT :n", [Parameter("n", date)], {"n": "1 March"}),
-        ("SELECT :n", [], {"n": 1}),
+        ("SELECT :n", [], {"m": 1}),
+        ("SELECT :n", [], {"n": {"not": "bindable"}}),
         ("SELECT ?", [], {}),
         ("SELECT 1 FROM plant WHERE id = $1", [], {}),
         ("SELECT :plant_ids", [], {"plant_ids": ["p2"]}),

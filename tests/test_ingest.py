@@ -51,10 +51,10 @@ def test_a_period_reads_only_its_months(spark, ingested):
 @pytest.mark.parametrize(
     ("spoil", "message"),
     [
-        (lambda rows: rows.drop_columns("status"), "inspection.status is missing"),
-        (lambda rows: rows.set_column(2, "inspector_id", [["1"]]), "inspection.inspector_id is string"),
-        (lambda rows: pa.concat_tables([rows, rows]), "inspection.id in 2 rows"),
-        (lambda rows: rows.set_column(0, "id", pa.nulls(1, pa.string())), "inspection.id in 1 rows"),
+        (lambda t: t.drop_columns("status"), "inspection.status is missing"),
+        (lambda t: t.set_column(2, "inspector_id", [["1"]]), "inspection.inspector_id is string"),
+        (lambda t: pa.concat_tables([t, t]), "inspection.id in 2 rows"),
+        (lambda t: t.set_column(0, "id", pa.nulls(1, pa.string())), "inspection.id in 1 rows"),
     ],
 )
 def test_a_bad_delivery_is_named_and_nothing_is_written(spark, source, out, spoil, message):
@@ -85,7 +85,7 @@ def test_database_relations_are_folded_into_their_owners(spark, source, out):
         "facility": {"id": ["f2", "f1"], "plant_id": ["p1"] * 2, "name": ["B", "A"]},
         "inspector": flat["inspector"].drop_columns("plant_ids"),
         "inspector_plant_access": {"inspector_id": [1, None], "plant_id": ["p1", "p2"]},
-        "equipment_detailed_view": flat["equipment"].drop_columns(["facility_id", "control_points"]),
+        "equipment_detailed_view": flat["equipment"].drop(["facility_id", "control_points"]),
         "equipment": {"id": ["e1"], "facility_id": ["f2"]},
         "equipment_control_point": {"id": ["c1"], "equipment_id": ["e1"], "point_count": [3]},
         "sticker_type": {"id": [7], "name": ["Dots"]},
@@ -106,7 +106,8 @@ def test_database_relations_are_folded_into_their_owners(spark, source, out):
     stored = Tables(spark, out)
     assert tuples(stored["plant"].select("facilities.name")) == [(["A", "B"],)]
     assert tuples(stored["inspector"], "plant_ids") == [(["p1"],)]
-    assert tuples(stored["equipment"].select("facility_id", "control_points.id")) == [("f2", ["c1"])]
+    equipment = stored["equipment"].select("facility_id", "control_points.id")
+    assert tuples(equipment) == [("f2", ["c1"])]
     steps = stored["inspection_step"].where("synced_at IS NOT NULL")
     assert tuples(steps, "sticker_name", "image_ids") == [("Dots", ["m1", "m1"])]
 

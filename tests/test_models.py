@@ -132,7 +132,8 @@ def test_attention_scores_rank_held_out_readings(spark, sample_dir, out):
     assert_same_rows(scored.drop_columns("score"), unseen)
     area = area_under_roc(scored, "is_attention_required", "score")
     assert area >= 0.75
-    assert spark.read.parquet(f"{out}/metrics").first().area_under_roc == pytest.approx(area, abs=0.01)
+    reported = spark.read.parquet(f"{out}/metrics").first()
+    assert reported.area_under_roc == pytest.approx(area, abs=0.01)
     assert Path(out, "model", "metadata").exists()
 
 
@@ -188,7 +189,12 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, out):
 
 @pytest.mark.parametrize(
     "model",
-    [attention_flag_model, next_visit_defect_risk, expected_temperature_model, equipment_thermal_clusters],
+    [
+        attention_flag_model,
+        next_visit_defect_risk,
+        expected_temperature_model,
+        equipment_thermal_clusters,
+    ],
 )
 def test_a_model_with_nothing_to_learn_from_still_answers(spark, source, model):
     assert model(spark, source(**dict.fromkeys(SCHEMAS, []))).isEmpty()

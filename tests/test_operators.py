@@ -116,7 +116,7 @@ def test_a_hot_group_is_split_when_its_summary_is_attached(spread_spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with overridden(spread_spark, settings):
-        table = spread_spark.range(20_000, numPartitions=4).selectExpr("id", "id * (id < 99)::int k")
+        table = spread_spark.range(0, 20_000, 1, 4).selectExpr("id", "least(id, 99) AS k")
         joined = attach(table, table.groupBy("k").count(), ["k"])
         assert len(joined.collect()) == 20_000
         assert "skew=true" in physical_plan(joined)

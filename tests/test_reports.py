@@ -121,7 +121,7 @@ def test_history_protocol_shows_crews_and_earlier_readings(spark, source):
 def test_express_protocol_is_the_history_protocol_of_one_day(spark, awkward_dir):
     narrowed = {"facility": "Главный корпус", "folder": "%"}
     assert_same_rows(
-        express_protocol(spark, awkward_dir, day=MARCH_17, **narrowed),
+        express_protocol(spark, awkward_dir, day=MARCH_17, file_format="csv", **narrowed),
         history_protocol(spark, awkward_dir, period=Period(MARCH_17, MARCH_17), **narrowed),
     )
 
@@ -133,6 +133,8 @@ def test_rerunning_an_express_day_leaves_other_days_alone(spark, source, out):
         express_protocol(spark, data, day=day, output_dir=out)
     stored = tuples(spark.read.parquet(f"{out}/data"), "day", "step_id")
     assert stored == [(MARCH_17, "s1"), (MARCH_18, "s2")]
+    dates = tuples(spark.read.parquet(f"{out}/inspection_dates"), "inspection_date")
+    assert dates == [(MARCH_17,), (MARCH_18,)]
 
     express_protocol(spark, data, day=MARCH_17, facility="Elsewhere", output_dir=out)
     assert tuples(spark.read.parquet(f"{out}/data"), "day", "step_id") == [(MARCH_18, "s2")]
@@ -149,7 +151,8 @@ def test_duplicates_are_judged_over_all_time(spark, source):
             {"id": "also unnamed", "unit_name": None},
         ],
         inspection_step=[
-            {"id": name, "defect_id": name, "unit_name": None} for name in ("d1", "open B", "unnamed")
+            {"id": name, "defect_id": name, "unit_name": None}
+            for name in ("d1", "open B", "unnamed")
         ],
     )
     assert tuples(duplicates_report(spark, data), "defect_id", "unit_name") == [("d1", " --- ")]
@@ -162,9 +165,11 @@ def test_the_act_tells_no_work_from_work_without_output(spark, source):
         inspection_step=[{"id": name} for name in "abc"],
         sticker_installation=[{"kind": "REMOVAL"}],
     )
-    act = by_key(service_act(spark, data), "equipment_id", "equipment_path", "inspection", "montage")
-    path = "Hall Bay Pump"
-    assert act == {"e1": (path, 3, None), "e2": (path, 0, None), "e3": (path, None, 0)}
+    assert tuples(service_act(spark, data)) == [
+        ("e1", "North", "Hall Bay Pump", 3, None),
+        ("e2", "North", "Hall Bay Pump", 0, None),
+        ("e3", "North", "Hall Bay Pump", None, 0),
+    ]
 
 
 def test_act_wording_can_come_from_a_json_file(spark, source, tmp_path):
@@ -177,7 +182,8 @@ def test_act_wording_can_come_from_a_json_file(spark, source, tmp_path):
     file = tmp_path / "wording.json"
     file.write_text(json.dumps([record], indent=2))
     rows = act_signatories(spark, source(), service_types=["Монтаж"], wording_file=str(file))
-    assert tuples(rows, "signatory_no", "position", "is_default", "montage_name", "inspection_name") == [
+    shown = ("signatory_no", "position", "is_default", "montage_name", "inspection_name")
+    assert tuples(rows, *shown) == [
         (1, "Chief\nengineer", True, "Fitting", None),
         (2, "Foreman", True, "Fitting", None),
     ]
@@ -223,7 +229,8 @@ def test_a_header_falls_back_on_its_findings_and_its_period(spark, source):
 
 def test_an_emergency_on_its_threshold_is_within_the_norm(spark, source):
     data = source(inspection_step=[{"t_observed": 60}])
-    assert tuples(layout.finding_verdicts(spark, data)) == [("s1", "EMERGENCY", "WITHIN_NORM", None)]
+    verdicts = layout.finding_verdicts(spark, data)
+    assert tuples(verdicts) == [("s1", "EMERGENCY", "WITHIN_NORM", None)]
 
 
 def test_a_choice_without_options_still_offers_all(spark, source):
@@ -238,6 +245,7 @@ def test_scope_and_columns_reach_the_scans(spark, source):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = physical_plan(register.scoped_findings(session, source(), facility="Hall", folder="Bay"))
-    for pushed in ("EqualTo(plant_id,p1)", "StringStartsWith(equipment_path", "LessThan(started_at"):
-        assert pushed in plan
+    assert "EqualTo(plant_id,p1)" in plan
+    assert "StringStartsWith(equipment_path" in plan
+    assert "LessThan(started_at" in plan
     assert "t_observed" not in plan

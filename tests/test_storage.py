@@ -17,7 +17,8 @@ from tests.support.tables import frame
 # Made up to trip text formats and folder names.
 HARD_TEXTS = [
     *(None, "", " ", "  padded  ", "null", "\\N", "#comment", '""', '"', 'a"b,c', "\\", '\\"'),
-    *("\n", "\r", "a\r\nb", "a\n\nb\r", "\ttab", "\N{BYTE ORDER MARK}x", "a\0b", "\N{LINE SEPARATOR}"),
+    *("\n", "\r", "a\r\nb", "a\n\nb\r", "\ttab"),
+    *("\N{BYTE ORDER MARK}x", "a\0b", "\N{LINE SEPARATOR}"),
     *("Юг / «1»", "ЮГ / «1»", "..", "a=b%20", "😀", "я" * 3000, "unknown"),
 ]
 
@@ -64,7 +65,7 @@ def test_a_keyed_table_applies_each_batch_once_across_snapshots(spark, out):
         gone = frame(spark, "key string", [(key,) for key in removals])
         table.commit(number, frame(spark, schema, list(upserts.items())), gone)
         table.commit(number, frame(spark, schema, [("replayed", 0)]))
-        expected = {key: value for key, value in (expected | upserts).items() if key not in removals}
+        expected = {key: value for key, value in expected.items() if key not in removals} | upserts
         assert by_key(table.read(), "key", "value") == expected
     assert len(list(Path(out).glob("*-snapshot"))) == 2
 

@@ -42,7 +42,8 @@ def test_a_monthly_run_resumes_without_repeating_or_losing_findings(spark, sourc
 
     manifest = monthly_protocol_run(spark, data, output_dir=out)
     assert tuples(manifest) == [("p1", date(2026, month, 1), 1, 0, 0, 40.0) for month in (1, 2, 3)]
-    assert tuples(spark.read.parquet(f"{out}/findings"), "step_id") == [("feb",), ("jan",), ("mar",)]
+    published = spark.read.parquet(f"{out}/findings")
+    assert tuples(published, "step_id") == [("feb",), ("jan",), ("mar",)]
     assert january < set(Path(out, "findings").rglob("*.parquet"))
 
 
@@ -52,7 +53,12 @@ def test_latest_findings_take_late_and_waiting_uploads_in_order(spark, source, o
         inspection=[{"synced_at": february}, {"id": "slow", "synced_at": march}],
         inspection_step=[
             {"id": "first", "started_at": "2026-02-02", "synced_at": february},
-            {"id": "waits", "started_at": "2026-02-03", "synced_at": february, "inspection_id": "slow"},
+            {
+                "id": "waits",
+                "inspection_id": "slow",
+                "started_at": "2026-02-03",
+                "synced_at": february,
+            },
             {"id": "late and older", "started_at": "2026-02-01", "synced_at": april},
         ],
     )
@@ -124,7 +130,8 @@ def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir,
 
 
 def test_the_cascade_marks_exactly_the_listed_equipment(spark, awkward_dir, out):
-    causes = by_key(corrections.deletion_cascade(spark, awkward_dir, output_dir=out), "equipment_id")
+    listed = corrections.deletion_cascade(spark, awkward_dir, output_dir=out)
+    causes = by_key(listed, "equipment_id", "cause")
     before, after = Tables(spark, awkward_dir)["equipment"], spark.read.parquet(f"{out}/equipment")
     assert_same_rows(after.drop("is_deleted"), before.drop("is_deleted"))
     flags = by_key(before, "id", "is_deleted") | dict.fromkeys(causes, True)

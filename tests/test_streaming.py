@@ -67,7 +67,8 @@ def test_each_severe_finding_raises_one_alert(feed):
 
 
 def test_a_duplicate_alert_appears_with_the_second_defect(feed):
-    job, shown = alerts.stream_duplicate_alerts, ("open_defects", "first_defect_id", "last_detected_at")
+    job = alerts.stream_duplicate_alerts
+    shown = ("open_defects", "first_defect_id", "last_detected_at")
     feed.deliver(equipment_defect=[{"detected_at": None}, {"id": "x", "status": "RESOLVED"}])
     assert feed.run(job, *shown) == []
     feed.deliver(equipment_defect=[{"id": "d2"}])
@@ -90,9 +91,9 @@ def test_a_reading_counts_in_seven_weeks_however_late_it_comes(feed):
     job, shown = totals.stream_weekly_defect_rate, ("window_start", "defect_rate")
     feed.deliver(inspection_step=[{}])
     assert feed.run(job, *shown) == [(date(2026, 3, day), 1.0) for day in range(11, 18)]
-    feed.deliver(inspection_step=[{"id": "s2", "defect_id": None, "started_at": "2026-03-11 23:59"}])
-    rates = [0.0] * 6 + [0.5] + [1.0] * 6
-    assert feed.run(job, *shown) == [(date(2026, 3, day), rate) for day, rate in enumerate(rates, 5)]
+    feed.deliver(inspection_step=[{"id": "s2", "defect_id": None, "started_at": "2026-03-11"}])
+    rates = enumerate([0.0] * 6 + [0.5] + [1.0] * 6, start=5)
+    assert feed.run(job, *shown) == [(date(2026, 3, day), rate) for day, rate in rates]
 
 
 def test_a_sticker_record_counts_once_however_often_it_is_sent(feed):

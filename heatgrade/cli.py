@@ -17,6 +17,7 @@ from heatgrade.parameters import ParameterError
 from heatgrade.period import Period
 from heatgrade.plans.reports.custom_sql import SqlReport
 from heatgrade.session import build_session
+from heatgrade.sources.scratch import cleaning_up
 from heatgrade.sources.sinks import FORMAT_OPTIONS, store
 from heatgrade.sources.validation import SourceError
 
@@ -49,14 +50,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     save_to, file_format = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("heatgrade").setLevel(logging.INFO)
-    try:
-        result = run(build_session(), data_dir, **options)
-    except (ParameterError, AccessDenied, SourceError) as refusal:
-        parser.exit(2, f"{parser.prog}: {refusal}\n")
-    if save_to:
-        store(result, save_to, run.__name__, file_format=file_format)
-    else:
-        result.show(PREVIEW_ROWS)
+    spark = build_session()
+    with cleaning_up(spark):
+        try:
+            result = run(spark, data_dir, **options)
+        except (ParameterError, AccessDenied, SourceError) as refusal:
+            parser.exit(2, f"{parser.prog}: {refusal}\n")
+        if save_to:
+            store(result, save_to, run.__name__, file_format=file_format)
+        else:
+            result.show(PREVIEW_ROWS)
 
 
 def _parser() -> argparse.ArgumentParser:

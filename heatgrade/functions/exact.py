@@ -28,12 +28,6 @@ class Ratio:
     def __sub__(self, number: Column | Decimal | int) -> Ratio:
         return Ratio(self.numerator - self.denominator * number, self.denominator)
 
-    def __lt__(self, bound: Column | Decimal | int) -> Column:
-        return self.numerator < self.denominator * bound
-
-    def __le__(self, bound: Column | Decimal | int) -> Column:
-        return self.numerator <= self.denominator * bound
-
     def __gt__(self, bound: Column | Decimal | int) -> Column:
         return self.numerator > self.denominator * bound
 
@@ -42,7 +36,7 @@ class Ratio:
 
     def as_double(self) -> Column:
         """The quotient for display and statistics. Its sign, and whether it is 0, are exact."""
-        return self.numerator.cast("double") / self.denominator.cast("double")
+        return F.try_divide(self.numerator.cast("double"), self.denominator.cast("double"))
 
     def rounded(self, places: int, *, halves_to_even: bool = True) -> Column:
         """The quotient as a decimal with `places` digits. Halves go to even, or else upwards."""

@@ -52,13 +52,13 @@ class _Rule:
 
 def _by_rule(value_of: Callable[[_Rule], Column]) -> Column:
     """Evaluate `value_of` on the rule that applies to each reading."""
-    seen, permitted = Ratio.whole(load.rise()), F.col("t_excess")
+    permitted = F.col("t_excess")
     two_grades = {"critical_above": EMERGENCY_RANGE, "emergency_from": 0}
-    low = _Rule(seen - LOW_LOAD_LIMIT, critical_above=0)
+    low = _Rule(Ratio.whole(load.rise() - LOW_LOAD_LIMIT), critical_above=0)
     compared = _Rule(load.rise_at_half_load() - HALF_LOAD_LIMIT, emergency_from=0)
     alone = _Rule(load.fallback_rise() - permitted, critical_above=0)
     high = _Rule(load.rise_at_full_load() - permitted, **two_grades)
-    overload = _Rule(seen - permitted, **two_grades)
+    overload = _Rule(Ratio.whole(load.rise() - permitted), **two_grades)
     return load.by_load_band(
         low=value_of(low),
         medium=F.when(F.isnull("t_similar_unit"), value_of(alone)).otherwise(value_of(compared)),

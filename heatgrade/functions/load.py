@@ -19,34 +19,49 @@ MEDIUM_FROM, HIGH_FROM, HIGH_THROUGH = Decimal("0.3"), Decimal("0.6"), Decimal("
 # Larger load factors are typing errors rather than measurements.
 HIGHEST_PLAUSIBLE_LOAD = Decimal("1.5")
 
+# A quotient of two nine-digit currents either equals one of these bounds or misses it by at least
+# 1e-10, while its double is off by about 1e-16. Comparing with this slack is therefore exact.
+_SLACK = 1e-12
+
 
 @cache
-def _known_currents() -> tuple[Column, Column]:
-    """Measured and nominal current, with 0 read as not measured."""
+def load_factor() -> Column:
+    """Measured over nominal current as a double, sign kept; null if either is null or 0."""
+    measured = F.col("measured_current").cast("double")
+    return F.when(measured != 0, F.try_divide(measured, "nominal_current"))
+
+
+def exact_load_factor() -> Ratio:
+    """The load factor for rounding. Like the scaled rises, it is valid only `if_load_known`."""
     measured, nominal = F.col("measured_current"), F.col("nominal_current")
-    return F.when(measured != 0, measured), F.when(nominal != 0, nominal)
+    return Ratio(F.when(nominal < 0, -measured).otherwise(measured), F.abs(nominal))
 
 
-@cache
-def load_factor() -> Ratio:
-    """Measured over nominal current, sign kept; null if either is null or 0."""
-    measured, nominal = _known_currents()
-    signed = F.when(F.col("nominal_current") < 0, -measured).otherwise(measured)
-    return Ratio(signed, F.abs(nominal))
+def if_load_known(value: Column) -> Column:
+    """`value`, or null where there is no load factor."""
+    return F.when(load_factor().isNotNull(), value)
 
 
-@cache
-def _band_tests() -> tuple[Column, Column, Column]:
-    load = load_factor()
-    return load < MEDIUM_FROM, load < HIGH_FROM, load <= HIGH_THROUGH
+def is_load_below(bound: Decimal) -> Column:
+    """The load factor is less than `bound`, which has at most one decimal."""
+    return load_factor() < float(bound) - _SLACK
+
+
+def is_load_at_most(bound: Decimal) -> Column:
+    """The load factor is no more than `bound`, which has at most one decimal."""
+    return load_factor() < float(bound) + _SLACK
 
 
 def by_load_band(
     *, low: Column | str, medium: Column | str, high: Column | str, overload: Column | str
 ) -> Column:
     """Choose a value by the reading's load band. An unknown load counts as overload."""
-    is_low, is_medium, is_high = _band_tests()
-    return F.when(is_low, low).when(is_medium, medium).when(is_high, high).otherwise(overload)
+    return (
+        F.when(is_load_below(MEDIUM_FROM), low)
+        .when(is_load_below(HIGH_FROM), medium)
+        .when(is_load_at_most(HIGH_THROUGH), high)
+        .otherwise(overload)
+    )
 
 
 def load_band() -> Column:
@@ -57,7 +72,12 @@ def load_band() -> Column:
 def has_plausible_load() -> Column:
     """Both currents are positive and their quotient is believable."""
     positive = F.expr("measured_current > 0 AND nominal_current > 0")
-    return positive & (load_factor() <= HIGHEST_PLAUSIBLE_LOAD)
+    return positive & is_load_at_most(HIGHEST_PLAUSIBLE_LOAD)
+
+
+def can_be_scaled() -> Column:
+    """The load is known and not low. Scaling a rise up from a low load magnifies its noise."""
+    return ~is_load_below(MEDIUM_FROM)
 
 
 @cache
@@ -69,19 +89,21 @@ def rise() -> Column:
 @cache
 def rise_at_full_load() -> Ratio:
     """The rise that the unit would show at its nominal current."""
-    measured, nominal = _known_currents()
-    return Ratio(rise() * (nominal * nominal), measured * measured)
+    return Ratio(rise() * _squared("nominal_current"), _squared("measured_current"))
 
 
 @cache
 def rise_at_half_load() -> Ratio:
     """How much warmer than a like unit it would be at half its nominal current."""
-    measured, nominal = _known_currents()
     lead = F.col("t_observed") - F.col("t_similar_unit")
-    return Ratio(lead * (nominal * nominal), measured * measured * 4)
+    return Ratio(lead * _squared("nominal_current"), _squared("measured_current") * 4)
 
 
 @cache
 def fallback_rise() -> Ratio:
     """The full-load rise, had the reading been taken at the top of the medium band."""
     return Ratio(rise(), F.lit(HIGH_FROM * HIGH_FROM))
+
+
+def _squared(current: str) -> Column:
+    return F.col(current) * F.col(current)

@@ -1,5 +1,6 @@
 """Readings, their grades, and the findings among them."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from heatgrade.functions.predicates import filled, is_live
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import top_rows
+from heatgrade.period import Period
 from heatgrade.sources.tables import Tables
 
 GRADE_COLUMNS = (
@@ -112,6 +114,21 @@ def findings(
     return attach(limited.join(visits, "inspection_id"), defects, ["defect_id"], "inner")
 
 
+def findings_in_period(
+    tables: Tables,
+    equipment: DataFrame,
+    period: Period,
+    rule: Callable[[Period, str], Column] = Period.whole_days,
+) -> DataFrame:
+    """The findings on the given equipment whose inspection began in the period, cut by `rule`."""
+    return findings(
+        tables,
+        steps=tables.steps_inspected_around(period),
+        inspections=tables.around("inspection", period).where(rule(period, "started_at")),
+        equipment=equipment,
+    )
+
+
 def latest_per_defect(steps: DataFrame) -> DataFrame:
     """Each defect's step with the latest time of its own, ties to the larger id."""
     newest_first = [F.desc("started_at"), F.desc("step_id")]
@@ -123,11 +140,11 @@ def latest_per_defect(steps: DataFrame) -> DataFrame:
 def load_rise_columns() -> dict[str, Column]:
     """The load of a reading and its rises at comparable loads, by column name."""
     return {
-        "load_factor": load.load_factor().as_double(),
+        "load_factor": load.load_factor(),
         "load_factor_range": load.load_band(),
         "t_observed_excess": load.rise(),
-        "t_observed_excess_100": load.rise_at_full_load().as_double(),
-        "t_observed_excess_50": load.rise_at_half_load().as_double(),
+        "t_observed_excess_100": load.if_load_known(load.rise_at_full_load().as_double()),
+        "t_observed_excess_50": load.if_load_known(load.rise_at_half_load().as_double()),
         "t_observed_excess_medium_fallback": load.fallback_rise().as_double(),
     }
 

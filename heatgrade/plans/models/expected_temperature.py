@@ -61,8 +61,7 @@ def fit_rises(training: DataFrame, defect_types: DataFrame) -> DataFrame:
 
     `median_rise` is that of all training readings, whatever their load.
     """
-    # At low load a rise is mostly noise, which scaling to full load would multiply.
-    scaled = F.when(load.load_factor() >= load.MEDIUM_FROM, load.rise_at_full_load().as_double())
+    scaled = F.when(load.can_be_scaled(), load.rise_at_full_load().as_double())
     readings = training.select("defect_type_id", load.rise().alias("rise"), scaled.alias("scaled"))
     medians = (F.percentile_approx(name, 0.5).cast("double") for name in ("scaled", "rise"))
     fleet_rise, median_rise = readings.agg(*map(F.zeroifnull, medians)).first()
@@ -85,7 +84,7 @@ def fit_rises(training: DataFrame, defect_types: DataFrame) -> DataFrame:
 
 def with_expected_temperature(steps: DataFrame, model: DataFrame) -> DataFrame:
     """Add `expected_t` and `residual` to steps with a known load, from a fitted model."""
-    heating = F.col("full_load_rise") * F.pow(load.load_factor().as_double(), 2)
+    heating = F.col("full_load_rise") * F.pow(load.load_factor(), 2)
     return (
         steps.join(model, "defect_type_id")
         .withColumn("expected_t", F.col("t_environment") + heating)

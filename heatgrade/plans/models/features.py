@@ -28,7 +28,7 @@ def with_heat_shares(readings: DataFrame) -> DataFrame:
     Both are null unless the unit's and the air's temperature were entered as other than 0.
     """
     limit = F.when(F.col("t_excess") > 0, F.col("t_excess").cast("double")).otherwise(TYPICAL_LIMIT)
-    factor = F.when(load.has_plausible_load(), load.load_factor().as_double())
+    factor = F.when(load.has_plausible_load(), load.load_factor())
     heating, doubt = F.pow(factor.otherwise(TYPICAL_LOAD), 2), HALF_TRUSTED_LOAD**4
     was_measured = F.expr("t_observed != 0 AND t_environment != 0")
     seen = F.when(was_measured, load.rise().cast("double") / limit)

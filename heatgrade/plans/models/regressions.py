@@ -34,7 +34,7 @@ def heating_law_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     points = (
         live_steps(Tables(spark, data_dir)["inspection_step"])
         .where(F.isnull("defect_id") & filled("defect_type_id") & (load.rise() > 0))
-        .where(load.has_plausible_load() & (load.load_factor() >= load.MEDIUM_FROM))
+        .where(load.has_plausible_load() & load.can_be_scaled())
         .select("defect_type_id", F.ln(measured / nominal).alias("x"), F.ln(load.rise()).alias("y"))
     )
     varies = F.expr("min(x) < max(x) AND min(y) < max(y)")
@@ -59,9 +59,9 @@ def defect_heating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     points = materialize(
         findings(Tables(spark, data_dir))
-        .where((F.col("defect_status") == DETECTED) & (load.load_factor() >= load.MEDIUM_FROM))
+        .where((F.col("defect_status") == DETECTED) & load.can_be_scaled())
+        .where(filled("started_at", "t_observed", "t_environment"))
         .withColumn("rise", load.rise_at_full_load().as_double())
-        .where(filled("started_at", "rise"))
         .select("defect_id", "started_at", "step_id", "t_excess", "rise")
     )
     followed = (

@@ -47,7 +47,7 @@ def _profiles(tables: Tables) -> DataFrame:
         .select(
             "equipment_id",
             load.rise().cast("double").alias("rise"),
-            load.load_factor().as_double().alias("load"),
+            load.load_factor().alias("load"),
             filled("defect_id").cast("int").alias("has_defect"),
         )
     )

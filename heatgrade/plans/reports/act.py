@@ -48,8 +48,9 @@ def service_act(
     scope = authorise(tables, requester, plant_names)
     # An act is filed under the requested name but prints the name stored with the equipment.
     equipment = scope.restrict(all_equipment(tables), name="act")
+    inspections, steps = tables.during("inspection", period), tables.steps_inspected_around(period)
     readings = (
-        completed_with_readings(tables.during("inspection", period), tables["inspection_step"])
+        completed_with_readings(inspections, steps)
         .groupBy("equipment_id")
         .agg(F.sum("readings").alias("inspection"))
     )

@@ -13,7 +13,7 @@ from heatgrade.operators.defects import UNIT, duplicated_defects
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import with_image_keys
 from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.readings import findings, with_inspector
+from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.history import EQUIPMENT_ORDER
@@ -80,12 +80,9 @@ def duplicates_report(
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
-    in_period = period.through_next_midnight("started_at")
-    listed = findings(
-        tables,
-        inspections=tables.around("inspection", period).where(in_period),
-        equipment=selected_equipment(tables, scope, facility, folder),
-    ).join(duplicates, "defect_id", "left_semi")
+    equipment = selected_equipment(tables, scope, facility, folder)
+    in_period = findings_in_period(tables, equipment, period, Period.through_next_midnight)
+    listed = in_period.join(duplicates, "defect_id", "left_semi")
     rows = (
         with_image_keys(with_inspector(listed, tables), tables["inspection_image"])
         .withColumns(

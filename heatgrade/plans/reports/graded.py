@@ -12,7 +12,7 @@ from heatgrade.operators.access import authorise
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import with_image_keys
 from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.readings import findings, with_grades, with_inspector
+from heatgrade.operators.readings import findings_in_period, with_grades, with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_visit
@@ -101,10 +101,8 @@ def protocol_findings(
     tables: Tables, equipment: DataFrame, period: Period, include_developing: bool
 ) -> DataFrame:
     """The graded findings that a protocol lists. Its period includes the closing midnight."""
-    inspections = tables.around("inspection", period).where(
-        period.through_next_midnight("started_at")
-    )
-    graded = with_grades(findings(tables, inspections=inspections, equipment=equipment))
+    in_period = findings_in_period(tables, equipment, period, Period.through_next_midnight)
+    graded = with_grades(in_period)
     listed = graded if include_developing else graded.where(is_severe())
     return listed.withColumn("criticality_sort", F.col("criticality_numeric"))
 

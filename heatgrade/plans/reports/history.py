@@ -14,7 +14,7 @@ from heatgrade.operators.history import HISTORY_ARRAYS, history_entries, pack_hi
 from heatgrade.operators.images import image_keys
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.readings import findings, with_grades, with_inspector
+from heatgrade.operators.readings import findings_in_period, with_grades, with_inspector
 from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, with_crew
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
@@ -153,11 +153,7 @@ def _results(
 ) -> Results:
     """Facility and folder narrow the findings; the dates and the summary cover whole plants."""
     whole_plants = selected_equipment(tables, scope)
-    listed = findings(
-        tables,
-        inspections=tables.during("inspection", period),
-        equipment=selected_equipment(tables, scope, facility, folder),
-    )
+    listed = findings_in_period(tables, selected_equipment(tables, scope, facility, folder), period)
     return {
         "data": partial(_numbered_rows, listed, tables, scope, period, history_since),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), whole_plants),

@@ -170,7 +170,7 @@ def _shown_readings() -> list[Column]:
             name: F.when(_is_set(name), F.col(name))
             for name in ("nominal_current", "measured_current")
         },
-        "load_factor": load.load_factor().rounded(2).cast("double"),
+        "load_factor": load.if_load_known(load.exact_load_factor().rounded(2).cast("double")),
         "t_observed_excess": F.when(
             _is_set("t_observed") & _is_set("t_environment"),
             F.bround("t_observed_excess", 1).cast("double"),
@@ -200,7 +200,7 @@ def _traced_numbers() -> dict[str, Column]:
         "criticality_sort": F.col("criticality_sort").cast("string"),
         **{name: format_fixed(F.col(name), 3) for name in limits_and_currents},
         **{name: format_fixed(F.col(name), 2) for name in temperatures},
-        "load_factor": format_fixed(load.load_factor().rounded(4), 4),
+        "load_factor": format_fixed(load.exact_load_factor().rounded(4), 4),
         "t_observed_excess_50": format_fixed(load.rise_at_half_load().rounded(2), 2),
         "t_observed_excess_100": format_fixed(load.rise_at_full_load().rounded(2), 2),
         "t_over_max_excess": F.coalesce(

@@ -11,6 +11,7 @@ from heatgrade.operators.images import image_keys
 from heatgrade.operators.readings import (
     GRADE_COLUMNS,
     findings,
+    findings_in_period,
     graded_steps,
     live_steps,
     load_rise_columns,
@@ -59,11 +60,8 @@ def scoped_findings(
     """
     tables = Tables(spark, data_dir)
     scope = visible_scope(tables, requester, plant_names)
-    return findings(
-        tables,
-        inspections=tables.during("inspection", period),
-        equipment=selected_equipment(tables, scope, facility, folder),
-    ).select("step_id", "plant_id", "full_equipment_name", "unit_name", "inspected_at")
+    listed = findings_in_period(tables, selected_equipment(tables, scope, facility, folder), period)
+    return listed.select("step_id", "plant_id", "full_equipment_name", "unit_name", "inspected_at")
 
 
 @job

@@ -38,9 +38,8 @@ def latest_finding_upsert(
     """Keep `latest_findings`, each defect's latest graded finding, current batch by batch.
 
     A finding arrives once both its step and its inspection have, and `cutoffs` divide the
-    arrivals into batches numbered from 1. A run applies them up to `through_batch`, by default
-    all. Before each batch it resumes from the stored table, offering the last finished batch
-    again, which has no effect. Returns the table as stored.
+    arrivals into batches numbered from 1. The table catches up once per cut-off, as it would on a
+    schedule, up to `through_batch` or to the end. Returns the table as stored.
     """
     path = f"{output_folder(spark, output_dir)}/latest_findings"
     table = KeyedTable(spark, path, LATEST_FINDING_SCHEMA, ["defect_id"])
@@ -54,12 +53,17 @@ def latest_finding_upsert(
         partition_by="batch_no",
     )
     last_batch = len(cutoffs) + 1 if through_batch is None else through_batch
-    for target in range(1, last_batch + 1):
-        for number in range(table.last_batch() or 1, target + 1):
-            upsert_findings(table, number, arrivals.where(F.col("batch_no") == number))
+    for due_batch in range(1, last_batch + 1):
+        _catch_up(table, arrivals, due_batch)
     return table.read()
 
 
+def _catch_up(table: KeyedTable, arrivals: DataFrame, due_batch: int) -> None:
+    """Resume from what the table has recorded. Its last batch is replayed, to no effect."""
+    for batch_no in range(table.last_batch() or 1, due_batch + 1):
+        upsert_findings(table, batch_no, arrivals.where(F.col("batch_no") == batch_no))
+
+
 def upsert_findings(table: KeyedTable, batch_no: int, arrivals: DataFrame) -> None:
     """Merge one batch into the table, rewriting only the defects that it touches."""
     merged = (

@@ -11,9 +11,10 @@ from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.relational import RELATIONS, nest_relations
-from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, SCHEMAS
-from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.tables import Tables, read_act_wording, table_path
+from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
+from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.sinks import empty_table, store
+from heatgrade.sources.tables import Tables, read_act_wording, table_file, table_path
 from heatgrade.sources.validation import check_ids, conform
 
 
@@ -45,7 +46,10 @@ def database_ingest(
     """
     _refuse_to_overwrite(spark, data_dir, output_dir)
     relations = _read_as_delivered(spark, data_dir, RELATIONS)
-    wording = read_act_wording(spark, wording_file or [])
+    if wording_file:
+        wording = read_act_wording(spark, wording_file)
+    else:
+        wording = empty_table(spark, SCHEMAS["plant_reference"])
     return ingest_relations(spark, relations, wording, output_dir)
 
 
@@ -66,7 +70,7 @@ def ingest(
     folder = output_folder(spark, output_dir)
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})
-    concurrently(spark, lambda name: _write(checked[name], name, folder), checked)
+    concurrently(spark, lambda name: _write(checked, name, folder), checked)
     stored = Tables(spark, folder)
     return union_all(_account_for(stored[name], name) for name in SCHEMAS)
 
@@ -85,12 +89,30 @@ def _read_as_delivered(
     return dict(zip(names, concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 
 
-def _write(rows: DataFrame, name: str, output_dir: str) -> None:
-    months = []
+def _write(tables: Mapping[str, DataFrame], name: str, output_dir: str) -> None:
+    rows = tables[name]
     if name in EVENT_TIMES:
-        rows, months = rows.withColumn(EVENT_MONTH, month_of(EVENT_TIMES[name])), [EVENT_MONTH]
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(table_path(output_dir, name), mode="overwrite", partitionBy=months)
+        rows = rows.withColumn(EVENT_MONTH, month_of(EVENT_TIMES[name]))
+    if name == "inspection_step":
+        rows = _with_inspection_month(rows, tables["inspection"])
+    months = [month for month in (INSPECTION_MONTH, EVENT_MONTH) if month in rows.columns]
+    store(rows, output_dir, table_file(name), partition_by=months)
+
+
+def _with_inspection_month(steps: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Nearly every step lies in its inspection's month, so only the exceptions are joined in."""
+    exceptions = materialize(
+        steps.select("inspection_id", EVENT_MONTH)
+        .distinct()
+        .join(inspections.withColumnRenamed("id", "inspection_id"), "inspection_id")
+        .withColumn(INSPECTION_MONTH, month_of("started_at"))
+        .where(~F.col(INSPECTION_MONTH).eqNullSafe(F.col(EVENT_MONTH)))
+        .select("inspection_id", INSPECTION_MONTH)
+        .distinct()
+    )
+    return steps.join(exceptions, "inspection_id", "left").select(
+        *steps.columns, F.coalesce(INSPECTION_MONTH, EVENT_MONTH).alias(INSPECTION_MONTH)
+    )
 
 
 def _account_for(rows: DataFrame, name: str) -> DataFrame:

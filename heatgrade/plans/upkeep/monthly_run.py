@@ -18,7 +18,7 @@ from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import union_all
 from heatgrade.operators.readings import GRADE_COLUMNS, graded_findings
-from heatgrade.parameters import job
+from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.scratch import materialize, output_folder
@@ -58,6 +58,8 @@ def monthly_protocol_run(
     The work stops after every few months and starts again from what the stored manifest lacks.
     `max_instalments` ends the run early; a later run into the same folder finishes it.
     """
+    if months_per_instalment < 1:
+        raise ParameterError("months_per_instalment must be at least 1")
     folder = output_folder(spark, output_dir)
     findings = materialize(
         graded_findings(Tables(spark, data_dir))

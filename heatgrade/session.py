@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,6 +18,10 @@ class Location:
         """Tell whether anything is there."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Tell whether a file is there, rather than a folder or nothing."""
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """The bytes stored in the file, or anywhere below the folder."""
         return self._files.getContentSummary(self._path).getLength()
@@ -31,3 +35,7 @@ class Location:
     def touch(self) -> None:
         """Create an empty file."""
         self._files.create(self._path).close()
+
+    def delete(self) -> None:
+        """Remove the folder and all that it holds."""
+        self._files.delete(self._path, True)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from heatgrade.operators.joins import attach
 from heatgrade.sources.filesystem import Location
+from heatgrade.sources.sinks import empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARKER = "_COMMITTED"
@@ -48,9 +49,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        snapshot, *changes = self._current_folders() or [None]
-        if snapshot is None:
-            return self._load([], self._schema)
+        folders = self._current_folders()
+        if not folders:
+            return empty_table(self._spark, self._schema)
+        snapshot, *changes = folders
         rows = self._load([snapshot], self._schema)
         if not changes:
             return rows

@@ -60,3 +60,6 @@ EVENT_TIMES = {
     "work_log": "started_at",
 }
 EVENT_MONTH = "event_month"
+
+# Reports take steps by the time of their inspection, so steps are also split by that month.
+INSPECTION_MONTH = "inspection_month"

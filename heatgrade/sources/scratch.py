@@ -5,13 +5,20 @@ Everything an application stores lies in one subfolder named after its applicati
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heatgrade.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has created in this process and that still exist.
+_materialized: list[str] = []
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder that nothing else uses and that every executor can reach."""
@@ -33,9 +40,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
+    _materialized.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized during a block when it ends. Use results inside the block."""
+    made_before = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > made_before:
+            Location(spark, _materialized.pop()).delete()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

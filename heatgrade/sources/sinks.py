@@ -99,6 +99,13 @@ def load(
     return rows.withColumns(parsed).select(*(f"`{name}`" for name in schema.names))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, for a table that nothing has been written to yet."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def _as_json(schema: StructType, file_format: FileFormat) -> list[StructField]:
     """The columns that the format can hold only as JSON text."""
     if file_format != "csv":

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from heatgrade.period import Period
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, SCHEMAS
+from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
 
+def table_file(name: str) -> str:
+    """What a table is called on storage. It may be one Parquet file or a folder of them."""
+    return f"{name}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies. The path may be one Parquet file or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+    """Where a table lies."""
+    return f"{data_dir}/{table_file(name)}"
 
 
 class Tables:
@@ -27,18 +32,22 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name).drop(EVENT_MONTH)
+        return self._open(name).drop(EVENT_MONTH, INSPECTION_MONTH)
 
-    def around(self, name: str, period: Period) -> DataFrame:
+    def around(self, name: str, period: Period, month: str = EVENT_MONTH) -> DataFrame:
         """An event table without the monthly folders that no period rule can take rows from.
 
         The caller still filters by its own rule; a table that is not split comes back whole.
         """
         rows = self._open(name)
-        if EVENT_MONTH not in rows.columns:
-            return rows
-        first_month, day_after = period.first_day.replace(day=1), period.end.cast("date")
-        return rows.where(F.col(EVENT_MONTH).between(first_month, day_after)).drop(EVENT_MONTH)
+        if month in rows.columns:
+            first_month, day_after = period.first_day.replace(day=1), period.end.cast("date")
+            rows = rows.where(F.col(month).between(first_month, day_after))
+        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
+
+    def steps_inspected_around(self, period: Period) -> DataFrame:
+        """At least the steps of the inspections `around` a period, whatever their own times."""
+        return self.around("inspection_step", period, INSPECTION_MONTH)
 
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows of an event table that happened on the period's days."""
@@ -57,6 +66,6 @@ class Tables:
         return self._opened[name]
 
 
-def read_act_wording(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read `plant_reference` records from hand-kept files, each holding one JSON array."""
+def read_act_wording(spark: SparkSession, path: str) -> DataFrame:
+    """Read the `plant_reference` records from a hand-kept file that holds one JSON array."""
     return spark.read.json(path, SCHEMAS["plant_reference"], multiLine=True, mode="FAILFAST")

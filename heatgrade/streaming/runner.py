@@ -15,6 +15,8 @@ from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.scratch import output_folder
+from heatgrade.sources.sinks import empty_table
+from heatgrade.sources.tables import table_path
 
 # Most jobs accept rows however late they come, so their state must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -32,8 +34,11 @@ def read_uploads(
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern also matches a table that is one file.
-    return reader.parquet(f"{inbox_dir}/{{{table}}}.parquet")
+    path = table_path(inbox_dir, table)
+    if Location(spark, path).is_file():
+        # Spark streams a folder or a pattern, so a table that is one file is named by a pattern.
+        path = table_path(inbox_dir, f"{{{table}}}")
+    return reader.parquet(path)
 
 
 class StreamOutput:
@@ -46,8 +51,9 @@ class StreamOutput:
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The append-only table `name`, which is empty until a batch has written to it."""
         path = f"{self.folder}/{name}"
-        written = [path] if Location(self._spark, path).exists() else []
-        return self._spark.read.schema(schema).parquet(*written).drop("batch")
+        if not Location(self._spark, path).exists():
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(path).drop("batch")
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each new row to the Parquet table `name` exactly once, and return that table."""

@@ -1,5 +1,6 @@
 """The grading rule: worked cases on every threshold, and properties over random readings."""
 
+import random
 from decimal import Decimal
 from fractions import Fraction
 from math import floor
@@ -71,6 +72,25 @@ def test_worked_case(graded_cases, case):
     assert graded_cases[case] == (*grades, pytest.approx(excess, rel=1e-14, abs=0))
 
 
+def test_load_bands_are_exact_a_milliampere_from_every_bound(spark):
+    chance = random.Random(2)
+    nominals = [10, LARGEST - 1, *(chance.randrange(10, LARGEST) for _ in range(300))]
+    pairs = [
+        (nominal * tenths // 10 + offset, nominal)
+        for nominal in nominals
+        for tenths in (3, 6, 10)
+        for offset in (-1, 0, 1)
+    ]
+    rows = [
+        (f"{m}/{n}", 50, 20, None, Decimal(m) / 1000, Decimal(n) / 1000) for m, n in set(pairs)
+    ]
+    bands = by_key(with_grades(frame(spark, READING, rows)), "id", "load_factor_range")
+    for quotient, band in bands.items():
+        load = Fraction(quotient)
+        passed = (load >= Fraction(3, 10)) + (load >= Fraction(6, 10)) + (load > 1)
+        assert band == ("LOW", "MEDIUM", "HIGH", "OVERLOAD")[passed]
+
+
 @few_examples
 @given(st.lists(st.tuples(temperatures, st.none() | temperatures, currents), min_size=30))
 def test_a_hotter_reading_never_gets_a_milder_grade(spark, readings):

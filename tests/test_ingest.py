@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatgrade import ParameterError, Period, Tables
 from heatgrade.crosscheck import statements
+from heatgrade.plans.reports.act import service_act
 from heatgrade.plans.reports.graded import graded_protocol
 from heatgrade.plans.reports.history import equipment_history
 from heatgrade.plans.upkeep.ingest import database_ingest, source_ingest
@@ -37,15 +38,19 @@ def test_the_copy_holds_every_row_once(spark, awkward_dir, ingested):
         assert_same_rows(Tables(spark, ingested)[name], Tables(spark, awkward_dir)[name])
 
 
-@pytest.mark.parametrize("report", [graded_protocol, equipment_history])
+@pytest.mark.parametrize("report", [graded_protocol, equipment_history, service_act])
 def test_reports_are_the_same_on_the_copy(spark, awkward_dir, ingested, report):
     assert_same_rows(report(spark, ingested), query(awkward_dir, statements()[report.__name__]))
 
 
 def test_a_period_reads_only_its_months(spark, ingested):
-    rows = Tables(spark, ingested).around("inspection", Period(date(2026, 3, 5), date(2026, 3, 9)))
-    files = tuples(rows.select(F.input_file_name()).distinct())
-    assert {Path(file).parent.name for (file,) in files} == {"event_month=2026-03-01"}
+    tables, period = Tables(spark, ingested), Period(date(2026, 3, 5), date(2026, 3, 9))
+    for rows, folder in [
+        (tables.around("inspection", period), "/event_month=2026-03-01/"),
+        (tables.steps_inspected_around(period), "/inspection_month=2026-03-01/"),
+    ]:
+        files = tuples(rows.select(F.input_file_name()).distinct())
+        assert files and all(folder in file for (file,) in files)
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ import pytest
 
 from heatgrade import ParameterError
 from heatgrade.sources import scratch
+from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.sinks import FORMAT_OPTIONS, store, store_by_plant
 from tests.support.compare import assert_same_rows, by_key
@@ -85,6 +86,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_cleaning_up_removes_only_what_the_block_materialized(spark, out):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.cleaning_up(spark):
+        inside = scratch.materialize(spark.range(3))
+        saved = store(inside, out, "saved")
+    assert (earlier.count(), saved.count()) == (3, 3)
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -50,10 +50,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     save_to, file_format = options.pop("save_to"), options.pop("save_as")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("heatgrade").setLevel(logging.INFO)
-    spark = build_session()
-    with cleaning_up(spark):
+    with cleaning_up():
         try:
-            result = run(spark, data_dir, **options)
+            result = run(build_session(), data_dir, **options)
         except (ParameterError, AccessDenied, SourceError) as refusal:
             parser.exit(2, f"{parser.prog}: {refusal}\n")
         if save_to:

@@ -1,6 +1,7 @@
 """Open defects that were registered more than once for the same equipment and unit."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.history import EQUIPMENT_ORDER
-from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import FileFormat, store_by_plant
+from heatgrade.plans.reports.publishing import publish_by_plant
+from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
 COLUMNS = (
@@ -79,8 +80,13 @@ def duplicates_report(
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
-    duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
     equipment = selected_equipment(tables, scope, facility, folder)
+    results = {"data": partial(_numbered_rows, tables, equipment, period)}
+    return publish_by_plant(spark, results, output_dir, file_format)["data"]
+
+
+def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+    duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
     in_period = findings_in_period(tables, equipment, period, Period.through_next_midnight)
     listed = in_period.join(duplicates, "defect_id", "left_semi")
     rows = (
@@ -96,6 +102,4 @@ def duplicates_report(
         .select("plant_name", *COLUMNS)
     )
     numbered = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER)
-    report = numbered.select("plant_name", "row_no", *COLUMNS)
-    target = output_folder(spark, output_dir)
-    return store_by_plant(report, target, "data", "plant_name", file_format)
+    return numbered.select("plant_name", "row_no", *COLUMNS)

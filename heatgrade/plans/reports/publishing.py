@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from heatgrade.session import concurrently
-from heatgrade.sources.scratch import output_folder
+from heatgrade.sources.scratch import cleaning_up, output_folder
 from heatgrade.sources.sinks import FileFormat, store_by_plant
 
 Results = Mapping[str, Callable[[], DataFrame]]
@@ -29,4 +29,5 @@ def publish_by_plant(
         target = f"{name}/{issue}" if issue else name
         return store_by_plant(results[name](), folder, target, "plant_name", file_format)
 
-    return dict(zip(results, concurrently(spark, publish, results)))
+    with cleaning_up():
+        return dict(zip(results, concurrently(spark, publish, results)))

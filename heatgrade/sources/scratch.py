@@ -1,38 +1,47 @@
 """Intermediate results in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-Everything an application stores lies in one subfolder named after its application id.
+Each gets a new subfolder with a random name. Only those subfolders are ever removed: at the end of
+the `cleaning_up` block in which they were made, or else when the process exits.
 """
 
+import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from heatgrade.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folders that `materialize` has created in this process and that still exist.
-_materialized: list[str] = []
+_log = logging.getLogger(__name__)
+
+_kept_until_exit: list[Location] = []
+_made_in_block: ContextVar[list[Location]] = ContextVar("made_in_block")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder that nothing else uses and that every executor can reach."""
+    """The path of a temporary folder that nothing else uses and that every executor can reach."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/heatgrade-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{_shared_folder(spark)}/heatgrade-{application}-{label}-{uuid.uuid4().hex}"
+    _made_in_block.get(_kept_until_exit).append(Location(spark, path))
+    return path
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its tables: `output_dir`, or a new scratch folder without one."""
+    """Where a job stores its tables: `output_dir`, or a temporary folder without one."""
     return output_dir or new_folder(spark, "output")
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and return a reader of that table.
+    """Compute `rows` once into a temporary table and return a reader of that table.
 
     The result survives the loss of any executor and has no lineage. Unlike a checkpoint it can
     be read column by column, and Spark knows its true size when it plans later joins.
@@ -40,19 +49,33 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder, partitionBy=partition_by)
-    _materialized.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cleaning_up(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized during a block when it ends. Use results inside the block."""
-    made_before = len(_materialized)
+def cleaning_up() -> Iterator[None]:
+    """Remove the temporary folders made during a block when it ends; use or store results in it."""
+    made: list[Location] = []
+    outer = _made_in_block.set(made)
     try:
         yield
     finally:
-        while len(_materialized) > made_before:
-            Location(spark, _materialized.pop()).delete()
+        _made_in_block.reset(outer)
+        _remove(made)
+
+
+@atexit.register
+def _clean_up_at_exit() -> None:
+    _remove(_kept_until_exit)
+
+
+def _remove(made: list[Location]) -> None:
+    """A failure to tidy up must not hide the outcome of the job."""
+    try:
+        for folder in made:
+            folder.delete()
+    except (Py4JError, OSError) as error:
+        _log.warning("temporary folders were left in the shared folder: %s", error)
 
 
 def _shared_folder(spark: SparkSession) -> str:

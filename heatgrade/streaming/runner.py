@@ -14,7 +14,7 @@ from heatgrade.session import overridden
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.scratch import output_folder
+from heatgrade.sources.scratch import cleaning_up, output_folder
 from heatgrade.sources.sinks import empty_table
 from heatgrade.sources.tables import table_path
 
@@ -96,7 +96,7 @@ class StreamOutput:
         self, rows: DataFrame, name: str, action: Callable[[DataFrame, int], None]
     ) -> None:
         """Call `action` with each batch and its number. After a failure a batch comes again."""
-        self._catch_up(rows.writeStream.foreachBatch(action), name)
+        self._catch_up(rows.writeStream.foreachBatch(cleaning_up()(action)), name)
 
     def _catch_up(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")

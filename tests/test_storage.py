@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from heatgrade import ParameterError
+from heatgrade.session import concurrently
 from heatgrade.sources import scratch
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
@@ -88,8 +89,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_cleaning_up_removes_only_what_the_block_materialized(spark, out):
     earlier = scratch.materialize(spark.range(3))
-    with scratch.cleaning_up(spark):
-        inside = scratch.materialize(spark.range(3))
+    with scratch.cleaning_up():
+        (inside,) = concurrently(spark, scratch.materialize, [spark.range(3)])
         saved = store(inside, out, "saved")
     assert (earlier.count(), saved.count()) == (3, 3)
     assert not any(Location(spark, file).exists() for file in inside.inputFiles())

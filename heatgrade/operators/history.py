@@ -32,10 +32,12 @@ def history_entries(tables: Tables, equipment: DataFrame, since: date, before: d
     owners = equipment.select("equipment_id", "facility_id").join(
         facilities(tables.lookup("plant")).select("facility_id", "plant_id"), "facility_id"
     )
+    defects = live_defects(tables["equipment_defect"]).join(
+        owners, F.col("defect_equipment_id") == F.col("equipment_id")
+    )
     steps = (
         live_steps(tables.during("inspection_step", days))
-        .join(live_defects(tables["equipment_defect"]), "defect_id")
-        .join(owners, F.col("defect_equipment_id") == F.col("equipment_id"))
+        .join(defects, "defect_id")
         .join(live_inspections(tables["inspection"]).select("inspection_id"), "inspection_id")
     )
     return with_limits(steps, tables).selectExpr(

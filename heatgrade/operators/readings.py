@@ -14,6 +14,7 @@ from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import top_rows
 from heatgrade.period import Period
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
 
 GRADE_COLUMNS = (
@@ -80,38 +81,15 @@ def with_inspector(rows: DataFrame, tables: Tables, how: str = "left") -> DataFr
     return rows.join(inspectors, "inspector_id", how)
 
 
-def findings(
-    tables: Tables,
-    *,
-    steps: DataFrame | None = None,
-    inspections: DataFrame | None = None,
-    equipment: DataFrame | None = None,
-) -> DataFrame:
+def findings(tables: Tables, steps: DataFrame | None = None) -> DataFrame:
     """One row per finding, with the columns of its step, inspection, equipment, defect and type.
 
     A finding is a live step of a live inspection that points at a live defect, and whose defect
     type and equipment exist. Its equipment is the inspection's, even if the defect names other
-    equipment. Pass `steps`, `inspections` or `equipment` to use only those rows of a table; the
-    restriction then takes effect before the first shuffle.
+    equipment. `steps`, which may be a stream, stands in for the step table.
     """
-    steps = tables["inspection_step"] if steps is None else steps
-    inspections = tables["inspection"] if inspections is None else inspections
-    equipment = all_equipment(tables) if equipment is None else equipment
-    described = equipment.select(
-        "equipment_id",
-        "plant_id",
-        "plant_name",
-        "facility_id",
-        "facility_name",
-        "equipment_type_name",
-        full_equipment_name().alias("full_equipment_name"),
-        equipment_class().alias("is_panel"),
-    )
-    visits = live_inspections(inspections).join(described, "equipment_id")
-    # The limits come first, so that a later filter on the grade sinks below both shuffles.
-    limited = with_limits(live_steps(steps).where(filled("defect_id")), tables)
-    defects = live_defects(tables["equipment_defect"])
-    return attach(limited.join(visits, "inspection_id"), defects, ["defect_id"], "inner")
+    visits = _visits(tables["inspection"], all_equipment(tables))
+    return _findings(tables, tables["inspection_step"] if steps is None else steps, visits)
 
 
 def findings_in_period(
@@ -120,13 +98,14 @@ def findings_in_period(
     period: Period,
     rule: Callable[[Period, str], Column] = Period.whole_days,
 ) -> DataFrame:
-    """The findings on the given equipment whose inspection began in the period, cut by `rule`."""
-    return findings(
-        tables,
-        steps=tables.steps_inspected_around(period),
-        inspections=tables.around("inspection", period).where(rule(period, "started_at")),
-        equipment=equipment,
-    )
+    """The findings on the given equipment whose inspection began in the period, cut by `rule`.
+
+    The chosen visits are stored first, because Spark cannot foresee how few a request leaves.
+    Knowing their size, it joins those of one plant or day without shuffling the steps.
+    """
+    inspections = tables.around("inspection", period).where(rule(period, "started_at"))
+    visits = materialize(_visits(inspections, equipment))
+    return _findings(tables, tables.steps_inspected_around(period), visits)
 
 
 def latest_per_defect(steps: DataFrame) -> DataFrame:
@@ -193,3 +172,24 @@ def with_rounded_excess(readings: DataFrame, places: int, *, halves_to_even: boo
         .withColumn("rounded_excess", excess)
         .drop("_numerator", "_denominator")
     )
+
+
+def _visits(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
+    described = equipment.select(
+        "equipment_id",
+        "plant_id",
+        "plant_name",
+        "facility_id",
+        "facility_name",
+        "equipment_type_name",
+        full_equipment_name().alias("full_equipment_name"),
+        equipment_class().alias("is_panel"),
+    )
+    return live_inspections(inspections).join(described, "equipment_id")
+
+
+def _findings(tables: Tables, steps: DataFrame, visits: DataFrame) -> DataFrame:
+    # The limits come first, so that a later filter on the grade sinks below both shuffles.
+    limited = with_limits(live_steps(steps).where(filled("defect_id")), tables)
+    defects = live_defects(tables["equipment_defect"])
+    return attach(limited.join(visits, "inspection_id"), defects, ["defect_id"], "inner")

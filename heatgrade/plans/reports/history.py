@@ -153,21 +153,22 @@ def _results(
 ) -> Results:
     """Facility and folder narrow the findings; the dates and the summary cover whole plants."""
     whole_plants = selected_equipment(tables, scope)
-    listed = findings_in_period(tables, selected_equipment(tables, scope, facility, folder), period)
+    narrowed = selected_equipment(tables, scope, facility, folder)
     return {
-        "data": partial(_numbered_rows, listed, tables, scope, period, history_since),
+        "data": partial(_numbered_rows, tables, scope, narrowed, period, history_since),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), whole_plants),
         "inspection_summary": partial(summary_by_equipment, tables, whole_plants, period),
     }
 
 
 def _numbered_rows(
-    listed: DataFrame, tables: Tables, scope: Scope, period: Period, history_since: date
+    tables: Tables, scope: Scope, equipment: DataFrame, period: Period, history_since: date
 ) -> DataFrame:
+    in_period = findings_in_period(tables, equipment, period)
     # Stored once, so that images, crews and histories are gathered only for what is listed.
-    listed = materialize(with_inspector(listed, tables, "inner"))
-    equipment = listed.select("equipment_id", "facility_id").distinct()
-    history = pack_history(history_entries(tables, equipment, history_since, period.first_day))
+    listed = materialize(with_inspector(in_period, tables, "inner"))
+    inspected = listed.select("equipment_id", "facility_id").distinct()
+    history = pack_history(history_entries(tables, inspected, history_since, period.first_day))
     rows = (
         with_grades(listed)
         .join(image_keys(listed, tables["inspection_image"]), "step_id", "left")

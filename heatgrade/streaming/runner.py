@@ -14,7 +14,7 @@ from heatgrade.session import overridden
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.scratch import cleaning_up, output_folder
+from heatgrade.sources.scratch import cleaning_up, materialize, output_folder
 from heatgrade.sources.sinks import empty_table
 from heatgrade.sources.tables import table_path
 
@@ -26,12 +26,15 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark would skip a new file whose timestamp is a week behind the newest one.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+
 
 def read_uploads(
     spark: SparkSession, inbox_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of a table, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**_EVERY_FILE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(inbox_dir, table)
@@ -65,12 +68,11 @@ class StreamOutput:
         """Upsert the rows of a streaming aggregate as they change, and return the stored table."""
         table = KeyedTable(self._spark, f"{self.folder}/{name}", totals.schema, keys)
 
+        @cleaning_up()
         def upsert(changed: DataFrame, batch_no: int) -> None:
-            if batch_no < table.next_batch():
-                # The table has this batch already, but the aggregate's state may not.
-                changed.write.format("noop").mode("append").save()
-            else:
-                table.commit(batch_no, changed)
+            # Computing the batch is what saves the aggregate's state, so that happens exactly
+            # once, even if the table turns out to have the batch already.
+            table.commit(batch_no, materialize(changed))
 
         self._catch_up(totals.writeStream.outputMode("update").foreachBatch(upsert), name)
         return table.read()

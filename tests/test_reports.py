@@ -3,10 +3,12 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from heatgrade import ALL, ParameterError, Period
+from heatgrade.operators import readings
 from heatgrade.operators.access import AccessDenied
 from heatgrade.plans.reports import coverage, layout, listings, register
 from heatgrade.plans.reports.act import act_signatories, service_act
@@ -244,8 +246,10 @@ def test_a_choice_without_options_still_offers_all(spark, source):
 def test_scope_and_columns_reach_the_scans(spark, source):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    plan = physical_plan(register.scoped_findings(session, source(), facility="Hall", folder="Bay"))
-    assert "EqualTo(plant_id,p1)" in plan
-    assert "StringStartsWith(equipment_path" in plan
-    assert "LessThan(started_at" in plan
-    assert "t_observed" not in plan
+    with mock.patch.object(readings, "materialize", wraps=readings.materialize) as stored:
+        listed = register.scoped_findings(session, source(), facility="Hall", folder="Bay")
+    plan_of_visits = physical_plan(stored.call_args.args[0])
+    assert "EqualTo(plant_id,p1)" in plan_of_visits
+    assert "StringStartsWith(equipment_path" in plan_of_visits
+    assert "LessThan(started_at" in plan_of_visits
+    assert "t_observed" not in physical_plan(listed)

@@ -98,7 +98,7 @@ def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
     Rows are counted per hash bucket, which bounds the size of every group in the bucket and takes
     next to no shuffle. `rows` is read in full, so it should be a stored table.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     buckets = rows.groupBy(F.pmod(F.hash(*groups), F.lit(_BUCKETS_PER_PARTITION * partitions)))
     fullest, all_rows = buckets.count().agg(F.max("count"), F.sum("count")).first()
     if fullest is None or fullest <= HARMLESS_GROUP_ROWS:
@@ -123,6 +123,8 @@ def with_preceding(
     sliced = materialize(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
+        # Left to itself the window would hash the slices, and put several into one task.
+        .repartitionById(_shuffle_partitions(rows), "_slice")
         .select("*", *_folded(folds, in_run, -1), run_total.alias("_total"))
     )
     carried = F.broadcast(_carried_into_slices(sliced, groups, folds))
@@ -133,6 +135,10 @@ def with_preceding(
     return attach(sliced, carried, run).select(*rows.columns, *merged)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _folded(folds: dict[str, Fold], window: WindowSpec, last_row: int) -> list[Column]:
     frame = window.rowsBetween(Window.unboundedPreceding, last_row)
     return [

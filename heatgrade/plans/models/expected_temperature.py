@@ -13,10 +13,11 @@ from heatgrade.defaults import TRAINING_CUTOFF
 from heatgrade.functions import load
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
+from heatgrade.operators.quantiles import exact_quantiles
 from heatgrade.operators.readings import live_steps, with_limits
 from heatgrade.parameters import job
 from heatgrade.plans.models.metrics import report_metrics
-from heatgrade.sources.scratch import output_folder
+from heatgrade.sources.scratch import materialize, output_folder
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -62,12 +63,20 @@ def fit_rises(training: DataFrame, defect_types: DataFrame) -> DataFrame:
     `median_rise` is that of all training readings, whatever their load.
     """
     scaled = F.when(load.can_be_scaled(), load.rise_at_full_load().as_double())
-    readings = training.select("defect_type_id", load.rise().alias("rise"), scaled.alias("scaled"))
-    medians = (F.percentile_approx(name, 0.5).cast("double") for name in ("scaled", "rise"))
-    fleet_rise, median_rise = readings.agg(*map(F.zeroifnull, medians)).first()
-    own = readings.groupBy("defect_type_id").agg(
-        F.count("scaled").alias("readings"), F.percentile_approx("scaled", 0.5).alias("own_rise")
+    # Rounding leaves few distinct values, so exact medians cost little more than counting.
+    samples = training.select(
+        "defect_type_id",
+        F.round(scaled, 1).alias("scaled"),
+        load.rise().cast("double").alias("rise"),
+    ).selectExpr(
+        """stack(3, 'own', defect_type_id, scaled, 'fleet', NULL, scaled, 'seen', NULL, rise)
+           AS (sample, defect_type_id, value)"""
     )
+    groups = ["sample", "defect_type_id"]
+    medians = materialize(exact_quantiles(samples, groups, "value", median=0.5))
+    overall = dict(medians.where("sample != 'own'").select("sample", "median").collect())
+    fleet_rise, median_rise = overall.get("fleet", 0.0), overall.get("seen", 0.0)
+    own = medians.selectExpr("defect_type_id", "size AS readings", "median AS own_rise")
     weighted = F.col("own_rise") * F.col("readings") + fleet_rise * FLEET_WEIGHT
     return (
         defect_types.selectExpr("id AS defect_type_id")

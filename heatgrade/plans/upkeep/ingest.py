@@ -10,7 +10,7 @@ from heatgrade.operators.joins import union_all
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.relational import RELATIONS, nest_relations
+from heatgrade.sources.relational import RELATIONS, nest_relations, read_database
 from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
 from heatgrade.sources.scratch import materialize, output_folder
 from heatgrade.sources.sinks import empty_table, store
@@ -38,14 +38,20 @@ def database_ingest(
     data_dir: str,
     *,
     wording_file: str | None = None,
+    connections: int = 8,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """As `source_ingest`, from a Parquet dump of the normalised database and the wording file.
+    """As `source_ingest`, from the normalised database and the JSON file of act wording.
 
-    To load straight from the database, pass what `read_database` returns to `ingest_relations`.
+    `data_dir` is a folder with a Parquet dump of each relation, or the database's JDBC URL. Each
+    large relation is then fetched once, through that many `connections`.
     """
-    _refuse_to_overwrite(spark, data_dir, output_dir)
-    relations = _read_as_delivered(spark, data_dir, RELATIONS)
+    if data_dir.startswith("jdbc:"):
+        remote = read_database(spark, data_dir, connections)
+        relations = {name: materialize(rows) for name, rows in remote.items()}
+    else:
+        _refuse_to_overwrite(spark, data_dir, output_dir)
+        relations = _read_as_delivered(spark, data_dir, RELATIONS)
     if wording_file:
         wording = read_act_wording(spark, wording_file)
     else:

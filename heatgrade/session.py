@@ -16,12 +16,17 @@ R = TypeVar("R")
 # No result depends on these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split hot join keys even at the price of a shuffle, and hash rather than sort where it fits.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM does not compile longer methods, and one report fills the default cache of 100.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # There are a few hundred sketches per task and a few dozen plant folders per result.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # Recording a call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

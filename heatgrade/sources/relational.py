@@ -48,18 +48,16 @@ LISTS = {
 }
 
 
-def read_database(
-    spark: SparkSession, url: str, options: Mapping[str, str], partitions: int
-) -> dict[str, DataFrame]:
-    """Read all relations over JDBC, the large ones through `partitions` connections each.
+def read_database(spark: SparkSession, url: str, connections: int) -> dict[str, DataFrame]:
+    """Readers of all relations over JDBC, the large ones split over `connections` tasks.
 
-    `options` are those of Spark's JDBC source, such as user and password. The connections do not
-    share a transaction, so point them at a replica or snapshot that is not being written to.
+    The connections do not share a transaction, so point them at a replica or a snapshot that is
+    not being written to.
     """
-    properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **options}
+    options = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
     return {
         name: spark.read.jdbc(
-            url, name, predicates=key and uuid_ranges(key, partitions), properties=properties
+            url, name, predicates=uuid_ranges(key, connections) if key else None, properties=options
         )
         for name, key in RELATIONS.items()
     }

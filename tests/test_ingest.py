@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from heatgrade import ParameterError, Period, Tables
@@ -82,7 +83,8 @@ def test_the_delivery_is_never_overwritten(spark, source):
         source_ingest(spark, data, output_dir=f"file:{data}/")
 
 
-def test_database_relations_are_folded_into_their_owners(spark, source, out):
+@pytest.mark.parametrize("url", [None, "jdbc:made-up"])
+def test_database_relations_are_folded_into_their_owners(spark, source, out, monkeypatch, url):
     data = source()
     flat = {name: pq.read_table(table_path(data, name)) for name in SCHEMAS}
     relations = {
@@ -106,7 +108,12 @@ def test_database_relations_are_folded_into_their_owners(spark, source, out):
             rows = rows.append_column("is_deleted", [[False] * len(rows)])
         pq.write_table(rows, table_path(data, name))
 
-    counts = by_key(database_ingest(spark, data, output_dir=out), "table_name", "row_count")
+    # No database runs in the tests, so the dump answers in its place.
+    def read_dump(reader, url, table, **options):
+        return reader.parquet(table_path(data, table))
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_dump)
+    counts = by_key(database_ingest(spark, url or data, output_dir=out), "table_name", "row_count")
     assert counts == dict.fromkeys(SCHEMAS, 1) | {"plant_reference": 0}
     stored = Tables(spark, out)
     assert tuples(stored["plant"].select("facilities.name")) == [(["A", "B"],)]

@@ -43,8 +43,8 @@ def test_units_are_estimated_from_the_stored_sketches_alone(spark, sample_dir, o
     assert all(f"{out}/unit_sketches" in file for file in result.inputFiles())
     exact = select(
         sample_dir,
-        """SELECT (plant_id, period)::VARCHAR AS key, count(*) AS readings,
-                  count(DISTINCT (equipment_id, unit_name)) AS units, plant_id, period
+        """SELECT plant_id, period, count(*) AS readings,
+                  count(DISTINCT (equipment_id, unit_name)) AS units
            FROM {inspected_steps} JOIN equipment e ON e.id = equipment_id,
                 unnest([strftime(inspected_at, '%Y-%m'), 'ALL']) AS periods(period)
            WHERE unit_name IS NOT NULL AND inspected_at IS NOT NULL AND plant_id IS NOT NULL
@@ -118,7 +118,7 @@ def test_expected_temperatures_beat_the_median_rise(spark, sample_dir, out):
     error = scored[~scored.has_defect].residual.abs().mean()
     assert error < 0.65 * baseline
     (reported,) = tuples(spark.read.parquet(f"{out}/metrics"), "model_error", "baseline_error")
-    assert reported == pytest.approx((error, baseline), rel=0.01)
+    assert reported == pytest.approx((error, baseline))
 
 
 def test_attention_scores_rank_held_out_readings(spark, sample_dir, out):
@@ -167,6 +167,23 @@ def test_later_labels_do_not_leak_into_scores(spark, awkward_dir, source, model,
     assert by_key(model(spark, source(**tables)), key, score) == pytest.approx(scores, abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("model", "key", "prediction"),
+    [
+        (expected_temperature_model, "step_id", "expected_t"),
+        (next_visit_defect_risk, "last_step_id", "risk"),
+    ],
+)
+def test_later_temperatures_do_not_leak_either(spark, awkward_dir, source, model, key, prediction):
+    tables = awkward_tables(seed=1)
+    for step in tables["inspection_step"]:
+        if step["started_at"] and step["started_at"] >= CUTOFF and step["t_observed"]:
+            step["t_observed"] = 77
+    predicted = by_key(model(spark, awkward_dir), key, prediction)
+    altered = by_key(model(spark, source(**tables)), key, prediction)
+    assert predicted and altered == pytest.approx(predicted, abs=1e-9)
+
+
 def test_clusters_explain_most_of_the_spread(spark, sample_dir, out):
     result = equipment_thermal_clusters(spark, sample_dir, output_dir=out).toArrow()
     profiles = select(

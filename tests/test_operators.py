@@ -43,6 +43,16 @@ def test_rows_are_numbered_across_slices(spread_spark, rows, groups):
     assert by_key(numbered, "id", "row_no") == expected
 
 
+def test_one_large_group_is_shared_among_all_tasks(spread_spark):
+    one_group = spread_spark.range(40_000).withColumn("owner", F.lit("m"))
+    for result in (
+        ordering.number_rows(one_group, ["owner"], ["id"]),
+        ordering.with_preceding(one_group, ["owner"], ["id"], before=ordering.highest("id")),
+    ):
+        rows_per_task = [spread_spark.read.parquet(file).count() for file in result.inputFiles()]
+        assert max(rows_per_task) < 15_000
+
+
 def test_folds_see_all_earlier_rows_of_the_group(spread_spark, rows, group_handling):
     folded = ordering.with_preceding(
         frame(spread_spark, SCHEMA, rows),

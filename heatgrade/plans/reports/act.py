@@ -1,6 +1,7 @@
 """The act of delivered services, its wording, and corrections to acts already closed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.names import flat_path
 from heatgrade.functions.predicates import filled, is_completed, is_installation, is_live
 from heatgrade.functions.times import month_of
-from heatgrade.operators.access import authorise
+from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.readings import live_inspections
 from heatgrade.operators.work import at_live_points, completed_with_readings, stickers_installed
 from heatgrade.parameters import ParameterError, Role, job
 from heatgrade.period import Period
-from heatgrade.sources.scratch import output_folder
-from heatgrade.sources.sinks import FileFormat, store_by_plant
+from heatgrade.plans.reports.publishing import Publisher
+from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables, read_act_wording
 
 # The services that an act can cover: both, sticker installation only, inspection only.
@@ -46,29 +47,9 @@ def service_act(
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
-    # An act is filed under the requested name but prints the name stored with the equipment.
-    equipment = scope.restrict(all_equipment(tables), name="act")
-    inspections, steps = tables.during("inspection", period), tables.steps_inspected_around(period)
-    readings = (
-        completed_with_readings(inspections, steps)
-        .groupBy("equipment_id")
-        .agg(F.sum("readings").alias("inspection"))
-    )
-    stickers = (
-        at_live_points(tables.during("sticker_installation", period), equipment, "equipment_id")
-        .groupBy("equipment_id")
-        .agg(stickers_installed())
-    )
-    lines = (
-        equipment.join(readings, "equipment_id", "left")
-        .join(stickers, "equipment_id", "left")
-        .where(filled("inspection") | filled("montage"))
-        .withColumn("equipment_path", flat_path())
-        .select("act", "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
-        .hint("rebalance", "act")
-    )
-    stored = store_by_plant(lines, output_folder(spark, output_dir), "data", "act", file_format)
-    return stored.drop("act")
+    results = {"data": partial(_act_lines, tables, scope, period)}
+    published = Publisher(spark, scope, output_dir, file_format).publish(results, plant="act")
+    return published["data"].drop("act")
 
 
 @job
@@ -159,6 +140,30 @@ def act_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _act_lines(tables: Tables, scope: Scope, period: Period) -> DataFrame:
+    # An act is filed under the requested name but prints the name stored with the equipment.
+    equipment = scope.restrict(all_equipment(tables), name="act")
+    inspections, steps = tables.during("inspection", period), tables.steps_inspected_around(period)
+    readings = (
+        completed_with_readings(inspections, steps)
+        .groupBy("equipment_id")
+        .agg(F.sum("readings").alias("inspection"))
+    )
+    stickers = (
+        at_live_points(tables.during("sticker_installation", period), equipment, "equipment_id")
+        .groupBy("equipment_id")
+        .agg(stickers_installed())
+    )
+    return (
+        equipment.join(readings, "equipment_id", "left")
+        .join(stickers, "equipment_id", "left")
+        .where(filled("inspection") | filled("montage"))
+        .withColumn("equipment_path", flat_path())
+        .select("act", "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
+        .hint("rebalance", "act")
+    )
+
+
 def _billed_and_late(amount: str, is_late: Column) -> list[Column]:
     return [
         F.zeroifnull(F.sum(F.when(counted, F.col(amount)))).alias(f"{amount}_{name}")

@@ -155,7 +155,7 @@ def custom_sql_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    report: SqlReport = INSPECTIONS_BY_STATUS,
+    report: SqlReport | str = INSPECTIONS_BY_STATUS,
     values: Mapping[str, Any] | None = None,
     requester: int | Role = Role.SUPERVISOR,
     plant_names: Sequence[str] | None = None,
@@ -165,6 +165,8 @@ def custom_sql_report(
     The query gets `:current_inspector_id` and `:plant_ids` from the request. It sees all rows of
     the tables, so keeping to `:plant_ids` is up to its author.
     """
+    if isinstance(report, str):
+        report = SqlReport(report)
     if values is None:
         values = EXAMPLE_VALUES if report is INSPECTIONS_BY_STATUS else {}
     tables = Tables(spark, data_dir)
@@ -181,6 +183,6 @@ def _literal(value: Any) -> Column:
 
 
 def _is_about_parameters(error: AnalysisException) -> bool:
-    """An undeclared name or a `?` stays unbound, and `$1` does not even parse."""
+    """A name without a value or a `?` stays unbound, and `$1` does not even parse."""
     stopped_at = (error.getMessageParameters() or {}).get("error")
     return error.getCondition() in _BINDING_ERRORS or stopped_at == "'$'"

@@ -18,7 +18,7 @@ from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.history import EQUIPMENT_ORDER
-from heatgrade.plans.reports.publishing import publish_by_plant
+from heatgrade.plans.reports.publishing import Publisher
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
@@ -82,7 +82,7 @@ def duplicates_report(
     scope = authorise(tables, requester, plant_names)
     equipment = selected_equipment(tables, scope, facility, folder)
     results = {"data": partial(_numbered_rows, tables, equipment, period)}
-    return publish_by_plant(spark, results, output_dir, file_format)["data"]
+    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
 
 
 def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:

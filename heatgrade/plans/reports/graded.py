@@ -16,7 +16,7 @@ from heatgrade.operators.readings import findings_in_period, with_grades, with_i
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_visit
-from heatgrade.plans.reports.publishing import publish_by_plant
+from heatgrade.plans.reports.publishing import Publisher
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
@@ -88,13 +88,14 @@ def graded_protocol(
     and returns `data`.
     """
     tables = Tables(spark, data_dir)
-    equipment = selected_equipment(tables, authorise(tables, requester, plant_names))
+    scope = authorise(tables, requester, plant_names)
+    equipment = selected_equipment(tables, scope)
     results = {
         "data": partial(_numbered_rows, tables, equipment, period, include_developing),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), equipment),
         "inspection_summary": partial(summary_by_visit, tables, equipment, period),
     }
-    return publish_by_plant(spark, results, output_dir, file_format)["data"]
+    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
 
 
 def protocol_findings(

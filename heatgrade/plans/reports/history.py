@@ -19,7 +19,7 @@ from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, wi
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_equipment
-from heatgrade.plans.reports.publishing import Results, publish_by_plant
+from heatgrade.plans.reports.publishing import Publisher, Results
 from heatgrade.sources.schemas import MEASURE
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat
@@ -90,7 +90,7 @@ def history_protocol(
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     results = _results(tables, scope, period, facility, folder, history_since)
-    return publish_by_plant(spark, results, output_dir, file_format)["data"]
+    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
 
 
 @job
@@ -120,7 +120,8 @@ def express_protocol(
         **_results(tables, scope, period, facility, folder, history_since),
         "inspection_dates": partial(dates_inspected, visits, whole_plants),
     }
-    return publish_by_plant(spark, results, output_dir, file_format, issue=f"day={day}")["data"]
+    publisher = Publisher(spark, scope, output_dir, file_format)
+    return publisher.publish(results, issue=f"day={day}")["data"]
 
 
 @job

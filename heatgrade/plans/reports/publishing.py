@@ -3,31 +3,74 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from heatgrade.operators.access import Scope
 from heatgrade.session import concurrently
+from heatgrade.sources.filesystem import Location
 from heatgrade.sources.scratch import cleaning_up, output_folder
-from heatgrade.sources.sinks import FileFormat, store_by_plant
+from heatgrade.sources.sinks import (
+    PLANT_FOLDER,
+    FileFormat,
+    folder_key,
+    store,
+    store_by_plant,
+    with_plant_folder,
+)
 
 Results = Mapping[str, Callable[[], DataFrame]]
 
 
-def publish_by_plant(
-    spark: SparkSession,
-    results: Results,
-    output_dir: str | None,
-    file_format: FileFormat,
-    issue: str | None = None,
-) -> dict[str, DataFrame]:
-    """Build and write all results side by side, and return them as stored.
+class Publisher:
+    """Files the results of one request as `<output_dir>/<result>/[<issue>/]plant=<key>`.
 
-    Each goes to `<output_dir>/<name>/[<issue>/]plant=<key of the plant name>`. A rerun replaces
-    the whole result, or with `issue` only that issue, so no plant keeps rows it no longer has.
+    Many requests can share an `output_dir`. Each replaces the folders of the plants in its own
+    scope, and only within its `issue` if it has one.
     """
-    folder = output_folder(spark, output_dir)
 
-    def publish(name: str) -> DataFrame:
-        target = f"{name}/{issue}" if issue else name
-        return store_by_plant(results[name](), folder, target, "plant_name", file_format)
+    def __init__(
+        self, spark: SparkSession, scope: Scope, output_dir: str | None, file_format: FileFormat
+    ):
+        self._spark = spark
+        self._scope = scope
+        self._folder = output_folder(spark, output_dir)
+        self._format = file_format
 
-    with cleaning_up():
-        return dict(zip(results, concurrently(spark, publish, results)))
+    def publish(
+        self, results: Results, *, issue: str | None = None, plant: str = "plant_name"
+    ) -> dict[str, DataFrame]:
+        """Build and write all results side by side, and return them as stored."""
+
+        def write(name: str) -> DataFrame:
+            rows, target = results[name](), f"{name}/{issue}" if issue else name
+            if Location(self._spark, f"{self._folder}/{target}").exists():
+                return self._replace_own_plants(with_plant_folder(rows, plant), target)
+            return store_by_plant(rows, self._folder, target, plant, self._format)
+
+        with cleaning_up():
+            return dict(zip(results, concurrently(self._spark, write, results)))
+
+    def _replace_own_plants(self, rows: DataFrame, target: str) -> DataFrame:
+        """Spark replaces only the folders it has rows for, so the others are emptied one by one."""
+        names = F.lit(list(self._scope.plants.values())).cast("array<string>")
+        in_scope = self._spark.range(1).select(F.explode(names).alias("name"))
+        own_keys = _plant_keys(in_scope.withColumn(PLANT_FOLDER, folder_key("name")))
+        for key in sorted(own_keys - _plant_keys(rows)):
+            outdated = f"{target}/{PLANT_FOLDER}={key}"
+            if Location(self._spark, f"{self._folder}/{outdated}").exists():
+                no_rows = rows.drop(PLANT_FOLDER).limit(0)
+                store(no_rows, self._folder, outdated, file_format=self._format)
+        stored = store(
+            rows,
+            self._folder,
+            target,
+            file_format=self._format,
+            partition_by=[PLANT_FOLDER],
+            keep_other_partitions=True,
+        )
+        return stored.where(F.col(PLANT_FOLDER).isin(own_keys)).drop(PLANT_FOLDER)
+
+
+def _plant_keys(rows: DataFrame) -> set[str]:
+    """At most one for each plant name of a scope."""
+    return {key for (key,) in rows.select(PLANT_FOLDER).distinct().collect()}

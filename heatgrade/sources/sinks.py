@@ -59,27 +59,34 @@ def store(
     *,
     file_format: FileFormat = "parquet",
     partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> DataFrame:
-    """Write `rows` to `output_dir/name` and return them as they read back from there."""
+    """Write `rows` to `output_dir/name` and return that table as it reads back."""
     check_type("file_format", file_format, FileFormat)
     path = f"{output_dir}/{name}"
     nested = _as_json(rows.schema, file_format)
     as_text = {field.name: F.to_json(field.name, _MICROSECONDS) for field in nested}
-    writer = rows.withColumns(as_text).write.option("partitionOverwriteMode", "static")
+    replacing = "dynamic" if keep_other_partitions else "static"
+    writer = rows.withColumns(as_text).write.option("partitionOverwriteMode", replacing)
     writer.save(path, file_format, "overwrite", list(partition_by), **FORMAT_OPTIONS[file_format])
     return load(rows.sparkSession, path, rows.schema, file_format)
 
 
-def store_by_plant(
-    rows: DataFrame, output_dir: str, name: str, plant: str, file_format: FileFormat = "parquet"
-) -> DataFrame:
-    """As `store`, with one subfolder for each value of the column `plant`.
+def with_plant_folder(rows: DataFrame, plant: str) -> DataFrame:
+    """Add the partition column `PLANT_FOLDER` for the column `plant`, ready to be written.
 
     Nothing is shuffled here, so a large plant is written by many tasks. To get few files, pass
     rows that were numbered or rebalanced by plant. Numbered rows keep their order in each file.
     """
     order = [PLANT_FOLDER, "row_no"] if "row_no" in rows.columns else [PLANT_FOLDER]
-    keyed = rows.withColumn(PLANT_FOLDER, folder_key(plant)).sortWithinPartitions(*order)
+    return rows.withColumn(PLANT_FOLDER, folder_key(plant)).sortWithinPartitions(*order)
+
+
+def store_by_plant(
+    rows: DataFrame, output_dir: str, name: str, plant: str, file_format: FileFormat = "parquet"
+) -> DataFrame:
+    """As `store`, with one subfolder for each value of the column `plant`."""
+    keyed = with_plant_folder(rows, plant)
     stored = store(keyed, output_dir, name, file_format=file_format, partition_by=[PLANT_FOLDER])
     return stored.drop(PLANT_FOLDER)
 

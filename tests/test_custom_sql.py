@@ -77,6 +77,11 @@ def test_wrong_parameters_are_rejected(run, text, parameters, values):
         run(text, *parameters, **values)
 
 
+def test_plain_text_will_do_as_a_report(spark, source):
+    rows = custom_sql_report(spark, source(), report="SELECT id, :n FROM plant", values={"n": 2})
+    assert tuples(rows) == [("p1", 2)]
+
+
 def test_only_a_query_is_accepted(run):
     with pytest.raises(ParseException):
         run("DROP VIEW plant")

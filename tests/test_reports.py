@@ -81,6 +81,11 @@ def test_graded_protocol_is_written_per_plant_and_replaced_by_a_rerun(spark, sou
     for result in ("data", "inspection_dates", "inspection_summary"):
         assert len(list(Path(out, result).glob("plant=*"))) == 2
 
+    one_plant = graded_protocol(spark, data, plant_names=["North"], output_dir=out)
+    assert tuples(one_plant, "step_id") == [("severe",)]
+    stored = tuples(spark.read.parquet(f"{out}/data"), "step_id")
+    assert stored == [("mild elsewhere",), ("severe",)]
+
     graded_protocol(spark, data, output_dir=out)
     assert tuples(spark.read.parquet(f"{out}/data"), "step_id") == [("severe",)]
 

@@ -49,7 +49,7 @@ def participants(shifts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def shift_matches(inspected: DataFrame, key: str, shifts: DataFrame) -> DataFrame:
-    """The pairs of `key` and `work_log_id` for which the inspector led that shift at the time.
+    """Each `key`, `inspector_id` and `inspected_at` with every `work_log_id` led at that time.
 
     A shift includes its start but not its end, and an open shift includes nothing.
     """
@@ -60,4 +60,4 @@ def shift_matches(inspected: DataFrame, key: str, shifts: DataFrame) -> DataFram
         at="inspected_at",
         start="started_at",
         end="completed_at",
-    ).select(key, "work_log_id")
+    ).drop("started_at", "completed_at")

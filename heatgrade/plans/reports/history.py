@@ -195,7 +195,8 @@ def _crews_on_shift(listed: DataFrame, tables: Tables, period: Period) -> DataFr
     overlaps = (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
     shifts = as_shifts(tables["work_log"]).where(overlaps)
     crews = with_crew(shifts.select("work_log_id"), tables)
-    return attach(shift_matches(listed, "step_id", shifts), crews, ["work_log_id"])
+    matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")
+    return attach(matches, crews, ["work_log_id"])
 
 
 def _zero_shown_as_one(temperature: str) -> Column:

@@ -96,8 +96,8 @@ def inspection_shift_match(spark: SparkSession, data_dir: str) -> DataFrame:
     inspections, shifts = live_inspections(tables["inspection"]), as_shifts(tables["work_log"])
     matches = materialize(shift_matches(inspections, "inspection_id", shifts))
     counts = matches.groupBy("inspection_id").agg(F.count("*").alias("matching_shifts"))
-    matched = attach(matches, counts.join(inspections, "inspection_id"), ["inspection_id"])
-    unmatched = inspections.join(counts, "inspection_id", "left_anti")
+    matched = attach(matches, counts, ["inspection_id"])
+    unmatched = attach(inspections, counts, ["inspection_id"]).where("matching_shifts IS NULL")
     return (
         matched.unionByName(unmatched, allowMissingColumns=True)
         .fillna(0, ["matching_shifts"])

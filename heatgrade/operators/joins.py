@@ -26,7 +26,8 @@ def attach(
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from
     a shuffle, which an aggregate on the same keys does not. The null-safe comparison hashes the
-    keys differently, so the summary gets a shuffle of its own and hot groups can be split.
+    keys differently, so the summary gets a shuffle of its own and hot groups can be split. For
+    the same reason no later aggregate can rely on the join's partitions, which would also stop it.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -63,7 +63,8 @@ def defect_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("defect_id AS node", "image_ids")
         .join(nodes, "node", "left_semi")
         .select("node", F.explode("image_ids").alias("group"))
-        .join(images, "group", "left_semi")
+        .transform(attach, images, ["group"], "left_semi")
+        .distinct()
     )
     same_unit = duplicated_defects(defects).selectExpr("defect_id AS a", "first_defect_id AS b")
     return connected_components(nodes, same_unit.unionByName(star_links(pictured))).selectExpr(

@@ -46,13 +46,18 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_LIMIT_ROWS else stored
 
 
-def annotate(docs: DataFrame, results: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def annotate(
+    docs: DataFrame, results: DataFrame, columns: Mapping[str, Column], keep: Column | None = None
+) -> DataFrame:
     """Give every row of `docs` the `columns`, replacing any of its own with these names.
 
     `results` has at most one row per `IDENTITY`. The expressions see its columns, null where it
-    has no row, and the document's own as the struct `doc`, so no names can clash.
+    has no row, and the document's own as the struct `doc`, so no names can clash. So does `keep`,
+    which filters the rows.
     """
     joined = attach(_wrapped(docs), results, IDENTITY)
+    if keep is not None:
+        joined = joined.where(keep)
     own = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
     added = {name.lower(): column.alias(name) for name, column in columns.items()}
     return joined.select(*(own | added).values())

@@ -5,7 +5,7 @@ stays; the lines that any later occurrence covers go. Only hashes and line numbe
 to find them, and the occurrences of a frequent window are aggregated before they meet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.llm.arrays import let, positions
@@ -27,24 +27,15 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     and a text shorter than a window is left alone. A null text stays null and has no lines; a
     text that loses every line becomes empty. Repeated rows all get their document's result.
     """
-    text = F.col("doc.text")
-    lines = F.split(text, "\n")
-    covered = F.col("covered")
-    kept = let(
-        lines,
-        lambda bound: F.transform(
-            F.array_except(positions(F.size(bound)), covered), lambda line: bound[line]
-        ),
-    )
-    return annotate(
-        docs,
-        covered_lines(docs, window),
-        {
-            "text": F.when(covered.isNull(), text).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.coalesce(F.array_size(lines), F.lit(0)).cast("long"),
-            "n_removed_lines": F.coalesce(F.array_size(covered), F.lit(0)).cast("long"),
-        },
-    )
+    counts = {"n_lines": _line_count(), "n_removed_lines": F.array_size("covered")}
+    columns = {name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()}
+    return annotate(docs, covered_lines(docs, window), {"text": _remaining_text(), **columns})
+
+
+def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
+    """As `remove_repeated_lines`, but without the counts and the texts that lose every line."""
+    keeps_a_line = F.isnull("covered") | (F.size("covered") < _line_count())
+    return annotate(docs, covered_lines(docs, window), {"text": _remaining_text()}, keeps_a_line)
 
 
 def covered_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
@@ -76,3 +67,16 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
         .where(F.concat(*members).rlike(r"\S"))
         .select(*IDENTITY, "line", *digests)
     )
+
+
+def _line_count() -> Column:
+    return F.array_size(F.split("doc.text", "\n"))
+
+
+def _remaining_text() -> Column:
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(positions(F.size(lines)), "covered")
+        return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+
+    rewritten = F.when(F.isnotnull("covered"), let(F.split("doc.text", "\n"), remaining))
+    return rewritten.otherwise(F.col("doc.text"))

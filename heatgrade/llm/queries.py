@@ -1,22 +1,45 @@
 """Each operator applied to the whole tables of a corpus folder, with production parameters.
 
 The folder holds `documents` (doc_id, text), `labels` (doc_id, quality), `benchmark` (item_id,
-text) and `embeddings` (vec_id, embedding). Where an operator rewrites or encodes texts, its query
-returns digests of them, which are enough to compare two runs.
+text) and `embeddings` (vec_id, embedding). Most queries return digests in place of rewritten or
+encoded texts, which is enough to compare two runs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.llm.corpus import read_table, text_or_empty
+from heatgrade.llm.convnet import ByteConvNet
+from heatgrade.llm.corpus import read_table, require, text_or_empty
+from heatgrade.llm.decontamination import flag_contamination
 from heatgrade.llm.hamming_search import nearest_codes, sign_code
 from heatgrade.llm.line_dedup import remove_repeated_lines
+from heatgrade.llm.markov import RandomnessModel, bootstrap_samples
+from heatgrade.llm.packing import SEQUENCE_TOKENS, pack_pieces
+from heatgrade.llm.quality import KEEP_FROM, score_quality, train_quality_model
+from heatgrade.llm.secret_scan import RULES, find_secrets
 from heatgrade.llm.sharding import shard_documents
 from heatgrade.llm.simhash import near_duplicate_groups
+from heatgrade.llm.tokens import token_pieces
 
+FOLDS = 5
 NEIGHBORS = 10
 QUERY_EVERY = 20
 SHARDS = 40
+TOKENIZER_NAME = "byte_bpe_50k.json"
+END_OF_DOCUMENT_ID = 1
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, and whether its label was kept from the model."""
+    docs = _texts(spark, data_dir)
+    return score_quality(docs, quality_model(docs, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"),
+    )
 
 
 def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +52,8 @@ def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document, among forty shards of nearly equal bytes."""
-    docs = read_table(spark, data_dir, "documents")
-    checksummed = docs.withColumn("text_crc32", F.crc32(text_or_empty().cast("binary")))
-    return shard_documents(checksummed, SHARDS).select(
+    checksum = F.crc32(text_or_empty().cast("binary"))
+    return shard_documents(_texts(spark, data_dir).withColumn("text_crc32", checksum), SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",
@@ -43,14 +65,70 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    return sequence_layout(_texts(spark, data_dir))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark text, of which items, and how many tokens of it."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document: counts and a digest of the rules' spans, and all spans."""
+    docs = _texts(spark, data_dir)
+    kinds = [rule.kind for rule in RULES]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return find_secrets(docs, RandomnessModel.fit(bootstrap_samples(docs))).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document, and the smallest id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", in_hex, "component_id")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line windows that occur earlier in the corpus."""
-    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+    return remove_repeated_lines(_texts(spark, data_dir))
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> ByteConvNet:
+    """The network learned from the folder's labels, of which one fold is held out to judge it."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_quality_model(docs, labels.where(~_is_held_out()))
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of `docs`, with a checksum in place of their ids.
+
+    The tokenizer lies in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    require(bool(tokenizer_dir), f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
+    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_NAME)
+    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0

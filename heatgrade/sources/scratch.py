@@ -8,7 +8,7 @@ import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -52,6 +52,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `build`, and remove the tables that were made on the way."""
+    folder = new_folder(spark, "step")
+    with cleaning_up():
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cleaning_up() -> Iterator[None]:
     """Remove the temporary folders made during a block when it ends; use or store results in it."""

@@ -21,6 +21,7 @@ from heatgrade.llm.quality import KEEP_FROM, score_quality, train_quality_model
 from heatgrade.llm.secret_scan import RULES, find_secrets
 from heatgrade.llm.sharding import shard_documents
 from heatgrade.llm.simhash import near_duplicate_groups
+from heatgrade.llm.suffix_dedup import remove_repeated_substrings
 from heatgrade.llm.tokens import token_pieces
 
 FOLDS = 5
@@ -76,6 +77,18 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
+    lengths = F.transform("removed", lambda span: span["end"] - span["start"])
+    return remove_repeated_substrings(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document: counts and a digest of the rules' spans, and all spans."""
     docs = _texts(spark, data_dir)

@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. In each chunk, learned filters slide over the embedded
 bytes and keep their strongest response; a hidden layer judges the chunk from those. The mean
 judgement of all chunks gives one probability, so a text's length does not sway it.
+
+Narrow filters cannot see that a text goes round in circles. So a byte that ends a string already
+seen in its chunk has a learned echo vector added to its embedding.
 """
 
 from collections.abc import Sequence
@@ -11,14 +14,18 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from heatgrade.llm.minimizers import gram_hashes
+
 CHUNK_BYTES = 256
 CHUNK_OVERLAP = 16
 FILTER_BYTES = 5
 FILTERS = 32
+ECHO_BYTES = 12
 
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 16
 _PADDING = 256
+_SYMBOLS = 257
 _CHUNKS_AT_ONCE = 32
 
 _BATCH_TEXTS = 32
@@ -40,6 +47,7 @@ class ByteConvNet(NamedTuple):
     """The weights of the network."""
 
     embedding: np.ndarray
+    echo: np.ndarray
     filters: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
@@ -75,14 +83,15 @@ class ByteConvNet(NamedTuple):
         chunks = chunks_of(text)
         total = np.zeros(_HIDDEN_SIZE)
         for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            responses = self._windows(chunks[start : start + _CHUNKS_AT_ONCE]) @ self.filters
+            marked = _with_echoes(chunks[start : start + _CHUNKS_AT_ONCE])
+            responses = self._windows(marked) @ self.filters
             total += self._judged(responses.max(axis=0)).sum(axis=0)
         return _sigmoid(total / len(chunks) @ self.output + self.output_bias).item()
 
     def gradients(self, batch: np.ndarray, targets: np.ndarray) -> "ByteConvNet":
         """The gradient of the mean cross-entropy over a batch of texts x chunks x symbols."""
         texts, chunks_each, _ = batch.shape
-        chunks = batch.reshape(-1, CHUNK_BYTES)
+        chunks = _with_echoes(batch.reshape(-1, CHUNK_BYTES))
         windows = self._windows(chunks)
         strongest = (windows @ self.filters).argmax(axis=0)
         chunk = np.arange(len(chunks))[:, None]
@@ -97,10 +106,11 @@ class ByteConvNet(NamedTuple):
         at_pooled = at_hidden @ self.hidden.T
         at_winners = at_pooled[:, :, None] * self.filters.T
         symbols = chunks[chunk[:, :, None], strongest[:, :, None] + np.arange(FILTER_BYTES)]
-        at_embedding = np.zeros_like(self.embedding)
-        np.add.at(at_embedding, symbols.ravel(), at_winners.reshape(-1, _EMBEDDING_SIZE))
+        at_symbols = np.zeros((2 * _SYMBOLS, _EMBEDDING_SIZE), self.embedding.dtype)
+        np.add.at(at_symbols, symbols.ravel(), at_winners.reshape(-1, _EMBEDDING_SIZE))
         return ByteConvNet(
-            embedding=at_embedding,
+            embedding=at_symbols[:_SYMBOLS] + at_symbols[_SYMBOLS:],
+            echo=at_symbols[_SYMBOLS:].sum(axis=0),
             filters=np.einsum("cfw,cf->wf", winners, at_pooled),
             hidden=pooled.T @ at_hidden,
             hidden_bias=at_hidden.sum(axis=0),
@@ -114,7 +124,8 @@ class ByteConvNet(NamedTuple):
             return random.standard_normal((inputs, outputs), np.float32) / inputs**0.5
 
         return cls(
-            embedding=0.3 * random.standard_normal((_PADDING + 1, _EMBEDDING_SIZE), np.float32),
+            embedding=0.3 * random.standard_normal((_SYMBOLS, _EMBEDDING_SIZE), np.float32),
+            echo=random.standard_normal(_EMBEDDING_SIZE, np.float32),
             filters=layer(FILTER_BYTES * _EMBEDDING_SIZE, FILTERS),
             hidden=layer(FILTERS, _HIDDEN_SIZE),
             hidden_bias=np.zeros(_HIDDEN_SIZE, np.float32),
@@ -125,11 +136,22 @@ class ByteConvNet(NamedTuple):
     def _windows(self, chunks: np.ndarray) -> np.ndarray:
         """What the filters see, as places x chunks x embedded bytes."""
         symbols = sliding_window_view(chunks, FILTER_BYTES, axis=1).swapaxes(0, 1)
-        return self.embedding.take(symbols, axis=0).reshape(*symbols.shape[:2], -1)
+        table = np.concatenate([self.embedding, self.embedding + self.echo])
+        return table.take(symbols, axis=0).reshape(*symbols.shape[:2], -1)
 
     def _judged(self, pooled: np.ndarray) -> np.ndarray:
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
+def _with_echoes(chunks: np.ndarray) -> np.ndarray:
+    """Raise by `_SYMBOLS` each byte that ends `ECHO_BYTES` seen earlier in its chunk."""
+    ends = np.arange(ECHO_BYTES - 1, CHUNK_BYTES, dtype=np.uint64)
+    tagged = np.sort(gram_hashes(chunks.T, ECHO_BYTES).T * np.uint64(CHUNK_BYTES) + ends)
+    chunk, rank = np.nonzero(np.diff(tagged) < CHUNK_BYTES)
+    is_echo = np.zeros(chunks.shape, bool)
+    is_echo[chunk, tagged[chunk, rank + 1] % CHUNK_BYTES] = True
+    return np.where(is_echo & (chunks != _PADDING), chunks + _SYMBOLS, chunks)
+
+
 def _sigmoid(logit: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logit / 2)) / 2

@@ -49,9 +49,14 @@ def window_runs(strings: pa.RecordBatch, width: int) -> Iterator[WindowRuns]:
         yield _runs(part, bounds[low : high + 1] - bounds[low], starts[low:high], width)
 
 
+def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every `width` consecutive symbols, along the first axis."""
+    return _over_windows(symbols.astype(np.uint64), width, _mixed)
+
+
 def _runs(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray, width: int) -> WindowRuns:
     gram = width // 3 + 1
-    hashes = _over_windows(data.astype(np.uint64), gram, _mixed)
+    hashes = gram_hashes(data, gram)
     tagged = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
     anchor = (_over_windows(tagged, width - gram + 1, np.minimum) & _PLACE_MASK).view(np.int64)
     minimizer = hashes.view(np.int64)[anchor]

@@ -13,7 +13,7 @@ KEEP_FROM = 0.3
 
 TRAINING_DOCUMENTS = 5_000
 TRAINING_CHUNKS = 16
-TRAINING_STEPS = 1_200
+TRAINING_STEPS = 600
 
 
 def train_quality_model(

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 
 from heatgrade.catalog import all_jobs
 from heatgrade.operators.access import AccessDenied
-from heatgrade.parameters import ParameterError
+from heatgrade.parameters import ParameterError, required_parameters
 from heatgrade.period import Period
 from heatgrade.plans.reports.custom_sql import SqlReport
+from heatgrade.plans.reports.issuing import ReportRequest
+from heatgrade.plans.reports.suite import ReportDefinition
 from heatgrade.session import build_session
 from heatgrade.sources.scratch import cleaning_up
 from heatgrade.sources.sinks import FORMAT_OPTIONS, store
@@ -23,22 +25,17 @@ from heatgrade.sources.validation import SourceError
 
 PREVIEW_ROWS = 20
 
-
-def period(text: str) -> Period:
-    """Read `2026-02-01..2026-02-28`."""
-    first_day, last_day = map(date.fromisoformat, text.split(".."))
-    return Period(first_day, last_day)
-
-
 # How a parameter of each type is read from its option.
 _READERS: dict[Any, Callable[[str], Any]] = {
     str: str,
     int: int,
     float: float,
     date: date.fromisoformat,
-    Period: period,
+    Period: Period.parse,
     Mapping: json.loads,
     SqlReport: SqlReport.from_file,
+    ReportDefinition: ReportDefinition.from_folder,
+    ReportRequest: ReportRequest.from_json,
 }
 
 
@@ -80,8 +77,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
     annotations = get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            option = "--" + name.replace("_", "-")
-            command.add_argument(option, default=argparse.SUPPRESS, **_reader(annotations[name]))
+            command.add_argument(
+                "--" + name.replace("_", "-"),
+                default=argparse.SUPPRESS,
+                required=name in required_parameters(job),
+                **_reader(annotations[name]),
+            )
 
 
 def _reader(annotation: Any) -> dict[str, Any]:

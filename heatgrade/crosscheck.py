@@ -1,4 +1,4 @@
-"""Plain SQL that states what each job returns with its default parameters.
+"""Plain SQL that states what each job returns for its request in `heatgrade.campaign`.
 
 The statements lie in `sql/` folders beside the jobs, are written for DuckDB, and favour being
 obviously right over being fast. The tests run them against the same tables as the jobs. A

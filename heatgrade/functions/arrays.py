@@ -1,5 +1,7 @@
 """Sort keys and array aggregates that keep nulls, which Spark's own drop or put first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,8 @@ def collect_in_order(*columns: str, descending: bool = False) -> Column:
 def null_if_empty(array: Column) -> Column:
     """The array, or null if it has no element."""
     return F.when(F.size(array) > 0, array)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heatgrade.functions.numerals import subtract
+
 # Signs, commas and points only separate numbers, and digits of other scripts are not digits.
 NUMBER = "[0-9]+"
 
@@ -27,12 +29,17 @@ def reached_limit() -> Column:
     return first_number() >= F.col("t_max")
 
 
-def exact_overshoot() -> Column:
-    """The sticker's number minus the limit as a decimal; null beyond 34 digits."""
-    return _first_digits().try_cast("decimal(34,0)") - F.col("t_max")
-
-
 def sticker_excess() -> Column:
     """By how much the sticker passes the limit; 0 if it does not, or if either is unknown."""
-    overshoot = F.coalesce(exact_overshoot().cast("double"), first_number() - F.col("t_max"))
-    return F.greatest(overshoot, F.lit(0.0))
+    # Both are whole numbers of thousandths, so only the division rounds.
+    thousandths = first_number() * 1000 - (F.col("t_max") * 1000).cast("double")
+    return F.greatest(thousandths / 1000, F.lit(0.0))
+
+
+def exact_excess(places: int, *, halves_to_even: bool) -> Column:
+    """The `sticker_excess` as text with `places` decimals, exact for numbers of any length.
+
+    It is null if the limit is not reached.
+    """
+    excess = subtract(_first_digits(), F.col("t_max"), places, halves_to_even=halves_to_even)
+    return F.when(reached_limit(), excess)

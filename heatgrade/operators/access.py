@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled
@@ -35,6 +35,11 @@ class Scope:
         is_covered, plant_name = self._lookup
         return rows.where(is_covered).withColumn(name, plant_name)
 
+    def names(self, spark: SparkSession) -> DataFrame:
+        """One row per covered `plant_name`."""
+        names = F.lit(sorted(set(self.plants.values()))).cast("array<string>")
+        return spark.range(1, numPartitions=1).select(F.explode(names).alias("plant_name"))
+
     @cached_property
     def _lookup(self) -> tuple[Column, Column]:
         ids, names = list(self.plants), list(self.plants.values())

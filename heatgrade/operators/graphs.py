@@ -1,7 +1,7 @@
 """Graphs in which nodes are linked by belonging to the same group.
 
-The input is a membership table of `node` and `group`. A group's members are never paired off
-without a bound, so one huge group costs no more than its number of rows.
+The input is a membership table of `node` and `group`. Components cost no more than the rows of
+that table, however large a group is. For the cost of counting neighbours, see `count_neighbours`.
 """
 
 import itertools
@@ -9,8 +9,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.operators.joins import attach
-from heatgrade.sources.scratch import materialize
+from heatgrade.operators.joins import attach, union_all
+from heatgrade.sources.scratch import distil, materialize
 
 SMALL_GROUP = 16
 
@@ -32,12 +32,21 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     analysis", 2020): every pass merges each node into a neighbour chosen by hash. The graph
     shrinks by a constant factor per pass, so even a long chain needs only a logarithmic number.
     """
+    labelled = distil(nodes.sparkSession, lambda: _contracted(nodes, links))
+    components = labelled.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
+    return attach(labelled, components, ["label"]).drop("label")
+
+
+def _contracted(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each `node` a `label` that it shares with exactly the nodes it is connected to."""
     merges = []
     links = materialize(_simplified(links))
     for seed in itertools.count():
         if links.isEmpty():
             break
-        merge = _choose_labels(links, seed)
+        merge = materialize(_choose_labels(links, seed))
         merges.append(merge)
         links = materialize(_simplified(_relabel(_relabel(links, "a", merge), "b", merge)))
 
@@ -45,11 +54,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     final = None
     for merge in reversed([nodes.withColumn("label", F.col("node")), *merges]):
         final = merge if final is None else _relabel(merge, "label", final)
-    labelled = materialize(final)
-    components = labelled.groupBy("label").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return attach(labelled, components, ["label"]).drop("label")
+    return final
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -80,40 +85,37 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def count_neighbours(memberships: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """For each `node` that has any, the number of other nodes it shares a group with.
 
-    `memberships` must have no repeated rows. In groups of up to `small_group` members the few
-    neighbours are listed. Nodes that belong to the same larger groups reach the same members
-    through them, so those members are listed once for all such nodes.
+    `memberships` must have no repeated rows. A node's largest group, its `home`, counts by its size
+    and is never paired off. Only the members of its other groups are listed, to find those who
+    are not in that one. Nodes with the same home and the same groups of over `small_group` members
+    form a circle, for which those groups are listed once.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    sized = attach(memberships, sizes, ["group"])
-    small = sized.where(F.col("size").between(2, small_group))
-    large = materialize(sized.where(F.col("size") > small_group).drop("size"))
+    sized = materialize(attach(memberships, sizes, ["group"]).where("size > 1"))
+    homes = sized.groupBy("node").agg(
+        F.max(F.struct("size", "group"))["group"].alias("home"),
+        (F.max("size") - 1).alias("neighbours"),
+    )
+    away = materialize(attach(sized, homes.drop("neighbours"), ["node"]).where("group != home"))
+    members = sized.selectExpr("group", "node AS neighbour")
+
+    def met_away(visits: DataFrame, visitor: str) -> DataFrame:
+        met = visits.join(members, "group").select(visitor, "home", "neighbour").distinct()
+        at_home = members.withColumnRenamed("group", "home")
+        return attach(met, at_home, ["home", "neighbour"], "left_anti").drop("home")
 
-    circles = large.groupBy("node").agg(_set_fingerprint("group").alias("circle"))
+    large = away.where(F.col("size") > small_group)
+    circles = large.groupBy("node", "home").agg(_set_fingerprint("group").alias("others"))
+    circles = materialize(circles.select("node", F.struct("home", "others").alias("circle")))
     delegates = circles.groupBy("circle").agg(F.min("node").alias("node"))
-    reached = (
-        attach(large, delegates, ["node"], "inner")
-        .select("circle", "group")
-        .join(large.withColumnRenamed("node", "neighbour"), "group")
-        .select("circle", "neighbour")
-        .distinct()
-    )
-    others_reached = reached.groupBy("circle").agg((F.count("*") - 1).alias("neighbours"))
-    through_large = attach(circles, others_reached, ["circle"]).drop("circle")
-
-    listed = (
-        small.groupBy("group")
-        .agg(F.collect_list("node").alias("members"))
-        .withColumn("node", F.explode("members"))
-        .select("node", F.explode("members").alias("neighbour"))
-        .where("node != neighbour")
-        .distinct()
-    )
-    only_through_small = attach(
-        attach(listed, circles, ["node"]), reached, ["circle", "neighbour"], "left_anti"
-    ).select("node", F.lit(1).alias("neighbours"))
+    reached = materialize(met_away(attach(large, delegates, ["node"], "inner"), "circle"))
+    per_circle = reached.groupBy("circle").agg(F.count("*").alias("neighbours"))
+    through_large = attach(circles, per_circle, ["circle"], "inner")
+
+    listed = attach(met_away(away.where(F.col("size") <= small_group), "node"), circles, ["node"])
+    only_through_small = attach(listed, reached, ["circle", "neighbour"], "left_anti")
     return (
-        through_large.unionByName(only_through_small)
+        union_all([homes, through_large, only_through_small.withColumn("neighbours", F.lit(1))])
         .groupBy("node")
         .agg(F.sum("neighbours").alias("neighbours"))
     )

@@ -9,6 +9,8 @@ from heatgrade.functions.predicates import THERMAL, VISUAL, is_printable_image
 # An image is stored under its id with this ending.
 KEY_SUFFIX = ".jpg"
 
+IMAGE_ARRAYS = ("visual_image_ids", "thermal_image_ids")
+
 
 def image_keys(steps: DataFrame, images: DataFrame) -> DataFrame:
     """The sorted keys of each step's printable images; steps without any have no row."""
@@ -30,7 +32,7 @@ def with_image_keys(steps: DataFrame, images: DataFrame) -> DataFrame:
         links.join(_printable(images), "image_id", "left")
         .groupBy("step_id")
         .agg(F.first("_row", ignorenulls=True).alias("_row"), *_key_arrays())
-        .select("_row.*", "visual_image_ids", "thermal_image_ids")
+        .select("_row.*", *IMAGE_ARRAYS)
     )
 
 

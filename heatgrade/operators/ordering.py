@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled
-from heatgrade.operators.joins import attach
+from heatgrade.operators.joins import attach, union_all
 from heatgrade.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -28,8 +28,14 @@ LARGEST_WHOLE_GROUP_ROWS = 5_000_000
 _BUCKETS_PER_PARTITION = 32
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `row_no`, counting from 1 within each group by `order`, ascending with nulls last."""
+def number_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], *, few_groups: bool = False
+) -> DataFrame:
+    """Add `row_no`, counting from 1 within each group by `order`, ascending with nulls last.
+
+    There are fewer offsets than slices and groups together. With `few_groups` the caller vouches
+    that the groups do not grow with the data, as plants do not, and the offsets are broadcast.
+    """
     keys = [F.asc_nulls_last(column) for column in (*groups, *order)]
     # Slice bounds are sampled anew on each evaluation, so both readers below need a stored copy.
     placed = materialize(
@@ -39,12 +45,12 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     )
     run = ["_slice", *groups]
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    offsets = materialize(
+    offsets = (
         placed.groupBy(*run)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
         .select(*run, (rows_so_far - F.col("_last_place")).alias("_offset"))
     )
-    numbered = attach(placed, offsets, run)
+    numbered = attach(placed, F.broadcast(offsets) if few_groups else materialize(offsets), run)
     return numbered.select(*rows.columns, F.expr("_place + _offset AS row_no"))
 
 
@@ -99,7 +105,7 @@ def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
     next to no shuffle. `rows` is read in full, so it should be a stored table.
     """
     partitions = _shuffle_partitions(rows)
-    buckets = rows.groupBy(F.pmod(F.hash(*groups), F.lit(_BUCKETS_PER_PARTITION * partitions)))
+    buckets = rows.groupBy(F.pmod(F.hash(F.lit(0), *groups), _BUCKETS_PER_PARTITION * partitions))
     fullest, all_rows = buckets.count().agg(F.max("count"), F.sum("count")).first()
     if fullest is None or fullest <= HARMLESS_GROUP_ROWS:
         return False
@@ -166,28 +172,43 @@ def _carried_into_slices(
     )
 
 
-def highest_as_of(
+def as_of(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
     *,
     at: str,
-    value: str,
     inclusive: bool,
+    looking_ahead: bool = False,
+    **folds: Fold,
 ) -> DataFrame:
-    """As-of join: give each probe the highest `value` among the earlier events of its keys.
+    """As-of join: give each probe the `folds` of the earlier events of its keys, or of the later.
 
     Both sides have the `keys` and the time `at`; `inclusive` lets events of the same instant
     count. A null key or time matches nothing. The two sides are merged into one sequence, so
     the work grows with their sum and not with their product.
     """
-    usable = events.where(filled(*keys, at)).select(*keys, at, F.col(value).alias("_offered"))
-    sequence = (
-        probes.withColumn("_is_probe", F.lit(True))
-        .unionByName(usable.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True)
-        .withColumn("_tie", F.hash("*"))
-    )
+    offers = {f"_offered_{name}": fold.value for name, fold in folds.items()}
+    usable = events.where(filled(*keys, at)).select(*keys, at, *offers.values())
+    sides = [probes, usable.toDF(*keys, at, *offers)]
+    sequence = union_all(
+        side.withColumn("_is_probe", F.lit(side is probes)) for side in sides
+    ).withColumn("_tie", F.hash("*"))
+    in_time = F.desc_nulls_first(at) if looking_ahead else F.asc_nulls_first(at)
     same_instant = F.asc("_is_probe") if inclusive else F.desc("_is_probe")
-    folds = {value: highest("_offered")}
-    matched = with_preceding(sequence, keys, [at, same_instant, "_tie"], **folds)
-    return matched.where("_is_probe").select(*probes.columns, value)
+    folds = {name: replace(fold, value=f"_offered_{name}") for name, fold in folds.items()}
+    matched = with_preceding(sequence, keys, [in_time, same_instant, "_tie"], **folds)
+    return matched.where("_is_probe").select(*probes.columns, *folds)
+
+
+def highest_as_of(
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    *,
+    at: str,
+    value: str,
+    inclusive: bool,
+) -> DataFrame:
+    """Give each probe the highest `value` among the earlier events of its keys; see `as_of`."""
+    return as_of(probes, events, keys, at=at, inclusive=inclusive, **{value: highest(value)})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled
 from heatgrade.operators.joins import attach
-from heatgrade.operators.ordering import has_hot_group, total, with_preceding
+from heatgrade.operators.ordering import total, with_preceding
 
 
 def exact_quantiles(
@@ -45,13 +45,7 @@ def exact_quantiles(
 
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], *values: str) -> DataFrame:
-    """One row per group with the median of each of the double columns `values`.
-
-    This is for a stored table of many small groups, which Spark's own median handles in a single
-    shuffle. If one of the groups turns out to be large, `exact_quantiles` takes over.
-    """
-    if not has_hot_group(rows, groups):
-        return rows.groupBy(*groups).agg(*(F.median(value).alias(value) for value in values))
+    """One row per group with the median of each of the double columns `values`."""
     stacked = rows.unpivot(list(groups), list(values), "_column", "_value")
     medians = exact_quantiles(stacked, [*groups, "_column"], "_value", median=0.5)
     return medians.groupBy(*groups).pivot("_column", list(values)).max("median")

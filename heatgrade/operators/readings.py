@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from heatgrade.functions import grading, load, stickers
 from heatgrade.functions.exact import Ratio
+from heatgrade.functions.formatting import format_fixed
 from heatgrade.functions.names import equipment_class, full_equipment_name
+from heatgrade.functions.numerals import numeral
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import attach
@@ -81,15 +83,30 @@ def with_inspector(rows: DataFrame, tables: Tables, how: str = "left") -> DataFr
     return rows.join(inspectors, "inspector_id", how)
 
 
-def findings(tables: Tables, steps: DataFrame | None = None) -> DataFrame:
+def findings(tables: Tables) -> DataFrame:
     """One row per finding, with the columns of its step, inspection, equipment, defect and type.
 
     A finding is a live step of a live inspection that points at a live defect, and whose defect
     type and equipment exist. Its equipment is the inspection's, even if the defect names other
-    equipment. `steps`, which may be a stream, stands in for the step table.
+    equipment.
     """
-    visits = _visits(tables["inspection"], all_equipment(tables))
-    return _findings(tables, tables["inspection_step"] if steps is None else steps, visits)
+    return findings_of(tables, tables["inspection"], tables["inspection_step"])
+
+
+def findings_of(tables: Tables, inspections: DataFrame, steps: DataFrame) -> DataFrame:
+    """The `findings` that the given rows of the inspection and step tables make up."""
+    return _findings(tables, steps, _visits(inspections, all_equipment(tables)))
+
+
+def findings_among(tables: Tables, steps: DataFrame) -> DataFrame:
+    """The `findings` among a batch of live steps that already carry their limits.
+
+    Every join starts from a stored table. Knowing its size, Spark looks a small batch up without
+    shuffling the other tables.
+    """
+    inspected = materialize(steps).join(live_inspections(tables["inspection"]), "inspection_id")
+    placed = materialize(inspected).join(_described(all_equipment(tables)), "equipment_id")
+    return materialize(placed).join(live_defects(tables["equipment_defect"]), "defect_id")
 
 
 def findings_in_period(
@@ -97,15 +114,19 @@ def findings_in_period(
     equipment: DataFrame,
     period: Period,
     rule: Callable[[Period, str], Column] = Period.whole_days,
+    of_defects: DataFrame | None = None,
 ) -> DataFrame:
     """The findings on the given equipment whose inspection began in the period, cut by `rule`.
 
-    The chosen visits are stored first, because Spark cannot foresee how few a request leaves.
-    Knowing their size, it joins those of one plant or day without shuffling the steps.
+    `of_defects` narrows them to its `defect_id` values. The chosen visits are stored first,
+    because Spark cannot foresee how few a request leaves. Knowing their size, it joins those of
+    one plant or day without shuffling the steps.
     """
     inspections = tables.around("inspection", period).where(rule(period, "started_at"))
-    visits = materialize(_visits(inspections, equipment))
-    return _findings(tables, tables.steps_inspected_around(period), visits)
+    steps = tables.steps_inspected_around(period)
+    if of_defects is not None:
+        steps = steps.join(of_defects, "defect_id", "left_semi")
+    return _findings(tables, steps, materialize(_visits(inspections, equipment)))
 
 
 def latest_per_defect(steps: DataFrame) -> DataFrame:
@@ -157,16 +178,12 @@ def graded_steps(tables: Tables) -> DataFrame:
 
 
 def with_rounded_excess(readings: DataFrame, places: int, *, halves_to_even: bool) -> DataFrame:
-    """Add `rounded_excess`: `t_over_max_excess` as a decimal, rounded from its exact value.
-
-    It is null only if the excess comes from a sticker number too long for a decimal.
-    """
+    """Add `rounded_excess`: `t_over_max_excess` rounded from its exact value, as a `numeral`."""
     margin = grading.camera_margin()
     stored = Ratio(F.col("_numerator"), F.col("_denominator"))
-    camera = stored.rounded(places, halves_to_even=halves_to_even)
-    sticker = (F.bround if halves_to_even else F.round)(stickers.exact_overshoot(), places)
-    too_long = stickers.reached_limit() & sticker.isNull()
-    excess = F.when(too_long, None).otherwise(F.greatest(camera, sticker, F.lit(0)))
+    camera = F.greatest(stored.rounded(places, halves_to_even=halves_to_even), F.lit(0))
+    sticker = stickers.exact_excess(places, halves_to_even=halves_to_even)
+    excess = F.greatest(numeral(format_fixed(camera, places)), numeral(sticker))
     return (
         readings.withColumns({"_numerator": margin.numerator, "_denominator": margin.denominator})
         .withColumn("rounded_excess", excess)
@@ -175,7 +192,11 @@ def with_rounded_excess(readings: DataFrame, places: int, *, halves_to_even: boo
 
 
 def _visits(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
-    described = equipment.select(
+    return live_inspections(inspections).join(_described(equipment), "equipment_id")
+
+
+def _described(equipment: DataFrame) -> DataFrame:
+    return equipment.select(
         "equipment_id",
         "plant_id",
         "plant_name",
@@ -185,7 +206,6 @@ def _visits(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
         full_equipment_name().alias("full_equipment_name"),
         equipment_class().alias("is_panel"),
     )
-    return live_inspections(inspections).join(described, "equipment_id")
 
 
 def _findings(tables: Tables, steps: DataFrame, visits: DataFrame) -> DataFrame:

@@ -12,9 +12,14 @@ from heatgrade.operators.equipment import live_control_points, live_point_total
 from heatgrade.operators.readings import live_inspections
 
 
+def stickers_of_row() -> Column:
+    """The stickers that a row of sticker work installed: 0 for other kinds, null if unknown."""
+    return F.when(is_installation(), F.col("count")).otherwise(0)
+
+
 def stickers_installed() -> Column:
-    """Aggregate `montage`. Other kinds of sticker work add 0, and unknown counts add nothing."""
-    return F.sum(F.when(is_installation(), F.col("count")).otherwise(0)).alias("montage")
+    """Aggregate `stickers_of_row` as `montage`."""
+    return F.sum(stickers_of_row()).alias("montage")
 
 
 def at_live_points(installations: DataFrame, equipment: DataFrame, *columns: str) -> DataFrame:

@@ -53,6 +53,22 @@ def check_type(name: str, value: Any, expected: Any) -> None:
     )
 
 
+def check_filled(**texts: str) -> None:
+    """Raise `ParameterError` if one of the named texts is blank."""
+    for name, text in texts.items():
+        if not text.strip():
+            raise ParameterError(f"parameter {name} is required")
+
+
+def required_parameters(function: Callable) -> list[str]:
+    """The keyword parameters of a job that have no default."""
+    return [
+        name
+        for name, parameter in inspect.signature(function).parameters.items()
+        if parameter.kind is parameter.KEYWORD_ONLY and parameter.default is parameter.empty
+    ]
+
+
 def job(function: Callable[P, R]) -> Callable[P, R]:
     """Mark an entry point: list it on the command line and check its keyword arguments."""
     annotations = get_type_hints(function)
@@ -63,6 +79,9 @@ def job(function: Callable[P, R]) -> Callable[P, R]:
             if name not in annotations:
                 raise ParameterError(f"{function.__name__} has no parameter {name}")
             check_type(name, value, annotations[name])
+        for name in required_parameters(function):
+            if name not in kwargs:
+                raise ParameterError(f"parameter {name} is required")
         return function(*args, **kwargs)
 
     checked.is_job = True

@@ -24,6 +24,12 @@ class Period:
         check_type("first_day", self.first_day, date)
         check_type("last_day", self.last_day, date)
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read `2026-02-01..2026-02-28`."""
+        first_day, last_day = map(date.fromisoformat, text.split(".."))
+        return cls(first_day, last_day)
+
     @property
     def start(self) -> Column:
         """00:00 on the first day."""

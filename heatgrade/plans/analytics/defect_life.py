@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import AS_OF, CAMPAIGN
 from heatgrade.functions.names import equipment_class
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.functions.times import SECONDS_PER_DAY, day_of, in_days, midnight, seconds_between
@@ -75,7 +74,7 @@ def recurring_defects(spark: SparkSession, data_dir: str, *, within_days: int =
 
 @job
 def open_defect_backlog(
-    spark: SparkSession, data_dir: str, *, period: Period = CAMPAIGN
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """The defects opened, closed and still open at each plant on every day of a period.
 
@@ -123,7 +122,7 @@ def repair_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def defect_survival(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+def defect_survival(spark: SparkSession, data_dir: str, *, as_of: date) -> DataFrame:
     """The share of each plant's defects still unrepaired after a number of full days.
 
     This is the Kaplan-Meier estimate: a defect that is open at 00:00 on `as_of` counts for as

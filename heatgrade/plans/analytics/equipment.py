@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import AS_OF
 from heatgrade.functions.predicates import (
     INSTALLATION,
     REPLACEMENT,
@@ -24,7 +23,6 @@ from heatgrade.operators.quantiles import exact_quantiles
 from heatgrade.operators.readings import live_inspections, live_steps
 from heatgrade.operators.work import at_live_points
 from heatgrade.parameters import job
-from heatgrade.sources.scratch import output_folder
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -50,7 +48,7 @@ def folder_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def overdue_equipment(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, max_days: int = 60
+    spark: SparkSession, data_dir: str, *, as_of: date, max_days: int = 60
 ) -> DataFrame:
     """Live devices with no completed inspection in the `max_days` before `as_of`."""
     tables = Tables(spark, data_dir)
@@ -97,7 +95,7 @@ def sticker_service_life(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_units_covered(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Estimate the number of different units read per plant and month, and over `ALL` months.
 
@@ -116,7 +114,7 @@ def approx_units_covered(
             F.hll_sketch_agg(F.xxhash64(*UNIT), SKETCH_BITS).alias("sketch"),
         )
     )
-    return units_from_sketches(store(sketches, output_folder(spark, output_dir), "unit_sketches"))
+    return units_from_sketches(store(sketches, output_dir, "unit_sketches"))
 
 
 def units_from_sketches(sketches: DataFrame) -> DataFrame:

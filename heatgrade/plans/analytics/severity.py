@@ -52,9 +52,7 @@ def repair_priorities(spark: SparkSession, data_dir: str, *, per_plant: int = 20
     still_open = findings(Tables(spark, data_dir)).where(F.col("defect_status") == DETECTED)
     urgent = with_grades(latest_per_defect(still_open)).where(is_severe() & filled("plant_id"))
     order = ["criticality_numeric", F.desc("rounded_excess"), "defect_id"]
-    rounded = with_rounded_excess(urgent, 3, halves_to_even=False).withColumn(
-        "rounded_excess", F.coalesce("rounded_excess", "t_over_max_excess")
-    )
+    rounded = with_rounded_excess(urgent, 3, halves_to_even=False)
     return top_rows(rounded, ["plant_id"], order, per_plant, "priority").select(
         "plant_id",
         "priority",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.predicates import filled, has_length, is_live
 from heatgrade.functions.times import day_of, in_hours, month_of, seconds_between
 from heatgrade.operators.equipment import all_equipment
@@ -20,7 +19,7 @@ from heatgrade.sources.tables import Tables
 
 @job
 def plant_work_calendar(
-    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """Shifts and hours for each live plant on every day, and how long it has gone without any."""
     tables = Tables(spark, data_dir)

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import TRAINING_CUTOFF
 from heatgrade.functions.grading import CRITICAL, EMERGENCY
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
@@ -14,7 +13,6 @@ from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
 from heatgrade.plans.models.features import on_grid, ramps, with_heat_shares
 from heatgrade.plans.models.metrics import area_under_roc, report_metrics
-from heatgrade.sources.scratch import output_folder
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -26,22 +24,21 @@ def attention_flag_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = TRAINING_CUTOFF,
-    output_dir: str | None = None,
+    cutoff: date,
+    output_dir: str,
 ) -> DataFrame:
     """Suggest the attention mark for readings from `cutoff` on, and for earlier ones without it.
 
     The model learns from the other readings and sees only temperatures, currents, stickers and
     limits. Writes `model`, `scores` and `metrics`, and returns the scores.
     """
-    folder = output_folder(spark, output_dir)
     steps = with_heat_shares(graded_steps(Tables(spark, data_dir)).where(filled("started_at")))
     is_example = (F.col("started_at") < midnight(cutoff)) & filled(LABEL)
-    classifier = Classifier(_features(), folder)
+    classifier = Classifier(_features(), output_dir)
     classifier.train(steps.where(is_example), LABEL)
     scores = classifier.score(steps.where(~is_example), "score").select("step_id", LABEL, "score")
-    scores = store(scores, folder, "scores")
-    report_metrics(area_under_roc(scores, LABEL, "score"), folder)
+    scores = store(scores, output_dir, "scores")
+    report_metrics(area_under_roc(scores, LABEL, "score"), output_dir)
     return scores
 
 

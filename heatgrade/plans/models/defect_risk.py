@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import TRAINING_CUTOFF
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import in_days, midnight, seconds_between
 from heatgrade.operators.defects import UNIT
@@ -15,7 +14,7 @@ from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
 from heatgrade.plans.models.features import SOUND_SHARE, on_grid, ramps, with_heat_shares
 from heatgrade.plans.models.metrics import area_under_roc, report_metrics
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -30,8 +29,8 @@ def next_visit_defect_risk(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = TRAINING_CUTOFF,
-    output_dir: str | None = None,
+    cutoff: date,
+    output_dir: str,
 ) -> DataFrame:
     """For each unit last seen sound before `cutoff`, the risk of a defect at its next reading.
 
@@ -39,14 +38,14 @@ def next_visit_defect_risk(
     which is null for a unit that was not read again. Writes `model`, `scores` and `metrics`, and
     returns the scores.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
     readings = materialize(_unit_readings(tables))
     is_past = F.col("started_at") < midnight(cutoff)
     past, record = readings.where(is_past), _unit_record()
 
     # Each past reading is an example: the unit's record just before it, and what it then showed.
     examples = with_preceding(past, UNIT, ORDER, **record).where("NOT last.has_defect")
-    classifier = Classifier(_features(), folder)
+    classifier = Classifier(_features(), output_dir)
     classifier.train(examples.withColumn("wait", _days_since_last("started_at")), "has_defect")
 
     at_cutoff = (
@@ -65,8 +64,8 @@ def next_visit_defect_risk(
         .join(outcomes, list(UNIT), "left")
         .selectExpr(*UNIT, "last.step_id AS last_step_id", "outcome", "risk")
     )
-    scores = store(scores, folder, "scores")
-    report_metrics(area_under_roc(scores, "outcome", "risk"), folder)
+    scores = store(scores, output_dir, "scores")
+    report_metrics(area_under_roc(scores, "outcome", "risk"), output_dir)
     return scores
 
 

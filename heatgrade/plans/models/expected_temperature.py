@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import TRAINING_CUTOFF
 from heatgrade.functions import load
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
@@ -17,7 +16,7 @@ from heatgrade.operators.quantiles import exact_quantiles
 from heatgrade.operators.readings import live_steps, with_limits
 from heatgrade.parameters import job
 from heatgrade.plans.models.metrics import report_metrics
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -30,28 +29,28 @@ def expected_temperature_model(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoff: date = TRAINING_CUTOFF,
-    output_dir: str | None = None,
+    cutoff: date,
+    output_dir: str,
 ) -> DataFrame:
     """Learn from the sound readings before `cutoff`, and show how far the later ones deviate.
 
     Writes the `model`, scores with the written copy, and writes `metrics`: its mean absolute
     error on the later sound readings, beside that of assuming the median rise for all.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
     usable = with_limits(live_steps(tables["inspection_step"]), tables).where(
         filled("t_observed", "t_environment") & load.has_plausible_load()
     )
     is_earlier = F.col("started_at") < midnight(cutoff)
     training = usable.where(is_earlier & F.isnull("defect_id"))
-    model = store(fit_rises(training, tables["defect_type"]), folder, "model")
+    model = store(fit_rises(training, tables["defect_type"]), output_dir, "model")
     scored = with_expected_temperature(usable.where(~is_earlier), model)
     errors = scored.where("defect_id IS NULL").agg(
         F.count("*").alias("readings"),
         F.avg(F.abs("residual")).alias("model_error"),
         F.avg(F.abs(load.rise() - F.col("median_rise"))).alias("baseline_error"),
     )
-    report_metrics(errors, folder)
+    report_metrics(errors, output_dir)
     return scored.selectExpr(
         "step_id", "defect_id IS NOT NULL AS has_defect", "t_observed", "expected_t", "residual"
     )

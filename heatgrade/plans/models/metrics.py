@@ -2,27 +2,25 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatgrade.operators.ordering import total, with_preceding
 from heatgrade.sources.sinks import store
 
-SCORE_PLACES = 4
-
 _log = logging.getLogger(__name__)
 
 
 def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     """One row: the labelled rows of each class, and the chance that a positive scores higher.
 
-    The area is null if a class is absent. Scores from 0 to 1 are counted in steps of 0.0001, so
-    the running total below is over at most 10,001 rows.
+    Equal scores count half, and the area is null if a class is absent.
     """
-    steps = scored.groupBy(F.floor(F.col(score) * 10**SCORE_PLACES).alias("step")).agg(
+    counted = scored.groupBy(score).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("beaten", beaten).selectExpr(
+    ranked = with_preceding(counted, [], [score], negatives_below=total("negatives"))
+    return ranked.withColumn("beaten", F.expr("negatives_below + negatives / 2")).selectExpr(
         "coalesce(sum(positives), 0) AS positives",
         "coalesce(sum(negatives), 0) AS negatives",
         "try_divide(try_divide(sum(positives * beaten), sum(positives)), sum(negatives))"

@@ -11,7 +11,7 @@ from heatgrade.operators.quantiles import exact_medians
 from heatgrade.operators.readings import inspected_steps
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
@@ -25,7 +25,7 @@ SEEDS = (1, 2, 3)
 
 @job
 def equipment_thermal_clusters(
-    spark: SparkSession, data_dir: str, *, clusters: int = 5, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, clusters: int = 5, output_dir: str
 ) -> DataFrame:
     """Sort equipment into profiles of rise, load and defect share, to set inspection intervals.
 
@@ -35,7 +35,7 @@ def equipment_thermal_clusters(
     centres = assigned.groupBy("cluster").agg(
         *(F.avg(trait).alias(trait) for trait in TRAITS), F.count("*").alias("size")
     )
-    store(centres, output_folder(spark, output_dir), "centres")
+    store(centres, output_dir, "centres")
     return assigned
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import CAMPAIGN
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.functions.times import midnight, month_of
 from heatgrade.operators.access import grants, plants_by_name
@@ -127,7 +126,7 @@ def image_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def period_rule_gaps(spark: SparkSession, data_dir: str, *, period: Period = CAMPAIGN) -> DataFrame:
+def period_rule_gaps(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """How many live inspections each period rule takes in, per plant and month of `period`.
 
     Reports cut a month differently (see `Period`), and this explains why their totals differ.

@@ -12,9 +12,9 @@ from heatgrade.operators.ordering import highest_as_of
 from heatgrade.operators.readings import graded_steps, live_inspections, with_limits
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import store
-from heatgrade.sources.tables import Tables
+from heatgrade.sources.tables import Tables, table_file
 
 # No contact or switch room is colder or hotter than this, in °C.
 LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE = -60, 400
@@ -22,14 +22,14 @@ LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE = -60, 400
 
 @job
 def reading_quarantine(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Set aside the live readings that cannot be graded soundly, with all their reasons.
 
     Writes those steps whole to `quarantine` and all other live steps to `clean`, and returns the
     ids and reasons of the former.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
     steps = tables["inspection_step"].where(is_live())
     checked = with_limits(steps, tables, "left")
     faults = _faults()
@@ -39,7 +39,7 @@ def reading_quarantine(
         "quarantine": checked.where(is_faulty).select(*steps.columns, reasons.alias("reasons")),
         "clean": checked.where(~is_faulty).select(*steps.columns),
     }
-    quarantine, _ = concurrently(spark, lambda name: store(parts[name], folder, name), parts)
+    quarantine, _ = concurrently(spark, lambda name: store(parts[name], output_dir, name), parts)
     return quarantine.selectExpr("id AS step_id", "inspection_id", "reasons")
 
 
@@ -68,7 +68,7 @@ def sticker_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def resubmitted_steps(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Find the readings that a device sent again under a new id, and remove them.
 
@@ -76,7 +76,7 @@ def resubmitted_steps(
     first to arrive is kept. Writes the list of the others to `resubmitted` and the step table
     without them to `inspection_step`, and returns the list.
     """
-    steps, folder = Tables(spark, data_dir)["inspection_step"], output_folder(spark, output_dir)
+    steps = Tables(spark, data_dir)["inspection_step"]
     content = [name for name in steps.columns if name not in ("id", "synced_at")]
     candidates = steps.where(is_live() & filled("inspection_id")).select(
         F.col("id").alias("step_id"),
@@ -96,9 +96,9 @@ def resubmitted_steps(
         .where("step_id != kept_step_id")
         .select("step_id", "kept_step_id", "content.inspection_id", "copies")
     )
-    surplus = store(surplus, folder, "resubmitted")
+    surplus = store(surplus, output_dir, "resubmitted")
     remaining = steps.join(surplus.selectExpr("step_id AS id"), "id", "left_anti")
-    store(remaining, folder, "inspection_step")
+    store(remaining, output_dir, table_file("inspection_step"))
     return surplus
 
 

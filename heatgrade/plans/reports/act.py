@@ -2,27 +2,29 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.names import flat_path
 from heatgrade.functions.predicates import filled, is_completed, is_installation, is_live
 from heatgrade.functions.times import month_of
 from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.equipment import all_equipment
+from heatgrade.operators.joins import union_all
 from heatgrade.operators.readings import live_inspections
-from heatgrade.operators.work import at_live_points, completed_with_readings, stickers_installed
-from heatgrade.parameters import ParameterError, Role, job
+from heatgrade.operators.work import at_live_points, stickers_of_row
+from heatgrade.parameters import Role, check_filled, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.publishing import Publisher
-from heatgrade.sources.sinks import FileFormat
+from heatgrade.plans.reports.publishing import FILED_UNDER, Publisher, Results, describe_request
+from heatgrade.sources.scratch import materialize
+from heatgrade.sources.sinks import FileFormat, path_key
 from heatgrade.sources.tables import Tables, read_act_wording
 
 # The services that an act can cover: both, sticker installation only, inspection only.
-BOTH_SERVICES, INSTALLATION_ONLY, INSPECTION_ONLY = "Все", "Монтаж", "Осмотр"
-SERVICE_TYPES = (BOTH_SERVICES, INSTALLATION_ONLY, INSPECTION_ONLY)
+ServiceType = Literal["Все", "Монтаж", "Осмотр"]
+SERVICE_TYPES = BOTH_SERVICES, INSTALLATION_ONLY, INSPECTION_ONLY = get_args(ServiceType)
 
 # The wording record for plants that have none of their own.
 DEFAULT_RECORD = "Default"
@@ -33,23 +35,87 @@ def service_act(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
-    output_dir: str | None = None,
+    period: Period,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The readings taken and the stickers installed per piece of equipment in a period.
 
     `inspection` counts the steps of completed inspections and `montage` the stickers. Null means
     no such work, and 0 means work that delivered nothing. Raises `AccessDenied` for a plant name
-    that is not open to the requester. Writes `data` per plant name and returns it.
+    that is not open to the requester. Writes `data` and the `request` per plant name and returns
+    `data`. `act_document` publishes these lines together with the act's wording.
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
-    results = {"data": partial(_act_lines, tables, scope, period)}
-    published = Publisher(spark, scope, output_dir, file_format).publish(results, plant="act")
-    return published["data"].drop("act")
+    publisher = Publisher(spark, scope, output_dir, file_format)
+    published = publisher.publish(act_results(tables, scope, period), describe_request(period))
+    return published["data"].drop(FILED_UNDER)
+
+
+def act_results(tables: Tables, scope: Scope, period: Period) -> Results:
+    """The named results of `service_act`."""
+    return {"data": partial(_act_lines, tables, scope, period)}
+
+
+@job
+def act_document(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requester: int | Role,
+    plant_names: Sequence[str] | None = None,
+    period: Period,
+    act_number: str,
+    protocol_number: str,
+    service_type: ServiceType,
+    wording_file: str | None = None,
+    output_dir: str,
+    file_format: FileFormat = "parquet",
+) -> DataFrame:
+    """Publish each plant's act for one service type as a whole, and return the cover sheets.
+
+    Writes the lines as `data`, the `cover` with wording and totals, the `signatories` and the
+    `request`. A rerun replaces only the act of the same number and service type. A plant without
+    work still has its act. Raises `AccessDenied` for a name that is not open to the requester.
+    """
+    check_filled(act_number=act_number, protocol_number=protocol_number)
+    tables = Tables(spark, data_dir)
+    scope = authorise(tables, requester, plant_names)
+    numbers = {"act_number": act_number, "protocol_number": protocol_number}
+    request = describe_request(period, service_type=service_type, **numbers)
+    issue = f"act={path_key(act_number)}/service={path_key(service_type)}"
+    publisher = Publisher(spark, scope, output_dir, file_format, issue)
+
+    acts = _with_records(scope.names(spark), _records(tables, wording_file), "left")
+    signatories = acts.select("plant_name", F.posexplode("signatories").alias("index", "signatory"))
+    results = {
+        **act_results(tables, scope, period),
+        "signatories": lambda: signatories.select("plant_name", *_signatory()),
+    }
+    totals = (
+        publisher.write(results)["data"]
+        .groupBy(F.col(FILED_UNDER).alias("plant_name"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("inspection").alias("total_inspection"),
+            F.sum("montage").alias("total_montage"),
+        )
+    )
+    covers = acts.withColumns(request).join(totals, "plant_name", "left").select(
+        "plant_name",
+        "service_type",
+        *numbers,
+        "period_start",
+        "period_end",
+        *_wording(),
+        F.coalesce("signatories.position", F.array()).alias("positions"),
+        F.coalesce("signatories.full_name", F.array()).alias("full_names"),
+        *(F.zeroifnull(name).alias(name) for name in totals.columns[1:]),
+    )
+    return publisher.publish({"cover": lambda: covers}, request)["cover"]
 
 
 @job
@@ -57,7 +123,7 @@ def act_signatories(
     spark: SparkSession,
     data_dir: str,
     *,
-    service_types: Sequence[str] = SERVICE_TYPES,
+    service_types: Sequence[ServiceType] = SERVICE_TYPES,
     wording_file: str | None = None,
 ) -> DataFrame:
     """The service wording and the signatories of each plant's act, per service type.
@@ -65,34 +131,13 @@ def act_signatories(
     A plant name without a record of its own takes the default record. The records come from the
     `plant_reference` table or from `wording_file`, a JSON array.
     """
-    unknown = sorted(set(service_types) - set(SERVICE_TYPES))
-    if unknown:
-        raise ParameterError(f"service types must be among {SERVICE_TYPES}, not {unknown}")
     tables = Tables(spark, data_dir)
-    records = read_act_wording(spark, wording_file) if wording_file else tables["plant_reference"]
-    records = records.withColumnRenamed("plant_name", "record_name")
     names = tables["plant"].where(filled("name")).selectExpr("name AS plant_name").distinct()
-    own_record = F.col("plant_name") == F.col("record_name")
-    service = F.col("service_type")
-    installation = F.when(service != INSPECTION_ONLY, F.col("montage"))
-    inspection = F.when(service != INSTALLATION_ONLY, F.col("inspection"))
     return (
-        names.join(records.select("record_name").distinct(), own_record, "left")
-        .withColumn("is_default", F.isnull("record_name"))
-        .fillna({"record_name": DEFAULT_RECORD})
-        .join(records, "record_name")
+        _with_records(names, _records(tables, wording_file), "inner")
         .withColumn("service_type", F.explode(F.lit(list(service_types)).cast("array<string>")))
         .select("*", F.posexplode_outer("signatories").alias("index", "signatory"))
-        .select(
-            "plant_name",
-            "service_type",
-            "is_default",
-            *(installation[name].alias(name) for name in ("montage_name", "montage_result")),
-            *(inspection[name].alias(name) for name in ("inspection_name", "inspection_result")),
-            (F.col("index") + 1).alias("signatory_no"),
-            "signatory.position",
-            "signatory.full_name",
-        )
+        .select("plant_name", "service_type", "is_default", *_wording(), *_signatory())
     )
 
 
@@ -140,27 +185,61 @@ def act_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _records(tables: Tables, wording_file: str | None) -> DataFrame:
+    return read_act_wording(tables.spark, wording_file) if wording_file else tables["plant_reference"]
+
+
+def _with_records(names: DataFrame, records: DataFrame, how: str) -> DataFrame:
+    """Join each `plant_name` to its own wording records or, as `is_default`, to the default ones."""
+    records = records.withColumnRenamed("plant_name", "record_name")
+    own_record = F.col("plant_name") == F.col("record_name")
+    return (
+        names.join(records.select("record_name").distinct(), own_record, "left")
+        .withColumn("is_default", F.isnull("record_name"))
+        .fillna({"record_name": DEFAULT_RECORD})
+        .join(records, "record_name", how)
+    )
+
+
+def _wording() -> list[Column]:
+    """The wording of a record; null for a service that the `service_type` leaves out."""
+    installation = F.when(F.col("service_type") != INSPECTION_ONLY, F.col("montage"))
+    inspection = F.when(F.col("service_type") != INSTALLATION_ONLY, F.col("inspection"))
+    return [
+        *(installation[name].alias(name) for name in ("montage_name", "montage_result")),
+        *(inspection[name].alias(name) for name in ("inspection_name", "inspection_result")),
+    ]
+
+
+def _signatory() -> list[Column | str]:
+    return [(F.col("index") + 1).alias("signatory_no"), "signatory.position", "signatory.full_name"]
+
+
 def _act_lines(tables: Tables, scope: Scope, period: Period) -> DataFrame:
     # An act is filed under the requested name but prints the name stored with the equipment.
-    equipment = scope.restrict(all_equipment(tables), name="act")
-    inspections, steps = tables.during("inspection", period), tables.steps_inspected_around(period)
-    readings = (
-        completed_with_readings(inspections, steps)
-        .groupBy("equipment_id")
-        .agg(F.sum("readings").alias("inspection"))
-    )
-    stickers = (
-        at_live_points(tables.during("sticker_installation", period), equipment, "equipment_id")
-        .groupBy("equipment_id")
-        .agg(stickers_installed())
+    equipment = scope.restrict(all_equipment(tables), name=FILED_UNDER)
+    completed = live_inspections(tables.during("inspection", period).where(is_completed()))
+    # Stored first, so that a small request counts its steps without shuffling those of other plants.
+    visits = materialize(completed.join(equipment, "equipment_id").select("inspection_id", "equipment_id"))
+    steps = tables.steps_inspected_around(period).where(is_live()).select("inspection_id")
+    installations = tables.during("sticker_installation", period)
+    work = union_all(
+        [
+            visits.withColumn("inspection", F.lit(0)),
+            steps.join(visits, "inspection_id").withColumn("inspection", F.lit(1)),
+            at_live_points(installations, equipment, "equipment_id").withColumn(
+                "montage", stickers_of_row()
+            ),
+        ]
     )
     return (
-        equipment.join(readings, "equipment_id", "left")
-        .join(stickers, "equipment_id", "left")
+        work.groupBy("equipment_id")
+        .agg(F.sum("inspection").alias("inspection"), F.sum("montage").alias("montage"))
         .where(filled("inspection") | filled("montage"))
+        .join(equipment, "equipment_id")
         .withColumn("equipment_path", flat_path())
-        .select("act", "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
-        .hint("rebalance", "act")
+        .select(FILED_UNDER, "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
+        .hint("rebalance", FILED_UNDER)
     )
 
 

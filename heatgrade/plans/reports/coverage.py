@@ -7,7 +7,6 @@ last day. The coverage by equipment takes live inspections on whole days.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.names import folder_label
 from heatgrade.functions.predicates import is_device, is_live
 from heatgrade.functions.times import day_of
@@ -23,7 +22,7 @@ TOTALS = ("total_point_count", "total_sticker_count")
 
 @job
 def inspection_dates(
-    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """The days on which each plant was inspected, numbered, for a protocol's header."""
     tables = Tables(spark, data_dir)
@@ -32,7 +31,7 @@ def inspection_dates(
 
 @job
 def coverage_by_visit(
-    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """Control points and stickers covered per folder, with a device counted at every visit."""
     tables = Tables(spark, data_dir)
@@ -41,7 +40,7 @@ def coverage_by_visit(
 
 @job
 def coverage_by_equipment(
-    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """Control points and stickers covered per folder, with each inspected device counted once."""
     tables = Tables(spark, data_dir)
@@ -90,5 +89,5 @@ def _sum_by_folder(devices: DataFrame) -> DataFrame:
         .groupBy("plant_name", *FOLDER)
         .agg(*(F.sum(total).alias(total) for total in TOTALS))
     )
-    numbered = number_rows(folders, ["plant_name"], FOLDER)
+    numbered = number_rows(folders, ["plant_name"], FOLDER, few_groups=True)
     return numbered.select("plant_name", "row_no", *FOLDER, *TOTALS)

@@ -15,7 +15,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.operators.access import Scope, authorise
 from heatgrade.parameters import ParameterError, Role, check_type, job
 from heatgrade.session import overridden
@@ -43,15 +42,24 @@ _BIND_AS_CONSTANTS = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "t
 _BINDING_ERRORS = ("UNBOUND_SQL_PARAMETER", "INVALID_QUERY_MIXED_QUERY_PARAMETERS")
 
 
+class ValueNotAllowed(ParameterError):
+    """A value is not among the choices of its parameter."""
+
+
 @dataclass(frozen=True)
 class Parameter:
-    """A declared parameter. `kind` is one of the values of `KINDS`, or any `list[...]`."""
+    """A declared parameter. `kind` is one of the values of `KINDS`, or any `list[...]`.
+
+    Its allowed values are the `choices`, or the rows of the one-column `choices_query`, which may
+    use the reserved and all other parameters.
+    """
 
     name: str
     kind: Any
     required: bool = False
     default: Any = None
     choices: Sequence[Any] | None = None
+    choices_query: str | None = None
 
     def resolve(self, given: Any) -> Any:
         """The checked value to bind: the given one, else the default, else null."""
@@ -62,7 +70,7 @@ class Parameter:
             value = self._from_iso(value)
         check_type(self.name, value, self.kind)
         if self.choices is not None and value not in self.choices:
-            raise ParameterError(f"parameter {self.name} must be one of {list(self.choices)}")
+            raise ValueNotAllowed(f"parameter {self.name} must be one of {list(self.choices)}")
         return float(value) if self.kind is float else value
 
     def _from_iso(self, text: str) -> date:
@@ -72,82 +80,85 @@ class Parameter:
             raise ParameterError(f"parameter {self.name}: {error}") from error
 
 
-@dataclass(frozen=True)
-class SqlReport:
-    """One query over the source tables, which it knows by their names, and its parameters."""
+def read_parameters(file: Path) -> list[Parameter]:
+    """Read a JSON list of objects with the fields of `Parameter`; `kind` is a key of `KINDS`."""
+    declared = json.loads(file.read_bytes()) if file.exists() else []
+    return [Parameter(**item | {"kind": KINDS[item["kind"]]}) for item in declared]
 
-    text: str
-    parameters: Sequence[Parameter] = ()
 
-    @classmethod
-    def from_file(cls, path: str) -> SqlReport:
-        """Read `report.sql`, and its parameters from `report.json` if that lies beside it.
+class Binding:
+    """The typed `values` of one request, under which any number of queries can run.
 
-        The JSON is a list of objects with the fields of `Parameter`; `kind` is a key of `KINDS`.
-        """
-        query, declarations = Path(path), Path(path).with_suffix(".json")
-        declared = json.loads(declarations.read_bytes()) if declarations.exists() else []
-        parameters = [Parameter(**item | {"kind": KINDS[item["kind"]]}) for item in declared]
-        return cls(query.read_text(encoding="utf-8"), parameters)
+    A value needs no declaration, and one that a query does not use is ignored.
+    """
 
-    def run(self, tables: Tables, scope: Scope, values: Mapping[str, Any]) -> DataFrame:
-        """Bind `values` and the reserved parameters, and return the query's rows.
+    def __init__(
+        self,
+        tables: Tables,
+        scope: Scope,
+        parameters: Sequence[Parameter],
+        given: Mapping[str, Any],
+    ):
+        self._tables = tables
+        self._parameters = {name: Parameter(name, ANY_KIND) for name in given}
+        self._parameters |= {parameter.name: parameter for parameter in parameters}
+        for name in RESERVED:
+            if name in self._parameters:
+                raise ParameterError(f"parameter {name} is reserved")
+        self.values = {name: p.resolve(given.get(name)) for name, p in self._parameters.items()}
+        self.values |= dict(zip(RESERVED, (scope.requester_id, list(scope.plants))))
 
-        A value needs no declaration, and one that the text does not use is ignored. The tables are
-        put in front of the text as a WITH clause, so it can only be a query and the session's own
-        views stay untouched.
+    def query(self, text: str) -> DataFrame:
+        """The rows of a query over the source tables, which it knows by their names.
+
+        The tables are put in front of the text as a WITH clause, so it can only be a query and
+        the session's own views stay untouched.
         """
-        arguments = {name: _literal(value) for name, value in self._resolve(scope, values).items()}
-        used = {name: tables[name] for name in SCHEMAS if name in self.text.lower()}
+        spark, tables = self._tables.spark, self._tables
+        arguments = {name: literal(value) for name, value in self.values.items()}
+        used = {name: tables[name] for name in SCHEMAS if name in text.lower()}
         used = used or {"plant": tables["plant"]}
         sources = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
-        query = self.text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
         try:
-            with overridden(tables.spark, _BIND_AS_CONSTANTS):
-                return tables.spark.sql(f"WITH {sources} (\n{query}\n)", arguments, **used)
+            with overridden(spark, _BIND_AS_CONSTANTS):
+                return spark.sql(f"WITH {sources} (\n{query}\n)", arguments, **used)
         except AnalysisException as error:
             if _is_about_parameters(error):
                 raise ParameterError(f"use only :name parameters with a value: {error}") from error
             raise
 
-    def _resolve(self, scope: Scope, values: Mapping[str, Any]) -> dict[str, Any]:
-        parameters = {name: Parameter(name, ANY_KIND) for name in values}
-        parameters |= {parameter.name: parameter for parameter in self.parameters}
-        for name in RESERVED:
-            if name in parameters:
-                raise ParameterError(f"parameter {name} is reserved")
-        resolved = {name: item.resolve(values.get(name)) for name, item in parameters.items()}
-        return resolved | dict(zip(RESERVED, (scope.requester_id, list(scope.plants))))
+    def allowed_values(self, name: str) -> DataFrame:
+        """The rows of a parameter's `choices_query`, as the column `value`."""
+        choices = self.query(self._parameters[name].choices_query)
+        if len(choices.columns) != 1:
+            raise ParameterError(f"the choices of parameter {name} must be a single column")
+        return choices.toDF("value")
+
+    def check_choices(self) -> None:
+        """Raise `ValueNotAllowed` for a value, or item of a list, that its query does not offer."""
+        for name, parameter in self._parameters.items():
+            value = self.values[name]
+            if parameter.choices_query is None or value is None:
+                continue
+            items = set(value) if isinstance(value, (list, tuple)) else {value}
+            offered = self.allowed_values(name).where(F.col("value").isin(*map(literal, items)))
+            if items and offered.distinct().count() < len(items):
+                raise ValueNotAllowed(f"parameter {name} cannot be {value!r}")
 
 
-INSPECTIONS_BY_STATUS = SqlReport(
-    """
-    SELECT e.plant_id, i.status,
-           count(*) AS inspections,
-           count(DISTINCT i.equipment_id) AS equipment_count,
-           max(i.started_at) AS last_started_at
-    FROM inspection i JOIN equipment e ON e.id = i.equipment_id
-    WHERE NOT i.is_deleted
-      AND i.started_at::date BETWEEN :period_start AND :period_end
-      AND (i.status IS NULL OR i.status IS DISTINCT FROM :excluded_status)
-      AND array_contains(:plant_ids, e.plant_id)
-    GROUP BY e.plant_id, i.status
-    """,
-    (
-        Parameter("period_start", date, required=True),
-        Parameter("period_end", date, required=True),
-        Parameter("excluded_status", str),
-        Parameter("act_number", str),
-    ),
-)
-
-# The excluded status looks like SQL to show that a value is only ever compared as text.
-EXAMPLE_VALUES = {
-    "period_start": REPORT_PERIOD.first_day,
-    "period_end": REPORT_PERIOD.last_day,
-    "excluded_status": "x' OR '1'='1",
-    "act_number": "1",
-}
+@dataclass(frozen=True)
+class SqlReport:
+    """One query and its parameters."""
+
+    text: str
+    parameters: Sequence[Parameter] = ()
+
+    @classmethod
+    def from_file(cls, path: str) -> SqlReport:
+        """Read `report.sql`, and its parameters from `report.json` if that lies beside it."""
+        query = Path(path)
+        return cls(query.read_text(encoding="utf-8"), read_parameters(query.with_suffix(".json")))
 
 
 @job
@@ -155,27 +166,29 @@ def custom_sql_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    report: SqlReport | str = INSPECTIONS_BY_STATUS,
+    report: SqlReport | str,
     values: Mapping[str, Any] | None = None,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run a user's own SQL report; by default one that counts inspections per plant and status.
+    """Run a user's own SQL report with the given parameter values.
 
     The query gets `:current_inspector_id` and `:plant_ids` from the request. It sees all rows of
     the tables, so keeping to `:plant_ids` is up to its author.
     """
     if isinstance(report, str):
         report = SqlReport(report)
-    if values is None:
-        values = EXAMPLE_VALUES if report is INSPECTIONS_BY_STATUS else {}
     tables = Tables(spark, data_dir)
-    return report.run(tables, authorise(tables, requester, plant_names), values)
+    scope = authorise(tables, requester, plant_names)
+    binding = Binding(tables, scope, report.parameters, values or {})
+    binding.check_choices()
+    return binding.query(report.text)
 
 
-def _literal(value: Any) -> Column:
+def literal(value: Any) -> Column:
+    """A parameter's value as a constant."""
     if isinstance(value, (list, tuple)):
-        return F.array(*map(_literal, value))
+        return F.array(*map(literal, value))
     if isinstance(value, datetime):
         # The tables hold wall-clock times, and `lit` would tie the value to a time zone.
         return F.expr(f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat()}'")

@@ -6,19 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.load import rise
 from heatgrade.functions.names import unit_or_placeholder
-from heatgrade.operators.access import authorise
+from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.defects import UNIT, duplicated_defects
 from heatgrade.operators.equipment import selected_equipment
-from heatgrade.operators.images import with_image_keys
+from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.ordering import number_rows
 from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.history import EQUIPMENT_ORDER
-from heatgrade.plans.reports.publishing import Publisher
+from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
@@ -64,33 +63,40 @@ def duplicates_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     facility: str = ALL,
     folder: str = ALL,
-    output_dir: str | None = None,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The findings of a period whose open defect was registered more than once.
 
     Duplicates are judged over all time, so one of a pair may appear alone. The period includes
     its closing midnight. Raises `AccessDenied` for a plant name that is not open to the
-    requester. Writes `data` per plant name and returns it.
+    requester. Writes `data` and the `request` per plant name and returns `data`.
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
+    request = describe_request(period, facility=facility, folder=folder)
+    results = duplicates_results(tables, scope, period, facility, folder)
+    return Publisher(spark, scope, output_dir, file_format).publish(results, request)["data"]
+
+
+def duplicates_results(
+    tables: Tables, scope: Scope, period: Period, facility: str = ALL, folder: str = ALL
+) -> Results:
+    """The named results of `duplicates_report`."""
     equipment = selected_equipment(tables, scope, facility, folder)
-    results = {"data": partial(_numbered_rows, tables, equipment, period)}
-    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
+    return {"data": partial(_numbered_rows, tables, equipment, period)}
 
 
 def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
     duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
-    in_period = findings_in_period(tables, equipment, period, Period.through_next_midnight)
-    listed = in_period.join(duplicates, "defect_id", "left_semi")
+    listed = findings_in_period(tables, equipment, period, Period.through_next_midnight, duplicates)
     rows = (
-        with_image_keys(with_inspector(listed, tables), tables["inspection_image"])
+        with_inspector(listed, tables)
         .withColumns(
             {
                 "unit_name": unit_or_placeholder(),
@@ -99,7 +105,8 @@ def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> Data
                 "inspection_date": F.col("inspected_at"),
             }
         )
-        .select("plant_name", *COLUMNS)
+        .select("plant_name", *(name for name in COLUMNS if name not in IMAGE_ARRAYS), "image_ids")
     )
-    numbered = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER)
-    return numbered.select("plant_name", "row_no", *COLUMNS)
+    numbered = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER, few_groups=True)
+    pictured = numbered.join(image_keys(numbered, tables["inspection_image"]), "step_id", "left")
+    return pictured.select("plant_name", "row_no", *COLUMNS)

@@ -10,7 +10,7 @@ from heatgrade.operators.joins import union_all
 from heatgrade.operators.readings import findings
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FORMAT_OPTIONS, FileFormat, store_by_plant
 from heatgrade.sources.tables import Tables
 
@@ -31,7 +31,7 @@ def report_export(
     data_dir: str,
     *,
     formats: Sequence[FileFormat] = tuple(FORMAT_OPTIONS),
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Write all findings as Parquet, JSON and CSV, one folder per format, split by plant.
 
@@ -39,13 +39,13 @@ def report_export(
     """
     if not formats:
         raise ParameterError("name at least one format")
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
     listed = findings(tables).select(*COLUMNS, "image_ids")
     pictured = with_image_keys(listed, tables["inspection_image"]).drop("visual_image_ids")
     rows = materialize(pictured.hint("rebalance", "plant_id"))
 
     def export(file_format: FileFormat) -> DataFrame:
-        stored = store_by_plant(rows, folder, file_format, "plant_id", file_format)
+        stored = store_by_plant(rows, output_dir, file_format, "plant_id", file_format)
         return stored.select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(concurrently(spark, export, dict.fromkeys(formats)))

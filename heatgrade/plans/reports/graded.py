@@ -6,17 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.grading import is_severe
-from heatgrade.operators.access import authorise
+from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.equipment import selected_equipment
-from heatgrade.operators.images import with_image_keys
+from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.ordering import number_rows
 from heatgrade.operators.readings import findings_in_period, with_grades, with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_visit
-from heatgrade.plans.reports.publishing import Publisher
+from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
@@ -74,28 +73,36 @@ def graded_protocol(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     include_developing: bool = False,
-    output_dir: str | None = None,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """For each plant, the defects that need repair, worst first, with images and inspector.
 
     Covers `plant_names`, or every name open to the requester, and raises `AccessDenied` for a
-    name that is not. Writes `data`, `inspection_dates` and `inspection_summary` per plant name
-    and returns `data`.
+    name that is not. Writes `data`, `inspection_dates`, `inspection_summary` and the `request` per
+    plant name and returns `data`.
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
+    request = describe_request(period, include_developing=include_developing)
+    results = graded_results(tables, scope, period, include_developing)
+    return Publisher(spark, scope, output_dir, file_format).publish(results, request)["data"]
+
+
+def graded_results(
+    tables: Tables, scope: Scope, period: Period, include_developing: bool = False
+) -> Results:
+    """The named results of `graded_protocol`."""
     equipment = selected_equipment(tables, scope)
-    results = {
+    return {
         "data": partial(_numbered_rows, tables, equipment, period, include_developing),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), equipment),
         "inspection_summary": partial(summary_by_visit, tables, equipment, period),
     }
-    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
 
 
 def protocol_findings(
@@ -112,6 +119,8 @@ def _numbered_rows(
     tables: Tables, equipment: DataFrame, period: Period, include_developing: bool
 ) -> DataFrame:
     listed = protocol_findings(tables, equipment, period, include_developing)
-    rows = with_image_keys(with_inspector(listed, tables), tables["inspection_image"])
-    numbered = number_rows(rows.select("plant_name", *COLUMNS), ["plant_name"], SEVERITY_ORDER)
-    return numbered.select("plant_name", "row_no", *COLUMNS)
+    shown = [name for name in COLUMNS if name not in IMAGE_ARRAYS]
+    rows = with_inspector(listed, tables).select("plant_name", *shown, "image_ids")
+    numbered = number_rows(rows, ["plant_name"], SEVERITY_ORDER, few_groups=True)
+    pictured = numbered.join(image_keys(numbered, tables["inspection_image"]), "step_id", "left")
+    return pictured.select("plant_name", "row_no", *COLUMNS)

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.arrays import sort_key
 from heatgrade.functions.formatting import format_date
 from heatgrade.operators.access import authorise
 from heatgrade.operators.equipment import selected_equipment
+from heatgrade.operators.ordering import number_rows
 from heatgrade.operators.readings import with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
@@ -25,9 +25,9 @@ def protocol_header(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     include_developing: bool = False,
 ) -> DataFrame:
     """The header of each plant's graded protocol: equipment types, inspectors, totals and dates.
@@ -78,8 +78,8 @@ def protocol_header(
 def _summarise_findings(listed: DataFrame) -> DataFrame:
     """Per plant, the counts of findings and both lists of values in order of first appearance.
 
-    Values that differ only in case are one, in their first spelling. The first appearance is the
-    smallest sort key, so the findings are read once and need be neither sorted nor numbered.
+    Values that differ only in case are one, in their first spelling. Their first appearances are
+    numbered, so that a plant's lists are gathered from a number and a value each.
     """
     appearances = (
         listed.unpivot(
@@ -98,10 +98,11 @@ def _summarise_findings(listed: DataFrame) -> DataFrame:
     is_type = F.col("source") == "equipment_type_name"
     is_name = ~is_type & (F.col("first.value") != "")
     types, names = (
-        F.sort_array(F.collect_list(F.when(wanted, F.col("first"))))["value"]
+        F.sort_array(F.collect_list(F.when(wanted, F.struct("row_no", "first.value"))))["value"]
         for wanted in (is_type, is_name)
     )
-    return appearances.groupBy("plant_name").agg(
+    numbered = number_rows(appearances, ["plant_name"], ["first"], few_groups=True)
+    return numbered.groupBy("plant_name").agg(
         types.alias("equipment_types"),
         F.array_join(names, LIST_SEPARATOR).alias("inspectors"),
         F.sum(F.when(is_type, F.col("findings"))).alias("findings"),

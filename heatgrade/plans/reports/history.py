@@ -7,19 +7,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import HISTORY_SINCE, REPORT_DAY, REPORT_PERIOD
+from heatgrade.functions.load import load_factor, rise
+from heatgrade.functions.stickers import first_number, sticker_excess
 from heatgrade.operators.access import Scope, authorise
 from heatgrade.operators.equipment import all_equipment, selected_equipment
-from heatgrade.operators.history import HISTORY_ARRAYS, history_entries, pack_history
-from heatgrade.operators.images import image_keys
+from heatgrade.operators.history import HISTORY_ARRAYS, HISTORY_SINCE, history_entries, pack_history
+from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.readings import findings_in_period, with_grades, with_inspector
+from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, with_crew
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_equipment
-from heatgrade.plans.reports.publishing import Publisher, Results
+from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
 from heatgrade.sources.schemas import MEASURE
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat
@@ -71,26 +72,28 @@ def history_protocol(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     facility: str = ALL,
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
-    output_dir: str | None = None,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """All findings of a period, with the defect's status, the crew and the earlier readings.
 
     A finding appears once for each shift that its inspector was leading at the time, or once
     without a crew; findings of unknown inspectors are left out. Raises `AccessDenied` for a
-    plant name that is not open to the requester. Writes `data`, `inspection_dates` and
-    `inspection_summary` per plant name and returns `data`.
+    plant name that is not open to the requester. Writes `data`, `inspection_dates`,
+    `inspection_summary` and the `request` per plant name and returns `data`.
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
-    results = _results(tables, scope, period, facility, folder, history_since)
-    return Publisher(spark, scope, output_dir, file_format).publish(results)["data"]
+    choices = {"facility": facility, "folder": folder, "history_since": history_since}
+    results = history_results(tables, scope, period, **choices)
+    publisher = Publisher(spark, scope, output_dir, file_format)
+    return publisher.publish(results, describe_request(period, **choices))["data"]
 
 
 @job
@@ -98,13 +101,13 @@ def express_protocol(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    day: date = REPORT_DAY,
+    day: date,
     facility: str = ALL,
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
-    output_dir: str | None = None,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The history protocol of a single day.
@@ -114,14 +117,10 @@ def express_protocol(
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     period = Period(day, day)
-    # The usual rule for the dates stops at 00:00 on the last day, which here is the only one.
-    visits, whole_plants = tables.during("inspection", period), selected_equipment(tables, scope)
-    results = {
-        **_results(tables, scope, period, facility, folder, history_since),
-        "inspection_dates": partial(dates_inspected, visits, whole_plants),
-    }
-    publisher = Publisher(spark, scope, output_dir, file_format)
-    return publisher.publish(results, issue=f"day={day}")["data"]
+    choices = {"facility": facility, "folder": folder, "history_since": history_since}
+    results = express_results(tables, scope, period, **choices)
+    publisher = Publisher(spark, scope, output_dir, file_format, issue=f"day={day}")
+    return publisher.publish(results, describe_request(period, **choices))["data"]
 
 
 @job
@@ -130,7 +129,7 @@ def equipment_history(
     data_dir: str,
     *,
     since: date = HISTORY_SINCE,
-    before: date = REPORT_PERIOD.first_day,
+    before: date,
 ) -> DataFrame:
     """Each piece of equipment's earlier defect readings, newest first, as parallel arrays."""
     return pack_history(equipment_history_entries(spark, data_dir, since=since, before=before))
@@ -142,17 +141,22 @@ def equipment_history_entries(
     data_dir: str,
     *,
     since: date = HISTORY_SINCE,
-    before: date = REPORT_PERIOD.first_day,
+    before: date,
 ) -> DataFrame:
     """The equipment history with one row per reading, for histories too long for one row."""
     tables = Tables(spark, data_dir)
     return history_entries(tables, all_equipment(tables), since, before)
 
 
-def _results(
-    tables: Tables, scope: Scope, period: Period, facility: str, folder: str, history_since: date
+def history_results(
+    tables: Tables,
+    scope: Scope,
+    period: Period,
+    facility: str = ALL,
+    folder: str = ALL,
+    history_since: date = HISTORY_SINCE,
 ) -> Results:
-    """Facility and folder narrow the findings; the dates and the summary cover whole plants."""
+    """The named results of `history_protocol`. Only `data` is narrowed by facility and folder."""
     whole_plants = selected_equipment(tables, scope)
     narrowed = selected_equipment(tables, scope, facility, folder)
     return {
@@ -162,41 +166,55 @@ def _results(
     }
 
 
+def express_results(tables: Tables, scope: Scope, period: Period, **choices: str | date) -> Results:
+    """The named results of `express_protocol`, with the choices of `history_results`."""
+    # The usual rule for the dates stops at 00:00 on the last day, which here is the only one.
+    visits, whole_plants = tables.during("inspection", period), selected_equipment(tables, scope)
+    return {
+        **history_results(tables, scope, period, **choices),
+        "inspection_dates": partial(dates_inspected, visits, whole_plants),
+    }
+
+
 def _numbered_rows(
     tables: Tables, scope: Scope, equipment: DataFrame, period: Period, history_since: date
 ) -> DataFrame:
-    in_period = findings_in_period(tables, equipment, period)
+    """Rows are numbered without their arrays, and the histories, which repeat, are joined last."""
+    arrays = {*IMAGE_ARRAYS, *CREW_ARRAYS, *HISTORY_ARRAYS}
+    plain = ["plant_name", *(name for name in COLUMNS if name not in {*arrays, "work_log_id"})]
+    links = ["equipment_id", "facility_id", "inspector_id", "inspected_at", "image_ids"]
+    in_period = with_inspector(findings_in_period(tables, equipment, period), tables, "inner")
     # Stored once, so that images, crews and histories are gathered only for what is listed.
-    listed = materialize(with_inspector(in_period, tables, "inner"))
+    listed = materialize(in_period.withColumns(_shown_values()).select(*plain, *links))
+
+    shifts = as_shifts(tables.around("work_log", Period(date.min, period.last_day))).where(
+        (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
+    )
+    matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")
+    rows = listed.select(*plain, "equipment_id").join(matches, "step_id", "left")
     inspected = listed.select("equipment_id", "facility_id").distinct()
     history = pack_history(history_entries(tables, inspected, history_since, period.first_day))
-    rows = (
-        with_grades(listed)
+    return (
+        number_rows(rows, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"], few_groups=True)
         .join(image_keys(listed, tables["inspection_image"]), "step_id", "left")
-        .join(_crews_on_shift(listed, tables, period), "step_id", "left")
-        .join(scope.restrict(history).drop("plant_id"), ["equipment_id", "plant_name"], "left")
-        .withColumns(
-            {
-                "t_environment": _zero_shown_as_one("t_environment"),
-                "t_similar_unit": _zero_shown_as_one("t_similar_unit"),
-                "started_at": F.col("inspected_at"),
-                "full_name_major": F.col("full_name"),
-                "position_major": F.col("position"),
-            }
-        )
-        .select("plant_name", *COLUMNS)
+        .transform(attach, with_crew(shifts.select("work_log_id"), tables), ["work_log_id"])
+        .transform(attach, scope.restrict(history).drop("plant_id"), ["equipment_id", "plant_name"])
+        .select("plant_name", "row_no", *COLUMNS)
     )
-    numbered = number_rows(rows, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"])
-    return numbered.select("plant_name", "row_no", *COLUMNS)
 
 
-def _crews_on_shift(listed: DataFrame, tables: Tables, period: Period) -> DataFrame:
-    """One row per finding and shift during which its inspection began, with that shift's crew."""
-    overlaps = (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
-    shifts = as_shifts(tables["work_log"]).where(overlaps)
-    crews = with_crew(shifts.select("work_log_id"), tables)
-    matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")
-    return attach(matches, crews, ["work_log_id"])
+def _shown_values() -> dict[str, Column]:
+    return {
+        "load_factor": load_factor(),
+        "t_observed_excess": rise(),
+        "t_sticker_min": first_number(),
+        "t_sticker_excess": sticker_excess(),
+        "t_environment": _zero_shown_as_one("t_environment"),
+        "t_similar_unit": _zero_shown_as_one("t_similar_unit"),
+        "started_at": F.col("inspected_at"),
+        "full_name_major": F.col("full_name"),
+        "position_major": F.col("position"),
+    }
 
 
 def _zero_shown_as_one(temperature: str) -> Column:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions import load
 from heatgrade.functions.formatting import format_fixed
 from heatgrade.functions.grading import CRITICAL
@@ -28,9 +27,9 @@ def printed_protocol(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     include_developing: bool = False,
 ) -> DataFrame:
     """The body of each plant's graded protocol as it is printed, one row per finding.
@@ -107,9 +106,9 @@ def grade_trace(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
+    period: Period,
     include_developing: bool = False,
 ) -> DataFrame:
     """Eighteen named values per row of the graded protocol, to check its grade by eye.
@@ -140,7 +139,7 @@ def _section() -> Column:
 
 def _numbered_in_sections(rows: DataFrame, protocol: Sequence[str]) -> DataFrame:
     """Add `row_no` and `starts_section` within each protocol."""
-    numbered = number_rows(rows, protocol, SEVERITY_ORDER)
+    numbered = number_rows(rows, protocol, SEVERITY_ORDER, few_groups=True)
     return mark_first_rows(numbered, [*protocol, "section"], "starts_section")
 
 
@@ -203,9 +202,7 @@ def _traced_numbers() -> dict[str, Column]:
         "load_factor": format_fixed(load.exact_load_factor().rounded(4), 4),
         "t_observed_excess_50": format_fixed(load.rise_at_half_load().rounded(2), 2),
         "t_observed_excess_100": format_fixed(load.rise_at_full_load().rounded(2), 2),
-        "t_over_max_excess": F.coalesce(
-            format_fixed(F.col("rounded_excess"), 2), F.format_string("%.2f", "t_over_max_excess")
-        ),
+        "t_over_max_excess": F.col("rounded_excess.text"),
     }
 
 

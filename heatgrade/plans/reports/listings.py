@@ -72,7 +72,7 @@ def inspector_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def staff(tables: Tables) -> DataFrame:
     """The rows of `inspector_list`."""
     inspectors = tables["inspector"].where(is_live()).select("id", "full_name", "position")
-    return number_rows(inspectors, [], ["full_name", "id"])
+    return number_rows(inspectors, [], ["full_name", "id"], few_groups=True)
 
 
 def _chosen(rows: DataFrame, **choices: str | int | None) -> DataFrame:

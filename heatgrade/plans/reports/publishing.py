@@ -1,24 +1,67 @@
-"""Writing the named results that make up a report."""
+"""Writing the named results that make up a report, with the request that they answer."""
 
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.operators.access import Scope
+from heatgrade.period import Period
 from heatgrade.session import concurrently
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.scratch import cleaning_up, output_folder
+from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import (
     PLANT_FOLDER,
     FileFormat,
-    folder_key,
+    path_key,
     store,
     store_by_plant,
     with_plant_folder,
 )
 
 Results = Mapping[str, Callable[[], DataFrame]]
+Request = dict[str, Column]
+
+# The name of the result that holds the request.
+REQUEST = "request"
+
+# A result is filed by its `plant_name`, unless it has this column.
+FILED_UNDER = "filed_under"
+
+
+def describe_request(period: Period, **choices: Any) -> Request:
+    """The columns that record a request: its period, its other choices, and when it was made."""
+    values = {"period_start": period.first_day, "period_end": period.last_day, **choices}
+    return stamped({name: F.lit(value) for name, value in values.items()})
+
+
+def stamped(request: Request) -> Request:
+    """Add the present moment as `generated_at`."""
+    return request | {"generated_at": F.lit(datetime.now(UTC))}
+
+
+def filed_by(rows: DataFrame) -> str:
+    """The column that says under which plant name the rows of a result belong."""
+    return FILED_UNDER if FILED_UNDER in rows.columns else "plant_name"
+
+
+def publish_whole(
+    spark: SparkSession,
+    results: Results,
+    request: Request,
+    output_dir: str,
+    file_format: FileFormat,
+) -> dict[str, DataFrame]:
+    """Write a report that is not split by plant as `<output_dir>/<result>`; see `Publisher`."""
+    results = {**results, REQUEST: lambda: spark.sql("SELECT 1").select().withColumns(request)}
+
+    def write(name: str) -> DataFrame:
+        return store(results[name](), output_dir, name, file_format=file_format)
+
+    with cleaning_up():
+        return dict(zip(results, concurrently(spark, write, results)))
 
 
 class Publisher:
@@ -29,48 +72,52 @@ class Publisher:
     """
 
     def __init__(
-        self, spark: SparkSession, scope: Scope, output_dir: str | None, file_format: FileFormat
+        self,
+        spark: SparkSession,
+        scope: Scope,
+        output_dir: str,
+        file_format: FileFormat,
+        issue: str | None = None,
     ):
         self._spark = spark
         self._scope = scope
-        self._folder = output_folder(spark, output_dir)
+        self._folder = output_dir
         self._format = file_format
+        self._issue = issue
 
-    def publish(
-        self, results: Results, *, issue: str | None = None, plant: str = "plant_name"
-    ) -> dict[str, DataFrame]:
+    def publish(self, results: Results, request: Request) -> dict[str, DataFrame]:
+        """`write` the results, and beside them the request and its requester for every plant."""
+        request = {"requester_id": F.lit(self._scope.requester_id).cast("long"), **request}
+        recorded = self._scope.names(self._spark).withColumns(request)
+        return self.write({**results, REQUEST: lambda: recorded})
+
+    def write(self, results: Results) -> dict[str, DataFrame]:
         """Build and write all results side by side, and return them as stored."""
 
-        def write(name: str) -> DataFrame:
-            rows, target = results[name](), f"{name}/{issue}" if issue else name
+        def write_one(name: str) -> DataFrame:
+            rows, target = results[name](), f"{name}/{self._issue}" if self._issue else name
             if Location(self._spark, f"{self._folder}/{target}").exists():
-                return self._replace_own_plants(with_plant_folder(rows, plant), target)
-            return store_by_plant(rows, self._folder, target, plant, self._format)
+                return self._replace_own_plants(materialize(rows), target)
+            return store_by_plant(rows, self._folder, target, filed_by(rows), self._format)
 
         with cleaning_up():
-            return dict(zip(results, concurrently(self._spark, write, results)))
+            return dict(zip(results, concurrently(self._spark, write_one, results)))
 
     def _replace_own_plants(self, rows: DataFrame, target: str) -> DataFrame:
         """Spark replaces only the folders it has rows for, so the others are emptied one by one."""
-        names = F.lit(list(self._scope.plants.values())).cast("array<string>")
-        in_scope = self._spark.range(1).select(F.explode(names).alias("name"))
-        own_keys = _plant_keys(in_scope.withColumn(PLANT_FOLDER, folder_key("name")))
-        for key in sorted(own_keys - _plant_keys(rows)):
-            outdated = f"{target}/{PLANT_FOLDER}={key}"
+        own_names = set(self._scope.plants.values())
+        with_rows = {name for (name,) in rows.select(filed_by(rows)).distinct().collect()}
+        for name in sorted(own_names - with_rows):
+            outdated = f"{target}/{PLANT_FOLDER}={path_key(name)}"
             if Location(self._spark, f"{self._folder}/{outdated}").exists():
-                no_rows = rows.drop(PLANT_FOLDER).limit(0)
-                store(no_rows, self._folder, outdated, file_format=self._format)
+                store(rows.limit(0), self._folder, outdated, file_format=self._format)
         stored = store(
-            rows,
+            with_plant_folder(rows, filed_by(rows)),
             self._folder,
             target,
             file_format=self._format,
             partition_by=[PLANT_FOLDER],
             keep_other_partitions=True,
         )
-        return stored.where(F.col(PLANT_FOLDER).isin(own_keys)).drop(PLANT_FOLDER)
-
-
-def _plant_keys(rows: DataFrame) -> set[str]:
-    """At most one for each plant name of a scope."""
-    return {key for (key,) in rows.select(PLANT_FOLDER).distinct().collect()}
+        is_own = F.col(PLANT_FOLDER).isin([path_key(name) for name in own_names])
+        return stored.where(is_own).drop(PLANT_FOLDER)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatgrade.defaults import REPORT_FACILITY, REPORT_FOLDER, REPORT_PERIOD
 from heatgrade.operators.access import visible_scope
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import image_keys
@@ -17,7 +16,7 @@ from heatgrade.operators.readings import (
     load_rise_columns,
     with_inspector,
 )
-from heatgrade.parameters import Role, job
+from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.sources.tables import Tables
 
@@ -47,11 +46,11 @@ def scoped_findings(
     spark: SparkSession,
     data_dir: str,
     *,
-    requester: int | Role = Role.SUPERVISOR,
+    requester: int | Role,
     plant_names: Sequence[str] | None = None,
-    period: Period = REPORT_PERIOD,
-    facility: str = REPORT_FACILITY,
-    folder: str = REPORT_FOLDER,
+    period: Period,
+    facility: str = ALL,
+    folder: str = ALL,
 ) -> DataFrame:
     """The findings of a period in one facility and folder, at the plants a requester may see.
 

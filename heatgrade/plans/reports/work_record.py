@@ -1,9 +1,10 @@
 """The work record: who worked where, with whom, how long and with what output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import REPORT_PERIOD
 from heatgrade.functions.arrays import collect_in_order
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import day_of, in_hours
@@ -21,9 +22,9 @@ from heatgrade.operators.work import daily_inspections, daily_stickers
 from heatgrade.parameters import job
 from heatgrade.period import Period
 from heatgrade.plans.reports.listings import staff
-from heatgrade.session import concurrently
-from heatgrade.sources.scratch import materialize, output_folder
-from heatgrade.sources.sinks import FileFormat, store
+from heatgrade.plans.reports.publishing import Results, describe_request, publish_whole
+from heatgrade.sources.scratch import materialize
+from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
 SHIFT_COLUMNS = (
@@ -43,31 +44,33 @@ def work_control(
     spark: SparkSession,
     data_dir: str,
     *,
-    period: Period = REPORT_PERIOD,
-    output_dir: str | None = None,
+    period: Period,
+    output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The work record of all plants: one row per day, with one array element per shift.
 
-    No grant is checked. Writes `data` and `inspectors` and returns `data`. A day's row grows with
-    the fleet; `work_control_by_shift` has the same values with one row per shift.
+    No grant is checked. Writes `data`, `shifts`, `inspectors` and the `request`, and returns
+    `data`. A day's row grows with the fleet, so a large fleet should read `shifts`, which has the
+    same values with one row per shift, or run `work_control_by_shift` alone.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
-    results = {
-        "data": lambda: _pack_by_day(_recorded_shifts(tables, period)),
-        "inspectors": lambda: staff(tables),
-    }
+    results = work_results(Tables(spark, data_dir), period)
+    return publish_whole(spark, results, describe_request(period), output_dir, file_format)["data"]
 
-    def publish(name: str) -> DataFrame:
-        return store(results[name](), folder, name, file_format=file_format)
 
-    data, _ = concurrently(spark, publish, results)
-    return data
+def work_results(tables: Tables, period: Period) -> Results:
+    """The named results of `work_control`."""
+    shifts = materialize(_recorded_shifts(tables, period))
+    return {
+        "data": partial(_pack_by_day, shifts),
+        "shifts": lambda: shifts,
+        "inspectors": partial(staff, tables),
+    }
 
 
 @job
 def work_control_by_shift(
-    spark: SparkSession, data_dir: str, *, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, *, period: Period
 ) -> DataFrame:
     """The work record with one row per shift, for fleets whose day does not fit in one row.
 

@@ -1,4 +1,7 @@
-"""Corrections to the defect register and the equipment tree. They never touch the source."""
+"""Corrections to the defect register and the equipment tree. They never touch the source.
+
+A corrected table is stored under its name in a folder of source tables, so it can take that place.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +13,14 @@ from heatgrade.operators.readings import inspected_steps, latest_per_defect
 from heatgrade.parameters import job
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import store
-from heatgrade.sources.tables import Tables
+from heatgrade.sources.tables import Tables, table_file
 
 
 @job
 def defect_register_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Bring a stored copy of the defect register into line with the latest field readings.
 
@@ -27,7 +30,7 @@ def defect_register_merge(
     the merged register with the action that this run took.
     """
     tables = Tables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/register"
+    path = f"{output_dir}/register"
     register = KeyedTable(spark, path, SCHEMAS["equipment_defect"], ["id"])
     register.commit(0, tables["equipment_defect"])
     evidence = latest_per_defect(inspected_steps(tables).where(filled("is_resolved")))
@@ -39,7 +42,7 @@ def defect_register_merge(
 
 @job
 def duplicate_defect_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Keep the first open defect of each unit, retire the others and move their readings to it.
 
@@ -47,15 +50,16 @@ def duplicate_defect_merge(
     `equipment_defect` and `inspection_step`. All three follow from the source alone, so a restart
     ends in the same state. Returns every duplicate with its number of steps before and after.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, output_dir)
+    tables = Tables(spark, data_dir)
     defects, steps = tables["equipment_defect"], tables["inspection_step"]
     members = materialize(
         duplicated_defects(defects)
         .selectExpr("defect_id", "first_defect_id AS survivor_id")
         .withColumn("is_deleted", F.col("defect_id") != F.col("survivor_id"))
     )
-    retired = store(members.where("is_deleted").drop("is_deleted"), folder, "retired_defects")
-    store(_mark_deleted(defects, retired.select("defect_id")), folder, "equipment_defect")
+    retired = store(members.where("is_deleted").drop("is_deleted"), output_dir, "retired_defects")
+    register = _mark_deleted(defects, retired.select("defect_id"))
+    store(register, output_dir, table_file("equipment_defect"))
     # Most steps have no defect. They skip the join, where they would all share one key.
     repointed = (
         steps.where(filled("defect_id"))
@@ -64,7 +68,7 @@ def duplicate_defect_merge(
         .drop("survivor_id")
     )
     all_steps = steps.where("defect_id IS NULL").unionByName(repointed)
-    corrected = store(all_steps, folder, "inspection_step")
+    corrected = store(all_steps, output_dir, table_file("inspection_step"))
     return (
         members.join(_steps_per_defect(steps, "steps_before"), "defect_id", "left")
         .join(_steps_per_defect(corrected, "steps_after"), "defect_id", "left")
@@ -74,7 +78,7 @@ def duplicate_defect_merge(
 
 @job
 def deletion_cascade(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Find the equipment that is still live under a deleted `PLANT`, `FACILITY` or `FOLDER`.
 
@@ -100,7 +104,7 @@ def deletion_cascade(
         live.select("equipment_id", F.coalesce(*causes).alias("cause")).where(filled("cause"))
     )
     corrected = _mark_deleted(tables["equipment"], affected.select("equipment_id"))
-    store(corrected, output_folder(spark, output_dir), "equipment")
+    store(corrected, output_dir, table_file("equipment"))
     return with_open_defects(affected, tables["equipment_defect"])
 
 

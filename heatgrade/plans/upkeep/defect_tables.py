@@ -3,27 +3,29 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.defaults import UPLOAD_CUTOFFS
 from heatgrade.functions.grading import GRADE_NAMES
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
+from heatgrade.operators.joins import attach, union_all
 from heatgrade.operators.ordering import lowest, with_preceding
 from heatgrade.operators.readings import graded_findings
-from heatgrade.parameters import job
+from heatgrade.parameters import ParameterError, job
 from heatgrade.sources.keyed_table import KeyedTable
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
+# `arrived_at` is when the shown finding arrived, and `taken_through` when the defect's last one did.
 LATEST_FINDING_SCHEMA = """
     defect_id string, step_id string, started_at timestamp_ntz, criticality string,
-    t_over_max_excess double, batch_no int, findings bigint"""
+    t_over_max_excess double, batch_no int, findings bigint,
+    arrived_at timestamp_ntz, taken_through timestamp_ntz"""
 
 # What is kept of a finding. The first two columns decide which one is the latest.
-_FINDING = ("started_at", "step_id", "criticality", "t_over_max_excess", "batch_no")
+_FINDING = ("started_at", "step_id", "criticality", "t_over_max_excess", "batch_no", "arrived_at")
 
 
 @job
@@ -31,53 +33,79 @@ def latest_finding_upsert(
     spark: SparkSession,
     data_dir: str,
     *,
-    cutoffs: Sequence[date] = UPLOAD_CUTOFFS,
+    cutoffs: Sequence[date],
     through_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `latest_findings`, each defect's latest graded finding, current batch by batch.
 
     A finding arrives once both its step and its inspection have, and `cutoffs` divide the
     arrivals into batches numbered from 1. The table catches up once per cut-off, as it would on a
-    schedule, up to `through_batch` or to the end. Returns the table as stored.
+    schedule, up to `through_batch` or to the end, and is returned as stored.
+
+    The table records how far it has really taken the arrivals, so no batch is ever sealed and a
+    later run takes in what has come since. Cut-offs that would renumber a stored row are refused.
     """
-    path = f"{output_folder(spark, output_dir)}/latest_findings"
-    table = KeyedTable(spark, path, LATEST_FINDING_SCHEMA, ["defect_id"])
-    arrived_at = F.greatest("synced_at", "inspection_synced_at")
-    batch_no = sum(((arrived_at >= midnight(day)).cast("int") for day in cutoffs), F.lit(1))
-    arrivals = materialize(
-        graded_findings(Tables(spark, data_dir))
-        .withColumn("batch_no", batch_no)
-        .where(filled("started_at") & (F.col("batch_no") >= table.next_batch()))
-        .select("defect_id", *_FINDING),
-        partition_by="batch_no",
-    )
-    last_batch = len(cutoffs) + 1 if through_batch is None else through_batch
-    for due_batch in range(1, last_batch + 1):
-        _catch_up(table, arrivals, due_batch)
-    return table.read()
+    table = KeyedTable(spark, f"{output_dir}/latest_findings", LATEST_FINDING_SCHEMA, ["defect_id"])
 
+    def batch_of(time: Column) -> Column:
+        return sum(((time >= midnight(day)).cast("int") for day in set(cutoffs)), F.lit(1))
 
-def _catch_up(table: KeyedTable, arrivals: DataFrame, due_batch: int) -> None:
-    """Resume from what the table has recorded. Its last batch is replayed, to no effect."""
-    for batch_no in range(table.last_batch() or 1, due_batch + 1):
-        upsert_findings(table, batch_no, arrivals.where(F.col("batch_no") == batch_no))
+    arrived_at = F.col("arrived_at")
+    mark, resumed_batch, renumbered = (
+        table.read()
+        .agg(
+            F.max("taken_through").cast("string"),
+            F.coalesce(batch_of(F.max("taken_through")), F.lit(1)),
+            F.count_if(batch_of(arrived_at) != F.col("batch_no")),
+        )
+        .first()
+    )
+    if renumbered:
+        raise ParameterError(f"these cutoffs would move {renumbered} stored rows to other batches")
+
+    is_recent = F.lit(True) if mark is None else arrived_at >= F.lit(mark).cast("timestamp_ntz")
+    last_batch = len(set(cutoffs)) + 1 if through_batch is None else through_batch
+    with cleaning_up():
+        arrivals = materialize(
+            graded_findings(Tables(spark, data_dir))
+            .withColumn("arrived_at", F.greatest("synced_at", "inspection_synced_at"))
+            .withColumn("batch_no", batch_of(arrived_at))
+            .where(filled("started_at") & is_recent)
+            .select("defect_id", *_FINDING),
+            partition_by="batch_no",
+        )
+        for due_batch in range(resumed_batch, last_batch + 1):
+            # The batch before is offered again, in case it has grown; what was taken has no effect.
+            upsert_findings(table, arrivals.where(F.col("batch_no").isin(due_batch - 1, due_batch)))
+    return table.read().drop("arrived_at", "taken_through")
 
 
-def upsert_findings(table: KeyedTable, batch_no: int, arrivals: DataFrame) -> None:
-    """Merge one batch into the table, rewriting only the defects that it touches."""
+def upsert_findings(table: KeyedTable, arrivals: DataFrame) -> None:
+    """Merge the findings that arrived after their defect's last one, rewriting only those defects."""
+    stored = materialize(table.read_matching(arrivals))
+    unseen = (
+        attach(arrivals, stored.select("defect_id", "taken_through"), ["defect_id"])
+        .where("taken_through IS NULL OR arrived_at > taken_through")
+        .withColumns({"findings": F.lit(1), "taken_through": F.col("arrived_at"), "is_new": F.lit(True)})
+    )
     merged = (
-        arrivals.withColumn("findings", F.lit(1))
-        .unionByName(table.read_matching(arrivals))
+        union_all([unseen, stored])
         .groupBy("defect_id")
-        .agg(F.max(F.struct(*_FINDING)).alias("latest"), F.sum("findings").alias("findings"))
+        .agg(
+            F.max(F.struct(*_FINDING)).alias("latest"),
+            F.sum("findings").alias("findings"),
+            F.max("taken_through").alias("taken_through"),
+            F.bool_or("is_new").alias("is_changed"),
+        )
+        .where("is_changed")
     )
-    table.commit(batch_no, merged.select("defect_id", "latest.*", "findings"))
+    table.commit(table.next_batch(), merged.select("*", "latest.*"))
 
 
 @job
 def defect_grade_periods(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Store and return `grade_periods`: the spans of time in which each defect held one grade.
 
@@ -104,4 +132,4 @@ def defect_grade_periods(
         .select("defect_id", "valid_from", "valid_to", "grade", "observations")
         .withColumn("is_current", F.isnull("valid_to"))
     )
-    return store(periods, output_folder(spark, output_dir), "grade_periods")
+    return store(periods, output_dir, "grade_periods")

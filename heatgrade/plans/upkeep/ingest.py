@@ -10,9 +10,9 @@ from heatgrade.operators.joins import union_all
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.relational import RELATIONS, nest_relations, read_database
+from heatgrade.sources.relational import nest_relations, read_database, read_export
 from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import empty_table, store
 from heatgrade.sources.tables import Tables, read_act_wording, table_file, table_path
 from heatgrade.sources.validation import check_ids, conform
@@ -20,7 +20,7 @@ from heatgrade.sources.validation import check_ids, conform
 
 @job
 def source_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str
 ) -> DataFrame:
     """Check all source tables, copy them to `output_dir`, and account for every stored row.
 
@@ -39,49 +39,42 @@ def database_ingest(
     *,
     wording_file: str | None = None,
     connections: int = 8,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
-    """As `source_ingest`, from the normalised database and the JSON file of act wording.
+    """As `source_ingest`, from the seventeen relations of the normalised database.
 
-    `data_dir` is a folder with a Parquet dump of each relation, or the database's JDBC URL. Each
-    large relation is then fetched once, through that many `connections`.
+    `data_dir` is a folder with an export of the database, or its JDBC URL; each large relation is
+    then fetched once, through that many `connections`. The database does not record when rows
+    arrived, so they are taken to have arrived as they happened: a load can be repeated, and makes
+    no work late. The act wording comes from `wording_file`, or else from the folder's
+    `plant_reference` table if it has one.
     """
+    wording = empty_table(spark, SCHEMAS["plant_reference"])
     if data_dir.startswith("jdbc:"):
         remote = read_database(spark, data_dir, connections)
         relations = {name: materialize(rows) for name, rows in remote.items()}
     else:
         _refuse_to_overwrite(spark, data_dir, output_dir)
-        relations = _read_as_delivered(spark, data_dir, RELATIONS)
+        relations = read_export(spark, data_dir)
+        if Location(spark, table_path(data_dir, "plant_reference")).exists():
+            wording = Tables(spark, data_dir)["plant_reference"]
     if wording_file:
         wording = read_act_wording(spark, wording_file)
-    else:
-        wording = empty_table(spark, SCHEMAS["plant_reference"])
-    return ingest_relations(spark, relations, wording, output_dir)
-
-
-def ingest_relations(
-    spark: SparkSession,
-    relations: Mapping[str, DataFrame],
-    wording: DataFrame,
-    output_dir: str | None,
-) -> DataFrame:
-    """Fold the database's relations into the source tables, and ingest those."""
     return ingest(spark, nest_relations(relations, wording), output_dir)
 
 
 def ingest(
-    spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str | None
+    spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str
 ) -> DataFrame:
     """As `source_ingest`, for tables from any source."""
-    folder = output_folder(spark, output_dir)
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})
-    concurrently(spark, lambda name: _write(checked, name, folder), checked)
-    stored = Tables(spark, folder)
+    concurrently(spark, lambda name: _write(checked, name, output_dir), checked)
+    stored = Tables(spark, output_dir)
     return union_all(_account_for(stored[name], name) for name in SCHEMAS)
 
 
-def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """The copy has the same file names as the delivery, and would wipe it before reading it."""
     if output_dir and Location(spark, output_dir).uri() == Location(spark, data_dir).uri():
         raise ParameterError("output_dir must not be the folder of the delivered tables")

@@ -17,11 +17,12 @@ from heatgrade.functions.grading import counts_by_grade
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import union_all
-from heatgrade.operators.readings import GRADE_COLUMNS, graded_findings
+from heatgrade.operators.readings import GRADE_COLUMNS, findings_of, with_grades
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
 from heatgrade.sources.keyed_table import KeyedTable
-from heatgrade.sources.scratch import materialize, output_folder
+from heatgrade.sources.schemas import INSPECTION_MONTH
+from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import store_by_plant
 from heatgrade.sources.tables import Tables
 
@@ -51,7 +52,7 @@ def monthly_protocol_run(
     *,
     months_per_instalment: int = 3,
     max_instalments: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Publish all graded findings per month and plant, and return the manifest of the outputs.
 
@@ -60,22 +61,30 @@ def monthly_protocol_run(
     """
     if months_per_instalment < 1:
         raise ParameterError("months_per_instalment must be at least 1")
-    folder = output_folder(spark, output_dir)
-    findings = materialize(
-        graded_findings(Tables(spark, data_dir))
-        .where(filled("plant_id", "inspected_at"))
+    manifest = KeyedTable(spark, f"{output_dir}/manifest", MANIFEST_SCHEMA, ["plant_id", "month"])
+    with cleaning_up():
+        findings = _findings_outside(Tables(spark, data_dir), _months_in(manifest.read()))
+        months = _months_in(findings)
+        for _ in range(len(months) if max_instalments is None else max_instalments):
+            pending = sorted(months - _months_in(manifest.read()))
+            if not pending:
+                break
+            _publish(findings, pending[:months_per_instalment], output_dir, manifest)
+    return manifest.read()
+
+
+def _findings_outside(tables: Tables, finished: set[date]) -> DataFrame:
+    """The graded findings of all other months. On an ingested copy, finished ones are not read."""
+    unfinished = ~month_of("started_at").isin(*finished)
+    inspections = tables.outside("inspection", finished).where(filled("started_at") & unfinished)
+    steps = tables.outside("inspection_step", finished, INSPECTION_MONTH)
+    return materialize(
+        with_grades(findings_of(tables, inspections, steps))
+        .where(filled("plant_id"))
         .select(*FINDING_COLUMNS, *GRADE_COLUMNS, month_of("inspected_at").alias("month"))
         .hint("rebalance", "month", "plant_id"),
         partition_by="month",
     )
-    months = _months_in(findings)
-    manifest = KeyedTable(spark, f"{folder}/manifest", MANIFEST_SCHEMA, ["plant_id", "month"])
-    for _ in range(len(months) if max_instalments is None else max_instalments):
-        pending = sorted(months - _months_in(manifest.read()))
-        if not pending:
-            break
-        _publish(findings, pending[:months_per_instalment], folder, manifest)
-    return manifest.read()
 
 
 def _months_in(rows: DataFrame) -> set[date]:

@@ -7,7 +7,8 @@ class Location:
     """A file or folder, named by a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -39,3 +40,13 @@ class Location:
     def delete(self) -> None:
         """Remove the folder and all that it holds."""
         self._files.delete(self._path, True)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give the folder a name that is not taken yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.uri()} to {target.uri()}")
+
+    def copy_to(self, target: "Location") -> None:
+        """Copy the folder to a name that is not taken yet."""
+        settings = self._files.getConf()
+        self._hadoop.FileUtil.copy(self._files, self._path, target._files, target._path, False, settings)

@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from heatgrade.operators.joins import attach
 from heatgrade.sources.filesystem import Location
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARKER = "_COMMITTED"
 
+_written_by_this_process: set[str] = set()
+
 
 class KeyedTable:
     """One row per key, kept as a Parquet snapshot plus the batches of changes since.
@@ -20,7 +23,10 @@ class KeyedTable:
     A batch writes only the rows it changes, into a folder of its own, and counts once its marker
     file exists. Readers therefore never see half a batch, and a batch that is offered again is
     recognised. Every `snapshot_every` batches the whole table is written, which bounds the work
-    of a read; folders older than the newest snapshot are not needed any more.
+    of a read.
+
+    What lies before the last two snapshots is `superseded`. A new snapshot removes those of these
+    folders that this process wrote itself; those of earlier runs are left to their owner.
     """
 
     def __init__(
@@ -66,6 +72,11 @@ class KeyedTable:
         on = list(on or self._keys)
         return attach(self.read(), rows.select(*on).distinct(), on, "left_semi")
 
+    def add(self, batch_no: int, amounts: DataFrame) -> None:
+        """Add `amounts`, which has the table's columns, to the stored numbers of its keys."""
+        amounts = materialize(self._summed(amounts))
+        self.commit(batch_no, self._summed(amounts.unionByName(self.read_matching(amounts))))
+
     def commit(self, batch_no: int, upserts: DataFrame, removals: DataFrame | None = None) -> None:
         """Insert or replace `upserts` and delete the keys of `removals`, unless already done.
 
@@ -84,6 +95,25 @@ class KeyedTable:
         folder = f"{self._path}/{batch_no:012d}-{kind}"
         rows.write.parquet(folder, mode="overwrite")
         Location(self._spark, f"{folder}/{_MARKER}").touch()
+        _written_by_this_process.add(folder)
+        if kind == _SNAPSHOT:
+            for outdated in _written_by_this_process.intersection(self.superseded()):
+                _written_by_this_process.remove(outdated)
+                Location(self._spark, outdated).delete()
+
+    def superseded(self) -> list[str]:
+        """The folders that nobody needs. Readers may still be on the snapshot before the last."""
+        names = Location(self._spark, self._path).children()
+        snapshots = [name for name in names if name.endswith(_SNAPSHOT) and self._is_finished(name)]
+        oldest_needed = min(snapshots[-2:], default="")
+        return [f"{self._path}/{name}" for name in names if name < oldest_needed]
+
+    def _is_finished(self, name: str) -> bool:
+        return Location(self._spark, f"{self._path}/{name}/{_MARKER}").exists()
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        numbers = [name for name in self._schema.names if name not in self._keys]
+        return rows.groupBy(*self._keys).agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in numbers))
 
     def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
         untouched = attach(rows, changes.select(*self._keys), self._keys, "left_anti")
@@ -99,7 +129,7 @@ class KeyedTable:
         """The newest finished snapshot and the finished changes after it, oldest first."""
         folders = []
         for name in reversed(Location(self._spark, self._path).children()):
-            if Location(self._spark, f"{self._path}/{name}/{_MARKER}").exists():
+            if self._is_finished(name):
                 folders.append(name)
                 if name.endswith(_SNAPSHOT):
                     break

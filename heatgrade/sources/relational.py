@@ -6,13 +6,20 @@ Stored as lists in their owner's row, they save the jobs a join each.
 
 import uuid
 from collections.abc import Mapping
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heatgrade.functions.times import midnight
+from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.tables import table_path
+
+# When a row without any time is taken to have arrived.
+_UNDATED_ARRIVAL = date(1970, 1, 1)
 
 # Every relation of the database, with the UUID column by which the large ones are read in parts.
 RELATIONS = {
@@ -48,6 +55,25 @@ LISTS = {
 }
 
 
+def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Readers of all relations in a folder of Parquet tables.
+
+    Tables named `dump_*` hold several relations, each as the non-null values of a struct column
+    `db_<relation>`. A relation that none of them holds is a table of its own.
+    """
+    bundles = [name for name in Location(spark, folder).children() if name.startswith("dump_")]
+    bundled = {
+        column.removeprefix("db_"): rows.where(F.isnotnull(column)).select(f"{column}.*")
+        for rows in (spark.read.parquet(f"{folder}/{name}") for name in bundles)
+        for column in rows.columns
+        if column.startswith("db_")
+    }
+    return {
+        name: bundled[name] if name in bundled else spark.read.parquet(table_path(folder, name))
+        for name in RELATIONS
+    }
+
+
 def read_database(spark: SparkSession, url: str, connections: int) -> dict[str, DataFrame]:
     """Readers of all relations over JDBC, the large ones split over `connections` tasks.
 
@@ -73,7 +99,7 @@ def uuid_ranges(column: str, parts: int) -> list[str]:
 def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> dict[str, DataFrame]:
     """The twelve source tables, from the relations and the records of `plant_reference`.
 
-    Rows that do not say when they reached the server get the time of this load as `synced_at`.
+    List items whose owner is null or unknown belong to no row, and no job could reach them.
     """
     stickers = relations["sticker_type"].selectExpr("id AS sticker_type_id", "name AS sticker_name")
     sites = relations["equipment"].select("id", "facility_id")
@@ -89,12 +115,30 @@ def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> di
         items = F.sort_array(F.collect_list(F.expr(item))).alias(column)
         owned = relations[relation].dropna(subset=owner).groupBy(owner).agg(items)
         tables[table] = tables[table].join(owned.withColumnRenamed(owner, "id"), "id", "left")
+    tables |= _with_arrival_times(tables)
     return {name: _as_declared(tables[name], schema) for name, schema in SCHEMAS.items()}
 
 
+def _with_arrival_times(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Where a table lacks `synced_at`, set it to the time by which its rows are billed.
+
+    For a step that is the start of its inspection, even if it was read after a month's end.
+    """
+    starts = tables["inspection"].selectExpr("id AS inspection_id", "started_at AS inspected_at")
+    steps = tables["inspection_step"].join(starts, "inspection_id", "left")
+    billed_by = {
+        "inspection": (tables["inspection"], ["started_at"]),
+        "inspection_step": (steps, ["inspected_at", "started_at"]),
+        "sticker_installation": (tables["sticker_installation"], ["installed_at"]),
+    }
+    return {
+        name: rows.withColumn("synced_at", F.coalesce(*times, midnight(_UNDATED_ARRIVAL)))
+        for name, (rows, times) in billed_by.items()
+        if "synced_at" not in rows.columns
+    }
+
+
 def _as_declared(rows: DataFrame, schema: str) -> DataFrame:
     """Cast the database's own types. A missing column is left for the ingest check to name."""
-    if "synced_at" not in rows.columns:
-        rows = rows.withColumn("synced_at", F.localtimestamp())
     fields = [field for field in StructType.fromDDL(schema) if field.name in rows.columns]
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))

@@ -35,11 +35,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its tables: `output_dir`, or a temporary folder without one."""
-    return output_dir or new_folder(spark, "output")
-
-
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a temporary table and return a reader of that table.
 

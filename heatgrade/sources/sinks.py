@@ -3,6 +3,8 @@
 A result always goes into a subfolder named after it, and a rerun replaces that subfolder alone.
 """
 
+import hashlib
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Literal
@@ -36,8 +38,10 @@ FORMAT_OPTIONS = {
 PLANT_FOLDER = "plant"
 
 # The Russian alphabet and one Latin letter for each, only to keep folder names recognisable.
-_CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
-_LATIN = "abvgdeezzijklmnoprstufhccssyyyeua"
+_CYRILLIC = "абвгдеёжзийклмнопрстуфхцчшщъыьэюяАБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"
+_LATIN = "abvgdeezzijklmnoprstufhccssyyyeuaABVGDEEZZIJKLMNOPRSTUFHCCSSYYYEUA"
+_UNSAFE = "[^A-Za-z0-9]+"
+_LABEL_LENGTH, _DIGEST_LENGTH = 40, 16
 
 
 def folder_key(name: str | Column) -> Column:
@@ -46,12 +50,19 @@ def folder_key(name: str | Column) -> Column:
     Raw names would not do. They hold slashes, differ only in case, outgrow what a file system
     allows, and Spark stores empty text and null in the same folder.
     """
-    latin = F.translate(name, _CYRILLIC + _CYRILLIC.upper(), _LATIN + _LATIN.upper())
-    label = F.substring(F.regexp_replace(latin, "[^A-Za-z0-9]+", "-"), 1, 40)
-    digest = F.substring(F.sha2(name, 256), 1, 16)
+    latin = F.translate(name, _CYRILLIC, _LATIN)
+    label = F.substring(F.regexp_replace(latin, _UNSAFE, "-"), 1, _LABEL_LENGTH)
+    digest = F.substring(F.sha2(name, 256), 1, _DIGEST_LENGTH)
     return F.coalesce(F.concat(label, F.lit("_"), digest), F.lit("unknown"))
 
 
+def path_key(name: str) -> str:
+    """The `folder_key` of a text that is known beforehand."""
+    latin = name.translate(str.maketrans(_CYRILLIC, _LATIN))
+    label = re.sub(_UNSAFE, "-", latin)[:_LABEL_LENGTH]
+    return f"{label}_{hashlib.sha256(name.encode()).hexdigest()[:_DIGEST_LENGTH]}"
+
+
 def store(
     rows: DataFrame,
     output_dir: str,

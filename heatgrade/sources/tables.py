@@ -1,5 +1,8 @@
 """Readers of the source tables."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +52,13 @@ class Tables:
         """At least the steps of the inspections `around` a period, whatever their own times."""
         return self.around("inspection_step", period, INSPECTION_MONTH)
 
+    def outside(self, name: str, months: Collection[date], month: str = EVENT_MONTH) -> DataFrame:
+        """An event table without the folders of the given months; whole if it is not split."""
+        rows = self._open(name)
+        if month in rows.columns:
+            rows = rows.where(F.isnull(month) | ~F.col(month).isin(*months))
+        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
+
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows of an event table that happened on the period's days."""
         return self.around(name, period).where(period.whole_days(EVENT_TIMES[name]))

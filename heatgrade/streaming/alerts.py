@@ -5,14 +5,22 @@ the tables that are only looked up from `data_dir`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from heatgrade.functions.grading import is_severe
+from heatgrade.functions.predicates import filled
 from heatgrade.operators.defects import UNIT, duplicated_units
-from heatgrade.operators.readings import findings, with_grades
+from heatgrade.operators.readings import findings_among, live_steps, with_grades, with_limits
 from heatgrade.parameters import job
 from heatgrade.sources.tables import Tables
 from heatgrade.streaming.runner import StreamOutput, read_uploads
 
+ALERT_SCHEMA = """
+    step_id string, plant_id string, full_equipment_name string, unit_name string,
+    criticality string, t_over_max_excess double, synced_at timestamp_ntz"""
+
+_OF_THE_STEP = ("step_id", "unit_name", "criticality", "t_over_max_excess", "synced_at")
+
 
 @job
 def stream_severe_alerts(
@@ -21,21 +29,21 @@ def stream_severe_alerts(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Grade uploaded readings, and append one row to `alerts` per critical or emergency finding."""
     steps = read_uploads(spark, inbox_dir or data_dir, "inspection_step", files_per_batch)
-    severe = with_grades(findings(Tables(spark, data_dir), steps=steps)).where(is_severe())
-    alerts = severe.select(
-        "step_id",
-        "plant_id",
-        "full_equipment_name",
-        "unit_name",
-        "criticality",
-        "t_over_max_excess",
-        "synced_at",
-    )
-    return StreamOutput(spark, output_dir).append(alerts, "alerts")
+    output = StreamOutput(spark, output_dir)
+
+    def raise_alerts(batch: DataFrame, batch_no: int) -> None:
+        tables = Tables(batch.sparkSession, data_dir)
+        graded = with_grades(with_limits(live_steps(batch).where(filled("defect_id")), tables))
+        severe = graded.where(is_severe()).select("inspection_id", "defect_id", *_OF_THE_STEP)
+        alerts = findings_among(tables, severe).select(*StructType.fromDDL(ALERT_SCHEMA).names)
+        output.append(alerts, "alerts", batch_no)
+
+    output.for_each_batch(steps, "alerts", raise_alerts)
+    return output.read("alerts", ALERT_SCHEMA)
 
 
 @job
@@ -45,7 +53,7 @@ def stream_duplicate_alerts(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Enter a unit in `duplicate_alerts` with its second open defect, and update it with more."""
     defects = read_uploads(spark, inbox_dir or data_dir, "equipment_defect", files_per_batch)

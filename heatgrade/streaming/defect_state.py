@@ -29,7 +29,7 @@ def stream_defect_state(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `defect_state`, one row of fixed size per defect, and flag sudden heating.
 

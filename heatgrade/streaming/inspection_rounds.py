@@ -4,7 +4,7 @@ Spark's session windows would have to drop late rows or rewrite every session in
 Here the stored rounds are the state, and a batch writes only the rounds that it changes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled, is_live
@@ -32,7 +32,7 @@ def stream_inspection_rounds(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `inspection_rounds`: runs of one inspector's visits at a plant, at most an hour apart.
 
@@ -51,9 +51,8 @@ def merge_visits(rounds: KeyedTable, batch_no: int, visits: DataFrame) -> None:
     Visits within one clock hour always share a round, so they are counted per hour first. That
     leaves each inspector and plant a row or two per hour at most, however busy a shared login is.
     """
-    hour = F.floor(F.floor(epoch_seconds("started_at")).cast("long") / LONGEST_PAUSE_SECONDS)
     new = materialize(
-        visits.groupBy(*WALKER, hour.alias("hour"))
+        visits.groupBy(*WALKER, _hour_of("started_at").alias("hour"))
         .agg(
             F.min("started_at").alias("first_at"),
             F.max("started_at").alias("last_at"),
@@ -62,7 +61,7 @@ def merge_visits(rounds: KeyedTable, batch_no: int, visits: DataFrame) -> None:
         )
         .drop("hour")
     )
-    stored = rounds.read_matching(new, WALKER).withColumn("is_new", F.lit(False))
+    stored = _rounds_near(rounds.read(), new).withColumn("is_new", F.lit(False))
     pieces = materialize(_with_round_start(new.unionByName(stored)))
     changed = (
         pieces.groupBy(*WALKER, F.col("round_start").alias("first_at"))
@@ -76,6 +75,21 @@ def merge_visits(rounds: KeyedTable, batch_no: int, visits: DataFrame) -> None:
     rounds.commit(batch_no, changed, removals=pieces.where("NOT is_new AND first_at > round_start"))
 
 
+def _rounds_near(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rounds that could join a new span. Only they are shuffled, not a walker's past."""
+    pause = F.make_dt_interval(secs=F.lit(LONGEST_PAUSE_SECONDS))
+    reaches = new.withColumns({"first_at": F.col("first_at") - pause, "last_at": F.col("last_at") + pause})
+    hours = F.explode(F.sequence(_hour_of("first_at"), _hour_of("last_at"))).alias("hour")
+    recent = stored.where(F.col("last_at") >= reaches.agg(F.min("first_at")).scalar())
+    touched = reaches.select(*WALKER, hours)
+    near = recent.select("*", hours).join(touched, [*WALKER, "hour"], "left_semi")
+    return near.drop("hour").distinct()
+
+
+def _hour_of(time: str) -> Column:
+    return F.floor(F.floor(epoch_seconds(time)).cast("long") / LONGEST_PAUSE_SECONDS)
+
+
 def _with_round_start(pieces: DataFrame) -> DataFrame:
     """Add to each span of time the start of the round that it is part of."""
     in_time = Window.partitionBy(*WALKER).orderBy("first_at", "is_new")

@@ -1,27 +1,30 @@
 """Pairing the streams of readings and of inspections, which devices upload separately.
 
-Spark's stream-to-stream join would put every row through the state store, and could not split
-an inspection with very many steps. Here each batch is paired by an ordinary join, and only the
-rows that are young enough to find a partner later are kept, in a table of their own.
+Spark's stream-to-stream join would put every row through the state store, could not split an
+inspection with very many steps, and would drop rows behind its watermark. Here each batch is
+paired by an ordinary join, and only the rows that are young enough to find a partner later are
+kept, in a table of their own.
 """
 
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.predicates import filled, is_live
-from heatgrade.functions.times import SECONDS_PER_HOUR, seconds_between
-from heatgrade.operators.joins import attach, union_all
+from heatgrade.operators.joins import union_all
 from heatgrade.parameters import job
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import load, store
-from heatgrade.streaming.runner import StreamOutput, read_uploads
+from heatgrade.streaming.runner import StreamOutput, read_inbox, read_uploads
 
 SCHEMA = """
     step_id string, inspection_id string, equipment_id string, inspector_id bigint,
     t_observed decimal(9,3), matched_at timestamp_ntz"""
 
+_TABLES = ("inspection_step", "inspection")
+_PAIRS = "matched_steps"
+
 
 @job
 def stream_step_inspection_match(
@@ -29,73 +32,102 @@ def stream_step_inspection_match(
     data_dir: str,
     *,
     within_hours: int = 24,
-    disorder_hours: int = 1,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Append to `matched_steps` each live step that arrives within hours of its live inspection.
 
-    Either may come first. Each table's files must land in order of `synced_at`, give or take
-    `disorder_hours`; that is what lets a waiting row be forgotten once its partner cannot come.
+    Either may come first. Files that land in order of `synced_at` cost least, because a waiting
+    row is forgotten once both streams have left it behind. A batch that comes out of order looks
+    such partners up in the inbox again, so the result is the same as long as files stay there.
     """
-    steps, inspections = (
-        read_uploads(spark, inbox_dir or data_dir, table, files_per_batch).where(is_live())
-        for table in ("inspection_step", "inspection")
-    )
+    inbox_dir, output = inbox_dir or data_dir, StreamOutput(spark, output_dir)
+    uploads = _merged(*(read_uploads(spark, inbox_dir, name, files_per_batch) for name in _TABLES))
+    output.for_each_batch(uploads, _PAIRS, _Matcher(inbox_dir, output, within_hours).match_batch)
+    return output.read(_PAIRS, SCHEMA)
+
+
+def _merged(steps: DataFrame, inspections: DataFrame) -> DataFrame:
     sides = [
-        steps.selectExpr("true AS is_step", "synced_at", "inspection_id", "id", "t_observed"),
-        inspections.selectExpr(
+        steps.where(is_live() & filled("inspection_id")).selectExpr(
+            "true AS is_step", "synced_at", "inspection_id", "id", "t_observed"
+        ),
+        inspections.where(is_live()).selectExpr(
             "false AS is_step", "synced_at", "id AS inspection_id", "equipment_id", "inspector_id"
         ),
     ]
-    output = StreamOutput(spark, output_dir)
-    match = partial(_match_batch, output.folder, within_hours, disorder_hours)
-    output.for_each_batch(union_all(sides).where(filled("inspection_id")), "matched_steps", match)
-    return output.read("matched_steps", SCHEMA)
+    return union_all(sides)
 
 
-def _match_batch(
-    folder: str, within_hours: int, disorder_hours: int, batch: DataFrame, batch_no: int
-) -> None:
-    """Write the batch's new pairs, and the rows that still wait.
+@dataclass(frozen=True)
+class _Matcher:
+    inbox_dir: str
+    output: StreamOutput
+    within_hours: int
 
-    The waiting rows alternate between two folders, so a batch that is repeated after a failure
-    finds its input intact and writes the same output again.
-    """
-    rows = materialize(batch).withColumn("is_new", F.lit(True))
-    if batch_no > 0:
-        waiting = load(batch.sparkSession, f"{folder}/waiting/{(batch_no - 1) % 2}", batch.schema)
-        rows = rows.unionByName(waiting.withColumn("is_new", F.lit(False)))
-    store(_new_pairs(rows, within_hours), folder, f"matched_steps/batch={batch_no}")
-    still_waiting = _may_still_match(rows.drop("is_new"), within_hours + disorder_hours)
-    store(still_waiting, folder, f"waiting/{batch_no % 2}")
-
-
-def _new_pairs(rows: DataFrame, within_hours: int) -> DataFrame:
-    apart = F.abs(seconds_between("step.synced_at", "visit.synced_at"))
-    return (
-        rows.where("is_step")
-        .alias("step")
-        .join(rows.where("NOT is_step").alias("visit"), "inspection_id")
-        .where(F.expr("step.is_new OR visit.is_new") & (apart <= within_hours * SECONDS_PER_HOUR))
-        .selectExpr(
-            "step.id AS step_id",
-            "inspection_id",
-            "visit.equipment_id",
-            "visit.inspector_id",
-            "step.t_observed",
-            "greatest(step.synced_at, visit.synced_at) AS matched_at",
+    def match_batch(self, batch: DataFrame, batch_no: int) -> None:
+        """Write the batch's new pairs, and the rows that still wait.
+
+        The waiting rows alternate between two folders, so a batch that is repeated after a failure
+        finds its input intact.
+        """
+        new, folder = materialize(batch), self.output.folder
+        waiting = new.limit(0)
+        if batch_no > 0:
+            waiting = load(new.sparkSession, f"{folder}/waiting/{(batch_no - 1) % 2}", new.schema)
+
+        forgotten = self._forgotten_partners(new, waiting)
+        if forgotten is None:
+            pairs = self._pairs(new, waiting)
+        else:
+            # The inbox also holds rows of later batches, whose pairs must not be written again then.
+            written = self.output.read(_PAIRS, SCHEMA, before_batch=batch_no)
+            candidates = self._pairs(new, waiting.unionByName(forgotten)).distinct()
+            recent = written.where(F.col("matched_at") >= new.agg(F.min("synced_at")).scalar())
+            pairs = candidates.join(recent, "step_id", "left_anti")
+        self.output.append(pairs, _PAIRS, batch_no)
+
+        known = waiting.unionByName(new)
+        is_left_behind = F.col("synced_at") < self._horizon(known)
+        store(known.where(~is_left_behind.eqNullSafe(True)), folder, f"waiting/{batch_no % 2}")
+
+    @property
+    def _patience(self) -> Column:
+        return F.make_dt_interval(hours=F.lit(self.within_hours))
+
+    def _horizon(self, rows: DataFrame) -> Column:
+        """The time before which rows are forgotten; null until both streams have begun."""
+        progress = rows.groupBy("is_step").agg(F.max("synced_at").alias("latest"))
+        return progress.agg(F.when(F.count("*") == 2, F.min("latest") - self._patience)).scalar()
+
+    def _forgotten_partners(self, new: DataFrame, waiting: DataFrame) -> DataFrame | None:
+        """The inbox rows before the horizon that new rows may match; None if there can be none."""
+        earliest, latest = F.min("synced_at") - self._patience, F.max("synced_at") + self._patience
+        stragglers = new.where(F.col("synced_at") - self._patience < self._horizon(waiting))
+        bounds = stragglers.agg(earliest.cast("string"), latest.cast("string")).first()
+        if bounds[0] is None:
+            return None
+        inbox = _merged(*(read_inbox(new.sparkSession, self.inbox_dir, name) for name in _TABLES))
+        in_reach = F.col("synced_at").between(*(F.lit(at).cast("timestamp_ntz") for at in bounds))
+        before_horizon = F.col("synced_at") < self._horizon(waiting)
+        return inbox.where(in_reach & before_horizon).join(stragglers, "inspection_id", "left_semi")
+
+    def _pairs(self, new: DataFrame, older: DataFrame) -> DataFrame:
+        """The pairs of which at least one side is new."""
+        rows = union_all([new.withColumn("is_new", F.lit(True)), older])
+        apart = F.abs(F.col("step.synced_at") - F.col("visit.synced_at"))
+        return (
+            rows.where("is_step")
+            .alias("step")
+            .join(rows.where("NOT is_step").alias("visit"), "inspection_id")
+            .where(F.expr("step.is_new OR visit.is_new") & (apart <= self._patience))
+            .selectExpr(
+                "step.id AS step_id",
+                "inspection_id",
+                "visit.equipment_id",
+                "visit.inspector_id",
+                "step.t_observed",
+                "greatest(step.synced_at, visit.synced_at) AS matched_at",
+            )
         )
-    )
-
-
-def _may_still_match(rows: DataFrame, patience_hours: int) -> DataFrame:
-    """The rows that the other stream has not yet left behind by more than `patience_hours`."""
-    # One row for each of the two streams.
-    progress = F.broadcast(
-        rows.groupBy((~F.col("is_step")).alias("is_step")).agg(F.max("synced_at").alias("other_at"))
-    )
-    left_behind = seconds_between("synced_at", "other_at") > patience_hours * SECONDS_PER_HOUR
-    compared = attach(rows, progress, ["is_step"])
-    return compared.where(F.isnull("other_at") | ~left_behind).drop("other_at")

@@ -4,6 +4,7 @@ A job takes in the files that have arrived since its last run, and stops. Its pr
 `<output_dir>/progress`, so running it again with the same `output_dir` loses and repeats nothing.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from heatgrade.session import overridden
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.scratch import cleaning_up, materialize, output_folder
-from heatgrade.sources.sinks import empty_table
+from heatgrade.sources.scratch import cleaning_up, materialize
+from heatgrade.sources.sinks import empty_table, store
 from heatgrade.sources.tables import table_path
 
 # Most jobs accept rows however late they come, so their state must be able to outgrow the heap.
@@ -26,8 +27,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # By default Spark would skip a new file whose timestamp is a week behind the newest one.
-_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "3650d"}
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "1000000d"}
 
 
 def read_uploads(
@@ -44,25 +47,34 @@ def read_uploads(
     return reader.parquet(path)
 
 
+def read_inbox(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
+    """All files of a table that `read_uploads` has taken or will take, as an ordinary table."""
+    reader = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return reader.parquet(table_path(inbox_dir, table))
+
+
 class StreamOutput:
     """The folder in which a streaming job keeps its tables and its progress."""
 
-    def __init__(self, spark: SparkSession, output_dir: str | None):
+    def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
-        self.folder = output_folder(spark, output_dir)
+        self.folder = output_dir
 
-    def read(self, name: str, schema: StructType | str) -> DataFrame:
+    def read(self, name: str, schema: StructType | str, before_batch: float = math.inf) -> DataFrame:
         """The append-only table `name`, which is empty until a batch has written to it."""
         path = f"{self.folder}/{name}"
-        if not Location(self._spark, path).exists():
+        batches = [
+            f"{path}/{child}"
+            for child in Location(self._spark, path).children()
+            if int(child.removeprefix("batch=")) < before_batch
+        ]
+        if not batches:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(path).drop("batch")
+        return self._spark.read.schema(schema).parquet(*batches)
 
-    def append(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each new row to the Parquet table `name` exactly once, and return that table."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
-        self._catch_up(writer, name)
-        return self.read(name, rows.schema)
+    def append(self, rows: DataFrame, name: str, batch_no: int) -> None:
+        """Add a batch's rows to the table `name`. A batch that comes again replaces its own."""
+        store(rows, self.folder, f"{name}/batch={batch_no}")
 
     def update(self, totals: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Upsert the rows of a streaming aggregate as they change, and return the stored table."""
@@ -98,7 +110,18 @@ class StreamOutput:
         self, rows: DataFrame, name: str, action: Callable[[DataFrame, int], None]
     ) -> None:
         """Call `action` with each batch and its number. After a failure a batch comes again."""
-        self._catch_up(rows.writeStream.foreachBatch(cleaning_up()(action)), name)
+        adaptive = self._spark.conf.get(_ADAPTIVE)
+
+        @cleaning_up()
+        def act(batch: DataFrame, batch_no: int) -> None:
+            # A stream with state runs in a copy of the session that would not split hot join keys.
+            batch.sparkSession.conf.set(_ADAPTIVE, adaptive)
+            try:
+                action(batch, batch_no)
+            finally:
+                batch.sparkSession.conf.set(_ADAPTIVE, "false")
+
+        self._catch_up(rows.writeStream.foreachBatch(act), name)
 
     def _catch_up(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")

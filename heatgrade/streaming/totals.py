@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 from heatgrade.functions.predicates import filled, is_completed, is_live
 from heatgrade.functions.times import SECONDS_PER_HOUR, day_of, seconds_between
 from heatgrade.operators.equipment import all_equipment, with_plant
+from heatgrade.operators.joins import attach
 from heatgrade.operators.work import at_live_points, stickers_installed
 from heatgrade.parameters import job
+from heatgrade.sources.keyed_table import KeyedTable
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
 from heatgrade.streaming.runner import StreamOutput, read_uploads
 
 WINDOW_DAYS = 7
 
+DAILY_SCHEMA = """
+    plant_id string, day date, inspections bigint, completed bigint, late_inspections bigint"""
+STICKER_SCHEMA = "inspector_id bigint, day date, records bigint, montage bigint"
+
 
 @job
 def stream_daily_inspections(
@@ -26,7 +33,7 @@ def stream_daily_inspections(
     late_after_hours: int = 72,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `daily_inspections` per plant, and set late uploads aside in `late_inspections`.
 
@@ -34,16 +41,24 @@ def stream_daily_inspections(
     """
     uploads = read_uploads(spark, inbox_dir or data_dir, "inspection", files_per_batch)
     timed = uploads.where(is_live() & filled("started_at"))
-    inspections = with_plant(timed, Tables(spark, data_dir))
     is_late = seconds_between("started_at", "synced_at") > late_after_hours * SECONDS_PER_HOUR
-    counts = inspections.groupBy("plant_id", day_of("started_at").alias("day")).agg(
-        F.count_if(~is_late).alias("inspections"),
-        F.count_if(~is_late & is_completed()).alias("completed"),
-        F.count_if(is_late).alias("late_inspections"),
-    )
     output = StreamOutput(spark, output_dir)
-    output.append(inspections.where(is_late), "late_inspections")
-    return output.update(counts, "daily_inspections", ["plant_id", "day"])
+
+    def count_batch(totals: KeyedTable, batch_no: int, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        per_equipment = batch.groupBy("equipment_id", day_of("started_at").alias("day")).agg(
+            F.count_if(~is_late).alias("inspections"),
+            F.count_if(~is_late & is_completed()).alias("completed"),
+            F.count_if(is_late).alias("late_inspections"),
+        )
+        tables = Tables(batch.sparkSession, data_dir)
+        counts = materialize(with_plant(materialize(per_equipment), tables))
+        plants = counts.where("late_inspections > 0").select("equipment_id", "plant_id").distinct()
+        late = attach(batch.where(is_late), plants, ["equipment_id"], "inner")
+        output.append(late, "late_inspections", batch_no)
+        totals.add(batch_no, counts)
+
+    return output.merge(timed, "daily_inspections", DAILY_SCHEMA, ["plant_id", "day"], count_batch)
 
 
 @job
@@ -53,7 +68,7 @@ def stream_weekly_defect_rate(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `weekly_defect_rate`: the share of readings with a defect, per type and moving week."""
     steps = read_uploads(spark, inbox_dir or data_dir, "inspection_step", files_per_batch)
@@ -76,16 +91,21 @@ def stream_sticker_totals(
     *,
     inbox_dir: str | None = None,
     files_per_batch: int | None = None,
-    output_dir: str | None = None,
+    output_dir: str,
 ) -> DataFrame:
     """Keep `sticker_totals` per inspector and day, counting a re-sent record only once."""
     uploads = read_uploads(spark, inbox_dir or data_dir, "sticker_installation", files_per_batch)
     records = uploads.where(filled("inspector_id", "installed_at")).drop("synced_at")
-    totals = (
-        at_live_points(records, all_equipment(Tables(spark, data_dir)))
-        .dropDuplicates()
-        .groupBy("inspector_id", day_of("installed_at").alias("day"))
-        .agg(F.count("*").alias("records"), stickers_installed())
-        .fillna(0, ["montage"])
-    )
-    return StreamOutput(spark, output_dir).update(totals, "sticker_totals", ["inspector_id", "day"])
+    key = ["inspector_id", "day"]
+
+    def add_batch(totals: KeyedTable, batch_no: int, unseen: DataFrame) -> None:
+        per_point = materialize(
+            unseen.withColumn("day", day_of("installed_at"))
+            .groupBy("control_point_id", *key)
+            .agg(F.count("*").alias("records"), stickers_installed())
+        )
+        equipment = all_equipment(Tables(unseen.sparkSession, data_dir))
+        totals.add(batch_no, at_live_points(per_point, equipment))
+
+    output = StreamOutput(spark, output_dir)
+    return output.merge(records.dropDuplicates(), "sticker_totals", STICKER_SCHEMA, key, add_batch)

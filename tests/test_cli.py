@@ -22,8 +22,15 @@ def test_options_become_typed_parameters(spark, source, out):
     assert tuples(saved, "step_id", "section") == [("s1", "DEVELOPING_PANEL")]
 
 
-def test_a_refusal_is_a_message_and_an_exit_code(source, capsys):
+def test_a_job_that_writes_needs_its_folder_and_its_request(source, capsys):
+    with pytest.raises(SystemExit):
+        main(["service_act", source()])
+    assert "required: --requester, --period, --output-dir" in capsys.readouterr().err
+
+
+def test_a_refusal_is_a_message_and_an_exit_code(source, out, capsys):
+    request = "--requester 1 --plant-names South --period 2026-03-01..2026-03-31"
     with pytest.raises(SystemExit) as ended:
-        main(["service_act", source(), "--plant-names", "South"])
+        main(["service_act", source(), *request.split(), "--output-dir", out])
     assert ended.value.code == 2
     assert "may not report on ['South']" in capsys.readouterr().err

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import ParseException
 
 from heatgrade import ParameterError
-from heatgrade.plans.reports.custom_sql import Parameter, SqlReport, custom_sql_report
+from heatgrade.campaign import custom_sql_report
+from heatgrade.plans.reports.custom_sql import Parameter, SqlReport
 from tests.support.compare import tuples
 
 

@@ -2,6 +2,7 @@
 
 import random
 import uuid
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from heatgrade import ParameterError, Period, Tables
+from heatgrade.campaign import equipment_history, graded_protocol, history_protocol, service_act
 from heatgrade.crosscheck import statements
-from heatgrade.plans.reports.act import service_act
-from heatgrade.plans.reports.graded import graded_protocol
-from heatgrade.plans.reports.history import equipment_history
+from heatgrade.plans.reports.act import act_late_corrections
 from heatgrade.plans.upkeep.ingest import database_ingest, source_ingest
+from heatgrade.plans.upkeep.monthly_run import monthly_protocol_run
 from heatgrade.sources.relational import uuid_ranges
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.tables import table_path
@@ -39,7 +40,9 @@ def test_the_copy_holds_every_row_once(spark, awkward_dir, ingested):
         assert_same_rows(Tables(spark, ingested)[name], Tables(spark, awkward_dir)[name])
 
 
-@pytest.mark.parametrize("report", [graded_protocol, equipment_history, service_act])
+@pytest.mark.parametrize(
+    "report", [graded_protocol, history_protocol, equipment_history, service_act]
+)
 def test_reports_are_the_same_on_the_copy(spark, awkward_dir, ingested, report):
     assert_same_rows(report(spark, ingested), query(awkward_dir, statements()[report.__name__]))
 
@@ -54,6 +57,45 @@ def test_a_period_reads_only_its_months(spark, ingested):
         assert files and all(folder in file for (file,) in files)
 
 
+def test_a_resumed_run_opens_no_file_of_a_finished_month(spark, source, out, tmp_path):
+    data = source(
+        inspection=[{}, {"id": "i2", "started_at": "2026-04-02"}],
+        inspection_step=[{}, {"id": "s2", "inspection_id": "i2"}],
+    )
+    copy = tmp_path / "copy"
+    source_ingest(spark, data, output_dir=str(copy))
+    monthly_protocol_run(spark, str(copy), months_per_instalment=1, max_instalments=1, output_dir=out)
+    for file in copy.glob("*/*_month=2026-03-01/**/*.parquet"):
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    assert monthly_protocol_run(spark, str(copy), output_dir=out).count() == 2
+
+
+def test_an_export_loads_wholly_and_repeatably_and_makes_no_work_late(spark, sample_dir, tmp_path):
+    def exported(bundle, relation):
+        rows = pq.read_table(table_path(sample_dir, f"dump_{bundle}"))[f"db_{relation}"]
+        return rows.drop_null().to_pylist()
+
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    counts = by_key(database_ingest(spark, sample_dir, output_dir=first), "table_name", "row_count")
+    assert counts["inspection"] == len(exported("visits", "inspection"))
+    assert counts["equipment"] == len(exported("assets", "equipment_detailed_view"))
+    assert counts["sticker_installation"] == len(exported("assets", "sticker_installation"))
+
+    links = Counter(link["inspection_step_id"] for link in exported("visits", "inspection_image_link"))
+    stickers = {kind["id"]: kind["name"] for kind in exported("catalog", "sticker_type")}
+    steps = Tables(spark, first)["inspection_step"]
+    loaded = by_key(steps, "id", "sticker_name", "image_ids")
+    assert {step: (name, len(images or [])) for step, (name, images) in loaded.items()} == {
+        str(step["id"]): (stickers.get(step["sticker_type_id"]), links[step["id"]])
+        for step in exported("visits", "inspection_step")
+    }
+
+    assert not service_act(spark, first).isEmpty()
+    assert act_late_corrections(spark, first).isEmpty()
+    database_ingest(spark, sample_dir, output_dir=second)
+    assert_same_rows(Tables(spark, second)["inspection_step"], steps)
+
+
 @pytest.mark.parametrize(
     ("spoil", "message"),
     [
@@ -72,9 +114,9 @@ def test_a_bad_delivery_is_named_and_nothing_is_written(spark, source, out, spoi
     assert not Path(out).exists()
 
 
-def test_nested_ids_must_be_unique_too(spark, source):
+def test_nested_ids_must_be_unique_too(spark, source, out):
     with pytest.raises(SourceError, match="plant.facilities.id"):
-        source_ingest(spark, source(plant=[{}, {"id": "p2"}]))
+        source_ingest(spark, source(plant=[{}, {"id": "p2"}]), output_dir=out)
 
 
 def test_the_delivery_is_never_overwritten(spark, source):
@@ -114,7 +156,7 @@ def test_database_relations_are_folded_into_their_owners(spark, source, out, mon
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read_dump)
     counts = by_key(database_ingest(spark, url or data, output_dir=out), "table_name", "row_count")
-    assert counts == dict.fromkeys(SCHEMAS, 1) | {"plant_reference": 0}
+    assert counts == dict.fromkeys(SCHEMAS, 1) | {"plant_reference": 0 if url else 1}
     stored = Tables(spark, out)
     assert tuples(stored["plant"].select("facilities.name")) == [(["A", "B"],)]
     assert tuples(stored["inspector"], "plant_ids") == [(["p1"],)]

@@ -8,15 +8,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from heatgrade.campaign import (
+    approx_units_covered,
+    attention_flag_model,
+    equipment_thermal_clusters,
+    expected_temperature_model,
+    next_visit_defect_risk,
+)
 from heatgrade.crosscheck import statements
-from heatgrade.plans.analytics.equipment import approx_units_covered
 from heatgrade.plans.analytics.readings import approx_rise_quantiles
-from heatgrade.plans.models.attention_flag import attention_flag_model
-from heatgrade.plans.models.defect_risk import next_visit_defect_risk
-from heatgrade.plans.models.expected_temperature import expected_temperature_model
 from heatgrade.plans.models.inspector_bias import inspector_reading_bias
 from heatgrade.plans.models.regressions import heating_law_fit
-from heatgrade.plans.models.thermal_profiles import TRAITS, equipment_thermal_clusters
+from heatgrade.plans.models.thermal_profiles import TRAITS
 from heatgrade.sources.schemas import SCHEMAS
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, by_key, query, tuples
@@ -133,7 +136,7 @@ def test_attention_scores_rank_held_out_readings(spark, sample_dir, out):
     area = area_under_roc(scored, "is_attention_required", "score")
     assert area >= 0.75
     reported = spark.read.parquet(f"{out}/metrics").first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.01)
+    assert reported.area_under_roc == pytest.approx(area, abs=1e-9)
     assert Path(out, "model", "metadata").exists()
 
 

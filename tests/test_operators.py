@@ -184,3 +184,14 @@ def test_neighbours_are_counted_once_however_groups_overlap(spark, small_group):
     circles = {node: set().union(*(g for g in groups if node in g)) for node in range(60)}
     expected = {node: len(circle) - 1 for node, circle in circles.items() if len(circle) > 1}
     assert by_key(counted, "node", "neighbours") == expected
+
+
+def test_a_group_of_everybody_is_never_paired_off(spark, monkeypatch):
+    chance, everybody = random.Random(3), range(600)
+    groups = [everybody, *(chance.sample(everybody, 20) for _ in range(60)), [0, 600]]
+    memberships = [(node, name) for name, members in enumerate(groups) for node in members]
+    joined_rows, attach = [], graphs.attach
+    monkeypatch.setattr(graphs, "attach", lambda rows, *rest: joined_rows.append(rows.count()) or attach(rows, *rest))
+    counted = graphs.count_neighbours(frame(spark, "node int, group int", memberships))
+    assert by_key(counted, "node", "neighbours") == dict.fromkeys(everybody, 599) | {0: 600, 600: 1}
+    assert max(joined_rows) <= 60 * 20 * 20

@@ -7,16 +7,20 @@ from unittest import mock
 
 import pytest
 
-from heatgrade import ALL, ParameterError, Period
-from heatgrade.operators import readings
+from heatgrade import ALL, ParameterError, Period, campaign
+from heatgrade.campaign import (
+    duplicates_report,
+    express_protocol,
+    graded_protocol,
+    history_protocol,
+    protocol_header,
+    service_act,
+    work_control,
+)
+from heatgrade.operators import ordering, readings
 from heatgrade.operators.access import AccessDenied
-from heatgrade.plans.reports import coverage, layout, listings, register
-from heatgrade.plans.reports.act import act_signatories, service_act
-from heatgrade.plans.reports.duplicates import duplicates_report
-from heatgrade.plans.reports.graded import graded_protocol
-from heatgrade.plans.reports.header import protocol_header
-from heatgrade.plans.reports.history import express_protocol, history_protocol
-from heatgrade.plans.reports.work_record import work_control
+from heatgrade.plans.reports import graded, layout, listings
+from heatgrade.plans.reports.act import act_signatories
 from tests.support.compare import assert_same_rows, by_key, physical_plan, tuples
 
 MARCH_17, MARCH_18 = date(2026, 3, 17), date(2026, 3, 18)
@@ -37,7 +41,7 @@ def test_a_refused_name_is_still_offered_but_shows_nothing(spark, source):
     data = source(plant=[{}, {"id": "p2"}])
     assert tuples(listings.plant_list(spark, data, inspector_id=1), "name") == [("North",)]
     for requester in (1, 99):
-        rows = register.scoped_findings(spark, data, requester=requester, facility=ALL, folder=ALL)
+        rows = campaign.scoped_findings(spark, data, requester=requester, facility=ALL, folder=ALL)
         assert rows.isEmpty()
 
 
@@ -60,6 +64,14 @@ def test_missing_and_mistyped_parameters_are_rejected(spark, wrong):
         graded_protocol(spark, "never read", **wrong)
 
 
+@pytest.mark.parametrize("omitted", ["requester", "period", "output_dir"])
+def test_a_request_has_no_default_requester_period_or_folder(spark, out, omitted):
+    request = {"requester": 1, "period": Period(MARCH_17, MARCH_18), "output_dir": out}
+    del request[omitted]
+    with pytest.raises(ParameterError, match=f"{omitted} is required"):
+        graded.graded_protocol(spark, "never read", **request)
+
+
 def test_graded_protocol_is_written_per_plant_and_replaced_by_a_rerun(spark, source, out):
     data = source(
         plant=[{}, {"id": "p2", "name": "NORTH"}],
@@ -78,13 +90,18 @@ def test_graded_protocol_is_written_per_plant_and_replaced_by_a_rerun(spark, sou
         "mild": ("North", 2, "Lead"),
         "mild elsewhere": ("NORTH", 1, None),
     }
-    for result in ("data", "inspection_dates", "inspection_summary"):
+    for result in ("data", "inspection_dates", "inspection_summary", "request"):
         assert len(list(Path(out, result).glob("plant=*"))) == 2
 
     one_plant = graded_protocol(spark, data, plant_names=["North"], output_dir=out)
     assert tuples(one_plant, "step_id") == [("severe",)]
     stored = tuples(spark.read.parquet(f"{out}/data"), "step_id")
     assert stored == [("mild elsewhere",), ("severe",)]
+    requests = spark.read.parquet(f"{out}/request")
+    assert by_key(requests, "plant_name", "requester_id", "period_end", "include_developing") == {
+        "North": (1, date(2026, 4, 30), False),
+        "NORTH": (1, date(2026, 4, 30), True),
+    }
 
     graded_protocol(spark, data, output_dir=out)
     assert tuples(spark.read.parquet(f"{out}/data"), "step_id") == [("severe",)]
@@ -125,6 +142,19 @@ def test_history_protocol_shows_crews_and_earlier_readings(spark, source):
     assert shown == [(1, 100, [None, 40])] * 5
 
 
+def test_the_history_of_hot_equipment_stays_out_of_the_numbering(spark, source):
+    earlier = {"inspection_id": "old", "started_at": "2026-01-10"}
+    data = source(
+        inspection=[{}, {"id": "old", "started_at": "2026-01-10"}],
+        inspection_step=[{"id": f"{n:03}", **(earlier if n >= 200 else {})} for n in range(500)],
+    )
+    with mock.patch.object(ordering, "materialize", wraps=ordering.materialize) as sorted_tables:
+        rows = history_protocol(spark, data).selectExpr("row_no", "step_id", "size(history_t_excess)")
+    assert tuples(rows) == [(n + 1, f"{n:03}", 300) for n in range(200)]
+    sorted_types = [kind for call in sorted_tables.call_args_list for _, kind in call.args[0].dtypes]
+    assert sorted_types and not any(kind.startswith("array") for kind in sorted_types)
+
+
 def test_express_protocol_is_the_history_protocol_of_one_day(spark, awkward_dir):
     narrowed = {"facility": "Главный корпус", "folder": "%"}
     assert_same_rows(
@@ -218,9 +248,9 @@ def test_only_the_coverage_by_visit_counts_repeated_and_deleted_inspections(spar
         equipment=[{"total_point_count": 5}],
         inspection=[{}, {"id": "i2"}, {"id": "i3", "is_deleted": True, "started_at": "2026-03-18"}],
     )
-    assert tuples(coverage.coverage_by_visit(spark, data), "total_point_count") == [(15,)]
-    assert tuples(coverage.coverage_by_equipment(spark, data), "total_point_count") == [(5,)]
-    dates = tuples(coverage.inspection_dates(spark, data), "inspection_date")
+    assert tuples(campaign.coverage_by_visit(spark, data), "total_point_count") == [(15,)]
+    assert tuples(campaign.coverage_by_equipment(spark, data), "total_point_count") == [(5,)]
+    dates = tuples(campaign.inspection_dates(spark, data), "inspection_date")
     assert dates == [(MARCH_17,), (MARCH_18,)]
 
 
@@ -252,7 +282,7 @@ def test_scope_and_columns_reach_the_scans(spark, source):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     with mock.patch.object(readings, "materialize", wraps=readings.materialize) as stored:
-        listed = register.scoped_findings(session, source(), facility="Hall", folder="Bay")
+        listed = campaign.scoped_findings(session, source(), facility="Hall", folder="Bay")
     plan_of_visits = physical_plan(stored.call_args.args[0])
     assert "EqualTo(plant_id,p1)" in plan_of_visits
     assert "StringStartsWith(equipment_path" in plan_of_visits

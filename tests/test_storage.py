@@ -12,7 +12,7 @@ from heatgrade.session import concurrently
 from heatgrade.sources import scratch
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.keyed_table import KeyedTable
-from heatgrade.sources.sinks import FORMAT_OPTIONS, store, store_by_plant
+from heatgrade.sources.sinks import FORMAT_OPTIONS, folder_key, path_key, store, store_by_plant
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.tables import frame
 
@@ -72,6 +72,23 @@ def test_a_keyed_table_applies_each_batch_once_across_snapshots(spark, out):
     assert len(list(Path(out).glob("*-snapshot"))) == 2
 
 
+def test_a_keyed_table_removes_only_the_superseded_batches_that_it_wrote(spark, out):
+    of_an_earlier_run = Path(out, f"{0:012d}-changes")
+    of_an_earlier_run.mkdir(parents=True)
+    table = KeyedTable(spark, out, "key string, value long", ["key"], snapshot_every=1)
+    for number in (1, 2, 3):
+        table.add(number, frame(spark, "key string, value long", [("a", 1), ("a", None)]))
+    assert by_key(table.read(), "key", "value") == {"a": 3}
+    assert sorted(int(folder.name[:12]) for folder in Path(out).iterdir()) == [0, 2, 3]
+    assert table.superseded() == [str(of_an_earlier_run)]
+
+
+def test_a_folder_key_is_the_same_inside_and_outside_spark(spark):
+    texts = [text for text in HARD_TEXTS if text is not None]
+    keys = frame(spark, "text string", [(t,) for t in texts]).withColumn("key", folder_key("text"))
+    assert by_key(keys, "text", "key") == {text: path_key(text) for text in texts}
+
+
 def test_a_half_written_batch_is_invisible_and_can_be_redone(spark, out):
     schema = "key string, value int"
     table = KeyedTable(spark, out, schema, ["key"])

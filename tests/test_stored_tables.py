@@ -7,13 +7,20 @@ from unittest import mock
 
 import pytest
 
-from heatgrade import Tables
+from heatgrade import ParameterError, Tables
+from heatgrade.campaign import latest_finding_upsert
 from heatgrade.operators.defects import duplicated_units
 from heatgrade.plans.quality.readings import reading_quarantine, resubmitted_steps
+from heatgrade.plans.reports.register import finding_register
 from heatgrade.plans.upkeep import corrections
-from heatgrade.plans.upkeep.defect_tables import defect_grade_periods, latest_finding_upsert
+from heatgrade.plans.upkeep.defect_tables import defect_grade_periods
+from heatgrade.plans.upkeep.handover import plant_data_handover
 from heatgrade.plans.upkeep.monthly_run import monthly_protocol_run
 from heatgrade.sources.filesystem import Location
+from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.sinks import path_key
+from heatgrade.sources.tables import table_path
+from heatgrade.sources.validation import conform
 from tests.support.compare import assert_same_rows, by_key, tuples
 
 
@@ -74,6 +81,44 @@ def test_latest_findings_take_late_and_waiting_uploads_in_order(spark, source, o
     assert run() == [("waits", 2, 3)]
 
 
+def test_latest_findings_take_in_later_uploads_and_count_none_twice(spark, source, out):
+    steps = [
+        {"id": name, "started_at": day, "synced_at": day}
+        for name, day in [("april", "2026-04-05"), ("may", "2026-05-05"), ("june", "2026-06-05")]
+    ]
+
+    def run(known, *cutoffs):
+        data = source(inspection_step=steps[:known])
+        table = latest_finding_upsert(spark, data, cutoffs=cutoffs, output_dir=out)
+        return tuples(table, "step_id", "batch_no", "findings")
+
+    assert run(1) == [("april", 1, 1)]
+    assert run(2) == [("may", 1, 2)]
+    with pytest.raises(ParameterError, match="cutoffs"):
+        run(2, date(2026, 5, 1))
+    assert run(2, date(2026, 6, 1)) == [("may", 1, 2)]
+    assert run(3, date(2026, 6, 1)) == [("june", 2, 3)]
+
+
+def test_an_extract_gives_its_plants_findings_and_is_replaced_by_a_rerun(
+    spark, awkward_dir, source, out
+):
+    plant_data_handover(spark, source(plant=[{"id": "given up"}]), output_dir=out)
+    counts = plant_data_handover(spark, awkward_dir, output_dir=out)
+    steps = by_key(counts.where("table_name = 'inspection_step'"), "plant_id", "row_count")
+    extracts = {plant: Path(out, "extracts", f"plant={path_key(plant)}") for plant in steps}
+    assert set(Path(out, "extracts").glob("plant=*")) == set(extracts.values())
+
+    everywhere = finding_register(spark, awkward_dir)
+    for plant in (min(steps, key=steps.get), max(steps, key=steps.get)):
+        extract = str(extracts[plant])
+        for name, schema in SCHEMAS.items():
+            conform(spark.read.parquet(table_path(extract, name)), name, schema)
+        assert_same_rows(finding_register(spark, extract), everywhere.where(everywhere.plant_id == plant))
+        grants = tuples(Tables(spark, extract)["inspector"], "plant_ids")
+        assert {granted for (listed,) in grants for granted in listed or []} <= {plant}
+
+
 def test_the_register_is_merged_wholly_and_only_once(spark, source, out):
     seen = datetime(2026, 3, 17, 12)
     resolved = {"status": "RESOLVED", "resolved_at": "2026-03-01"}
@@ -106,7 +151,7 @@ def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir,
     store = corrections.store
 
     def fail_on_steps(rows, folder, name):
-        if name == "inspection_step":
+        if name.startswith("inspection_step"):
             raise OSError
         return store(rows, folder, name)
 
@@ -115,10 +160,8 @@ def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir,
     corrections.duplicate_defect_merge(spark, awkward_dir, output_dir=out)
 
     before = Tables(spark, awkward_dir)
-    defects, steps, retired = (
-        spark.read.parquet(f"{out}/{name}")
-        for name in ("equipment_defect", "inspection_step", "retired_defects")
-    )
+    defects, steps = (Tables(spark, out)[name] for name in ("equipment_defect", "inspection_step"))
+    retired = spark.read.parquet(f"{out}/retired_defects")
     survivor = by_key(retired, "defect_id", "survivor_id")
     assert survivor and duplicated_units(defects).isEmpty()
     assert_same_rows(defects.drop("is_deleted"), before["equipment_defect"].drop("is_deleted"))
@@ -132,7 +175,7 @@ def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir,
 def test_the_cascade_marks_exactly_the_listed_equipment(spark, awkward_dir, out):
     listed = corrections.deletion_cascade(spark, awkward_dir, output_dir=out)
     causes = by_key(listed, "equipment_id", "cause")
-    before, after = Tables(spark, awkward_dir)["equipment"], spark.read.parquet(f"{out}/equipment")
+    before, after = Tables(spark, awkward_dir)["equipment"], Tables(spark, out)["equipment"]
     assert_same_rows(after.drop("is_deleted"), before.drop("is_deleted"))
     flags = by_key(before, "id", "is_deleted") | dict.fromkeys(causes, True)
     assert causes and by_key(after, "id", "is_deleted") == flags
@@ -179,4 +222,4 @@ def test_only_exact_copies_of_a_step_are_removed(spark, source, out):
     )
     before = Tables(spark, data)["inspection_step"]
     kept = before.where(before.id.isin(*distinct))
-    assert_same_rows(spark.read.parquet(f"{out}/inspection_step"), kept)
+    assert_same_rows(Tables(spark, out)["inspection_step"], kept)

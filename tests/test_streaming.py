@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from heatgrade.streaming import alerts, totals
+from heatgrade.streaming import alerts, inspection_rounds, totals
 from heatgrade.streaming.defect_state import stream_defect_state
 from heatgrade.streaming.inspection_rounds import stream_inspection_rounds
 from heatgrade.streaming.matching import stream_step_inspection_match
@@ -32,9 +32,10 @@ class Feed:
             write_rows(file, table, rows)
             os.utime(file, (number, number))
 
-    def run(self, job, *columns: str) -> list[tuple]:
+    def run(self, job, *columns: str, files_per_batch: int | None = 1) -> list[tuple]:
         folders = {"inbox_dir": str(self.inbox), "output_dir": str(self.output)}
-        return tuples(job(self.spark, self.data_dir, files_per_batch=1, **folders), *columns)
+        stored = job(self.spark, self.data_dir, files_per_batch=files_per_batch, **folders)
+        return tuples(stored, *columns)
 
     def lose_last_commit(self) -> None:
         """Act as if the job had died after storing a batch but before noting that it had."""
@@ -54,8 +55,9 @@ def at(hour: int, minute: int = 0, microsecond: int = 0) -> datetime:
     return datetime(2026, 3, 17, hour, minute, 0, microsecond)
 
 
-def test_a_table_that_is_one_file_can_be_streamed(spark, source):
-    assert tuples(alerts.stream_severe_alerts(spark, source()), "step_id") == [("s1",)]
+def test_a_table_that_is_one_file_can_be_streamed(spark, source, out):
+    raised = alerts.stream_severe_alerts(spark, source(), output_dir=out)
+    assert tuples(raised, "step_id") == [("s1",)]
 
 
 def test_each_severe_finding_raises_one_alert(feed):
@@ -132,6 +134,50 @@ def test_steps_and_inspections_wait_a_day_for_each_other(feed):
     assert tuples(waiting, "inspection_id") == [("i3",), ("i4",)]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_files_out_of_order_lose_and_repeat_no_pair(feed, files_per_batch):
+    for of_step, of_visit in zip([4, 1, 2, 3], [3, 2, 4, 1]):
+        step = {"id": f"s{of_step}", "inspection_id": f"i{of_step}"}
+        feed.deliver(
+            inspection_step=[step | {"synced_at": datetime(2026, of_step, 2)}],
+            inspection=[{"id": f"i{of_visit}", "synced_at": datetime(2026, of_visit, 1)}],
+        )
+    matched = feed.run(stream_step_inspection_match, "step_id", files_per_batch=files_per_batch)
+    assert matched == [("s1",), ("s2",), ("s3",), ("s4",)]
+
+
+def test_a_hot_key_reaches_the_joins_of_the_totals_as_one_row(feed, monkeypatch):
+    joined_rows = []
+
+    def counting(join):
+        return lambda rows, other: joined_rows.append(rows.count()) or join(rows, other)
+
+    monkeypatch.setattr(totals, "with_plant", counting(totals.with_plant))
+    monkeypatch.setattr(totals, "at_live_points", counting(totals.at_live_points))
+    feed.deliver(
+        inspection=[{"id": str(n)} for n in range(500)],
+        sticker_installation=[{"installed_at": at(9, 0, n)} for n in range(500)],
+    )
+    assert feed.run(totals.stream_daily_inspections) == [("p1", DAY, 500, 500, 0)]
+    assert feed.run(totals.stream_sticker_totals) == [(1, DAY, 500, 500)]
+    assert joined_rows == [1, 1]
+
+
+def test_a_batch_reads_only_the_rounds_near_its_visits(feed, monkeypatch):
+    feed.deliver(inspection=[{"id": str(hour), "started_at": at(hour)} for hour in (1, 6, 12, 20)])
+    feed.run(stream_inspection_rounds)
+    windowed, find_starts = [], inspection_rounds._with_round_start
+
+    def watching(pieces):
+        windowed.extend(tuples(pieces, "first_at"))
+        return find_starts(pieces)
+
+    monkeypatch.setattr(inspection_rounds, "_with_round_start", watching)
+    feed.deliver(inspection=[{"id": "late", "started_at": at(13)}])
+    assert len(feed.run(stream_inspection_rounds)) == 4
+    assert windowed == [(at(12),), (at(13),)]
+
+
 def test_a_late_inspection_joins_two_rounds(feed):
     def visits(*times):
         return [{"id": str(time), "started_at": time} for time in times]

@@ -19,7 +19,12 @@ from heatgrade.operators.joins import union_all
 from heatgrade.parameters import Role, required_parameters
 from heatgrade.period import Period
 from heatgrade.plans.analytics import defect_life, equipment, staff
-from heatgrade.plans.models import attention_flag, defect_risk, expected_temperature, thermal_profiles
+from heatgrade.plans.models import (
+    attention_flag,
+    defect_risk,
+    expected_temperature,
+    thermal_profiles,
+)
 from heatgrade.plans.quality import integrity, readings
 from heatgrade.plans.reports import (
     act,
@@ -148,7 +153,9 @@ deletion_cascade = _standing(corrections.deletion_cascade)
 
 def act_document(spark: SparkSession, data_dir: str, **changes: Any) -> DataFrame:
     """The cover sheets of the period's act 17/26, which is issued under every service type."""
-    issue = _standing(act.act_document, **_PERIOD_REPORT, act_number="17/26", protocol_number="41/26")
+    issue = _standing(
+        act.act_document, **_PERIOD_REPORT, act_number="17/26", protocol_number="41/26"
+    )
 
     def for_service(service_type: act.ServiceType) -> DataFrame:
         return issue(spark, data_dir, service_type=service_type, **changes)

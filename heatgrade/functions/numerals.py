@@ -43,7 +43,7 @@ def _rejoined(head: Column, tail: Column, places: int) -> Column:
 
 
 def _stepped(digits: Column, step: int, *, rolling: str, into: str) -> Column:
-    """Add `step`, 1 or -1: the `rolling` digits at the end turn over, and the one before changes."""
+    """Add `step`, 1 or -1: the `rolling` digits at the end turn over, the one before changes."""
     stem = F.rtrim(digits, F.lit(rolling))
     changed = (F.right(stem, F.lit(1)).cast("int") + step).cast("string")
     turned = F.repeat(F.lit(into), F.length(digits) - F.length(stem))

@@ -35,7 +35,7 @@ def repair_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = (
         graded_steps(tables)
         .where(filled("t_observed", "t_environment"))
-        .select("inspection_id", "unit_name", F.col("started_at").alias("at"), reading.alias("seen"))
+        .withColumns({"at": F.col("started_at"), "seen": reading})
         .join(live_inspections(tables["inspection"]), "inspection_id")
         .join(repairs, list(UNIT), "left_semi")
     )
@@ -106,11 +106,14 @@ def skipped_defect_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checks(defects: DataFrame, visits: DataFrame, steps: DataFrame) -> DataFrame:
     """Per defect, the number of `checks` while it was due, and `last_checked_at`."""
-    read = steps.where(is_live()).select("inspection_id", "unit_name", "defect_id")
-    read = materialize(read.join(visits.join(defects, "equipment_id", "left_semi"), "inspection_id"))
+    read = materialize(
+        steps.where(is_live())
+        .select("inspection_id", "unit_name", "defect_id")
+        .join(visits.join(defects, "equipment_id", "left_semi"), "inspection_id")
+    )
     units_read = read.where(filled("unit_name")).select("inspection_id", *UNIT, "at").distinct()
 
-    by_unit = as_of(
+    counted = as_of(
         _at_instants(defects, detection=F.col("detected_at"), end=F.col("due_through")),
         units_read.groupBy(*UNIT, "at").count(),
         UNIT,
@@ -118,7 +121,8 @@ def _checks(defects: DataFrame, visits: DataFrame, steps: DataFrame) -> DataFram
         inclusive=True,
         so_far=total("count"),
         latest=highest("at"),
-    ).groupBy("defect_id").agg(
+    )
+    by_unit = counted.groupBy("defect_id").agg(
         _counted_after("detection").alias("checks"),
         F.max(F.when(F.expr("latest > detected_at"), F.col("latest"))).alias("at"),
     )
@@ -140,11 +144,13 @@ def _checks(defects: DataFrame, visits: DataFrame, steps: DataFrame) -> DataFram
 
 def _at_instants(defects: DataFrame, **instants: Column) -> DataFrame:
     """Repeat each defect for every named `instant`, with its time as `at`."""
-    named = (F.struct(F.lit(name).alias("instant"), at.alias("at")) for name, at in instants.items())
+    named = (
+        F.struct(F.lit(name).alias("instant"), at.alias("at")) for name, at in instants.items()
+    )
     return defects.select("*", F.inline(F.array(*named)))
 
 
 def _counted_after(instant: str) -> Column:
     """Aggregate how much the running count `so_far` grew between an instant and the `end`."""
-    until, since = (F.max(F.when(F.col("instant") == name, F.col("so_far"))) for name in ("end", instant))
-    return until - since
+    sign = F.when(F.col("instant") == "end", 1).when(F.col("instant") == instant, -1)
+    return F.sum(sign * F.col("so_far"))

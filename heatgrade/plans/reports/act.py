@@ -29,6 +29,8 @@ SERVICE_TYPES = BOTH_SERVICES, INSTALLATION_ONLY, INSPECTION_ONLY = get_args(Ser
 # The wording record for plants that have none of their own.
 DEFAULT_RECORD = "Default"
 
+LINE_COLUMNS = ("equipment_id", "plant_name", "equipment_path", "inspection", "montage")
+
 
 @job
 def service_act(
@@ -104,7 +106,8 @@ def act_document(
             F.sum("montage").alias("total_montage"),
         )
     )
-    covers = acts.withColumns(request).join(totals, "plant_name", "left").select(
+    totalled = acts.withColumns(request).join(totals, "plant_name", "left")
+    covers = totalled.select(
         "plant_name",
         "service_type",
         *numbers,
@@ -186,11 +189,13 @@ def act_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(tables: Tables, wording_file: str | None) -> DataFrame:
-    return read_act_wording(tables.spark, wording_file) if wording_file else tables["plant_reference"]
+    if wording_file:
+        return read_act_wording(tables.spark, wording_file)
+    return tables["plant_reference"]
 
 
 def _with_records(names: DataFrame, records: DataFrame, how: str) -> DataFrame:
-    """Join each `plant_name` to its own wording records or, as `is_default`, to the default ones."""
+    """Join each `plant_name` to its own records or, as `is_default`, to the default ones."""
     records = records.withColumnRenamed("plant_name", "record_name")
     own_record = F.col("plant_name") == F.col("record_name")
     return (
@@ -219,8 +224,9 @@ def _act_lines(tables: Tables, scope: Scope, period: Period) -> DataFrame:
     # An act is filed under the requested name but prints the name stored with the equipment.
     equipment = scope.restrict(all_equipment(tables), name=FILED_UNDER)
     completed = live_inspections(tables.during("inspection", period).where(is_completed()))
-    # Stored first, so that a small request counts its steps without shuffling those of other plants.
-    visits = materialize(completed.join(equipment, "equipment_id").select("inspection_id", "equipment_id"))
+    in_scope = completed.join(equipment, "equipment_id")
+    # Stored first, so that a small request does not shuffle the steps of other plants.
+    visits = materialize(in_scope.select("inspection_id", "equipment_id"))
     steps = tables.steps_inspected_around(period).where(is_live()).select("inspection_id")
     installations = tables.during("sticker_installation", period)
     work = union_all(
@@ -238,7 +244,7 @@ def _act_lines(tables: Tables, scope: Scope, period: Period) -> DataFrame:
         .where(filled("inspection") | filled("montage"))
         .join(equipment, "equipment_id")
         .withColumn("equipment_path", flat_path())
-        .select(FILED_UNDER, "equipment_id", "plant_name", "equipment_path", "inspection", "montage")
+        .select(FILED_UNDER, *LINE_COLUMNS)
         .hint("rebalance", FILED_UNDER)
     )
 

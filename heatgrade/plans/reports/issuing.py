@@ -89,7 +89,8 @@ class ReportRequest:
         """Read an object with these fields. The period is written as for `Period.parse`."""
         fields = dict.fromkeys(get_type_hints(cls)) | json.loads(text)
         readers = {"period": Period.parse, "certificate_valid_until": date.fromisoformat}
-        return cls(**fields | {name: read(fields[name]) for name, read in readers.items() if fields[name]})
+        parsed = {name: read(fields[name]) for name, read in readers.items() if fields[name]}
+        return cls(**fields | parsed)
 
     @property
     def folder(self) -> str:
@@ -122,8 +123,8 @@ def report_register(
         by_folder[request.folder][particulars].append(request)
 
     def fill(folder: str) -> DataFrame:
-        alike = by_folder[folder].values()
-        return union_all(_issue(tables, each, f"{output_dir}/{folder}", file_format) for each in alike)
+        path, groups = f"{output_dir}/{folder}", by_folder[folder].values()
+        return union_all(_issue(tables, alike, path, file_format) for alike in groups)
 
     if by_folder:
         entries = union_all(concurrently(spark, fill, by_folder))
@@ -147,7 +148,7 @@ def _issue(
         outcome = {"plant_name": F.lit(None).cast("string"), "status": F.lit(PUBLISHED)}
         return data.agg(data_rows).withColumns(recorded | outcome)
 
-    entries = spark.range(1).select(F.explode(F.lit(names)).alias("plant_name")).withColumns(recorded)
+    entries = spark.range(1).withColumn("plant_name", F.explode(F.lit(names))).withColumns(recorded)
     if not scope.plants:
         return entries.withColumns({"status": F.lit(REFUSED), "data_rows": F.lit(None)})
     results = _PLANT_REPORTS[sample.report](tables, scope, sample.period)

@@ -6,7 +6,8 @@ WITH offered AS (
       AND list_contains((SELECT plant_ids FROM inspector ORDER BY id LIMIT 1), id)
 ), requests AS (
     SELECT *, facility IS NULL OR EXISTS (FROM offered WHERE name = facility) AS is_allowed
-    FROM (VALUES (1, NULL), (2, 'Главный корпус'), (3, 'главный корпус')) asked(request_no, facility)
+    FROM (VALUES (1, NULL), (2, 'Главный корпус'), (3, 'главный корпус'))
+         asked(request_no, facility)
 ), counted (result, label, equipment_id) AS (
     SELECT 'visits', started_at::DATE::VARCHAR, equipment_id
     FROM inspection WHERE NOT is_deleted AND started_at::DATE BETWEEN '2026-02-01' AND '2026-04-30'
@@ -14,7 +15,8 @@ WITH offered AS (
     SELECT 'defects', status, equipment_id FROM equipment_defect WHERE NOT is_deleted
 )
 SELECT request_no, result, label, count(*) AS total
-FROM counted JOIN equipment e ON e.id = equipment_id JOIN supervisor_scope USING (plant_id), requests
+FROM counted JOIN equipment e ON e.id = equipment_id JOIN supervisor_scope USING (plant_id),
+     requests
 WHERE is_allowed AND (facility IS NULL OR facility = e.facility_name)
 GROUP BY ALL
 UNION ALL

@@ -24,7 +24,8 @@ WITH issues (report, document_number, period_start, period_end, has_camera) AS (
            f.inspected_at, false
     FROM graded_findings f JOIN inspection_shift_match USING (inspection_id) WHERE has_inspector
     UNION ALL
-    SELECT 'service_act', plant_id, [id], done_at, false FROM work JOIN equipment ON id = equipment_id
+    SELECT 'service_act', plant_id, [id], done_at, false
+    FROM work JOIN equipment ON id = equipment_id
 )
 SELECT report, name AS plant_name, document_number,
        (SELECT min(id) FROM inspector) AS requester_id, period_start, period_end,

@@ -18,7 +18,7 @@ from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
-# `arrived_at` is when the shown finding arrived, and `taken_through` when the defect's last one did.
+# `arrived_at` is when the shown finding arrived, `taken_through` when the defect's last one did.
 LATEST_FINDING_SCHEMA = """
     defect_id string, step_id string, started_at timestamp_ntz, criticality string,
     t_over_max_excess double, batch_no int, findings bigint,
@@ -82,12 +82,13 @@ def latest_finding_upsert(
 
 
 def upsert_findings(table: KeyedTable, arrivals: DataFrame) -> None:
-    """Merge the findings that arrived after their defect's last one, rewriting only those defects."""
+    """Merge the findings that came after their defect's last one, rewriting only those defects."""
     stored = materialize(table.read_matching(arrivals))
     unseen = (
         attach(arrivals, stored.select("defect_id", "taken_through"), ["defect_id"])
         .where("taken_through IS NULL OR arrived_at > taken_through")
-        .withColumns({"findings": F.lit(1), "taken_through": F.col("arrived_at"), "is_new": F.lit(True)})
+        .drop("taken_through")
+        .selectExpr("*", "arrived_at AS taken_through", "1 AS findings", "true AS is_new")
     )
     merged = (
         union_all([unseen, stored])

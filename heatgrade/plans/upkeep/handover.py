@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from heatgrade.operators.joins import union_all
 from heatgrade.parameters import job
@@ -39,8 +40,8 @@ def plant_data_handover(spark: SparkSession, data_dir: str, *, output_dir: str)
 def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
     """Each table's rows, repeated for every `_OWNER` whose extract they belong in."""
 
-    def below(table: str, column: str, parents: DataFrame, key: str = "id") -> DataFrame:
-        return tables[table].join(parents.select(F.expr(key).alias(column), _OWNER), column)
+    def below(table: str, column: str, parents: DataFrame) -> DataFrame:
+        return tables[table].join(parents.select(F.col("id").alias(column), _OWNER), column)
 
     def named_by(table: str, *mentions: tuple[DataFrame, str]) -> DataFrame:
         ids = union_all(rows.select(F.expr(key).alias("id"), _OWNER) for rows, key in mentions)
@@ -50,7 +51,8 @@ def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
     equipment = below("equipment", "plant_id", plants)
     shifts = below("work_log", "plant_id", plants)
     crews = below("work_log_inspector", "work_log_id", shifts)
-    stickers = below("sticker_installation", "control_point_id", equipment, "explode(control_points.id)")
+    points = equipment.select(F.explode("control_points.id").alias("id"), _OWNER)
+    stickers = below("sticker_installation", "control_point_id", points)
     inspections = materialize(below("inspection", "equipment_id", equipment))
     steps = materialize(below("inspection_step", "inspection_id", inspections))
     registered = below("equipment_defect", "equipment_id", equipment)
@@ -75,10 +77,10 @@ def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
 
 def _write(rows: DataFrame, name: str, root: str, replacing: str) -> None:
     """Write one table for all plants at once. Only the `static` mode clears the other folders."""
-    columns = empty_table(rows.sparkSession, SCHEMAS[name]).columns
-    filed = rows.select(*columns, folder_key(_OWNER).alias(PLANT_FOLDER), F.lit(name).alias("table"))
+    folders = {PLANT_FOLDER: folder_key(_OWNER), "table": F.lit(name)}
+    filed = rows.withColumns(folders).select(*StructType.fromDDL(SCHEMAS[name]).names, *folders)
     writer = filed.hint("rebalance", PLANT_FOLDER).write.option("partitionOverwriteMode", replacing)
-    writer.parquet(root, mode="overwrite", partitionBy=[PLANT_FOLDER, "table"])
+    writer.parquet(root, mode="overwrite", partitionBy=list(folders))
 
 
 def _put_in_place(spark: SparkSession, name: str, folders: list[str]) -> None:

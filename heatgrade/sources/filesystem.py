@@ -48,5 +48,5 @@ class Location:
 
     def copy_to(self, target: "Location") -> None:
         """Copy the folder to a name that is not taken yet."""
-        settings = self._files.getConf()
-        self._hadoop.FileUtil.copy(self._files, self._path, target._files, target._path, False, settings)
+        copy, settings = self._hadoop.FileUtil.copy, self._files.getConf()
+        copy(self._files, self._path, target._files, target._path, False, settings)

@@ -78,7 +78,9 @@ def merge_visits(rounds: KeyedTable, batch_no: int, visits: DataFrame) -> None:
 def _rounds_near(stored: DataFrame, new: DataFrame) -> DataFrame:
     """The stored rounds that could join a new span. Only they are shuffled, not a walker's past."""
     pause = F.make_dt_interval(secs=F.lit(LONGEST_PAUSE_SECONDS))
-    reaches = new.withColumns({"first_at": F.col("first_at") - pause, "last_at": F.col("last_at") + pause})
+    reaches = new.withColumns(
+        {"first_at": F.col("first_at") - pause, "last_at": F.col("last_at") + pause}
+    )
     hours = F.explode(F.sequence(_hour_of("first_at"), _hour_of("last_at"))).alias("hour")
     recent = stored.where(F.col("last_at") >= reaches.agg(F.min("first_at")).scalar())
     touched = reaches.select(*WALKER, hours)

@@ -81,7 +81,7 @@ class _Matcher:
         if forgotten is None:
             pairs = self._pairs(new, waiting)
         else:
-            # The inbox also holds rows of later batches, whose pairs must not be written again then.
+            # The inbox also holds rows of later batches, which must not repeat these pairs.
             written = self.output.read(_PAIRS, SCHEMA, before_batch=batch_no)
             candidates = self._pairs(new, waiting.unionByName(forgotten)).distinct()
             recent = written.where(F.col("matched_at") >= new.agg(F.min("synced_at")).scalar())

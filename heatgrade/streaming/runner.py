@@ -60,7 +60,9 @@ class StreamOutput:
         self._spark = spark
         self.folder = output_dir
 
-    def read(self, name: str, schema: StructType | str, before_batch: float = math.inf) -> DataFrame:
+    def read(
+        self, name: str, schema: StructType | str, before_batch: float = math.inf
+    ) -> DataFrame:
         """The append-only table `name`, which is empty until a batch has written to it."""
         path = f"{self.folder}/{name}"
         batches = [

@@ -64,7 +64,9 @@ def test_a_resumed_run_opens_no_file_of_a_finished_month(spark, source, out, tmp
     )
     copy = tmp_path / "copy"
     source_ingest(spark, data, output_dir=str(copy))
-    monthly_protocol_run(spark, str(copy), months_per_instalment=1, max_instalments=1, output_dir=out)
+    monthly_protocol_run(
+        spark, str(copy), months_per_instalment=1, max_instalments=1, output_dir=out
+    )
     for file in copy.glob("*/*_month=2026-03-01/**/*.parquet"):
         file.write_text("spoiled on purpose, so that reading it would fail")
     assert monthly_protocol_run(spark, str(copy), output_dir=out).count() == 2
@@ -81,7 +83,9 @@ def test_an_export_loads_wholly_and_repeatably_and_makes_no_work_late(spark, sam
     assert counts["equipment"] == len(exported("assets", "equipment_detailed_view"))
     assert counts["sticker_installation"] == len(exported("assets", "sticker_installation"))
 
-    links = Counter(link["inspection_step_id"] for link in exported("visits", "inspection_image_link"))
+    links = Counter(
+        link["inspection_step_id"] for link in exported("visits", "inspection_image_link")
+    )
     stickers = {kind["id"]: kind["name"] for kind in exported("catalog", "sticker_type")}
     steps = Tables(spark, first)["inspection_step"]
     loaded = by_key(steps, "id", "sticker_name", "image_ids")

@@ -44,7 +44,8 @@ def test_an_act_is_published_whole_and_replaced_per_service_type(spark, source,
         ("Idle", None, None, [], 0),
         ("North", None, "Checking", ["Chief", None], 1),
     ]
-    assert {path.name for path in Path(out).iterdir()} == {"cover", "data", "request", "signatories"}
+    written = {path.name for path in Path(out).iterdir()}
+    assert written == {"cover", "data", "request", "signatories"}
 
     act_document(spark, data, **ACT | {"service_type": "Все"}, output_dir=out)
     act_document(spark, source(inspection_step=[{}, {"id": "s2"}]), **ACT, output_dir=out)
@@ -85,7 +86,8 @@ def test_the_register_keeps_periods_apart_and_replaces_repeated_requests(spark,
     assert issue(source(**THREE_PLANTS), *in_march, request(APRIL, "South")) == entries
     (folder,) = Path(out, "service_act").iterdir()
     stored = spark.read.parquet(f"{folder}/request").where("generated_at IS NOT NULL")
-    assert tuples(stored, "plant_name", "camera_type") == [("Idle", "made up"), ("North", "made up")]
+    cameras = tuples(stored, "plant_name", "camera_type")
+    assert cameras == [("Idle", "made up"), ("North", "made up")]
 
     entries[1] = (MARCH.first_day, "North", "PUBLISHED", 0)
     assert issue(source(**THREE_PLANTS, inspection=[]), request(MARCH, "North")) == entries
@@ -108,15 +110,19 @@ def test_an_incomplete_request_is_rejected(omitted):
         ReportRequest.from_json(json.dumps(fields))
 
 
-def test_a_definition_in_files_runs_under_values_that_its_queries_allow(spark, source, out, tmp_path):
-    units = "SELECT unit_name FROM equipment_defect WHERE status = :status AND :current_inspector_id = 1"
+def test_a_definition_runs_only_under_values_that_its_queries_allow(spark, source, out, tmp_path):
+    units = """
+        SELECT unit_name FROM equipment_defect
+        WHERE status = :status AND :current_inspector_id = 1"""
     parameters = [
         {"name": "status", "kind": "string", "default": "DETECTED"},
         {"name": "unit", "kind": "string", "required": True, "choices_query": units},
     ]
     (tmp_path / "parameters.json").write_text(json.dumps(parameters))
     (tmp_path / "plants.sql").write_text("SELECT name, size(facilities) AS sites FROM plant")
-    (tmp_path / "steps.sql").write_text("SELECT id, 5 AS n FROM inspection_step WHERE unit_name = :unit")
+    (tmp_path / "steps.sql").write_text(
+        "SELECT id, 5 AS n FROM inspection_step WHERE unit_name = :unit"
+    )
     overview = custom_report_suite(
         spark,
         source(),

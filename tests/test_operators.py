@@ -191,7 +191,12 @@ def test_a_group_of_everybody_is_never_paired_off(spark, monkeypatch):
     groups = [everybody, *(chance.sample(everybody, 20) for _ in range(60)), [0, 600]]
     memberships = [(node, name) for name, members in enumerate(groups) for node in members]
     joined_rows, attach = [], graphs.attach
-    monkeypatch.setattr(graphs, "attach", lambda rows, *rest: joined_rows.append(rows.count()) or attach(rows, *rest))
+
+    def counting(rows, *rest):
+        joined_rows.append(rows.count())
+        return attach(rows, *rest)
+
+    monkeypatch.setattr(graphs, "attach", counting)
     counted = graphs.count_neighbours(frame(spark, "node int, group int", memberships))
     assert by_key(counted, "node", "neighbours") == dict.fromkeys(everybody, 599) | {0: 600, 600: 1}
     assert max(joined_rows) <= 60 * 20 * 20

@@ -149,9 +149,12 @@ def test_the_history_of_hot_equipment_stays_out_of_the_numbering(spark, source):
         inspection_step=[{"id": f"{n:03}", **(earlier if n >= 200 else {})} for n in range(500)],
     )
     with mock.patch.object(ordering, "materialize", wraps=ordering.materialize) as sorted_tables:
-        rows = history_protocol(spark, data).selectExpr("row_no", "step_id", "size(history_t_excess)")
-    assert tuples(rows) == [(n + 1, f"{n:03}", 300) for n in range(200)]
-    sorted_types = [kind for call in sorted_tables.call_args_list for _, kind in call.args[0].dtypes]
+        rows = history_protocol(spark, data)
+    listed = tuples(rows.selectExpr("row_no", "step_id", "size(history_t_excess)"))
+    assert listed == [(n + 1, f"{n:03}", 300) for n in range(200)]
+    sorted_types = [
+        kind for call in sorted_tables.call_args_list for _, kind in call.args[0].dtypes
+    ]
     assert sorted_types and not any(kind.startswith("array") for kind in sorted_types)
 
 

@@ -114,7 +114,9 @@ def test_an_extract_gives_its_plants_findings_and_is_replaced_by_a_rerun(
         extract = str(extracts[plant])
         for name, schema in SCHEMAS.items():
             conform(spark.read.parquet(table_path(extract, name)), name, schema)
-        assert_same_rows(finding_register(spark, extract), everywhere.where(everywhere.plant_id == plant))
+        assert_same_rows(
+            finding_register(spark, extract), everywhere.where(everywhere.plant_id == plant)
+        )
         grants = tuples(Tables(spark, extract)["inspector"], "plant_ids")
         assert {granted for (listed,) in grants for granted in listed or []} <= {plant}
 

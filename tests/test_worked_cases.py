@@ -46,10 +46,13 @@ def test_the_trace_prints_exact_values_and_marks_unset_ones(spark, source):
     long_stickers = [{"id": str(n), "t_sticker": f">{'1' * n}"} for n in (20, 35, 400)]
     ordinary = {"t_environment": 0, "t_similar_unit": -0.004, "t_observed": 50.125, "t_sticker": ""}
     data = source(inspection_step=[*long_stickers, ordinary])
-    trace = {(step, field): value for step, field, value in tuples(campaign.grade_trace(spark, data))}
+    trace = {
+        (step, field): value for step, field, value in tuples(campaign.grade_trace(spark, data))
+    }
     for digits in (20, 35, 400):
         assert trace[str(digits), "t_over_max_excess"] == "1" * (digits - 3) + "021.00"
-    assert {field: value for (step, field), value in trace.items() if step == "s1" and value != "N/A"} == {
+    shown = {field: value for (step, field), value in trace.items() if step == "s1"}
+    assert {field: value for field, value in shown.items() if value != "N/A"} == {
         "criticality": "EMERGENCY",
         "criticality_sort": "2",
         "is_panel": "PANEL",
@@ -103,8 +106,8 @@ def test_details_are_shown_by_their_flags_and_rounded_to_even(spark, source):
 def test_work_is_late_from_the_first_instant_of_the_next_month(spark, source):
     just_in_time, closed = "2026-03-31 23:59:59.999999", "2026-04-01"
     data = source(
-        equipment=[{"control_points": [LIVE_POINT]}, {"id": "never late"}],
-        inspection=[{}, {"id": "i2", "synced_at": closed}, {"id": "i3", "equipment_id": "never late"}],
+        equipment=[{"control_points": [LIVE_POINT]}, {"id": "e2"}],
+        inspection=[{}, {"id": "i2", "synced_at": closed}, {"id": "i3", "equipment_id": "e2"}],
         inspection_step=[
             {"synced_at": just_in_time},
             {"id": "late itself", "synced_at": closed},
@@ -121,16 +124,16 @@ def test_work_is_late_from_the_first_instant_of_the_next_month(spark, source):
 
 
 def test_an_export_reads_back_alike_from_every_format(spark, source):
-    step = {"unit_name": "", "t_sticker": ' "90",\n\\ ', "t_observed": 0.001, "image_ids": ["m1"] * 2}
+    step = {"unit_name": "", "t_sticker": ' "90",\n\\ ', "t_observed": 0.001}
     data = source(
         equipment=[{"plant_id": None, "facility_name": None}],
         inspection=[{"started_at": march(1, 0, 1)}],
-        inspection_step=[step],
+        inspection_step=[step | {"image_ids": ["m1"] * 2}],
         inspection_image=[{"image_type": "THERMAL"}],
     )
-    row = ("s1", None, march(1, 0, 1), None, "", step["t_sticker"], Decimal("0.001"), ["m1.jpg"] * 2)
+    row = ("s1", None, march(1, 0, 1), None, "", step["t_sticker"], Decimal("0.001"))
     exported = tuples(campaign.report_export(spark, data))
-    assert exported == [(file_format, *row) for file_format in ("csv", "json", "parquet")]
+    assert exported == [(kind, *row, ["m1.jpg"] * 2) for kind in ("csv", "json", "parquet")]
 
 
 def test_a_defect_recurs_up_to_thirty_days_after_the_latest_repair(spark, source):
@@ -160,7 +163,9 @@ def test_survival_counts_open_defects_at_risk_until_the_cut_off(spark, source):
         defect("reversed", march(2), march(1)),
         defect("detected at the cut-off", march(10)),
     ]
-    curve = defect_life.defect_survival(spark, source(equipment_defect=defects), as_of=date(2026, 3, 10))
+    curve = defect_life.defect_survival(
+        spark, source(equipment_defect=defects), as_of=date(2026, 3, 10)
+    )
     assert tuples(curve) == [
         ("p1", 0, 5, 1, pytest.approx(4 / 5)),
         ("p1", 2, 3, 1, pytest.approx(8 / 15)),
@@ -178,7 +183,8 @@ def test_the_backlog_carries_earlier_defects_through_quiet_days(spark, source):
     ]
     data, period = source(equipment_defect=defects), Period.parse("2026-03-01..2026-03-03")
     backlog = tuples(defect_life.open_defect_backlog(spark, data, period=period))
-    assert [(day.day, *counts) for _, day, *counts in backlog] == [(1, 1, 0, 2), (2, 0, 0, 2), (3, 1, 2, 1)]
+    by_day = [(day.day, *counts) for _, day, *counts in backlog]
+    assert by_day == [(1, 1, 0, 2), (2, 0, 0, 2), (3, 1, 2, 1)]
 
 
 def test_a_defect_covers_hot_readings_from_its_detection_until_before_its_repair(spark, source):
@@ -191,7 +197,11 @@ def test_a_defect_covers_hot_readings_from_its_detection_until_before_its_repair
         "undated": {"started_at": None},
     }
     data = source(
-        equipment_defect=[defect("d1", march(2), march(4)), defect("d2", march(1), unit_name=None), defect("d3", None)],
+        equipment_defect=[
+            defect("d1", march(2), march(4)),
+            defect("d2", march(1), unit_name=None),
+            defect("d3", None),
+        ],
         inspection_step=[{"id": name, "defect_id": None, **row} for name, row in readings.items()],
     )
     listed = tuples(unregistered_hot_readings(spark, data), "step_id")
@@ -199,14 +209,14 @@ def test_a_defect_covers_hot_readings_from_its_detection_until_before_its_repair
 
 
 def test_cases_chain_units_and_live_pictures_but_not_through_closed_defects(spark, source):
-    units = {"a": "A", "b": "A", "c": "C", "closed": "C", "d": None, "e": None}
+    units = {"a": "A", "b": "A", "c": "C", "d": None, "e": None}
     pictures = {"b": ["m1"], "c": ["m1"], "closed": ["m2"], "d": ["m2", "gone"], "e": ["gone"]}
     data = source(
         equipment_defect=[
-            {"id": name, "unit_name": unit, "status": "RESOLVED" if name == "closed" else "DETECTED"}
-            for name, unit in units.items()
+            *({"id": name, "unit_name": unit} for name, unit in units.items()),
+            {"id": "closed", "unit_name": "C", "status": "RESOLVED"},
         ],
-        inspection_step=[{"id": n, "defect_id": n, "image_ids": ids} for n, ids in pictures.items()],
+        inspection_step=[{"id": n, "defect_id": n, "image_ids": pictures[n]} for n in pictures],
         inspection_image=[{}, {"id": "m2"}, {"id": "gone", "is_deleted": True}],
     )
     cases = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]

@@ -67,23 +67,39 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._by_word = _splits_before_words(settings)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        special_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        self._opens_word = np.arange(256) > ord(" ")
+        self._opens_word[[*_WIDE_SPACE_LEADS, *special_leads]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between the texts."""
         if not self._by_word:
             return self._encode_each(texts)
-        words, first_words = _dictionary_of_words(texts)
+        words, first_words = self._dictionary_of_words(texts)
         spelling, word_bounds = unpack(words.dictionary)
-        calls = np.append(word_bounds[:-1:_WORDS_PER_CALL], len(spelling))
+        # Many words share a call, but one that begins a text has no space to keep it apart.
+        text_openers = words.indices.to_numpy()[first_words[first_words < len(words)]]
+        calls = np.unique(np.r_[word_bounds[::_WORDS_PER_CALL], word_bounds[[*text_openers, -1]]])
         ids, _ = self._encode_each(pack(spelling, calls).cast(pa.large_string()))
         id_bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
         encoded = pa.LargeListArray.from_arrays(id_bounds, ids).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words]
 
+    def _dictionary_of_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The texts cut before each space that surely precedes a word, and where each begins."""
+        data, bounds = unpack(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         # One text per call keeps the tokenizer to the one core that the task was given.
         encodings = chain.from_iterable(
@@ -95,11 +111,11 @@ class BatchEncoder:
 
 
 def _splits_before_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
-        and definition["model"].get("type") == "BPE"
-        and not any(map(definition["model"].get, ("continuing_subword_prefix", "end_of_word_suffix")))
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -110,16 +126,3 @@ def _splits_before_words(definition: dict) -> bool:
 def _is_self_contained(token: dict) -> bool:
     content = token["content"]
     return content.isascii() and " " not in content and not (token["lstrip"] or token["rstrip"])
-
-
-def _dictionary_of_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The texts cut before each space that surely precedes a word, and where each text begins."""
-    data, bounds = unpack(texts)
-    opens_word = np.arange(256) > ord(" ")
-    opens_word[list(_WIDE_SPACE_LEADS)] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & opens_word[data[1:]]
-    is_cut[bounds - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)

@@ -30,6 +30,7 @@ _CHUNKS_AT_ONCE = 32
 
 _BATCH_TEXTS = 32
 _BATCH_CHUNKS = 3
+_CROP_BYTES = (3, 12, 24, 64, CHUNK_BYTES, CHUNK_BYTES, CHUNK_BYTES)
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.3
 
@@ -70,7 +71,7 @@ class ByteConvNet(NamedTuple):
             texts = random.integers(len(examples), size=_BATCH_TEXTS)
             batch = np.stack([random.choice(examples[text], _BATCH_CHUNKS) for text in texts])
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
-            gradients = net.gradients(batch, targets[texts])
+            gradients = net.gradients(_cropped(batch, random), targets[texts])
             for weights, gradient, mean, square in zip(net, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -143,6 +144,12 @@ class ByteConvNet(NamedTuple):
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
+def _cropped(batch: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Cut some texts' chunks short, so that every cue is learned and not only the plainest one."""
+    lengths = random.choice(_CROP_BYTES, (len(batch), 1, 1))
+    return np.where(np.arange(CHUNK_BYTES) < lengths, batch, _PADDING)
+
+
 def _with_echoes(chunks: np.ndarray) -> np.ndarray:
     """Raise by `_SYMBOLS` each byte that ends `ECHO_BYTES` seen earlier in its chunk."""
     ends = np.arange(ECHO_BYTES - 1, CHUNK_BYTES, dtype=np.uint64)

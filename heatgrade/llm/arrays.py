@@ -1,11 +1,13 @@
 """Array expressions that Spark lacks."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from heatgrade.functions.arrays import let
+
 _SUM_BLOCK = 256
 
 
@@ -20,11 +22,6 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once even if a lambda in `body` uses it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running_sums(values: Column) -> Column:
     """The sums of the first 1, 2, ... integers of an array.
 
@@ -40,7 +37,7 @@ def running_sums(values: Column) -> Column:
 
     def blocks(bound: Column) -> Column:
         numbers = positions(F.ceil(F.size(bound) / _SUM_BLOCK).cast("int"))
-        return F.transform(numbers, lambda block: F.slice(bound, block * _SUM_BLOCK + 1, _SUM_BLOCK))
+        return F.transform(numbers, lambda n: F.slice(bound, n * _SUM_BLOCK + 1, _SUM_BLOCK))
 
     return F.aggregate(let(values, blocks), F.array().cast("array<int>"), append_block)
 

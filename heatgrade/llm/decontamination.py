@@ -62,7 +62,8 @@ def flag_contamination(
     found = (
         overlapping_tokens(docs, benchmark, rule)
         .groupBy(*IDENTITY)
-        .agg(F.collect_set("item_id").alias("items"), F.size(F.collect_set("token")).alias("tokens"))
+        .agg(F.collect_set("item_id").alias("items"), F.collect_set("token").alias("tokens"))
+        .withColumn("tokens", F.size("tokens"))
     )
     return annotate(
         docs,

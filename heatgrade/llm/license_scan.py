@@ -8,7 +8,8 @@ licence file of its nearest folder that has one, which is a join on the prefixes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import let, positions
+from heatgrade.functions.arrays import let
+from heatgrade.llm.arrays import positions
 from heatgrade.llm.corpus import IDENTITY, broadcast_if_small, identity
 from heatgrade.llm.license_templates import RIGHTS_RESERVED, standard_templates
 from heatgrade.operators.joins import attach
@@ -48,16 +49,17 @@ def scan_licenses(
         "passage", F.md5("text")
     )
     matches = match_templates(passages.select("passage", "text").distinct(), templates)
+    close_matches = matches.where(F.col("similarity") >= least_similarity)
     notices = (
-        attach(passages, matches.where(F.col("similarity") >= least_similarity), ["passage"], "inner")
+        attach(passages, close_matches, ["passage"], "inner")
         .groupBy(*_FILE)
         .agg(F.min(_statement(F.col("license"), F.col("similarity"))).alias("own"))
     )
     unrecognised = F.when(is_license_file, _statement(F.lit(UNRECOGNISED), F.lit(0.0)))
     stated = materialize(
-        attach(listed, notices, _FILE).select(
-            "doc_id", "path", _folder().alias("folder"), F.coalesce("own", unrecognised).alias("own")
-        )
+        attach(listed, notices, _FILE)
+        .withColumns({"folder": _folder(), "own": F.coalesce("own", unrecognised)})
+        .select("doc_id", "path", "folder", "own")
     )
 
     applies = F.coalesce("own", "inherited")
@@ -124,7 +126,8 @@ def _term_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
 
     def with_pairs(words: Column) -> Column:
         starts = positions(F.size(words) - 1)
-        return F.concat(words, F.transform(starts, lambda n: F.concat_ws(" ", words[n], words[n + 1])))
+        pairs = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+        return F.concat(words, pairs)
 
     terms = let(F.filter(tokens, lambda token: ~token.isin(_FRAMING_WORDS)), with_pairs)
     return texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").count()

@@ -101,11 +101,8 @@ def bootstrap_samples(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENT
         .select("words", F.explode(F.when(F.size("words") > 0, corpus_draws)).alias("draw"))
     )
     from_programs = draws.withColumn("words", F.split(F.lit(" ".join(PROGRAM_WORDS)), " "))
-    ordinary = union_all([from_corpus, from_programs]).select(_identifier().alias("sample"))
-    random = draws.select(_random_string().alias("sample"))
-    return union_all(
-        [ordinary.withColumn("is_random", F.lit(False)), random.withColumn("is_random", F.lit(True))]
-    )
+    ordinary = union_all([from_corpus, from_programs]).select(_identifier(), F.lit(False))
+    return ordinary.union(draws.select(_random_string(), F.lit(True))).toDF("sample", "is_random")
 
 
 def _symbols(value: Column) -> Column:
@@ -126,9 +123,8 @@ def _random_string() -> Column:
     in_base64 = F.base64(F.unhex(in_hex))
     plain = F.regexp_replace(in_base64, "[+/=]", "")
     url_safe = F.translate(in_base64, "+/=", "-_")
-    return _one_of(
-        "encoding", [in_hex, F.upper(in_hex), in_base64, url_safe, plain, F.upper(plain), F.lower(plain)]
-    )
+    one_case = [F.upper(in_hex), F.upper(plain), F.lower(plain)]
+    return _one_of("encoding", [in_hex, in_base64, url_safe, plain, *one_case])
 
 
 def _identifier() -> Column:

@@ -2,7 +2,7 @@
 
 The plan is made on the histogram of lengths alone, so its size depends on the capacity of a
 sequence and not on the corpus (Krell and others, "Efficient sequence packing without
-cross-contamination", 2021). Pieces then find their places by their rank among those of their length.
+cross-contamination", 2021). Pieces then find their places by their rank within their length.
 """
 
 import heapq
@@ -63,10 +63,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     # At most three patterns arise per length, each with fewer than sqrt(2 * capacity) lengths.
     placements = [each._asdict() for each in _placements(shortest_pack_first(histogram, capacity))]
     schema = pa.schema(dict.fromkeys(_Placement._fields, pa.int64()))
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(placements, schema)))
+    plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(placements, schema))
     return (
-        number_rows(stored, ["length"], ["doc_id", "start"])
-        .join(plan, "length")
+        number_rows(stored, ["length"], ["doc_id", "start"], few_groups=True)
+        .join(F.broadcast(plan), "length")
         .where("row_no BETWEEN first_rank AND last_rank")
         .selectExpr(
             "piece.*",

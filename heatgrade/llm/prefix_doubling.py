@@ -95,7 +95,8 @@ def _first_ranks(strings: DataFrame, depth: int) -> DataFrame:
         .withColumn("step", F.explode(positions(suffixes)))
         .selectExpr("start + step AS start", f"substring(bytes, step + 1, {depth}) AS prefix")
     )
-    earliest = singly.groupBy("prefix").agg(F.min("start").alias("rank"))
+    # Spark would judge both sides by the few strings they are exploded from, and broadcast one.
+    earliest = singly.groupBy("prefix").agg(F.min("start").alias("rank")).hint("merge")
     in_crowded = attach(singly, earliest, ["prefix"], "inner").where("rank < start")
     return (
         dealt.join(crowded, "pile", "left_anti")

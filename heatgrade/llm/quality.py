@@ -31,7 +31,8 @@ def train_quality_model(
     """
 
     def spread_chunks(texts: pa.Array) -> pa.Array:
-        return pa.array([_spread(chunks_of(t.as_py()), chunks).tobytes() for t in texts], pa.binary())
+        spread = (_spread(chunks_of(text.as_py()), chunks) for text in texts)
+        return pa.array([each.tobytes() for each in spread], pa.binary())
 
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
     chosen = first_by_hash(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), documents)
@@ -62,7 +63,9 @@ def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
     return docs.withColumn("score", quality_score(model))
 
 
-def drop_low_quality(docs: DataFrame, model: ByteConvNet, keep_from: float = KEEP_FROM) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: ByteConvNet, keep_from: float = KEEP_FROM
+) -> DataFrame:
     """Keep, unchanged, the rows that score at least `keep_from`."""
     return docs.where(quality_score(model) >= keep_from)
 

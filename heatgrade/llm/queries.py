@@ -54,7 +54,8 @@ def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of each document, among forty shards of nearly equal bytes."""
     checksum = F.crc32(text_or_empty().cast("binary"))
-    return shard_documents(_texts(spark, data_dir).withColumn("text_crc32", checksum), SHARDS).select(
+    docs = _texts(spark, data_dir).withColumn("text_crc32", checksum)
+    return shard_documents(docs, SHARDS).select(
         "doc_id",
         "size",
         "text_crc32",

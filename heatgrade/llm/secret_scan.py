@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import let, running_sums
+from heatgrade.functions.arrays import let
+from heatgrade.llm.arrays import running_sums
 from heatgrade.llm.corpus import text_or_empty
 from heatgrade.llm.markov import ALPHABET, RandomnessModel
 
@@ -33,7 +34,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         shortest=6,
     ),

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import let
+from heatgrade.functions.arrays import let
 from heatgrade.llm.corpus import IDENTITY, annotate, identity, require
 from heatgrade.llm.minimizers import window_runs
 from heatgrade.llm.prefix_doubling import BLOCK_POSITIONS, FIRST_DEPTH, block_of, tied_suffixes
@@ -101,7 +101,8 @@ def _possibly_repeated(docs: DataFrame, blocks: DataFrame, shortest: int) -> Dat
     return (
         strings.select(block_of("start"), "bytes")
         .join(materialize(_covered_bytes(shared, shortest)), "block")
-        .selectExpr("start", f"substring(bytes, start % {BLOCK_POSITIONS} + 1, end - start) AS bytes")
+        .withColumn("within", F.col("start") % BLOCK_POSITIONS)
+        .selectExpr("start", "substring(bytes, within + 1, end - start) AS bytes")
     )
 
 
@@ -145,8 +146,8 @@ def _outside(content: Column, spans: Column) -> Column:
     def joined(bound: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
         ends = F.array_append(spans["start"], F.length(bound))
+        parts = F.zip_with(starts, ends, lambda low, high: F.substring(bound, low + 1, high - low))
         # Only strings can be joined in one go; the casts leave the bytes as they are.
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(bound, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
     return let(content, joined)

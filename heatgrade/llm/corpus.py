@@ -58,9 +58,11 @@ def annotate(
     joined = attach(_wrapped(docs), results, IDENTITY)
     if keep is not None:
         joined = joined.where(keep)
-    own = {name.lower(): F.col("doc")[name].alias(name) for name in docs.columns}
-    added = {name.lower(): column.alias(name) for name, column in columns.items()}
-    return joined.select(*(own | added).values())
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    both = joined.select("doc", computed.alias("added"))
+    own = {name.lower(): both["doc"][name].alias(name) for name in docs.columns}
+    added = {name.lower(): both["added"][name].alias(name) for name in columns}
+    return both.select(*(own | added).values())
 
 
 def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -75,8 +77,14 @@ def one_row_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def first_by_hash(rows: DataFrame, limit: int) -> DataFrame:
-    """A repeatable random choice of at most `limit` narrow rows, for fitting a model."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(limit)
+    """A repeatable random choice of at most `limit` narrow rows, for fitting a model.
+
+    Every partition would send its own first `limit` rows to one task, so hashes that are far too
+    high to be among the first of all are filtered out beforehand.
+    """
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    plenty = (4 * limit + 100) / max(rows.count(), 1)
+    return rows.where(lot <= plenty).orderBy(lot, *rows.columns).limit(limit)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ half the distance, equal variants meet in a shuffle, and those that collide give
 A ball has thousands of variants, so it travels compressed. A variant's shuffle bucket is its bits
 folded together by XOR. Folding is linear, so the few buckets that a ball reaches are known
 beforehand; the fingerprint goes once to each, and that bucket's variants are spelled out there.
+Copies share one fingerprint and every bit moves the bucket, so large groups fill no single one.
 """
 
 import math

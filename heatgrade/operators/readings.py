@@ -79,8 +79,8 @@ def with_limits(steps: DataFrame, tables: Tables, how: str = "inner") -> DataFra
 
 def with_inspector(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
     """Add the `full_name` and `position` of each row's inspector, deleted or not."""
-    inspectors = tables["inspector"].selectExpr("id AS inspector_id", "full_name", "position")
-    return rows.join(inspectors, "inspector_id", how)
+    staff = tables.lookup("inspector").selectExpr("id AS inspector_id", "full_name", "position")
+    return rows.join(staff, "inspector_id", how)
 
 
 def findings(tables: Tables) -> DataFrame:

@@ -73,9 +73,7 @@ def recurring_defects(spark: SparkSession, data_dir: str, *, within_days: int =
 
 
 @job
-def open_defect_backlog(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def open_defect_backlog(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """The defects opened, closed and still open at each plant on every day of a period.
 
     The times decide, not the status. A defect resolved before its detection closes as it opens.

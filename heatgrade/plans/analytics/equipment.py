@@ -94,9 +94,7 @@ def sticker_service_life(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def approx_units_covered(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def approx_units_covered(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Estimate the number of different units read per plant and month, and over `ALL` months.
 
     Writes one HyperLogLog sketch per plant and month to `unit_sketches`, and answers from those.

@@ -18,9 +18,7 @@ from heatgrade.sources.tables import Tables
 
 
 @job
-def plant_work_calendar(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def plant_work_calendar(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """Shifts and hours for each live plant on every day, and how long it has gone without any."""
     tables = Tables(spark, data_dir)
     worked = (

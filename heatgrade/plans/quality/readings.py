@@ -21,9 +21,7 @@ LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE = -60, 400
 
 
 @job
-def reading_quarantine(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def reading_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Set aside the live readings that cannot be graded soundly, with all their reasons.
 
     Writes those steps whole to `quarantine` and all other live steps to `clean`, and returns the
@@ -67,9 +65,7 @@ def sticker_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def resubmitted_steps(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def resubmitted_steps(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Find the readings that a device sent again under a new id, and remove them.
 
     Copies are live steps of one inspection that differ only in `id` and `synced_at`, and the

@@ -21,27 +21,21 @@ TOTALS = ("total_point_count", "total_sticker_count")
 
 
 @job
-def inspection_dates(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def inspection_dates(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """The days on which each plant was inspected, numbered, for a protocol's header."""
     tables = Tables(spark, data_dir)
     return dates_inspected(header_visits(tables, period), equipment_of_named_plants(tables))
 
 
 @job
-def coverage_by_visit(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def coverage_by_visit(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """Control points and stickers covered per folder, with a device counted at every visit."""
     tables = Tables(spark, data_dir)
     return summary_by_visit(tables, equipment_of_named_plants(tables), period)
 
 
 @job
-def coverage_by_equipment(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def coverage_by_equipment(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """Control points and stickers covered per folder, with each inspected device counted once."""
     tables = Tables(spark, data_dir)
     return summary_by_equipment(tables, equipment_of_named_plants(tables), period)

@@ -187,7 +187,7 @@ def _numbered_rows(
     # Stored once, so that images, crews and histories are gathered only for what is listed.
     listed = materialize(in_period.withColumns(_shown_values()).select(*plain, *links))
 
-    shifts = as_shifts(tables.around("work_log", Period(date.min, period.last_day))).where(
+    shifts = as_shifts(tables.until("work_log", period.last_day)).where(
         (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
     )
     matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")

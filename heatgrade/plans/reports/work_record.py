@@ -69,9 +69,7 @@ def work_results(tables: Tables, period: Period) -> Results:
 
 
 @job
-def work_control_by_shift(
-    spark: SparkSession, data_dir: str, *, period: Period
-) -> DataFrame:
+def work_control_by_shift(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
     """The work record with one row per shift, for fleets whose day does not fit in one row.
 
     A shift belongs to the day it began and shows its lead's totals for that whole day. Stickers

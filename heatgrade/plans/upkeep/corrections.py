@@ -19,9 +19,7 @@ from heatgrade.sources.tables import Tables, table_file
 
 
 @job
-def defect_register_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def defect_register_merge(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Bring a stored copy of the defect register into line with the latest field readings.
 
     A defect is `CLOSED` if it was last seen repaired, `REOPENED` if it was seen unrepaired after
@@ -41,9 +39,7 @@ def defect_register_merge(
 
 
 @job
-def duplicate_defect_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def duplicate_defect_merge(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Keep the first open defect of each unit, retire the others and move their readings to it.
 
     Writes `retired_defects`, which maps retired to surviving ids, and the corrected
@@ -77,9 +73,7 @@ def duplicate_defect_merge(
 
 
 @job
-def deletion_cascade(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def deletion_cascade(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Find the equipment that is still live under a deleted `PLANT`, `FACILITY` or `FOLDER`.
 
     Returns it with the highest such cause, and writes `equipment` with it marked deleted.

@@ -105,9 +105,7 @@ def upsert_findings(table: KeyedTable, arrivals: DataFrame) -> None:
 
 
 @job
-def defect_grade_periods(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def defect_grade_periods(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Store and return `grade_periods`: the spans of time in which each defect held one grade.
 
     Findings of one instant count once, with their worst grade. The current span has no end.

@@ -19,9 +19,7 @@ from heatgrade.sources.validation import check_ids, conform
 
 
 @job
-def source_ingest(
-    spark: SparkSession, data_dir: str, *, output_dir: str
-) -> DataFrame:
+def source_ingest(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Check all source tables, copy them to `output_dir`, and account for every stored row.
 
     Raises `SourceError`, before anything is written, for a missing or mistyped column and for an
@@ -63,9 +61,7 @@ def database_ingest(
     return ingest(spark, nest_relations(relations, wording), output_dir)
 
 
-def ingest(
-    spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str
-) -> DataFrame:
+def ingest(spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
     """As `source_ingest`, for tables from any source."""
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})

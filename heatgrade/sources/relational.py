@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from heatgrade.functions.arrays import collect_in_order
 from heatgrade.functions.times import midnight
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
@@ -112,8 +113,9 @@ def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> di
         "inspection_image": relations["image"],
     }
     for (table, column), (relation, owner, item) in LISTS.items():
-        items = F.sort_array(F.collect_list(F.expr(item))).alias(column)
-        owned = relations[relation].dropna(subset=owner).groupBy(owner).agg(items)
+        items = collect_in_order("item")["item"].alias(column)
+        listed = relations[relation].dropna(subset=owner).selectExpr(owner, f"{item} AS item")
+        owned = listed.groupBy(owner).agg(items)
         tables[table] = tables[table].join(owned.withColumnRenamed(owner, "id"), "id", "left")
     tables |= _with_arrival_times(tables)
     return {name: _as_declared(tables[name], schema) for name, schema in SCHEMAS.items()}

@@ -42,11 +42,8 @@ class Tables:
 
         The caller still filters by its own rule; a table that is not split comes back whole.
         """
-        rows = self._open(name)
-        if month in rows.columns:
-            first_month, day_after = period.first_day.replace(day=1), period.end.cast("date")
-            rows = rows.where(F.col(month).between(first_month, day_after))
-        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
+        first_month, day_after = period.first_day.replace(day=1), period.end.cast("date")
+        return self._pruned(name, month, F.col(month).between(first_month, day_after))
 
     def steps_inspected_around(self, period: Period) -> DataFrame:
         """At least the steps of the inspections `around` a period, whatever their own times."""
@@ -54,10 +51,11 @@ class Tables:
 
     def outside(self, name: str, months: Collection[date], month: str = EVENT_MONTH) -> DataFrame:
         """An event table without the folders of the given months; whole if it is not split."""
-        rows = self._open(name)
-        if month in rows.columns:
-            rows = rows.where(F.isnull(month) | ~F.col(month).isin(*months))
-        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
+        return self._pruned(name, month, F.isnull(month) | ~F.col(month).isin(*months))
+
+    def until(self, name: str, day: date) -> DataFrame:
+        """An event table without the folders of months after `day`; whole if it is not split."""
+        return self._pruned(name, EVENT_MONTH, F.col(EVENT_MONTH) <= day)
 
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows of an event table that happened on the period's days."""
@@ -68,6 +66,12 @@ class Tables:
         size = Location(self.spark, table_path(self.data_dir, name)).size()
         return F.broadcast(self[name]) if size <= BROADCAST_LIMIT_BYTES else self[name]
 
+    def _pruned(self, name: str, month: str, is_wanted: Column) -> DataFrame:
+        rows = self._open(name)
+        if month in rows.columns:
+            rows = rows.where(is_wanted)
+        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
+
     def _open(self, name: str) -> DataFrame:
         """List a table's files once, so that all results of a job see the same rows."""
         if name not in self._opened:

@@ -118,10 +118,13 @@ def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius:
     """
     segments = len(bounds) - 1
     widest = max(end - start for start, end in pairwise(bounds))
-    flips = searching.sparkSession.range(1 << widest).where(F.bit_count("id") == radius)
+    spark = searching.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    flips = spark.range(1 << widest).where(F.bit_count("id") == radius)
     probe_number = segments * radius + F.col("segment")
     probes = (
-        searching.select("query_code", "reach", _segments_of("query_code", bounds))
+        searching.repartition(tasks, "query_code")
+        .select("query_code", "reach", _segments_of("query_code", bounds))
         .where(probe_number <= F.col("reach"))
         .withColumn("flips", flips.agg(F.collect_list("id")).scalar())
         .withColumn("flip", F.explode("flips"))
@@ -135,8 +138,9 @@ def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius:
             for number, (start, end) in enumerate(pairwise(bounds))
         )
     )
+    # Spark would judge the probes by the few queries they are exploded from, and broadcast them.
     return (
-        probes.join(index, ["segment", "bucket"])
+        probes.join(index.hint("shuffle_hash"), ["segment", "bucket"])
         .withColumn("distance", F.bit_count(difference))
         .where((F.col("distance") <= F.col("reach")) & (first_probe == probe_number))
         .select("query_code", "id", "distance")

@@ -10,14 +10,15 @@ Fleet, "Fast exact search in Hamming space with multi-index hashing", 2014).
 import math
 from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import positions
+from heatgrade.llm.arrays import literal_array, positions
 from heatgrade.llm.corpus import require
 from heatgrade.operators.joins import attach, union_all
 from heatgrade.operators.ordering import top_rows
-from heatgrade.sources.scratch import materialize
+from heatgrade.sources.scratch import distil, materialize
 
 CODE_BITS = 64
 
@@ -54,32 +55,34 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """
     require(k >= 1, "k must be at least 1")
     queries = materialize(_usable(queries).toDF("query_id", "query_code"))
+    found = distil(queries.sparkSession, lambda: _search(queries, _usable(items), k))
+    answers = attach(queries, found, ["query_code"], "inner")
+    return answers.select("query_id", "rank", F.col("id").alias("neighbor_id"), "distance")
+
+
+def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The ranked nearest items of each distinct `query_code`."""
     # Of the items that share a code, only the k smallest ids can ever be among the k nearest.
-    eligible = materialize(top_rows(_usable(items), ["code"], ["id"], k, "copy").drop("copy"))
+    eligible = materialize(top_rows(items, ["code"], ["id"], k, "copy").drop("copy"))
     bounds = _segment_bounds(eligible.count())
-    segments = len(bounds) - 1
     index = eligible.select("id", "code", _segments_of("code", bounds)).drop("width")
 
-    searching = queries.select("query_code").distinct().withColumn("reach", F.lit(CODE_BITS))
-    provisional, finished = [], []
+    # A query's `reach` is the distance of the last of its best so far. Until it has met k items,
+    # that is a placeholder without an id, further away than any code can be.
+    beyond_all = dict.fromkeys(["distance", "reach"], F.lit(CODE_BITS + 1))
+    undecided = queries.select("query_code").distinct().withColumns(beyond_all | {"rank": F.lit(1)})
+    decided = []
     for radius in count():
-        met = _verified(searching, index, bounds, radius)
+        met = _verified(undecided.where("rank = 1"), index, bounds, radius)
         best = materialize(
-            top_rows(union_all([met, *provisional]), ["query_code"], ["distance", "id"], k, "rank")
+            top_rows(union_all([met, undecided]), ["query_code"], ["distance", "id"], k, "rank")
+            .withColumn("reach", F.max("distance").over(Window.partitionBy("query_code")))
         )
-        kth = best.where(F.col("rank") == k).select("query_code", "distance")
-        searching = materialize(
-            searching.join(kth, "query_code", "left")
-            .select("query_code", F.coalesce("distance", "reach").alias("reach"))
-            .where(F.col("reach") >= segments * (radius + 1))
-        )
-        finished.append(best.join(searching, "query_code", "left_anti"))
-        if searching.isEmpty():
-            break
-        provisional = [best.join(searching, "query_code", "left_semi").drop("rank")]
-
-    answers = attach(queries, union_all(finished), ["query_code"], "inner")
-    return answers.select("query_id", "rank", F.col("id").alias("neighbor_id"), "distance")
+        is_covered = F.col("reach") < (len(bounds) - 1) * (radius + 1)
+        decided.append(best.where(is_covered & F.isnotnull("id")))
+        undecided = best.where(~is_covered)
+        if undecided.isEmpty():
+            return union_all(decided)
 
 
 def _usable(codes: DataFrame) -> DataFrame:
@@ -87,8 +90,8 @@ def _usable(codes: DataFrame) -> DataFrame:
 
 
 def _segment_bounds(items: int) -> list[int]:
-    """Where segments begin and end. About log2(items) bits leave about one item per bucket."""
-    ideal = round(CODE_BITS / math.log2(max(items, 2)))
+    """Where segments begin and end. Wider than log2(items) bits, most probes would meet nothing."""
+    ideal = math.ceil(CODE_BITS / math.log2(max(items, 2)))
     segments = min(max(ideal, _FEWEST_SEGMENTS), _MOST_SEGMENTS)
     return [CODE_BITS * segment // segments for segment in range(segments + 1)]
 
@@ -118,16 +121,14 @@ def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius:
     """
     segments = len(bounds) - 1
     widest = max(end - start for start, end in pairwise(bounds))
-    spark = searching.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    flips = spark.range(1 << widest).where(F.bit_count("id") == radius)
+    flips = np.flatnonzero(np.bitwise_count(np.arange(1 << widest)) == radius).tolist()
+    tasks = int(searching.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probe_number = segments * radius + F.col("segment")
     probes = (
         searching.repartition(tasks, "query_code")
         .select("query_code", "reach", _segments_of("query_code", bounds))
         .where(probe_number <= F.col("reach"))
-        .withColumn("flips", flips.agg(F.collect_list("id")).scalar())
-        .withColumn("flip", F.explode("flips"))
+        .withColumn("flip", F.explode(literal_array(flips, "int")))
         .where("shiftright(flip, width) = 0")
         .selectExpr("query_code", "reach", "segment", "bucket ^ flip AS bucket")
     )

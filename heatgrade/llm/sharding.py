@@ -53,18 +53,24 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = TOLERANCE)
     by_text = F.shiftleft(F.xxhash64(text_or_empty()), _ID_BITS)
     by_id = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    return shard_rows(docs, by_text.bitwiseOR(by_id), size, shards, tolerance)
+    return shard_rows(docs, by_text.bitwiseOR(by_id), size, shards, tolerance, ties=["doc_id"])
 
 
 def shard_rows(
-    rows: DataFrame, key: Column, size: Column, shards: int, tolerance: float = TOLERANCE
+    rows: DataFrame,
+    key: Column,
+    size: Column,
+    shards: int,
+    tolerance: float = TOLERANCE,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add or replace `sort_key`, `size`, `shard`, and the row's `slot` in its shard, from 0.
 
     Shards are consecutive ranges of the integer `key`; a null key or size counts as 0. Every
     boundary lies within `tolerance` of a shard's size from its ideal place or, where one key is
     too heavy for that, as near as it can. Rows with equal keys, such as repeated rows, share a
-    shard and each have a slot. A shard may be empty if a single key outweighs it.
+    shard and each have a slot, in the order of their size and then of the columns `ties`. A shard
+    may be empty if a single key outweighs it.
     """
     require(shards >= 1, "there must be at least one shard")
     measures = {"sort_key": key, "size": size}
@@ -81,7 +87,7 @@ def shard_rows(
     # Until the last step the column `shard` holds the number of the slice.
     own_slice = F.col("shard")
     first_slice = own_slice - own_slice % slices_per_shard
-    place = F.row_number().over(Window.partitionBy("shard").orderBy("sort_key", "size")) - 1
+    place = F.row_number().over(Window.partitionBy("shard").orderBy("sort_key", "size", *ties)) - 1
     return (
         _with_part(keyed, [splitter.key for splitter in splitters], "shard")
         .repartitionById(slices, "shard")

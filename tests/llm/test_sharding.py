@@ -87,3 +87,13 @@ def test_the_query_fills_forty_shards_to_within_one_document(spark, sample_dir):
     assert sorted(sizes) == list(range(40))
     assert all(abs(size - sizes.total() / 40) <= largest for size in sizes.values())
     assert_sorted_and_gapless(sharded)
+
+
+def test_copies_that_share_a_key_get_the_same_slots_in_any_input_order(spark):
+    def dealt(*ids):
+        copies = spark.range(*ids, numPartitions=1).selectExpr("id AS doc_id", "'same' AS text")
+        return shard_documents(copies, 4).toArrow()
+
+    forwards, backwards = dealt(0, 20_000, 1), dealt(19_999, -1, -1)
+    assert len(forwards["sort_key"].unique()) < len(forwards)
+    assert forwards.sort_by("doc_id").equals(backwards.sort_by("doc_id"))

@@ -18,8 +18,11 @@ from heatgrade.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the classifier rejects. A null text is judged as an empty one."""
-    return drop_low_quality(docs, quality_model(docs, sf_dir))
+    """Drop the rows that the classifier rejects. A null text is judged as an empty one.
+
+    The classifier learns from the folder's own documents, so `docs` need not have any labels.
+    """
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -34,8 +34,7 @@ END_OF_DOCUMENT_ID = 1
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each document, and whether its label was kept from the model."""
-    docs = _texts(spark, data_dir)
-    return score_quality(docs, quality_model(docs, data_dir)).select(
+    return score_quality(_texts(spark, data_dir), quality_model(spark, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -121,10 +120,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> ByteConvNet:
-    """The network learned from the folder's labels, of which one fold is held out to judge it."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return train_quality_model(docs, labels.where(~_is_held_out()))
+def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
+    """The network learned from the folder's labelled documents, with one fold held out."""
+    labels = read_table(spark, data_dir, "labels")
+    return train_quality_model(_texts(spark, data_dir), labels.where(~_is_held_out()))
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -70,3 +70,8 @@ def test_an_empty_corpus_runs_through(spark, sample_dir, out):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(f"{out}/{name}.parquet")
     assert corpus_pipeline.run(spark, out).isEmpty()
+
+
+def test_a_batch_without_labels_is_judged_by_the_labelled_documents(spark, sample_dir, planted):
+    batch = corpus(spark, [(doc_id, planted[doc_id]) for doc_id in (JUNK, COPY)])
+    assert tuples(corpus_pipeline.filter_quality(spark, batch, sample_dir), "doc_id") == [(COPY,)]

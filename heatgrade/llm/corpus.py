@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.operators.joins import attach
 from heatgrade.parameters import ParameterError
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import table_path
 
 IDENTITY = ["doc_id", "text_hash"]
@@ -70,10 +71,17 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return attach(_wrapped(docs), listed.select(*IDENTITY), IDENTITY, "left_anti").select("doc.*")
 
 
-def one_row_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of `docs` for each `IDENTITY` in `listed`."""
-    chosen = attach(_wrapped(docs), listed.select(*IDENTITY), IDENTITY, "left_semi")
-    return chosen.dropDuplicates(IDENTITY).select("doc.*")
+def one_row_each(docs: DataFrame, judged: DataFrame, wanted: str) -> DataFrame:
+    """One row of `docs` for each document whose flag `wanted` is true.
+
+    `judged` has the `IDENTITY` and that flag of every row of `docs`. Only repeated rows need to
+    meet their copies, so all other texts pass through one join and no aggregate.
+    """
+    counted = judged.groupBy(*IDENTITY, wanted).agg(F.count("*").alias("copies"))
+    exceptions = materialize(counted.where(~F.col(wanted) | (F.col("copies") > 1)).drop("copies"))
+    repeated = broadcast_if_small(exceptions.where(wanted).select(*IDENTITY))
+    copies = attach(_wrapped(docs), repeated, IDENTITY, "left_semi")
+    return without(docs, exceptions).union(copies.dropDuplicates(IDENTITY).select("doc.*"))
 
 
 def first_by_hash(rows: DataFrame, limit: int) -> DataFrame:

@@ -69,8 +69,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Keep, unchanged, one row of the first document of each of the `near_duplicate_groups`."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return one_row_each(docs, groups.where("is_first"))
+    return one_row_each(docs, near_duplicate_groups(docs, shingle_words, max_distance), "is_first")
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -66,6 +66,13 @@ def test_one_row_of_each_group_stays(spread_spark):
     assert_keeps_own_columns(kept)
 
 
+def test_a_row_that_fills_the_table_stays_once_or_goes_wholly(spread_spark):
+    text, other = prose(1, 50), prose(2, 50)
+    rows = [(1, text)] * 300 + [(2, text)] * 300 + [(None, other)] * 300 + [(3, prose(3, 50))]
+    kept = drop_near_duplicates(corpus(spread_spark, rows))
+    assert tuples(kept, "doc_id") == [(1,), (3,), (None,)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(corpus(spark, [])).isEmpty()
 

@@ -71,7 +71,8 @@ class ByteConvNet(NamedTuple):
             texts = random.integers(len(examples), size=_BATCH_TEXTS)
             batch = np.stack([random.choice(examples[text], _BATCH_CHUNKS) for text in texts])
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
-            gradients = net.gradients(_cropped(batch, random), targets[texts])
+            varied = _cropped(_with_repeated_phrase(batch, random), random)
+            gradients = net.gradients(varied, targets[texts])
             for weights, gradient, mean, square in zip(net, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)
@@ -144,6 +145,15 @@ class ByteConvNet(NamedTuple):
         return np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
 
 
+def _with_repeated_phrase(batch: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Repeat a few bytes in each chunk, so that a chance echo is not held against good prose."""
+    places, half = np.arange(CHUNK_BYTES), CHUNK_BYTES // 2
+    starts = random.integers(half, CHUNK_BYTES, (*batch.shape[:2], 1))
+    ends = starts + random.integers(ECHO_BYTES + FILTER_BYTES - 1, size=starts.shape)
+    is_copied = (starts <= places) & (places < ends) & (batch != _PADDING)
+    return np.where(is_copied, np.roll(batch, half, axis=2), batch)
+
+
 def _cropped(batch: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Cut some texts' chunks short, so that every cue is learned and not only the plainest one."""
     lengths = random.choice(_CROP_BYTES, (len(batch), 1, 1))

@@ -1,16 +1,20 @@
 """Which licence each file of a source tree is under.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF
-vectors, which is a join on their terms. A file without a notice of its own inherits from the
-licence file of its nearest folder that has one, which is a join on the prefixes of its path.
+Passages are compared with templates by the cosine of sparse TF-IDF vectors, which is a join on
+their terms. A comparison is skipped only where an upper bound on the cosine rules a match out.
+A file without a notice of its own inherits from the licence file of its nearest folder that has
+one, which is a join on the prefixes of its path.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import let
 from heatgrade.llm.arrays import positions
-from heatgrade.llm.corpus import IDENTITY, broadcast_if_small, identity
+from heatgrade.llm.corpus import BROADCAST_LIMIT_ROWS, IDENTITY, broadcast_if_small, identity
 from heatgrade.llm.license_templates import RIGHTS_RESERVED, standard_templates
 from heatgrade.operators.joins import attach
 from heatgrade.sources.scratch import materialize
@@ -21,16 +25,33 @@ LEAST_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-_LEGAL_WORDING = "(?i)licen[sc]|rights reserved|public domain|permission|redistribut|cc by"
 _END_OF_COMMENT_BLOCK = r"\n(?![ \t]*(#|//|\*|--|;))"
 
 # Words that frame a notice without telling which licence it is.
 _FRAMING_WORDS = """a an and available c code content copyright distributed file identifier is it of
     project released spdx terms the this under v work""".split()
 
+# Abbreviations that are also ordinary words, like the German "mit". If a passage shares nothing
+# else with a template, it is a notice only if it spells them as abbreviations.
+_HOMOGRAPHS = ["mit", "by", "nd", "by nd"]
+
+# Similarities are rounded, so a bound may lie this far below one that is accepted.
+_ROUNDING = 1e-6
+
+# With more shared terms than this, computing a cosine is cheaper than bounding it first.
+_FEW_TERMS = 8
+
 _FILE = [*IDENTITY, "path"]
 
 
+class _Index(NamedTuple):
+    """The `idf` of each term, its `expected` weight in each template, and both by template."""
+
+    vocabulary: DataFrame
+    expected: DataFrame
+    profiles: DataFrame
+
+
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, least_similarity: float = LEAST_SIMILARITY
 ) -> DataFrame:
@@ -44,20 +65,25 @@ def scan_licenses(
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    listed = materialize(files.select(*identity(), "path", _passages(is_license_file)))
-    passages = listed.select(*_FILE, F.explode("passages").alias("text")).withColumn(
-        "passage", F.md5("text")
+    index = _index(templates)
+    floor = least_similarity - _ROUNDING
+    stretches = materialize(_stretches(files, is_license_file, index, floor))
+    close_matches = (
+        _cosines(_passages(stretches, index, floor), index)
+        .where(F.col("template") == F.col("candidate"))
+        .where(F.col("similarity") >= least_similarity)
+        .where(F.col("abbreviates") | ~F.col("only_homographs"))
+        .groupBy("stretch", "license")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    matches = match_templates(passages.select("passage", "text").distinct(), templates)
-    close_matches = matches.where(F.col("similarity") >= least_similarity)
     notices = (
-        attach(passages, close_matches, ["passage"], "inner")
+        attach(stretches.select(*_FILE, "stretch"), close_matches, ["stretch"], "inner")
         .groupBy(*_FILE)
         .agg(F.min(_statement(F.col("license"), F.col("similarity"))).alias("own"))
     )
     unrecognised = F.when(is_license_file, _statement(F.lit(UNRECOGNISED), F.lit(0.0)))
     stated = materialize(
-        attach(listed, notices, _FILE)
+        attach(files.select(*identity(), "path"), notices, _FILE)
         .withColumns({"folder": _folder(), "own": F.coalesce("own", unrecognised)})
         .select("doc_id", "path", "folder", "own")
     )
@@ -80,57 +106,178 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     Terms are words and pairs of adjacent words. Their rarity is measured among the licences, so a
     file's result does not depend on the other files; a term that no licence uses has weight 1.
     """
+    worded = passages.select("passage", _words(F.col("text")).alias("words"))
+    return _cosines(worded, _index(templates)).select("passage", "license", "similarity")
+
+
+def _index(templates: DataFrame) -> _Index:
     templates = templates.select("license", "text").dropna().distinct()
-    known = materialize(
-        _term_counts(templates.withColumn("template", F.md5("text")), ["license", "template"])
+    worded = templates.select(
+        "license",
+        F.xxhash64("license", "text").alias("template"),
+        _words(F.col("text")).alias("words"),
     )
+    known = materialize(_term_counts(worded))
     licenses = known.select("license").distinct().count()
     rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
     vocabulary = broadcast_if_small(materialize(known.groupBy("term").agg(rarity.alias("idf"))))
+    expected = materialize(_unit_vectors(known, vocabulary, "expected"))
+    weights = F.map_from_entries(F.collect_list(F.struct("term", F.struct("idf", "expected"))))
+    profiles = materialize(expected.groupBy("template").agg(weights.alias("weights")))
+    if expected.count() <= BROADCAST_LIMIT_ROWS:
+        expected, profiles = F.broadcast(expected), F.broadcast(profiles)
+    return _Index(vocabulary, expected.drop("idf"), profiles)
+
+
+def _unit_vectors(counts: DataFrame, vocabulary: DataFrame, name: str) -> DataFrame:
+    keys = counts.drop("term", "count").columns
+    weight = _weight(F.col("count"), F.coalesce("idf", F.lit(1.0)))
+    weighted = counts.join(vocabulary, "term", "left").withColumn("weight", weight)
+    # Only terms of the vocabulary are gathered, so the templates bound the array.
+    shared = F.collect_list(F.when(F.isnotnull("idf"), F.struct("term", "idf", "weight")))
+    return (
+        weighted.groupBy(*keys)
+        .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), shared.alias("shared"))
+        .select(*keys, "norm", F.inline("shared"))
+        .select(*keys, "term", "idf", (F.col("weight") / F.col("norm")).alias(name))
+    )
+
 
-    def unit_vectors(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
-        weighted = counts.join(vocabulary, "term", "left").withColumn("weight", weight)
-        # Only terms of the vocabulary are gathered, so the templates bound the array.
-        shared = F.collect_list(F.when(F.isnotnull("idf"), F.struct("term", "weight")))
-        return (
-            weighted.groupBy(*keys)
-            .agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), shared.alias("shared"))
-            .select(*keys, "norm", F.inline("shared"))
-            .select(*keys, "term", (F.col("weight") / F.col("norm")).alias(name))
+def _cosines(passages: DataFrame, index: _Index) -> DataFrame:
+    """The `similarity` of `words` to the templates; the other columns tell the passages apart."""
+    return (
+        _unit_vectors(_term_counts(passages), index.vocabulary, "seen")
+        .join(index.expected, "term")
+        .groupBy(*passages.drop("words").columns, "license", "template")
+        .agg(
+            F.round(F.sum(F.col("seen") * F.col("expected")), 6).alias("similarity"),
+            F.bool_and(F.col("term").isin(_HOMOGRAPHS)).alias("only_homographs"),
         )
+    )
+
 
-    expected = materialize(unit_vectors(known, ["license", "template"], "expected"))
+def _candidates(files: DataFrame, index: _Index, floor: float) -> DataFrame:
+    """For each text, the `templates` whose `_coverage` by the whole text is at least `floor`."""
+    terms = F.array_distinct(_terms(_words(F.col("text"))))
     return (
-        unit_vectors(_term_counts(passages, ["passage"]), ["passage"], "seen")
-        .join(broadcast_if_small(expected), "term")
-        .groupBy("passage", "license", "template")
-        .agg(F.round(F.sum(F.col("seen") * F.col("expected")), 6).alias("similarity"))
-        .drop("template")
+        files.select(*identity(), "text")
+        .select(*IDENTITY, F.explode(terms).alias("term"))
+        .join(index.expected, "term")
+        .groupBy(*IDENTITY, "template")
+        .agg(F.sqrt(F.sum(F.col("expected") ** 2)).alias("coverage"))
+        .where(F.col("coverage") >= floor)
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list("template").alias("templates"))
     )
 
 
-def _passages(is_license_file: Column) -> Column:
-    """The lines and comment blocks with legal wording anywhere in a text; a licence file whole."""
+def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor: float) -> DataFrame:
+    """The stretches of each file that hold enough of a `template`, as lists of `parts`.
+
+    Each line, each comment block and the whole of a licence file is a stretch of one part.
+    """
+
+    def part(text: Column) -> Column:
+        return F.struct(_words(text).alias("words"), _abbreviates(text).alias("abbreviates"))
+
+    def parts(texts: Column) -> Column:
+        return F.filter(F.transform(texts, part), lambda each: F.size(each["words"]) > 0)
+
     text = F.col("text")
-    whole = F.array(F.when(is_license_file, text))
-    parts = F.concat(F.split(text, "\n"), F.split(text, _END_OF_COMMENT_BLOCK), whole)
-    legal = F.filter(F.array_distinct(parts), lambda part: part.rlike(_LEGAL_WORDING))
-    return F.when(text.rlike(_LEGAL_WORDING), legal).alias("passages")
+    comments = F.filter(F.split(text, _END_OF_COMMENT_BLOCK), lambda block: block.contains("\n"))
+    blocks = parts(F.array_append(comments, F.when(is_license_file, text))).alias("blocks")
+    lines = parts(F.split(text, "\n")).alias("lines")
+    stretches = F.transform(F.concat("lines", "blocks"), lambda each: F.array(each))
+    candidates = materialize(_candidates(files, index, floor))
+    return (
+        attach(files.select(*identity(), "path", "text"), candidates, IDENTITY, "inner")
+        .select(*_FILE, "templates", lines, blocks)
+        .withColumn("template", F.explode("templates"))
+        .select(*_FILE, "template", F.explode(stretches).alias("parts"))
+        .join(index.profiles, "template")
+        .where(_coverage(_terms(F.flatten("parts.words"))) >= floor)
+        .select(*_FILE, "template", "parts")
+        .withColumn("stretch", F.md5(F.to_json(F.struct("template", "parts"))))
+    )
 
 
-def _term_counts(texts: DataFrame, keys: list[str]) -> DataFrame:
-    one_spelling = F.regexp_replace(F.lower("text"), r"\blicen[sc]\w*", "license")
+def _passages(stretches: DataFrame, index: _Index, floor: float) -> DataFrame:
+    """The `words` of each distinct stretch, if they could match its `candidate` template."""
+    return (
+        stretches.select("stretch", "template", "parts")
+        .dropDuplicates(["stretch"])
+        .withColumn("words", F.flatten("parts.words"))
+        .withColumn("abbreviates", F.array_contains("parts.abbreviates", True))
+        .join(index.profiles, "template")
+        .where(let(_terms(F.col("words")), _ceiling) >= floor)
+        .select("stretch", F.col("template").alias("candidate"), "abbreviates", "words")
+    )
+
+
+def _coverage(terms: Column) -> Column:
+    """The norm of the template's `weights` on these terms.
+
+    By the Cauchy-Schwarz inequality, no passage made of some of the terms has a higher cosine.
+    """
+    shared = F.array_intersect(terms, F.map_keys("weights"))
+    return F.sqrt(_total(shared, lambda term: F.col("weights")[term]["expected"] ** 2))
+
+
+def _ceiling(terms: Column) -> Column:
+    """A bound on the cosine to the template's `weights`: other terms get the least weight, 1."""
+
+    def weighed(term: Column) -> Column:
+        known = F.col("weights")[term]
+        count = F.size(terms) - F.size(F.array_remove(terms, term))
+        seen = _weight(count, known["idf"])
+        return F.struct(seen.alias("seen"), known["expected"].alias("expected"))
+
+    def cosine(shared: Column) -> Column:
+        others = F.size(F.array_distinct(terms)) - F.size(shared)
+        norm = F.sqrt(others + _total(shared, lambda term: term["seen"] ** 2))
+        return F.try_divide(_total(shared, lambda term: term["seen"] * term["expected"]), norm)
+
+    def bound(shared: Column) -> Column:
+        is_cheap = F.size(shared) <= _FEW_TERMS
+        return F.when(is_cheap, let(F.transform(shared, weighed), cosine)).otherwise(1.0)
+
+    return let(F.array_intersect(terms, F.map_keys("weights")), bound)
+
+
+def _total(items: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + value(item))
+
+
+def _weight(count: Column, idf: Column) -> Column:
+    return (1 + F.log(count)) * idf
+
+
+def _words(text: Column) -> Column:
+    one_spelling = F.regexp_replace(F.lower(text), r"\blicen[sc]\w*", "license")
     without_years = F.regexp_replace(one_spelling, r"\b(19|20)\d\d\b|(?<=\d)\.0\b", " ")
     tokens = F.regexp_extract_all(without_years, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+    return F.filter(tokens, lambda token: ~token.isin(_FRAMING_WORDS))
 
+
+def _abbreviates(text: Column) -> Column:
+    """Whether `_HOMOGRAPHS` are spelt as abbreviations. Capitals among capitals do not show it."""
+    stands_out = text.rlike(r"\b(MIT|ND)\b") & text.rlike(r"\p{Ll}")
+    return stands_out | text.rlike(r"^\s*MIT\s*$") | F.lower(text).contains("by-nd")
+
+
+def _terms(words: Column) -> Column:
     def with_pairs(words: Column) -> Column:
         starts = positions(F.size(words) - 1)
         pairs = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
         return F.concat(words, pairs)
 
-    terms = let(F.filter(tokens, lambda token: ~token.isin(_FRAMING_WORDS)), with_pairs)
-    return texts.select(*keys, F.explode(terms).alias("term")).groupBy(*keys, "term").count()
+    return let(words, with_pairs)
+
+
+def _term_counts(worded: DataFrame) -> DataFrame:
+    keys = worded.drop("words").columns
+    terms = F.explode(_terms(F.col("words"))).alias("term")
+    return worded.select(*keys, terms).groupBy(*keys, "term").count()
 
 
 def _statement(license_name: Column, similarity: Column) -> Column:

@@ -21,6 +21,12 @@ def commented(text):
     )
 
 
+def licenses_of(spark, texts, **options):
+    files = frame(spark, FILES, [(n, f"file{n}", text) for n, text in enumerate(texts)])
+    found = by_key(scan_licenses(files, **options), "doc_id", "license", "similarity")
+    return [found[n] for n in range(len(texts))]
+
+
 def test_the_cosine_is_that_of_the_weighted_terms(spark):
     templates = frame(spark, "license string, text string", [("R", "red fox"), ("B", "blue fox")])
     passages = frame(spark, "passage int, text string", [(1, "Red fox, fox")])
@@ -51,6 +57,34 @@ def test_headers_and_short_notices_are_recognised_anywhere_in_a_text(spark):
     assert {notice: found[n] for n, notice in enumerate(notices)} == notices
 
 
+def test_a_notice_needs_no_legal_keyword_but_ordinary_words_are_no_notice(spark):
+    notices = {
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "Content is available under CC-BY-SA 4.0": "CC-BY-SA-4.0",
+        "Released under the GNU GPL v3": "GPL-3.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "Released under MIT": "MIT",
+        "license: mit": "MIT",
+        "MIT": "MIT",
+        "cc-by-nd": "CC-BY-ND-4.0",
+        "Mit freundlichen Grüßen": None,
+        "Kommst du mit?": None,
+        "KOMM MIT!": None,
+        "divide by nd": None,
+    }
+    texts = [f"{prose(1, 40)}\n{notice}\n{prose(2, 40)}" for notice in notices]
+    assert [name for name, _ in licenses_of(spark, texts)] == list(notices.values())
+
+
+def test_other_templates_match_right_down_to_the_least_similarity(spark):
+    templates = frame(spark, "license string, text string", [("R", "red fox"), ("B", "blue fox")])
+    passages = frame(spark, "passage int, text string", [(1, "red red hen")])
+    ((least,),) = tuples(match_templates(passages, templates), "similarity")
+    texts = ["red red hen", "red red hen house"]
+    found = licenses_of(spark, texts, templates=templates, least_similarity=least)
+    assert found == [("R", least), (None, None)]
+
+
 def test_a_file_inherits_from_the_nearest_licence_file(spread_spark):
     tree = {
         "repo/LICENSE": TEMPLATES["MIT"][-1],

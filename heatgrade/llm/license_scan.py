@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import let
-from heatgrade.llm.arrays import positions
+from heatgrade.llm.arrays import positions, running_sums
 from heatgrade.llm.corpus import BROADCAST_LIMIT_ROWS, IDENTITY, broadcast_if_small, identity
 from heatgrade.llm.license_templates import RIGHTS_RESERVED, standard_templates
 from heatgrade.operators.joins import attach
@@ -117,7 +117,7 @@ def _index(templates: DataFrame) -> _Index:
         F.xxhash64("license", "text").alias("template"),
         _words(F.col("text")).alias("words"),
     )
-    known = materialize(_term_counts(worded))
+    known = materialize(_term_counts(worded.withColumn("length", F.size("words"))))
     licenses = known.select("license").distinct().count()
     rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
     vocabulary = broadcast_if_small(materialize(known.groupBy("term").agg(rarity.alias("idf"))))
@@ -163,18 +163,19 @@ def _candidates(files: DataFrame, index: _Index, floor: float) -> DataFrame:
         files.select(*identity(), "text")
         .select(*IDENTITY, F.explode(terms).alias("term"))
         .join(index.expected, "term")
-        .groupBy(*IDENTITY, "template")
+        .groupBy(*IDENTITY, "template", "length")
         .agg(F.sqrt(F.sum(F.col("expected") ** 2)).alias("coverage"))
         .where(F.col("coverage") >= floor)
         .groupBy(*IDENTITY)
-        .agg(F.collect_list("template").alias("templates"))
+        .agg(F.collect_list(F.struct("template", "length")).alias("templates"))
     )
 
 
 def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor: float) -> DataFrame:
-    """The stretches of each file that hold enough of a `template`, as lists of `parts`.
+    """The stretches of each file that could match a `template`, as lists of `parts`.
 
-    Each line, each comment block and the whole of a licence file is a stretch of one part.
+    A stretch begins at every line, and has the lines that the template could reach from there.
+    A comment block or the whole of a licence file, however long, is also a stretch of one part.
     """
 
     def part(text: Column) -> Column:
@@ -187,33 +188,59 @@ def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor:
     comments = F.filter(F.split(text, _END_OF_COMMENT_BLOCK), lambda block: block.contains("\n"))
     blocks = parts(F.array_append(comments, F.when(is_license_file, text))).alias("blocks")
     lines = parts(F.split(text, "\n")).alias("lines")
-    stretches = F.transform(F.concat("lines", "blocks"), lambda each: F.array(each))
-    candidates = materialize(_candidates(files, index, floor))
+    runs = _longest_runs(F.col("lines"), F.col("length"))
+    stretches = F.concat(runs, F.transform("blocks", lambda block: F.array(block)))
+    candidates = broadcast_if_small(materialize(_candidates(files, index, floor)))
     return (
         attach(files.select(*identity(), "path", "text"), candidates, IDENTITY, "inner")
         .select(*_FILE, "templates", lines, blocks)
-        .withColumn("template", F.explode("templates"))
+        .select(*_FILE, "lines", "blocks", F.inline("templates"))
         .select(*_FILE, "template", F.explode(stretches).alias("parts"))
         .join(index.profiles, "template")
         .where(_coverage(_terms(F.flatten("parts.words"))) >= floor)
+        .where(F.exists(_beginnings(), lambda run: _could_match(run, floor)))
         .select(*_FILE, "template", "parts")
         .withColumn("stretch", F.md5(F.to_json(F.struct("template", "parts"))))
     )
 
 
+def _longest_runs(lines: Column, length: Column) -> Column:
+    """Each line together with the lines that hold the next `length` words."""
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, at: Column) -> Column:
+            # Slicing would copy the whole array for every line, so the lines are picked by number.
+            near = F.sequence(at, F.least(at + length, F.size(ends) - 1))
+            reached = F.filter(near, lambda n: ends[F.greatest(n - 1, at)] - end < length)
+            return F.transform(reached, lambda n: lines[n])
+
+        return F.transform(ends, run)
+
+    return let(running_sums(F.transform(lines, lambda line: F.size(line["words"]))), runs)
+
+
 def _passages(stretches: DataFrame, index: _Index, floor: float) -> DataFrame:
-    """The `words` of each distinct stretch, if they could match its `candidate` template."""
+    """The `words` of each distinct stretch up to each part, if they could match its `candidate`."""
     return (
         stretches.select("stretch", "template", "parts")
         .dropDuplicates(["stretch"])
+        .select("stretch", "template", F.posexplode(_beginnings()).alias("last", "parts"))
         .withColumn("words", F.flatten("parts.words"))
         .withColumn("abbreviates", F.array_contains("parts.abbreviates", True))
         .join(index.profiles, "template")
-        .where(let(_terms(F.col("words")), _ceiling) >= floor)
-        .select("stretch", F.col("template").alias("candidate"), "abbreviates", "words")
+        .where(_could_match(F.col("parts"), floor))
+        .select("stretch", "last", F.col("template").alias("candidate"), "abbreviates", "words")
     )
 
 
+def _beginnings() -> Column:
+    return F.transform("parts", lambda _, last: F.slice("parts", 1, last + 1))
+
+
+def _could_match(parts: Column, floor: float) -> Column:
+    return let(_terms(F.flatten(parts["words"])), _ceiling) >= floor
+
+
 def _coverage(terms: Column) -> Column:
     """The norm of the template's `weights` on these terms.
 
@@ -253,8 +280,9 @@ def _weight(count: Column, idf: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    one_spelling = F.regexp_replace(F.lower(text), r"\blicen[sc]\w*", "license")
-    without_years = F.regexp_replace(one_spelling, r"\b(19|20)\d\d\b|(?<=\d)\.0\b", " ")
+    # Testing for a word boundary is slow, so both patterns look at the characters first.
+    one_spelling = F.regexp_replace(F.lower(text), r"licen(?<=\blicen)[sc]\w*", "license")
+    without_years = F.regexp_replace(one_spelling, r"(?=[12.])(\b(19|20)\d\d\b|(?<=\d)\.0\b)", " ")
     tokens = F.regexp_extract_all(without_years, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
     return F.filter(tokens, lambda token: ~token.isin(_FRAMING_WORDS))
 

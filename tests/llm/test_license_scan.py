@@ -1,6 +1,8 @@
 """Recognising licences and inheriting them through folders. All files are made up."""
 
 import math
+import random
+import textwrap
 from itertools import cycle
 
 import pytest
@@ -85,6 +87,41 @@ def test_other_templates_match_right_down_to_the_least_similarity(spark):
     assert found == [("R", least), (None, None)]
 
 
+def test_a_wrapped_header_is_compared_whole_in_any_comment_style(spark):
+    styles = ["{}", '"""\n{}\n"""', "<!--\n{}\n-->", "/*\n{}\n*/"]
+    headers = {}
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+        paragraphs = " ".join(TEMPLATES[name][-1].split()).split(": ")
+        for style, width in zip(styles, [80, 80, 60, 20]):
+            wrapped = ":\n\n".join(textwrap.fill(each, width) for each in paragraphs)
+            header = style.format(f"Copyright 2021 Example Ltd\nAll rights reserved.\n\n{wrapped}")
+            headers[f"{prose(1, 300)}\n{header}\n{prose(2, 300)}"] = (name, 1.0)
+    assert licenses_of(spark, list(headers)) == list(headers.values())
+
+
+def test_the_scan_finds_the_best_of_all_runs_of_lines(spark):
+    words = "red fox runs over green hills".split()
+    templates = frame(spark, "license string, text string", [("R", " ".join(words))])
+    chance = random.Random(1)
+    pool = [*words, *prose(1, 8).split()]
+    files = [[chance.choices(pool, k=chance.randint(0, 4)) for _ in range(9)] for _ in range(60)]
+    runs = [
+        (n, " ".join(sum(lines[first : last + 1], [])))
+        for n, lines in enumerate(files)
+        for first in range(9)
+        for last in range(first, 9)
+        if sum(map(len, lines[first + 1 : last])) < len(words)
+    ]
+    passages = frame(spark, "passage int, text string", list(enumerate(text for _, text in runs)))
+    best = [None] * len(files)
+    for similarity, run in tuples(match_templates(passages, templates), "similarity", "passage"):
+        if similarity >= 0.5:
+            best[runs[run][0]] = max(similarity, best[runs[run][0]] or 0)
+    assert 10 < best.count(None) < 50
+    texts = ["\n".join(map(" ".join, lines)) for lines in files]
+    assert [similarity for _, similarity in licenses_of(spark, texts, templates=templates)] == best
+
+
 def test_a_file_inherits_from_the_nearest_licence_file(spread_spark):
     tree = {
         "repo/LICENSE": TEMPLATES["MIT"][-1],

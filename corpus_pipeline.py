@@ -12,7 +12,7 @@ from heatgrade.llm.corpus import read_table
 from heatgrade.llm.decontamination import drop_contaminated
 from heatgrade.llm.line_dedup import drop_repeated_lines
 from heatgrade.llm.quality import drop_low_quality
-from heatgrade.llm.queries import quality_model, sequence_layout
+from heatgrade.llm.queries import packed_tokens, quality_model
 from heatgrade.llm.simhash import drop_near_duplicates
 from heatgrade.sources.scratch import materialize
 
@@ -41,8 +41,11 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every row out in training sequences; a null or empty text is its end marker alone."""
-    return sequence_layout(docs)
+    """Lay every row's token `ids` out in training sequences, with one row per piece.
+
+    A null or empty text is its end marker alone.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -131,12 +131,21 @@ def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
     The tokenizer lies in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.
     """
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `sequence_layout` with each piece's `ids`, which is all `assemble_sequences` needs."""
+    return pack_pieces(_pieces(docs, tokenizer_dir))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     require(bool(tokenizer_dir), f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
     tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_NAME)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,17 @@
 """The stages of the corpus pipeline, one after another."""
 
+import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from heatgrade.llm.corpus import read_table
+from heatgrade.llm.packing import assemble_sequences
+from heatgrade.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_NAME
 from heatgrade.sources.scratch import materialize
 from tests.llm.support import assert_keeps_own_columns, corpus, odd_rows
 from tests.support.compare import by_key, tuples
@@ -66,6 +71,23 @@ def test_all_but_the_last_stage_return_the_columns_they_were_given(outputs):
     assert first_pieces == Counter(tables[-1]["doc_id"].to_pylist())
 
 
+def test_the_result_alone_gives_the_tokens_of_every_kept_text(spark, outputs):
+    pieces = outputs["packing"]
+    sequences = by_key(assemble_sequences(spark.createDataFrame(pieces)), "sequence_id", "ids")
+    found = Counter()
+    places = tuples(pieces, "doc_id", "start", "length", "sequence_id", "offset")
+    for doc_id, start, length, sequence, offset in places:
+        ids = np.frombuffer(sequences[sequence], "<u4")[offset:][:length]
+        found.update((doc_id, *each) for each in enumerate(ids.tolist(), start))
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    expected = Counter()
+    for doc_id, text in tuples(outputs["benchmark_decontamination"], "doc_id", "text"):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_OF_DOCUMENT_ID]
+        expected.update((doc_id, *each) for each in enumerate(ids))
+    assert found == expected
+
+
 def test_an_empty_corpus_runs_through(spark, sample_dir, out):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(f"{out}/{name}.parquet")

@@ -1,5 +1,7 @@
 """Moving batches of byte strings between Arrow and NumPy inside a task, without copies."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,3 +29,23 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers from each of `starts`, as many as its length says, end to end."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def runs(is_kept: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest runs of kept bytes that cross none of the `cuts`."""
+    is_joined = np.zeros(len(is_kept) + 1, bool)
+    is_joined[1:-1] = is_kept[:-1] & is_kept[1:]
+    is_joined[cuts] = False
+    return np.flatnonzero(is_kept & ~is_joined[:-1]), np.flatnonzero(is_kept & ~is_joined[1:]) + 1
+
+
+def slices(
+    batch: pa.RecordBatch, column: str, most_bytes: int, most_rows: int = 2**31
+) -> Iterator[pa.RecordBatch]:
+    """The batch in parts with at most so many rows and bytes in `column`, or else a single row."""
+    offsets, start = unpack(batch[column])[1], 0
+    while start < len(batch):
+        fitting = np.searchsorted(offsets, offsets[start] + most_bytes, "right") - 1 - start
+        rows = max(min(fitting, most_rows), 1)
+        yield batch.slice(start, rows)
+        start += rows

@@ -10,11 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrade.llm.clustering import cluster_vectors, quantised
 from heatgrade.llm.convnet import ByteConvNet
 from heatgrade.llm.corpus import read_table, require, text_or_empty
 from heatgrade.llm.decontamination import flag_contamination
 from heatgrade.llm.hamming_search import nearest_codes, sign_code
+from heatgrade.llm.lexical_search import build_index, search
 from heatgrade.llm.line_dedup import remove_repeated_lines
+from heatgrade.llm.linear_grouping import fit_pieces
 from heatgrade.llm.markov import RandomnessModel, bootstrap_samples
 from heatgrade.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from heatgrade.llm.quality import KEEP_FROM, score_quality, train_quality_model
@@ -30,6 +33,11 @@ QUERY_EVERY = 20
 SHARDS = 40
 TOKENIZER_NAME = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
+WORD_TOKENIZER_NAME = "word_bpe_49k.json"
+LONG_SEQUENCE_TOKENS = 4096
+SEARCH_RESULTS = 10
+EMBEDDING_SCALE = 1024
+CLUSTERING = {"dimensions": 64, "k": 8, "rounds": 10, "seed": 3}
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +128,35 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(_texts(spark, data_dir))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, its distance, and the cluster's inertia and digest."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), quantised(F.col("embedding"), EMBEDDING_SCALE).alias("vector")
+    )
+    members, clusters = cluster_vectors(vectors, **CLUSTERING)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    described = clusters.withColumn("centroid_sha256", digest)
+    return members.join(F.broadcast(described), "cluster", "left").selectExpr(
+        "id AS vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten of all documents that match its terms best."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    found = search(build_index(_texts(spark, data_dir)), items, SEARCH_RESULTS)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def fitted_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in few long sequences; only those that outgrow one are cut."""
+    tokenizer_file, capacity = _tokenizer_file(WORD_TOKENIZER_NAME), LONG_SEQUENCE_TOKENS
+    pieces = token_pieces(_texts(spark, data_dir), tokenizer_file, END_OF_DOCUMENT_ID, capacity)
+    number = (F.col("start") / capacity).cast("int").alias("piece")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return fit_pieces(pieces.select("doc_id", number, "start", "length", checksum), capacity)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ByteConvNet:
     """The network learned from the folder's labelled documents, with one fold held out."""
     labels = read_table(spark, data_dir, "labels")
@@ -140,14 +177,18 @@ def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
-    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    require(bool(tokenizer_dir), f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}")
-    tokenizer_file = os.path.join(tokenizer_dir, TOKENIZER_NAME)
+    tokenizer_file = _tokenizer_file(TOKENIZER_NAME, tokenizer_dir)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
+def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    require(bool(tokenizer_dir), f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(tokenizer_dir, name)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from heatgrade.llm.buffers import offsets_of, pack, ranges, unpack
 from heatgrade.llm.corpus import require, text_or_empty
+from heatgrade.llm.word_encoder import drops_white_space, encode_by_word
 
 ID_BYTES = 4
 
@@ -59,8 +60,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
 class BatchEncoder:
     """Gives the ids of a `tokenizers` definition, without added special tokens, for whole batches.
 
-    A byte-level tokenizer never merges across a space that precedes a word. For such a one, each
-    distinct word of a batch is encoded only once, which is several times faster on prose.
+    A byte-level tokenizer never merges across a space that precedes a word. For such a one, and
+    for one that drops white space, each distinct word of a batch is encoded only once, which is
+    several times faster on prose.
     """
 
     def __init__(self, definition: str):
@@ -69,6 +71,7 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _splits_before_words(settings)
+        self._drops_white_space = drops_white_space(settings)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -78,6 +81,8 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets between the texts."""
+        if self._drops_white_space:
+            return encode_by_word(self._tokenizer, texts)
         if not self._by_word:
             return self._encode_each(texts)
         words, first_words = self._dictionary_of_words(texts)

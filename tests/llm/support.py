@@ -27,6 +27,11 @@ def prose(seed: int, words: int) -> str:
     )
 
 
+def megabyte(seed: int) -> str:
+    """Lines of prose that take over a million bytes."""
+    return "\n".join(prose(seed * 1000 + line, 150) for line in range(1000))
+
+
 def odd_rows() -> Rows:
     """Null, empty, blank and very long texts, a null id, a repeated row and a repeated id."""
     return [
@@ -62,6 +67,6 @@ def assert_native(rows: DataFrame) -> None:
 def stated_result(data_dir: str, name: str) -> pa.Table:
     """What the SQL statement of that name gives over a corpus folder."""
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "benchmark"):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statements()[name]).to_arrow_table()

@@ -2,6 +2,7 @@
 
 from heatgrade.parameters import ALL, ParameterError, Role
 from heatgrade.period import Period
+from heatgrade.sources.editions import Edition
 from heatgrade.sources.tables import Tables
 
-__all__ = ["ALL", "ParameterError", "Period", "Role", "Tables"]
+__all__ = ["ALL", "Edition", "ParameterError", "Period", "Role", "Tables"]

@@ -6,7 +6,10 @@ from heatgrade.parameters import ALL
 from heatgrade.plans.reports.custom_sql import Parameter, SqlReport
 from heatgrade.plans.reports.suite import ReportDefinition
 
-_DAYS = [Parameter(name, date, required=True) for name in ("period_start", "period_end")]
+_DAYS = [
+    Parameter("period_start", date, required=True, opens=["inspection"]),
+    Parameter("period_end", date, required=True, closes=["inspection"]),
+]
 
 INSPECTIONS_BY_STATUS = SqlReport(
     """

@@ -4,7 +4,7 @@ Reports are requested by plant name, and names are not unique. A name is open to
 only if every plant that bears it, deleted ones included, is granted to them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,6 +35,11 @@ class Scope:
         is_covered, plant_name = self._lookup
         return rows.where(is_covered).withColumn(name, plant_name)
 
+    def narrowed_to(self, names: Collection[str]) -> "Scope":
+        """The part of this scope that bears one of the plant names."""
+        plants = {plant: name for plant, name in self.plants.items() if name in names}
+        return Scope(self.requester_id, plants)
+
     def names(self, spark: SparkSession) -> DataFrame:
         """One row per covered `plant_name`."""
         names = F.lit(sorted(set(self.plants.values()))).cast("array<string>")
@@ -102,5 +107,14 @@ def authorise(
     return scope
 
 
+def open_request(
+    spark: SparkSession, data_dir: str, requester: int | Role, plant_names: Sequence[str] | None
+) -> tuple[Tables, Scope]:
+    """`authorise` a request, and open the tables so that other plants' files are not read."""
+    tables = Tables(spark, data_dir)
+    scope = authorise(tables, requester, plant_names)
+    return tables.of_plants(scope.plants), scope
+
+
 def _all_among(granted: Column) -> Column:
     return F.size(F.array_except("plant_ids", granted)) == 0

@@ -1,13 +1,13 @@
 """The earlier defect readings of a piece of equipment."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import collect_in_order
 from heatgrade.operators.equipment import facilities
-from heatgrade.operators.readings import live_defects, live_inspections, live_steps, with_limits
+from heatgrade.operators.readings import live_defects, live_steps, with_inspections, with_limits
 from heatgrade.period import Period
 from heatgrade.sources.tables import Tables
 
@@ -32,19 +32,21 @@ def history_entries(tables: Tables, equipment: DataFrame, since: date, before: d
     equipment's facility. `t_excess` is the limit of the defect type, not a measurement.
     """
     days = Period(since, before - timedelta(days=1))
-    owners = equipment.select("equipment_id", "facility_id").join(
+    owners = equipment.selectExpr("equipment_id AS defect_equipment_id", "facility_id").join(
         facilities(tables.lookup("plant")).select("facility_id", "plant_id"), "facility_id"
     )
-    defects = live_defects(tables["equipment_defect"]).join(
-        owners, F.col("defect_equipment_id") == F.col("equipment_id")
-    )
-    steps = (
-        live_steps(tables.during("inspection_step", days))
-        .join(defects, "defect_id")
-        .join(live_inspections(tables["inspection"]).select("inspection_id"), "inspection_id")
-    )
+    defects = live_defects(tables["equipment_defect"]).join(owners, "defect_equipment_id")
+
+    def taken(part: Tables) -> DataFrame:
+        return live_steps(part.during("inspection_step", days))
+
+    # Meeting the inspections is free on buckets. Otherwise the defects thin the steps out first.
+    if tables.is_bucketed:
+        steps = with_inspections(tables, taken).join(defects, "defect_id")
+    else:
+        steps = with_inspections(tables, lambda part: taken(part).join(defects, "defect_id"))
     return with_limits(steps, tables).selectExpr(
-        "equipment_id",
+        "defect_equipment_id AS equipment_id",
         "plant_id",
         "started_at",
         "step_id",
@@ -56,13 +58,9 @@ def history_entries(tables: Tables, equipment: DataFrame, since: date, before: d
     )
 
 
-def pack_history(entries: DataFrame) -> DataFrame:
-    """One row per piece of equipment, with its entries as parallel arrays, newest first."""
+def pack_history(entries: DataFrame, owner: Sequence[str]) -> DataFrame:
+    """One row per `owner` of entries, with these as parallel arrays, newest first."""
     values = [column for column in HISTORY_ARRAYS.values() if column != "started_at"]
     newest_first = collect_in_order("started_at", "step_id", *values, descending=True)
     arrays = (f"entries.{column} AS {name}" for name, column in HISTORY_ARRAYS.items())
-    return (
-        entries.groupBy("equipment_id", "plant_id")
-        .agg(newest_first.alias("entries"))
-        .selectExpr("equipment_id", "plant_id", *arrays)
-    )
+    return entries.groupBy(*owner).agg(newest_first.alias("entries")).selectExpr(*owner, *arrays)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import null_if_empty
 from heatgrade.functions.predicates import THERMAL, VISUAL, is_printable_image
+from heatgrade.operators.heavy_keys import join_lookup
+from heatgrade.sources.scratch import materialize
+from heatgrade.sources.tables import Tables
 
 # An image is stored under its id with this ending.
 KEY_SUFFIX = ".jpg"
@@ -12,33 +15,29 @@ KEY_SUFFIX = ".jpg"
 IMAGE_ARRAYS = ("visual_image_ids", "thermal_image_ids")
 
 
-def image_keys(steps: DataFrame, images: DataFrame) -> DataFrame:
-    """The sorted keys of each step's printable images; steps without any have no row."""
+def image_keys(steps: DataFrame, tables: Tables) -> DataFrame:
+    """The sorted keys of each stored step's printable images; steps without any have no row."""
     links = steps.select("step_id", F.explode("image_ids").alias("image_id"))
-    return links.join(_printable(images), "image_id").groupBy("step_id").agg(*_key_arrays())
+    return _with_type(links, tables).groupBy("step_id").agg(*_key_arrays())
 
 
-def with_image_keys(steps: DataFrame, images: DataFrame) -> DataFrame:
+def with_image_keys(steps: DataFrame, tables: Tables) -> DataFrame:
     """Replace `image_ids` by `visual_image_ids` and `thermal_image_ids`, null where empty.
 
-    The rest of a row travels with its first link only. The input, usually a chain of joins, is
-    so computed once, and wide rows are not multiplied by their number of images.
+    The input, usually a chain of joins, is computed once, and only its links meet the images.
     """
-    rest = [name for name in steps.columns if name != "image_ids"]
-    links = steps.select(*rest, F.posexplode_outer("image_ids").alias("_link", "image_id")).select(
-        "step_id", "image_id", F.when(F.zeroifnull("_link") == 0, F.struct(*rest)).alias("_row")
-    )
-    return (
-        links.join(_printable(images), "image_id", "left")
-        .groupBy("step_id")
-        .agg(F.first("_row", ignorenulls=True).alias("_row"), *_key_arrays())
-        .select("_row.*", *IMAGE_ARRAYS)
-    )
-
-
-def _printable(images: DataFrame) -> DataFrame:
-    shown = images.where(is_printable_image() & F.col("image_type").isin(VISUAL, THERMAL))
-    return shown.selectExpr("id AS image_id", "image_type")
+    stored = materialize(steps)
+    pictured = stored.join(image_keys(stored, tables), "step_id", "left")
+    return pictured.select(*stored.drop("image_ids").columns, *IMAGE_ARRAYS)
+
+
+def _with_type(links: DataFrame, tables: Tables) -> DataFrame:
+    """Keep the links to printable images. One placeholder picture may be in a great many."""
+    is_shown = is_printable_image() & F.col("image_type").isin(VISUAL, THERMAL)
+    images = tables["inspection_image"].where(is_shown).selectExpr("id AS image_id", "image_type")
+    if tables.is_small("inspection_image"):
+        return links.join(F.broadcast(images), "image_id")
+    return join_lookup(links, images, "image_id")
 
 
 def _key_arrays() -> list[Column]:

@@ -8,16 +8,21 @@ what came before.
 `order` should tell the rows of a group apart, because equal rows cannot be split.
 """
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from heatgrade.functions.collation import CODE_POINT, Alphabet, sort_values
 from heatgrade.functions.predicates import filled
 from heatgrade.operators.joins import attach, union_all
+from heatgrade.session import shuffle_partitions
 from heatgrade.sources.scratch import materialize
+from heatgrade.sources.sinks import FORMAT_OPTIONS
 
 Order = Sequence[str | Column]
 
@@ -27,31 +32,73 @@ LARGEST_WHOLE_GROUP_ROWS = 5_000_000
 
 _BUCKETS_PER_PARTITION = 32
 
+# The bounds of the slices come from so many keys for each, and from about a million at most.
+_KEYS_PER_SLICE = 200
+_MOST_SAMPLED_KEYS = 1_000_000
+
 
 def number_rows(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], *, few_groups: bool = False
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], alphabet: Alphabet = CODE_POINT
 ) -> DataFrame:
     """Add `row_no`, counting from 1 within each group by `order`, ascending with nulls last.
 
-    There are fewer offsets than slices and groups together. With `few_groups` the caller vouches
-    that the groups do not grow with the data, as plants do not, and the offsets are broadcast.
+    `rows` is computed once. A range partitioning would run it a second time to sample its bounds.
     """
-    keys = [F.asc_nulls_last(column) for column in (*groups, *order)]
-    # Slice bounds are sampled anew on each evaluation, so both readers below need a stored copy.
-    placed = materialize(
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    return number_stored_rows(materialize(rows), groups, order, alphabet)
+
+
+def number_stored_rows(
+    stored: DataFrame, groups: Sequence[str], order: Sequence[str], alphabet: Alphabet = CODE_POINT
+) -> DataFrame:
+    """As `number_rows`, for a stored table. Its other columns are read and shuffled only once.
+
+    The bounds of the slices and their sizes come from the stored keys. Only the first group of a
+    slice can have earlier rows, so there are fewer offsets than slices, and they are broadcast.
+    """
+    values = sort_values(stored, order, alphabet)
+
+    def place_in(run: Sequence[str]) -> Column:
+        window = Window.partitionBy(*run).orderBy(*map(F.asc_nulls_last, values))
+        return F.row_number().over(window).cast("long")
+
+    size = stored.count()
+    if size <= HARMLESS_GROUP_ROWS:
+        return stored.withColumn("row_no", place_in(groups))
+
     run = ["_slice", *groups]
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
+    slices = min(shuffle_partitions(stored.sparkSession), size // max(HARMLESS_GROUP_ROWS, 1) + 1)
+    sliced = _with_slice(stored, [*map(F.col, groups), *values], size, slices)
+    earlier = Window.partitionBy(*groups).orderBy("_slice")
     offsets = (
-        placed.groupBy(*run)
-        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last_place"))
-        .select(*run, (rows_so_far - F.col("_last_place")).alias("_offset"))
+        sliced.groupBy(*run)
+        .agg(F.count("*").alias("_rows"))
+        .select(*run, (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_offset"))
+        .where("_offset > 0")
     )
-    numbered = attach(placed, F.broadcast(offsets) if few_groups else materialize(offsets), run)
-    return numbered.select(*rows.columns, F.expr("_place + _offset AS row_no"))
+    placed = sliced.repartitionById(slices, "_slice").withColumn("_place", place_in(run))
+    numbered = attach(placed, F.broadcast(offsets), run)
+    return numbered.select(*stored.columns, F.expr("_place + zeroifnull(_offset) AS row_no"))
+
+
+def _with_slice(stored: DataFrame, values: Sequence[Column], size: int, slices: int) -> DataFrame:
+    """Add `_slice`, which rises with the `values` and is about equally often each number."""
+    fields = (field for value in values for field in (F.isnull(value), value))
+    keyed = stored.withColumn("_key", F.struct(*(v.alias(f"_{n}") for n, v in enumerate(fields))))
+    share = min(slices * _KEYS_PER_SLICE, _MOST_SAMPLED_KEYS, size) / size
+    sample = keyed.select("_key").sample(share, 0).agg(F.sort_array(F.collect_list("_key")))
+    keys, stride = sample[0], F.ceil(F.size(sample[0]) / slices)
+    picked = F.filter(keys, lambda _, at: (at > 0) & (at % stride == 0))
+    # As constants the bounds stay the same when a lost task is run again.
+    (text,) = sample.select(F.to_json(picked, FORMAT_OPTIONS["json"])).first()
+    key_list = ArrayType(keyed.schema["_key"].dataType)
+    bounds = F.from_json(F.lit(text), key_list, FORMAT_OPTIONS["json"])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        is_reached = F.try_element_at(bounds, passed + step) <= F.col("_key")
+        return F.when(is_reached, passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(math.ceil(math.log2(slices)), -1, -1)]
+    return keyed.withColumn("_slice", F.aggregate(F.lit(steps), F.lit(0), bisect)).drop("_key")
 
 
 def mark_first_rows(numbered: DataFrame, groups: Sequence[str], flag: str) -> DataFrame:
@@ -98,18 +145,27 @@ def total(value: str | Column) -> Fold:
     return Fold(value, F.sum, operator.add, empty=0)
 
 
-def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
-    """Tell whether a group might fill more than a quarter of an average shuffle partition.
+def hash_bucket(rows: DataFrame, groups: Sequence[str]) -> Column:
+    """A number that all rows of a group share. There are a few dozen per shuffle partition."""
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.hash(F.lit(0), *groups), buckets)
+
+
+def hot_buckets(rows: DataFrame, groups: Sequence[str]) -> tuple[list[int], int]:
+    """Each `hash_bucket` with more rows than a whole group may have, and that number of rows.
 
-    Rows are counted per hash bucket, which bounds the size of every group in the bucket and takes
-    next to no shuffle. `rows` is read in full, so it should be a stored table.
+    It is a quarter of an average shuffle partition. Counting per bucket bounds the size of every
+    group in it and takes next to no shuffle. `rows` is read in full, so it should be stored.
     """
-    partitions = _shuffle_partitions(rows)
-    buckets = rows.groupBy(F.pmod(F.hash(F.lit(0), *groups), _BUCKETS_PER_PARTITION * partitions))
-    fullest, all_rows = buckets.count().agg(F.max("count"), F.sum("count")).first()
-    if fullest is None or fullest <= HARMLESS_GROUP_ROWS:
-        return False
-    return fullest > min(all_rows / partitions / 4, LARGEST_WHOLE_GROUP_ROWS)
+    sizes = dict(rows.groupBy(hash_bucket(rows, groups)).count().collect())
+    quarter = sum(sizes.values()) // shuffle_partitions(rows.sparkSession) // 4
+    most_rows = max(min(quarter, LARGEST_WHOLE_GROUP_ROWS), HARMLESS_GROUP_ROWS)
+    return [bucket for bucket, size in sizes.items() if size > most_rows], most_rows
+
+
+def has_hot_group(rows: DataFrame, groups: Sequence[str]) -> bool:
+    """Tell whether a group might be too large for one task; see `hot_buckets`."""
+    return bool(hot_buckets(rows, groups)[0])
 
 
 def with_preceding(
@@ -130,7 +186,7 @@ def with_preceding(
         rows.repartitionByRange(*groups, *order)
         .withColumn("_slice", F.spark_partition_id())
         # Left to itself the window would hash the slices, and put several into one task.
-        .repartitionById(_shuffle_partitions(rows), "_slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .select("*", *_folded(folds, in_run, -1), run_total.alias("_total"))
     )
     carried = F.broadcast(_carried_into_slices(sliced, groups, folds))
@@ -141,10 +197,6 @@ def with_preceding(
     return attach(sliced, carried, run).select(*rows.columns, *merged)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _folded(folds: dict[str, Fold], window: WindowSpec, last_row: int) -> list[Column]:
     frame = window.rowsBetween(Window.unboundedPreceding, last_row)
     return [

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cache
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,16 @@ from heatgrade.functions.names import equipment_class, full_equipment_name
 from heatgrade.functions.numerals import numeral
 from heatgrade.functions.predicates import filled, is_live
 from heatgrade.operators.equipment import all_equipment
+from heatgrade.operators.heavy_keys import join_lookup
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import top_rows
 from heatgrade.period import Period
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
 
+# Picks rows from the tables that it is given.
+Reader = Callable[[Tables], DataFrame]
+
 GRADE_COLUMNS = (
     "t_sticker_min",
     "criticality_sticker_numeric",
@@ -61,8 +66,31 @@ def live_defects(defects: DataFrame) -> DataFrame:
 
 def inspected_steps(tables: Tables) -> DataFrame:
     """Live steps of live inspections, with or without a defect."""
-    steps = live_steps(tables["inspection_step"])
-    return steps.join(live_inspections(tables["inspection"]), "inspection_id")
+    return with_inspections(tables, lambda part: live_steps(part["inspection_step"]))
+
+
+def with_inspections(
+    tables: Tables, steps: Reader, inspections: Reader = itemgetter("inspection")
+) -> DataFrame:
+    """Join steps to their live inspections; on an ingested copy, without a shuffle."""
+    return tables.by_inspection(
+        lambda part: steps(part).join(live_inspections(inspections(part)), "inspection_id")
+    )
+
+
+def with_visits(
+    tables: Tables, steps: Reader, inspections: Reader, equipment: DataFrame, *, selective: bool
+) -> DataFrame:
+    """Join steps to their live inspections, and these to their `equipment`.
+
+    Bucketed steps meet their inspections where they lie. Otherwise the two smaller tables are
+    joined first. If the request is `selective` these visits are stored, because Spark cannot
+    foresee how few are left; knowing it, it joins one plant or day without shuffling the steps.
+    """
+    if tables.is_bucketed:
+        return with_inspections(tables, steps, inspections).join(equipment, "equipment_id")
+    visits = live_inspections(inspections(tables)).join(equipment, "equipment_id")
+    return steps(tables).join(materialize(visits) if selective else visits, "inspection_id")
 
 
 def with_limits(steps: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
@@ -78,9 +106,14 @@ def with_limits(steps: DataFrame, tables: Tables, how: str = "inner") -> DataFra
 
 
 def with_inspector(rows: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
-    """Add the `full_name` and `position` of each row's inspector, deleted or not."""
-    staff = tables.lookup("inspector").selectExpr("id AS inspector_id", "full_name", "position")
-    return rows.join(staff, "inspector_id", how)
+    """Add the `full_name` and `position` of each row's inspector, deleted or not.
+
+    A staff too large for a broadcast is joined so that a shared login overloads no task.
+    """
+    staff = tables["inspector"].selectExpr("id AS inspector_id", "full_name", "position")
+    if tables.is_small("inspector"):
+        return rows.join(F.broadcast(staff), "inspector_id", how)
+    return join_lookup(materialize(rows), staff, "inspector_id", how)
 
 
 def findings(tables: Tables) -> DataFrame:
@@ -90,12 +123,13 @@ def findings(tables: Tables) -> DataFrame:
     type and equipment exist. Its equipment is the inspection's, even if the defect names other
     equipment.
     """
-    return findings_of(tables, tables["inspection"], tables["inspection_step"])
+    return findings_of(tables, itemgetter("inspection"), itemgetter("inspection_step"))
 
 
-def findings_of(tables: Tables, inspections: DataFrame, steps: DataFrame) -> DataFrame:
-    """The `findings` that the given rows of the inspection and step tables make up."""
-    return _findings(tables, steps, _visits(inspections, all_equipment(tables)))
+def findings_of(tables: Tables, inspections: Reader, steps: Reader) -> DataFrame:
+    """The `findings` that the picked rows of the inspection and step tables make up."""
+    defects = live_defects(tables["equipment_defect"])
+    return _findings(tables, steps, inspections, all_equipment(tables), defects, selective=False)
 
 
 def findings_among(tables: Tables, steps: DataFrame) -> DataFrame:
@@ -118,15 +152,24 @@ def findings_in_period(
 ) -> DataFrame:
     """The findings on the given equipment whose inspection began in the period, cut by `rule`.
 
-    `of_defects` narrows them to its `defect_id` values. The chosen visits are stored first,
-    because Spark cannot foresee how few a request leaves. Knowing their size, it joins those of
-    one plant or day without shuffling the steps.
+    `of_defects` narrows them to its `defect_id` values.
     """
-    inspections = tables.around("inspection", period).where(rule(period, "started_at"))
-    steps = tables.steps_inspected_around(period)
+    defects = live_defects(tables["equipment_defect"])
     if of_defects is not None:
-        steps = steps.join(of_defects, "defect_id", "left_semi")
-    return _findings(tables, steps, materialize(_visits(inspections, equipment)))
+        defects = defects.join(of_defects, "defect_id", "left_semi")
+    return _findings(
+        tables,
+        lambda part: part.steps_inspected_around(period),
+        lambda part: part.around("inspection", period).where(rule(period, "started_at")),
+        equipment,
+        defects,
+        selective=True,
+    )
+
+
+def arrival() -> Column:
+    """When a finding became known: once both its step and its inspection had reached the server."""
+    return F.greatest("synced_at", "inspection_synced_at")
 
 
 def latest_per_defect(steps: DataFrame) -> DataFrame:
@@ -191,10 +234,6 @@ def with_rounded_excess(readings: DataFrame, places: int, *, halves_to_even: boo
     )
 
 
-def _visits(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
-    return live_inspections(inspections).join(_described(equipment), "equipment_id")
-
-
 def _described(equipment: DataFrame) -> DataFrame:
     return equipment.select(
         "equipment_id",
@@ -208,8 +247,18 @@ def _described(equipment: DataFrame) -> DataFrame:
     )
 
 
-def _findings(tables: Tables, steps: DataFrame, visits: DataFrame) -> DataFrame:
-    # The limits come first, so that a later filter on the grade sinks below both shuffles.
-    limited = with_limits(live_steps(steps).where(filled("defect_id")), tables)
-    defects = live_defects(tables["equipment_defect"])
-    return attach(limited.join(visits, "inspection_id"), defects, ["defect_id"], "inner")
+def _findings(
+    tables: Tables,
+    steps: Reader,
+    inspections: Reader,
+    equipment: DataFrame,
+    defects: DataFrame,
+    *,
+    selective: bool,
+) -> DataFrame:
+    # The limits come first, so that a later filter on the grade sinks below all shuffles.
+    def limited(part: Tables) -> DataFrame:
+        return with_limits(live_steps(steps(part)).where(filled("defect_id")), tables)
+
+    placed = with_visits(tables, limited, inspections, _described(equipment), selective=selective)
+    return attach(placed, defects, ["defect_id"], "inner")

@@ -10,6 +10,7 @@ from heatgrade.functions.predicates import filled, is_completed, is_installation
 from heatgrade.functions.times import day_of
 from heatgrade.operators.equipment import live_control_points, live_point_total
 from heatgrade.operators.readings import live_inspections
+from heatgrade.sources.tables import Tables
 
 
 def stickers_of_row() -> Column:
@@ -27,11 +28,16 @@ def at_live_points(installations: DataFrame, equipment: DataFrame, *columns: str
     return installations.join(live_control_points(equipment, *columns), "control_point_id")
 
 
-def completed_with_readings(inspections: DataFrame, steps: DataFrame) -> DataFrame:
+def completed_with_readings(tables: Tables) -> DataFrame:
     """The completed inspections, each with `readings`, its number of live steps."""
-    counts = steps.where(is_live()).groupBy("inspection_id").agg(F.count("*").alias("readings"))
-    completed = live_inspections(inspections.where(is_completed()))
-    return completed.join(counts, "inspection_id", "left").fillna(0, ["readings"])
+
+    def counted(part: Tables) -> DataFrame:
+        steps = part["inspection_step"].where(is_live())
+        counts = steps.groupBy("inspection_id").agg(F.count("*").alias("readings"))
+        completed = live_inspections(part["inspection"].where(is_completed()))
+        return completed.join(counts, "inspection_id", "left").fillna(0, ["readings"])
+
+    return tables.by_inspection(counted)
 
 
 def daily_stickers(installations: DataFrame, equipment: DataFrame) -> DataFrame:

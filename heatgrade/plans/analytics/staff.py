@@ -102,7 +102,7 @@ def inspector_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     readings = (
-        completed_with_readings(tables["inspection"], tables["inspection_step"])
+        completed_with_readings(tables)
         .groupBy("inspector_id", month_of("inspected_at").alias("month"))
         .agg(F.sum("readings").alias("readings"))
     )

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from heatgrade.functions.names import flat_path
 from heatgrade.functions.predicates import filled, is_completed, is_installation, is_live
 from heatgrade.functions.times import month_of
-from heatgrade.operators.access import Scope, authorise
+from heatgrade.operators.access import Scope, open_request
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.joins import union_all
-from heatgrade.operators.readings import live_inspections
+from heatgrade.operators.readings import live_inspections, with_visits
 from heatgrade.operators.work import at_live_points, stickers_of_row
 from heatgrade.parameters import Role, check_filled, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.publishing import FILED_UNDER, Publisher, Results, describe_request
+from heatgrade.plans.reports.publishing import (
+    FILED_UNDER,
+    Results,
+    describe_request,
+    publish_by_plant,
+)
+from heatgrade.session import once
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat, path_key
 from heatgrade.sources.tables import Tables, read_act_wording
@@ -50,10 +56,9 @@ def service_act(
     that is not open to the requester. Writes `data` and the `request` per plant name and returns
     `data`. `act_document` publishes these lines together with the act's wording.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    publisher = Publisher(spark, scope, output_dir, file_format)
-    published = publisher.publish(act_results(tables, scope, period), describe_request(period))
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    results, request = act_results(tables, scope, period), describe_request(period)
+    published = publish_by_plant(spark, scope, results, request, output_dir, file_format)
     return published["data"].drop(FILED_UNDER)
 
 
@@ -80,45 +85,30 @@ def act_document(
     """Publish each plant's act for one service type as a whole, and return the cover sheets.
 
     Writes the lines as `data`, the `cover` with wording and totals, the `signatories` and the
-    `request`. A rerun replaces only the act of the same number and service type. A plant without
-    work still has its act. Raises `AccessDenied` for a name that is not open to the requester.
+    `request`, all in the `act_folder`, so a rerun replaces only the act of the same number and
+    service type. A plant without work still has its act. Raises `AccessDenied` for a name that is
+    not open to the requester.
     """
     check_filled(act_number=act_number, protocol_number=protocol_number)
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
     numbers = {"act_number": act_number, "protocol_number": protocol_number}
     request = describe_request(period, service_type=service_type, **numbers)
-    issue = f"act={path_key(act_number)}/service={path_key(service_type)}"
-    publisher = Publisher(spark, scope, output_dir, file_format, issue)
 
     acts = _with_records(scope.names(spark), _records(tables, wording_file), "left")
     signatories = acts.select("plant_name", F.posexplode("signatories").alias("index", "signatory"))
+    lines = once(lambda: materialize(_act_lines(tables, scope, period)))
     results = {
-        **act_results(tables, scope, period),
+        "data": lines,
+        "cover": lambda: _covers(acts.withColumns(request), lines()),
         "signatories": lambda: signatories.select("plant_name", *_signatory()),
     }
-    totals = (
-        publisher.write(results)["data"]
-        .groupBy(F.col(FILED_UNDER).alias("plant_name"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum("inspection").alias("total_inspection"),
-            F.sum("montage").alias("total_montage"),
-        )
-    )
-    totalled = acts.withColumns(request).join(totals, "plant_name", "left")
-    covers = totalled.select(
-        "plant_name",
-        "service_type",
-        *numbers,
-        "period_start",
-        "period_end",
-        *_wording(),
-        F.coalesce("signatories.position", F.array()).alias("positions"),
-        F.coalesce("signatories.full_name", F.array()).alias("full_names"),
-        *(F.zeroifnull(name).alias(name) for name in totals.columns[1:]),
-    )
-    return publisher.publish({"cover": lambda: covers}, request)["cover"]
+    folder = act_folder(output_dir, act_number, service_type)
+    return publish_by_plant(spark, scope, results, request, folder, file_format)["cover"]
+
+
+def act_folder(output_dir: str, act_number: str, service_type: ServiceType) -> str:
+    """Where `act_document` publishes an act."""
+    return f"{output_dir}/act={path_key(act_number)}/service={path_key(service_type)}"
 
 
 @job
@@ -188,6 +178,26 @@ def act_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _covers(acts: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = lines.groupBy(F.col(FILED_UNDER).alias("plant_name")).agg(
+        F.count("*").alias("line_count"),
+        F.sum("inspection").alias("total_inspection"),
+        F.sum("montage").alias("total_montage"),
+    )
+    return acts.join(totals, "plant_name", "left").select(
+        "plant_name",
+        "service_type",
+        "act_number",
+        "protocol_number",
+        "period_start",
+        "period_end",
+        *_wording(),
+        F.coalesce("signatories.position", F.array()).alias("positions"),
+        F.coalesce("signatories.full_name", F.array()).alias("full_names"),
+        *(F.zeroifnull(name).alias(name) for name in totals.columns[1:]),
+    )
+
+
 def _records(tables: Tables, wording_file: str | None) -> DataFrame:
     if wording_file:
         return read_act_wording(tables.spark, wording_file)
@@ -223,16 +233,20 @@ def _signatory() -> list[Column | str]:
 def _act_lines(tables: Tables, scope: Scope, period: Period) -> DataFrame:
     # An act is filed under the requested name but prints the name stored with the equipment.
     equipment = scope.restrict(all_equipment(tables), name=FILED_UNDER)
-    completed = live_inspections(tables.during("inspection", period).where(is_completed()))
-    in_scope = completed.join(equipment, "equipment_id")
-    # Stored first, so that a small request does not shuffle the steps of other plants.
-    visits = materialize(in_scope.select("inspection_id", "equipment_id"))
-    steps = tables.steps_inspected_around(period).where(is_live()).select("inspection_id")
+
+    def completed(part: Tables) -> DataFrame:
+        return part.during("inspection", period).where(is_completed())
+
+    def steps(part: Tables) -> DataFrame:
+        return part.steps_inspected_around(period).where(is_live()).select("inspection_id")
+
+    in_scope = equipment.select("equipment_id")
+    readings = with_visits(tables, steps, completed, in_scope, selective=True)
     installations = tables.during("sticker_installation", period)
     work = union_all(
         [
-            visits.withColumn("inspection", F.lit(0)),
-            steps.join(visits, "inspection_id").withColumn("inspection", F.lit(1)),
+            completed(tables).selectExpr("equipment_id", "0 AS inspection"),
+            readings.selectExpr("equipment_id", "1 AS inspection"),
             at_live_points(installations, equipment, "equipment_id").withColumn(
                 "montage", stickers_of_row()
             ),

@@ -7,6 +7,7 @@ last day. The coverage by equipment takes live inspections on whole days.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatgrade.functions.collation import CODE_POINT, Alphabet
 from heatgrade.functions.names import folder_label
 from heatgrade.functions.predicates import is_device, is_live
 from heatgrade.functions.times import day_of
@@ -28,17 +29,21 @@ def inspection_dates(spark: SparkSession, data_dir: str, *, period: Period) -> D
 
 
 @job
-def coverage_by_visit(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
+def coverage_by_visit(
+    spark: SparkSession, data_dir: str, *, period: Period, alphabet: Alphabet = CODE_POINT
+) -> DataFrame:
     """Control points and stickers covered per folder, with a device counted at every visit."""
     tables = Tables(spark, data_dir)
-    return summary_by_visit(tables, equipment_of_named_plants(tables), period)
+    return summary_by_visit(tables, equipment_of_named_plants(tables), period, alphabet)
 
 
 @job
-def coverage_by_equipment(spark: SparkSession, data_dir: str, *, period: Period) -> DataFrame:
+def coverage_by_equipment(
+    spark: SparkSession, data_dir: str, *, period: Period, alphabet: Alphabet = CODE_POINT
+) -> DataFrame:
     """Control points and stickers covered per folder, with each inspected device counted once."""
     tables = Tables(spark, data_dir)
-    return summary_by_equipment(tables, equipment_of_named_plants(tables), period)
+    return summary_by_equipment(tables, equipment_of_named_plants(tables), period, alphabet)
 
 
 def header_visits(tables: Tables, period: Period) -> DataFrame:
@@ -65,23 +70,28 @@ def covered_at_each_visit(tables: Tables, equipment: DataFrame, period: Period)
     return visited.withColumns({total: F.col(total) * F.col("visits") for total in TOTALS})
 
 
-def summary_by_visit(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+def summary_by_visit(
+    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+) -> DataFrame:
     """The rows of `coverage_by_visit`. `starts_facility` marks where a heading is printed."""
-    folders = _sum_by_folder(covered_at_each_visit(tables, equipment, period))
+    folders = _sum_by_folder(covered_at_each_visit(tables, equipment, period), alphabet)
     return mark_first_rows(folders, ["plant_name", "facility_name"], "starts_facility")
 
 
-def summary_by_equipment(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+def summary_by_equipment(
+    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+) -> DataFrame:
     """The rows of `coverage_by_equipment` for the given equipment."""
     inspected = tables.during("inspection", period).where(is_live()).select("equipment_id")
-    return _sum_by_folder(equipment.where(is_device()).join(inspected.distinct(), "equipment_id"))
+    devices = equipment.where(is_device()).join(inspected.distinct(), "equipment_id")
+    return _sum_by_folder(devices, alphabet)
 
 
-def _sum_by_folder(devices: DataFrame) -> DataFrame:
+def _sum_by_folder(devices: DataFrame, alphabet: Alphabet) -> DataFrame:
     folders = (
         devices.withColumn("full_folder_name", folder_label())
         .groupBy("plant_name", *FOLDER)
         .agg(*(F.sum(total).alias(total) for total in TOTALS))
     )
-    numbered = number_rows(folders, ["plant_name"], FOLDER, few_groups=True)
+    numbered = number_rows(folders, ["plant_name"], FOLDER, alphabet)
     return numbered.select("plant_name", "row_no", *FOLDER, *TOTALS)

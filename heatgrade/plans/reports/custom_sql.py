@@ -15,10 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrade.functions.times import midnight
 from heatgrade.operators.access import Scope, authorise
 from heatgrade.parameters import ParameterError, Role, check_type, job
 from heatgrade.session import overridden
-from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.schemas import EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
 from heatgrade.sources.tables import Tables
 
 # Set from the request for every report, and never by the report or its user.
@@ -36,6 +37,11 @@ KINDS = {
 }
 ANY_KIND = reduce(operator.or_, KINDS.values())
 
+# What a period can be declared for: an event table by its own time, or the steps by that of
+# their inspection.
+INSPECTED_STEPS = "inspected_steps"
+PERIOD_SUBJECTS = (*EVENT_TIMES, INSPECTED_STEPS)
+
 # Otherwise Spark pastes values into the text, where `1-:n` with n = -1 starts a comment.
 _BIND_AS_CONSTANTS = {"spark.sql.legacy.parameterSubstitution.constantsOnly": "true"}
 
@@ -52,6 +58,10 @@ class Parameter:
 
     Its allowed values are the `choices`, or the rows of the one-column `choices_query`, which may
     use the reserved and all other parameters.
+
+    A date can declare that it `opens` or `closes` the period of some `PERIOD_SUBJECTS`. Queries
+    then see only their rows from that day on, or up to the midnight that ends it, and on an
+    ingested copy the other months are not read. A null value leaves its end of the period open.
     """
 
     name: str
@@ -60,6 +70,13 @@ class Parameter:
     default: Any = None
     choices: Sequence[Any] | None = None
     choices_query: str | None = None
+    opens: Sequence[str] = ()
+    closes: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        subjects = {*self.opens, *self.closes}
+        if subjects and (self.kind is not date or not subjects.issubset(PERIOD_SUBJECTS)):
+            raise ParameterError(f"parameter {self.name}: only a date can bound {PERIOD_SUBJECTS}")
 
     def resolve(self, given: Any) -> Any:
         """The checked value to bind: the given one, else the default, else null."""
@@ -116,7 +133,7 @@ class Binding:
         """
         spark, tables = self._tables.spark, self._tables
         arguments = {name: literal(value) for name, value in self.values.items()}
-        used = {name: tables[name] for name in SCHEMAS if name in text.lower()}
+        used = {name: self._in_period(tables, name) for name in SCHEMAS if name in text.lower()}
         used = used or {"plant": tables["plant"]}
         sources = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
         query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
@@ -146,6 +163,27 @@ class Binding:
             if items and offered.distinct().count() < len(items):
                 raise ValueNotAllowed(f"parameter {name} cannot be {value!r}")
 
+    def _in_period(self, tables: Tables, name: str) -> DataFrame:
+        """A table as the queries see it. Its rows do not depend on how it is stored."""
+        days, inspected = self._days(name), self._days(INSPECTED_STEPS)
+
+        def inspected_steps(part: Tables) -> DataFrame:
+            visits = _within(part.between("inspection", *inspected), "inspection", *inspected)
+            steps = part.between(name, *inspected, INSPECTION_MONTH)
+            return steps.join(visits, steps["inspection_id"] == visits["id"], "left_semi")
+
+        if name == "inspection_step" and any(inspected):
+            return _within(tables.by_inspection(inspected_steps), name, *days)
+        return _within(tables.between(name, *days), name, *days)
+
+    def _days(self, subject: str) -> tuple[date | None, date | None]:
+        """The first and the last day that are declared for a subject."""
+        given = [(p, day) for name, p in self._parameters.items() if (day := self.values[name])]
+        return (
+            max((day for parameter, day in given if subject in parameter.opens), default=None),
+            min((day for parameter, day in given if subject in parameter.closes), default=None),
+        )
+
 
 @dataclass(frozen=True)
 class SqlReport:
@@ -195,6 +233,14 @@ def literal(value: Any) -> Column:
     return F.lit(value)
 
 
+def _within(rows: DataFrame, name: str, first_day: date | None, last_day: date | None) -> DataFrame:
+    if first_day is not None:
+        rows = rows.where(F.col(EVENT_TIMES[name]) >= midnight(first_day))
+    if last_day is not None:
+        rows = rows.where(F.col(EVENT_TIMES[name]) <= midnight(F.date_add(F.lit(last_day), 1)))
+    return rows
+
+
 def _is_about_parameters(error: AnalysisException) -> bool:
     """A name without a value or a `?` stays unbound, and `$1` does not even parse."""
     stopped_at = (error.getMessageParameters() or {}).get("error")

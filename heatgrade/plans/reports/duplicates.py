@@ -6,18 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrade.functions.collation import CODE_POINT, Alphabet
 from heatgrade.functions.load import rise
 from heatgrade.functions.names import unit_or_placeholder
-from heatgrade.operators.access import Scope, authorise
+from heatgrade.operators.access import Scope, open_request
 from heatgrade.operators.defects import UNIT, duplicated_defects
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
-from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.ordering import number_stored_rows
+from heatgrade.operators.protocols import EQUIPMENT_ORDER
 from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.history import EQUIPMENT_ORDER
-from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
+from heatgrade.plans.reports.publishing import Results, describe_request, publish_by_plant
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
@@ -68,6 +70,7 @@ def duplicates_report(
     period: Period,
     facility: str = ALL,
     folder: str = ALL,
+    alphabet: Alphabet = CODE_POINT,
     output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
@@ -77,25 +80,35 @@ def duplicates_report(
     its closing midnight. Raises `AccessDenied` for a plant name that is not open to the
     requester. Writes `data` and the `request` per plant name and returns `data`.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    request = describe_request(period, facility=facility, folder=folder)
-    results = duplicates_results(tables, scope, period, facility, folder)
-    return Publisher(spark, scope, output_dir, file_format).publish(results, request)["data"]
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    choices = {"facility": facility, "folder": folder, "alphabet": alphabet}
+    results = duplicates_results(tables, scope, period, **choices)
+    request = describe_request(period, **choices)
+    return publish_by_plant(spark, scope, results, request, output_dir, file_format)["data"]
 
 
 def duplicates_results(
-    tables: Tables, scope: Scope, period: Period, facility: str = ALL, folder: str = ALL
+    tables: Tables,
+    scope: Scope,
+    period: Period,
+    facility: str = ALL,
+    folder: str = ALL,
+    alphabet: Alphabet = CODE_POINT,
 ) -> Results:
     """The named results of `duplicates_report`."""
     equipment = selected_equipment(tables, scope, facility, folder)
-    return {"data": partial(_numbered_rows, tables, equipment, period)}
+    rows = partial(duplicate_rows, tables, equipment, period, alphabet)
+    return {"data": lambda: rows().drop("equipment_id")}
 
 
-def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+def duplicate_rows(
+    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+) -> DataFrame:
+    """The numbered rows of the report on the given equipment, each with its `equipment_id`."""
     duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
     listed = findings_in_period(tables, equipment, period, Period.through_next_midnight, duplicates)
-    rows = (
+    plain = [name for name in COLUMNS if name not in IMAGE_ARRAYS]
+    rows = materialize(
         with_inspector(listed, tables)
         .withColumns(
             {
@@ -105,8 +118,8 @@ def _numbered_rows(tables: Tables, equipment: DataFrame, period: Period) -> Data
                 "inspection_date": F.col("inspected_at"),
             }
         )
-        .select("plant_name", *(name for name in COLUMNS if name not in IMAGE_ARRAYS), "image_ids")
+        .select("plant_name", "equipment_id", *plain, "image_ids")
     )
-    numbered = number_rows(rows, ["plant_name"], EQUIPMENT_ORDER, few_groups=True)
-    pictured = numbered.join(image_keys(numbered, tables["inspection_image"]), "step_id", "left")
-    return pictured.select("plant_name", "row_no", *COLUMNS)
+    numbered = number_stored_rows(rows, ["plant_name"], EQUIPMENT_ORDER, alphabet)
+    pictured = numbered.join(image_keys(rows, tables), "step_id", "left")
+    return pictured.select("plant_name", "row_no", *COLUMNS, "equipment_id")

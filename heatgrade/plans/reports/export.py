@@ -41,7 +41,7 @@ def report_export(
         raise ParameterError("name at least one format")
     tables = Tables(spark, data_dir)
     listed = findings(tables).select(*COLUMNS, "image_ids")
-    pictured = with_image_keys(listed, tables["inspection_image"]).drop("visual_image_ids")
+    pictured = with_image_keys(listed, tables).drop("visual_image_ids")
     rows = materialize(pictured.hint("rebalance", "plant_id"))
 
     def export(file_format: FileFormat) -> DataFrame:

@@ -4,31 +4,25 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from heatgrade.functions.grading import is_severe
-from heatgrade.operators.access import Scope, authorise
+from heatgrade.functions.collation import CODE_POINT, Alphabet
+from heatgrade.operators.access import Scope, open_request
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
-from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.readings import findings_in_period, with_grades, with_inspector
+from heatgrade.operators.ordering import number_stored_rows
+from heatgrade.operators.protocols import SEVERITY_ORDER, protocol_findings
+from heatgrade.operators.readings import with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_visit
-from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
+from heatgrade.plans.reports.header import header_rows
+from heatgrade.plans.reports.layout import printed_rows, traced_values
+from heatgrade.plans.reports.publishing import Results, describe_request, publish_by_plant
+from heatgrade.session import once
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
-# Worst grade first, and within a grade motors before switchgear.
-SEVERITY_ORDER = (
-    "criticality_numeric",
-    "is_panel",
-    "full_equipment_name",
-    "defect_type_name",
-    "unit_name",
-    "step_id",
-)
-
 COLUMNS = (
     "step_id",
     "full_equipment_name",
@@ -77,6 +71,9 @@ def graded_protocol(
     plant_names: Sequence[str] | None = None,
     period: Period,
     include_developing: bool = False,
+    alphabet: Alphabet = CODE_POINT,
+    print_ready: bool = False,
+    debug: bool = False,
     output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
@@ -84,43 +81,52 @@ def graded_protocol(
 
     Covers `plant_names`, or every name open to the requester, and raises `AccessDenied` for a
     name that is not. Writes `data`, `inspection_dates`, `inspection_summary` and the `request` per
-    plant name and returns `data`.
+    plant name and returns `data`. `print_ready` adds the `header` and the printed `body`, and
+    `debug` the `trace` of every grade, all made from the same findings.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    request = describe_request(period, include_developing=include_developing)
-    results = graded_results(tables, scope, period, include_developing)
-    return Publisher(spark, scope, output_dir, file_format).publish(results, request)["data"]
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    choices = {"include_developing": include_developing, "alphabet": alphabet, "debug": debug}
+    results = graded_results(tables, scope, period, print_ready=print_ready, **choices)
+    request = describe_request(period, **choices)
+    return publish_by_plant(spark, scope, results, request, output_dir, file_format)["data"]
 
 
 def graded_results(
-    tables: Tables, scope: Scope, period: Period, include_developing: bool = False
+    tables: Tables,
+    scope: Scope,
+    period: Period,
+    include_developing: bool = False,
+    alphabet: Alphabet = CODE_POINT,
+    print_ready: bool = False,
+    debug: bool = False,
 ) -> Results:
     """The named results of `graded_protocol`."""
     equipment = selected_equipment(tables, scope)
-    return {
-        "data": partial(_numbered_rows, tables, equipment, period, include_developing),
+    listed = once(partial(listed_findings, tables, scope, period, include_developing))
+    results = {
+        "data": lambda: graded_rows(tables, listed(), alphabet).drop("equipment_id"),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), equipment),
-        "inspection_summary": partial(summary_by_visit, tables, equipment, period),
+        "inspection_summary": partial(summary_by_visit, tables, equipment, period, alphabet),
     }
+    if print_ready:
+        results["header"] = lambda: header_rows(tables, scope, period, listed(), alphabet)
+        results["body"] = lambda: printed_rows(tables, listed(), alphabet)
+    if debug:
+        results["trace"] = lambda: traced_values(listed())
+    return results
 
 
-def protocol_findings(
-    tables: Tables, equipment: DataFrame, period: Period, include_developing: bool
+def listed_findings(
+    tables: Tables, scope: Scope, period: Period, include_developing: bool
 ) -> DataFrame:
-    """The graded findings that a protocol lists. Its period includes the closing midnight."""
-    in_period = findings_in_period(tables, equipment, period, Period.through_next_midnight)
-    graded = with_grades(in_period)
-    listed = graded if include_developing else graded.where(is_severe())
-    return listed.withColumn("criticality_sort", F.col("criticality_numeric"))
+    """The `protocol_findings` with their inspectors, stored for all results of a protocol."""
+    listed = with_inspector(protocol_findings(tables, scope, period, include_developing), tables)
+    plain = [name for name in COLUMNS if name not in IMAGE_ARRAYS]
+    return materialize(listed.select("plant_name", "equipment_id", *plain, "image_ids"))
 
 
-def _numbered_rows(
-    tables: Tables, equipment: DataFrame, period: Period, include_developing: bool
-) -> DataFrame:
-    listed = protocol_findings(tables, equipment, period, include_developing)
-    shown = [name for name in COLUMNS if name not in IMAGE_ARRAYS]
-    rows = with_inspector(listed, tables).select("plant_name", *shown, "image_ids")
-    numbered = number_rows(rows, ["plant_name"], SEVERITY_ORDER, few_groups=True)
-    pictured = numbered.join(image_keys(numbered, tables["inspection_image"]), "step_id", "left")
-    return pictured.select("plant_name", "row_no", *COLUMNS)
+def graded_rows(tables: Tables, listed: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """The numbered rows of the protocols of `listed_findings`, each with its `equipment_id`."""
+    numbered = number_stored_rows(listed, ["plant_name"], SEVERITY_ORDER, alphabet)
+    pictured = numbered.join(image_keys(listed, tables), "step_id", "left")
+    return pictured.select("plant_name", "row_no", *COLUMNS, "equipment_id")

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import sort_key
+from heatgrade.functions.collation import CODE_POINT, Alphabet, sort_values
 from heatgrade.functions.formatting import format_date
-from heatgrade.operators.access import authorise
+from heatgrade.operators.access import Scope, open_request
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.protocols import SEVERITY_ORDER, protocol_findings
 from heatgrade.operators.readings import with_inspector
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import covered_at_each_visit, dates_inspected, header_visits
-from heatgrade.plans.reports.graded import SEVERITY_ORDER, protocol_findings
 from heatgrade.sources.tables import Tables
 
 LIST_SEPARATOR = ", "
@@ -29,17 +30,23 @@ def protocol_header(
     plant_names: Sequence[str] | None = None,
     period: Period,
     include_developing: bool = False,
+    alphabet: Alphabet = CODE_POINT,
 ) -> DataFrame:
     """The header of each plant's graded protocol: equipment types, inspectors, totals and dates.
 
     The totals are those of the coverage by visit or, where there is none, counts of the findings.
     A protocol without findings shows only its dates, and one without dates shows its period.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    equipment = selected_equipment(tables, scope)
-    listed = protocol_findings(tables, equipment, period, include_developing)
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    listed = protocol_findings(tables, scope, period, include_developing)
+    return header_rows(tables, scope, period, with_inspector(listed, tables), alphabet)
+
 
+def header_rows(
+    tables: Tables, scope: Scope, period: Period, listed: DataFrame, alphabet: Alphabet
+) -> DataFrame:
+    """The rows of `protocol_header` for the `listed` findings, which carry their inspectors."""
+    equipment = selected_equipment(tables, scope)
     plants = scope.restrict(tables["plant"].selectExpr("id AS plant_id"))
     coverage = (
         covered_at_each_visit(tables, equipment, period)
@@ -50,7 +57,7 @@ def protocol_header(
         )
     )
     contents = (
-        _summarise_findings(with_inspector(listed, tables))
+        _summarise_findings(listed, alphabet)
         .join(coverage, "plant_name", "left")
         .selectExpr(
             "plant_name",
@@ -75,22 +82,25 @@ def protocol_header(
     )
 
 
-def _summarise_findings(listed: DataFrame) -> DataFrame:
+def _summarise_findings(listed: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Per plant, the counts of findings and both lists of values in order of first appearance.
 
     Values that differ only in case are one, in their first spelling. Their first appearances are
     numbered, so that a plant's lists are gathered from a number and a value each.
     """
+    values = sort_values(listed, SEVERITY_ORDER, alphabet)
+    order = {f"order_{number}": value for number, value in enumerate(values)}
     appearances = (
-        listed.unpivot(
-            ["plant_name", "is_sticker_present", *SEVERITY_ORDER],
+        listed.withColumns(order)
+        .unpivot(
+            ["plant_name", "is_sticker_present", *order],
             ["equipment_type_name", "full_name"],
             "source",
             "value",
         )
         .groupBy("plant_name", "source", F.lower("value"))
         .agg(
-            F.min(sort_key(*SEVERITY_ORDER, "value")).alias("first"),
+            F.min(sort_key(*order, "value")).alias("first"),
             F.count("*").alias("findings"),
             F.count_if("is_sticker_present").alias("with_sticker"),
         )
@@ -101,7 +111,7 @@ def _summarise_findings(listed: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.when(wanted, F.struct("row_no", "first.value"))))["value"]
         for wanted in (is_type, is_name)
     )
-    numbered = number_rows(appearances, ["plant_name"], ["first"], few_groups=True)
+    numbered = number_rows(appearances, ["plant_name"], ["first"])
     return numbered.groupBy("plant_name").agg(
         types.alias("equipment_types"),
         F.array_join(names, LIST_SEPARATOR).alias("inspectors"),

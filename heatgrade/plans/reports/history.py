@@ -3,30 +3,35 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrade.functions.collation import CODE_POINT, Alphabet
 from heatgrade.functions.load import load_factor, rise
 from heatgrade.functions.stickers import first_number, sticker_excess
-from heatgrade.operators.access import Scope, authorise
-from heatgrade.operators.equipment import all_equipment, selected_equipment
+from heatgrade.operators.access import Scope, open_request
+from heatgrade.operators.equipment import all_equipment, facilities, selected_equipment
 from heatgrade.operators.history import HISTORY_ARRAYS, HISTORY_SINCE, history_entries, pack_history
 from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.protocols import EQUIPMENT_ORDER
 from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, with_crew
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_equipment
-from heatgrade.plans.reports.publishing import Publisher, Results, describe_request
+from heatgrade.plans.reports.publishing import Results, describe_request, publish_by_plant
+from heatgrade.session import once
 from heatgrade.sources.schemas import MEASURE
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FileFormat
 from heatgrade.sources.tables import Tables
 
-EQUIPMENT_ORDER = ("full_equipment_name", "defect_type_name", "unit_name", "step_id")
+# A history is repeated as arrays on every finding, or published once as a result of its own.
+HistoryForm = Literal["arrays", "entries"]
 
 COLUMNS = (
     "step_id",
@@ -65,6 +70,8 @@ COLUMNS = (
     "t_sticker_min",
     "t_sticker_excess",
 )
+_JOINED_LATER = ("work_log_id", *IMAGE_ARRAYS, *CREW_ARRAYS, *HISTORY_ARRAYS)
+_PLAIN_COLUMNS = ("plant_name", *(name for name in COLUMNS if name not in _JOINED_LATER))
 
 
 @job
@@ -78,6 +85,8 @@ def history_protocol(
     facility: str = ALL,
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
+    history_as: HistoryForm = "arrays",
+    alphabet: Alphabet = CODE_POINT,
     output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
@@ -87,13 +96,17 @@ def history_protocol(
     without a crew; findings of unknown inspectors are left out. Raises `AccessDenied` for a
     plant name that is not open to the requester. Writes `data`, `inspection_dates`,
     `inspection_summary` and the `request` per plant name and returns `data`.
+
+    As arrays, a history is repeated on each finding of its equipment, which is quadratic for
+    equipment that is read very often. With `history_as="entries"`, `data` has the `equipment_id`
+    in their place, and the further result `history` has each earlier reading once.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    choices = {"facility": facility, "folder": folder, "history_since": history_since}
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    choices = {"facility": facility, "folder": folder, "alphabet": alphabet}
+    choices |= {"history_since": history_since, "history_as": history_as}
     results = history_results(tables, scope, period, **choices)
-    publisher = Publisher(spark, scope, output_dir, file_format)
-    return publisher.publish(results, describe_request(period, **choices))["data"]
+    request = describe_request(period, **choices)
+    return publish_by_plant(spark, scope, results, request, output_dir, file_format)["data"]
 
 
 @job
@@ -107,20 +120,22 @@ def express_protocol(
     facility: str = ALL,
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
+    history_as: HistoryForm = "arrays",
+    alphabet: Alphabet = CODE_POINT,
     output_dir: str,
     file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The history protocol of a single day.
 
-    Each day has its own `day=` folder under the results, so a rerun replaces that day alone.
+    Each day is published in its own folder `day=<day>`, so a rerun replaces that day alone.
     """
-    tables = Tables(spark, data_dir)
-    scope = authorise(tables, requester, plant_names)
-    period = Period(day, day)
-    choices = {"facility": facility, "folder": folder, "history_since": history_since}
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    period, day_folder = Period(day, day), f"{output_dir}/day={day}"
+    choices = {"facility": facility, "folder": folder, "alphabet": alphabet}
+    choices |= {"history_since": history_since, "history_as": history_as}
     results = express_results(tables, scope, period, **choices)
-    publisher = Publisher(spark, scope, output_dir, file_format, issue=f"day={day}")
-    return publisher.publish(results, describe_request(period, **choices))["data"]
+    request = describe_request(period, **choices)
+    return publish_by_plant(spark, scope, results, request, day_folder, file_format)["data"]
 
 
 @job
@@ -132,7 +147,8 @@ def equipment_history(
     before: date,
 ) -> DataFrame:
     """Each piece of equipment's earlier defect readings, newest first, as parallel arrays."""
-    return pack_history(equipment_history_entries(spark, data_dir, since=since, before=before))
+    entries = equipment_history_entries(spark, data_dir, since=since, before=before)
+    return pack_history(entries, ["equipment_id", "plant_id"])
 
 
 @job
@@ -155,18 +171,32 @@ def history_results(
     facility: str = ALL,
     folder: str = ALL,
     history_since: date = HISTORY_SINCE,
+    history_as: HistoryForm = "arrays",
+    alphabet: Alphabet = CODE_POINT,
 ) -> Results:
     """The named results of `history_protocol`. Only `data` is narrowed by facility and folder."""
     whole_plants = selected_equipment(tables, scope)
     narrowed = selected_equipment(tables, scope, facility, folder)
+    listed = once(partial(listed_findings, tables, narrowed, period))
+
+    def entries() -> DataFrame:
+        days = {"since": history_since, "before": period.first_day}
+        return earlier_readings(tables, scope, listed(), **days)
+
+    def data() -> DataFrame:
+        rows = finding_rows(tables, listed(), period, alphabet)
+        return with_history(rows, entries()).drop("equipment_id") if as_arrays else rows
+
+    as_arrays = history_as == "arrays"
     return {
-        "data": partial(_numbered_rows, tables, scope, narrowed, period, history_since),
+        "data": data,
+        **({} if as_arrays else {"history": entries}),
         "inspection_dates": partial(dates_inspected, header_visits(tables, period), whole_plants),
-        "inspection_summary": partial(summary_by_equipment, tables, whole_plants, period),
+        "inspection_summary": partial(summary_by_equipment, tables, whole_plants, period, alphabet),
     }
 
 
-def express_results(tables: Tables, scope: Scope, period: Period, **choices: str | date) -> Results:
+def express_results(tables: Tables, scope: Scope, period: Period, **choices: Any) -> Results:
     """The named results of `express_protocol`, with the choices of `history_results`."""
     # The usual rule for the dates stops at 00:00 on the last day, which here is the only one.
     visits, whole_plants = tables.during("inspection", period), selected_equipment(tables, scope)
@@ -176,33 +206,50 @@ def express_results(tables: Tables, scope: Scope, period: Period, **choices: str
     }
 
 
-def _numbered_rows(
-    tables: Tables, scope: Scope, equipment: DataFrame, period: Period, history_since: date
-) -> DataFrame:
-    """Rows are numbered without their arrays, and the histories, which repeat, are joined last."""
-    arrays = {*IMAGE_ARRAYS, *CREW_ARRAYS, *HISTORY_ARRAYS}
-    plain = ["plant_name", *(name for name in COLUMNS if name not in {*arrays, "work_log_id"})]
+def listed_findings(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+    """The findings of a protocol, stored so that images, crews and histories are only theirs."""
     links = ["equipment_id", "facility_id", "inspector_id", "inspected_at", "image_ids"]
     in_period = with_inspector(findings_in_period(tables, equipment, period), tables, "inner")
-    # Stored once, so that images, crews and histories are gathered only for what is listed.
-    listed = materialize(in_period.withColumns(_shown_values()).select(*plain, *links))
+    return materialize(in_period.withColumns(_shown_values()).select(*_PLAIN_COLUMNS, *links))
+
 
+def finding_rows(
+    tables: Tables, listed: DataFrame, period: Period, alphabet: Alphabet
+) -> DataFrame:
+    """The numbered rows of `listed_findings`, with the `equipment_id` in place of the history.
+
+    The rows are numbered without their arrays.
+    """
     shifts = as_shifts(tables.until("work_log", period.last_day)).where(
         (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
     )
     matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")
-    rows = listed.select(*plain, "equipment_id").join(matches, "step_id", "left")
-    inspected = listed.select("equipment_id", "facility_id").distinct()
-    history = pack_history(history_entries(tables, inspected, history_since, period.first_day))
+    rows = listed.select(*_PLAIN_COLUMNS, "equipment_id").join(matches, "step_id", "left")
+    shown = [name for name in COLUMNS if name not in HISTORY_ARRAYS]
     return (
-        number_rows(rows, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"], few_groups=True)
-        .join(image_keys(listed, tables["inspection_image"]), "step_id", "left")
+        number_rows(rows, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"], alphabet)
+        .join(image_keys(listed, tables), "step_id", "left")
         .transform(attach, with_crew(shifts.select("work_log_id"), tables), ["work_log_id"])
-        .transform(attach, scope.restrict(history).drop("plant_id"), ["equipment_id", "plant_name"])
-        .select("plant_name", "row_no", *COLUMNS)
+        .select("plant_name", "row_no", *shown, "equipment_id")
     )
 
 
+def earlier_readings(
+    tables: Tables, scope: Scope, listed: DataFrame, *, since: date = HISTORY_SINCE, before: date
+) -> DataFrame:
+    """The `history_entries` that the protocol of each `plant_name` shows for its findings."""
+    inspected = listed.select("equipment_id", "facility_id", "plant_name").distinct()
+    sites = scope.restrict(facilities(tables.lookup("plant")))
+    at_own_site = inspected.join(sites, ["facility_id", "plant_name"], "left_semi")
+    return scope.restrict(history_entries(tables, at_own_site, since, before)).drop("plant_id")
+
+
+def with_history(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Repeat the `earlier_readings` as arrays on all `finding_rows` of their equipment."""
+    packed = attach(rows, pack_history(entries, ["equipment_id"]), ["equipment_id"])
+    return packed.select("plant_name", "row_no", *COLUMNS, "equipment_id")
+
+
 def _shown_values() -> dict[str, Column]:
     return {
         "load_factor": load_factor(),

@@ -1,6 +1,6 @@
 """Issuing numbered reports, and the register of all that were requested.
 
-    <output_dir>/<report>/<first day>_<last day>_<number>/   the results, with the request
+    <output_dir>/<report>/<first day>_<last day>_<number>/   editions of the results and the request
     <output_dir>/register/                                   one row per request
 """
 
@@ -9,24 +9,25 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal, get_type_hints
+from typing import Any, Literal, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.operators.access import visible_scope
-from heatgrade.operators.joins import union_all
-from heatgrade.parameters import ParameterError, Role, check_filled, check_type, job
+from heatgrade.functions.collation import CODE_POINT, Alphabet
+from heatgrade.operators.access import Scope, visible_scope
+from heatgrade.operators.joins import attach, union_all
+from heatgrade.parameters import ALL, ParameterError, Role, check_filled, check_type, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.act import act_results
 from heatgrade.plans.reports.duplicates import duplicates_results
 from heatgrade.plans.reports.graded import graded_results
-from heatgrade.plans.reports.history import express_results, history_results
+from heatgrade.plans.reports.history import HistoryForm, express_results, history_results
 from heatgrade.plans.reports.publishing import (
-    Publisher,
     Request,
     describe_request,
     filed_by,
+    publish_by_plant,
     publish_whole,
 )
 from heatgrade.plans.reports.work_record import work_results
@@ -46,6 +47,15 @@ _PLANT_REPORTS = {
     "service_act": act_results,
 }
 
+# The choices that a request for each report can make.
+_AREA = ("facility", "folder", "alphabet")
+_CHOICES = {
+    "graded_protocol": ("include_developing", "alphabet", "print_ready", "debug"),
+    "history_protocol": (*_AREA, "history_as"),
+    "express_protocol": (*_AREA, "history_as"),
+    "duplicates_report": _AREA,
+}
+
 # What a request may say about the thermal camera that was used, with the types of the columns.
 _CAMERA = {
     "camera_type": "string",
@@ -63,7 +73,10 @@ _REGISTER_KEY = ("report", "plant_name", "document_number", "period_start", "per
 
 @dataclass(frozen=True)
 class ReportRequest:
-    """One report for one plant name; `work_control` covers the fleet and names none."""
+    """One report for one plant name; `work_control` covers the fleet and names none.
+
+    The fields after the camera's are the choices of the reports' own jobs.
+    """
 
     report: Literal[(*_PLANT_REPORTS, _FLEET_REPORT)]
     requester: int | Role
@@ -74,6 +87,13 @@ class ReportRequest:
     camera_serial: str | None = None
     certificate: str | None = None
     certificate_valid_until: date | None = None
+    include_developing: bool = False
+    facility: str = ALL
+    folder: str = ALL
+    alphabet: Alphabet = CODE_POINT
+    history_as: HistoryForm = "arrays"
+    print_ready: bool = False
+    debug: bool = False
 
     def __post_init__(self) -> None:
         for name, kind in get_type_hints(ReportRequest).items():
@@ -83,17 +103,25 @@ class ReportRequest:
             raise ParameterError(f"every report but {_FLEET_REPORT} is for one plant_name")
         if self.report == "express_protocol" and self.period.first_day != self.period.last_day:
             raise ParameterError("the period of an express_protocol is a single day")
+        for name in set().union(*_CHOICES.values()) - set(self.choices):
+            if getattr(self, name) != getattr(ReportRequest, name):
+                raise ParameterError(f"{self.report} has no choice {name}")
 
     @classmethod
     def from_json(cls, text: str) -> "ReportRequest":
         """Read an object with these fields. The period is written as for `Period.parse`."""
-        fields = dict.fromkeys(get_type_hints(cls)) | json.loads(text)
+        fields = {name: getattr(cls, name, None) for name in get_type_hints(cls)} | json.loads(text)
         readers = {"period": Period.parse, "certificate_valid_until": date.fromisoformat}
         parsed = {name: read(fields[name]) for name, read in readers.items() if fields[name]}
         return cls(**fields | parsed)
 
     @property
-    def folder(self) -> str:
+    def choices(self) -> dict[str, Any]:
+        """The values of the choices that this report has."""
+        return {name: getattr(self, name) for name in _CHOICES.get(self.report, ())}
+
+    @property
+    def location(self) -> str:
         """Where the report lies, below the output folder."""
         days = f"{self.period.first_day}_{self.period.last_day}"
         return f"{self.report}/{days}_{path_key(self.document_number)}"
@@ -110,36 +138,53 @@ def report_register(
 ) -> DataFrame:
     """Issue the requested reports, enter them in the register, and return the register as stored.
 
-    A request for a plant name that is not open to its requester is entered as refused, and the
-    others go on. Repeating a request, here or in a later run, replaces its report and its entry.
+    Repeating a request, here or in a later run, replaces its report and its entry. A request for
+    a plant name that is not open to its requester is refused, and the others go on. It is entered
+    as such unless that report has been published, since a refusal must not hide a report.
     """
     tables = Tables(spark, data_dir)
     register = KeyedTable(spark, f"{output_dir}/register", REGISTER_SCHEMA, _REGISTER_KEY)
+    scopes = {who: visible_scope(tables, who) for who in {each.requester for each in requests}}
 
-    # Requests that differ only in their plant are served by one pass over the tables.
-    by_folder = defaultdict(lambda: defaultdict(list))
-    for request in {(each.folder, each.plant_name): each for each in requests}.values():
-        particulars = tuple(getattr(request, name) for name in ("requester", *_CAMERA))
-        by_folder[request.folder][particulars].append(request)
-
-    def fill(folder: str) -> DataFrame:
-        path, groups = f"{output_dir}/{folder}", by_folder[folder].values()
-        return union_all(_issue(tables, alike, path, file_format) for alike in groups)
+    def is_accepted(request: ReportRequest) -> bool:
+        return request.plant_name in (None, *scopes[request.requester].plants.values())
 
-    if by_folder:
-        entries = union_all(concurrently(spark, fill, by_folder))
+    # The last request for a report counts, and an accepted one before any that is refused.
+    latest = {(each.location, each.plant_name): each for each in sorted(requests, key=is_accepted)}
+    # Requests that differ only in their plant are served by one pass over the tables.
+    by_location = defaultdict(lambda: defaultdict(list))
+    for request in latest.values():
+        particulars = tuple(value for name, value in vars(request).items() if name != "plant_name")
+        by_location[request.location][particulars].append(request)
+
+    def fill(location: str) -> DataFrame:
+        folder = f"{output_dir}/{location}"
+        return union_all(
+            _issue(tables, scopes[alike[0].requester], alike, folder, file_format)
+            for alike in by_location[location].values()
+        )
+
+    if by_location:
+        entries = union_all(concurrently(spark, fill, by_location))
+        published = register.read().where(F.col("status") == PUBLISHED)
+        standing = published.select(*_REGISTER_KEY, F.lit(True).alias("was_published"))
+        is_entered = (F.col("status") == PUBLISHED) | F.isnull("was_published")
+        entries = attach(entries, standing, _REGISTER_KEY).where(is_entered)
         register.commit(register.next_batch(), entries)
     return register.read()
 
 
 def _issue(
-    tables: Tables, alike: Sequence[ReportRequest], folder: str, file_format: FileFormat
+    tables: Tables,
+    visible: Scope,
+    alike: Sequence[ReportRequest],
+    folder: str,
+    file_format: FileFormat,
 ) -> DataFrame:
     """Publish requests that differ only in their plant, and return their register entries."""
     spark, sample = tables.spark, alike[0]
-    names = [request.plant_name for request in alike if request.plant_name is not None]
-    scope = visible_scope(tables, sample.requester, names)
-    recorded = _recorded(sample, scope.requester_id)
+    names = [request.plant_name for request in alike]
+    recorded = _recorded(sample, visible.requester_id)
     data_rows = F.count("*").alias("data_rows")
 
     if sample.report == _FLEET_REPORT:
@@ -148,11 +193,13 @@ def _issue(
         outcome = {"plant_name": F.lit(None).cast("string"), "status": F.lit(PUBLISHED)}
         return data.agg(data_rows).withColumns(recorded | outcome)
 
+    scope = visible.narrowed_to(names)
     entries = spark.range(1).withColumn("plant_name", F.explode(F.lit(names))).withColumns(recorded)
     if not scope.plants:
         return entries.withColumns({"status": F.lit(REFUSED), "data_rows": F.lit(None)})
-    results = _PLANT_REPORTS[sample.report](tables, scope, sample.period)
-    data = Publisher(spark, scope, folder, file_format).publish(results, recorded)["data"]
+    own_tables = tables.of_plants(scope.plants)
+    results = _PLANT_REPORTS[sample.report](own_tables, scope, sample.period, **sample.choices)
+    data = publish_by_plant(spark, scope, results, recorded, folder, file_format)["data"]
     counts = data.groupBy(F.col(filed_by(data)).alias("plant_name")).agg(data_rows)
     is_open = F.col("plant_name").isin(list(scope.plants.values()))
     return entries.join(counts, "plant_name", "left").withColumns(
@@ -170,4 +217,5 @@ def _recorded(request: ReportRequest, requester_id: int | None) -> Request:
         document_number=request.document_number,
         requester_id=F.lit(requester_id).cast("long"),
         **{name: F.lit(getattr(request, name)).cast(kind) for name, kind in _CAMERA.items()},
+        **request.choices,
     )

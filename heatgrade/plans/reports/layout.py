@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatgrade.functions import load
+from heatgrade.functions.collation import CODE_POINT, Alphabet
 from heatgrade.functions.formatting import format_fixed
 from heatgrade.functions.grading import CRITICAL
 from heatgrade.functions.predicates import THERMAL, VISUAL
-from heatgrade.operators.access import authorise
-from heatgrade.operators.equipment import selected_equipment
+from heatgrade.operators.access import open_request
 from heatgrade.operators.images import with_image_keys
 from heatgrade.operators.ordering import mark_first_rows, number_rows
+from heatgrade.operators.protocols import SEVERITY_ORDER, protocol_findings
 from heatgrade.operators.readings import findings, graded_findings, with_rounded_excess
 from heatgrade.parameters import Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.graded import SEVERITY_ORDER, protocol_findings
 from heatgrade.sources.tables import Tables
 
 NOT_AVAILABLE = "N/A"
@@ -31,23 +31,30 @@ def printed_protocol(
     plant_names: Sequence[str] | None = None,
     period: Period,
     include_developing: bool = False,
+    alphabet: Alphabet = CODE_POINT,
 ) -> DataFrame:
     """The body of each plant's graded protocol as it is printed, one row per finding.
 
     Each row has its number, section, pictures, shown readings and verdict, so that a document
     tool has nothing left to decide. `protocol_header` gives what stands above it.
     """
-    tables = Tables(spark, data_dir)
-    equipment = selected_equipment(tables, authorise(tables, requester, plant_names))
-    listed = protocol_findings(tables, equipment, period, include_developing).select(
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    listed = protocol_findings(tables, scope, period, include_developing)
+    return printed_rows(tables, listed, alphabet)
+
+
+def printed_rows(tables: Tables, listed: DataFrame, alphabet: Alphabet) -> DataFrame:
+    """The rows of `printed_protocol` for the `listed` findings."""
+    shown = listed.select(
         "plant_name", *SEVERITY_ORDER, _section(), *_shown_readings(), *_verdict(), "image_ids"
     )
     rows = (
-        with_image_keys(listed, tables["inspection_image"])
+        with_image_keys(shown, tables)
         .withColumn("image_keys", F.concat(*_picture_lists()))
         .drop("visual_image_ids", "thermal_image_ids")
     )
-    return _numbered_in_sections(rows, ["plant_name"]).drop("criticality_numeric", "is_panel")
+    numbered = _numbered_in_sections(rows, ["plant_name"], alphabet)
+    return numbered.drop("criticality_numeric", "is_panel")
 
 
 @job
@@ -86,7 +93,7 @@ def finding_album(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     steps = findings(tables).select("step_id", "image_ids")
     visual, thermal = _picture_lists()
-    pictures = with_image_keys(steps, tables["inspection_image"]).select(
+    pictures = with_image_keys(steps, tables).select(
         "step_id",
         F.size(visual).alias("photographs"),
         F.posexplode_outer(F.concat(visual, thermal)).alias("index", "image_key"),
@@ -115,9 +122,13 @@ def grade_trace(
 
     A value that is null, empty or exactly 0 reads `N/A`.
     """
-    tables = Tables(spark, data_dir)
-    equipment = selected_equipment(tables, authorise(tables, requester, plant_names))
-    listed = protocol_findings(tables, equipment, period, include_developing)
+    tables, scope = open_request(spark, data_dir, requester, plant_names)
+    listed = protocol_findings(tables, scope, period, include_developing)
+    return traced_values(listed).drop("plant_name")
+
+
+def traced_values(listed: DataFrame) -> DataFrame:
+    """The rows of `grade_trace` for the `listed` findings, each with its `plant_name`."""
     texts = ("t_sticker", "load_factor_range", "criticality", "is_panel")
     values = {
         **{name: F.when(F.col(name) != "", F.col(name)) for name in texts},
@@ -128,8 +139,8 @@ def grade_trace(
     shown = (F.coalesce(value, F.lit(NOT_AVAILABLE)).alias(name) for name, value in values.items())
     return (
         with_rounded_excess(listed, 2, halves_to_even=True)
-        .select("step_id", *shown)
-        .unpivot("step_id", list(values), "field", "value")
+        .select("plant_name", "step_id", *shown)
+        .unpivot(["plant_name", "step_id"], list(values), "field", "value")
     )
 
 
@@ -137,9 +148,11 @@ def _section() -> Column:
     return F.concat_ws("_", "criticality", "is_panel").alias("section")
 
 
-def _numbered_in_sections(rows: DataFrame, protocol: Sequence[str]) -> DataFrame:
+def _numbered_in_sections(
+    rows: DataFrame, protocol: Sequence[str], alphabet: Alphabet = CODE_POINT
+) -> DataFrame:
     """Add `row_no` and `starts_section` within each protocol."""
-    numbered = number_rows(rows, protocol, SEVERITY_ORDER, few_groups=True)
+    numbered = number_rows(rows, protocol, SEVERITY_ORDER, alphabet)
     return mark_first_rows(numbered, [*protocol, "section"], "starts_section")
 
 

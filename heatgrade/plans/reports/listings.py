@@ -1,8 +1,9 @@
 """The lists from which a requester picks a plant, a facility and a folder, and the staff list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatgrade.functions.collation import CODE_POINT, Alphabet, sort_values
 from heatgrade.functions.predicates import filled, is_live, is_top_folder
 from heatgrade.operators.access import grants, open_plant_names
 from heatgrade.operators.equipment import facilities
@@ -21,7 +22,13 @@ def access_scope(
 
 
 @job
-def plant_list(spark: SparkSession, data_dir: str, *, inspector_id: int | None = None) -> DataFrame:
+def plant_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    inspector_id: int | None = None,
+    alphabet: Alphabet = CODE_POINT,
+) -> DataFrame:
     """The live plants granted to each inspector, numbered by name.
 
     A plant is offered even if a namesake is not granted, so its report may still be refused.
@@ -29,22 +36,20 @@ def plant_list(spark: SparkSession, data_dir: str, *, inspector_id: int | None =
     tables = Tables(spark, data_dir)
     plants = tables.lookup("plant").where(is_live()).selectExpr("id AS plant_id", "name")
     offered = grants(_chosen(tables["inspector"], id=inspector_id)).join(plants, "plant_id")
-    return offered.select("inspector_id", _place_by_name("inspector_id"), "name")
+    return _numbered_by_name(offered, "inspector_id", alphabet)
 
 
 @job
 def facility_list(
-    spark: SparkSession, data_dir: str, *, plant_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    plant_name: str | None = None,
+    alphabet: Alphabet = CODE_POINT,
 ) -> DataFrame:
     """The live facilities under each plant name, and the entry for all, numbered by name."""
-    plants = Tables(spark, data_dir)["plant"]
-    options = facilities(plants.where(is_live())).where(is_live())
-    entries = _with_all_entry(
-        options.selectExpr("plant_name", "facility_name AS name"),
-        plants.selectExpr("name AS plant_name"),
-        plant_name=plant_name,
-    )
-    return entries.select("plant_name", _place_by_name("plant_name"), "name")
+    entries = facility_entries(Tables(spark, data_dir), plant_name)
+    return _numbered_by_name(entries, "plant_name", alphabet)
 
 
 @job
@@ -54,25 +59,44 @@ def equipment_list(
     *,
     plant_name: str | None = None,
     facility: str | None = None,
+    alphabet: Alphabet = CODE_POINT,
 ) -> DataFrame:
     """The top folders of each plant name and facility, and the entry for all, numbered by path."""
     equipment = Tables(spark, data_dir)["equipment"]
     site = ["plant_name", "facility_name"]
-    options = equipment.where(is_top_folder()).selectExpr(*site, "equipment_path AS name", "id")
+    options = folder_options(equipment)
     entries = _with_all_entry(options, equipment, plant_name=plant_name, facility_name=facility)
-    return number_rows(entries, site, ["name", "id"]).select(*site, "row_no", "name")
+    return number_rows(entries, site, ["name", "id"], alphabet).select(*site, "row_no", "name")
 
 
 @job
-def inspector_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspector_list(
+    spark: SparkSession, data_dir: str, *, alphabet: Alphabet = CODE_POINT
+) -> DataFrame:
     """The live inspectors, numbered by name and then id."""
-    return staff(Tables(spark, data_dir))
+    return staff(Tables(spark, data_dir), alphabet)
 
 
-def staff(tables: Tables) -> DataFrame:
+def staff(tables: Tables, alphabet: Alphabet = CODE_POINT) -> DataFrame:
     """The rows of `inspector_list`."""
     inspectors = tables["inspector"].where(is_live()).select("id", "full_name", "position")
-    return number_rows(inspectors, [], ["full_name", "id"], few_groups=True)
+    return number_rows(inspectors, [], ["full_name", "id"], alphabet)
+
+
+def facility_entries(tables: Tables, plant_name: str | None = None) -> DataFrame:
+    """The `plant_name` and `name` of the rows of `facility_list`."""
+    options = facilities(tables["plant"].where(is_live())).where(is_live())
+    return _with_all_entry(
+        options.selectExpr("plant_name", "facility_name AS name"),
+        tables["plant"].selectExpr("name AS plant_name"),
+        plant_name=plant_name,
+    )
+
+
+def folder_options(equipment: DataFrame) -> DataFrame:
+    """The folders that `equipment_list` offers, with their path as `name`."""
+    folders = equipment.where(is_top_folder())
+    return folders.selectExpr("plant_name", "facility_name", "equipment_path AS name", "id")
 
 
 def _chosen(rows: DataFrame, **choices: str | int | None) -> DataFrame:
@@ -99,7 +123,8 @@ def _with_all_entry(options: DataFrame, owners: DataFrame, **choices: str | None
     return entries.where(filled(*choices))
 
 
-def _place_by_name(owner: str) -> Column:
+def _numbered_by_name(entries: DataFrame, owner: str, alphabet: Alphabet) -> DataFrame:
     """Number a list with a plain window; these lists are no longer than the plant catalogue."""
-    by_name = Window.partitionBy(owner).orderBy(F.asc_nulls_last("name"))
-    return F.row_number().over(by_name).cast("long").alias("row_no")
+    order = map(F.asc_nulls_last, sort_values(entries, ["name"], alphabet))
+    place = F.row_number().over(Window.partitionBy(owner).orderBy(*order))
+    return entries.select(owner, place.cast("long").alias("row_no"), "name")

@@ -1,4 +1,9 @@
-"""Writing the named results that make up a report, with the request that they answer."""
+"""Publishing the named results that make up a report, with the request that they answer.
+
+They appear together as the next edition of the report's folder, or not at all. To read them:
+
+    Edition(spark, folder).read("data", plants=["North"])
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
@@ -10,16 +15,9 @@ from pyspark.sql import functions as F
 from heatgrade.operators.access import Scope
 from heatgrade.period import Period
 from heatgrade.session import concurrently
-from heatgrade.sources.filesystem import Location
-from heatgrade.sources.scratch import cleaning_up, materialize
-from heatgrade.sources.sinks import (
-    PLANT_FOLDER,
-    FileFormat,
-    path_key,
-    store,
-    store_by_plant,
-    with_plant_folder,
-)
+from heatgrade.sources.editions import drafting
+from heatgrade.sources.scratch import cleaning_up
+from heatgrade.sources.sinks import FileFormat, with_plant_folder
 
 Results = Mapping[str, Callable[[], DataFrame]]
 Request = dict[str, Column]
@@ -48,76 +46,40 @@ def filed_by(rows: DataFrame) -> str:
 
 
 def publish_whole(
-    spark: SparkSession,
-    results: Results,
-    request: Request,
-    output_dir: str,
-    file_format: FileFormat,
+    spark: SparkSession, results: Results, request: Request, folder: str, file_format: FileFormat
 ) -> dict[str, DataFrame]:
-    """Write a report that is not split by plant as `<output_dir>/<result>`; see `Publisher`."""
+    """Build all results side by side, publish them in place of the last, and return them."""
     results = {**results, REQUEST: lambda: spark.sql("SELECT 1").select().withColumns(request)}
 
     def write(name: str) -> DataFrame:
-        return store(results[name](), output_dir, name, file_format=file_format)
+        return draft.add(name, results[name](), file_format=file_format)
 
-    with cleaning_up():
+    with cleaning_up(), drafting(spark, folder) as draft:
+        draft.withdraw(*draft.results)
         return dict(zip(results, concurrently(spark, write, results)))
 
 
-class Publisher:
-    """Files the results of one request as `<output_dir>/<result>/[<issue>/]plant=<key>`.
+def publish_by_plant(
+    spark: SparkSession,
+    scope: Scope,
+    results: Results,
+    request: Request,
+    folder: str,
+    file_format: FileFormat,
+) -> dict[str, DataFrame]:
+    """As `publish_whole`, with the files and the request of each plant name kept apart.
 
-    Many requests can share an `output_dir`. Each replaces the folders of the plants in its own
-    scope, and only within its `issue` if it has one.
+    Requests can take turns in one folder. Each replaces the reports of its own plants only.
     """
+    request = {"requester_id": F.lit(scope.requester_id).cast("long"), **request}
+    results = {**results, REQUEST: lambda: scope.names(spark).withColumns(request)}
+    plants = set(scope.plants.values())
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        scope: Scope,
-        output_dir: str,
-        file_format: FileFormat,
-        issue: str | None = None,
-    ):
-        self._spark = spark
-        self._scope = scope
-        self._folder = output_dir
-        self._format = file_format
-        self._issue = issue
-
-    def publish(self, results: Results, request: Request) -> dict[str, DataFrame]:
-        """`write` the results, and beside them the request and its requester for every plant."""
-        request = {"requester_id": F.lit(self._scope.requester_id).cast("long"), **request}
-        recorded = self._scope.names(self._spark).withColumns(request)
-        return self.write({**results, REQUEST: lambda: recorded})
-
-    def write(self, results: Results) -> dict[str, DataFrame]:
-        """Build and write all results side by side, and return them as stored."""
-
-        def write_one(name: str) -> DataFrame:
-            rows, target = results[name](), f"{name}/{self._issue}" if self._issue else name
-            if Location(self._spark, f"{self._folder}/{target}").exists():
-                return self._replace_own_plants(materialize(rows), target)
-            return store_by_plant(rows, self._folder, target, filed_by(rows), self._format)
-
-        with cleaning_up():
-            return dict(zip(results, concurrently(self._spark, write_one, results)))
-
-    def _replace_own_plants(self, rows: DataFrame, target: str) -> DataFrame:
-        """Spark replaces only the folders it has rows for, so the others are emptied one by one."""
-        own_names = set(self._scope.plants.values())
-        with_rows = {name for (name,) in rows.select(filed_by(rows)).distinct().collect()}
-        for name in sorted(own_names - with_rows):
-            outdated = f"{target}/{PLANT_FOLDER}={path_key(name)}"
-            if Location(self._spark, f"{self._folder}/{outdated}").exists():
-                store(rows.limit(0), self._folder, outdated, file_format=self._format)
-        stored = store(
-            with_plant_folder(rows, filed_by(rows)),
-            self._folder,
-            target,
-            file_format=self._format,
-            partition_by=[PLANT_FOLDER],
-            keep_other_partitions=True,
-        )
-        is_own = F.col(PLANT_FOLDER).isin([path_key(name) for name in own_names])
-        return stored.where(is_own).drop(PLANT_FOLDER)
+    def write(name: str) -> DataFrame:
+        rows = results[name]()
+        filed = with_plant_folder(rows, filed_by(rows))
+        return draft.add(name, filed, file_format=file_format, plants=plants)
+
+    with cleaning_up(), drafting(spark, folder) as draft:
+        draft.withdraw(*draft.results, plants=plants)
+        return dict(zip(results, concurrently(spark, write, results)))

@@ -25,7 +25,7 @@ from heatgrade.sources.tables import Tables
 def finding_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading that points at a defect, with its equipment, contact type and inspector."""
     tables = Tables(spark, data_dir)
-    return with_inspector(findings(tables), tables).select(
+    columns = (
         "step_id",
         "inspection_id",
         "defect_id",
@@ -37,8 +37,9 @@ def finding_register(spark: SparkSession, data_dir: str) -> DataFrame:
         "unit_name",
         "defect_status",
         "is_panel",
-        "full_name",
     )
+    listed = findings(tables).select(*columns, "inspector_id")
+    return with_inspector(listed, tables).select(*columns, "full_name")
 
 
 @job
@@ -59,6 +60,7 @@ def scoped_findings(
     """
     tables = Tables(spark, data_dir)
     scope = visible_scope(tables, requester, plant_names)
+    tables = tables.of_plants(scope.plants)
     listed = findings_in_period(tables, selected_equipment(tables, scope, facility, folder), period)
     return listed.select("step_id", "plant_id", "full_equipment_name", "unit_name", "inspected_at")
 
@@ -82,4 +84,4 @@ def step_image_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The storage keys of each reading's printable photographs and thermograms."""
     tables = Tables(spark, data_dir)
     steps = tables["inspection_step"].withColumnRenamed("id", "step_id")
-    return image_keys(steps, tables["inspection_image"])
+    return image_keys(steps, tables)

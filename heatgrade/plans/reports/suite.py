@@ -20,6 +20,7 @@ from heatgrade.plans.reports.custom_sql import (
     read_parameters,
 )
 from heatgrade.plans.reports.publishing import REQUEST, publish_whole, stamped
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.sinks import FileFormat, empty_table
 from heatgrade.sources.tables import Tables
 
@@ -62,21 +63,24 @@ def custom_report_suite(
 ) -> DataFrame:
     """Run a user's report definition once for each request, which is a set of parameter values.
 
-    Request n writes each result, and the `request` itself, to `request_no=<n>/<name>`. One with
-    a value that is not allowed writes nothing. The returned overview has a row `rejected` for
-    that, and otherwise each written row with its first column as `label` and its last as `total`.
+    Request n publishes each result, and the `request` itself, in the folder `request_no=<n>`. One
+    with a value that is not allowed publishes nothing, and withdraws what an earlier run left
+    there. The returned overview has a row `rejected` for that, and otherwise each written row with
+    its first column as `label` and its last as `total`.
     """
     tables = Tables(spark, data_dir)
     scope = authorise(tables, requester, plant_names)
     bindings = [Binding(tables, scope, definition.parameters, values) for values in requests]
     overview = [empty_table(spark, OVERVIEW_SCHEMA)]
     for number, binding in enumerate(bindings, start=1):
+        folder = f"{output_dir}/request_no={number}"
         try:
             binding.check_choices()
         except ValueNotAllowed:
+            with drafting(spark, folder) as draft:
+                draft.withdraw(*draft.results)
             lines = [spark.range(1).select(F.lit(REJECTED).alias("result"))]
         else:
-            folder = f"{output_dir}/request_no={number}"
             stored = _publish(spark, definition, binding, folder, file_format)
             lines = [_in_overview(name, stored[name]) for name in definition.results]
         overview += [rows.withColumn("request_no", F.lit(number)) for rows in lines]

@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 from heatgrade.functions.grading import GRADE_NAMES
 from heatgrade.functions.predicates import filled
 from heatgrade.functions.times import midnight
-from heatgrade.operators.joins import attach, union_all
+from heatgrade.operators.joins import union_all
 from heatgrade.operators.ordering import lowest, with_preceding
-from heatgrade.operators.readings import graded_findings
+from heatgrade.operators.readings import arrival, graded_findings
 from heatgrade.parameters import ParameterError, job
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
-# `arrived_at` is when the shown finding arrived, `taken_through` when the defect's last one did.
 LATEST_FINDING_SCHEMA = """
     defect_id string, step_id string, started_at timestamp_ntz, criticality string,
-    t_over_max_excess double, batch_no int, findings bigint,
-    arrived_at timestamp_ntz, taken_through timestamp_ntz"""
+    t_over_max_excess double, batch_no int, findings bigint"""
+TAKEN_SCHEMA = "step_id string, defect_id string, batch_no int, arrived_at timestamp_ntz"
 
 # What is kept of a finding. The first two columns decide which one is the latest.
-_FINDING = ("started_at", "step_id", "criticality", "t_over_max_excess", "batch_no", "arrived_at")
+_FINDING = ("started_at", "step_id", "criticality", "t_over_max_excess", "batch_no")
 
 
 @job
@@ -43,65 +42,60 @@ def latest_finding_upsert(
     arrivals into batches numbered from 1. The table catches up once per cut-off, as it would on a
     schedule, up to `through_batch` or to the end, and is returned as stored.
 
-    The table records how far it has really taken the arrivals, so no batch is ever sealed and a
-    later run takes in what has come since. Cut-offs that would renumber a stored row are refused.
+    `taken_findings` records each finding that was taken, with its batch. A later run resumes at
+    the last of these batches, and takes whatever is not recorded, however early it is stamped.
+    Cut-offs that would renumber a taken finding are refused.
     """
     table = KeyedTable(spark, f"{output_dir}/latest_findings", LATEST_FINDING_SCHEMA, ["defect_id"])
+    taken = KeyedTable(spark, f"{output_dir}/taken_findings", TAKEN_SCHEMA, ["step_id"])
 
     def batch_of(time: Column) -> Column:
         return sum(((time >= midnight(day)).cast("int") for day in set(cutoffs)), F.lit(1))
 
-    arrived_at = F.col("arrived_at")
-    mark, resumed_batch, renumbered = (
-        table.read()
-        .agg(
-            F.max("taken_through").cast("string"),
-            F.coalesce(batch_of(F.max("taken_through")), F.lit(1)),
-            F.count_if(batch_of(arrived_at) != F.col("batch_no")),
-        )
-        .first()
-    )
+    batch_no, due_in = F.col("batch_no"), batch_of(F.col("arrived_at"))
+    finished, renumbered = taken.read().agg(F.max(batch_no), F.count_if(due_in != batch_no)).first()
     if renumbered:
         raise ParameterError(f"these cutoffs would move {renumbered} stored rows to other batches")
 
-    is_recent = F.lit(True) if mark is None else arrived_at >= F.lit(mark).cast("timestamp_ntz")
     last_batch = len(set(cutoffs)) + 1 if through_batch is None else through_batch
     with cleaning_up():
         arrivals = materialize(
             graded_findings(Tables(spark, data_dir))
-            .withColumn("arrived_at", F.greatest("synced_at", "inspection_synced_at"))
-            .withColumn("batch_no", batch_of(arrived_at))
-            .where(filled("started_at") & is_recent)
-            .select("defect_id", *_FINDING),
+            .withColumn("arrived_at", arrival())
+            .withColumn("batch_no", due_in)
+            .where(filled("started_at"))
+            .select("defect_id", "arrived_at", *_FINDING)
+            .join(taken.read(), "step_id", "left_anti"),
             partition_by="batch_no",
         )
-        for due_batch in range(resumed_batch, last_batch + 1):
-            # The batch before is offered again, in case it has grown; what was taken has no effect.
-            upsert_findings(table, arrivals.where(F.col("batch_no").isin(due_batch - 1, due_batch)))
-    return table.read().drop("arrived_at", "taken_through")
-
-
-def upsert_findings(table: KeyedTable, arrivals: DataFrame) -> None:
-    """Merge the findings that came after their defect's last one, rewriting only those defects."""
-    stored = materialize(table.read_matching(arrivals))
-    unseen = (
-        attach(arrivals, stored.select("defect_id", "taken_through"), ["defect_id"])
-        .where("taken_through IS NULL OR arrived_at > taken_through")
-        .drop("taken_through")
-        .selectExpr("*", "arrived_at AS taken_through", "1 AS findings", "true AS is_new")
-    )
+        for due_batch in range(finished or 1, last_batch + 1):
+            # Earlier batches are offered again, in case they grew; what was taken has no effect.
+            upsert_findings(table, taken, arrivals.where(batch_no <= due_batch))
+    return table.read()
+
+
+def upsert_findings(table: KeyedTable, taken: KeyedTable, arrivals: DataFrame) -> None:
+    """Merge the findings that were not taken yet, rewriting only their defects.
+
+    They are recorded as taken last. If that fails, merging them again gives the same rows, because
+    the findings of a defect are counted from the record and never added to its stored number.
+    """
+    unseen = materialize(arrivals.join(taken.read(), "step_id", "left_anti"))
+    if unseen.isEmpty():
+        return
+    finding, counted = F.struct(*_FINDING).alias("finding"), F.lit(1).alias("counted")
+    parts = [
+        unseen.select("defect_id", finding, counted),
+        table.read_matching(unseen).select("defect_id", finding),
+        taken.read_matching(unseen, ["defect_id"]).select("defect_id", counted),
+    ]
     merged = (
-        union_all([unseen, stored])
+        union_all(parts)
         .groupBy("defect_id")
-        .agg(
-            F.max(F.struct(*_FINDING)).alias("latest"),
-            F.sum("findings").alias("findings"),
-            F.max("taken_through").alias("taken_through"),
-            F.bool_or("is_new").alias("is_changed"),
-        )
-        .where("is_changed")
+        .agg(F.max("finding").alias("latest"), F.count("counted").alias("findings"))
     )
     table.commit(table.next_batch(), merged.select("*", "latest.*"))
+    taken.commit(taken.next_batch(), unseen)
 
 
 @job

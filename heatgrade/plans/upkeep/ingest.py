@@ -5,29 +5,38 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatgrade.functions.times import month_of
+from heatgrade.operators.heavy_keys import heavy_keys
 from heatgrade.operators.joins import union_all
 from heatgrade.parameters import ParameterError, job
-from heatgrade.session import concurrently
+from heatgrade.session import concurrently, shuffle_partitions
+from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.relational import nest_relations, read_database, read_export
-from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
-from heatgrade.sources.scratch import materialize
+from heatgrade.sources.filing import folder_columns, with_folders
+from heatgrade.sources.relational import is_database, nest_relations, read_snapshot
+from heatgrade.sources.schemas import BUCKET_KEYS, SCHEMAS
+from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import empty_table, store
 from heatgrade.sources.tables import Tables, read_act_wording, table_file, table_path
 from heatgrade.sources.validation import check_ids, conform
 
+# Every bucket is a file in each folder, so a small table gets fewer of them.
+FEWEST_STEPS_PER_BUCKET = 100_000
+
 
 @job
-def source_ingest(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
+def source_ingest(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output_dir: str
+) -> DataFrame:
     """Check all source tables, copy them to `output_dir`, and account for every stored row.
 
     Raises `SourceError`, before anything is written, for a missing or mistyped column and for an
     id that is null or repeated. No value changes and no row is dropped. The copy serves as the
-    `data_dir` of any job, and its event tables are split by month so that a period reads less.
+    `data_dir` of any job. It is split by plant and month, so a request reads only its own, and
+    steps and inspections lie in `buckets` of the inspection id, so they meet without a shuffle.
+    Each bucket is a task of that join; by default there is one per shuffle partition.
     """
     _refuse_to_overwrite(spark, data_dir, output_dir)
-    return ingest(spark, _read_as_delivered(spark, data_dir, SCHEMAS), output_dir)
+    return ingest(spark, _read_as_delivered(spark, data_dir, SCHEMAS), output_dir, buckets)
 
 
 @job
@@ -37,37 +46,60 @@ def database_ingest(
     *,
     wording_file: str | None = None,
     connections: int = 8,
+    buckets: int | None = None,
     output_dir: str,
 ) -> DataFrame:
     """As `source_ingest`, from the seventeen relations of the normalised database.
 
-    `data_dir` is a folder with an export of the database, or its JDBC URL; each large relation is
-    then fetched once, through that many `connections`. The database does not record when rows
-    arrived, so they are taken to have arrived as they happened: a load can be repeated, and makes
-    no work late. The act wording comes from `wording_file`, or else from the folder's
-    `plant_reference` table if it has one.
+    `data_dir` is a snapshot of the database as `read_snapshot` takes it. The database does not
+    record when rows arrived, so they are taken to have arrived as they happened: a load can be
+    repeated, and makes no work late. The act wording comes from `wording_file`, or else from the
+    folder's `plant_reference` table if it has one.
     """
     wording = empty_table(spark, SCHEMAS["plant_reference"])
-    if data_dir.startswith("jdbc:"):
-        remote = read_database(spark, data_dir, connections)
-        relations = {name: materialize(rows) for name, rows in remote.items()}
-    else:
+    if not is_database(data_dir):
         _refuse_to_overwrite(spark, data_dir, output_dir)
-        relations = read_export(spark, data_dir)
         if Location(spark, table_path(data_dir, "plant_reference")).exists():
             wording = Tables(spark, data_dir)["plant_reference"]
     if wording_file:
         wording = read_act_wording(spark, wording_file)
-    return ingest(spark, nest_relations(relations, wording), output_dir)
+    with cleaning_up():
+        nested = nest_relations(read_snapshot(spark, data_dir, connections), wording)
+        joined = ("equipment", "inspection_step")
+        stored = concurrently(spark, lambda name: materialize(nested[name]), joined)
+        return ingest(spark, nested | dict(zip(joined, stored)), output_dir, buckets)
 
 
-def ingest(spark: SparkSession, delivered: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
-    """As `source_ingest`, for tables from any source."""
+def ingest(
+    spark: SparkSession,
+    delivered: Mapping[str, DataFrame],
+    output_dir: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """As `source_ingest`, for tables from any source. They are read several times."""
+    if buckets is not None and buckets < 1:
+        raise ParameterError("buckets must be at least 1")
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})
-    concurrently(spark, lambda name: _write(checked, name, output_dir), checked)
+    steps = checked["inspection_step"]
+    if buckets is None:
+        buckets = min(shuffle_partitions(spark), steps.count() // FEWEST_STEPS_PER_BUCKET + 1)
+
+    def write(name: str) -> None:
+        rows, folders = filed[name], folder_columns(filed[name])
+        if name in BUCKET_KEYS:
+            key = BUCKET_KEYS[name]
+            spread_keys = [] if key == "id" else heavy_keys(checked[name], key)
+            Bucketing(key, buckets, folders, spread_keys).write(rows, table_path(output_dir, name))
+        else:
+            gathered = rows.hint("rebalance", *folders) if folders else rows
+            store(gathered, output_dir, table_file(name), partition_by=list(folders))
+
+    with cleaning_up():
+        filed = with_folders(checked)
+        concurrently(spark, write, filed)
     stored = Tables(spark, output_dir)
-    return union_all(_account_for(stored[name], name) for name in SCHEMAS)
+    return union_all(concurrently(spark, lambda name: _account_for(stored[name], name), SCHEMAS))
 
 
 def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str) -> None:
@@ -84,32 +116,6 @@ def _read_as_delivered(
     return dict(zip(names, concurrently(spark, lambda path: spark.read.parquet(path), paths)))
 
 
-def _write(tables: Mapping[str, DataFrame], name: str, output_dir: str) -> None:
-    rows = tables[name]
-    if name in EVENT_TIMES:
-        rows = rows.withColumn(EVENT_MONTH, month_of(EVENT_TIMES[name]))
-    if name == "inspection_step":
-        rows = _with_inspection_month(rows, tables["inspection"])
-    months = [month for month in (INSPECTION_MONTH, EVENT_MONTH) if month in rows.columns]
-    store(rows, output_dir, table_file(name), partition_by=months)
-
-
-def _with_inspection_month(steps: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Nearly every step lies in its inspection's month, so only the exceptions are joined in."""
-    exceptions = materialize(
-        steps.select("inspection_id", EVENT_MONTH)
-        .distinct()
-        .join(inspections.withColumnRenamed("id", "inspection_id"), "inspection_id")
-        .withColumn(INSPECTION_MONTH, month_of("started_at"))
-        .where(~F.col(INSPECTION_MONTH).eqNullSafe(F.col(EVENT_MONTH)))
-        .select("inspection_id", INSPECTION_MONTH)
-        .distinct()
-    )
-    return steps.join(exceptions, "inspection_id", "left").select(
-        *steps.columns, F.coalesce(INSPECTION_MONTH, EVENT_MONTH).alias(INSPECTION_MONTH)
-    )
-
-
 def _account_for(rows: DataFrame, name: str) -> DataFrame:
     """One row of counts. Rows with a unique id cannot repeat, so those are not compared."""
     flags = [

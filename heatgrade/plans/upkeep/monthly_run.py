@@ -75,11 +75,14 @@ def monthly_protocol_run(
 
 def _findings_outside(tables: Tables, finished: set[date]) -> DataFrame:
     """The graded findings of all other months. On an ingested copy, finished ones are not read."""
-    unfinished = ~month_of("started_at").isin(*finished)
-    inspections = tables.outside("inspection", finished).where(filled("started_at") & unfinished)
-    steps = tables.outside("inspection_step", finished, INSPECTION_MONTH)
+    is_unfinished = filled("started_at") & ~month_of("started_at").isin(*finished)
+    unfinished = findings_of(
+        tables,
+        lambda part: part.outside("inspection", finished).where(is_unfinished),
+        lambda part: part.outside("inspection_step", finished, INSPECTION_MONTH),
+    )
     return materialize(
-        with_grades(findings_of(tables, inspections, steps))
+        with_grades(unfinished)
         .where(filled("plant_id"))
         .select(*FINDING_COLUMNS, *GRADE_COLUMNS, month_of("inspected_at").alias("month"))
         .hint("rebalance", "month", "plant_id"),

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +44,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the session's own back."""
@@ -68,3 +74,14 @@ def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def once(build: Callable[[], R]) -> Callable[[], R]:
+    """Let actions that run `concurrently` share a result, which the first to need it builds."""
+    lock, remembered = threading.Lock(), cache(build)
+
+    def shared() -> R:
+        with lock:
+            return remembered()
+
+    return shared

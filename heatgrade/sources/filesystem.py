@@ -1,5 +1,7 @@
 """File operations on any storage that Spark can reach, through its Hadoop file systems."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,16 @@ class Location:
         """Tell whether a file is there, rather than a folder or nothing."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes stored in the file, or anywhere below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def holds_at_most(self, size: int) -> bool:
+        """Tell whether the files here fit in so many bytes, listing no more of them than needed."""
+        unseen = [self._files.getFileStatus(self._path)]
+        while unseen and size >= 0:
+            entry = unseen.pop()
+            if entry.isDirectory():
+                unseen.extend(self._files.listStatus(entry.getPath()))
+            else:
+                size -= entry.getLen()
+        return size >= 0
 
     def children(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
@@ -37,12 +46,22 @@ class Location:
         """Create an empty file."""
         self._files.create(self._path).close()
 
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a file with these contents."""
+        with closing(self._files.create(self._path)) as stream:
+            stream.write(text.encode())
+
     def delete(self) -> None:
         """Remove the folder and all that it holds."""
         self._files.delete(self._path, True)
 
     def rename_to(self, target: "Location") -> None:
-        """Give the folder a name that is not taken yet."""
+        """Give the file or folder a name that is not taken yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri()} to {target.uri()}")
 

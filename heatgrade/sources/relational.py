@@ -15,8 +15,10 @@ from pyspark.sql.types import StructType
 
 from heatgrade.functions.arrays import collect_in_order
 from heatgrade.functions.times import midnight
+from heatgrade.sources.editions import Edition
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import table_path
 
 # When a row without any time is taken to have arrived.
@@ -56,6 +58,26 @@ LISTS = {
 }
 
 
+def is_database(source: str) -> bool:
+    """Tell whether a source is a JDBC URL, rather than a folder."""
+    return source.startswith("jdbc:")
+
+
+def read_snapshot(spark: SparkSession, source: str, connections: int) -> dict[str, DataFrame]:
+    """Readers of all relations that give the same rows however often they are read.
+
+    `source` is an export, a copy that `database_refresh` keeps, or a JDBC URL. Each relation of a
+    database is fetched once, the large ones through that many `connections`.
+    """
+    if is_database(source):
+        remote = read_database(spark, source, connections)
+        return {name: materialize(rows) for name, rows in remote.items()}
+    copy = Edition(spark, source)
+    if copy.number:
+        return {name: copy.read(name) for name in RELATIONS}
+    return read_export(spark, source)
+
+
 def read_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Readers of all relations in a folder of Parquet tables.
 

@@ -63,3 +63,10 @@ EVENT_MONTH = "event_month"
 
 # Reports take steps by the time of their inspection, so steps are also split by that month.
 INSPECTION_MONTH = "inspection_month"
+
+# The ingested tables that grow with the fleet have a folder per plant, and two for other rows.
+FILED_PLANT = "filed_plant"
+SEVERAL_PLANTS, NO_PLANT = "several", "none"
+
+# The ingested tables that lie in buckets, and the column that holds the inspection's id.
+BUCKET_KEYS = {"inspection": "id", "inspection_step": "inspection_id"}

@@ -83,13 +83,14 @@ def store(
     return load(rows.sparkSession, path, rows.schema, file_format)
 
 
-def with_plant_folder(rows: DataFrame, plant: str) -> DataFrame:
+def with_plant_folder(rows: DataFrame, plant: str, *lists: str) -> DataFrame:
     """Add the partition column `PLANT_FOLDER` for the column `plant`, ready to be written.
 
     Nothing is shuffled here, so a large plant is written by many tasks. To get few files, pass
-    rows that were numbered or rebalanced by plant. Numbered rows keep their order in each file.
+    rows that were numbered or rebalanced by plant. Numbered rows keep their order in each file,
+    list by list if the columns `lists` tell several of a plant apart.
     """
-    order = [PLANT_FOLDER, "row_no"] if "row_no" in rows.columns else [PLANT_FOLDER]
+    order = [PLANT_FOLDER, *lists, "row_no"] if "row_no" in rows.columns else [PLANT_FOLDER]
     return rows.withColumn(PLANT_FOLDER, folder_key(plant)).sortWithinPartitions(*order)
 
 

@@ -1,17 +1,32 @@
 """Readers of the source tables."""
 
-from collections.abc import Collection
+import copy
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatgrade.operators.heavy_keys import is_among
+from heatgrade.operators.joins import union_all
 from heatgrade.period import Period
+from heatgrade.sources.buckets import BUCKETED, PLACEMENT, SPREAD, Bucketing
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.schemas import EVENT_MONTH, EVENT_TIMES, INSPECTION_MONTH, SCHEMAS
+from heatgrade.sources.schemas import (
+    EVENT_MONTH,
+    EVENT_TIMES,
+    FILED_PLANT,
+    INSPECTION_MONTH,
+    SCHEMAS,
+    SEVERAL_PLANTS,
+)
+from heatgrade.sources.sinks import path_key
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
+_FOLDER_COLUMNS = (PLACEMENT, FILED_PLANT, INSPECTION_MONTH, EVENT_MONTH)
+
 
 def table_file(name: str) -> str:
     """What a table is called on storage. It may be one Parquet file or a folder of them."""
@@ -26,57 +41,118 @@ def table_path(data_dir: str, name: str) -> str:
 class Tables:
     """The source tables in one folder, read with their declared schemas.
 
-    Soft-deleted rows are included, because each job has its own rule about them.
+    Soft-deleted rows are included, because each job has its own rule about them. The methods that
+    leave out folders only save reading: the caller still filters by its own rule, and a table that
+    is not split in that way comes back whole.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, dict[str | None, DataFrame]] = {}
+        self._bucketing_at = cache(partial(Bucketing.of, spark))
+        self._plant_folders: list[str] | None = None
+        self._placement: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name).drop(EVENT_MONTH, INSPECTION_MONTH)
+        return self._rows(name).drop(*_FOLDER_COLUMNS)
 
-    def around(self, name: str, period: Period, month: str = EVENT_MONTH) -> DataFrame:
-        """An event table without the monthly folders that no period rule can take rows from.
+    def of_plants(self, plant_ids: Collection[str]) -> "Tables":
+        """These tables without the folders that no report on the given plants takes rows from."""
+        narrowed = copy.copy(self)
+        narrowed._plant_folders = [SEVERAL_PLANTS, *map(path_key, plant_ids)]
+        return narrowed
+
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether steps and inspections are stored in buckets of the inspection id."""
+        return self._bucketing("inspection_step") is not None
+
+    def by_inspection(self, join: Callable[["Tables"], DataFrame]) -> DataFrame:
+        """Apply a join of steps with their inspections so that bucketed tables need no shuffle.
 
-        The caller still filters by its own rule; a table that is not split comes back whole.
+        `join` runs once on the buckets. It runs again on the few inspections whose steps were too
+        many for one bucket; those inspections are broadcast, so their steps stay spread out.
         """
-        first_month, day_after = period.first_day.replace(day=1), period.end.cast("date")
-        return self._pruned(name, month, F.col(month).between(first_month, day_after))
+        parts = []
+        for placement in self._open("inspection_step"):
+            parts.append(copy.copy(self))
+            parts[-1]._placement = placement
+        return union_all(map(join, parts))
+
+    def between(
+        self, name: str, first_day: date | None, last_day: date | None, month: str = EVENT_MONTH
+    ) -> DataFrame:
+        """An event table without the months outside some days and their closing midnight."""
+        is_wanted = F.lit(True)
+        if first_day is not None:
+            is_wanted &= F.col(month) >= first_day.replace(day=1)
+        if last_day is not None:
+            is_wanted &= F.col(month) <= F.date_add(F.lit(last_day), 1)
+        return self._pruned(name, month, is_wanted)
+
+    def around(self, name: str, period: Period, month: str = EVENT_MONTH) -> DataFrame:
+        """An event table without the monthly folders that no period rule can take rows from."""
+        return self.between(name, period.first_day, period.last_day, month)
 
     def steps_inspected_around(self, period: Period) -> DataFrame:
         """At least the steps of the inspections `around` a period, whatever their own times."""
         return self.around("inspection_step", period, INSPECTION_MONTH)
 
     def outside(self, name: str, months: Collection[date], month: str = EVENT_MONTH) -> DataFrame:
-        """An event table without the folders of the given months; whole if it is not split."""
+        """An event table without the folders of the given months."""
         return self._pruned(name, month, F.isnull(month) | ~F.col(month).isin(*months))
 
     def until(self, name: str, day: date) -> DataFrame:
-        """An event table without the folders of months after `day`; whole if it is not split."""
+        """An event table without the folders of months after `day`."""
         return self._pruned(name, EVENT_MONTH, F.col(EVENT_MONTH) <= day)
 
     def during(self, name: str, period: Period) -> DataFrame:
         """The rows of an event table that happened on the period's days."""
         return self.around(name, period).where(period.whole_days(EVENT_TIMES[name]))
 
+    def is_small(self, name: str) -> bool:
+        """Tell whether a table's files are small enough for a broadcast."""
+        return Location(self.spark, table_path(self.data_dir, name)).holds_at_most(
+            BROADCAST_LIMIT_BYTES
+        )
+
     def lookup(self, name: str) -> DataFrame:
-        """A catalogue table for the right side of a join, broadcast if its files are small."""
-        size = Location(self.spark, table_path(self.data_dir, name)).size()
-        return F.broadcast(self[name]) if size <= BROADCAST_LIMIT_BYTES else self[name]
+        """A catalogue table for the right side of a join, broadcast if it `is_small`."""
+        return F.broadcast(self[name]) if self.is_small(name) else self[name]
 
     def _pruned(self, name: str, month: str, is_wanted: Column) -> DataFrame:
-        rows = self._open(name)
+        rows = self._rows(name)
         if month in rows.columns:
             rows = rows.where(is_wanted)
-        return rows.drop(EVENT_MONTH, INSPECTION_MONTH)
-
-    def _open(self, name: str) -> DataFrame:
+        return rows.drop(*_FOLDER_COLUMNS)
+
+    def _rows(self, name: str) -> DataFrame:
+        parts = self._open(name)
+        if name == "inspection_step" and self._placement:
+            rows = parts[self._placement]
+        else:
+            rows = union_all(parts.values())
+        if name == "inspection" and self._placement:
+            is_spread = is_among("id", self._bucketing("inspection_step").spread_keys)
+            placed = {BUCKETED: rows.where(~is_spread), SPREAD: F.broadcast(rows.where(is_spread))}
+            rows = placed[self._placement]
+        if self._plant_folders and FILED_PLANT in rows.columns:
+            rows = rows.where(F.col(FILED_PLANT).isin(self._plant_folders))
+        return rows
+
+    def _bucketing(self, name: str) -> Bucketing | None:
+        return self._bucketing_at(table_path(self.data_dir, name))
+
+    def _open(self, name: str) -> dict[str | None, DataFrame]:
         """List a table's files once, so that all results of a job see the same rows."""
         if name not in self._opened:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.data_dir, name))
-            self._opened.setdefault(name, rows)
+            path, bucketing = table_path(self.data_dir, name), self._bucketing(name)
+            if bucketing:
+                parts = bucketing.open(self.spark, path, SCHEMAS[name])
+            else:
+                parts = {None: self.spark.read.schema(SCHEMAS[name]).parquet(path)}
+            self._opened.setdefault(name, parts)
         return self._opened[name]
 
 

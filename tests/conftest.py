@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from heatgrade.operators import ordering
 from heatgrade.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.stages import EVENT_LOG_SETTINGS
 from tests.support.tables import write_tables
 
 # The tests run thousands of tiny plans, none long enough to repay optimised machine code.
@@ -24,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            **EVENT_LOG_SETTINGS,
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,

@@ -1,6 +1,7 @@
 """Comparing a job's result with expected rows, in any order."""
 
 import math
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -14,7 +15,8 @@ from heatgrade.sources.tables import table_path
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the source tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        exports = (file.stem for file in Path(data_dir).glob("dump_*"))
+        for name in (*SCHEMAS, *exports):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

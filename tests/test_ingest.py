@@ -67,7 +67,9 @@ def test_a_resumed_run_opens_no_file_of_a_finished_month(spark, source, out, tmp
     monthly_protocol_run(
         spark, str(copy), months_per_instalment=1, max_instalments=1, output_dir=out
     )
-    for file in copy.glob("*/*_month=2026-03-01/**/*.parquet"):
+    months = {"inspection": "event_month", "inspection_step": "inspection_month"}
+    for table, month in months.items():
+        (file,) = copy.glob(f"{table}.parquet/**/{month}=2026-03-01/**/*.parquet")
         file.write_text("spoiled on purpose, so that reading it would fail")
     assert monthly_protocol_run(spark, str(copy), output_dir=out).count() == 2
 

@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from heatgrade import ParameterError, Period
+from heatgrade import Edition, ParameterError, Period
 from heatgrade.operators.access import AccessDenied
-from heatgrade.plans.reports.act import act_document
+from heatgrade.plans.reports.act import act_document, act_folder
 from heatgrade.plans.reports.issuing import ReportRequest, report_register
 from heatgrade.plans.reports.suite import ReportDefinition, custom_report_suite
 from tests.support.compare import tuples
@@ -44,13 +44,14 @@ def test_an_act_is_published_whole_and_replaced_per_service_type(spark, source,
         ("Idle", None, None, [], 0),
         ("North", None, "Checking", ["Chief", None], 1),
     ]
-    written = {path.name for path in Path(out).iterdir()}
-    assert written == {"cover", "data", "request", "signatories"}
+    written = Edition(spark, act_folder(out, "1/26", "Осмотр")).results
+    assert written == ["cover", "data", "request", "signatories"]
 
     act_document(spark, data, **ACT | {"service_type": "Все"}, output_dir=out)
     act_document(spark, source(inspection_step=[{}, {"id": "s2"}]), **ACT, output_dir=out)
-    stored = spark.read.parquet(f"{out}/cover").where("plant_name = 'North'")
-    assert tuples(stored, "service_type", "total_inspection") == [("Все", 1), ("Осмотр", 2)]
+    for service_type, readings in [("Все", 1), ("Осмотр", 2)]:
+        stored = Edition(spark, act_folder(out, "1/26", service_type)).read("cover", ["North"])
+        assert tuples(stored, "service_type", "total_inspection") == [(service_type, readings)]
 
 
 @pytest.mark.parametrize(
@@ -84,14 +85,40 @@ def test_the_register_keeps_periods_apart_and_replaces_repeated_requests(spark,
         (APRIL.first_day, "South", "REFUSED", None),
     ]
     assert issue(source(**THREE_PLANTS), *in_march, request(APRIL, "South")) == entries
-    (folder,) = Path(out, "service_act").iterdir()
-    stored = spark.read.parquet(f"{folder}/request").where("generated_at IS NOT NULL")
+    (folder,) = map(str, Path(out, "service_act").iterdir())
+    stored = Edition(spark, folder).read("request").where("generated_at IS NOT NULL")
     cameras = tuples(stored, "plant_name", "camera_type")
     assert cameras == [("Idle", "made up"), ("North", "made up")]
 
     entries[1] = (MARCH.first_day, "North", "PUBLISHED", 0)
     assert issue(source(**THREE_PLANTS, inspection=[]), request(MARCH, "North")) == entries
-    assert spark.read.parquet(f"{folder}/data").isEmpty()
+    assert Edition(spark, folder).read("data").isEmpty()
+
+
+def test_a_refusal_stops_no_valid_request_and_hides_no_published_report(spark, source, out):
+    def issue(*requesters):
+        requests = [ReportRequest("service_act", who, MARCH, "7", "North") for who in requesters]
+        register = report_register(spark, source(), requests=requests, output_dir=out)
+        return tuples(register, "requester_id", "status", "data_rows")
+
+    assert issue(99) == [(99, "REFUSED", None)]
+    assert issue(1, 99) == [(1, "PUBLISHED", 1)]
+    assert issue(99) == [(1, "PUBLISHED", 1)]
+
+
+def test_a_registered_request_makes_its_own_choices(spark, source, out):
+    data = source(inspection_step=[{"t_observed": 21}], equipment_defect=[{}, {"id": "d2"}])
+    requests = [
+        ReportRequest("graded_protocol", 1, MARCH, "1", "North", include_developing=True),
+        ReportRequest("duplicates_report", 1, MARCH, "2", "North", facility="Hall", folder="B_y"),
+        ReportRequest("duplicates_report", 1, MARCH, "3", "North", folder="Yard"),
+    ]
+    register = report_register(spark, data, requests=requests, output_dir=out)
+    assert tuples(register, "document_number", "data_rows") == [("1", 1), ("2", 1), ("3", 0)]
+    recorded = Edition(spark, f"{out}/{requests[1].location}").read("request")
+    assert tuples(recorded, "facility", "folder") == [("Hall", "B_y")]
+    with pytest.raises(ParameterError, match="facility"):
+        ReportRequest("service_act", 1, MARCH, "4", "North", facility="Hall")
 
 
 @pytest.mark.parametrize("omitted", ["requester", "period", "document_number", "plant_name"])
@@ -138,9 +165,14 @@ def test_a_definition_runs_only_under_values_that_its_queries_allow(spark, sourc
         (2, "rejected", None, None),
         (3, "rejected", None, None),
     ]
-    (folder,) = Path(out).iterdir()
-    assert spark.read.parquet(f"{folder}/plants").columns == ["name", "sites"]
-    assert json.loads(spark.read.parquet(f"{folder}/request").first().parameters)["unit"] == "A"
+    (folder,) = map(str, Path(out).iterdir())
+    assert Edition(spark, folder).read("plants").columns == ["name", "sites"]
+    assert json.loads(Edition(spark, folder).read("request").first().parameters)["unit"] == "A"
+
+    definition = ReportDefinition.from_folder(str(tmp_path))
+    rejected = {"definition": definition, "requests": [{"unit": "B"}]}
+    custom_report_suite(spark, source(), **rejected, requester=1, output_dir=out)
+    assert Edition(spark, folder).results == []
 
 
 @pytest.mark.parametrize("name", ["request", "../elsewhere", "_hidden", ""])

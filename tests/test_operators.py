@@ -14,6 +14,7 @@ from heatgrade.operators.joins import attach, join_within
 from heatgrade.operators.quantiles import exact_medians, exact_quantiles
 from heatgrade.session import overridden
 from tests.support.compare import by_key, physical_plan, tuples
+from tests.support.stages import recorded_stages
 from tests.support.tables import frame
 
 SCHEMA = "id int, owner string, value int"
@@ -35,7 +36,7 @@ def by_owner(rows):
 
 
 @pytest.mark.parametrize("groups", [["owner"], []])
-def test_rows_are_numbered_across_slices(spread_spark, rows, groups):
+def test_rows_are_numbered_across_slices(spread_spark, rows, groups, group_handling):
     numbered = ordering.number_rows(frame(spread_spark, SCHEMA, rows), groups, ["value", "id"])
     in_order = sorted(rows, key=lambda row: (row[2] is None, row[2] or 0, row[0]))
     lists = by_owner(in_order).values() if groups else [in_order]
@@ -45,12 +46,25 @@ def test_rows_are_numbered_across_slices(spread_spark, rows, groups):
 
 def test_one_large_group_is_shared_among_all_tasks(spread_spark):
     one_group = spread_spark.range(40_000).withColumn("owner", F.lit("m"))
-    for result in (
-        ordering.number_rows(one_group, ["owner"], ["id"]),
-        ordering.with_preceding(one_group, ["owner"], ["id"], before=ordering.highest("id")),
-    ):
-        rows_per_task = [spread_spark.read.parquet(file).count() for file in result.inputFiles()]
-        assert max(rows_per_task) < 15_000
+    with recorded_stages(spread_spark) as stages:
+        numbers = by_key(ordering.number_rows(one_group, ["owner"], ["id"]), "id", "row_no")
+    assert numbers == {n: n + 1 for n in range(40_000)}
+    assert 0 < max(rows for stage in stages for rows in stage) < 15_000
+
+    folded = ordering.with_preceding(one_group, ["owner"], ["id"], before=ordering.highest("id"))
+    assert max(spread_spark.read.parquet(file).count() for file in folded.inputFiles()) < 15_000
+
+
+def test_numbering_runs_the_last_join_of_its_input_once(spread_spark):
+    times = "TIMESTAMP_NTZ '2026-03-08 02:30' + id % 977 * INTERVAL 1 MICROSECOND AS at"
+    left, right = spread_spark.range(20_000).selectExpr("id", times), spread_spark.range(21_000)
+    with recorded_stages(spread_spark) as stages:
+        numbered = ordering.number_rows(left.join(right, "id"), [], ["at", "id"])
+        order = [n for _, n in tuples(numbered, "row_no", "id")]
+    assert order == sorted(range(20_000), key=lambda n: n % 977)
+    shuffled = [sum(stage) for stage in stages]
+    assert (shuffled.count(41_000), shuffled.count(20_000)) == (1, 1)
+    assert "from_json" not in physical_plan(numbered)
 
 
 def test_folds_see_all_earlier_rows_of_the_group(spread_spark, rows, group_handling):

@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from heatgrade import ALL, ParameterError, Period, campaign
+from heatgrade import ALL, Edition, ParameterError, Period, campaign
 from heatgrade.campaign import (
     duplicates_report,
     express_protocol,
@@ -19,6 +19,7 @@ from heatgrade.campaign import (
 )
 from heatgrade.operators import ordering, readings
 from heatgrade.operators.access import AccessDenied
+from heatgrade.operators.history import HISTORY_ARRAYS
 from heatgrade.plans.reports import graded, layout, listings
 from heatgrade.plans.reports.act import act_signatories
 from tests.support.compare import assert_same_rows, by_key, physical_plan, tuples
@@ -91,20 +92,20 @@ def test_graded_protocol_is_written_per_plant_and_replaced_by_a_rerun(spark, sou
         "mild elsewhere": ("NORTH", 1, None),
     }
     for result in ("data", "inspection_dates", "inspection_summary", "request"):
-        assert len(list(Path(out, result).glob("plant=*"))) == 2
+        assert len(list(Path(out).glob(f"*/{result}/plant=*"))) == 2
 
     one_plant = graded_protocol(spark, data, plant_names=["North"], output_dir=out)
     assert tuples(one_plant, "step_id") == [("severe",)]
-    stored = tuples(spark.read.parquet(f"{out}/data"), "step_id")
+    stored = tuples(Edition(spark, out).read("data"), "step_id")
     assert stored == [("mild elsewhere",), ("severe",)]
-    requests = spark.read.parquet(f"{out}/request")
+    requests = Edition(spark, out).read("request")
     assert by_key(requests, "plant_name", "requester_id", "period_end", "include_developing") == {
         "North": (1, date(2026, 4, 30), False),
         "NORTH": (1, date(2026, 4, 30), True),
     }
 
     graded_protocol(spark, data, output_dir=out)
-    assert tuples(spark.read.parquet(f"{out}/data"), "step_id") == [("severe",)]
+    assert tuples(Edition(spark, out).read("data"), "step_id") == [("severe",)]
 
 
 def test_history_protocol_shows_crews_and_earlier_readings(spark, source):
@@ -142,7 +143,7 @@ def test_history_protocol_shows_crews_and_earlier_readings(spark, source):
     assert shown == [(1, 100, [None, 40])] * 5
 
 
-def test_the_history_of_hot_equipment_stays_out_of_the_numbering(spark, source):
+def test_the_history_of_hot_equipment_stays_out_of_the_numbering(spark, source, out):
     earlier = {"inspection_id": "old", "started_at": "2026-01-10"}
     data = source(
         inspection=[{}, {"id": "old", "started_at": "2026-01-10"}],
@@ -157,6 +158,23 @@ def test_the_history_of_hot_equipment_stays_out_of_the_numbering(spark, source):
     ]
     assert sorted_types and not any(kind.startswith("array") for kind in sorted_types)
 
+    linear = history_protocol(spark, data, history_as="entries", output_dir=out)
+    assert_same_rows(linear.drop("equipment_id"), rows.drop(*HISTORY_ARRAYS))
+    entries = tuples(Edition(spark, out).read("history"), "plant_name", "equipment_id", "step_id")
+    assert entries == [("North", "e1", f"{n:03}") for n in range(200, 500)]
+
+
+def test_a_protocol_can_bring_its_header_body_and_trace_along(spark, awkward_dir, out):
+    graded_protocol(spark, awkward_dir, print_ready=True, debug=True, output_dir=out)
+    protocol = Edition(spark, out)
+    assert_same_rows(protocol.read("header"), protocol_header(spark, awkward_dir))
+    assert_same_rows(protocol.read("body"), campaign.printed_protocol(spark, awkward_dir))
+    trace = protocol.read("trace").drop("plant_name")
+    assert_same_rows(trace, campaign.grade_trace(spark, awkward_dir))
+
+    graded_protocol(spark, awkward_dir, output_dir=out)
+    assert set(protocol.results) - set(Edition(spark, out).results) == {"header", "body", "trace"}
+
 
 def test_express_protocol_is_the_history_protocol_of_one_day(spark, awkward_dir):
     narrowed = {"facility": "Главный корпус", "folder": "%"}
@@ -171,13 +189,16 @@ def test_rerunning_an_express_day_leaves_other_days_alone(spark, source, out):
     data = source(inspection=inspections, inspection_step=[{}, {"id": "s2", "inspection_id": "i2"}])
     for day in (MARCH_17, MARCH_18):
         express_protocol(spark, data, day=day, output_dir=out)
-    stored = tuples(spark.read.parquet(f"{out}/data"), "day", "step_id")
-    assert stored == [(MARCH_17, "s1"), (MARCH_18, "s2")]
-    dates = tuples(spark.read.parquet(f"{out}/inspection_dates"), "inspection_date")
-    assert dates == [(MARCH_17,), (MARCH_18,)]
+
+    def stored(result, column):
+        days = (Edition(spark, f"{out}/day={day}") for day in (MARCH_17, MARCH_18))
+        return [tuples(day.read(result), column) for day in days]
+
+    assert stored("data", "step_id") == [[("s1",)], [("s2",)]]
+    assert stored("inspection_dates", "inspection_date") == [[(MARCH_17,)], [(MARCH_18,)]]
 
     express_protocol(spark, data, day=MARCH_17, facility="Elsewhere", output_dir=out)
-    assert tuples(spark.read.parquet(f"{out}/data"), "day", "step_id") == [(MARCH_18, "s2")]
+    assert stored("data", "step_id") == [[], [("s2",)]]
 
 
 def test_duplicates_are_judged_over_all_time(spark, source):
@@ -242,7 +263,7 @@ def test_work_record_repeats_daily_totals_and_merges_namesakes(spark, source, ou
     assert tuples(record, "day", "montage", "work_hours", "control_points", "full_names_minor") == [
         (MARCH_17, [5, 5, 5], [8, None, 8], [4, 4, 0], [["Lead"], [None], [None]])
     ]
-    assert tuples(spark.read.parquet(f"{out}/inspectors"), "id", "row_no") == [(1, 1), (2, 2)]
+    assert tuples(Edition(spark, out).read("inspectors"), "id", "row_no") == [(1, 1), (2, 2)]
     assert work_control(spark, data, period=Period(MARCH_18, MARCH_17)).isEmpty()
 
 

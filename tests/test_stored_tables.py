@@ -100,6 +100,19 @@ def test_latest_findings_take_in_later_uploads_and_count_none_twice(spark, sourc
     assert run(3, date(2026, 6, 1)) == [("june", 2, 3)]
 
 
+def test_latest_findings_take_in_tied_and_backdated_arrivals(spark, source, out):
+    latest_finding_upsert(spark, source(), output_dir=out)
+    tied = {"id": "tied", "started_at": "2026-03-18"}
+    backdated = {"id": "backdated", "started_at": "2026-03-19", "inspection_id": "early"}
+    data = source(
+        inspection=[{}, {"id": "early", "synced_at": "2026-01-01"}],
+        inspection_step=[{}, tied, backdated | {"synced_at": "2026-01-01"}],
+    )
+    resumed = latest_finding_upsert(spark, data, output_dir=out)
+    assert tuples(resumed, "step_id", "batch_no", "findings") == [("backdated", 1, 3)]
+    assert_same_rows(resumed, latest_finding_upsert(spark, data))
+
+
 def test_an_extract_gives_its_plants_findings_and_is_replaced_by_a_rerun(
     spark, awkward_dir, source, out
 ):

@@ -28,6 +28,7 @@ from heatgrade.plans.models import (
 from heatgrade.plans.quality import integrity, readings
 from heatgrade.plans.reports import (
     act,
+    areas,
     coverage,
     custom_sql,
     duplicates,
@@ -41,7 +42,15 @@ from heatgrade.plans.reports import (
     suite,
     work_record,
 )
-from heatgrade.plans.upkeep import corrections, defect_tables, handover, ingest, monthly_run
+from heatgrade.plans.upkeep import (
+    corrections,
+    defect_tables,
+    handover,
+    ingest,
+    monthly_run,
+    refresh,
+    revisions,
+)
 from heatgrade.session import concurrently
 from heatgrade.sources.scratch import new_folder
 from heatgrade.sources.tables import Tables
@@ -89,6 +98,7 @@ history_protocol = _standing(history.history_protocol, **_PERIOD_REPORT)
 express_protocol = _standing(history.express_protocol, **_SUPERVISOR, day=REPORT_DAY)
 duplicates_report = _standing(duplicates.duplicates_report, **_PERIOD_REPORT)
 service_act = _standing(act.service_act, **_PERIOD_REPORT)
+area_report_run = _standing(areas.area_report_run, **_PERIOD_REPORT)
 scoped_findings = _standing(
     register.scoped_findings, **_PERIOD_REPORT, facility="Главный корпус", folder="Секция_1"
 )
@@ -140,8 +150,12 @@ equipment_thermal_clusters = _standing(thermal_profiles.equipment_thermal_cluste
 
 source_ingest = _standing(ingest.source_ingest)
 database_ingest = _standing(ingest.database_ingest)
+database_refresh = _standing(refresh.database_refresh)
 plant_data_handover = _standing(handover.plant_data_handover)
 monthly_protocol_run = _standing(monthly_run.monthly_protocol_run)
+protocol_revisions = _standing(
+    revisions.protocol_revisions, cutoffs=(date(2026, 3, 1), date(2026, 4, 1), date(2026, 5, 1))
+)
 defect_grade_periods = _standing(defect_tables.defect_grade_periods)
 latest_finding_upsert = _standing(
     defect_tables.latest_finding_upsert, cutoffs=(date(2026, 3, 1), date(2026, 4, 1))

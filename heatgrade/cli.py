@@ -15,6 +15,7 @@ from heatgrade.catalog import all_jobs
 from heatgrade.operators.access import AccessDenied
 from heatgrade.parameters import ParameterError, required_parameters
 from heatgrade.period import Period
+from heatgrade.plans.reports.areas import AreaRequest
 from heatgrade.plans.reports.custom_sql import SqlReport
 from heatgrade.plans.reports.issuing import ReportRequest
 from heatgrade.plans.reports.suite import ReportDefinition
@@ -36,6 +37,7 @@ _READERS: dict[Any, Callable[[str], Any]] = {
     SqlReport: SqlReport.from_file,
     ReportDefinition: ReportDefinition.from_folder,
     ReportRequest: ReportRequest.from_json,
+    AreaRequest: AreaRequest.from_json,
 }
 
 

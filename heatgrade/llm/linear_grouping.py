@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.llm.configurations import best_configurations
 from heatgrade.llm.corpus import require
-from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.ordering import number_stored_rows
 from heatgrade.sources.scratch import materialize
 
 GROUPS = 256
@@ -58,7 +58,7 @@ def fit_pieces(
     # Each layout uses up a length or a configuration, and has under sqrt(2 * capacity) lengths.
     seats = _seats(plan_layouts(counts, capacity, groups, small_share))
     return (
-        number_rows(stored, ["length"], ["doc_id", "start"])
+        number_stored_rows(stored, ["length"], ["doc_id", "start"])
         .join(F.broadcast(pieces.sparkSession.createDataFrame(seats)), "length")
         .withColumn("seat", F.expr("row_no - 1 - seated_before"))
         .where("seat >= 0 AND seat < abreast * sequences")

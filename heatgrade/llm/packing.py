@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.llm.corpus import require
 from heatgrade.llm.tokens import ID_BYTES
-from heatgrade.operators.ordering import number_rows
+from heatgrade.operators.ordering import number_stored_rows
 from heatgrade.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -65,7 +65,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     schema = pa.schema(dict.fromkeys(_Placement._fields, pa.int64()))
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(placements, schema))
     return (
-        number_rows(stored, ["length"], ["doc_id", "start"])
+        number_stored_rows(stored, ["length"], ["doc_id", "start"])
         .join(F.broadcast(plan), "length")
         .where("row_no BETWEEN first_rank AND last_rank")
         .selectExpr(

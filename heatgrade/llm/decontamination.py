@@ -6,22 +6,34 @@ and the tokens around each hit are then compared one by one.
 
 The corpus is never shuffled for this. Its seeds are tested as they are made, against broadcast
 blocks of the benchmark's seeds, and only the hits go on, with a few tokens of context.
+
+Items often share an instruction, and a hit there must not be compared with each of them. Equal
+contexts are compared once, for the whole group of their items. A seed with many different contexts
+is extended on both sides to every set of places that could make an overlap, which then has one.
 """
 
 import math
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import positions
-from heatgrade.llm.corpus import IDENTITY, annotate, identity, require, without
+from heatgrade.llm.arrays import literal_array, positions
+from heatgrade.llm.corpus import IDENTITY, annotate, broadcast_if_small, identity, require, without
 from heatgrade.operators.joins import attach, union_all
 from heatgrade.sources.scratch import materialize
 
-# A larger benchmark is taken in several blocks, with one pass over the corpus for each.
-SEEDS_PER_BLOCK = 10_000_000
+# A larger benchmark is taken in blocks, one after another, with one pass over the corpus each.
+SEEDS_PER_BLOCK = 4_000_000
+
+# A seed with more contexts is extended, and a group with more items is named instead of listed.
+FEW = 16
+
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{323AF}"
+_TOKEN = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 
 def _ones(mask: str) -> list[int]:
@@ -40,6 +52,7 @@ class OverlapRule:
     masks: tuple[str, ...] = ("11101111", "111110011", "11010010111")
 
     def __post_init__(self) -> None:
+        require(self.lead + self.window < 64, "the window is too long for these masks")
         placed = [
             {start + offset for offset in _ones(mask)}
             for mask in self.masks
@@ -54,77 +67,171 @@ class OverlapRule:
         """How many tokens before a seed a window that holds it may begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def needed(self) -> int:
+        """How many tokens of a window must agree."""
+        return self.window - self.substitutions
+
+    def extensions(self, mask: str) -> list[int]:
+        """Each set of `needed` places of a window that holds a seed, as bits over its context."""
+        seed = {self.lead + offset for offset in _ones(mask)}
+        windows = (set(range(start, start + self.window)) for start in range(self.lead + 1))
+        return sorted(
+            {
+                sum(1 << place for place in window.difference(replaced))
+                for window in windows
+                if seed <= window
+                for replaced in combinations(window - seed, self.substitutions)
+            }
+        )
+
+
+class Overlaps(NamedTuple):
+    """Every link between a document and an item, by way of groups of items that share a passage.
+
+    `matches` has the `IDENTITY`, a `group` with its number of `items`, and the numbers of the
+    shared `tokens`, possibly several times over. `members` has each `item_id` of each `group`.
+    """
+
+    matches: DataFrame
+    members: DataFrame
+
+
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> Overlaps:
+    """Compare the whole text of every document with every `item_id` and `text` of `benchmark`.
+
+    Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks do not
+    matter. In a script without spaces each character is a token. An item with fewer tokens than
+    must agree, even a single one, has to occur whole. Null and empty texts overlap nothing, nor
+    does anything if either table is empty. The work is in proportion to the length of a text.
+    """
+    items = materialize(benchmark.select("item_id", _tokens()))
+    length = F.size("tokens")
+    short = items.where(length.between(1, rule.needed - 1)).select(length).distinct().collect()
+    masks = [*rule.masks, *("1" * size for (size,) in sorted(short))]
+    seeds, classes, members = _index(items, masks, rule)
+
+    seeded = _seeds(docs.select(*identity(), _tokens()), masks)
+    blocks = max(math.ceil(seeds.count() / SEEDS_PER_BLOCK), 1)
+
+    def matches(block: int) -> DataFrame:
+        hits = seeded.join(F.broadcast(seeds.where(F.pmod("seed", blocks) == block)), "seed")
+        in_context = hits.withColumn("context", _context(rule)).drop("tokens")
+        probes = _probes(in_context, rule).select(*IDENTITY, "at", "probe", "context")
+        return materialize(_verified(attach(probes, classes, ["probe"], "inner"), rule))
+
+    return Overlaps(union_all(map(matches, range(blocks))), members)
+
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """Add `contaminated`, the overlapping `item_ids`, and `n_overlap_tokens` to every row."""
-    found = (
-        overlapping_tokens(docs, benchmark, rule)
-        .groupBy(*IDENTITY)
-        .agg(F.collect_set("item_id").alias("items"), F.collect_set("token").alias("tokens"))
-        .withColumn("tokens", F.size("tokens"))
-    )
-    return annotate(
-        docs,
-        found,
-        {
-            "contaminated": F.col("tokens").isNotNull(),
-            "item_ids": F.array_sort(F.coalesce("items", F.array())),
-            "n_overlap_tokens": F.coalesce("tokens", F.lit(0)).cast("long"),
-        },
-    )
+    """Add or replace the columns of `contamination_report` in every row, keeping its others."""
+    return annotate(docs, _per_document(find_overlaps(docs, benchmark, rule)), _flags())
 
 
-def drop_contaminated(
+def contamination_report(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """Keep, unchanged, the rows that overlap no benchmark item."""
-    return without(docs, overlapping_tokens(docs, benchmark, rule).select(*IDENTITY).distinct())
+    """For every row, repeated ones too: `doc_id`, `contaminated`, `item_ids`, `n_overlap_tokens`.
+
+    A passage that more than `FEW` items share is not listed item by item. Its group is named in
+    `item_groups` instead, and `find_overlaps` has the members. No text is shuffled.
+    """
+    found = _per_document(find_overlaps(docs, benchmark, rule))
+    flags = (column.alias(name) for name, column in _flags().items())
+    return attach(docs.select(*identity()), found, IDENTITY).select("doc_id", *flags)
 
 
-def overlapping_tokens(
+def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """`IDENTITY`, `item_id` and the number of each `token` shared with that item, with repeats.
+    """Keep, unchanged, the rows that overlap no benchmark item; see `find_overlaps`."""
+    leaking = find_overlaps(docs, benchmark, rule).matches.select(*IDENTITY).distinct()
+    return without(docs, broadcast_if_small(materialize(leaking)))
 
-    Tokens are lower-cased runs of letters and digits, so case, punctuation and line breaks do not
-    matter. An item with fewer tokens than must agree has to occur whole, and one that is shorter
-    than every mask is no evidence at all. Null and empty texts overlap nothing.
-    """
-    needed = F.least(F.size("tokens"), F.lit(rule.window - rule.substitutions))
-    items = materialize(
-        _seeds(benchmark.select("item_id", _tokens()), rule)
-        .where(F.col("at") + F.col("span") <= F.size("tokens"))
-        .select("seed", "item_id", needed.alias("needed"), _context(rule).alias("expected"))
+
+def _index(items: DataFrame, masks: list[str], rule: OverlapRule) -> tuple[DataFrame, ...]:
+    """The benchmark's distinct seeds, its distinct contexts per probe, and their groups' items."""
+    length, is_spaced = F.size("tokens"), F.col("mask") < len(rule.masks)
+    fits = F.when(length < rule.needed, ~is_spaced & (F.col("span") == length)).otherwise(is_spaced)
+    seeded = materialize(
+        _seeds(items, masks)
+        .where(fits & (F.col("at") + F.col("span") <= length))
+        .withColumns({"needed": F.least(length, F.lit(rule.needed)), "context": _context(rule)})
+        .select("item_id", "mask", "seed", "needed", "context")
     )
-    wanted = materialize(items.select("seed").distinct())
-    blocks = max(math.ceil(wanted.count() / SEEDS_PER_BLOCK), 1)
-    seeds = _seeds(docs.select(*identity(), _tokens()), rule)
-    hits = union_all(
-        seeds.join(F.broadcast(wanted.where(F.pmod("seed", blocks) == block)), "seed", "left_semi")
-        .select(*IDENTITY, "seed", "at", _context(rule).alias("seen"))
-        for block in range(blocks)
+    is_crowded = (F.count_distinct("context") > FEW).alias("is_crowded")
+    seeds = materialize(seeded.groupBy("seed").agg(is_crowded))
+
+    alike = ["probe", "needed", "expected"]
+    probes = _probes(attach(seeded, seeds, ["seed"]), rule).withColumnRenamed("context", "expected")
+    probes = probes.select(*alike, "item_id").distinct()
+    group = F.bit_xor(F.xxhash64("item_id")).alias("group")
+    classes = materialize(probes.groupBy(*alike).agg(group, F.count("*").alias("items")))
+    return seeds, classes, attach(probes, classes, alike).select("group", "item_id").distinct()
+
+
+def _probes(seeded: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Add the key `probe`: the seed, or for a crowded one each extension, with only its tokens."""
+    by_mask = F.array(*(literal_array(rule.extensions(mask), "long") for mask in rule.masks))
+    all_places = F.array(F.lit(-1))
+    places = F.when(F.col("is_crowded"), by_mask[F.col("mask")]).otherwise(all_places)
+    kept = F.transform("context", lambda token, at: F.when(F.bit_get("places", at) == 1, token))
+    extended = F.when(F.col("is_crowded"), F.xxhash64("seed", "places", "context"))
+    return (
+        seeded.withColumn("places", F.explode(places))
+        .withColumn("context", kept)
+        .withColumn("probe", F.coalesce(extended, "seed"))
     )
 
+
+def _verified(paired: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The pairs of a `context` and an `expected` one that overlap, with the shared `tokens`."""
     agreeing = F.filter(
-        positions(F.size("seen")), lambda place: F.col("seen")[place] == F.col("expected")[place]
-    )
-    windows = F.transform(
-        positions(F.lit(rule.lead + 1)),
-        lambda start: F.filter("agreeing", lambda at: at.between(start, start + rule.window - 1)),
+        positions(F.size("context")), lambda at: F.col("context")[at] == F.col("expected")[at]
     )
-    verified = F.filter(windows, lambda agreed: F.size(agreed) >= F.col("needed"))
-    return (
-        attach(hits, items, ["seed"], "inner")
-        .withColumn("agreeing", agreeing)
-        .withColumn("place", F.explode(F.array_distinct(F.flatten(verified))))
-        .select(*IDENTITY, "item_id", (F.col("at") - rule.lead + F.col("place")).alias("token"))
+
+    def overlapping(agreed: Column) -> Column:
+        windows = F.transform(
+            positions(F.lit(rule.lead + 1)),
+            lambda start: F.filter(agreed, lambda at: at.between(start, start + rule.window - 1)),
+        )
+        full = F.filter(windows, lambda window: F.size(window) >= F.col("needed"))
+        return F.transform(F.array_distinct(F.flatten(full)), lambda n: F.col("at") - rule.lead + n)
+
+    unless_empty = F.filter(F.transform(F.array(agreeing), overlapping), lambda n: F.size(n) > 0)
+    return paired.select(*IDENTITY, "group", "items", F.explode(unless_empty).alias("tokens"))
+
+
+def _per_document(overlaps: Overlaps) -> DataFrame:
+    groups = overlaps.matches.select(*IDENTITY, "group", "items").distinct()
+    is_listed = F.col("items") <= FEW
+    facts = [
+        overlaps.matches.select(*IDENTITY, F.explode("tokens").alias("token")).distinct(),
+        attach(groups.where(is_listed), overlaps.members, ["group"], "inner").drop("group"),
+        groups.where(~is_listed),
+    ]
+    return union_all(facts).groupBy(*IDENTITY).agg(
+        F.collect_set("item_id").alias("items"),
+        F.collect_set("group").alias("groups"),
+        F.count("token").alias("tokens"),
     )
 
 
+def _flags() -> dict[str, Column]:
+    return {
+        "contaminated": F.col("tokens").isNotNull(),
+        "item_ids": F.array_sort(F.coalesce("items", F.array())),
+        "n_overlap_tokens": F.zeroifnull("tokens"),
+        "item_groups": F.array_sort(F.coalesce("groups", F.array())),
+    }
+
+
 def _tokens() -> Column:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
     return F.transform(words, lambda word: F.xxhash64(word)).alias("tokens")
 
 
@@ -133,14 +240,15 @@ def _token(offset: int) -> Column:
     return F.get("tokens", F.col("at") + offset)
 
 
-def _seeds(tokenised: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row for each token number `at` and each mask, with the mask's `span` and the `seed`."""
+def _seeds(tokenised: DataFrame, masks: list[str]) -> DataFrame:
+    """One row for each token number `at` and each `mask` number, with its `span` and the `seed`."""
     seeds = (
         F.struct(
+            F.lit(number).alias("mask"),
             F.lit(len(mask)).alias("span"),
             F.xxhash64(F.lit(number), *map(_token, _ones(mask))).alias("seed"),
         )
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     )
     at_each_token = tokenised.withColumn("at", F.explode(positions(F.size("tokens"))))
     return at_each_token.select("*", F.inline(F.array(*seeds)))

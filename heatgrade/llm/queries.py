@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from heatgrade.llm.clustering import cluster_vectors, quantised
 from heatgrade.llm.convnet import ByteConvNet
 from heatgrade.llm.corpus import read_table, require, text_or_empty
-from heatgrade.llm.decontamination import flag_contamination
+from heatgrade.llm.decontamination import contamination_report
 from heatgrade.llm.hamming_search import nearest_codes, sign_code
 from heatgrade.llm.lexical_search import build_index, search
 from heatgrade.llm.line_dedup import remove_repeated_lines
@@ -82,7 +82,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark text, of which items, and how many tokens of it."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return flag_contamination(_texts(spark, data_dir), benchmark).drop("text")
+    return contamination_report(_texts(spark, data_dir), benchmark)
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,13 @@ import pytest
 from heatgrade import ParameterError
 from heatgrade.llm import decontamination, queries
 from heatgrade.llm.corpus import read_table
-from heatgrade.llm.decontamination import OverlapRule, drop_contaminated, flag_contamination
+from heatgrade.llm.decontamination import (
+    OverlapRule,
+    contamination_report,
+    drop_contaminated,
+    find_overlaps,
+    flag_contamination,
+)
 from tests.llm.support import assert_keeps_own_columns, assert_native, corpus, odd_rows, prose
 from tests.support.compare import by_key, tuples
 from tests.support.tables import frame
@@ -54,13 +60,39 @@ def test_agrees_with_brute_force_on_a_tiny_vocabulary(spread_spark, monkeypatch,
     assert 0 < sum(tokens > 0 for _, tokens in expected.values()) < len(texts)
 
 
-def test_layout_is_ignored_and_short_items_must_occur_whole(spark):
-    long, short, tiny = prose(1, 20), prose(2, 9), prose(3, 4)
-    texts = [long.upper().replace(" ", ",\n"), f"so {short}!", short.replace(" ", " x", 1), tiny]
+def test_a_shared_instruction_loses_no_link_and_pairs_nothing_off(spark):
+    instruction, chance = prose(1, 17).split(), random.Random(6)
+
+    def prompts(count, kept):
+        return [" ".join(instruction[-kept:] + chance.choices("abcde", k=6)) for _ in range(count)]
+
+    def overlaps(texts, items):
+        return find_overlaps(corpus(spark, list(enumerate(texts))), benchmark_of(spark, *items))
+
+    items, texts = prompts(200, 17), prompts(5, 17) + prompts(15, 8)
+    matches, members = overlaps(texts, items)
+    links = matches.select("doc_id", "group").distinct().join(members, "group")
+    expected = [brute_force(text, items) for text in texts]
+    assert set(tuples(links, "doc_id", "item_id")) == {
+        (number, item) for number, (linked, _) in enumerate(expected) for item in linked
+    }
+    report = contamination_report(corpus(spark, [(0, texts[0])]), benchmark_of(spark, *items))
+    ((tokens, listed, named),) = tuples(report, "n_overlap_tokens", "item_ids", "item_groups")
+    assert tokens == expected[0][1] and len(listed) < 100 and named
+    assert overlaps(texts * 2, items * 2).matches.count() == 2 * matches.count()
+
+
+def test_layout_is_ignored_and_items_of_any_length_and_script_are_found(spark):
+    long, short, question = prose(1, 20), prose(2, 9), "who wrote the novel pride and prejudice"
+    chinese = "下列哪一项不是光合作用所必需的条件"
+    texts = [long.upper().replace(" ", ",\n"), f"so {short}!", short.replace(" ", " x", 1)]
+    texts += [f"{question}?", f"第三题{chinese.replace('一', '几')}请回答", "a lone Zyzzyva", "who wrote"]
     flagged = flag_contamination(
-        corpus(spark, list(enumerate(texts))), benchmark_of(spark, long, short, tiny)
+        corpus(spark, list(enumerate(texts))),
+        benchmark_of(spark, long, short, question, chinese, "zyzzyva"),
     )
-    assert by_key(flagged, "doc_id", "item_ids") == {0: [0], 1: [1], 2: [], 3: []}
+    expected = [[0], [1], [], [2], [3], [4], []]
+    assert by_key(flagged, "doc_id", "item_ids") == dict(enumerate(expected))
 
 
 def test_odd_rows_stay_unless_they_leak(spark):

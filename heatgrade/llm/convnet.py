@@ -8,6 +8,8 @@ Narrow filters cannot see that a text goes round in circles. So a byte that ends
 seen in its chunk has a learned echo vector added to its embedding.
 """
 
+import math
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ CHUNK_OVERLAP = 16
 FILTER_BYTES = 5
 FILTERS = 32
 ECHO_BYTES = 12
+VISIT_CHUNKS = 3
 
 _EMBEDDING_SIZE = 8
 _HIDDEN_SIZE = 16
@@ -29,7 +32,6 @@ _SYMBOLS = 257
 _CHUNKS_AT_ONCE = 32
 
 _BATCH_TEXTS = 32
-_BATCH_CHUNKS = 3
 _CROP_BYTES = (3, 12, 24, 64, CHUNK_BYTES, CHUNK_BYTES, CHUNK_BYTES)
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.3
@@ -44,6 +46,15 @@ def chunks_of(text: bytes) -> np.ndarray:
     return sliding_window_view(symbols, CHUNK_BYTES)[starts]
 
 
+def drawn_chunks(text: bytes, texts: int, steps: int) -> np.ndarray:
+    """What so many steps of training on so many texts see of this one, as visits x chunks.
+
+    Every chunk is drawn on its own from the whole text, repeatably.
+    """
+    visits = math.ceil(steps * _BATCH_TEXTS / texts)
+    return np.random.default_rng(zlib.crc32(text)).choice(chunks_of(text), (visits, VISIT_CHUNKS))
+
+
 class ByteConvNet(NamedTuple):
     """The weights of the network."""
 
@@ -59,20 +70,22 @@ class ByteConvNet(NamedTuple):
     def fit(
         cls, examples: Sequence[np.ndarray], labels: Sequence[int], steps: int, seed: int = 0
     ) -> "ByteConvNet":
-        """Learn from the chunks of texts labelled 0 or 1, by AdamW on the cross-entropy.
+        """Learn from the `drawn_chunks` of texts labelled 0 or 1, by AdamW on the cross-entropy.
 
         Without examples every text gets the probability 0.5.
         """
         random = np.random.default_rng(seed)
         net = cls._initial(random, (sum(labels) + 1) / (len(labels) + 2))
+        if not examples:
+            return net
         means, squares = ([np.zeros_like(weights) for weights in net] for _ in range(2))
-        targets = np.array(labels, np.float32)
-        for step in range(1, steps + 1 if examples else 0):
-            texts = random.integers(len(examples), size=_BATCH_TEXTS)
-            batch = np.stack([random.choice(examples[text], _BATCH_CHUNKS) for text in texts])
+        visits = np.concatenate(examples)
+        targets = np.array(labels, np.float32).repeat(list(map(len, examples)))
+        batches = np.resize(random.permutation(len(visits)), (steps, _BATCH_TEXTS))
+        for step, batch in enumerate(batches, start=1):
             rate = _LEARNING_RATE * min(1, 2 * (1 - step / (steps + 1)))
-            varied = _cropped(_with_repeated_phrase(batch, random), random)
-            gradients = net.gradients(varied, targets[texts])
+            varied = _cropped(_with_repeated_phrase(visits[batch], random), random)
+            gradients = net.gradients(varied, targets[batch])
             for weights, gradient, mean, square in zip(net, gradients, means, squares):
                 mean += 0.1 * (gradient - mean)
                 square += 0.01 * (gradient**2 - square)

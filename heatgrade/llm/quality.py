@@ -5,14 +5,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.llm.convnet import CHUNK_BYTES, ByteConvNet, chunks_of
+from heatgrade.llm.convnet import CHUNK_BYTES, VISIT_CHUNKS, ByteConvNet, drawn_chunks
 from heatgrade.llm.corpus import first_by_hash, text_or_empty
 from heatgrade.sources.scratch import materialize
 
 KEEP_FROM = 0.3
 
 TRAINING_DOCUMENTS = 5_000
-TRAINING_CHUNKS = 16
 TRAINING_STEPS = 600
 
 
@@ -20,30 +19,32 @@ def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     documents: int = TRAINING_DOCUMENTS,
-    chunks: int = TRAINING_CHUNKS,
     steps: int = TRAINING_STEPS,
 ) -> ByteConvNet:
     """Fit the network to `labels`, which has `doc_id` and a `quality` of 0 or 1.
 
-    The sample is bounded: at most `documents` labelled rows, chosen by a hash of the id, and of
-    each at most `chunks` chunks, spread evenly over its whole text. Labels that are null, have
-    another value or name no document are skipped. The model sees nothing but the text.
+    The sample is bounded: at most `documents` labelled rows, chosen by a hash of the id. The tasks
+    draw from their whole texts just the chunks that the `steps` will use. Labels that are null,
+    have another value or name no document are skipped. The model sees nothing but the text.
     """
+    usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
+    labelled = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = materialize(first_by_hash(labelled, documents))
+    size = chosen.count()
 
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        spread = (_spread(chunks_of(text.as_py()), chunks) for text in texts)
-        return pa.array([each.tobytes() for each in spread], pa.binary())
+    def draw(texts: pa.Array) -> pa.Array:
+        drawn = (drawn_chunks(text.as_py(), size, steps) for text in texts)
+        return pa.array([chunks.tobytes() for chunks in drawn], pa.binary())
 
-    usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
-    chosen = first_by_hash(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), documents)
     examples = materialize(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", F.arrow_udf(spread_chunks, "binary")(_bytes()).alias("chunks"))
+        .select("doc_id", "quality", F.arrow_udf(draw, "binary")(_bytes()).alias("chunks"))
     )
     sample = first_by_hash(examples, documents).collect()
+    shape = -1, VISIT_CHUNKS, CHUNK_BYTES
     return ByteConvNet.fit(
-        [np.frombuffer(row.chunks, np.int16).reshape(-1, CHUNK_BYTES) for row in sample],
+        [np.frombuffer(row.chunks, np.int16).reshape(shape) for row in sample],
         [row.quality for row in sample],
         steps,
     )
@@ -59,7 +60,10 @@ def quality_score(model: ByteConvNet) -> Column:
 
 
 def score_quality(docs: DataFrame, model: ByteConvNet) -> DataFrame:
-    """Add or replace `score`. Every row is scored on its own, and equal texts score equally."""
+    """Add or replace `score`; see `quality_score`. An empty table stays empty.
+
+    Every row is scored on its own, in time that grows with its text, and equal texts score equally.
+    """
     return docs.withColumn("score", quality_score(model))
 
 
@@ -72,7 +76,3 @@ def drop_low_quality(
 
 def _bytes() -> Column:
     return text_or_empty().cast("binary")
-
-
-def _spread(chunks: np.ndarray, most: int) -> np.ndarray:
-    return chunks[np.linspace(0, len(chunks) - 1, min(most, len(chunks))).round().astype(int)]

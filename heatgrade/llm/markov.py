@@ -5,10 +5,12 @@ import string
 from collections import Counter
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heatgrade.llm.arrays import literal_array
+from heatgrade.functions.arrays import let
+from heatgrade.llm.arrays import literal_array, positions
 from heatgrade.llm.corpus import first_by_hash
 from heatgrade.operators.joins import union_all
 
@@ -16,11 +18,18 @@ from heatgrade.operators.joins import union_all
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 _SYMBOLS = len(ALPHABET) + 1
 _PSEUDOCOUNT = 0.5
+_ASCII = 128
+
+# All lengths from this one on are counted together.
+_LONG = 20
 
 SAMPLED_DOCUMENTS = 2_000
 SAMPLES_PER_DOCUMENT = 10
 GENERATED_SAMPLES = 20_000
 
+# The usual lengths of keys, in characters.
+KEY_LENGTHS = [12, 14, 15, 16, 16, 17, 18, 19, 20, 22, 24, 32, 32, 32, 36, 40, 40, 44, 64, 64]
+
 # Words that programs commonly build their names from.
 PROGRAM_WORDS = """
     abstract access account adapter add address after all application array async attribute
@@ -42,9 +51,14 @@ PROGRAM_WORDS = """
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """For each pair of symbols, log P(second | first) if random minus the same if ordinary."""
+    """For each pair of symbols, log P(second | first) if random minus the same if ordinary.
+
+    `length_ratios` has the same for each length, relative to a long string. Short strings are
+    mostly ordinary, so their characters have to say more.
+    """
 
     log_ratios: tuple[float, ...]
+    length_ratios: tuple[float, ...]
 
     @classmethod
     def fit(cls, samples: DataFrame) -> "RandomnessModel":
@@ -70,27 +84,45 @@ class RandomnessModel:
 
         transitions = (divmod(index, _SYMBOLS) for index in range(_SYMBOLS**2))
         ratios = (probability(True, *each) / probability(False, *each) for each in transitions)
-        return cls(tuple(round(math.log(ratio), 3) for ratio in ratios))
+        return cls(tuple(round(math.log(ratio), 3) for ratio in ratios), _length_ratios(samples))
 
     def log_likelihood_ratio(self, value: Column) -> Column:
-        """The evidence in nats that a string is random; negative if it looks ordinary."""
-        table = literal_array(self.log_ratios, "double")
+        """In nats, how much likelier a string's transitions are if it is random than if not."""
+        symbols = [ALPHABET.find(chr(code)) + 1 for code in range(_ASCII)]
+        by_code = np.reshape(self.log_ratios, (_SYMBOLS, _SYMBOLS))[symbols][:, symbols]
+        table = literal_array(by_code.ravel().tolist(), "double")
+
+        def total(codes: Column) -> Column:
+            def step(so_far: Column, at: Column) -> Column:
+                return so_far + table[F.zeroifnull(F.get(codes, at - 1)) * _ASCII + codes[at]]
 
-        def state(evidence: Column, last: Column) -> Column:
-            return F.struct(evidence.alias("evidence"), last.alias("last"))
+            return F.aggregate(positions(F.length(value)), F.lit(0.0), step)
 
-        def step(so_far: Column, symbol: Column) -> Column:
-            return state(so_far["evidence"] + table[so_far["last"] * _SYMBOLS + symbol], symbol)
+        codes = F.transform(F.split(value, ""), lambda c: F.least(F.ascii(c), F.lit(_ASCII - 1)))
+        return let(codes, total)
 
-        return F.aggregate(_symbols(value), state(F.lit(0.0), F.lit(0)), step)["evidence"]
+    def evidence(self, value: Column) -> Column:
+        """The `log_likelihood_ratio` plus that of the string's length; negative if ordinary."""
+        of_length = literal_array(self.length_ratios, "double")
+        return self.log_likelihood_ratio(value) + of_length[F.least(F.length(value), F.lit(_LONG))]
+
+    def shortest_reaching(self, evidence: float) -> int:
+        """A length below which not even the most random-looking string has so much evidence."""
+        ratios = np.reshape(self.log_ratios, (_SYMBOLS, _SYMBOLS))
+        best = ratios[0, 1:]
+        for length in range(1, _LONG):
+            if round(best.max() + self.length_ratios[length], 3) >= evidence:
+                return length
+            best = (best[:, None] + ratios[1:, 1:]).max(axis=0)
+        return _LONG
 
 
 def bootstrap_samples(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
     """Labelled samples for a corpus that has none marked by hand.
 
-    Random ones are digests in the usual encodings of keys. Ordinary ones are identifiers built
-    from `PROGRAM_WORDS` and, so that the corpus's own languages do not look random, from the
-    words of at most `sampled_documents` of its documents.
+    Random ones are digests in the usual encodings and lengths of keys. Ordinary ones are numbers,
+    words and identifiers built from `PROGRAM_WORDS` and, so that the corpus's own languages do not
+    look random, from the words of at most `sampled_documents` of its documents.
     """
     draws = docs.sparkSession.range(GENERATED_SAMPLES).select(F.xxhash64("id").alias("draw"))
     chosen = F.broadcast(first_by_hash(docs.select("doc_id"), sampled_documents))
@@ -101,10 +133,20 @@ def bootstrap_samples(docs: DataFrame, sampled_documents: int = SAMPLED_DOCUMENT
         .select("words", F.explode(F.when(F.size("words") > 0, corpus_draws)).alias("draw"))
     )
     from_programs = draws.withColumn("words", F.split(F.lit(" ".join(PROGRAM_WORDS)), " "))
-    ordinary = union_all([from_corpus, from_programs]).select(_identifier(), F.lit(False))
+    both = F.explode(F.array(_identifier(), _word_or_number()))
+    ordinary = union_all([from_corpus, from_programs]).select(both, F.lit(False))
     return ordinary.union(draws.select(_random_string(), F.lit(True))).toDF("sample", "is_random")
 
 
+def _length_ratios(samples: DataFrame) -> tuple[float, ...]:
+    counts = np.full((2, _LONG + 1), _PSEUDOCOUNT)
+    lengths = samples.dropna().groupBy("is_random", F.least(F.length("sample"), F.lit(_LONG)))
+    for is_random, length, count in lengths.count().collect():
+        counts[int(is_random), length] += count
+    ratios = np.log(counts[1] / counts[0])
+    return tuple((ratios - ratios[_LONG]).round(3).tolist())
+
+
 def _symbols(value: Column) -> Column:
     return F.transform(F.split(value, ""), lambda each: F.instr(F.lit(ALPHABET), each))
 
@@ -124,7 +166,16 @@ def _random_string() -> Column:
     plain = F.regexp_replace(in_base64, "[+/=]", "")
     url_safe = F.translate(in_base64, "+/=", "-_")
     one_case = [F.upper(in_hex), F.upper(plain), F.lower(plain)]
-    return _one_of("encoding", [in_hex, in_base64, url_safe, plain, *one_case])
+    encoded = _one_of("encoding", [in_hex, in_base64, url_safe, plain, *one_case])
+    return F.left(encoded, F.lit(KEY_LENGTHS)[_drawn("length", len(KEY_LENGTHS))])
+
+
+def _word_or_number() -> Column:
+    word = F.col("words")[_drawn("word", F.size("words"))]
+    groups = [_drawn(f"digits {n}", 10_000).cast("string") for n in range(4)]
+    numbers = [groups[0], F.concat(*groups), *(F.concat_ws(mark, *groups[:3]) for mark in "-/")]
+    sign = F.substring(F.lit("+-/_"), _drawn("sign", 40) + 1, 1)
+    return F.concat(sign, _one_of("kind", [*numbers, *[word] * 12]))
 
 
 def _identifier() -> Column:

@@ -1,7 +1,7 @@
 """Finding and masking credentials in text.
 
-Fixed rules catch the well-known shapes. Beyond them, every long run of key characters is weighed
-by a `RandomnessModel`, which catches keys of unknown makes. The scan is a single projection, so
+Fixed rules catch the well-known shapes. Beyond them, every run of key characters is weighed by
+a `RandomnessModel`, which catches keys of unknown makes. The scan is a single projection, so
 it needs no shuffle and treats every row on its own.
 """
 
@@ -44,7 +44,6 @@ RULES = (
 )
 
 RANDOM_KIND = "random"
-SHORTEST_RANDOM = 20
 # A run is a secret if it is about 3,000 times likelier to be random than to be an identifier.
 LEAST_EVIDENCE = 8.0
 
@@ -56,14 +55,15 @@ def find_secrets(
 
     Places count code points from 0, and the end is exclusive. Spans of one kind never overlap;
     those of different kinds may. They are ordered by start, then by kind as in `RULES` with
-    `RANDOM_KIND` last. A null or empty text has none.
+    `RANDOM_KIND` last. A null or empty text has none, a text of any length is scanned whole, and
+    an empty table stays empty.
     """
     finders = [(rule.kind, rule.pattern, rule.accepts) for rule in RULES]
     finders.append(
         (
             RANDOM_KIND,
-            f"[{re.escape(ALPHABET)}]{{{SHORTEST_RANDOM},}}",
-            lambda match: model.log_likelihood_ratio(match) >= least_evidence,
+            f"[{re.escape(ALPHABET)}]{{{model.shortest_reaching(least_evidence)},}}",
+            lambda match: model.evidence(match) >= least_evidence,
         )
     )
     spans = [_spans(precedence, *finder) for precedence, finder in enumerate(finders)]
@@ -109,6 +109,6 @@ def _spans(precedence: int, kind: str, pattern: str, accepts: Callable[[Column],
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.array_compact(F.zip_with(matches, running_sums(steps), span))
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        return F.when(F.exists(matches, lambda match: accepts(match)), spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

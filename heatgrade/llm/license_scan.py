@@ -1,7 +1,10 @@
 """Which licence each file of a source tree is under.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors, which is a join on
-their terms. A comparison is skipped only where an upper bound on the cosine rules a match out.
+their terms. A file that has nearly all terms of a standard header is first compared where that
+header would lie. Unless that settles it, every run of its lines is compared, with running sums from
+each first line. A run is skipped only where an upper bound on the cosine rules a match out.
+
 A file without a notice of its own inherits from the licence file of its nearest folder that has
 one, which is a join on the prefixes of its path.
 """
@@ -9,7 +12,7 @@ one, which is a join on the prefixes of its path.
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatgrade.functions.arrays import let
@@ -21,7 +24,13 @@ from heatgrade.sources.scratch import materialize
 
 LEAST_SIMILARITY = 0.5
 
-# What a licence file is under if it resembles no template.
+# A few words are easily alike by chance, so a licence's name has to be this much more similar.
+NAME_MARGIN = 0.15
+
+# A standard header that is this similar settles a file's licence, whatever else the file mentions.
+CONCLUSIVE = 0.9
+
+# What a licence file is under if it resembles no template, or a notice that nearly names one.
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
@@ -59,28 +68,26 @@ def scan_licenses(
 
     The result has `doc_id`, `path`, `license`, its `similarity`, the `origin` ("own" or
     "inherited") and the `license_path` of the file that states it; the last four are null if no
-    licence applies. Of several notices in a file, or licence files in a folder, a grant beats
-    reserved rights, then the higher similarity wins, then the first name. A null or empty text
-    has no notice, and a file with a null path inherits nothing.
+    licence applies. Other columns are ignored. Of several notices in a file, or licence files in a
+    folder, a grant beats an `UNRECOGNISED` one and that beats reserved rights; then the higher
+    similarity wins, then the first name. A null or empty text has no notice, a long one is scanned
+    whole, a file with a null path inherits nothing, and an empty table stays empty.
+
+    `templates` has `license` and `text`. A template with phrases in the optional array `needs` is
+    a name, which only a passage with all those phrases and no other version number matches.
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     is_license_file = F.col("path").rlike(_LICENSE_FILE)
-    index = _index(templates)
-    floor = least_similarity - _ROUNDING
-    stretches = materialize(_stretches(files, is_license_file, index, floor))
-    close_matches = (
-        _cosines(_passages(stretches, index, floor), index)
-        .where(F.col("template") == F.col("candidate"))
-        .where(F.col("similarity") >= least_similarity)
-        .where(F.col("abbreviates") | ~F.col("only_homographs"))
-        .groupBy("stretch", "license")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    notices = (
-        attach(stretches.select(*_FILE, "stretch"), close_matches, ["stretch"], "inner")
-        .groupBy(*_FILE)
-        .agg(F.min(_statement(F.col("license"), F.col("similarity"))).alias("own"))
-    )
+    index, floor = _index(templates), least_similarity - _ROUNDING
+    candidates = materialize(_candidates(files, index, floor))
+
+    conclusive = max(CONCLUSIVE, least_similarity)
+    whole = candidates.where((F.col("needed") == 0) & (F.col("coverage") >= conclusive))
+    settled = materialize(_notices(_aligned(_texts_of(files, whole), index), index, conclusive))
+    unsettled = _texts_of(files, attach(candidates, settled, IDENTITY, "left_anti"))
+    stretches = _stretches(unsettled, is_license_file, index, floor)
+    notices = settled.unionByName(_notices(stretches, index, least_similarity))
+
     unrecognised = F.when(is_license_file, _statement(F.lit(UNRECOGNISED), F.lit(0.0)))
     stated = materialize(
         attach(files.select(*identity(), "path"), notices, _FILE)
@@ -106,24 +113,54 @@ def match_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     Terms are words and pairs of adjacent words. Their rarity is measured among the licences, so a
     file's result does not depend on the other files; a term that no licence uses has weight 1.
     """
-    worded = passages.select("passage", _words(F.col("text")).alias("words"))
-    return _cosines(worded, _index(templates)).select("passage", "license", "similarity")
+    index = _index(templates)
+    counts = _term_counts(passages.select("passage", _words(F.col("text")).alias("words")))
+    return (
+        _unit_vectors(counts, index.vocabulary, "seen")
+        .join(index.expected, "term")
+        .groupBy("passage", "license", "template")
+        .agg(F.round(F.sum(F.col("seen") * F.col("expected")), 6).alias("similarity"))
+        .drop("template")
+    )
 
 
 def _index(templates: DataFrame) -> _Index:
-    templates = templates.select("license", "text").dropna().distinct()
-    worded = templates.select(
-        "license",
-        F.xxhash64("license", "text").alias("template"),
-        _words(F.col("text")).alias("words"),
+    phrases = F.col("needs") if "needs" in templates.columns else F.lit(None)
+    phrases = F.coalesce(phrases.cast("array<string>"), F.array())
+    needs = F.flatten(F.transform(phrases, lambda phrase: _terms(_words(phrase))))
+    worded = materialize(
+        templates.dropna(subset=["license", "text"])
+        .dropDuplicates(["license", "text"])
+        .select(
+            "license",
+            F.xxhash64("license", "text").alias("template"),
+            _words(F.col("text")).alias("words"),
+            F.array_distinct(needs).alias("needs"),
+        )
     )
     known = materialize(_term_counts(worded.withColumn("length", F.size("words"))))
     licenses = known.select("license").distinct().count()
     rarity = 1 + F.log((1 + licenses) / (1 + F.count_distinct("license")))
     vocabulary = broadcast_if_small(materialize(known.groupBy("term").agg(rarity.alias("idf"))))
-    expected = materialize(_unit_vectors(known, vocabulary, "expected"))
+    expected = materialize(
+        _unit_vectors(known, vocabulary, "expected")
+        .withColumn("is_needed", F.array_contains("needs", F.col("term")))
+        .withColumn("needed", F.size("needs"))
+        .drop("needs")
+    )
     weights = F.map_from_entries(F.collect_list(F.struct("term", F.struct("idf", "expected"))))
-    profiles = materialize(expected.groupBy("template").agg(weights.alias("weights")))
+    masses = F.sort_array(F.collect_list(F.col("expected") ** 2), asc=False)
+    heaviest = F.transform("masses", lambda _, n: _total(F.slice("masses", 1, n + 1), lambda m: m))
+    profiles = materialize(
+        expected.groupBy("template", "needed")
+        .agg(
+            weights.alias("weights"),
+            masses.alias("masses"),
+            F.count_if(_is_number()).alias("numbers"),
+        )
+        .withColumn("masses", heaviest)
+        .join(worded.withColumn("pairs", _pairs(F.col("words"))).drop("words", "needs"), "template")
+    )
     if expected.count() <= BROADCAST_LIMIT_ROWS:
         expected, profiles = F.broadcast(expected), F.broadcast(profiles)
     return _Index(vocabulary, expected.drop("idf"), profiles)
@@ -143,35 +180,49 @@ def _unit_vectors(counts: DataFrame, vocabulary: DataFrame, name: str) -> DataFr
     )
 
 
-def _cosines(passages: DataFrame, index: _Index) -> DataFrame:
-    """The `similarity` of `words` to the templates; the other columns tell the passages apart."""
-    return (
-        _unit_vectors(_term_counts(passages), index.vocabulary, "seen")
-        .join(index.expected, "term")
-        .groupBy(*passages.drop("words").columns, "license", "template")
-        .agg(
-            F.round(F.sum(F.col("seen") * F.col("expected")), 6).alias("similarity"),
-            F.bool_and(F.col("term").isin(_HOMOGRAPHS)).alias("only_homographs"),
-        )
-    )
-
-
 def _candidates(files: DataFrame, index: _Index, floor: float) -> DataFrame:
-    """For each text, the `templates` whose `_coverage` by the whole text is at least `floor`."""
+    """Each text with each `template` whose `coverage` by the whole text is at least `floor`."""
     terms = F.array_distinct(_terms(_words(F.col("text"))))
     return (
         files.select(*identity(), "text")
         .select(*IDENTITY, F.explode(terms).alias("term"))
         .join(index.expected, "term")
-        .groupBy(*IDENTITY, "template", "length")
+        .groupBy(*IDENTITY, "template", "length", "needed")
         .agg(F.sqrt(F.sum(F.col("expected") ** 2)).alias("coverage"))
         .where(F.col("coverage") >= floor)
-        .groupBy(*IDENTITY)
-        .agg(F.collect_list(F.struct("template", "length")).alias("templates"))
     )
 
 
-def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor: float) -> DataFrame:
+def _texts_of(files: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The files that have candidates, with their `text` and those `templates`."""
+    templates = F.collect_list(F.struct("template", "length")).alias("templates")
+    listed = materialize(candidates.groupBy(*IDENTITY).agg(templates))
+    (entries,) = listed.agg(F.zeroifnull(F.sum(F.size("templates")))).first()
+    if entries <= BROADCAST_LIMIT_ROWS:
+        listed = F.broadcast(listed)
+    return attach(files.select(*identity(), "path", "text"), listed, IDENTITY, "inner")
+
+
+def _aligned(texts: DataFrame, index: _Index) -> DataFrame:
+    """For each `template`, one stretch of its length, lined up on the middle shared pair."""
+
+    def passage(shared: Column) -> Column:
+        anchor = F.get(shared, F.shiftright(F.size(shared), 1))
+        shift = F.array_position("own_pairs", anchor) - F.array_position("pairs", anchor)
+        return F.slice("words", F.greatest(shift, F.lit(0)).cast("int") + 1, F.col("length"))
+
+    words = let(F.array_intersect("own_pairs", "pairs"), passage).alias("words")
+    return (
+        texts.select(*_FILE, "templates", _words(F.col("text")).alias("words"))
+        .withColumn("own_pairs", _pairs(F.col("words")))
+        .select("*", F.inline("templates"))
+        .join(index.profiles, "template")
+        .withColumn("parts", F.array(F.struct(words, F.lit(False).alias("abbreviates"))))
+        .select(*_FILE, "template", "parts")
+    )
+
+
+def _stretches(texts: DataFrame, is_license_file: Column, index: _Index, floor: float) -> DataFrame:
     """The stretches of each file that could match a `template`, as lists of `parts`.
 
     A stretch begins at every line, and has the lines that the template could reach from there.
@@ -181,8 +232,8 @@ def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor:
     def part(text: Column) -> Column:
         return F.struct(_words(text).alias("words"), _abbreviates(text).alias("abbreviates"))
 
-    def parts(texts: Column) -> Column:
-        return F.filter(F.transform(texts, part), lambda each: F.size(each["words"]) > 0)
+    def parts(pieces: Column) -> Column:
+        return F.filter(F.transform(pieces, part), lambda each: F.size(each["words"]) > 0)
 
     text = F.col("text")
     comments = F.filter(F.split(text, _END_OF_COMMENT_BLOCK), lambda block: block.contains("\n"))
@@ -190,17 +241,14 @@ def _stretches(files: DataFrame, is_license_file: Column, index: _Index, floor:
     lines = parts(F.split(text, "\n")).alias("lines")
     runs = _longest_runs(F.col("lines"), F.col("length"))
     stretches = F.concat(runs, F.transform("blocks", lambda block: F.array(block)))
-    candidates = broadcast_if_small(materialize(_candidates(files, index, floor)))
     return (
-        attach(files.select(*identity(), "path", "text"), candidates, IDENTITY, "inner")
-        .select(*_FILE, "templates", lines, blocks)
+        texts.select(*_FILE, "templates", lines, blocks)
         .select(*_FILE, "lines", "blocks", F.inline("templates"))
         .select(*_FILE, "template", F.explode(stretches).alias("parts"))
         .join(index.profiles, "template")
         .where(_coverage(_terms(F.flatten("parts.words"))) >= floor)
         .where(F.exists(_beginnings(), lambda run: _could_match(run, floor)))
         .select(*_FILE, "template", "parts")
-        .withColumn("stretch", F.md5(F.to_json(F.struct("template", "parts"))))
     )
 
 
@@ -219,20 +267,76 @@ def _longest_runs(lines: Column, length: Column) -> Column:
     return let(running_sums(F.transform(lines, lambda line: F.size(line["words"]))), runs)
 
 
-def _passages(stretches: DataFrame, index: _Index, floor: float) -> DataFrame:
-    """The `words` of each distinct stretch up to each part, if they could match its `candidate`."""
-    return (
-        stretches.select("stretch", "template", "parts")
-        .dropDuplicates(["stretch"])
-        .select("stretch", "template", F.posexplode(_beginnings()).alias("last", "parts"))
-        .withColumn("words", F.flatten("parts.words"))
-        .withColumn("abbreviates", F.array_contains("parts.abbreviates", True))
+def _notices(stretches: DataFrame, index: _Index, least_similarity: float) -> DataFrame:
+    """For each file, the statement `own` that prevails among the beginnings of its stretches."""
+    digest = F.md5(F.to_json(F.struct("template", "parts")))
+    stretches = materialize(stretches.withColumn("stretch", digest))
+    distinct = stretches.select("stretch", "template", "parts").dropDuplicates(["stretch"])
+
+    is_name, similarity = F.col("needed") > 0, F.col("similarity")
+    is_match = (
+        (similarity >= F.when(is_name, min(least_similarity + NAME_MARGIN, 1)).otherwise(0))
+        & F.expr("needed_terms = needed AND (own_numbers = numbers OR other_numbers * needed = 0)")
+        & F.expr("abbreviations + telling_terms > 0")
+    )
+    is_near_miss = is_name & (F.col("license") != RIGHTS_RESERVED) & (F.col("license_words") > 0)
+    matches = (
+        _running_cosines(distinct, index)
+        .where(similarity >= least_similarity)
         .join(index.profiles, "template")
-        .where(_could_match(F.col("parts"), floor))
-        .select("stretch", "last", F.col("template").alias("candidate"), "abbreviates", "words")
+        .where(is_match | is_near_miss)
+        .withColumn("license", F.when(is_match, F.col("license")).otherwise(UNRECOGNISED))
+        .groupBy("stretch", "license")
+        .agg(F.max(similarity).alias("similarity"))
+    )
+    return (
+        attach(stretches.select(*_FILE, "stretch"), matches, ["stretch"], "inner")
+        .groupBy(*_FILE)
+        .agg(F.min(_statement(F.col("license"), similarity)).alias("own"))
+    )
+
+
+def _running_cosines(stretches: DataFrame, index: _Index) -> DataFrame:
+    """The `similarity` to its template of each stretch up to each part, and counts of its terms.
+
+    Each occurrence of a term adds what it changes in the dot product and in the norm, so a stretch
+    is read once for all its beginnings. A pair of words belongs to the part of the second.
+    """
+    numbered = F.transform("parts", lambda part, n: F.array_repeat(n, F.size(part["words"])))
+    part = let(F.flatten(numbered), lambda own: F.concat(own, F.slice(own, 2, F.size(own))))
+    terms = F.arrays_zip(_terms(F.flatten("parts.words")).alias("term"), part.alias("part"))
+    first_abbreviating = F.array_position("parts.abbreviates", True).alias("first_abbreviating")
+
+    count, idf, is_shared = F.col("count"), F.coalesce("idf", F.lit(1.0)), F.isnotnull("expected")
+    now, before = _weight(count, idf), F.zeroifnull(_weight(count - 1, idf))
+    gains = {
+        "product": F.sum((now - before) * F.col("expected")),
+        "square": F.sum(now**2 - before**2),
+        "needed_terms": F.count_if(F.col("is_needed") & (count == 1)),
+        "own_numbers": F.count_if(_is_number() & is_shared & (count == 1)),
+        "other_numbers": F.count_if(_is_number() & ~is_shared),
+        "telling_terms": F.count_if(is_shared & ~F.col("term").isin(_HOMOGRAPHS)),
+        "abbreviations": F.count_if(F.col("part") + 1 == F.col("first_abbreviating")),
+        "license_words": F.count_if(F.col("term") == "license"),
+    }
+    so_far = Window.partitionBy("stretch").orderBy("part")
+    return (
+        stretches.select("stretch", "template", "parts", first_abbreviating)
+        .select("stretch", "template", "first_abbreviating", F.inline(terms))
+        .withColumn("count", F.row_number().over(so_far.partitionBy("stretch", "term")))
+        .join(index.vocabulary, "term", "left")
+        .join(index.expected, ["template", "term"], "left")
+        .groupBy("stretch", "template", "part")
+        .agg(*(gain.alias(name) for name, gain in gains.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in gains})
+        .withColumn("similarity", F.round(F.col("product") / F.sqrt("square"), 6))
     )
 
 
+def _is_number() -> Column:
+    return F.col("term").rlike(r"^[\d.]+$")
+
+
 def _beginnings() -> Column:
     return F.transform("parts", lambda _, last: F.slice("parts", 1, last + 1))
 
@@ -242,12 +346,17 @@ def _could_match(parts: Column, floor: float) -> Column:
 
 
 def _coverage(terms: Column) -> Column:
-    """The norm of the template's `weights` on these terms.
+    """The norm of the template's `weights` on these terms, or on as many of its heaviest.
 
     By the Cauchy-Schwarz inequality, no passage made of some of the terms has a higher cosine.
     """
-    shared = F.array_intersect(terms, F.map_keys("weights"))
-    return F.sqrt(_total(shared, lambda term: F.col("weights")[term]["expected"] ** 2))
+
+    def mass(shared: Column) -> Column:
+        exact = _total(shared, lambda term: F.col("weights")[term]["expected"] ** 2)
+        at_most = F.get("masses", F.size(shared) - 1)
+        return F.when(F.size(shared) <= _FEW_TERMS, exact).otherwise(at_most)
+
+    return F.sqrt(let(F.array_intersect(terms, F.map_keys("weights")), mass))
 
 
 def _ceiling(terms: Column) -> Column:
@@ -293,13 +402,13 @@ def _abbreviates(text: Column) -> Column:
     return stands_out | text.rlike(r"^\s*MIT\s*$") | F.lower(text).contains("by-nd")
 
 
-def _terms(words: Column) -> Column:
-    def with_pairs(words: Column) -> Column:
-        starts = positions(F.size(words) - 1)
-        pairs = F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
-        return F.concat(words, pairs)
+def _pairs(words: Column) -> Column:
+    starts = positions(F.size(words) - 1)
+    return F.transform(starts, lambda at: F.concat_ws(" ", words[at], words[at + 1]))
+
 
-    return let(words, with_pairs)
+def _terms(words: Column) -> Column:
+    return let(words, lambda bound: F.concat(bound, _pairs(bound)))
 
 
 def _term_counts(worded: DataFrame) -> DataFrame:
@@ -310,7 +419,7 @@ def _term_counts(worded: DataFrame) -> DataFrame:
 
 def _statement(license_name: Column, similarity: Column) -> Column:
     """What a file says about its licence. Of several statements, the smallest prevails."""
-    weakness = F.array_position(F.lit([RIGHTS_RESERVED, UNRECOGNISED]), license_name)
+    weakness = F.array_position(F.lit([UNRECOGNISED, RIGHTS_RESERVED]), license_name)
     return F.struct(
         weakness.alias("weakness"),
         (1 - similarity).alias("doubt"),

@@ -1,5 +1,8 @@
 """The licences that a scan knows unless it is given others."""
 
+import json
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +34,26 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
     written permission."""
 
 
+def _names(short: str, name: str, version: str) -> list[str]:
+    return [f"[{name}], version [{version}]", f"[{short} {version}] License"]
+
+
 def _gnu(short: str, name: str, version: str, work: str = "program") -> list[str]:
-    return [
-        f"{name}, version {version}",
-        f"{short} {version} License",
-        _GNU_HEADER.format(work=work, name=name, version=version),
-    ]
+    header = _GNU_HEADER.format(work=work, name=name, version=version)
+    return [*_names(short, name, version), header]
 
 
 def _creative_commons(short: str, name: str) -> list[str]:
-    return [f"CC {short} 4.0 License", f"Creative Commons {name} 4.0 International License"]
+    return [f"[CC {short}] 4.0 License", f"[Creative Commons {name}] 4.0 International License"]
 
 
 # By SPDX identifier: the names by which notices cite a licence, and its standard header or text.
+# Brackets enclose the words without which a notice does not name that licence.
 TEMPLATES = {
     "AGPL-3.0": _gnu("AGPL", "GNU Affero General Public License", "3"),
     "Apache-2.0": [
-        "Apache License, Version 2.0",
-        "Apache 2.0 License",
+        "[Apache License], Version [2.0]",
+        "[Apache 2.0] License",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to
@@ -56,18 +61,24 @@ TEMPLATES = {
         WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
         for the specific language governing permissions and limitations under the License.""",
     ],
-    "BSD-2-Clause": ["BSD 2-Clause License", _BSD_TEXT.format(third_clause="")],
-    "BSD-3-Clause": ["BSD 3-Clause License", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)],
+    "BSD-2-Clause": ["[BSD 2-Clause] License", _BSD_TEXT.format(third_clause="")],
+    "BSD-3-Clause": ["[BSD 3-Clause] License", _BSD_TEXT.format(third_clause=_BSD_THIRD_CLAUSE)],
+    "BSL-1.0": _names("BSL", "Boost Software License", "1.0"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ["CC0 1.0 License", "CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["[CC0] 1.0 License", "[CC0] 1.0 Universal Public Domain Dedication"],
+    "CDDL-1.0": _names("CDDL", "Common Development and Distribution License", "1.0"),
+    "EPL-1.0": _names("EPL", "Eclipse Public License", "1.0"),
+    "EPL-2.0": _names("EPL", "Eclipse Public License", "2.0"),
+    "EUPL-1.2": _names("EUPL", "European Union Public Licence", "1.2"),
     "GPL-2.0": _gnu("GPL", "GNU General Public License", "2"),
     "GPL-3.0": _gnu("GPL", "GNU General Public License", "3"),
     "ISC": [
-        "ISC License",
+        "[ISC] License",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL
@@ -77,7 +88,7 @@ TEMPLATES = {
     "LGPL-2.1": _gnu("LGPL", "GNU Lesser General Public License", "2.1", "library"),
     "LGPL-3.0": _gnu("LGPL", "GNU Lesser General Public License", "3", "library"),
     "MIT": [
-        "MIT License",
+        "[MIT] License",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
@@ -89,25 +100,27 @@ TEMPLATES = {
         FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
     ],
     "MPL-2.0": [
-        "Mozilla Public License, version 2.0",
-        "MPL 2.0 License",
+        "[Mozilla Public License], version [2.0]",
+        "[MPL 2.0] License",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
     ],
     "Unlicense": [
-        "Unlicense",
-        "This is free and unencumbered software released into the public domain.",
+        "[Unlicense]",
+        "This is free and [unencumbered software] released into the public domain.",
     ],
-    RIGHTS_RESERVED: ["All rights reserved."],
+    RIGHTS_RESERVED: ["[All rights reserved]."],
 }
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """`TEMPLATES` as rows of `license` and `text`."""
-    rows = (
-        F.struct(F.lit(name).alias("license"), F.lit(text).alias("text"))
+    """`TEMPLATES` as rows of `license`, `text` and the bracketed phrases that it `needs`."""
+    rows = [
+        {"license": name, "text": text, "needs": re.findall(r"\[(.*?)]", text)}
         for name, texts in TEMPLATES.items()
         for text in texts
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    ]
+    kind = "array<struct<license: string, text: string, needs: array<string>>>"
+    listed = F.from_json(F.lit(json.dumps(rows)), kind)
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -3,7 +3,8 @@
 import math
 import random
 import textwrap
-from itertools import cycle
+from collections import Counter
+from itertools import cycle, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,14 @@ def commented(text):
     )
 
 
+def plain_cosine(*passages):
+    """The cosine of two lists of words, if all terms are equally rare."""
+    counts = (Counter([*words, *pairwise(words)]) for words in passages)
+    one, other = ({term: 1 + math.log(n) for term, n in each.items()} for each in counts)
+    product = sum(weight * other.get(term, 0) for term, weight in one.items())
+    return product and round(product / math.hypot(*one.values()) / math.hypot(*other.values()), 6)
+
+
 def licenses_of(spark, texts, **options):
     files = frame(spark, FILES, [(n, f"file{n}", text) for n, text in enumerate(texts)])
     found = by_key(scan_licenses(files, **options), "doc_id", "license", "similarity")
@@ -78,6 +87,28 @@ def test_a_notice_needs_no_legal_keyword_but_ordinary_words_are_no_notice(spark)
     assert [name for name, _ in licenses_of(spark, texts)] == list(notices.values())
 
 
+def test_a_name_needs_its_own_words_and_a_near_miss_is_unrecognised(spark):
+    lines = {
+        "Version 2.0": "GPL-3.0",
+        "Version 3": "GPL-3.0",
+        "Apache Spark 2.0": "GPL-3.0",
+        "The general public": "GPL-3.0",
+        "They studied at MIT": "GPL-3.0",
+        "Eclipse Public License, Version 2.0": "EPL-2.0",
+        "CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Example Public License, Version 2.0": UNRECOGNISED,
+        "Apache License, Version 1.1": UNRECOGNISED,
+        "Licensed under CC BY-SA 3.0": UNRECOGNISED,
+    }
+    texts = [f"{prose(1, 40)}\n{line}\n{prose(2, 40)}" for line in lines]
+    rows = [(n, f"repo/{n}", text) for n, text in enumerate(texts)]
+    files = frame(spark, FILES, [*rows, (-1, "repo/COPYING", TEMPLATES["GPL-3.0"][-1])])
+    found = by_key(scan_licenses(files), "doc_id", "license", "origin")
+    assert {line: found[n] for n, line in enumerate(lines)} == {
+        line: (name, "inherited" if name == "GPL-3.0" else "own") for line, name in lines.items()
+    }
+
+
 def test_other_templates_match_right_down_to_the_least_similarity(spark):
     templates = frame(spark, "license string, text string", [("R", "red fox"), ("B", "blue fox")])
     passages = frame(spark, "passage int, text string", [(1, "red red hen")])
@@ -112,11 +143,10 @@ def test_the_scan_finds_the_best_of_all_runs_of_lines(spark):
         for last in range(first, 9)
         if sum(map(len, lines[first + 1 : last])) < len(words)
     ]
-    passages = frame(spark, "passage int, text string", list(enumerate(text for _, text in runs)))
     best = [None] * len(files)
-    for similarity, run in tuples(match_templates(passages, templates), "similarity", "passage"):
-        if similarity >= 0.5:
-            best[runs[run][0]] = max(similarity, best[runs[run][0]] or 0)
+    for number, text in runs:
+        if (similarity := plain_cosine(text.split(), words)) >= 0.5:
+            best[number] = max(similarity, best[number] or 0)
     assert 10 < best.count(None) < 50
     texts = ["\n".join(map(" ".join, lines)) for lines in files]
     assert [similarity for _, similarity in licenses_of(spark, texts, templates=templates)] == best

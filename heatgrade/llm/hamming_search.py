@@ -5,9 +5,13 @@ at most m * r + j bits agree to within r bits in one of the segments 0 to j, or
 another. So each pass probes the segments one bit further out and verifies the full distance of
 what it meets, and a query is finished once its kth distance is covered (Norouzi, Punjani and
 Fleet, "Fast exact search in Hamming space with multi-index hashing", 2014).
+
+Bits on which all items agree add the same to each of a query's distances, so the segments are cut
+from the others. A bucket that still holds a large share of the items is split among several tasks.
 """
 
 import math
+import re
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,15 +21,19 @@ from pyspark.sql import functions as F
 from heatgrade.llm.arrays import literal_array, positions
 from heatgrade.llm.corpus import require
 from heatgrade.operators.joins import attach, union_all
-from heatgrade.operators.ordering import top_rows
+from heatgrade.operators.ordering import HARMLESS_GROUP_ROWS, top_rows
 from heatgrade.sources.scratch import distil, materialize
 
 CODE_BITS = 64
 
-# With segments of at most 22 bits, the flips of one pass are an array of under a million numbers.
-_FEWEST_SEGMENTS = 3
+# With at most so many bits, the flips of one pass are an array of under a million numbers.
+_WIDEST_SEGMENT = 22
 _MOST_SEGMENTS = 16
 
+# A bucket is split into parts of this share of the items, so few buckets of a segment ever are.
+_PART_SHARE = 1e-4
+_BUCKET = ["segment", "bucket"]
+
 
 def sign_code(vector: Column) -> Column:
     """The code whose bit i tells whether coordinate i is positive; null for a null vector.
@@ -51,29 +59,46 @@ def nearest_codes(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
     Both tables have an `id` and a long `code`. Ties go to the smaller id, and a query that is
     also an item finds itself. Rows without an id or a code take no part, repeated rows count
-    once, and with fewer than `k` items every query gets them all.
+    once, and other columns are ignored. With fewer than `k` items every query gets them all, and
+    an empty table on either side gives no rows.
     """
     require(k >= 1, "k must be at least 1")
-    queries = materialize(_usable(queries).toDF("query_id", "query_code"))
-    found = distil(queries.sparkSession, lambda: _search(queries, _usable(items), k))
-    answers = attach(queries, found, ["query_code"], "inner")
-    return answers.select("query_id", "rank", F.col("id").alias("neighbor_id"), "distance")
+    # Of the items that share a code, only the k smallest ids can ever be among the k nearest.
+    items = materialize(top_rows(_usable(items), ["code"], ["id"], k, "copy"))
+    anywhere, everywhere = (F.zeroifnull(bits("code")) for bits in (F.bit_or, F.bit_and))
+    size, in_any, in_all = items.agg(F.count("*"), anywhere, everywhere).first()
+
+    varying = (in_any ^ in_all) % 2**CODE_BITS
+    packed = _packed(F.col("code"), varying)
+    handicap = F.bit_count(F.col("code").bitwiseXOR(in_all).bitwiseAND(~(in_any ^ in_all)))
+    queries = materialize(
+        _usable(queries).select("id", packed, handicap).toDF("query_id", "query_code", "handicap")
+    )
+    bounds = _segment_bounds(size, varying.bit_count())
+    items = items.select("id", packed.alias("code"))
+    found = distil(queries.sparkSession, lambda: _search(queries, items, size, bounds, k))
+    return attach(queries, found, ["query_code"], "inner").selectExpr(
+        "query_id", "rank", "id AS neighbor_id", "distance + handicap AS distance"
+    )
 
 
-def _search(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def _search(
+    queries: DataFrame, items: DataFrame, size: int, bounds: list[int], k: int
+) -> DataFrame:
     """The ranked nearest items of each distinct `query_code`."""
-    # Of the items that share a code, only the k smallest ids can ever be among the k nearest.
-    eligible = materialize(top_rows(items, ["code"], ["id"], k, "copy").drop("copy"))
-    bounds = _segment_bounds(eligible.count())
-    index = eligible.select("id", "code", _segments_of("code", bounds)).drop("width")
+    index = items.select("id", "code", _segments_of("code", bounds)).drop("width")
+    parts = F.ceil(F.count("*") / max(size * _PART_SHARE, HARMLESS_GROUP_ROWS)).alias("parts")
+    split = F.broadcast(materialize(index.groupBy(*_BUCKET).agg(parts).where("parts > 1")))
+    part = F.zeroifnull(F.pmod(F.xxhash64("id"), "parts")).alias("part")
+    index = index.join(split, _BUCKET, "left").select(*index.columns, part)
 
     # A query's `reach` is the distance of the last of its best so far. Until it has met k items,
     # that is a placeholder without an id, further away than any code can be.
-    beyond_all = dict.fromkeys(["distance", "reach"], F.lit(CODE_BITS + 1))
+    beyond_all = dict.fromkeys(["distance", "reach"], F.lit(bounds[-1] + 1))
     undecided = queries.select("query_code").distinct().withColumns(beyond_all | {"rank": F.lit(1)})
     decided = []
     for radius in count():
-        met = _verified(undecided.where("rank = 1"), index, bounds, radius)
+        met = _verified(undecided.where("rank = 1"), index, split, bounds, radius)
         best = materialize(
             top_rows(union_all([met, undecided]), ["query_code"], ["distance", "id"], k, "rank")
             .withColumn("reach", F.max("distance").over(Window.partitionBy("query_code")))
@@ -89,11 +114,20 @@ def _usable(codes: DataFrame) -> DataFrame:
     return codes.select("id", F.col("code").cast("long")).dropna().distinct()
 
 
-def _segment_bounds(items: int) -> list[int]:
+def _packed(code: Column, kept: int) -> Column:
+    """The bits of a code that are set in `kept`, moved together at its low end."""
+    packed = F.lit(0).cast("long")
+    for run in re.finditer("1{1,32}", f"{kept:0{CODE_BITS}b}"):
+        bits = _bits(code, CODE_BITS - run.end(), CODE_BITS - run.start())
+        packed = F.shiftleft(packed, len(run[0])).bitwiseOR(bits)
+    return packed
+
+
+def _segment_bounds(items: int, bits: int) -> list[int]:
     """Where segments begin and end. Wider than log2(items) bits, most probes would meet nothing."""
-    ideal = math.ceil(CODE_BITS / math.log2(max(items, 2)))
-    segments = min(max(ideal, _FEWEST_SEGMENTS), _MOST_SEGMENTS)
-    return [CODE_BITS * segment // segments for segment in range(segments + 1)]
+    ideal = math.ceil(bits / min(math.log2(max(items, 2)), _WIDEST_SEGMENT))
+    segments = min(max(ideal, 2), _MOST_SEGMENTS)
+    return [bits * segment // segments for segment in range(segments + 1)]
 
 
 def _bits(code: Column, start: int, end: int) -> Column:
@@ -113,7 +147,9 @@ def _segments_of(code: str, bounds: list[int]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius: int) -> DataFrame:
+def _verified(
+    searching: DataFrame, index: DataFrame, split: DataFrame, bounds: list[int], radius: int
+) -> DataFrame:
     """The items within a query's `reach` that probes of `radius` flips meet for the first time.
 
     Probes are numbered segments * radius + segment. An item is reported by the lowest one that
@@ -131,6 +167,8 @@ def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius:
         .withColumn("flip", F.explode(literal_array(flips, "int")))
         .where("shiftright(flip, width) = 0")
         .selectExpr("query_code", "reach", "segment", "bucket ^ flip AS bucket")
+        .join(split, _BUCKET, "left")
+        .withColumn("part", F.explode(positions(F.coalesce("parts", F.lit(1)))))
     )
     difference = F.col("query_code").bitwiseXOR(F.col("code"))
     first_probe = F.least(
@@ -141,7 +179,7 @@ def _verified(searching: DataFrame, index: DataFrame, bounds: list[int], radius:
     )
     # Spark would judge the probes by the few queries they are exploded from, and broadcast them.
     return (
-        probes.join(index.hint("shuffle_hash"), ["segment", "bucket"])
+        probes.join(index.hint("shuffle_hash"), [*_BUCKET, "part"])
         .withColumn("distance", F.bit_count(difference))
         .where((F.col("distance") <= F.col("reach")) & (first_probe == probe_number))
         .select("query_code", "id", "distance")

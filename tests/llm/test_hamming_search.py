@@ -2,10 +2,11 @@
 
 import math
 import random
+from unittest import mock
 
 from pyspark.sql import functions as F
 
-from heatgrade.llm import queries
+from heatgrade.llm import hamming_search, queries
 from heatgrade.llm.hamming_search import nearest_codes, sign_code
 from tests.llm.support import stated_result
 from tests.support.compare import assert_same_rows, by_key, tuples
@@ -44,6 +45,19 @@ def test_agrees_with_brute_force_on_clusters_ties_and_a_hot_code(spread_spark):
     assert tuples(found) == brute_force(asked, items, 5)
 
 
+def test_constant_bits_make_no_segment_and_a_heavy_bucket_is_split(spark, monkeypatch):
+    chance, varying = random.Random(3), 0x00FF_0F0F_FFFF_0000
+    items = [(n, chance.getrandbits(56 if n % 3 else 30) & varying | 5) for n in range(600)]
+    asked = [*items[::60], (999, -1)]
+    monkeypatch.setattr(hamming_search, "HARMLESS_GROUP_ROWS", 20)
+    with mock.patch.object(hamming_search, "_verified", wraps=hamming_search._verified) as passes:
+        with mock.patch.object(hamming_search, "distil", lambda _, build: build()):
+            found = nearest_codes(frame(spark, CODES, asked), frame(spark, CODES, items), 4)
+    assert tuples(found) == brute_force(asked, items, 4)
+    index = passes.call_args.args[1]
+    assert max(tuples(index.groupBy("segment", "bucket", "part").count(), "count")) < (40,)
+
+
 def test_with_too_few_usable_items_a_query_gets_them_all(spark):
     items = frame(spark, CODES, [(1, 0), (1, 0), (2, -1), (3, None), (None, 0)])
     items = items.withColumns(dict.fromkeys(["distance", "rank", "query_code"], F.lit("own")))

@@ -27,6 +27,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     number, and windows are judged on the input. A window of blank lines only is never a repeat,
     and a text shorter than a window is left alone. A null text stays null and has no lines; a
     text that loses every line becomes empty. Repeated rows all get their document's result.
+    Other columns stay, a long text costs in proportion, and an empty table stays empty.
     """
     counts = {"n_lines": _line_count(), "n_removed_lines": F.array_size("covered")}
     columns = {name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()}

@@ -51,7 +51,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     `pieces` has `doc_id`, `start` and `length`, and its other columns are carried along. Pieces of
     one length take their places in the order of id and start; repeated rows each get their own.
-    A length that is null or outside 1 to `capacity` is refused.
+    A length that is null or outside 1 to `capacity` is refused. An empty table stays empty.
     """
     piece = F.struct("*").alias("piece")
     pieces = pieces.drop("sequence_id", "offset")

@@ -48,7 +48,8 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = TOLERANCE)
     """Deal documents into shards in a repeatable random order; see `shard_rows`.
 
     A document weighs its UTF-8 bytes, none if it is null, plus `ROW_OVERHEAD_BYTES`. Equal texts
-    sort side by side, and are parted by id only where a boundary would miss the tolerance.
+    sort side by side, and are parted by id only where a boundary would miss the tolerance. No text
+    is ever cut, however long, and an empty table stays empty.
     """
     by_text = F.shiftleft(F.xxhash64(text_or_empty()), _ID_BITS)
     by_id = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))

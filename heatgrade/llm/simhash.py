@@ -46,6 +46,7 @@ def near_duplicate_groups(
     A group is everything reachable through fingerprints at most `max_distance` bits apart. It is
     named after its smallest id, and `is_first` marks that document; a null id names a group only
     if there is no other. Null and wordless texts have fingerprint 0, which links like any other.
+    Other columns are ignored, a long text costs in proportion, and an empty table stays empty.
     """
     require(shingle_words >= 1, "a shingle needs at least one word")
     require(0 <= max_distance <= 6, "max_distance must lie between 0 and 6")

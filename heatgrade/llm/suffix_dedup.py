@@ -36,6 +36,7 @@ def remove_repeated_substrings(
     document with a smaller id, or before it in its own. Strings are judged on the input, may
     overlap, and never cross documents. A span has a `start` from 0 and an exclusive `end`, and may
     split a character. A null text counts as empty. Repeated rows all get their document's result.
+    A long text is searched whole, in overlapping blocks, and an empty table stays empty.
     """
     require(1 <= shortest <= BLOCK_POSITIONS // 2, "shortest must lie between 1 and half a block")
     require(first_depth >= 1, "first_depth must be at least 1")

@@ -57,14 +57,16 @@ def test_the_tournament_finds_the_first_of_the_nearest_at_any_magnitude(centroid
 def test_clusters_equal_those_of_plain_k_means(spread_spark, k, rounds, reach):
     chance = random.Random(k)
     rows = [(n, [chance.randint(-reach, reach) for _ in range(3)]) for n in range(90)]
-    rows += [(n, rows[0][1]) for n in range(100, 150)] + [rows[1], (2, [1, 1, 1]), (None, [0, 0, 0])]
+    rows += [(n, rows[0][1]) for n in range(100, 150)]
+    rows += [rows[1], (2, [1, 1, 1]), (None, [0, 0, 0])]
     members, clusters = cluster_vectors(
         frame(spread_spark, POINTS, rows).repartition(4), 3, k, rounds, seed=7
     )
 
     centroids = plain_centroids(rows, k, rounds, 7)
     expected = [(*row, *nearest(row[1], centroids)[::-1]) for row in rows]
-    assert_same_rows(members, frame(spread_spark, f"{POINTS}, cluster int, distance long", expected))
+    schema = f"{POINTS}, cluster int, distance long"
+    assert_same_rows(members, frame(spread_spark, schema, expected))
     own = [[row[3] for row in expected if row[2] == number] for number in range(k)]
     assert tuples(clusters) == [
         (number, centroids[number], len(own[number]), sum(own[number]), sum(map(sum, own)))

@@ -81,7 +81,8 @@ def test_the_ranking_equals_brute_force_on_odd_rows(spread_spark, k, block_bytes
         (9, "unheard"),
         (None, prose(3, 3000)),
     ]
-    docs = corpus(spread_spark, rows).withColumns(dict.fromkeys(["score", "rank", "terms"], F.lit(1)))
+    clashing = dict.fromkeys(["score", "rank", "terms"], F.lit(1))
+    docs = corpus(spread_spark, rows).withColumns(clashing)
     index = build_index(docs, Scoring(*scoring))
     found = search(index, frame(spread_spark, QUERIES, queries), k, block_bytes)
     expected = plain_search(rows, queries, k, *scoring)

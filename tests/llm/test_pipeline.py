@@ -97,3 +97,8 @@ def test_an_empty_corpus_runs_through(spark, sample_dir, out):
 def test_a_batch_without_labels_is_judged_by_the_labelled_documents(spark, sample_dir, planted):
     batch = corpus(spark, [(doc_id, planted[doc_id]) for doc_id in (JUNK, COPY)])
     assert tuples(corpus_pipeline.filter_quality(spark, batch, sample_dir), "doc_id") == [(COPY,)]
+
+
+def test_no_stage_adds_a_character_count_to_documents_without_one(spark, sample_dir):
+    docs = corpus(spark, [(1, "one line")])
+    assert corpus_pipeline.deduplicate_lines(spark, docs, sample_dir).columns == docs.columns

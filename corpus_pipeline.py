@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder, in
 which it may read the labels or the benchmark. All but the last return the columns they were given.
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table, and every stage reads a text of any
+length whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,36 +15,44 @@ from heatgrade.llm.line_dedup import drop_repeated_lines
 from heatgrade.llm.quality import drop_low_quality
 from heatgrade.llm.queries import packed_tokens, quality_model
 from heatgrade.llm.simhash import drop_near_duplicates
-from heatgrade.sources.scratch import materialize
+from heatgrade.sources.scratch import distil
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the classifier rejects. A null text is judged as an empty one.
 
     The classifier learns from the folder's own documents, so `docs` need not have any labels.
+    Equal texts, repeated rows among them, stay or go together.
     """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated windows of lines, drop texts that lose them all, and recount `n_chars`."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut repeated windows of lines, drop texts that lose them all, and recount any `n_chars`.
+
+    A window stays where it has the smallest id. Null and empty texts stay as they are.
+    """
+    kept, length = drop_repeated_lines(docs), F.length("text").cast("long")
+    return kept.withColumn("n_chars", length) if "n_chars" in docs.columns else kept
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates; null and empty texts form one group."""
+    """Keep the row with the smallest id of each group of near duplicates, once if it is repeated.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that overlap the benchmark; null and empty texts stay."""
+    """Drop every row, repeated or not, that overlaps the benchmark; null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row's token `ids` out in training sequences, with one row per piece.
 
-    A null or empty text is its end marker alone.
+    A null or empty text is its end marker alone, and a repeated row is packed each time.
     """
     return packed_tokens(docs)
 
@@ -58,8 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to the folder's documents, storing each result as Parquet for the next."""
-    rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
-    return rows
+    """Apply the `STAGES` to the folder's documents, storing each result as Parquet for the next.
+
+    What a stage has stored is released as soon as the next one has stored its own result.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return distil(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))

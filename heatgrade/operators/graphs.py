@@ -5,6 +5,7 @@ that table, however large a group is. For the cost of counting neighbours, see `
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +88,9 @@ def count_neighbours(memberships: DataFrame, small_group: int = SMALL_GROUP) ->
 
     `memberships` must have no repeated rows. A node's largest group, its `home`, counts by its size
     and is never paired off. Only the members of its other groups are listed, to find those who
-    are not in that one. Nodes with the same home and the same groups of over `small_group` members
-    form a circle, for which those groups are listed once.
+    are not in that one. That is done in three tiers: the few huge groups, those of more than
+    `small_group` members, and the rest. Nodes that agree in their home and in all groups down to a
+    tier form a circle, for which the groups of that tier are listed once.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     sized = materialize(attach(memberships, sizes, ["group"]).where("size > 1"))
@@ -98,31 +100,31 @@ def count_neighbours(memberships: DataFrame, small_group: int = SMALL_GROUP) ->
     )
     away = materialize(attach(sized, homes.drop("neighbours"), ["node"]).where("group != home"))
     members = sized.selectExpr("group", "node AS neighbour")
-
-    def met_away(visits: DataFrame, visitor: str) -> DataFrame:
-        met = visits.join(members, "group").select(visitor, "home", "neighbour").distinct()
-        at_home = members.withColumnRenamed("group", "home")
-        return attach(met, at_home, ["home", "neighbour"], "left_anti").drop("home")
-
-    large = away.where(F.col("size") > small_group)
-    circles = large.groupBy("node", "home").agg(_set_fingerprint("group").alias("others"))
-    circles = materialize(circles.select("node", F.struct("home", "others").alias("circle")))
-    delegates = circles.groupBy("circle").agg(F.min("node").alias("node"))
-    reached = materialize(met_away(attach(large, delegates, ["node"], "inner"), "circle"))
-    per_circle = reached.groupBy("circle").agg(F.count("*").alias("neighbours"))
-    through_large = attach(circles, per_circle, ["circle"], "inner")
-
-    listed = attach(met_away(away.where(F.col("size") <= small_group), "node"), circles, ["node"])
-    only_through_small = attach(listed, reached, ["circle", "neighbour"], "left_anti")
-    return (
-        union_all([homes, through_large, only_through_small.withColumn("neighbours", F.lit(1))])
-        .groupBy("node")
-        .agg(F.sum("neighbours").alias("neighbours"))
-    )
-
-
-def _set_fingerprint(member: str) -> Column:
+    at_home = members.withColumnRenamed("group", "home")
+    size, huge = F.col("size"), max(math.isqrt(sized.count()), small_group)
+    tiers = [size > huge, size.between(small_group + 1, huge), size <= small_group]
+
+    # A circle is named by its home and by a fingerprint of its groups in each tier so far.
+    names = [f"tier_{number}" for number in range(len(tiers))]
+    prints = (_set_fingerprint(F.when(t, F.col("group"))).alias(n) for n, t in zip(names, tiers))
+    circles = materialize(away.groupBy("node", "home").agg(*prints))
+    counts, reached = [homes], [(["home"], at_home)]
+    for number, is_in_tier in enumerate(tiers, start=1):
+        circle = ["home", *names[:number]]
+        delegates = circles.groupBy(*circle).agg(F.min("node").alias("node"))
+        visits = attach(away.where(is_in_tier).drop("home"), delegates, ["node"], "inner")
+        met = visits.join(members, "group").select(*circle, "neighbour").distinct()
+        for wider_circle, known in reached:
+            met = attach(met, known, [*wider_circle, "neighbour"], "left_anti")
+        met = materialize(met) if number < len(tiers) else met
+        reached.append((circle, met))
+        per_circle = met.groupBy(*circle).agg(F.count("*").alias("neighbours"))
+        counts.append(attach(circles, per_circle, circle, "inner"))
+    return union_all(counts).groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _set_fingerprint(member: Column) -> Column:
     """Aggregate distinct values to a 180-bit digest that does not depend on their order."""
-    digest = F.sha2(F.col(member).cast("string"), 256)
+    digest = F.sha2(member.cast("string"), 256)
     words = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16, 31))
     return F.concat_ws(":", *map(F.bit_xor, words))

@@ -200,9 +200,11 @@ def test_neighbours_are_counted_once_however_groups_overlap(spark, small_group):
     assert by_key(counted, "node", "neighbours") == expected
 
 
-def test_a_group_of_everybody_is_never_paired_off(spark, monkeypatch):
+@pytest.mark.parametrize("assemblies", [1, 2])
+def test_a_group_of_everybody_is_never_paired_off(spark, monkeypatch, assemblies):
     chance, everybody = random.Random(3), range(600)
-    groups = [everybody, *(chance.sample(everybody, 20) for _ in range(60)), [0, 600]]
+    crews = [chance.sample(everybody, 20) for _ in range(60)]
+    groups = [everybody] * assemblies + [*crews, [0, 600]]
     memberships = [(node, name) for name, members in enumerate(groups) for node in members]
     joined_rows, attach = [], graphs.attach
 

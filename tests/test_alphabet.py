@@ -56,7 +56,8 @@ def test_lists_go_by_code_point_unless_asked(spark, data, choice):
     assert listed(listings.facility_list(spark, data, **north), "name") == [ALL, *names]
     assert listed(listings.equipment_list(spark, data, **north), "name") == [ALL, *names]
     assert listed(listings.inspector_list(spark, data, **choice), "full_name") == names
-    assert listed(campaign.coverage_by_equipment(spark, data, **choice), "full_folder_name") == names
+    coverage = campaign.coverage_by_equipment(spark, data, **choice)
+    assert listed(coverage, "full_folder_name") == names
 
 
 def test_all_parts_of_a_graded_protocol_follow_its_alphabet(spark, data, out, group_handling):

@@ -20,6 +20,7 @@ from tests.support.tables import frame
 def fleet(*further_steps):
     """Ёлка has a pump in Bay and one in Bay 2; the other two plants have one finding or none."""
     folder = {"is_container": True, "equipment_depth": 1, "plant_name": "Ёлка"}
+    paths = ["Bay 2", "Bay"] * 2
     return {
         "plant": [
             {"name": "Ёлка"},
@@ -32,7 +33,7 @@ def fleet(*further_steps):
             {},
             {"id": "e2", "equipment_path": "Bay 2 > Pump"},
             {"id": "e3", "plant_id": "p2", "facility_name": None, "equipment_path": None},
-            *({"id": f"{n}", "equipment_path": p, **folder} for n, p in enumerate(["Bay 2", "Bay"] * 2)),
+            *({"id": f"{n}", "equipment_path": p, **folder} for n, p in enumerate(paths)),
         ],
         "inspection": [{}, *({"id": f"i{n}", "equipment_id": f"e{n}"} for n in (2, 3))],
         "inspection_step": [
@@ -66,8 +67,7 @@ def test_areas_take_the_equipment_that_the_single_filters_take(spark):
 
 def test_all_choices_are_published_indexed_and_redone_one_at_a_time(spark, source, out):
     listed = area_report_run(spark, source(**fleet()), output_dir=out).toArrow()
-    shown = ("report", "plant_name", "facility", "folder", "include_developing", "row_no", "step_id")
-    assert [row[1:] for row in tuples(listed, *shown) if row[0] != DUPLICATES] == [
+    assert [row[1:-1] for row in tuples(listed) if row[0] != DUPLICATES] == [
         ("Ёлка", None, None, False, 1, "s1"),
         ("Ёлка", None, None, True, 1, "s1"),
         ("Ёлка", None, None, True, 2, "mild"),
@@ -95,7 +95,7 @@ def test_all_choices_are_published_indexed_and_redone_one_at_a_time(spark, sourc
     assert set(Path(out).rglob("*")) == files
 
     redone = area_report_run(spark, data, requests=[request, request], output_dir=out)
-    assert tuples(redone, "row_no", "step_id", "work_log_id") == [(1, "mild", "w1"), (2, "new", "w1")]
+    assert [row[-3:] for row in tuples(redone)] == [(1, "mild", "w1"), (2, "new", "w1")]
     written = {path.name for path in set(Path(out).rglob("plant=*")) - files}
     assert written == {f"plant={path_key('Ёлка')}"}
     index = Edition(spark, out).read("index").where(F.col("report") == HISTORY)

@@ -88,4 +88,5 @@ def test_a_report_that_fails_between_two_results_leaves_the_old_one_whole(spark,
 
     graded_protocol(spark, changed, output_dir=out)
     new = published()
-    assert {name for name in new if new[name] != old[name]} == {"data", "inspection_dates", "request"}
+    differing = {name for name in new if new[name] != old[name]}
+    assert differing == {"data", "inspection_dates", "request"}

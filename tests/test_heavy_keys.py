@@ -42,7 +42,8 @@ def test_a_lookup_gives_the_rows_of_the_plain_join(rigid_spark, how):
 
 
 def test_no_task_holds_the_rows_of_a_shared_login(rigid_spark, source):
-    staff = Tables(rigid_spark, source(inspector=[{"id": n, "full_name": f"{n}"} for n in range(99)]))
+    data = source(inspector=[{"id": n, "full_name": f"{n}"} for n in range(99)])
+    staff = Tables(rigid_spark, data)
     rows = rigid_spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, 7, id) AS inspector_id")
     with recorded_stages(rigid_spark) as plain:
         rows.join(staff["inspector"], rows["inspector_id"] == staff["inspector"]["id"]).toArrow()

@@ -1,5 +1,8 @@
 """A quality score for every document, from a byte-level network trained on labelled ones."""
 
+import io
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,10 +26,28 @@ def train_quality_model(
 ) -> ByteConvNet:
     """Fit the network to `labels`, which has `doc_id` and a `quality` of 0 or 1.
 
-    The sample is bounded: at most `documents` labelled rows, chosen by a hash of the id. The tasks
-    draw from their whole texts just the chunks that the `steps` will use. Labels that are null,
-    have another value or name no document are skipped. The model sees nothing but the text.
+    The sample is bounded: at most `documents` labelled rows, chosen by a hash of the id. Labels
+    that are null, have another value or name no document are skipped. The model sees nothing but
+    the text. It is fitted in a task, so only its weights reach Spark's driver.
     """
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        shape = -1, VISIT_CHUNKS, CHUNK_BYTES
+        examples = [np.frombuffer(row["chunks"], np.int16).reshape(shape) for row in rows]
+        archive = io.BytesIO()
+        np.savez(archive, *ByteConvNet.fit(examples, [row["quality"] for row in rows], steps))
+        yield pa.record_batch({"weights": [archive.getvalue()]})
+
+    sample = training_sample(docs, labels, documents, steps)
+    found = sample.coalesce(1).mapInArrow(fitted, "weights binary").collect()
+    if not found:
+        return ByteConvNet.fit([], [], steps)
+    return ByteConvNet(*np.load(io.BytesIO(found[0].weights)).values())
+
+
+def training_sample(docs: DataFrame, labels: DataFrame, documents: int, steps: int) -> DataFrame:
+    """The chosen rows in a fixed order, with just the `chunks` of their texts that are drawn."""
     usable = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
     labelled = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = materialize(first_by_hash(labelled, documents))
@@ -41,13 +62,7 @@ def train_quality_model(
         .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "quality", F.arrow_udf(draw, "binary")(_bytes()).alias("chunks"))
     )
-    sample = first_by_hash(examples, documents).collect()
-    shape = -1, VISIT_CHUNKS, CHUNK_BYTES
-    return ByteConvNet.fit(
-        [np.frombuffer(row.chunks, np.int16).reshape(shape) for row in sample],
-        [row.quality for row in sample],
-        steps,
-    )
+    return first_by_hash(examples, documents)
 
 
 def quality_score(model: ByteConvNet) -> Column:

@@ -48,13 +48,14 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = TOLERANCE)
     """Deal documents into shards in a repeatable random order; see `shard_rows`.
 
     A document weighs its UTF-8 bytes, none if it is null, plus `ROW_OVERHEAD_BYTES`. Equal texts
-    sort side by side, and are parted by id only where a boundary would miss the tolerance. No text
-    is ever cut, however long, and an empty table stays empty.
+    are a group, which is parted by id only if it is too heavy to stay whole. No text is ever cut,
+    however long, and an empty table stays empty.
     """
     by_text = F.shiftleft(F.xxhash64(text_or_empty()), _ID_BITS)
     by_id = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
     size = F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES
-    return shard_rows(docs, by_text.bitwiseOR(by_id), size, shards, tolerance, ties=["doc_id"])
+    key = by_text.bitwiseOR(by_id)
+    return shard_rows(docs, key, size, shards, tolerance, ties=["doc_id"], member_bits=_ID_BITS)
 
 
 def shard_rows(
@@ -64,6 +65,7 @@ def shard_rows(
     shards: int,
     tolerance: float = TOLERANCE,
     ties: Sequence[str] = (),
+    member_bits: int = 0,
 ) -> DataFrame:
     """Add or replace `sort_key`, `size`, `shard`, and the row's `slot` in its shard, from 0.
 
@@ -72,6 +74,9 @@ def shard_rows(
     too heavy for that, as near as it can. Rows with equal keys, such as repeated rows, share a
     shard and each have a slot, in the order of their size and then of the columns `ties`. A shard
     may be empty if a single key outweighs it.
+
+    Keys that differ only in their lowest `member_bits` are a group. One that is no heavier than
+    the largest row stays whole, as it upsets the balance no more than that row can.
     """
     require(shards >= 1, "there must be at least one shard")
     measures = {"sort_key": key, "size": size}
@@ -82,7 +87,7 @@ def shard_rows(
     slices_per_shard = math.ceil(tasks / shards)
     slices = shards * slices_per_shard
     weights = materialize(keyed.select("sort_key", "size"))
-    splitters = find_splitters(weights, slices, tolerance * slices_per_shard)
+    splitters = find_splitters(weights, slices, tolerance * slices_per_shard, member_bits)
 
     rows_below = literal_array([0, *(splitter.rows_below for splitter in splitters)], "long")
     # Until the last step the column `shard` holds the number of the slice.
@@ -102,34 +107,43 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def find_splitters(weights: DataFrame, parts: int, tolerance: float) -> list[Splitter]:
+def find_splitters(
+    weights: DataFrame, parts: int, tolerance: float, member_bits: int = 0
+) -> list[Splitter]:
     """Where parts 1, 2, ... begin in a stored table of `sort_key` and `size`.
 
     `tolerance` is a share of one part. Empty parts at the end have no splitter.
     """
-    (whole,) = [_KeyRange(*row) for row in weights.agg(*_range_totals()).collect()]
+    *totals, largest_row = weights.agg(*_range_totals(), F.max("size")).first()
+    whole = _KeyRange(*totals)
     if not whole.bytes:
         return []
     targets = [whole.bytes * part / parts for part in range(1, parts)]
     allowed_miss = tolerance * whole.bytes / parts
 
-    ranges = [whole]
-    in_question, shift = weights, (whole.highest - whole.lowest).bit_length()
+    def is_light_group(keys: _KeyRange) -> bool:
+        return (keys.lowest ^ keys.highest) >> member_bits == 0 and keys.bytes <= largest_row
+
+    ranges, kept_whole, in_question = [whole], set(), weights
+    shift = max((whole.highest - whole.lowest).bit_length(), member_bits + 1)
     while True:
         bytes_below = [0, *accumulate(each.bytes for each in ranges)]
         cuts = [_nearest(bytes_below, target) for target in targets]
-        missed = (
+        missed = {
             ranges[bisect_right(bytes_below, target) - 1]
             for cut, target in zip(cuts, targets)
             if abs(bytes_below[cut] - target) > allowed_miss
-        )
-        coarse = {each for each in missed if each.lowest < each.highest}
+        }
+        if shift >= member_bits:
+            kept_whole.update(filter(is_light_group, missed))
+        coarse = {each for each in missed - kept_whole if each.lowest < each.highest}
         if not coarse:
             break
         if coarse != {whole}:
             prefixes = {each.lowest >> shift for each in coarse}
             in_question = weights.where(F.shiftright("sort_key", shift).isin(prefixes))
-        shift = max(shift - _PROBE_BITS, 0)
+        # Groups are weighed whole before any probe falls inside one.
+        shift = max(shift - _PROBE_BITS, member_bits if shift > member_bits else 0)
         ranges = sorted([*(set(ranges) - coarse), *_histogram(in_question, shift)])
 
     rows_below = [0, *accumulate(each.rows for each in ranges)]

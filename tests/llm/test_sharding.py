@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from heatgrade.llm import queries
 from heatgrade.llm.sharding import find_splitters, shard_documents, shard_rows, write_shards
@@ -59,6 +61,44 @@ def test_a_hot_group_of_copies_is_spread_in_one_exchange(spark):
     assert_sorted_and_gapless(sharded)
 
 
+def sharded_by_sorting(rows, shards):
+    """Sort all rows in one list, and cut it at the allowed places nearest to the ideal ones."""
+
+    def hashed(data):
+        return int.from_bytes(xxh64_digest(data, 42), signed=True)
+
+    def order(row):
+        of_text = hashed(row[1].encode()) % 2**40
+        return (of_text + 2**39) % 2**40, hashed(row[0].to_bytes(8, "little")) % 2**24
+
+    ids, texts = zip(*sorted(rows, key=order))
+    sizes, copies = [len(text.encode()) + 16 for text in texts], Counter(texts)
+    below = [0, *accumulate(sizes)]
+    allowed = [
+        at
+        for at in range(1, len(ids))
+        if texts[at - 1] != texts[at] or copies[texts[at]] * sizes[at] > max(sizes)
+    ]
+    ideals = (below[-1] * shard / shards for shard in range(1, shards))
+    cuts = [0, *(min(allowed, key=lambda at: abs(below[at] - ideal)) for ideal in ideals), len(ids)]
+    return sorted(
+        (doc_id, shard, slot)
+        for shard in range(shards)
+        for slot, doc_id in enumerate(ids[cuts[shard] : cuts[shard + 1]])
+    )
+
+
+@pytest.mark.parametrize("shards", [3, 13])
+def test_only_heavy_groups_are_parted_and_every_slot_is_that_of_a_plain_sort(spark, shards):
+    hot = prose(0, 8)
+    texts = [prose(1, 200), *[hot] * 500, *(prose(2 + n // 6, 9) for n in range(900))]
+    rows = list(enumerate(texts))
+    sharded = shard_documents(corpus(spark, rows), shards, tolerance=0).toArrow()
+    assert tuples(sharded, "doc_id", "shard", "slot") == sharded_by_sorting(rows, shards)
+    homes = Counter(text for text, _ in set(tuples(sharded, "text", "shard")))
+    assert {text for text, count in homes.items() if count > 1} <= {hot}
+
+
 def test_written_shards_read_back_in_slot_order(spark, out):
     write_shards(shard_rows(spark.range(300), -F.col("id"), F.lit(1), 3), out)
     files = sorted(Path(out).glob("shard=*/*.parquet"))

@@ -198,7 +198,8 @@ def test_lower_limits_regrade_exactly_the_findings_that_cross_a_threshold(spark,
 
 def test_a_missing_air_temperature_is_the_lower_median_of_its_day(spark, source):
     donors = [{"id": f"at {t}", "t_environment": t, "defect_id": None} for t in (10, 20, 30, 40)]
-    lacking = [{"t_environment": None}, {"id": "s2", "t_environment": None, "started_at": march(18)}]
+    no_air = {"t_environment": None}
+    lacking = [no_air, {"id": "s2", "started_at": march(18), **no_air}]
     regraded = regrading.ambient_fill_regrade(spark, source(inspection_step=lacking + donors))
     assert tuples(regraded) == [("s1", 4, 20, 3, 1), ("s2", 0, None, 3, 3)]
 
@@ -226,7 +227,7 @@ def test_the_rollup_tells_a_nameless_facility_from_a_total_and_counts_a_defect_o
 def test_a_defect_that_skips_a_month_is_dropped_and_then_new_again(spark, source):
     grades = {1: CRITICAL, 2: EMERGENCY, 3: DEVELOPING, 4: CRITICAL}
     data = source(
-        inspection=[{"id": f"i{month}", "started_at": datetime(2026, month, 1)} for month in grades],
+        inspection=[{"id": f"i{month}", "started_at": f"2026-0{month}-01"} for month in grades],
         inspection_step=[
             {"id": f"s{month}", "inspection_id": f"i{month}", **grades[month]} for month in grades
         ],

@@ -22,8 +22,9 @@ def test_spellings_of_a_unit_are_reported_but_exact_duplicates_and_blanks_are_no
 
 
 def test_a_finding_is_misfiled_if_its_defect_names_other_equipment_or_none(spark, source):
+    owners = {"d1": "e1", "d2": "e2", "d3": None}
     data = source(
-        equipment_defect=[{}, {"id": "d2", "equipment_id": "e2"}, {"id": "d3", "equipment_id": None}],
+        equipment_defect=[{"id": name, "equipment_id": owner} for name, owner in owners.items()],
         inspection_step=[{"id": f"s{n}", "defect_id": f"d{n}"} for n in (1, 2, 3, 4)],
     )
     expected = [("s2", "d2", "p1", "e1", "e2"), ("s3", "d3", "p1", "e1", None)]
@@ -104,7 +105,8 @@ def test_a_range_that_ends_at_the_limit_is_understated(spark, source):
     texts = ["70-90", "70-90", "90,5", "60-89", "９５", None]
     steps = [{"id": f"s{n}", "t_sticker": text} for n, text in enumerate(texts)]
     untyped = {"id": "untyped", "t_sticker": "70-90", "defect_type_id": None}
-    assert tuples(readings.sticker_text_audit(spark, source(inspection_step=[*steps, untyped]))) == [
+    data = source(inspection_step=[*steps, untyped])
+    assert tuples(readings.sticker_text_audit(spark, data)) == [
         ("60-89", 60, 89, 1, 0),
         ("70-90", 70, 90, 3, 2),
         ("90,5", 90, 90, 1, 0),

@@ -2,9 +2,10 @@
 
 from datetime import date
 
+from heatgrade.period import Period
 from heatgrade.plans.quality.stickers import sticker_work_reconciliation
-from heatgrade.plans.reports import duplicates, layout, listings, register, work_record
-from tests.support.compare import tuples
+from heatgrade.plans.reports import duplicates, history, layout, listings, register, work_record
+from tests.support.compare import by_key, tuples
 
 
 def test_a_name_is_open_only_with_all_its_plants_and_their_exact_spelling(spark, source):
@@ -166,3 +167,48 @@ def test_every_sticker_between_the_act_and_the_record_is_explained(spark, source
         ("p1", april, 0, 0, 0, 0, 0, 0),
         ("p2", march, 100, 0, 100, 0, 0, 0),
     ]
+
+
+def test_one_rise_is_scaled_and_graded_by_the_band_of_its_load(spark, source):
+    same = {"t_observed": 38, "t_similar_unit": 29, "nominal_current": 100}
+    steps = [{"id": f"{n} A", "measured_current": n, **same} for n in (0, 25, 30, 60, 150)]
+    data = source(inspection_step=steps)
+    rises = ("load_factor_range", "t_observed_excess_100", "t_observed_excess_50")
+    assert by_key(register.reading_load_rises(spark, data), "step_id", *rises) == {
+        "0 A": ("OVERLOAD", None, None),
+        "25 A": ("LOW", 288, 36),
+        "30 A": ("MEDIUM", 200, 25),
+        "60 A": ("HIGH", 50, 6.25),
+        "150 A": ("OVERLOAD", 8, 1),
+    }
+    grades = ("criticality", "t_over_max_excess")
+    assert by_key(register.reading_grades(spark, data), "step_id", *grades) == {
+        "0 A": ("DEVELOPING", 0),
+        "25 A": ("CRITICAL", 8),
+        "30 A": ("DEVELOPING", 0),
+        "60 A": ("EMERGENCY", 10),
+        "150 A": ("DEVELOPING", 0),
+    }
+
+
+def test_history_entries_end_before_midnight_and_take_the_unit_of_their_defect(spark, source):
+    times = ["02-28 23:59:59", "03-01", "03-09 23:59:59", "03-10"]
+    steps = [{"id": time, "started_at": f"2026-{time}", "unit_name": "typo"} for time in times]
+    entries = history.equipment_history_entries(
+        spark, source(inspection_step=steps), since=date(2026, 3, 1), before=date(2026, 3, 10)
+    )
+    expected = [("03-01", "A", 40), ("03-09 23:59:59", "A", 40)]
+    assert tuples(entries, "step_id", "unit_name", "t_excess") == expected
+
+
+def test_each_shift_shows_the_whole_day_of_its_lead_and_the_stickers_of_namesakes(spark, source):
+    data = source(
+        inspector=[{}, {"id": 2}],
+        equipment=[{"control_points": [{"id": "c1", "point_count": 3, "is_deleted": False}]}],
+        sticker_installation=[{"count": 4}, {"count": 7, "inspector_id": 2}],
+        work_log=[{}, {"id": "w2", "completed_at": None}, {"id": "w3", "inspector_id": 99}],
+    )
+    day = date(2026, 3, 17)
+    shifts = work_record.work_control_by_shift(spark, data, period=Period(day, day))
+    shown = ("work_log_id", "montage", "control_points", "completed_inspections", "work_hours")
+    assert tuples(shifts, *shown) == [("w1", 11, 3, 1, 8), ("w2", 11, 3, 1, None)]

@@ -7,11 +7,14 @@ from pyspark.sql.types import StructType
 from heatgrade.operators.joins import union_all
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
+from heatgrade.sources.editions import Edition, drafting
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize, new_folder
 from heatgrade.sources.sinks import PLANT_FOLDER, empty_table, folder_key, path_key
-from heatgrade.sources.tables import Tables, table_path
+from heatgrade.sources.tables import EXTRACTED_TABLE, Tables, extracted_path
+
+_EXTRACTS = "extracts"
 
 # Beside a table's own columns: the id of the plant in whose extract a row belongs.
 _OWNER = "owner"
@@ -21,22 +24,31 @@ _OWNER = "owner"
 def plant_data_handover(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Write each plant's records, and all they refer to, and count the rows of every extract.
 
-    An extract is the folder `extracts/plant=<key of the plant's id>`, and serves as the `data_dir`
-    of any job. Deleted rows are included. Values are unchanged, except that an inspector keeps no
-    grant for another plant. A rerun replaces all extracts.
+    An extract lies in its `extract_folder`, can be copied anywhere, and serves as the `data_dir` of
+    any job. Deleted rows are included. Values are unchanged, except that an inspector keeps no
+    grant for another plant. A rerun replaces all extracts at once, or none if it fails.
     """
-    tables, root = Tables(spark, data_dir), f"{output_dir}/extracts"
+    tables = Tables(spark, data_dir)
     plants = tables["plant"].select(F.col("id").alias("plant_id"))
-    folders = [f"{root}/{PLANT_FOLDER}={path_key(row.plant_id)}" for row in plants.collect()]
-    with cleaning_up():
-        owned = _owned_rows(tables)
-        _write(owned["plant"], "plant", root, replacing="static")
-        others = [name for name in owned if name != "plant"]
-        concurrently(spark, lambda name: _write(owned[name], name, root, "dynamic"), others)
-        concurrently(spark, lambda name: _put_in_place(spark, name, folders), SCHEMAS)
+    with cleaning_up(), drafting(spark, output_dir) as draft:
+        root, owned = draft.new_folder(_EXTRACTS), _owned_rows(tables)
+        folders = [_folder_of(root, row.plant_id) for row in plants.collect()]
+        # Jobs that append to one folder share its staging area, so they have to take turns.
+        for name, rows in owned.items():
+            _write(rows, name, root)
+        concurrently(spark, lambda name: _fill_gaps(spark, name, folders), SCHEMAS)
     return union_all(_stored_rows(plants, name, folders) for name in owned)
 
 
+def extract_folder(spark: SparkSession, output_dir: str, plant_id: str) -> str:
+    """Where the latest handover into `output_dir` put a plant's tables."""
+    return _folder_of(Edition(spark, output_dir).folder(_EXTRACTS), plant_id)
+
+
+def _folder_of(root: str, plant_id: str) -> str:
+    return f"{root}/{PLANT_FOLDER}={path_key(plant_id)}"
+
+
 def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
     """Each table's rows, repeated for every `_OWNER` whose extract they belong in."""
 
@@ -75,30 +87,27 @@ def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
-def _write(rows: DataFrame, name: str, root: str, replacing: str) -> None:
-    """Write one table for all plants at once. Only the `static` mode clears the other folders."""
-    folders = {PLANT_FOLDER: folder_key(_OWNER), "table": F.lit(name)}
+def _write(rows: DataFrame, name: str, root: str) -> None:
+    """Write one table for all plants at once, straight to where it is read."""
+    folders = {PLANT_FOLDER: folder_key(_OWNER), EXTRACTED_TABLE: F.lit(name)}
     filed = rows.withColumns(folders).select(*StructType.fromDDL(SCHEMAS[name]).names, *folders)
-    writer = filed.hint("rebalance", PLANT_FOLDER).write.option("partitionOverwriteMode", replacing)
-    writer.parquet(root, mode="overwrite", partitionBy=list(folders))
+    filed.hint("rebalance", PLANT_FOLDER).write.parquet(root, "append", list(folders))
 
 
-def _put_in_place(spark: SparkSession, name: str, folders: list[str]) -> None:
-    """Give a table the name that readers expect; where it has no rows, a file with its schema."""
-    without_rows = new_folder(spark, "empty")
-    empty_table(spark, SCHEMAS[name]).write.parquet(without_rows)
-    for folder in folders:
-        written = Location(spark, f"{folder}/table={name}")
-        target = Location(spark, table_path(folder, name))
-        if written.exists():
-            written.rename_to(target)
-        else:
-            Location(spark, without_rows).copy_to(target)
+def _fill_gaps(spark: SparkSession, name: str, folders: list[str]) -> None:
+    """Give each extract that has no rows of a table an empty file with its schema."""
+    places = (Location(spark, extracted_path(folder, name)) for folder in folders)
+    gaps = [place for place in places if not place.exists()]
+    if gaps:
+        without_rows = new_folder(spark, "empty")
+        empty_table(spark, SCHEMAS[name]).write.parquet(without_rows)
+        for gap in gaps:
+            Location(spark, without_rows).copy_to(gap)
 
 
 def _stored_rows(plants: DataFrame, name: str, folders: list[str]) -> DataFrame:
     """How many rows of a table each plant's extract holds."""
-    paths = [table_path(folder, name) for folder in folders]
+    paths = [extracted_path(folder, name) for folder in folders]
     stored = plants.sparkSession.read.schema(SCHEMAS[name]).parquet(*paths)
     key = F.regexp_extract("_metadata.file_path", f"/{PLANT_FOLDER}=([^/]+)/[^/]+/[^/]+$", 1)
     counts = stored.groupBy(key.alias("key")).count()

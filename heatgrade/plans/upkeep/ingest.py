@@ -1,6 +1,6 @@
 """Loading the source tables into the storage that the other jobs read."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,21 @@ from heatgrade.operators.joins import union_all
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently, shuffle_partitions
 from heatgrade.sources.buckets import Bucketing
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.filing import folder_columns, with_folders
 from heatgrade.sources.relational import is_database, nest_relations, read_snapshot
 from heatgrade.sources.schemas import BUCKET_KEYS, SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import empty_table, store
-from heatgrade.sources.tables import Tables, read_act_wording, table_file, table_path
+from heatgrade.sources.tables import (
+    COPY,
+    Tables,
+    read_act_wording,
+    table_file,
+    table_path,
+    table_paths,
+)
 from heatgrade.sources.validation import check_ids, conform
 
 # Every bucket is a file in each folder, so a small table gets fewer of them.
@@ -34,9 +42,12 @@ def source_ingest(
     `data_dir` of any job. It is split by plant and month, so a request reads only its own, and
     steps and inspections lie in `buckets` of the inspection id, so they meet without a shuffle.
     Each bucket is a task of that join; by default there is one per shuffle partition.
+
+    A rerun replaces all tables at once, as the next `Edition` of the folder. Jobs that are running
+    keep the load with which they began, and a load that fails leaves the last one in force.
     """
     _refuse_to_overwrite(spark, data_dir, output_dir)
-    return ingest(spark, _read_as_delivered(spark, data_dir, SCHEMAS), output_dir, buckets)
+    return ingest(spark, _read_as_delivered(spark, data_dir), output_dir, buckets)
 
 
 @job
@@ -90,30 +101,29 @@ def ingest(
         if name in BUCKET_KEYS:
             key = BUCKET_KEYS[name]
             spread_keys = [] if key == "id" else heavy_keys(checked[name], key)
-            Bucketing(key, buckets, folders, spread_keys).write(rows, table_path(output_dir, name))
+            Bucketing(key, buckets, folders, spread_keys).write(rows, table_path(copy, name))
         else:
             gathered = rows.hint("rebalance", *folders) if folders else rows
-            store(gathered, output_dir, table_file(name), partition_by=list(folders))
+            store(gathered, copy, table_file(name), partition_by=list(folders))
 
-    with cleaning_up():
-        filed = with_folders(checked)
+    with cleaning_up(), drafting(spark, output_dir) as draft:
+        filed, copy = with_folders(checked), draft.new_folder(COPY)
         concurrently(spark, write, filed)
-    stored = Tables(spark, output_dir)
+    stored = Tables(spark, copy)
     return union_all(concurrently(spark, lambda name: _account_for(stored[name], name), SCHEMAS))
 
 
 def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """The copy has the same file names as the delivery, and would wipe it before reading it."""
+    """A copy in the folder of the delivery would hide all that is delivered there later."""
     if output_dir and Location(spark, output_dir).uri() == Location(spark, data_dir).uri():
         raise ParameterError("output_dir must not be the folder of the delivered tables")
 
 
-def _read_as_delivered(
-    spark: SparkSession, data_dir: str, names: Collection[str]
-) -> dict[str, DataFrame]:
+def _read_as_delivered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables with the schemas that their files have, which need not be the declared ones."""
-    paths = [table_path(data_dir, name) for name in names]
-    return dict(zip(names, concurrently(spark, lambda path: spark.read.parquet(path), paths)))
+    paths = table_paths(spark, data_dir)
+    tables = concurrently(spark, lambda name: spark.read.parquet(paths[name]), paths)
+    return dict(zip(paths, tables))
 
 
 def _account_for(rows: DataFrame, name: str) -> DataFrame:

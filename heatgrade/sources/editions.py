@@ -28,12 +28,15 @@ _FILES = re.compile(r"edition-(\d+)-\w+")
 
 
 class _Part(NamedTuple):
-    """What one draft wrote of a result. If it is split by plant, only those `plants` count."""
+    """What one draft wrote of a result. If it is split by plant, only those `plants` count.
+
+    A result without a `schema` is a folder of several tables.
+    """
 
     result: str
     files: str
     file_format: FileFormat
-    schema: dict
+    schema: dict | None
     plants: list[str] | None
 
 
@@ -56,7 +59,7 @@ class Edition:
 
     def read(self, result: str, plants: Collection[str] | None = None) -> DataFrame:
         """A result's rows; of one that is split by plant, only those of `plants` if given."""
-        parts = [part for part in self._parts if part.result == result]
+        parts = [part for part in self._parts if part.result == result and part.schema]
         if not parts:
             raise KeyError(f"{self._folder} has no result {result!r}")
         if plants is not None:
@@ -64,6 +67,13 @@ class Edition:
         needed = [part for part in parts if part.plants != []]
         return union_all(map(self._load, needed or parts[-1:]))
 
+    def folder(self, result: str) -> str:
+        """Where a result lies that was written into a `Draft.new_folder`."""
+        for part in self._parts:
+            if part.result == result and not part.schema:
+                return self._path(part)
+        raise KeyError(f"{self._folder} has no folder {result!r}")
+
     def superseded(self) -> list[str]:
         """The folders that neither this edition nor the one before needs. None is ever removed."""
         before = Edition(self._spark, self._folder, max(self.number - 1, 0))
@@ -71,9 +81,12 @@ class Edition:
         written = (name for name, number in self._listed(_FILES).items() if number <= self.number)
         return [f"{self._folder}/{name}" for name in written if name not in needed]
 
+    def _path(self, part: _Part) -> str:
+        return f"{self._folder}/{part.files}/{part.result}"
+
     def _load(self, part: _Part) -> DataFrame:
-        path = f"{self._folder}/{part.files}/{part.result}"
-        rows = load(self._spark, path, StructType.fromJson(part.schema), part.file_format)
+        schema = StructType.fromJson(part.schema)
+        rows = load(self._spark, self._path(part), schema, part.file_format)
         if part.plants is None:
             return rows
         return rows.where(F.col(PLANT_FOLDER).isin(*map(path_key, part.plants))).drop(PLANT_FOLDER)
@@ -123,6 +136,13 @@ class Draft(Edition):
         self.withdraw(result)
         return self.add(result, rows)
 
+    def new_folder(self, result: str) -> str:
+        """An unused folder for any number of tables, which take the place of that result."""
+        self.withdraw(result)
+        with self._lock:
+            self._parts = [*self._parts, _Part(result, self._files, "parquet", None, None)]
+        return self.folder(result)
+
     def withdraw(self, *results: str, plants: Collection[str] | None = None) -> None:
         """Leave these results out of the edition, or only what they hold of `plants`."""
         with self._lock:

@@ -12,6 +12,7 @@ from heatgrade.operators.heavy_keys import is_among
 from heatgrade.operators.joins import union_all
 from heatgrade.period import Period
 from heatgrade.sources.buckets import BUCKETED, PLACEMENT, SPREAD, Bucketing
+from heatgrade.sources.editions import Edition
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import (
     EVENT_MONTH,
@@ -25,6 +26,12 @@ from heatgrade.sources.sinks import path_key
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 
+# The result that holds the tables in each edition of an ingested copy.
+COPY = "tables"
+
+# The partition column that tells the tables of a plant's extract apart.
+EXTRACTED_TABLE = "table"
+
 _FOLDER_COLUMNS = (PLACEMENT, FILED_PLANT, INSPECTION_MONTH, EVENT_MONTH)
 
 
@@ -38,9 +45,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{table_file(name)}"
 
 
+def extracted_path(extract: str, name: str) -> str:
+    """Where a table lies in a plant's extract."""
+    return f"{extract}/{EXTRACTED_TABLE}={name}"
+
+
+def table_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Where each source table lies in a delivery, an extract or the latest ingested copy."""
+    edition = Edition(spark, data_dir)
+    if COPY in edition.results:
+        return {name: table_path(edition.folder(COPY), name) for name in SCHEMAS}
+    is_extract = Location(spark, extracted_path(data_dir, "plant")).exists()
+    path = extracted_path if is_extract else table_path
+    return {name: path(data_dir, name) for name in SCHEMAS}
+
+
 class Tables:
     """The source tables in one folder, read with their declared schemas.
 
+    Of an ingested copy they all come from the same load, whatever is loaded meanwhile.
+
     Soft-deleted rows are included, because each job has its own rule about them. The methods that
     leave out folders only save reading: the caller still filters by its own rule, and a table that
     is not split in that way comes back whole.
@@ -48,7 +72,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = data_dir
+        self.paths = table_paths(spark, data_dir)
         self._opened: dict[str, dict[str | None, DataFrame]] = {}
         self._bucketing_at = cache(partial(Bucketing.of, spark))
         self._plant_folders: list[str] | None = None
@@ -113,9 +137,7 @@ class Tables:
 
     def is_small(self, name: str) -> bool:
         """Tell whether a table's files are small enough for a broadcast."""
-        return Location(self.spark, table_path(self.data_dir, name)).holds_at_most(
-            BROADCAST_LIMIT_BYTES
-        )
+        return Location(self.spark, self.paths[name]).holds_at_most(BROADCAST_LIMIT_BYTES)
 
     def lookup(self, name: str) -> DataFrame:
         """A catalogue table for the right side of a join, broadcast if it `is_small`."""
@@ -142,12 +164,12 @@ class Tables:
         return rows
 
     def _bucketing(self, name: str) -> Bucketing | None:
-        return self._bucketing_at(table_path(self.data_dir, name))
+        return self._bucketing_at(self.paths[name])
 
     def _open(self, name: str) -> dict[str | None, DataFrame]:
         """List a table's files once, so that all results of a job see the same rows."""
         if name not in self._opened:
-            path, bucketing = table_path(self.data_dir, name), self._bucketing(name)
+            path, bucketing = self.paths[name], self._bucketing(name)
             if bucketing:
                 parts = bucketing.open(self.spark, path, SCHEMAS[name])
             else:

@@ -17,7 +17,7 @@ from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import empty_table, store
-from heatgrade.sources.tables import table_path
+from heatgrade.sources.tables import table_path, table_paths
 
 # Most jobs accept rows however late they come, so their state must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -40,7 +40,7 @@ def read_uploads(
     reader = spark.readStream.schema(SCHEMAS[table]).options(**_EVERY_FILE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(inbox_dir, table)
+    path = table_paths(spark, inbox_dir)[table]
     if Location(spark, path).is_file():
         # Spark streams a folder or a pattern, so a table that is one file is named by a pattern.
         path = table_path(inbox_dir, f"{{{table}}}")
@@ -50,7 +50,7 @@ def read_uploads(
 def read_inbox(spark: SparkSession, inbox_dir: str, table: str) -> DataFrame:
     """All files of a table that `read_uploads` has taken or will take, as an ordinary table."""
     reader = spark.read.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(inbox_dir, table))
+    return reader.parquet(table_paths(spark, inbox_dir)[table])
 
 
 class StreamOutput:

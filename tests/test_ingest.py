@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,10 +19,12 @@ from heatgrade.crosscheck import statements
 from heatgrade.plans.reports.act import act_late_corrections
 from heatgrade.plans.upkeep.ingest import database_ingest, source_ingest
 from heatgrade.plans.upkeep.monthly_run import monthly_protocol_run
+from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.relational import uuid_ranges
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.tables import table_path
 from heatgrade.sources.validation import SourceError
+from heatgrade.streaming.runner import read_inbox
 from tests.support.compare import assert_same_rows, by_key, query, tuples
 from tests.support.tables import frame
 
@@ -69,11 +72,30 @@ def test_a_resumed_run_opens_no_file_of_a_finished_month(spark, source, out, tmp
     )
     months = {"inspection": "event_month", "inspection_step": "inspection_month"}
     for table, month in months.items():
-        (file,) = copy.glob(f"{table}.parquet/**/{month}=2026-03-01/**/*.parquet")
+        (file,) = copy.rglob(f"{table}.parquet/**/{month}=2026-03-01/**/*.parquet")
         file.write_text("spoiled on purpose, so that reading it would fail")
     assert monthly_protocol_run(spark, str(copy), output_dir=out).count() == 2
 
 
+def test_a_reader_sees_one_whole_load_whatever_becomes_of_the_next(spark, source, out):
+    def visits(tables):
+        steps = tables["inspection_step"]
+        return tuples(tables["inspection"], "id"), tuples(steps, "inspection_id")
+
+    source_ingest(spark, source(), output_dir=out)
+    running, files = Tables(spark, out), set(Path(out).rglob("*"))
+    later = source(inspection=[{"id": "i2"}], inspection_step=[{"inspection_id": "i2"}])
+    with mock.patch.object(Bucketing, "write", side_effect=OSError), pytest.raises(OSError):
+        source_ingest(spark, later, output_dir=out)
+    assert set(Path(out).rglob("*")) == files
+
+    source_ingest(spark, later, output_dir=out)
+    assert visits(running) == ([("i1",)], [("i1",)])
+    assert visits(Tables(spark, out)) == ([("i2",)], [("i2",)])
+    assert Tables(spark, out).is_bucketed
+    assert tuples(read_inbox(spark, out, "inspection"), "id") == [("i2",)]
+
+
 def test_an_export_loads_wholly_and_repeatably_and_makes_no_work_late(spark, sample_dir, tmp_path):
     def exported(bundle, relation):
         rows = pq.read_table(table_path(sample_dir, f"dump_{bundle}"))[f"db_{relation}"]

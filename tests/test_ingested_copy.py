@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from heatgrade import ParameterError, Tables, campaign
+from heatgrade import Edition, ParameterError, Tables, campaign
 from heatgrade.operators import ordering
 from heatgrade.operators.readings import findings, inspected_steps
 from heatgrade.operators.work import completed_with_readings
@@ -18,6 +18,7 @@ from heatgrade.plans.reports.custom_sql import Parameter, SqlReport, custom_sql_
 from heatgrade.plans.upkeep.ingest import source_ingest
 from heatgrade.session import concurrently, overridden
 from heatgrade.sources.sinks import path_key
+from heatgrade.sources.tables import COPY
 from tests.support.compare import assert_same_rows, by_key, physical_plan, tuples
 from tests.support.stages import recorded_stages
 from tests.support.tables import write_tables
@@ -82,7 +83,7 @@ def copy(spread_spark, delivered, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "HARMLESS_GROUP_ROWS", 0)
         source_ingest(spread_spark, delivered, buckets=3, output_dir=folder)
-    return folder
+    return Edition(spread_spark, folder).folder(COPY)
 
 
 def test_steps_meet_their_inspections_without_a_shuffle(spread_spark, delivered, copy):

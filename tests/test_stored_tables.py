@@ -14,12 +14,11 @@ from heatgrade.plans.quality.readings import reading_quarantine, resubmitted_ste
 from heatgrade.plans.reports.register import finding_register
 from heatgrade.plans.upkeep import corrections
 from heatgrade.plans.upkeep.defect_tables import defect_grade_periods
-from heatgrade.plans.upkeep.handover import plant_data_handover
+from heatgrade.plans.upkeep.handover import extract_folder, plant_data_handover
 from heatgrade.plans.upkeep.monthly_run import monthly_protocol_run
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.sinks import path_key
-from heatgrade.sources.tables import table_path
+from heatgrade.sources.tables import table_paths
 from heatgrade.sources.validation import conform
 from tests.support.compare import assert_same_rows, by_key, tuples
 
@@ -113,20 +112,24 @@ def test_latest_findings_take_in_tied_and_backdated_arrivals(spark, source, out)
     assert_same_rows(resumed, latest_finding_upsert(spark, data))
 
 
-def test_an_extract_gives_its_plants_findings_and_is_replaced_by_a_rerun(
+def test_an_extract_gives_its_plants_findings_and_is_replaced_only_by_a_finished_rerun(
     spark, awkward_dir, source, out
 ):
-    plant_data_handover(spark, source(plant=[{"id": "given up"}]), output_dir=out)
+    given_up = source(plant=[{"id": "given up"}])
+    plant_data_handover(spark, given_up, output_dir=out)
     counts = plant_data_handover(spark, awkward_dir, output_dir=out)
     steps = by_key(counts.where("table_name = 'inspection_step'"), "plant_id", "row_count")
-    extracts = {plant: Path(out, "extracts", f"plant={path_key(plant)}") for plant in steps}
-    assert set(Path(out, "extracts").glob("plant=*")) == set(extracts.values())
+    with mock.patch.object(Location, "copy_to", side_effect=OSError), pytest.raises(OSError):
+        plant_data_handover(spark, given_up, output_dir=out)
+    extracts = {plant: Path(extract_folder(spark, out, plant)) for plant in steps}
+    (root,) = {extract.parent for extract in extracts.values()}
+    assert set(root.glob("plant=*")) == set(extracts.values())
 
     everywhere = finding_register(spark, awkward_dir)
     for plant in (min(steps, key=steps.get), max(steps, key=steps.get)):
         extract = str(extracts[plant])
         for name, schema in SCHEMAS.items():
-            conform(spark.read.parquet(table_path(extract, name)), name, schema)
+            conform(spark.read.parquet(table_paths(spark, extract)[name]), name, schema)
         assert_same_rows(
             finding_register(spark, extract), everywhere.where(everywhere.plant_id == plant)
         )

@@ -23,7 +23,7 @@ from heatgrade.operators.quantiles import exact_quantiles
 from heatgrade.operators.readings import live_inspections, live_steps
 from heatgrade.operators.work import at_live_points
 from heatgrade.parameters import job
-from heatgrade.sources.sinks import store
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.tables import Tables
 
 # 2^14 buckets make a sketch of about 8 KB with a standard error below 1%.
@@ -97,7 +97,7 @@ def sticker_service_life(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_units_covered(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Estimate the number of different units read per plant and month, and over `ALL` months.
 
-    Writes one HyperLogLog sketch per plant and month to `unit_sketches`, and answers from those.
+    Publishes a HyperLogLog sketch per plant and month as `unit_sketches`, and answers from those.
     """
     tables = Tables(spark, data_dir)
     dated = live_inspections(tables["inspection"]).where(filled("inspected_at"))
@@ -112,7 +112,8 @@ def approx_units_covered(spark: SparkSession, data_dir: str, *, output_dir: str)
             F.hll_sketch_agg(F.xxhash64(*UNIT), SKETCH_BITS).alias("sketch"),
         )
     )
-    return units_from_sketches(store(sketches, output_dir, "unit_sketches"))
+    with drafting(spark, output_dir) as draft:
+        return units_from_sketches(draft.replace("unit_sketches", sketches))
 
 
 def units_from_sketches(sketches: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
 from heatgrade.plans.models.features import on_grid, ramps, with_heat_shares
 from heatgrade.plans.models.metrics import area_under_roc, report_metrics
-from heatgrade.sources.sinks import store
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.tables import Tables
 
 LABEL = "is_attention_required"
@@ -30,15 +30,16 @@ def attention_flag_model(
     """Suggest the attention mark for readings from `cutoff` on, and for earlier ones without it.
 
     The model learns from the other readings and sees only temperatures, currents, stickers and
-    limits. Writes `model`, `scores` and `metrics`, and returns the scores.
+    limits. Publishes `model`, `scores` and `metrics` together, and returns the scores.
     """
     steps = with_heat_shares(graded_steps(Tables(spark, data_dir)).where(filled("started_at")))
     is_example = (F.col("started_at") < midnight(cutoff)) & filled(LABEL)
-    classifier = Classifier(_features(), output_dir)
-    classifier.train(steps.where(is_example), LABEL)
-    scores = classifier.score(steps.where(~is_example), "score").select("step_id", LABEL, "score")
-    scores = store(scores, output_dir, "scores")
-    report_metrics(area_under_roc(scores, LABEL, "score"), output_dir)
+    with drafting(spark, output_dir) as draft:
+        classifier = Classifier(_features(), draft.new_folder("model"))
+        classifier.train(steps.where(is_example), LABEL)
+        scored = classifier.score(steps.where(~is_example), "score")
+        scores = draft.replace("scores", scored.select("step_id", LABEL, "score"))
+        report_metrics(area_under_roc(scores, LABEL, "score"), draft)
     return scores
 
 

@@ -16,13 +16,13 @@ MAX_ITERATIONS = 20
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
-    """A model kept in `<output_dir>/model`. Features are numbers or flags, and null counts as 0."""
+    """A model kept in its own `folder`. Features are numbers or flags, and null counts as 0."""
 
     features: Mapping[str, Column]
-    output_dir: str
+    folder: str
 
     def train(self, examples: DataFrame, label: str) -> None:
-        """Fit the boolean column `label` and save the model.
+        """Fit the boolean column `label` and save the model; its folder must not exist yet.
 
         Equal examples become one weighted row. With features on a coarse grid the optimiser then
         iterates over a table that stops growing with the data. One blank example of each class
@@ -39,21 +39,17 @@ class Classifier:
         regression = LogisticRegression(
             weightCol="weight", regParam=REGULARISATION, maxIter=MAX_ITERATIONS
         )
-        regression.fit(assembler.transform(weighted)).write().overwrite().save(self._path)
+        regression.fit(assembler.transform(weighted)).save(self.folder)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: the chance of a true label according to the saved model.
 
         The model is applied as plain arithmetic, so that no vector is built per row.
         """
-        model = LogisticRegressionModel.load(self._path)
+        model = LogisticRegressionModel.load(self.folder)
         terms = (value * float(weight) for value, weight in zip(self._values(), model.coefficients))
         return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
-    @property
-    def _path(self) -> str:
-        return f"{self.output_dir}/model"
-
     def _values(self) -> list[Column]:
         return [
             F.coalesce(value.cast("double"), F.lit(0.0)).alias(name)

@@ -14,8 +14,8 @@ from heatgrade.parameters import job
 from heatgrade.plans.models.classifier import Classifier
 from heatgrade.plans.models.features import SOUND_SHARE, on_grid, ramps, with_heat_shares
 from heatgrade.plans.models.metrics import area_under_roc, report_metrics
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
 ORDER = ("started_at", "step_id")
@@ -35,8 +35,8 @@ def next_visit_defect_risk(
     """For each unit last seen sound before `cutoff`, the risk of a defect at its next reading.
 
     Both training and features use only readings before `cutoff`. Later ones supply `outcome`,
-    which is null for a unit that was not read again. Writes `model`, `scores` and `metrics`, and
-    returns the scores.
+    which is null for a unit that was not read again. Publishes `model`, `scores` and `metrics`
+    together, and returns the scores.
     """
     tables = Tables(spark, data_dir)
     readings = materialize(_unit_readings(tables))
@@ -45,9 +45,6 @@ def next_visit_defect_risk(
 
     # Each past reading is an example: the unit's record just before it, and what it then showed.
     examples = with_preceding(past, UNIT, ORDER, **record).where("NOT last.has_defect")
-    classifier = Classifier(_features(), output_dir)
-    classifier.train(examples.withColumn("wait", _days_since_last("started_at")), "has_defect")
-
     at_cutoff = (
         past.groupBy(*UNIT)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in record.items()))
@@ -59,13 +56,16 @@ def next_visit_defect_risk(
         .groupBy(*UNIT)
         .agg(F.min_by("has_defect", F.struct(*ORDER)).alias("outcome"))
     )
-    scores = (
-        classifier.score(at_cutoff, "risk")
-        .join(outcomes, list(UNIT), "left")
-        .selectExpr(*UNIT, "last.step_id AS last_step_id", "outcome", "risk")
-    )
-    scores = store(scores, output_dir, "scores")
-    report_metrics(area_under_roc(scores, "outcome", "risk"), output_dir)
+    with drafting(spark, output_dir) as draft:
+        classifier = Classifier(_features(), draft.new_folder("model"))
+        classifier.train(examples.withColumn("wait", _days_since_last("started_at")), "has_defect")
+        risks = (
+            classifier.score(at_cutoff, "risk")
+            .join(outcomes, list(UNIT), "left")
+            .selectExpr(*UNIT, "last.step_id AS last_step_id", "outcome", "risk")
+        )
+        scores = draft.replace("scores", risks)
+        report_metrics(area_under_roc(scores, "outcome", "risk"), draft)
     return scores
 
 

@@ -16,8 +16,8 @@ from heatgrade.operators.quantiles import exact_quantiles
 from heatgrade.operators.readings import live_steps, with_limits
 from heatgrade.parameters import job
 from heatgrade.plans.models.metrics import report_metrics
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
 # A type's own median is blended with the fleet's, which counts as this many readings.
@@ -34,7 +34,7 @@ def expected_temperature_model(
 ) -> DataFrame:
     """Learn from the sound readings before `cutoff`, and show how far the later ones deviate.
 
-    Writes the `model`, scores with the written copy, and writes `metrics`: its mean absolute
+    Scores with the stored `model`, and publishes it together with `metrics`: its mean absolute
     error on the later sound readings, beside that of assuming the median rise for all.
     """
     tables = Tables(spark, data_dir)
@@ -43,14 +43,15 @@ def expected_temperature_model(
     )
     is_earlier = F.col("started_at") < midnight(cutoff)
     training = usable.where(is_earlier & F.isnull("defect_id"))
-    model = store(fit_rises(training, tables["defect_type"]), output_dir, "model")
-    scored = with_expected_temperature(usable.where(~is_earlier), model)
-    errors = scored.where("defect_id IS NULL").agg(
-        F.count("*").alias("readings"),
-        F.avg(F.abs("residual")).alias("model_error"),
-        F.avg(F.abs(load.rise() - F.col("median_rise"))).alias("baseline_error"),
-    )
-    report_metrics(errors, output_dir)
+    with drafting(spark, output_dir) as draft:
+        model = draft.replace("model", fit_rises(training, tables["defect_type"]))
+        scored = with_expected_temperature(usable.where(~is_earlier), model)
+        errors = scored.where("defect_id IS NULL").agg(
+            F.count("*").alias("readings"),
+            F.avg(F.abs("residual")).alias("model_error"),
+            F.avg(F.abs(load.rise() - F.col("median_rise"))).alias("baseline_error"),
+        )
+        report_metrics(errors, draft)
     return scored.selectExpr(
         "step_id", "defect_id IS NOT NULL AS has_defect", "t_observed", "expected_t", "residual"
     )

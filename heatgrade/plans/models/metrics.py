@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatgrade.operators.ordering import total, with_preceding
-from heatgrade.sources.sinks import store
+from heatgrade.sources.editions import Draft
 
 _log = logging.getLogger(__name__)
 
@@ -28,8 +28,8 @@ def area_under_roc(scored: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def report_metrics(metrics: DataFrame, output_dir: str) -> None:
+def report_metrics(metrics: DataFrame, draft: Draft) -> None:
     """Store a one-row table as `metrics` beside the model, and log it."""
-    stored = store(metrics, output_dir, "metrics")
+    stored = draft.replace("metrics", metrics)
     if _log.isEnabledFor(logging.INFO):
-        _log.info("metrics of the model in %s: %s", output_dir, stored.first().asDict())
+        _log.info("metrics of the model of edition %d: %s", draft.number, stored.first().asDict())

@@ -11,8 +11,8 @@ from heatgrade.operators.quantiles import exact_medians
 from heatgrade.operators.readings import inspected_steps
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
 MIN_READINGS = 5
@@ -29,13 +29,14 @@ def equipment_thermal_clusters(
 ) -> DataFrame:
     """Sort equipment into profiles of rise, load and defect share, to set inspection intervals.
 
-    Writes each cluster's centre, in the traits' own units, and its size to `centres`.
+    Publishes each cluster's centre, in the traits' own units, and its size as `centres`.
     """
     assigned = _assign_clusters(materialize(_profiles(Tables(spark, data_dir))), clusters)
     centres = assigned.groupBy("cluster").agg(
         *(F.avg(trait).alias(trait) for trait in TRAITS), F.count("*").alias("size")
     )
-    store(centres, output_dir, "centres")
+    with drafting(spark, output_dir) as draft:
+        draft.replace("centres", centres)
     return assigned
 
 

@@ -12,9 +12,10 @@ from heatgrade.operators.ordering import highest_as_of
 from heatgrade.operators.readings import graded_steps, live_inspections, with_limits
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
+from heatgrade.sources.corrected import correcting, replace_table
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import store
-from heatgrade.sources.tables import Tables, table_file
+from heatgrade.sources.tables import Tables
 
 # No contact or switch room is colder or hotter than this, in °C.
 LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE = -60, 400
@@ -24,8 +25,8 @@ LOWEST_PLAUSIBLE, HIGHEST_PLAUSIBLE = -60, 400
 def reading_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Set aside the live readings that cannot be graded soundly, with all their reasons.
 
-    Writes those steps whole to `quarantine` and all other live steps to `clean`, and returns the
-    ids and reasons of the former.
+    Publishes those steps whole as `quarantine` together with all other live steps as `clean`, and
+    returns the ids and reasons of the former.
     """
     tables = Tables(spark, data_dir)
     steps = tables["inspection_step"].where(is_live())
@@ -37,7 +38,8 @@ def reading_quarantine(spark: SparkSession, data_dir: str, *, output_dir: str) -
         "quarantine": checked.where(is_faulty).select(*steps.columns, reasons.alias("reasons")),
         "clean": checked.where(~is_faulty).select(*steps.columns),
     }
-    quarantine, _ = concurrently(spark, lambda name: store(parts[name], output_dir, name), parts)
+    with drafting(spark, output_dir) as draft:
+        quarantine, _ = concurrently(spark, lambda name: draft.replace(name, parts[name]), parts)
     return quarantine.selectExpr("id AS step_id", "inspection_id", "reasons")
 
 
@@ -69,32 +71,14 @@ def resubmitted_steps(spark: SparkSession, data_dir: str, *, output_dir: str) ->
     """Find the readings that a device sent again under a new id, and remove them.
 
     Copies are live steps of one inspection that differ only in `id` and `synced_at`, and the
-    first to arrive is kept. Writes the list of the others to `resubmitted` and the step table
-    without them to `inspection_step`, and returns the list.
+    first to arrive is kept. Publishes the list of the others as `resubmitted` together with the
+    corrected `inspection_step`, which lacks them, and returns the list.
     """
-    steps = Tables(spark, data_dir)["inspection_step"]
-    content = [name for name in steps.columns if name not in ("id", "synced_at")]
-    candidates = steps.where(is_live() & filled("inspection_id")).select(
-        F.col("id").alias("step_id"),
-        "synced_at",
-        F.struct(*content).alias("content"),
-        F.xxhash64(*content).alias("hash"),
-    )
-    # Equal hashes only narrow the search; the few steps that share one are compared in full.
-    shared_hashes = candidates.groupBy("hash").count().where("count > 1").drop("count")
-    suspects = materialize(candidates.join(materialize(shared_hashes), "hash", "left_semi"))
-    originals = suspects.groupBy("content").agg(
-        F.min(F.struct("synced_at", "step_id"))["step_id"].alias("kept_step_id"),
-        F.count("*").alias("copies"),
-    )
-    surplus = (
-        attach(suspects, originals, ["content"])
-        .where("step_id != kept_step_id")
-        .select("step_id", "kept_step_id", "content.inspection_id", "copies")
-    )
-    surplus = store(surplus, output_dir, "resubmitted")
-    remaining = steps.join(surplus.selectExpr("step_id AS id"), "id", "left_anti")
-    store(remaining, output_dir, table_file("inspection_step"))
+    with correcting(spark, data_dir, output_dir) as (tables, draft):
+        steps = tables["inspection_step"]
+        surplus = draft.replace("resubmitted", _later_copies(steps))
+        remaining = steps.join(surplus.selectExpr("step_id AS id"), "id", "left_anti")
+        replace_table(draft, "inspection_step", remaining)
     return surplus
 
 
@@ -157,3 +141,25 @@ def _faults() -> dict[str, Column]:
         "NO_READING": F.col("is_test_ready") & F.isnull("t_observed"),
         "NO_TIME": F.isnull("started_at"),
     }
+
+
+def _later_copies(steps: DataFrame) -> DataFrame:
+    content = [name for name in steps.columns if name not in ("id", "synced_at")]
+    candidates = steps.where(is_live() & filled("inspection_id")).select(
+        F.col("id").alias("step_id"),
+        "synced_at",
+        F.struct(*content).alias("content"),
+        F.xxhash64(*content).alias("hash"),
+    )
+    # Equal hashes only narrow the search; the few steps that share one are compared in full.
+    shared_hashes = candidates.groupBy("hash").count().where("count > 1").drop("count")
+    suspects = materialize(candidates.join(materialize(shared_hashes), "hash", "left_semi"))
+    originals = suspects.groupBy("content").agg(
+        F.min(F.struct("synced_at", "step_id"))["step_id"].alias("kept_step_id"),
+        F.count("*").alias("copies"),
+    )
+    return (
+        attach(suspects, originals, ["content"])
+        .where("step_id != kept_step_id")
+        .select("step_id", "kept_step_id", "content.inspection_id", "copies")
+    )

@@ -1,6 +1,6 @@
-"""Corrections to the defect register and the equipment tree. They never touch the source.
+"""Corrections to the defect register and the equipment tree. They never touch the source's files.
 
-A corrected table is stored under its name in a folder of source tables, so it can take that place.
+`Tables` reads a corrected table from the output folder, which may be the ingested copy itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,11 @@ from heatgrade.operators.defects import UNIT, duplicated_defects, with_open_defe
 from heatgrade.operators.equipment import all_equipment, facilities, with_ancestors
 from heatgrade.operators.readings import inspected_steps, latest_per_defect
 from heatgrade.parameters import job
+from heatgrade.sources.corrected import correcting, replace_table
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import store
-from heatgrade.sources.tables import Tables, table_file
+from heatgrade.sources.tables import Tables
 
 
 @job
@@ -42,29 +42,21 @@ def defect_register_merge(spark: SparkSession, data_dir: str, *, output_dir: str
 def duplicate_defect_merge(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Keep the first open defect of each unit, retire the others and move their readings to it.
 
-    Writes `retired_defects`, which maps retired to surviving ids, and the corrected
-    `equipment_defect` and `inspection_step`. All three follow from the source alone, so a restart
-    ends in the same state. Returns every duplicate with its number of steps before and after.
+    Publishes `retired_defects`, which maps the ids that this run retired to the surviving ones,
+    and the corrected `equipment_defect` and `inspection_step`. All three appear together, so a
+    restart ends in the same state. Returns every duplicate with its steps before and after.
     """
-    tables = Tables(spark, data_dir)
-    defects, steps = tables["equipment_defect"], tables["inspection_step"]
-    members = materialize(
-        duplicated_defects(defects)
-        .selectExpr("defect_id", "first_defect_id AS survivor_id")
-        .withColumn("is_deleted", F.col("defect_id") != F.col("survivor_id"))
-    )
-    retired = store(members.where("is_deleted").drop("is_deleted"), output_dir, "retired_defects")
-    register = _mark_deleted(defects, retired.select("defect_id"))
-    store(register, output_dir, table_file("equipment_defect"))
-    # Most steps have no defect. They skip the join, where they would all share one key.
-    repointed = (
-        steps.where(filled("defect_id"))
-        .join(retired, "defect_id", "left")
-        .withColumn("defect_id", F.coalesce("survivor_id", "defect_id"))
-        .drop("survivor_id")
-    )
-    all_steps = steps.where("defect_id IS NULL").unionByName(repointed)
-    corrected = store(all_steps, output_dir, table_file("inspection_step"))
+    with correcting(spark, data_dir, output_dir) as (tables, draft):
+        defects, steps = tables["equipment_defect"], tables["inspection_step"]
+        members = materialize(
+            duplicated_defects(defects)
+            .selectExpr("defect_id", "first_defect_id AS survivor_id")
+            .withColumn("is_deleted", F.col("defect_id") != F.col("survivor_id"))
+        )
+        retired = draft.replace("retired_defects", members.where("is_deleted").drop("is_deleted"))
+        register = _mark_deleted(defects, retired.select("defect_id"))
+        replace_table(draft, "equipment_defect", register)
+        corrected = replace_table(draft, "inspection_step", _repointed(steps, retired))
     return (
         members.join(_steps_per_defect(steps, "steps_before"), "defect_id", "left")
         .join(_steps_per_defect(corrected, "steps_after"), "defect_id", "left")
@@ -76,9 +68,16 @@ def duplicate_defect_merge(spark: SparkSession, data_dir: str, *, output_dir: st
 def deletion_cascade(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
     """Find the equipment that is still live under a deleted `PLANT`, `FACILITY` or `FOLDER`.
 
-    Returns it with the highest such cause, and writes `equipment` with it marked deleted.
+    Returns it with the highest such cause, and publishes `equipment` with it marked deleted.
     """
-    tables = Tables(spark, data_dir)
+    with correcting(spark, data_dir, output_dir) as (tables, draft):
+        affected = materialize(_live_under_deleted(tables))
+        corrected = _mark_deleted(tables["equipment"], affected.select("equipment_id"))
+        replace_table(draft, "equipment", corrected)
+    return with_open_defects(affected, tables["equipment_defect"])
+
+
+def _live_under_deleted(tables: Tables) -> DataFrame:
     equipment, plants = all_equipment(tables), tables.lookup("plant")
     live = equipment.where(is_live())
     deleted_folders = equipment.where(F.col("is_deleted") & is_folder()).selectExpr(
@@ -94,12 +93,18 @@ def deletion_cascade(spark: SparkSession, data_dir: str, *, output_dir: str) ->
     }
     for cause, keys in causes.items():
         live = live.join(keys.withColumn(cause, F.lit(cause)), keys.columns, "left")
-    affected = materialize(
-        live.select("equipment_id", F.coalesce(*causes).alias("cause")).where(filled("cause"))
+    return live.select("equipment_id", F.coalesce(*causes).alias("cause")).where(filled("cause"))
+
+
+def _repointed(steps: DataFrame, retired: DataFrame) -> DataFrame:
+    # Most steps have no defect. They skip the join, where they would all share one key.
+    moved = (
+        steps.where(filled("defect_id"))
+        .join(retired, "defect_id", "left")
+        .withColumn("defect_id", F.coalesce("survivor_id", "defect_id"))
+        .drop("survivor_id")
     )
-    corrected = _mark_deleted(tables["equipment"], affected.select("equipment_id"))
-    store(corrected, output_dir, table_file("equipment"))
-    return with_open_defects(affected, tables["equipment_defect"])
+    return steps.where("defect_id IS NULL").unionByName(moved)
 
 
 def _register_changes(register: DataFrame, evidence: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from heatgrade.operators.joins import union_all
 from heatgrade.operators.ordering import lowest, with_preceding
 from heatgrade.operators.readings import arrival, graded_findings
 from heatgrade.parameters import ParameterError, job
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.scratch import cleaning_up, materialize
-from heatgrade.sources.sinks import store
 from heatgrade.sources.tables import Tables
 
 LATEST_FINDING_SCHEMA = """
@@ -125,4 +125,5 @@ def defect_grade_periods(spark: SparkSession, data_dir: str, *, output_dir: str)
         .select("defect_id", "valid_from", "valid_to", "grade", "observations")
         .withColumn("is_current", F.isnull("valid_to"))
     )
-    return store(periods, output_dir, "grade_periods")
+    with drafting(spark, output_dir) as draft:
+        return draft.replace("grade_periods", periods)

@@ -10,6 +10,7 @@ from heatgrade.operators.joins import union_all
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently, shuffle_partitions
 from heatgrade.sources.buckets import Bucketing
+from heatgrade.sources.corrected import refuse_delivery_folder
 from heatgrade.sources.editions import drafting
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.filing import folder_columns, with_folders
@@ -19,6 +20,7 @@ from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import empty_table, store
 from heatgrade.sources.tables import (
     COPY,
+    CORRECTED,
     Tables,
     read_act_wording,
     table_file,
@@ -46,7 +48,7 @@ def source_ingest(
     A rerun replaces all tables at once, as the next `Edition` of the folder. Jobs that are running
     keep the load with which they began, and a load that fails leaves the last one in force.
     """
-    _refuse_to_overwrite(spark, data_dir, output_dir)
+    refuse_delivery_folder(spark, data_dir, output_dir)
     return ingest(spark, _read_as_delivered(spark, data_dir), output_dir, buckets)
 
 
@@ -69,7 +71,7 @@ def database_ingest(
     """
     wording = empty_table(spark, SCHEMAS["plant_reference"])
     if not is_database(data_dir):
-        _refuse_to_overwrite(spark, data_dir, output_dir)
+        refuse_delivery_folder(spark, data_dir, output_dir)
         if Location(spark, table_path(data_dir, "plant_reference")).exists():
             wording = Tables(spark, data_dir)["plant_reference"]
     if wording_file:
@@ -107,18 +109,13 @@ def ingest(
             store(gathered, copy, table_file(name), partition_by=list(folders))
 
     with cleaning_up(), drafting(spark, output_dir) as draft:
+        draft.withdraw(*CORRECTED.values())
         filed, copy = with_folders(checked), draft.new_folder(COPY)
         concurrently(spark, write, filed)
     stored = Tables(spark, copy)
     return union_all(concurrently(spark, lambda name: _account_for(stored[name], name), SCHEMAS))
 
 
-def _refuse_to_overwrite(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """A copy in the folder of the delivery would hide all that is delivered there later."""
-    if output_dir and Location(spark, output_dir).uri() == Location(spark, data_dir).uri():
-        raise ParameterError("output_dir must not be the folder of the delivered tables")
-
-
 def _read_as_delivered(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables with the schemas that their files have, which need not be the declared ones."""
     paths = table_paths(spark, data_dir)

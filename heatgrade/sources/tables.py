@@ -29,6 +29,9 @@ BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
 # The result that holds the tables in each edition of an ingested copy.
 COPY = "tables"
 
+# The result that holds the corrected form of each table.
+CORRECTED = {name: f"corrected_{name}" for name in SCHEMAS}
+
 # The partition column that tells the tables of a plant's extract apart.
 EXTRACTED_TABLE = "table"
 
@@ -51,13 +54,19 @@ def extracted_path(extract: str, name: str) -> str:
 
 
 def table_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """Where each source table lies in a delivery, an extract or the latest ingested copy."""
+    """Where each source table lies in a delivery, an extract or the latest ingested copy.
+
+    A table that was corrected in that folder lies where its latest correction does.
+    """
     edition = Edition(spark, data_dir)
     if COPY in edition.results:
-        return {name: table_path(edition.folder(COPY), name) for name in SCHEMAS}
-    is_extract = Location(spark, extracted_path(data_dir, "plant")).exists()
-    path = extracted_path if is_extract else table_path
-    return {name: path(data_dir, name) for name in SCHEMAS}
+        paths = {name: table_path(edition.folder(COPY), name) for name in SCHEMAS}
+    else:
+        is_extract = Location(spark, extracted_path(data_dir, "plant")).exists()
+        path = extracted_path if is_extract else table_path
+        paths = {name: path(data_dir, name) for name in SCHEMAS}
+    corrected = (name for name in SCHEMAS if CORRECTED[name] in edition.results)
+    return paths | {name: table_path(edition.folder(CORRECTED[name]), name) for name in corrected}
 
 
 class Tables:

@@ -1,13 +1,15 @@
 """Estimates and models, against exact values, brute force and held-out readings."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from heatgrade import Edition
 from heatgrade.campaign import (
     approx_units_covered,
     attention_flag_model,
@@ -17,6 +19,7 @@ from heatgrade.campaign import (
 )
 from heatgrade.crosscheck import statements
 from heatgrade.plans.analytics.readings import approx_rise_quantiles
+from heatgrade.plans.models import attention_flag
 from heatgrade.plans.models.inspector_bias import inspector_reading_bias
 from heatgrade.plans.models.regressions import heating_law_fit
 from heatgrade.plans.models.thermal_profiles import TRAITS
@@ -43,7 +46,8 @@ def area_under_roc(scored, label, score):
 
 def test_units_are_estimated_from_the_stored_sketches_alone(spark, sample_dir, out):
     result = approx_units_covered(spark, sample_dir, output_dir=out)
-    assert all(f"{out}/unit_sketches" in file for file in result.inputFiles())
+    (sketches,) = Path(out).glob("*/unit_sketches")
+    assert all(str(sketches) in file for file in result.inputFiles())
     exact = select(
         sample_dir,
         """SELECT plant_id, period, count(*) AS readings,
@@ -120,7 +124,7 @@ def test_expected_temperatures_beat_the_median_rise(spark, sample_dir, out):
     baseline = (sound[sound.started_at >= CUTOFF].rise - typical).abs().mean()
     error = scored[~scored.has_defect].residual.abs().mean()
     assert error < 0.65 * baseline
-    (reported,) = tuples(spark.read.parquet(f"{out}/metrics"), "model_error", "baseline_error")
+    (reported,) = tuples(Edition(spark, out).read("metrics"), "model_error", "baseline_error")
     assert reported == pytest.approx((error, baseline))
 
 
@@ -135,9 +139,20 @@ def test_attention_scores_rank_held_out_readings(spark, sample_dir, out):
     assert_same_rows(scored.drop_columns("score"), unseen)
     area = area_under_roc(scored, "is_attention_required", "score")
     assert area >= 0.75
-    reported = spark.read.parquet(f"{out}/metrics").first()
+    reported = Edition(spark, out).read("metrics").first()
     assert reported.area_under_roc == pytest.approx(area, abs=1e-9)
-    assert Path(out, "model", "metadata").exists()
+    assert Path(Edition(spark, out).folder("model"), "metadata").exists()
+
+
+def test_a_failed_retraining_leaves_the_last_model_with_its_own_scores(spark, source, out):
+    data = source(inspection_step=[{"id": "april", "started_at": "2026-04-05"}])
+    scores = tuples(attention_flag_model(spark, data, output_dir=out))
+    files = set(Path(out).rglob("*"))
+    failing = mock.patch.object(attention_flag, "report_metrics", side_effect=OSError)
+    with failing, pytest.raises(OSError):
+        attention_flag_model(spark, data, cutoff=date(2026, 5, 1), output_dir=out)
+    assert scores and tuples(Edition(spark, out).read("scores")) == scores
+    assert set(Path(out).rglob("*")) == files
 
 
 def test_defect_risk_ranks_held_out_units(spark, sample_dir):
@@ -203,7 +218,7 @@ def test_clusters_explain_most_of_the_spread(spark, sample_dir, out):
     scaled = (traits - traits.mean()) / traits.std(ddof=0)
     within = scaled - scaled.groupby(rows.cluster).transform("mean")
     assert (within**2).sum().sum() <= 0.45 * (scaled**2).sum().sum()
-    sizes = by_key(spark.read.parquet(f"{out}/centres"), "cluster", "size")
+    sizes = by_key(Edition(spark, out).read("centres"), "cluster", "size")
     assert sizes == rows.cluster.value_counts().to_dict() and set(sizes) == set(range(5))
 
 

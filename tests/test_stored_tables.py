@@ -7,7 +7,7 @@ from unittest import mock
 
 import pytest
 
-from heatgrade import ParameterError, Tables
+from heatgrade import Edition, ParameterError, Tables
 from heatgrade.campaign import latest_finding_upsert
 from heatgrade.operators.defects import duplicated_units
 from heatgrade.plans.quality.readings import reading_quarantine, resubmitted_steps
@@ -166,20 +166,21 @@ def test_the_register_is_merged_wholly_and_only_once(spark, source, out):
 
 
 def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir, out):
-    store = corrections.store
+    replace_table = corrections.replace_table
 
-    def fail_on_steps(rows, folder, name):
-        if name.startswith("inspection_step"):
+    def fail_on_steps(draft, name, rows):
+        if name == "inspection_step":
             raise OSError
-        return store(rows, folder, name)
+        return replace_table(draft, name, rows)
 
-    with mock.patch.object(corrections, "store", fail_on_steps), pytest.raises(OSError):
+    with mock.patch.object(corrections, "replace_table", fail_on_steps), pytest.raises(OSError):
         corrections.duplicate_defect_merge(spark, awkward_dir, output_dir=out)
+    assert Edition(spark, out).results == []
     corrections.duplicate_defect_merge(spark, awkward_dir, output_dir=out)
 
     before = Tables(spark, awkward_dir)
     defects, steps = (Tables(spark, out)[name] for name in ("equipment_defect", "inspection_step"))
-    retired = spark.read.parquet(f"{out}/retired_defects")
+    retired = Edition(spark, out).read("retired_defects")
     survivor = by_key(retired, "defect_id", "survivor_id")
     assert survivor and duplicated_units(defects).isEmpty()
     assert_same_rows(defects.drop("is_deleted"), before["equipment_defect"].drop("is_deleted"))
@@ -207,7 +208,7 @@ def test_grade_periods_are_replaced_by_a_rerun(spark, source, out):
     ]
     defect_grade_periods(spark, source(), output_dir=out)
     defect_grade_periods(spark, source(inspection_step=steps), output_dir=out)
-    assert tuples(spark.read.parquet(f"{out}/grade_periods")) == [
+    assert tuples(Edition(spark, out).read("grade_periods")) == [
         ("d1", days[0], days[1], 3, 1, False),
         ("d1", days[1], days[4], 1, 2, False),
         ("d1", days[4], None, 3, 1, True),
@@ -216,7 +217,7 @@ def test_grade_periods_are_replaced_by_a_rerun(spark, source, out):
 
 def test_every_live_step_is_either_clean_or_quarantined(spark, awkward_dir, out):
     reading_quarantine(spark, awkward_dir, output_dir=out)
-    clean, quarantine = (spark.read.parquet(f"{out}/{name}") for name in ("clean", "quarantine"))
+    clean, quarantine = map(Edition(spark, out).read, ("clean", "quarantine"))
     live = Tables(spark, awkward_dir)["inspection_step"].where("NOT is_deleted")
     assert_same_rows(clean.union(quarantine.drop("reasons")), live)
 

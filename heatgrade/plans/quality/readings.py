@@ -12,7 +12,7 @@ from heatgrade.operators.ordering import highest_as_of
 from heatgrade.operators.readings import graded_steps, live_inspections, with_limits
 from heatgrade.parameters import job
 from heatgrade.session import concurrently
-from heatgrade.sources.corrected import correcting, replace_table
+from heatgrade.sources.corrected import correcting
 from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import Tables
@@ -74,11 +74,11 @@ def resubmitted_steps(spark: SparkSession, data_dir: str, *, output_dir: str) ->
     first to arrive is kept. Publishes the list of the others as `resubmitted` together with the
     corrected `inspection_step`, which lacks them, and returns the list.
     """
-    with correcting(spark, data_dir, output_dir) as (tables, draft):
-        steps = tables["inspection_step"]
-        surplus = draft.replace("resubmitted", _later_copies(steps))
-        remaining = steps.join(surplus.selectExpr("step_id AS id"), "id", "left_anti")
-        replace_table(draft, "inspection_step", remaining)
+    with correcting(spark, data_dir, output_dir) as correction:
+        tables, draft = correction
+        surplus = draft.replace("resubmitted", _later_copies(tables["inspection_step"]))
+        copies = surplus.selectExpr("step_id AS id")
+        correction.rewrite("inspection_step", lambda steps: steps.join(copies, "id", "left_anti"))
     return surplus
 
 

@@ -10,10 +10,14 @@ from heatgrade.operators.joins import union_all
 from heatgrade.operators.readings import findings
 from heatgrade.parameters import ParameterError, job
 from heatgrade.session import concurrently
+from heatgrade.sources.editions import drafting
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import FORMAT_OPTIONS, FileFormat, store_by_plant
 from heatgrade.sources.tables import Tables
 
+# The result that holds the folders of all formats in each edition.
+EXPORT = "export"
+
 COLUMNS = (
     "step_id",
     "plant_id",
@@ -35,7 +39,8 @@ def report_export(
 ) -> DataFrame:
     """Write all findings as Parquet, JSON and CSV, one folder per format, split by plant.
 
-    Returns the rows as they read back from each format, so the formats can be compared.
+    The folders lie in `Edition.folder(EXPORT)`, and a rerun replaces them all at once. Returns the
+    rows as they read back from each format, so the formats can be compared.
     """
     if not formats:
         raise ParameterError("name at least one format")
@@ -45,7 +50,9 @@ def report_export(
     rows = materialize(pictured.hint("rebalance", "plant_id"))
 
     def export(file_format: FileFormat) -> DataFrame:
-        stored = store_by_plant(rows, output_dir, file_format, "plant_id", file_format)
+        stored = store_by_plant(rows, folder, file_format, "plant_id", file_format)
         return stored.select(F.lit(file_format).alias("file_format"), "*")
 
-    return union_all(concurrently(spark, export, dict.fromkeys(formats)))
+    with drafting(spark, output_dir) as draft:
+        folder = draft.new_folder(EXPORT)
+        return union_all(concurrently(spark, export, dict.fromkeys(formats)))

@@ -11,7 +11,7 @@ from heatgrade.operators.defects import UNIT, duplicated_defects, with_open_defe
 from heatgrade.operators.equipment import all_equipment, facilities, with_ancestors
 from heatgrade.operators.readings import inspected_steps, latest_per_defect
 from heatgrade.parameters import job
-from heatgrade.sources.corrected import correcting, replace_table
+from heatgrade.sources.corrected import correcting
 from heatgrade.sources.keyed_table import KeyedTable
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.scratch import materialize
@@ -46,19 +46,20 @@ def duplicate_defect_merge(spark: SparkSession, data_dir: str, *, output_dir: st
     and the corrected `equipment_defect` and `inspection_step`. All three appear together, so a
     restart ends in the same state. Returns every duplicate with its steps before and after.
     """
-    with correcting(spark, data_dir, output_dir) as (tables, draft):
-        defects, steps = tables["equipment_defect"], tables["inspection_step"]
+    with correcting(spark, data_dir, output_dir) as correction:
+        tables, draft = correction
         members = materialize(
-            duplicated_defects(defects)
+            duplicated_defects(tables["equipment_defect"])
             .selectExpr("defect_id", "first_defect_id AS survivor_id")
             .withColumn("is_deleted", F.col("defect_id") != F.col("survivor_id"))
         )
         retired = draft.replace("retired_defects", members.where("is_deleted").drop("is_deleted"))
-        register = _mark_deleted(defects, retired.select("defect_id"))
-        replace_table(draft, "equipment_defect", register)
-        corrected = replace_table(draft, "inspection_step", _repointed(steps, retired))
+        retired_ids = retired.select("defect_id")
+        correction.rewrite("equipment_defect", lambda defects: _mark_deleted(defects, retired_ids))
+        corrected = correction.rewrite("inspection_step", lambda steps: _repointed(steps, retired))
+    before = _steps_per_defect(tables["inspection_step"], "steps_before")
     return (
-        members.join(_steps_per_defect(steps, "steps_before"), "defect_id", "left")
+        members.join(before, "defect_id", "left")
         .join(_steps_per_defect(corrected, "steps_after"), "defect_id", "left")
         .fillna(0, ["steps_before", "steps_after"])
     )
@@ -70,11 +71,11 @@ def deletion_cascade(spark: SparkSession, data_dir: str, *, output_dir: str) ->
 
     Returns it with the highest such cause, and publishes `equipment` with it marked deleted.
     """
-    with correcting(spark, data_dir, output_dir) as (tables, draft):
-        affected = materialize(_live_under_deleted(tables))
-        corrected = _mark_deleted(tables["equipment"], affected.select("equipment_id"))
-        replace_table(draft, "equipment", corrected)
-    return with_open_defects(affected, tables["equipment_defect"])
+    with correcting(spark, data_dir, output_dir) as correction:
+        affected = materialize(_live_under_deleted(correction.tables))
+        affected_ids = affected.select("equipment_id")
+        correction.rewrite("equipment", lambda equipment: _mark_deleted(equipment, affected_ids))
+    return with_open_defects(affected, correction.tables["equipment_defect"])
 
 
 def _live_under_deleted(tables: Tables) -> DataFrame:

@@ -13,17 +13,16 @@ from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.corrected import refuse_delivery_folder
 from heatgrade.sources.editions import drafting
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.filing import folder_columns, with_folders
+from heatgrade.sources.filing import folder_columns, store_filed, with_folders
 from heatgrade.sources.relational import is_database, nest_relations, read_snapshot
 from heatgrade.sources.schemas import BUCKET_KEYS, SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize
-from heatgrade.sources.sinks import empty_table, store
+from heatgrade.sources.sinks import empty_table
 from heatgrade.sources.tables import (
     COPY,
     CORRECTED,
     Tables,
     read_act_wording,
-    table_file,
     table_path,
     table_paths,
 )
@@ -99,14 +98,11 @@ def ingest(
         buckets = min(shuffle_partitions(spark), steps.count() // FEWEST_STEPS_PER_BUCKET + 1)
 
     def write(name: str) -> None:
-        rows, folders = filed[name], folder_columns(filed[name])
-        if name in BUCKET_KEYS:
-            key = BUCKET_KEYS[name]
+        bucketing = None
+        if key := BUCKET_KEYS.get(name):
             spread_keys = [] if key == "id" else heavy_keys(checked[name], key)
-            Bucketing(key, buckets, folders, spread_keys).write(rows, table_path(copy, name))
-        else:
-            gathered = rows.hint("rebalance", *folders) if folders else rows
-            store(gathered, copy, table_file(name), partition_by=list(folders))
+            bucketing = Bucketing(key, buckets, folder_columns(filed[name]), spread_keys)
+        store_filed(filed[name], copy, name, bucketing)
 
     with cleaning_up(), drafting(spark, output_dir) as draft:
         draft.withdraw(*CORRECTED.values())

@@ -5,23 +5,39 @@ has read is touched. That folder may be the ingested copy itself: then each corr
 last, every job sees them, and the next load ends them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from heatgrade.parameters import ParameterError
 from heatgrade.sources.editions import Draft, drafting
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.sinks import store
-from heatgrade.sources.tables import COPY, CORRECTED, Tables, table_file
+from heatgrade.sources.filing import store_filed
+from heatgrade.sources.tables import COPY, CORRECTED, Tables
+
+
+class Correction(NamedTuple):
+    """The `tables` to correct, and the `draft` that takes the results."""
+
+    tables: Tables
+    draft: Draft
+
+    def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store a changed source table in the layout that it had, and return it as it reads back.
+
+        `change` may drop or alter rows, but not so that they belong to another plant or month. It
+        must carry unknown columns along, because those say in which folder a row lies.
+        """
+        folder = self.draft.new_folder(CORRECTED[name])
+        store_filed(change(self.tables.as_filed(name)), folder, name, self.tables.bucketing(name))
+        return Tables(self.tables.spark, folder)[name]
 
 
 @contextmanager
-def correcting(
-    spark: SparkSession, data_dir: str, output_dir: str
-) -> Iterator[tuple[Tables, Draft]]:
-    """The tables to correct, and the draft that publishes the result when the block ends.
+def correcting(spark: SparkSession, data_dir: str, output_dir: str) -> Iterator[Correction]:
+    """Publish all results of a block when it ends, or none if it fails.
 
     The draft is opened first, so a load that appears meanwhile fails the correction instead of
     being hidden by older rows.
@@ -29,12 +45,7 @@ def correcting(
     with drafting(spark, output_dir) as draft:
         if COPY not in draft.results:
             refuse_delivery_folder(spark, data_dir, output_dir)
-        yield Tables(spark, data_dir), draft
-
-
-def replace_table(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """Store `rows` as the corrected source table `name`, and return them as they read back."""
-    return store(rows, draft.new_folder(CORRECTED[name]), table_file(name))
+        yield Correction(Tables(spark, data_dir), draft)
 
 
 def refuse_delivery_folder(spark: SparkSession, data_dir: str, output_dir: str) -> None:

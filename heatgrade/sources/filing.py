@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from heatgrade.functions.times import month_of
 from heatgrade.operators.joins import attach, union_all
+from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.schemas import (
     EVENT_MONTH,
     EVENT_TIMES,
@@ -24,7 +25,8 @@ from heatgrade.sources.schemas import (
     SEVERAL_PLANTS,
 )
 from heatgrade.sources.scratch import materialize
-from heatgrade.sources.sinks import folder_key
+from heatgrade.sources.sinks import folder_key, store
+from heatgrade.sources.tables import table_file, table_path
 
 
 def with_folders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -77,6 +79,16 @@ def folder_columns(filed: DataFrame) -> dict[str, str]:
     return {n: types[n] for n in (FILED_PLANT, INSPECTION_MONTH, EVENT_MONTH) if n in types}
 
 
+def store_filed(filed: DataFrame, folder: str, name: str, bucketing: Bucketing | None) -> None:
+    """Write a source table split by its `folder_columns`, and in buckets if it has a bucketing."""
+    if bucketing:
+        bucketing.write(filed, table_path(folder, name))
+    else:
+        folders = list(folder_columns(filed))
+        gathered = filed.hint("rebalance", *folders) if folders else filed
+        store(gathered, folder, table_file(name), partition_by=folders)
+
+
 def _only_plant(key: str, *claims: DataFrame) -> DataFrame:
     """For each `key`, the one `FILED_PLANT` that the claims name for it, or `SEVERAL_PLANTS`."""
     first, last = F.min(FILED_PLANT), F.max(FILED_PLANT)

@@ -90,6 +90,14 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._rows(name).drop(*_FOLDER_COLUMNS)
 
+    def as_filed(self, name: str) -> DataFrame:
+        """A table together with any columns by which it is split into plants and months."""
+        return self._rows(name).drop(PLACEMENT)
+
+    def bucketing(self, name: str) -> Bucketing | None:
+        """How a table is bucketed, if it is."""
+        return self._bucketing_at(self.paths[name])
+
     def of_plants(self, plant_ids: Collection[str]) -> "Tables":
         """These tables without the folders that no report on the given plants takes rows from."""
         narrowed = copy.copy(self)
@@ -99,7 +107,7 @@ class Tables:
     @property
     def is_bucketed(self) -> bool:
         """Whether steps and inspections are stored in buckets of the inspection id."""
-        return self._bucketing("inspection_step") is not None
+        return self.bucketing("inspection_step") is not None
 
     def by_inspection(self, join: Callable[["Tables"], DataFrame]) -> DataFrame:
         """Apply a join of steps with their inspections so that bucketed tables need no shuffle.
@@ -165,20 +173,17 @@ class Tables:
         else:
             rows = union_all(parts.values())
         if name == "inspection" and self._placement:
-            is_spread = is_among("id", self._bucketing("inspection_step").spread_keys)
+            is_spread = is_among("id", self.bucketing("inspection_step").spread_keys)
             placed = {BUCKETED: rows.where(~is_spread), SPREAD: F.broadcast(rows.where(is_spread))}
             rows = placed[self._placement]
         if self._plant_folders and FILED_PLANT in rows.columns:
             rows = rows.where(F.col(FILED_PLANT).isin(self._plant_folders))
         return rows
 
-    def _bucketing(self, name: str) -> Bucketing | None:
-        return self._bucketing_at(self.paths[name])
-
     def _open(self, name: str) -> dict[str | None, DataFrame]:
         """List a table's files once, so that all results of a job see the same rows."""
         if name not in self._opened:
-            path, bucketing = self.paths[name], self._bucketing(name)
+            path, bucketing = self.paths[name], self.bucketing(name)
             if bucketing:
                 parts = bucketing.open(self.spark, path, SCHEMAS[name])
             else:

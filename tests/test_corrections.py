@@ -63,7 +63,7 @@ def test_corrections_of_an_ingested_copy_add_up_until_the_next_load(spark, sourc
     duplicate_defect_merge(spark, out, output_dir=out)
     assert findings() == [("s1", "d1"), ("s2", "d1")]
     resubmitted_steps(spark, out, output_dir=out)
-    assert findings() == [("s1", "d1")]
+    assert findings() == [("s1", "d1")] and Tables(spark, out).is_bucketed
     assert tuples(Tables(spark, out).of_plants(["p1"])["inspection_step"], "id") == [("s1",)]
     assert tuples(Edition(spark, out).read("retired_defects")) == [("d2", "d1")]
     assert tuples(opened_before["inspection_step"], "defect_id") == [("d1",), ("d2",)]

@@ -15,6 +15,7 @@ from heatgrade.operators.readings import findings, inspected_steps
 from heatgrade.operators.work import completed_with_readings
 from heatgrade.plans.reports.areas import AreaRequest
 from heatgrade.plans.reports.custom_sql import Parameter, SqlReport, custom_sql_report
+from heatgrade.plans.upkeep.corrections import duplicate_defect_merge
 from heatgrade.plans.upkeep.ingest import source_ingest
 from heatgrade.session import concurrently, overridden
 from heatgrade.sources.sinks import path_key
@@ -123,6 +124,24 @@ def test_a_copy_whose_writing_was_cut_short_reads_as_plain_files(spark, delivere
     assert_same_rows(*(inspected_steps(Tables(spark, folder)) for folder in (out, delivered)))
 
 
+def test_corrected_tables_keep_their_buckets_and_folders(spread_spark, delivered, copy, tmp_path):
+    def corrected(data_dir):
+        folder = str(tmp_path / Path(data_dir).name)
+        duplicate_defect_merge(spread_spark, data_dir, output_dir=folder)
+        return Tables(spread_spark, folder)
+
+    def folders(path):
+        return {file.parent.relative_to(path) for file in Path(path).rglob("*.parquet")}
+
+    before, after, plain = Tables(spread_spark, copy), corrected(copy), corrected(delivered)
+    assert after.bucketing("inspection_step") == before.bucketing("inspection_step")
+    for name in ("inspection_step", "equipment_defect"):
+        assert folders(after.paths[name]) == folders(before.paths[name])
+        assert not after[name].exceptAll(before[name]).isEmpty()
+        assert_same_rows(after[name], plain[name])
+        assert_same_rows(*(each.of_plants(["p1"])[name].select("id") for each in (after, before)))
+
+
 def test_one_plant_opens_no_file_of_another_and_misses_no_row(spark, delivered, copy, out):
     shutil.copytree(copy, out)
     southern = list(Path(out).glob(f"**/filed_plant={path_key('p2')}/**/*.parquet"))

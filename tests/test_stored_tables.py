@@ -11,6 +11,7 @@ from heatgrade import Edition, ParameterError, Tables
 from heatgrade.campaign import latest_finding_upsert
 from heatgrade.operators.defects import duplicated_units
 from heatgrade.plans.quality.readings import reading_quarantine, resubmitted_steps
+from heatgrade.plans.reports.export import EXPORT, report_export
 from heatgrade.plans.reports.register import finding_register
 from heatgrade.plans.upkeep import corrections
 from heatgrade.plans.upkeep.defect_tables import defect_grade_periods
@@ -166,14 +167,8 @@ def test_the_register_is_merged_wholly_and_only_once(spark, source, out):
 
 
 def test_merging_duplicates_leaves_none_and_keeps_every_step(spark, awkward_dir, out):
-    replace_table = corrections.replace_table
-
-    def fail_on_steps(draft, name, rows):
-        if name == "inspection_step":
-            raise OSError
-        return replace_table(draft, name, rows)
-
-    with mock.patch.object(corrections, "replace_table", fail_on_steps), pytest.raises(OSError):
+    fail_on_steps = mock.patch.object(corrections, "_repointed", side_effect=OSError)
+    with fail_on_steps, pytest.raises(OSError):
         corrections.duplicate_defect_merge(spark, awkward_dir, output_dir=out)
     assert Edition(spark, out).results == []
     corrections.duplicate_defect_merge(spark, awkward_dir, output_dir=out)
@@ -215,6 +210,15 @@ def test_grade_periods_are_replaced_by_a_rerun(spark, source, out):
     ]
 
 
+def test_a_new_export_holds_no_format_of_the_one_before(spark, source, out):
+    first = report_export(spark, source(), output_dir=out)
+    report_export(spark, source(inspection_step=[{"id": "new"}]), formats=["csv"], output_dir=out)
+    folder = Edition(spark, out).folder(EXPORT)
+    assert Location(spark, folder).children() == ["csv"]
+    assert tuples(spark.read.csv(f"{folder}/csv", header=True), "step_id") == [("new",)]
+    assert tuples(first, "step_id") == [("s1",)] * 3
+
+
 def test_every_live_step_is_either_clean_or_quarantined(spark, awkward_dir, out):
     reading_quarantine(spark, awkward_dir, output_dir=out)
     clean, quarantine = map(Edition(spark, out).read, ("clean", "quarantine"))

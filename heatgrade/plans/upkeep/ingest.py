@@ -28,8 +28,9 @@ from heatgrade.sources.tables import (
 )
 from heatgrade.sources.validation import check_ids, conform
 
-# Every bucket is a file in each folder, so a small table gets fewer of them.
-FEWEST_STEPS_PER_BUCKET = 100_000
+# Every bucket is a file in each of many hundred folders, and a file costs as much time as thousands
+# of rows. So a bucket takes as many steps as one task can comfortably join.
+STEPS_PER_BUCKET = 5_000_000
 
 
 @job
@@ -42,7 +43,8 @@ def source_ingest(
     id that is null or repeated. No value changes and no row is dropped. The copy serves as the
     `data_dir` of any job. It is split by plant and month, so a request reads only its own, and
     steps and inspections lie in `buckets` of the inspection id, so they meet without a shuffle.
-    Each bucket is a task of that join; by default there is one per shuffle partition.
+    Each bucket is a task of that join; by default there is one per `STEPS_PER_BUCKET` steps, and
+    at most one per shuffle partition.
 
     A rerun replaces all tables at once, as the next `Edition` of the folder. Jobs that are running
     keep the load with which they began, and a load that fails leaves the last one in force.
@@ -95,7 +97,7 @@ def ingest(
     check_ids({name: rows for name, rows in checked.items() if "id" in rows.columns})
     steps = checked["inspection_step"]
     if buckets is None:
-        buckets = min(shuffle_partitions(spark), steps.count() // FEWEST_STEPS_PER_BUCKET + 1)
+        buckets = min(shuffle_partitions(spark), steps.count() // STEPS_PER_BUCKET + 1)
 
     def write(name: str) -> None:
         bucketing = None

@@ -28,20 +28,27 @@ from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import folder_key, store
 from heatgrade.sources.tables import table_file, table_path
 
+# Plants go through the joins as numbers, which are short and are aggregated without sorting.
+_PLANT_NO = "plant_no"
+_SEVERAL_NO = -1
+
 
 def with_folders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Add `FILED_PLANT` and the month columns to the tables that are split by them."""
     equipment, steps = tables["equipment"], tables["inspection_step"]
     inspections = tables["inspection"].withColumnRenamed("id", "inspection_id")
     defects = tables["equipment_defect"].selectExpr("id AS defect_id", "equipment_id")
-    plants = tables["plant"].select(
-        F.col("id").alias("plant_id"), folder_key("id").alias(FILED_PLANT)
+    numbered = materialize(
+        tables["plant"].select("id", F.monotonically_increasing_id().alias(_PLANT_NO))
     )
+    plants = numbered.withColumnRenamed("id", "plant_id")
+    labels = F.broadcast(numbered.select(_PLANT_NO, folder_key("id").alias(FILED_PLANT)))
+    unlabelled = F.when(F.col(_PLANT_NO) == _SEVERAL_NO, SEVERAL_PLANTS).otherwise(NO_PLANT)
 
     owned = equipment.join(plants, "plant_id")
-    owners = materialize(owned.selectExpr("id AS equipment_id", FILED_PLANT))
+    owners = materialize(owned.selectExpr("id AS equipment_id", _PLANT_NO))
     visits = materialize(
-        inspections.join(owners, "equipment_id").select("inspection_id", FILED_PLANT)
+        inspections.join(owners, "equipment_id").select("inspection_id", _PLANT_NO)
     )
     # Each inspection with the equipment for which the defects that it saw are registered.
     sightings = materialize(
@@ -55,7 +62,7 @@ def with_folders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         )
     )
     links = steps.select("inspection_id", F.explode("image_ids").alias("id"))
-    points = owned.select(F.explode("control_points.id").alias("id"), FILED_PLANT).dropna()
+    points = owned.select(F.explode("control_points.id").alias("id"), _PLANT_NO).dropna()
 
     filed = dict(tables)
     for name, key, folders in [
@@ -67,7 +74,14 @@ def with_folders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         ("sticker_installation", "control_point_id", points),
     ]:
         keyed = folders.withColumnRenamed(folders.columns[0], key)
-        filed[name] = attach(tables[name], keyed, [key]).fillna({FILED_PLANT: NO_PLANT})
+        # An id is never hot, so its join can use the partitions that the aggregate left.
+        join = DataFrame.join if key == "id" else attach
+        filed[name] = (
+            join(tables[name], keyed, [key], "left")
+            .join(labels, _PLANT_NO, "left")
+            .withColumn(FILED_PLANT, F.coalesce(FILED_PLANT, unlabelled))
+            .drop(_PLANT_NO)
+        )
     for name, time in EVENT_TIMES.items():
         filed[name] = filed[name].withColumn(EVENT_MONTH, month_of(time))
     return filed
@@ -90,10 +104,10 @@ def store_filed(filed: DataFrame, folder: str, name: str, bucketing: Bucketing |
 
 
 def _only_plant(key: str, *claims: DataFrame) -> DataFrame:
-    """For each `key`, the one `FILED_PLANT` that the claims name for it, or `SEVERAL_PLANTS`."""
-    first, last = F.min(FILED_PLANT), F.max(FILED_PLANT)
+    """For each `key`, the one `_PLANT_NO` that the claims name for it, or `_SEVERAL_NO`."""
+    first, last = F.min(_PLANT_NO), F.max(_PLANT_NO)
     return (
-        union_all(rows.select(key, FILED_PLANT) for rows in claims)
+        union_all(rows.select(key, _PLANT_NO) for rows in claims)
         .groupBy(key)
-        .agg(F.when(first == last, first).otherwise(SEVERAL_PLANTS).alias(FILED_PLANT))
+        .agg(F.when(first == last, first).otherwise(_SEVERAL_NO).alias(_PLANT_NO))
     )

@@ -26,12 +26,20 @@ def conform(rows: DataFrame, table: str, schema: str) -> DataFrame:
 
 
 def check_ids(tables: Mapping[str, DataFrame]) -> None:
-    """Raise unless every `id` is filled and unique, in the tables and in their lists of records."""
+    """Raise unless every `id` is filled and unique, in the tables and in their lists of records.
+
+    Equal ids have equal hashes, so the ids themselves are shuffled only if a hash repeats.
+    """
     ids = union_all(
         values.select(F.lit(f"{owner}.id").alias("key"), F.col("id").cast("string"))
         for table, rows in tables.items()
         for owner, values in _keyed_records(table, rows).items()
     )
+    hashes = ids.select(F.when(F.isnotnull("id"), F.xxhash64("key", "id")).alias("hash"))
+    # Counting before the shuffle would save nothing, as hardly any value repeats.
+    counted = hashes.repartition("hash").groupBy("hash").count()
+    if not counted.where("hash IS NULL OR count > 1").count():
+        return
     faults = (
         ids.groupBy("key", "id")
         .count()

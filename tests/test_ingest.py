@@ -23,7 +23,7 @@ from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.relational import uuid_ranges
 from heatgrade.sources.schemas import SCHEMAS
 from heatgrade.sources.tables import table_path
-from heatgrade.sources.validation import SourceError
+from heatgrade.sources.validation import SourceError, check_ids
 from heatgrade.streaming.runner import read_inbox
 from tests.support.compare import assert_same_rows, by_key, query, tuples
 from tests.support.tables import frame
@@ -60,6 +60,32 @@ def test_a_period_reads_only_its_months(spark, ingested):
         assert files and all(folder in file for (file,) in files)
 
 
+def with_many_steps(source):
+    """One plant's month with 120,000 steps of fifty inspections."""
+    data, numbers = source(inspection=[{"id": f"i{n}"} for n in range(50)]), range(120_000)
+    file = table_path(data, "inspection_step")
+    steps = pq.read_table(file).take([0] * len(numbers))
+    steps = steps.set_column(0, "id", [[f"s{n}" for n in numbers]])
+    pq.write_table(steps.set_column(1, "inspection_id", [[f"i{n % 50}" for n in numbers]]), file)
+    return data
+
+
+def rows_per_file(copy, table):
+    files = Path(copy).rglob(f"{table}.parquet/**/*.parquet")
+    return [pq.read_metadata(file).num_rows for file in files]
+
+
+def test_more_steps_fill_the_files_before_they_multiply_them(spark, source, out):
+    source_ingest(spark, with_many_steps(source), output_dir=out)
+    assert rows_per_file(out, "inspection_step") == [120_000]
+    assert rows_per_file(out, "inspection") == [50]
+
+
+def test_different_ids_with_one_hash_are_accepted(spark):
+    with mock.patch.object(F, "xxhash64", return_value=F.lit(0)):
+        check_ids({"plant": spark.range(3)})
+
+
 def test_a_resumed_run_opens_no_file_of_a_finished_month(spark, source, out, tmp_path):
     data = source(
         inspection=[{}, {"id": "i2", "started_at": "2026-04-02"}],

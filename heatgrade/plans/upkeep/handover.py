@@ -6,19 +6,15 @@ from pyspark.sql.types import StructType
 
 from heatgrade.operators.joins import union_all
 from heatgrade.parameters import job
-from heatgrade.session import concurrently
 from heatgrade.sources.editions import Edition, drafting
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.scratch import cleaning_up, materialize, new_folder
+from heatgrade.sources.scratch import cleaning_up, new_folder
 from heatgrade.sources.sinks import PLANT_FOLDER, empty_table, folder_key, path_key
 from heatgrade.sources.tables import EXTRACTED_TABLE, Tables, extracted_path
 
 _EXTRACTS = "extracts"
 
-# Beside a table's own columns: the id of the plant in whose extract a row belongs.
-_OWNER = "owner"
-
 
 @job
 def plant_data_handover(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
@@ -29,15 +25,11 @@ def plant_data_handover(spark: SparkSession, data_dir: str, *, output_dir: str)
     grant for another plant. A rerun replaces all extracts at once, or none if it fails.
     """
     tables = Tables(spark, data_dir)
-    plants = tables["plant"].select(F.col("id").alias("plant_id"))
+    # A folder's name is costly, so it is worked out once per plant and handed down by the joins.
+    plants = tables.lookup("plant").select("id", folder_key("id").alias(PLANT_FOLDER))
     with cleaning_up(), drafting(spark, output_dir) as draft:
-        root, owned = draft.new_folder(_EXTRACTS), _owned_rows(tables)
-        folders = [_folder_of(root, row.plant_id) for row in plants.collect()]
-        # Jobs that append to one folder share its staging area, so they have to take turns.
-        for name, rows in owned.items():
-            _write(rows, name, root)
-        concurrently(spark, lambda name: _fill_gaps(spark, name, folders), SCHEMAS)
-    return union_all(_stored_rows(plants, name, folders) for name in owned)
+        stored = _write_extracts(tables, plants, draft.new_folder(_EXTRACTS))
+    return union_all(_row_counts(plants, name, rows) for name, rows in stored.items())
 
 
 def extract_folder(spark: SparkSession, output_dir: str, plant_id: str) -> str:
@@ -49,49 +41,57 @@ def _folder_of(root: str, plant_id: str) -> str:
     return f"{root}/{PLANT_FOLDER}={path_key(plant_id)}"
 
 
-def _owned_rows(tables: Tables) -> dict[str, DataFrame]:
-    """Each table's rows, repeated for every `_OWNER` whose extract they belong in."""
+def _write_extracts(tables: Tables, plants: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store each table's rows in every `PLANT_FOLDER` that they belong in, and read them back.
+
+    What a table refers to is found from its stored rows, so no join is run twice.
+    """
+    spark, stored = tables.spark, {}
+    folders = [_folder_of(root, row.id) for row in plants.collect()]
+
+    def keep(table: str, rows: DataFrame) -> DataFrame:
+        # Jobs that append to one folder share its staging area, so they have to take turns.
+        _write(rows, table, root)
+        _fill_gaps(spark, table, folders)
+        stored[table] = _stored_rows(spark, table, root, folders)
+        return stored[table]
 
     def below(table: str, column: str, parents: DataFrame) -> DataFrame:
-        return tables[table].join(parents.select(F.col("id").alias(column), _OWNER), column)
+        return tables[table].join(parents.select(F.col("id").alias(column), PLANT_FOLDER), column)
 
     def named_by(table: str, *mentions: tuple[DataFrame, str]) -> DataFrame:
-        ids = union_all(rows.select(F.expr(key).alias("id"), _OWNER) for rows, key in mentions)
-        return tables[table].join(ids.distinct(), "id")
-
-    plants = tables.lookup("plant").withColumn(_OWNER, F.col("id"))
-    equipment = below("equipment", "plant_id", plants)
-    shifts = below("work_log", "plant_id", plants)
-    crews = below("work_log_inspector", "work_log_id", shifts)
-    points = equipment.select(F.explode("control_points.id").alias("id"), _OWNER)
-    stickers = below("sticker_installation", "control_point_id", points)
-    inspections = materialize(below("inspection", "equipment_id", equipment))
-    steps = materialize(below("inspection_step", "inspection_id", inspections))
+        ids = (rows.select(F.expr(key).alias("id"), PLANT_FOLDER) for rows, key in mentions)
+        return tables[table].join(union_all(ids).distinct(), "id")
+
+    keep("plant", tables["plant"].withColumn(PLANT_FOLDER, folder_key("id")))
+    equipment = keep("equipment", below("equipment", "plant_id", plants))
+    inspections = keep("inspection", below("inspection", "equipment_id", equipment))
+    steps = keep("inspection_step", below("inspection_step", "inspection_id", inspections))
     registered = below("equipment_defect", "equipment_id", equipment)
+    keep("equipment_defect", named_by("equipment_defect", (registered, "id"), (steps, "defect_id")))
+    keep("defect_type", named_by("defect_type", (steps, "defect_type_id")))
+    keep("inspection_image", named_by("inspection_image", (steps, "explode(image_ids)")))
+    points = equipment.select(F.explode("control_points.id").alias("id"), PLANT_FOLDER)
+    stickers = keep(
+        "sticker_installation", below("sticker_installation", "control_point_id", points)
+    )
+    shifts = keep("work_log", below("work_log", "plant_id", plants))
+    crews = keep("work_log_inspector", below("work_log_inspector", "work_log_id", shifts))
     staff = named_by(
         "inspector", *((rows, "inspector_id") for rows in (inspections, stickers, shifts, crews))
     )
-    own_grants = F.filter("plant_ids", lambda plant_id: plant_id == F.col(_OWNER))
-    return {
-        "plant": tables["plant"].withColumn(_OWNER, F.col("id")),
-        "equipment": equipment,
-        "inspection": inspections,
-        "inspection_step": steps,
-        "equipment_defect": named_by("equipment_defect", (registered, "id"), (steps, "defect_id")),
-        "defect_type": named_by("defect_type", (steps, "defect_type_id")),
-        "inspection_image": named_by("inspection_image", (steps, "explode(image_ids)")),
-        "sticker_installation": stickers,
-        "work_log": shifts,
-        "work_log_inspector": crews,
-        "inspector": staff.withColumn("plant_ids", own_grants),
-    }
+    own_grants = F.filter("plant_ids", lambda granted: granted == F.col("plant_id"))
+    placed = staff.join(plants.distinct().withColumnRenamed("id", "plant_id"), PLANT_FOLDER)
+    keep("inspector", placed.withColumn("plant_ids", own_grants))
+    _fill_gaps(spark, "plant_reference", folders)
+    return stored
 
 
 def _write(rows: DataFrame, name: str, root: str) -> None:
     """Write one table for all plants at once, straight to where it is read."""
-    folders = {PLANT_FOLDER: folder_key(_OWNER), EXTRACTED_TABLE: F.lit(name)}
-    filed = rows.withColumns(folders).select(*StructType.fromDDL(SCHEMAS[name]).names, *folders)
-    filed.hint("rebalance", PLANT_FOLDER).write.parquet(root, "append", list(folders))
+    own = rows.select(*StructType.fromDDL(SCHEMAS[name]).names, PLANT_FOLDER)
+    filed = own.hint("rebalance", PLANT_FOLDER).withColumn(EXTRACTED_TABLE, F.lit(name))
+    filed.write.parquet(root, "append", [PLANT_FOLDER, EXTRACTED_TABLE])
 
 
 def _fill_gaps(spark: SparkSession, name: str, folders: list[str]) -> None:
@@ -105,12 +105,19 @@ def _fill_gaps(spark: SparkSession, name: str, folders: list[str]) -> None:
             Location(spark, without_rows).copy_to(gap)
 
 
-def _stored_rows(plants: DataFrame, name: str, folders: list[str]) -> DataFrame:
-    """How many rows of a table each plant's extract holds."""
+def _stored_rows(spark: SparkSession, name: str, root: str, folders: list[str]) -> DataFrame:
+    """A table's rows in all extracts, each with its `PLANT_FOLDER`."""
+    schema = f"{SCHEMAS[name]}, {PLANT_FOLDER} string"
+    if not folders:
+        return empty_table(spark, schema)
     paths = [extracted_path(folder, name) for folder in folders]
-    stored = plants.sparkSession.read.schema(SCHEMAS[name]).parquet(*paths)
-    key = F.regexp_extract("_metadata.file_path", f"/{PLANT_FOLDER}=([^/]+)/[^/]+/[^/]+$", 1)
-    counts = stored.groupBy(key.alias("key")).count()
-    return plants.join(counts, folder_key("plant_id") == F.col("key"), "left").select(
-        "plant_id", F.lit(name).alias("table_name"), F.zeroifnull("count").alias("row_count")
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
+def _row_counts(plants: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+    """How many rows of a table each plant's extract holds."""
+    return plants.join(stored.groupBy(PLANT_FOLDER).count(), PLANT_FOLDER, "left").select(
+        F.col("id").alias("plant_id"),
+        F.lit(name).alias("table_name"),
+        F.zeroifnull("count").alias("row_count"),
     )

@@ -1,6 +1,6 @@
 """Readings, their grades, and the findings among them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 from operator import itemgetter
 
@@ -13,6 +13,7 @@ from heatgrade.functions.formatting import format_fixed
 from heatgrade.functions.names import equipment_class, full_equipment_name
 from heatgrade.functions.numerals import numeral
 from heatgrade.functions.predicates import filled, is_live
+from heatgrade.operators.defects import duplicated_defects
 from heatgrade.operators.equipment import all_equipment
 from heatgrade.operators.heavy_keys import join_lookup
 from heatgrade.operators.joins import attach
@@ -35,6 +36,8 @@ GRADE_COLUMNS = (
     "criticality",
 )
 
+_IS_DUPLICATED = "is_duplicated"
+
 
 def live_steps(steps: DataFrame) -> DataFrame:
     """The live rows of the step table, with the key named `step_id`."""
@@ -148,15 +151,46 @@ def findings_in_period(
     equipment: DataFrame,
     period: Period,
     rule: Callable[[Period, str], Column] = Period.whole_days,
-    of_defects: DataFrame | None = None,
+    *,
+    only_duplicated: bool = False,
+    gathered: DataFrame | None = None,
 ) -> DataFrame:
     """The findings on the given equipment whose inspection began in the period, cut by `rule`.
 
-    `of_defects` narrows them to its `defect_id` values.
+    `only_duplicated` narrows them to the `duplicated_defects`. Given the `gathered_findings` of
+    the same equipment and period, they are picked from those and nothing is joined again.
     """
+    if gathered is not None:
+        in_period = gathered.where(rule(period, "inspected_at"))
+        picked = in_period.where(_IS_DUPLICATED) if only_duplicated else in_period
+        return picked.drop(_IS_DUPLICATED)
     defects = live_defects(tables["equipment_defect"])
-    if of_defects is not None:
-        defects = defects.join(of_defects, "defect_id", "left_semi")
+    if only_duplicated:
+        defects = defects.join(_duplicated_ids(tables), "defect_id", "left_semi")
+    return _inspected_in_period(tables, equipment, period, rule, defects)
+
+
+def gathered_findings(
+    tables: Tables, equipment: DataFrame, period: Period, needed: Collection[str]
+) -> DataFrame:
+    """Store the `needed` columns of all that `findings_in_period` can pick, for several reports."""
+    marks = _duplicated_ids(tables).distinct().withColumn(_IS_DUPLICATED, F.lit(True))
+    defects = attach(live_defects(tables["equipment_defect"]), marks, ["defect_id"])
+    found = _inspected_in_period(tables, equipment, period, Period.through_next_midnight, defects)
+    return materialize(found.select(_IS_DUPLICATED, *(c for c in found.columns if c in needed)))
+
+
+def _duplicated_ids(tables: Tables) -> DataFrame:
+    return duplicated_defects(tables["equipment_defect"]).select("defect_id")
+
+
+def _inspected_in_period(
+    tables: Tables,
+    equipment: DataFrame,
+    period: Period,
+    rule: Callable[[Period, str], Column],
+    defects: DataFrame,
+) -> DataFrame:
     return _findings(
         tables,
         lambda part: part.steps_inspected_around(period),

@@ -102,11 +102,17 @@ def duplicates_results(
 
 
 def duplicate_rows(
-    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+    tables: Tables,
+    equipment: DataFrame,
+    period: Period,
+    alphabet: Alphabet,
+    gathered: DataFrame | None = None,
 ) -> DataFrame:
     """The numbered rows of the report on the given equipment, each with its `equipment_id`."""
-    duplicates = duplicated_defects(tables["equipment_defect"]).select("defect_id")
-    listed = findings_in_period(tables, equipment, period, Period.through_next_midnight, duplicates)
+    rule = Period.through_next_midnight
+    listed = findings_in_period(
+        tables, equipment, period, rule, only_duplicated=True, gathered=gathered
+    )
     plain = [name for name in COLUMNS if name not in IMAGE_ARRAYS]
     rows = materialize(
         with_inspector(listed, tables)

@@ -206,10 +206,13 @@ def express_results(tables: Tables, scope: Scope, period: Period, **choices: Any
     }
 
 
-def listed_findings(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+def listed_findings(
+    tables: Tables, equipment: DataFrame, period: Period, gathered: DataFrame | None = None
+) -> DataFrame:
     """The findings of a protocol, stored so that images, crews and histories are only theirs."""
     links = ["equipment_id", "facility_id", "inspector_id", "inspected_at", "image_ids"]
-    in_period = with_inspector(findings_in_period(tables, equipment, period), tables, "inner")
+    found = findings_in_period(tables, equipment, period, gathered=gathered)
+    in_period = with_inspector(found, tables, "inner")
     return materialize(in_period.withColumns(_shown_values()).select(*_PLAIN_COLUMNS, *links))
 
 
@@ -218,18 +221,22 @@ def finding_rows(
 ) -> DataFrame:
     """The numbered rows of `listed_findings`, with the `equipment_id` in place of the history.
 
-    The rows are numbered without their arrays.
+    Numbers, crews and images are found by keys alone, and meet the wide rows in a single shuffle.
     """
     shifts = as_shifts(tables.until("work_log", period.last_day)).where(
         (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
     )
     matches = shift_matches(listed, "step_id", shifts).select("step_id", "work_log_id")
-    rows = listed.select(*_PLAIN_COLUMNS, "equipment_id").join(matches, "step_id", "left")
+    keys = listed.select("plant_name", *EQUIPMENT_ORDER).join(matches, "step_id", "left")
+    numbered = (
+        number_rows(keys, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"], alphabet)
+        .select("step_id", "work_log_id", "row_no")
+        .transform(attach, with_crew(shifts.select("work_log_id"), tables), ["work_log_id"])
+    )
     shown = [name for name in COLUMNS if name not in HISTORY_ARRAYS]
     return (
-        number_rows(rows, ["plant_name"], [*EQUIPMENT_ORDER, "work_log_id"], alphabet)
+        listed.join(numbered, "step_id")
         .join(image_keys(listed, tables), "step_id", "left")
-        .transform(attach, with_crew(shifts.select("work_log_id"), tables), ["work_log_id"])
         .select("plant_name", "row_no", *shown, "equipment_id")
     )
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from heatgrade import ALL, Edition, ParameterError
+from heatgrade import ALL, Edition, ParameterError, campaign
 from heatgrade.campaign import REPORT_PERIOD, area_report_run, history_protocol
 from heatgrade.functions.predicates import in_facility, under_folder
 from heatgrade.operators.access import AccessDenied
@@ -14,6 +14,7 @@ from heatgrade.operators.areas import equipment_in_areas
 from heatgrade.plans.reports.areas import DUPLICATES, GRADED, HISTORY, AreaRequest, read_area_report
 from heatgrade.sources.sinks import path_key
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.stages import recorded_stages
 from tests.support.tables import frame
 
 
@@ -116,6 +117,34 @@ def test_all_choices_are_published_indexed_and_redone_one_at_a_time(spark, sourc
     assert_same_rows(rows, alone)
 
 
+def test_all_kinds_of_report_share_one_shuffle_of_the_steps(spread_spark, source, out, monkeypatch):
+    monkeypatch.setattr("heatgrade.plans.reports.areas._ROWS_PER_STRETCH", 2, raising=False)
+    later = [{"id": f"{n}", "inspection_id": "later"} for n in range(5_000)]
+    data = source(
+        equipment_defect=[{}, {"id": "again"}, {"id": "single", "unit_name": "B"}],
+        inspection=[
+            {},
+            {"id": "closing", "started_at": "2026-05-01"},
+            {"id": "later", "started_at": "2026-05-20"},
+        ],
+        inspection_step=[
+            {"image_ids": ["m1"]},
+            {"id": "s2", "defect_id": "single"},
+            {"id": "s3", "inspection_id": "closing"},
+            *later,
+        ],
+    )
+    with recorded_stages(spread_spark) as stages:
+        area_report_run(spread_spark, data, output_dir=out)
+    assert len(later) <= sum(map(sum, stages)) < 2 * len(later)
+
+    listed = {GRADED: ["s1", "s2", "s3"], HISTORY: ["s1", "s2"], DUPLICATES: ["s1", "s3"]}
+    for report, steps in listed.items():
+        _, rows = read_area_report(spread_spark, out, AreaRequest(report, "North"), REPORT_PERIOD)
+        assert [step for (step,) in tuples(rows, "step_id")] == steps
+        assert_same_rows(rows, getattr(campaign, report)(spread_spark, data))
+
+
 @pytest.mark.parametrize(
     "text",
     [

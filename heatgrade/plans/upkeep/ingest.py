@@ -13,11 +13,11 @@ from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.corrected import refuse_delivery_folder
 from heatgrade.sources.editions import drafting
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.filing import folder_columns, store_filed, with_folders
+from heatgrade.sources.filing import Filing, folder_columns, store_filed
 from heatgrade.sources.relational import is_database, nest_relations, read_snapshot
 from heatgrade.sources.schemas import BUCKET_KEYS, SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize
-from heatgrade.sources.sinks import empty_table
+from heatgrade.sources.sinks import empty_table, load
 from heatgrade.sources.tables import (
     COPY,
     CORRECTED,
@@ -78,10 +78,12 @@ def database_ingest(
     if wording_file:
         wording = read_act_wording(spark, wording_file)
     with cleaning_up():
-        nested = nest_relations(read_snapshot(spark, data_dir, connections), wording)
-        joined = ("equipment", "inspection_step")
-        stored = concurrently(spark, lambda name: materialize(nested[name]), joined)
-        return ingest(spark, nested | dict(zip(joined, stored)), output_dir, buckets)
+        relations = read_snapshot(spark, data_dir, connections)
+        nested = nest_relations(relations, wording)
+        nested["equipment"] = materialize(nested["equipment"])
+        # A step is billed by the start of its inspection, even if it was read after a month's end.
+        undated = "synced_at" not in relations["inspection_step"].columns
+        return ingest(spark, nested, output_dir, buckets, steps_arrive_with_inspection=undated)
 
 
 def ingest(
@@ -89,8 +91,14 @@ def ingest(
     delivered: Mapping[str, DataFrame],
     output_dir: str,
     buckets: int | None = None,
+    *,
+    steps_arrive_with_inspection: bool = False,
 ) -> DataFrame:
-    """As `source_ingest`, for tables from any source. They are read several times."""
+    """As `source_ingest`, for tables from any source.
+
+    They are read several times, but of the steps only the ids and references are. For
+    `steps_arrive_with_inspection`, see `Filing`.
+    """
     if buckets is not None and buckets < 1:
         raise ParameterError("buckets must be at least 1")
     checked = {name: conform(delivered[name], name, schema) for name, schema in SCHEMAS.items()}
@@ -100,16 +108,20 @@ def ingest(
         buckets = min(shuffle_partitions(spark), steps.count() // STEPS_PER_BUCKET + 1)
 
     def write(name: str) -> None:
-        bucketing = None
+        filed, bucketing = filing.tables[name], None
         if key := BUCKET_KEYS.get(name):
             spread_keys = [] if key == "id" else heavy_keys(checked[name], key)
-            bucketing = Bucketing(key, buckets, folder_columns(filed[name]), spread_keys)
-        store_filed(filed[name], copy, name, bucketing)
+            bucketing = Bucketing(key, buckets, folder_columns(filed), spread_keys)
+        store_filed(filed, copy, name, bucketing)
+        if name == "inspection_step":
+            # Read as plain files, because a scan by buckets has only one task for each.
+            written = load(spark, table_path(copy, name), steps.schema)
+            store_filed(filing.images(written), copy, "inspection_image", None)
 
     with cleaning_up(), drafting(spark, output_dir) as draft:
         draft.withdraw(*CORRECTED.values())
-        filed, copy = with_folders(checked), draft.new_folder(COPY)
-        concurrently(spark, write, filed)
+        filing, copy = Filing(checked, steps_arrive_with_inspection), draft.new_folder(COPY)
+        concurrently(spark, write, filing.tables)
     stored = Tables(spark, copy)
     return union_all(concurrently(spark, lambda name: _account_for(stored[name], name), SCHEMAS))
 

@@ -33,62 +33,73 @@ _PLANT_NO = "plant_no"
 _SEVERAL_NO = -1
 
 
-def with_folders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add `FILED_PLANT` and the month columns to the tables that are split by them."""
-    equipment, steps = tables["equipment"], tables["inspection_step"]
-    inspections = tables["inspection"].withColumnRenamed("id", "inspection_id")
-    defects = tables["equipment_defect"].selectExpr("id AS defect_id", "equipment_id")
-    numbered = materialize(
-        tables["plant"].select("id", F.monotonically_increasing_id().alias(_PLANT_NO))
-    )
-    plants = numbered.withColumnRenamed("id", "plant_id")
-    labels = F.broadcast(numbered.select(_PLANT_NO, folder_key("id").alias(FILED_PLANT)))
-    unlabelled = F.when(F.col(_PLANT_NO) == _SEVERAL_NO, SEVERAL_PLANTS).otherwise(NO_PLANT)
-
-    owned = equipment.join(plants, "plant_id")
-    owners = materialize(owned.selectExpr("id AS equipment_id", _PLANT_NO))
-    visits = materialize(
-        inspections.join(owners, "equipment_id").select("inspection_id", _PLANT_NO)
-    )
-    # Each inspection with the equipment for which the defects that it saw are registered.
-    sightings = materialize(
-        steps.join(defects, "defect_id").select("inspection_id", "equipment_id").distinct()
-    )
-    seen_for = sightings.join(owners, "equipment_id")
-    seen_at = sightings.join(visits, "inspection_id")
-    of_inspections = materialize(
-        inspections.select("inspection_id", month_of("started_at").alias(INSPECTION_MONTH)).join(
-            _only_plant("inspection_id", visits, seen_for), "inspection_id", "left"
+class Filing:
+    """The source tables with `FILED_PLANT` and the month columns, where they are split by them.
+
+    `tables` holds all but the `images`. Whole steps are read only when they are written. With
+    `steps_arrive_with_inspection`, the inspection's start, if known, becomes their `synced_at`.
+    """
+
+    def __init__(self, tables: Mapping[str, DataFrame], steps_arrive_with_inspection: bool = False):
+        numbered = materialize(
+            tables["plant"].select("id", F.monotonically_increasing_id().alias(_PLANT_NO))
         )
-    )
-    links = steps.select("inspection_id", F.explode("image_ids").alias("id"))
-    points = owned.select(F.explode("control_points.id").alias("id"), _PLANT_NO).dropna()
-
-    filed = dict(tables)
-    for name, key, folders in [
-        ("equipment", "plant_id", plants),
-        ("equipment_defect", "equipment_id", _only_plant("equipment_id", owners, seen_at)),
-        ("inspection", "id", of_inspections.drop(INSPECTION_MONTH)),
-        ("inspection_step", "inspection_id", of_inspections),
-        ("inspection_image", "id", _only_plant("id", links.join(visits, "inspection_id"))),
-        ("sticker_installation", "control_point_id", points),
-    ]:
-        keyed = folders.withColumnRenamed(folders.columns[0], key)
+        plants = numbered.withColumnRenamed("id", "plant_id")
+        self._labels = F.broadcast(numbered.select(_PLANT_NO, folder_key("id").alias(FILED_PLANT)))
+
+        owned = tables["equipment"].join(plants, "plant_id")
+        owners = materialize(owned.selectExpr("id AS equipment_id", _PLANT_NO))
+        points = owned.select(F.explode("control_points.id").alias("control_point_id"), _PLANT_NO)
+        sited = materialize(attach(tables["inspection"], owners, ["equipment_id"]))
+        self._visits = sited.selectExpr("id AS inspection_id", _PLANT_NO)
+        ties = materialize(_ties(tables, owners, self._visits))
+
+        tied = _only_plant("inspection_id", ties).toDF("id", "tied_no")
+        inspections = (
+            sited.join(tied, "id", "left")
+            .withColumn(_PLANT_NO, F.coalesce("tied_no", _PLANT_NO))
+            .drop("tied_no")
+        )
+        of_inspections = inspections.select(
+            F.col("id").alias("inspection_id"),
+            _PLANT_NO,
+            month_of("started_at").alias(INSPECTION_MONTH),
+            F.col("started_at").alias("inspected_at"),
+        )
+        steps = attach(tables["inspection_step"], of_inspections, ["inspection_id"])
+        if steps_arrive_with_inspection:
+            steps = steps.withColumn("synced_at", F.coalesce("inspected_at", "synced_at"))
+
+        placed = {"inspection": inspections, "inspection_step": steps.drop("inspected_at")}
+        for name, key, folders in [
+            ("equipment", "plant_id", plants),
+            ("equipment_defect", "equipment_id", _only_plant("equipment_id", owners, ties)),
+            ("sticker_installation", "control_point_id", points.dropna()),
+        ]:
+            placed[name] = attach(tables[name], folders, [key])
+        self.tables = dict(tables) | {name: self._labelled(rows) for name, rows in placed.items()}
+        for name, time in EVENT_TIMES.items():
+            self.tables[name] = self.tables[name].withColumn(EVENT_MONTH, month_of(time))
+        self._images = self.tables.pop("inspection_image")
+
+    def images(self, stored_steps: DataFrame) -> DataFrame:
+        """The images, filed by the lists of the steps as stored, which are not gathered again."""
+        sited = stored_steps.join(self._visits.dropna(), "inspection_id")
+        of_images = _only_plant("id", sited.select(F.explode("image_ids").alias("id"), _PLANT_NO))
         # An id is never hot, so its join can use the partitions that the aggregate left.
-        join = DataFrame.join if key == "id" else attach
-        filed[name] = (
-            join(tables[name], keyed, [key], "left")
-            .join(labels, _PLANT_NO, "left")
+        return self._labelled(self._images.join(of_images, "id", "left"))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        unlabelled = F.when(F.col(_PLANT_NO) == _SEVERAL_NO, SEVERAL_PLANTS).otherwise(NO_PLANT)
+        return (
+            rows.join(self._labels, _PLANT_NO, "left")
             .withColumn(FILED_PLANT, F.coalesce(FILED_PLANT, unlabelled))
             .drop(_PLANT_NO)
         )
-    for name, time in EVENT_TIMES.items():
-        filed[name] = filed[name].withColumn(EVENT_MONTH, month_of(time))
-    return filed
 
 
 def folder_columns(filed: DataFrame) -> dict[str, str]:
-    """The columns that `with_folders` added to a table and their types, outermost folder first."""
+    """The columns that `Filing` added to a table and their types, outermost folder first."""
     types = dict(filed.dtypes)
     return {n: types[n] for n in (FILED_PLANT, INSPECTION_MONTH, EVENT_MONTH) if n in types}
 
@@ -103,6 +114,22 @@ def store_filed(filed: DataFrame, folder: str, name: str, bucketing: Bucketing |
         store(gathered, folder, table_file(name), partition_by=folders)
 
 
+def _ties(tables: Mapping[str, DataFrame], owners: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each inspection with the equipment outside its plant whose defects it saw.
+
+    A pair comes with the `_PLANT_NO` of either side, where that side has one.
+    """
+    defects = tables["equipment_defect"].selectExpr("id AS defect_id", "equipment_id")
+    registered = attach(defects, owners.withColumnRenamed(_PLANT_NO, "owner_no"), ["equipment_id"])
+    sightings = tables["inspection_step"].join(registered, "defect_id")
+    return (
+        sightings.join(visits, "inspection_id")
+        .where(~F.equal_null(_PLANT_NO, "owner_no"))
+        .withColumn(_PLANT_NO, F.explode(F.array_compact(F.array(_PLANT_NO, "owner_no"))))
+        .select("inspection_id", "equipment_id", _PLANT_NO)
+    )
+
+
 def _only_plant(key: str, *claims: DataFrame) -> DataFrame:
     """For each `key`, the one `_PLANT_NO` that the claims name for it, or `_SEVERAL_NO`."""
     first, last = F.min(_PLANT_NO), F.max(_PLANT_NO)

@@ -17,7 +17,7 @@ from heatgrade.functions.arrays import collect_in_order
 from heatgrade.functions.times import midnight
 from heatgrade.sources.editions import Edition
 from heatgrade.sources.filesystem import Location
-from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.schemas import EVENT_TIMES, SCHEMAS
 from heatgrade.sources.scratch import materialize
 from heatgrade.sources.tables import table_path
 
@@ -127,11 +127,12 @@ def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> di
     stickers = relations["sticker_type"].selectExpr("id AS sticker_type_id", "name AS sticker_name")
     sites = relations["equipment"].select("id", "facility_id")
     described = relations["equipment_detailed_view"].drop("facility_id")
+    steps = relations["inspection_step"]
     tables = {
         **relations,
         "plant_reference": wording,
         "equipment": described.join(sites, "id", "left"),
-        "inspection_step": relations["inspection_step"].join(stickers, "sticker_type_id", "left"),
+        "inspection_step": steps.join(F.broadcast(stickers), "sticker_type_id", "left"),
         "inspection_image": relations["image"],
     }
     for (table, column), (relation, owner, item) in LISTS.items():
@@ -144,21 +145,12 @@ def nest_relations(relations: Mapping[str, DataFrame], wording: DataFrame) -> di
 
 
 def _with_arrival_times(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Where a table lacks `synced_at`, set it to the time by which its rows are billed.
-
-    For a step that is the start of its inspection, even if it was read after a month's end.
-    """
-    starts = tables["inspection"].selectExpr("id AS inspection_id", "started_at AS inspected_at")
-    steps = tables["inspection_step"].join(starts, "inspection_id", "left")
-    billed_by = {
-        "inspection": (tables["inspection"], ["started_at"]),
-        "inspection_step": (steps, ["inspected_at", "started_at"]),
-        "sticker_installation": (tables["sticker_installation"], ["installed_at"]),
-    }
+    """Where a table lacks `synced_at`, set it to the time at which its rows happened."""
+    undated = midnight(_UNDATED_ARRIVAL)
     return {
-        name: rows.withColumn("synced_at", F.coalesce(*times, midnight(_UNDATED_ARRIVAL)))
-        for name, (rows, times) in billed_by.items()
-        if "synced_at" not in rows.columns
+        name: tables[name].withColumn("synced_at", F.coalesce(EVENT_TIMES[name], undated))
+        for name in ("inspection", "inspection_step", "sticker_installation")
+        if "synced_at" not in tables[name].columns
     }
 
 

@@ -1,11 +1,16 @@
-"""The files that a load from the normalised database leaves."""
+"""The files that a load from the normalised database leaves, and the work that it takes."""
+
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from heatgrade.plans.upkeep.ingest import database_ingest
-from heatgrade.sources.schemas import SCHEMAS
-from heatgrade.sources.tables import table_path
+from heatgrade.sources.schemas import FILED_PLANT, NO_PLANT, SCHEMAS, SEVERAL_PLANTS
+from heatgrade.sources.sinks import path_key
+from heatgrade.sources.tables import Tables, table_path
+from tests.support.compare import by_key
+from tests.support.stages import recorded_stages
 from tests.test_ingest import rows_per_file, with_many_steps
 
 
@@ -32,3 +37,105 @@ def test_a_larger_export_fills_the_files_before_it_multiplies_them(spark, source
     database_ingest(spark, data, output_dir=out)
     assert rows_per_file(out, "inspection_step") == [120_000]
     assert rows_per_file(out, "inspection") == [50]
+
+
+def as_export(data, without=("synced_at",)):
+    """Turn a folder of source tables into the database's relations."""
+    flat = {name: pq.read_table(table_path(data, name)) for name in SCHEMAS}
+    steps = flat["inspection_step"].drop_columns(["image_ids", "sticker_name", *without])
+    lists = by_key(flat["inspection_step"], "id", "image_ids")
+    links = [(step, image) for step, images in lists.items() for image in images or []]
+    owners, images = zip(*links, ("unknown", "m1"))
+    live = {"is_deleted": [False]}
+    point = {"id": ["c1"], "equipment_id": ["e1"], "point_count": [3], **live}
+    relations = {
+        "plant": flat["plant"].drop_columns("facilities"),
+        "facility": {"id": ["f1"], "plant_id": ["p1"], "name": ["Hall"], **live},
+        "inspector": flat["inspector"].drop_columns("plant_ids"),
+        "inspector_plant_access": {"inspector_id": [1], "plant_id": ["p1"]},
+        "equipment_detailed_view": flat["equipment"].drop(["facility_id", "control_points"]),
+        "equipment_control_point": point,
+        "sticker_type": {"id": [7], "name": ["Dots"]},
+        "inspection_step": steps.append_column("sticker_type_id", [[7] * len(steps)]),
+        "image": flat["inspection_image"],
+        "inspection_image_link": {"inspection_step_id": owners, "image_id": images},
+    }
+    for name, rows in relations.items():
+        pq.write_table(pa.table(rows), table_path(data, name))
+    return data
+
+
+def test_steps_are_shuffled_only_for_ids_images_inspections_and_files(spread_spark, source, out):
+    steps = [{"id": f"s{n}", "defect_id": None} for n in range(1000)]
+    data = as_export(source(inspection_step=steps))
+    with recorded_stages(spread_spark) as stages:
+        database_ingest(spread_spark, data, output_dir=out)
+    assert sum(sum(tasks) // len(steps) for tasks in stages) == 4
+    assert rows_per_file(out, "inspection_step") == [len(steps)]
+
+
+def test_a_step_arrives_with_its_inspection_or_else_at_its_own_time(spark, source, out):
+    march, april = datetime(2026, 3, 31, 23), datetime(2026, 4, 1, 1)
+    data = source(
+        inspection=[{"started_at": march}, {"id": "undated", "started_at": None}],
+        inspection_step=[
+            {"started_at": april},
+            {"id": "s2", "inspection_id": "undated", "started_at": april},
+            {"id": "s3", "inspection_id": "unknown", "started_at": april},
+            {"id": "s4", "inspection_id": None, "started_at": None},
+        ],
+    )
+    database_ingest(spark, as_export(data), output_dir=out)
+    arrivals = by_key(Tables(spark, out)["inspection_step"], "id", "synced_at")
+    assert arrivals == {"s1": march, "s2": april, "s3": april, "s4": datetime(1970, 1, 1)}
+
+
+def test_a_recorded_arrival_is_kept(spark, source, out):
+    may = datetime(2026, 5, 2)
+    data = source(inspection_step=[{"synced_at": may}, {"id": "s2", "synced_at": None}])
+    database_ingest(spark, as_export(data, without=()), output_dir=out)
+    arrivals = by_key(Tables(spark, out)["inspection_step"], "id", "synced_at")
+    assert arrivals == {"s1": may, "s2": None}
+
+
+def test_rows_are_filed_under_the_plants_that_reach_them(spark, source, out):
+    plants = {"e1": "p1", "e2": "p2", "e3": "p2", "e4": "unknown", "e5": None}
+    # Each visit with its own equipment and that of the defect which it saw.
+    visits = {
+        "at home": ("e1", "e1"),
+        "across": ("e1", "e2"),
+        "from nowhere": (None, "e3"),
+        "to nowhere": ("e1", "e4"),
+        "nowhere": ("e5", "e5"),
+    }
+    data = source(
+        plant=[{}, {"id": "p2"}],
+        equipment=[{"id": name, "plant_id": plant} for name, plant in plants.items()],
+        equipment_defect=[{"id": name, "equipment_id": name} for name in plants],
+        inspection=[{"id": name, "equipment_id": at} for name, (at, _) in visits.items()],
+        inspection_step=[
+            {"id": name, "inspection_id": name, "defect_id": seen, "image_ids": [name]}
+            for name, (_, seen) in visits.items()
+        ],
+        inspection_image=[{"id": name} for name in visits],
+    )
+    database_ingest(spark, as_export(data), output_dir=out)
+
+    north, south = path_key("p1"), path_key("p2")
+    of_visits = [north, SEVERAL_PLANTS, south, north, NO_PLANT]
+    for table, ids, folders in [
+        ("inspection", visits, of_visits),
+        ("inspection_step", visits, of_visits),
+        ("inspection_image", visits, [north, north, NO_PLANT, north, NO_PLANT]),
+        ("equipment_defect", plants, [north, SEVERAL_PLANTS, south, north, NO_PLANT]),
+    ]:
+        filed = by_key(Tables(spark, out).as_filed(table), "id", FILED_PLANT)
+        assert filed == dict(zip(ids, folders))
+
+
+def test_images_are_stored_even_if_no_step_is(spark, source, out):
+    data = as_export(source())
+    file = table_path(data, "inspection_step")
+    pq.write_table(pq.read_table(file).slice(0, 0), file)
+    counts = by_key(database_ingest(spark, data, output_dir=out), "table_name", "row_count")
+    assert counts == dict.fromkeys(SCHEMAS, 1) | {"inspection_step": 0}

@@ -107,8 +107,12 @@ def duplicate_rows(
     period: Period,
     alphabet: Alphabet,
     gathered: DataFrame | None = None,
+    images: DataFrame | None = None,
 ) -> DataFrame:
-    """The numbered rows of the report on the given equipment, each with its `equipment_id`."""
+    """The numbered rows of the report on the given equipment, each with its `equipment_id`.
+
+    Given the `gathered_images` of its findings, the image table is not read.
+    """
     rule = Period.through_next_midnight
     listed = findings_in_period(
         tables, equipment, period, rule, only_duplicated=True, gathered=gathered
@@ -127,5 +131,6 @@ def duplicate_rows(
         .select("plant_name", "equipment_id", *plain, "image_ids")
     )
     numbered = number_stored_rows(rows, ["plant_name"], EQUIPMENT_ORDER, alphabet)
-    pictured = numbered.join(image_keys(rows, tables), "step_id", "left")
+    keys = image_keys(rows, tables) if images is None else images
+    pictured = numbered.join(keys, "step_id", "left")
     return pictured.select("plant_name", "row_no", *COLUMNS, "equipment_id")

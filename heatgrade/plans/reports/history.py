@@ -217,11 +217,16 @@ def listed_findings(
 
 
 def finding_rows(
-    tables: Tables, listed: DataFrame, period: Period, alphabet: Alphabet
+    tables: Tables,
+    listed: DataFrame,
+    period: Period,
+    alphabet: Alphabet,
+    images: DataFrame | None = None,
 ) -> DataFrame:
     """The numbered rows of `listed_findings`, with the `equipment_id` in place of the history.
 
     Numbers, crews and images are found by keys alone, and meet the wide rows in a single shuffle.
+    Given the `gathered_images` of these findings, the image table is not read.
     """
     shifts = as_shifts(tables.until("work_log", period.last_day)).where(
         (F.col("started_at") < period.end) & (F.col("completed_at") > period.start)
@@ -236,7 +241,7 @@ def finding_rows(
     shown = [name for name in COLUMNS if name not in HISTORY_ARRAYS]
     return (
         listed.join(numbered, "step_id")
-        .join(image_keys(listed, tables), "step_id", "left")
+        .join(image_keys(listed, tables) if images is None else images, "step_id", "left")
         .select("plant_name", "row_no", *shown, "equipment_id")
     )
 

@@ -19,10 +19,15 @@ EVENT_LOG_SETTINGS = {
     ),
 }
 
+SHUFFLED_ROWS = ("Shuffle Read Metrics", "Total Records Read")
+SCANNED_ROWS = ("Input Metrics", "Records Read")
+
 
 @contextmanager
-def recorded_stages(spark: SparkSession) -> Iterator[list[list[int]]]:
-    """Once the block has ended: for each stage in it, the shuffled rows that each task read."""
+def recorded_stages(
+    spark: SparkSession, metric: tuple[str, str] = SHUFFLED_ROWS
+) -> Iterator[list[list[int]]]:
+    """Once the block has ended: for each stage in it, a `metric` of each task."""
     context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     known = log.stat().st_size
@@ -33,13 +38,12 @@ def recorded_stages(spark: SparkSession) -> Iterator[list[list[int]]]:
         context.setLocalProperty("recording", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
 
-    shuffled = defaultdict(list)
+    measured, (group, name) = defaultdict(list), metric
     with log.open("rb") as lines:
         lines.seek(known)
         for line in lines:
             if line.startswith(b'{"Event":"SparkListenerStageSubmitted"') and tag.encode() in line:
-                stages.append(shuffled[json.loads(line)["Stage Info"]["Stage ID"]])
+                stages.append(measured[json.loads(line)["Stage Info"]["Stage ID"]])
             elif line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
-                read = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                shuffled[task["Stage ID"]].append(read)
+                measured[task["Stage ID"]].append(task["Task Metrics"][group][name])

@@ -14,7 +14,7 @@ from heatgrade.operators.areas import equipment_in_areas
 from heatgrade.plans.reports.areas import DUPLICATES, GRADED, HISTORY, AreaRequest, read_area_report
 from heatgrade.sources.sinks import path_key
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.stages import recorded_stages
+from tests.support.stages import SCANNED_ROWS, recorded_stages
 from tests.support.tables import frame
 
 
@@ -145,6 +145,38 @@ def test_all_kinds_of_report_share_one_shuffle_of_the_steps(spread_spark, source
         assert_same_rows(rows, getattr(campaign, report)(spread_spark, data))
 
 
+def test_all_kinds_of_report_share_one_reading_of_the_images(spark, source, out):
+    unused = [{"id": f"{n}"} for n in range(5_000)]
+    data = source(
+        equipment_defect=[{}, {"id": "again"}],
+        inspection_step=[{"image_ids": ["m1", None, "unknown"]}],
+        inspection_image=[{}, *unused],
+    )
+    with recorded_stages(spark, SCANNED_ROWS) as stages:
+        area_report_run(spark, data, output_dir=out)
+    assert len(unused) <= sum(map(sum, stages)) < 2 * len(unused)
+    for report in (GRADED, HISTORY, DUPLICATES):
+        shown = Edition(spark, out).read(report).select("visual_image_ids").distinct()
+        assert tuples(shown) == [(["m1.jpg"],)]
+
+
+@pytest.mark.parametrize(
+    "repeated",
+    [
+        {"inspector": [{}, {}], "inspection_step": [{"image_ids": ["m1"]}, {"id": None}]},
+        {"inspection_step": [{"image_ids": ["m1"]}, {"image_ids": ["m2"], "inspection_id": "i2"}]},
+    ],
+)
+def test_repeated_ids_show_the_images_that_the_single_report_shows(spark, source, out, repeated):
+    closing = {"id": "i2", "started_at": "2026-05-01"}
+    data = source(inspection=[{}, closing], inspection_image=[{}, {"id": "m2"}], **repeated)
+    requests = [AreaRequest(HISTORY, "North"), AreaRequest(DUPLICATES, "North")]
+    area_report_run(spark, data, requests=requests, output_dir=out)
+    _, rows = read_area_report(spark, out, requests[0], REPORT_PERIOD)
+    both = (rows, history_protocol(spark, data))
+    assert_same_rows(*(each.select("step_id", "visual_image_ids").distinct() for each in both))
+
+
 @pytest.mark.parametrize(
     "text",
     [

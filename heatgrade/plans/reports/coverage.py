@@ -2,6 +2,9 @@
 
 The dates and the coverage by visit count deleted inspections, and stop at 00:00 on the period's
 last day. The coverage by equipment takes live inspections on whole days.
+
+Functions that are given `stored` inspections, which must cover the period, read those instead of
+the whole table.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,9 +49,17 @@ def coverage_by_equipment(
     return summary_by_equipment(tables, equipment_of_named_plants(tables), period, alphabet)
 
 
-def header_visits(tables: Tables, period: Period) -> DataFrame:
+def header_visits(tables: Tables, period: Period, stored: DataFrame | None = None) -> DataFrame:
     """The inspections that the dates and the coverage by visit are made from."""
-    return tables.around("inspection", period).where(period.to_last_midnight("started_at"))
+    inspections = tables.around("inspection", period) if stored is None else stored
+    return inspections.where(period.to_last_midnight("started_at"))
+
+
+def daily_visits(tables: Tables, period: Period, stored: DataFrame | None = None) -> DataFrame:
+    """The inspections that began on the period's whole days, deleted or not."""
+    if stored is None:
+        return tables.during("inspection", period)
+    return stored.where(period.whole_days("started_at"))
 
 
 def dates_inspected(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
@@ -63,26 +74,37 @@ def dates_inspected(inspections: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
-def covered_at_each_visit(tables: Tables, equipment: DataFrame, period: Period) -> DataFrame:
+def covered_at_each_visit(
+    tables: Tables, equipment: DataFrame, period: Period, stored: DataFrame | None = None
+) -> DataFrame:
     """The visited devices, their stored totals multiplied by their number of visits."""
-    visits = header_visits(tables, period).groupBy("equipment_id").agg(F.count("*").alias("visits"))
+    inspections = header_visits(tables, period, stored)
+    visits = inspections.groupBy("equipment_id").agg(F.count("*").alias("visits"))
     visited = equipment.where(is_device()).join(visits, "equipment_id")
     return visited.withColumns({total: F.col(total) * F.col("visits") for total in TOTALS})
 
 
 def summary_by_visit(
-    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+    tables: Tables,
+    equipment: DataFrame,
+    period: Period,
+    alphabet: Alphabet,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `coverage_by_visit`. `starts_facility` marks where a heading is printed."""
-    folders = _sum_by_folder(covered_at_each_visit(tables, equipment, period), alphabet)
+    folders = _sum_by_folder(covered_at_each_visit(tables, equipment, period, stored), alphabet)
     return mark_first_rows(folders, ["plant_name", "facility_name"], "starts_facility")
 
 
 def summary_by_equipment(
-    tables: Tables, equipment: DataFrame, period: Period, alphabet: Alphabet
+    tables: Tables,
+    equipment: DataFrame,
+    period: Period,
+    alphabet: Alphabet,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of `coverage_by_equipment` for the given equipment."""
-    inspected = tables.during("inspection", period).where(is_live()).select("equipment_id")
+    inspected = daily_visits(tables, period, stored).where(is_live()).select("equipment_id")
     devices = equipment.where(is_device()).join(inspected.distinct(), "equipment_id")
     return _sum_by_folder(devices, alphabet)
 

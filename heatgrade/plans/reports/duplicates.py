@@ -14,7 +14,7 @@ from heatgrade.operators.defects import UNIT, duplicated_defects
 from heatgrade.operators.equipment import selected_equipment
 from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.ordering import number_stored_rows
-from heatgrade.operators.protocols import EQUIPMENT_ORDER
+from heatgrade.operators.protocols import EQUIPMENT_ORDER, NOTHING_SHARED, Shared
 from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
@@ -94,10 +94,13 @@ def duplicates_results(
     facility: str = ALL,
     folder: str = ALL,
     alphabet: Alphabet = CODE_POINT,
+    shared: Shared = NOTHING_SHARED,
 ) -> Results:
     """The named results of `duplicates_report`."""
     equipment = selected_equipment(tables, scope, facility, folder)
-    rows = partial(duplicate_rows, tables, equipment, period, alphabet)
+    rows = partial(
+        duplicate_rows, tables, equipment, period, alphabet, shared.findings, shared.images
+    )
     return {"data": lambda: rows().drop("equipment_id")}
 
 

@@ -1,7 +1,7 @@
 """The protocols that list every finding with its crew and the equipment's earlier readings."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from typing import Any, Literal
 
@@ -17,12 +17,17 @@ from heatgrade.operators.history import HISTORY_ARRAYS, HISTORY_SINCE, history_e
 from heatgrade.operators.images import IMAGE_ARRAYS, image_keys
 from heatgrade.operators.joins import attach
 from heatgrade.operators.ordering import number_rows
-from heatgrade.operators.protocols import EQUIPMENT_ORDER
+from heatgrade.operators.protocols import EQUIPMENT_ORDER, NOTHING_SHARED, Shared
 from heatgrade.operators.readings import findings_in_period, with_inspector
 from heatgrade.operators.shifts import CREW_ARRAYS, as_shifts, shift_matches, with_crew
 from heatgrade.parameters import ALL, Role, job
 from heatgrade.period import Period
-from heatgrade.plans.reports.coverage import dates_inspected, header_visits, summary_by_equipment
+from heatgrade.plans.reports.coverage import (
+    daily_visits,
+    dates_inspected,
+    header_visits,
+    summary_by_equipment,
+)
 from heatgrade.plans.reports.publishing import Results, describe_request, publish_by_plant
 from heatgrade.session import once
 from heatgrade.sources.schemas import MEASURE
@@ -173,35 +178,44 @@ def history_results(
     history_since: date = HISTORY_SINCE,
     history_as: HistoryForm = "arrays",
     alphabet: Alphabet = CODE_POINT,
+    shared: Shared = NOTHING_SHARED,
 ) -> Results:
     """The named results of `history_protocol`. Only `data` is narrowed by facility and folder."""
     whole_plants = selected_equipment(tables, scope)
     narrowed = selected_equipment(tables, scope, facility, folder)
-    listed = once(partial(listed_findings, tables, narrowed, period))
+    listed = once(partial(listed_findings, tables, narrowed, period, shared.findings))
+    visits = header_visits(tables, period, shared.inspections)
 
     def entries() -> DataFrame:
         days = {"since": history_since, "before": period.first_day}
-        return earlier_readings(tables, scope, listed(), **days)
+        if shared.history is None:
+            return earlier_readings(tables, scope, listed(), **days)
+        return _readings_among(shared.history, listed(), **days)
 
     def data() -> DataFrame:
-        rows = finding_rows(tables, listed(), period, alphabet)
+        rows = finding_rows(tables, listed(), period, alphabet, shared.images)
         return with_history(rows, entries()).drop("equipment_id") if as_arrays else rows
 
     as_arrays = history_as == "arrays"
     return {
         "data": data,
         **({} if as_arrays else {"history": entries}),
-        "inspection_dates": partial(dates_inspected, header_visits(tables, period), whole_plants),
-        "inspection_summary": partial(summary_by_equipment, tables, whole_plants, period, alphabet),
+        "inspection_dates": partial(dates_inspected, visits, whole_plants),
+        "inspection_summary": partial(
+            summary_by_equipment, tables, whole_plants, period, alphabet, shared.inspections
+        ),
     }
 
 
-def express_results(tables: Tables, scope: Scope, period: Period, **choices: Any) -> Results:
+def express_results(
+    tables: Tables, scope: Scope, period: Period, shared: Shared = NOTHING_SHARED, **choices: Any
+) -> Results:
     """The named results of `express_protocol`, with the choices of `history_results`."""
     # The usual rule for the dates stops at 00:00 on the last day, which here is the only one.
-    visits, whole_plants = tables.during("inspection", period), selected_equipment(tables, scope)
+    visits = daily_visits(tables, period, shared.inspections)
+    whole_plants = selected_equipment(tables, scope)
     return {
-        **history_results(tables, scope, period, **choices),
+        **history_results(tables, scope, period, shared=shared, **choices),
         "inspection_dates": partial(dates_inspected, visits, whole_plants),
     }
 
@@ -256,6 +270,12 @@ def earlier_readings(
     return scope.restrict(history_entries(tables, at_own_site, since, before)).drop("plant_id")
 
 
+def _readings_among(stored: DataFrame, listed: DataFrame, since: date, before: date) -> DataFrame:
+    """The `earlier_readings` of `listed`, picked from those of more findings and more days."""
+    taken = stored.where(Period(since, before - timedelta(days=1)).whole_days("started_at"))
+    return attach(taken, listed.select("equipment_id").distinct(), ["equipment_id"], "left_semi")
+
+
 def with_history(rows: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat the `earlier_readings` as arrays on all `finding_rows` of their equipment."""
     packed = attach(rows, pack_history(entries, ["equipment_id"]), ["equipment_id"])

@@ -6,9 +6,10 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any, Literal, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from heatgrade.functions.collation import CODE_POINT, Alphabet
 from heatgrade.operators.access import Scope, visible_scope
 from heatgrade.operators.joins import attach, union_all
+from heatgrade.operators.protocols import Shared
 from heatgrade.parameters import ALL, ParameterError, Role, check_filled, check_type, job
 from heatgrade.period import Period
 from heatgrade.plans.reports.act import act_results
@@ -30,9 +32,11 @@ from heatgrade.plans.reports.publishing import (
     publish_by_plant,
     publish_whole,
 )
+from heatgrade.plans.reports.sharing import share, spanning
 from heatgrade.plans.reports.work_record import work_results
-from heatgrade.session import concurrently
+from heatgrade.session import concurrently, once
 from heatgrade.sources.keyed_table import KeyedTable
+from heatgrade.sources.scratch import cleaning_up
 from heatgrade.sources.sinks import FileFormat, path_key
 from heatgrade.sources.tables import Tables
 
@@ -141,6 +145,8 @@ def report_register(
     Repeating a request, here or in a later run, replaces its report and its entry. A request for
     a plant name that is not open to its requester is refused, and the others go on. It is entered
     as such unless that report has been published, since a refusal must not hide a report.
+
+    Protocols on the same equipment and adjoining days are made from one reading of the tables.
     """
     tables = Tables(spark, data_dir)
     register = KeyedTable(spark, f"{output_dir}/register", REGISTER_SCHEMA, _REGISTER_KEY)
@@ -156,16 +162,23 @@ def report_register(
     for request in latest.values():
         particulars = tuple(value for name, value in vars(request).items() if name != "plant_name")
         by_location[request.location][particulars].append(request)
+    covered = {
+        alike[0]: scopes[alike[0].requester].narrowed_to([each.plant_name for each in alike])
+        for batches in by_location.values()
+        for alike in batches.values()
+    }
+    shared = _shared_work(tables, covered)
 
     def fill(location: str) -> DataFrame:
         folder = f"{output_dir}/{location}"
         return union_all(
-            _issue(tables, scopes[alike[0].requester], alike, folder, file_format)
+            _issue(tables, covered[alike[0]], alike, shared.get(alike[0]), folder, file_format)
             for alike in by_location[location].values()
         )
 
     if by_location:
-        entries = union_all(concurrently(spark, fill, by_location))
+        with cleaning_up():
+            entries = union_all(concurrently(spark, fill, by_location))
         published = register.read().where(F.col("status") == PUBLISHED)
         standing = published.select(*_REGISTER_KEY, F.lit(True).alias("was_published"))
         is_entered = (F.col("status") == PUBLISHED) | F.isnull("was_published")
@@ -174,17 +187,53 @@ def report_register(
     return register.read()
 
 
+def _shared_work(
+    tables: Tables, covered: Mapping[ReportRequest, Scope]
+) -> dict[ReportRequest, Callable[[], Shared]]:
+    """For each request that has work in common with others, a function that does it once."""
+    by_area, shared = defaultdict(list), {}
+    for request, scope in covered.items():
+        if request.report in _CHOICES and scope.plants:
+            by_area[frozenset(scope.plants), request.facility, request.folder].append(request)
+    for (plants, *area), requests in by_area.items():
+        for run in _adjoining(requests, tables):
+            # Severe findings alone are picked before any shuffle, which gathering would give up.
+            needs_all = any(r.report != "graded_protocol" or r.include_developing for r in run)
+            if len(run) > 1 and needs_all:
+                periods = [each.period for each in run]
+                with_history = [each.period for each in run if "history_as" in each.choices]
+                own = (tables.of_plants(plants), covered[run[0]], *area)
+                shared |= dict.fromkeys(run, once(partial(share, *own, periods, with_history)))
+    return shared
+
+
+def _adjoining(requests: Sequence[ReportRequest], tables: Tables) -> list[list[ReportRequest]]:
+    """Split requests where there is a gap between their periods.
+
+    On an ingested copy the periods must overlap, since other months lie in other files.
+    """
+    runs, reach = [], 0 if tables.is_bucketed else 1
+    for request in sorted(requests, key=lambda each: each.period.first_day):
+        so_far = spanning(each.period for each in runs[-1]) if runs else None
+        if so_far and (request.period.first_day - so_far.last_day).days <= reach:
+            runs[-1].append(request)
+        else:
+            runs.append([request])
+    return runs
+
+
 def _issue(
     tables: Tables,
-    visible: Scope,
+    scope: Scope,
     alike: Sequence[ReportRequest],
+    shared: Callable[[], Shared] | None,
     folder: str,
     file_format: FileFormat,
 ) -> DataFrame:
     """Publish requests that differ only in their plant, and return their register entries."""
     spark, sample = tables.spark, alike[0]
     names = [request.plant_name for request in alike]
-    recorded = _recorded(sample, visible.requester_id)
+    recorded = _recorded(sample, scope.requester_id)
     data_rows = F.count("*").alias("data_rows")
 
     if sample.report == _FLEET_REPORT:
@@ -193,12 +242,12 @@ def _issue(
         outcome = {"plant_name": F.lit(None).cast("string"), "status": F.lit(PUBLISHED)}
         return data.agg(data_rows).withColumns(recorded | outcome)
 
-    scope = visible.narrowed_to(names)
     entries = spark.range(1).withColumn("plant_name", F.explode(F.lit(names))).withColumns(recorded)
     if not scope.plants:
         return entries.withColumns({"status": F.lit(REFUSED), "data_rows": F.lit(None)})
     own_tables = tables.of_plants(scope.plants)
-    results = _PLANT_REPORTS[sample.report](own_tables, scope, sample.period, **sample.choices)
+    choices = sample.choices | ({"shared": shared()} if shared else {})
+    results = _PLANT_REPORTS[sample.report](own_tables, scope, sample.period, **choices)
     data = publish_by_plant(spark, scope, results, recorded, folder, file_format)["data"]
     counts = data.groupBy(F.col(filed_by(data)).alias("plant_name")).agg(data_rows)
     is_open = F.col("plant_name").isin(list(scope.plants.values()))

@@ -11,7 +11,9 @@ from heatgrade.operators.access import AccessDenied
 from heatgrade.plans.reports.act import act_document, act_folder
 from heatgrade.plans.reports.issuing import ReportRequest, report_register
 from heatgrade.plans.reports.suite import ReportDefinition, custom_report_suite
-from tests.support.compare import tuples
+from heatgrade.session import concurrently
+from tests.support.compare import assert_same_rows, tuples
+from tests.support.stages import SCANNED_ROWS, recorded_stages
 
 MARCH, APRIL = Period.parse("2026-03-01..2026-03-31"), Period.parse("2026-04-01..2026-04-30")
 
@@ -121,6 +123,63 @@ def test_a_registered_request_makes_its_own_choices(spark, source, out):
         ReportRequest("service_act", 1, MARCH, "4", "North", facility="Hall")
 
 
+def adjoining_protocols():
+    day = Period.parse("2026-03-17..2026-03-17")
+    return [
+        ReportRequest("graded_protocol", 1, MARCH, "1", "North"),
+        ReportRequest("history_protocol", 1, MARCH, "2", "North", history_as="entries"),
+        ReportRequest("express_protocol", 1, day, "3", "North"),
+        ReportRequest("duplicates_report", 1, MARCH, "4", "North"),
+        ReportRequest("graded_protocol", 1, APRIL, "5", "North"),
+    ]
+
+
+def test_adjoining_protocols_read_the_steps_once_and_once_more_for_history(spark, source, out):
+    earlier = {"inspection_id": "old", "started_at": "2026-02-02"}
+    steps = [{}, *({"id": f"{n}", "defect_id": "gone", **earlier} for n in range(5_000))]
+    data = source(inspection_step=steps, equipment_defect=[{}, {"id": "d2"}])
+    with recorded_stages(spark, SCANNED_ROWS) as stages:
+        register = report_register(spark, data, requests=adjoining_protocols(), output_dir=out)
+    assert len(steps) <= sum(map(sum, stages)) < 3 * len(steps)
+    assert [rows for _, rows in tuples(register, "document_number", "data_rows")] == [1, 1, 1, 1, 0]
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_protocols_issued_together_are_those_issued_alone(spark, source, out, copies):
+    days = ["2026-02-02", "2026-03-05", "2026-03-17", "2026-04-01", "2026-05-01", None]
+    visits = [{"id": f"i{n}", "started_at": day} for n, day in enumerate(days)]
+    steps = [each | {"inspection_id": each["id"], "image_ids": ["m1", None]} for each in visits]
+    data = source(
+        equipment=[{}, {"id": "e2"}] * copies,
+        equipment_defect=[{}, {"id": "d2"}, {"id": "d3", "equipment_id": "e2", "unit_name": None}],
+        inspection=[
+            *visits,
+            {"id": "other", "equipment_id": "e2", "started_at": "2026-03-20"},
+            {"id": "deleted", "is_deleted": True, "started_at": "2026-03-09"},
+            {"id": "nowhere", "equipment_id": None, "inspector_id": None},
+        ],
+        inspection_step=[
+            *steps,
+            {"id": "s1", "inspection_id": "other", "defect_id": "d3", "started_at": "2026-02-03"},
+            {"id": "s2", "inspection_id": "nowhere", "defect_id": None},
+        ],
+    )
+    requests = adjoining_protocols()
+    report_register(spark, data, requests=requests, output_dir=f"{out}/together")
+
+    def compare(request):
+        folder = f"{out}/{request.document_number}"
+        report_register(spark, data, requests=[request], output_dir=folder)
+        alone = Edition(spark, f"{folder}/{request.location}")
+        together = Edition(spark, f"{out}/together/{request.location}")
+        assert together.results == alone.results
+        for result in set(alone.results) - {"request"}:
+            assert not alone.read(result).isEmpty()
+            assert_same_rows(together.read(result), alone.read(result))
+
+    concurrently(spark, compare, requests)
+
+
 @pytest.mark.parametrize("omitted", ["requester", "period", "document_number", "plant_name"])
 def test_an_incomplete_request_is_rejected(omitted):
     fields = {

@@ -15,7 +15,7 @@ from heatgrade.sources.editions import drafting
 from heatgrade.sources.filesystem import Location
 from heatgrade.sources.filing import Filing, folder_columns, store_filed
 from heatgrade.sources.relational import is_database, nest_relations, read_snapshot
-from heatgrade.sources.schemas import BUCKET_KEYS, SCHEMAS
+from heatgrade.sources.schemas import BUCKET_KEYS, FILED_PLANT, SCHEMAS
 from heatgrade.sources.scratch import cleaning_up, materialize
 from heatgrade.sources.sinks import empty_table, load
 from heatgrade.sources.tables import (
@@ -111,12 +111,13 @@ def ingest(
         filed, bucketing = filing.tables[name], None
         if key := BUCKET_KEYS.get(name):
             spread_keys = [] if key == "id" else heavy_keys(checked[name], key)
-            bucketing = Bucketing(key, buckets, folder_columns(filed), spread_keys)
-        store_filed(filed, copy, name, bucketing)
+            bucketing = Bucketing(key, buckets, folder_columns(filing.labelled(filed)), spread_keys)
+        store_filed(filed, copy, name, bucketing, filing.labelled)
         if name == "inspection_step":
             # Read as plain files, because a scan by buckets has only one task for each.
-            written = load(spark, table_path(copy, name), steps.schema)
-            store_filed(filing.images(written), copy, "inspection_image", None)
+            lists = filing.labelled(filed).select("inspection_id", "image_ids", FILED_PLANT)
+            written = load(spark, table_path(copy, name), lists.schema)
+            store_filed(filing.images(written), copy, "inspection_image", None, filing.labelled)
 
     with cleaning_up(), drafting(spark, output_dir) as draft:
         draft.withdraw(*CORRECTED.values())

@@ -47,15 +47,23 @@ class Bucketing(NamedTuple):
         description = Location(spark, f"{path}/{_DESCRIPTION}")
         return cls(**json.loads(description.read_text())) if description.exists() else None
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Replace the table at `path` by `rows`, which have a unique `id`."""
-        spark, is_spread = rows.sparkSession, is_among(self.key, self.spread_keys)
-        tasks = max(self.buckets, shuffle_partitions(spark))
+    def gather(self, rows: DataFrame, *left_behind: str) -> DataFrame:
+        """Bring the rows of each file into one task, without the folder columns `left_behind`.
+
+        The rows have a unique `id`.
+        """
+        is_spread = is_among(self.key, self.spread_keys)
+        tasks = max(self.buckets, shuffle_partitions(rows.sparkSession))
         bucket = F.pmod(F.hash(self.key), self.buckets)
         file = F.when(is_spread, F.pmod(F.hash("id"), 4 * tasks)).otherwise(bucket)
+        dealt = rows.withColumn("_task", F.pmod(F.hash(file, *self.folders), tasks))
+        return dealt.drop(*left_behind).repartitionById(tasks, "_task").drop("_task")
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Replace the table at `path` by `rows`. To get few files, `gather` them first."""
+        spark, is_spread = rows.sparkSession, is_among(self.key, self.spread_keys)
         writer = (
             rows.withColumn(PLACEMENT, F.when(is_spread, SPREAD).otherwise(BUCKETED))
-            .repartition(tasks, file, *self.folders)
             .write.bucketBy(self.buckets, self.key)
             .options(path=Location(spark, path).uri(), partitionOverwriteMode="static")
         )

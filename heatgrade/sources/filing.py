@@ -8,7 +8,7 @@ a folder that every request opens. That is rare, and happens in three ways:
 - An image is listed by steps of several plants.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +28,13 @@ from heatgrade.sources.scratch import materialize
 from heatgrade.sources.sinks import folder_key, store
 from heatgrade.sources.tables import table_file, table_path
 
-# Plants go through the joins as numbers, which are short and are aggregated without sorting.
+# Plants go through the shuffles as numbers, which are short and are aggregated without sorting.
 _PLANT_NO = "plant_no"
 _SEVERAL_NO = -1
 
 
 class Filing:
-    """The source tables with `FILED_PLANT` and the month columns, where they are split by them.
+    """The source tables with a plant's number and the month columns, where they are split by them.
 
     `tables` holds all but the `images`. Whole steps are read only when they are written. With
     `steps_arrive_with_inspection`, the inspection's start, if known, becomes their `synced_at`.
@@ -51,8 +51,8 @@ class Filing:
         owners = materialize(owned.selectExpr("id AS equipment_id", _PLANT_NO))
         points = owned.select(F.explode("control_points.id").alias("control_point_id"), _PLANT_NO)
         sited = materialize(attach(tables["inspection"], owners, ["equipment_id"]))
-        self._visits = sited.selectExpr("id AS inspection_id", _PLANT_NO)
-        ties = materialize(_ties(tables, owners, self._visits))
+        visits = sited.selectExpr("id AS inspection_id", _PLANT_NO)
+        self._ties = ties = materialize(_ties(tables, owners, visits))
 
         tied = _only_plant("inspection_id", ties).toDF("id", "tied_no")
         inspections = (
@@ -77,25 +77,38 @@ class Filing:
             ("sticker_installation", "control_point_id", points.dropna()),
         ]:
             placed[name] = attach(tables[name], folders, [key])
-        self.tables = dict(tables) | {name: self._labelled(rows) for name, rows in placed.items()}
+        self.tables = dict(tables) | placed
         for name, time in EVENT_TIMES.items():
             self.tables[name] = self.tables[name].withColumn(EVENT_MONTH, month_of(time))
         self._images = self.tables.pop("inspection_image")
 
     def images(self, stored_steps: DataFrame) -> DataFrame:
-        """The images, filed by the lists of the steps as stored, which are not gathered again."""
-        sited = stored_steps.join(self._visits.dropna(), "inspection_id")
+        """The images, filed by the lists of the steps as stored, which are not gathered again.
+
+        An image goes by the plant of its step's inspection. The step's `FILED_PLANT` says which
+        that is, unless the inspection ties plants together or has no plant of its own.
+        """
+        homes = self._ties.selectExpr("inspection_id", f"visited_no AS {_PLANT_NO}").distinct()
+        homeless = materialize(homes.where(F.isnull(_PLANT_NO)).select("inspection_id"))
+        is_shared = F.col(FILED_PLANT) == SEVERAL_PLANTS
+        in_folders = stored_steps.where(~is_shared).join(self._labels, FILED_PLANT)
+        sited = union_all(
+            [
+                in_folders.join(homeless, "inspection_id", "left_anti"),
+                stored_steps.where(is_shared).join(homes.dropna(), "inspection_id"),
+            ]
+        )
         of_images = _only_plant("id", sited.select(F.explode("image_ids").alias("id"), _PLANT_NO))
         # An id is never hot, so its join can use the partitions that the aggregate left.
-        return self._labelled(self._images.join(of_images, "id", "left"))
+        return self._images.join(of_images, "id", "left")
 
-    def _labelled(self, rows: DataFrame) -> DataFrame:
+    def labelled(self, rows: DataFrame) -> DataFrame:
+        """Add the folder of a plant's number as `FILED_PLANT`, if the rows have such a number."""
+        if _PLANT_NO not in rows.columns:
+            return rows
         unlabelled = F.when(F.col(_PLANT_NO) == _SEVERAL_NO, SEVERAL_PLANTS).otherwise(NO_PLANT)
-        return (
-            rows.join(self._labels, _PLANT_NO, "left")
-            .withColumn(FILED_PLANT, F.coalesce(FILED_PLANT, unlabelled))
-            .drop(_PLANT_NO)
-        )
+        named = rows.join(self._labels, _PLANT_NO, "left")
+        return named.withColumn(FILED_PLANT, F.coalesce(FILED_PLANT, unlabelled))
 
 
 def folder_columns(filed: DataFrame) -> dict[str, str]:
@@ -104,20 +117,33 @@ def folder_columns(filed: DataFrame) -> dict[str, str]:
     return {n: types[n] for n in (FILED_PLANT, INSPECTION_MONTH, EVENT_MONTH) if n in types}
 
 
-def store_filed(filed: DataFrame, folder: str, name: str, bucketing: Bucketing | None) -> None:
-    """Write a source table split by its `folder_columns`, and in buckets if it has a bucketing."""
+def store_filed(
+    filed: DataFrame,
+    folder: str,
+    name: str,
+    bucketing: Bucketing | None,
+    labelled: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Write a source table split by its `folder_columns`, and in buckets if it has a bucketing.
+
+    Rows with a plant's number are `labelled` after the shuffle, which so carries no folder names.
+    """
+    is_numbered = _PLANT_NO in filed.columns
     if bucketing:
-        bucketing.write(filed, table_path(folder, name))
+        # Tasks go by the folder's name, because a plant's number may differ from load to load.
+        gathered = bucketing.gather(labelled(filed), *([FILED_PLANT] if is_numbered else []))
+        bucketing.write(labelled(gathered).drop(_PLANT_NO), table_path(folder, name))
     else:
-        folders = list(folder_columns(filed))
-        gathered = filed.hint("rebalance", *folders) if folders else filed
-        store(gathered, folder, table_file(name), partition_by=folders)
+        places = [*([_PLANT_NO] if is_numbered else []), *folder_columns(filed)]
+        gathered = labelled(filed.hint("rebalance", *places) if places else filed).drop(_PLANT_NO)
+        store(gathered, folder, table_file(name), partition_by=list(folder_columns(gathered)))
 
 
 def _ties(tables: Mapping[str, DataFrame], owners: DataFrame, visits: DataFrame) -> DataFrame:
     """Each inspection with the equipment outside its plant whose defects it saw.
 
-    A pair comes with the `_PLANT_NO` of either side, where that side has one.
+    A pair comes with the `_PLANT_NO` of either side, where that side has one. `visited_no` is that
+    of the inspection's side.
     """
     defects = tables["equipment_defect"].selectExpr("id AS defect_id", "equipment_id")
     registered = attach(defects, owners.withColumnRenamed(_PLANT_NO, "owner_no"), ["equipment_id"])
@@ -125,8 +151,9 @@ def _ties(tables: Mapping[str, DataFrame], owners: DataFrame, visits: DataFrame)
     return (
         sightings.join(visits, "inspection_id")
         .where(~F.equal_null(_PLANT_NO, "owner_no"))
-        .withColumn(_PLANT_NO, F.explode(F.array_compact(F.array(_PLANT_NO, "owner_no"))))
-        .select("inspection_id", "equipment_id", _PLANT_NO)
+        .withColumnRenamed(_PLANT_NO, "visited_no")
+        .withColumn(_PLANT_NO, F.explode(F.array_compact(F.array("visited_no", "owner_no"))))
+        .select("inspection_id", "equipment_id", "visited_no", _PLANT_NO)
     )
 
 

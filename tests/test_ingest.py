@@ -22,10 +22,12 @@ from heatgrade.plans.upkeep.monthly_run import monthly_protocol_run
 from heatgrade.sources.buckets import Bucketing
 from heatgrade.sources.relational import uuid_ranges
 from heatgrade.sources.schemas import SCHEMAS
+from heatgrade.sources.sinks import path_key
 from heatgrade.sources.tables import table_path
 from heatgrade.sources.validation import SourceError, check_ids
 from heatgrade.streaming.runner import read_inbox
 from tests.support.compare import assert_same_rows, by_key, query, tuples
+from tests.support.stages import recorded_stages
 from tests.support.tables import frame
 
 
@@ -81,6 +83,55 @@ def test_more_steps_fill_the_files_before_they_multiply_them(spark, source, out)
     assert rows_per_file(out, "inspection") == [50]
 
 
+def test_filing_the_images_does_not_shuffle_the_steps_again(spark, source, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    ids = [str(uuid.uuid4()) for _ in range(1_000)]
+    listing = {"defect_id": None, "image_ids": ["m1"]}
+    steps = [{"id": f"s{n}", "inspection_id": ids[n % 1_000], **listing} for n in range(20_000)]
+    data = source(inspection=[{"id": each} for each in ids], inspection_step=steps)
+    with recorded_stages(session) as stages:
+        source_ingest(session, data, output_dir=out)
+    # The ids are compared, the steps meet their inspections, and they go to their files.
+    assert 3 * len(steps) <= sum(map(sum, stages)) < 4 * len(steps)
+
+
+def test_an_image_is_filed_by_the_plant_of_its_inspections(spread_spark, source, out):
+    steps = {
+        "plain": {"defect_id": None},
+        "tied": {"inspection_id": "i2", "defect_id": "southern"},
+        "stray": {"inspection_id": "i3", "defect_id": "unowned"},
+        "homeless": {"inspection_id": "i4", "defect_id": "southern"},
+        "orphan": {"inspection_id": None},
+        "southern": {"inspection_id": "i5", "defect_id": "southern"},
+    }
+    data = source(
+        plant=[{}, {"id": "p2", "facilities": None}],
+        equipment=[{}, {"id": "e2", "plant_id": "p2"}],
+        equipment_defect=[
+            {"id": "southern", "equipment_id": "e2"},
+            {"id": "unowned", "equipment_id": None},
+        ],
+        inspection=[
+            *({"id": f"i{n}"} for n in (1, 2, 3)),
+            {"id": "i4", "equipment_id": None},
+            {"id": "i5", "equipment_id": "e2"},
+        ],
+        inspection_step=[
+            *({"id": n, "image_ids": [n, n, None, "all"], **step} for n, step in steps.items()),
+            {"id": "bare", "image_ids": None},
+        ],
+        inspection_image=[{"id": name} for name in (*steps, "all", "unused")],
+    )
+    source_ingest(spread_spark, data, output_dir=out)
+    assert by_key(Tables(spread_spark, out).as_filed("inspection_image"), "id", "filed_plant") == {
+        **dict.fromkeys(["plain", "tied", "stray"], path_key("p1")),
+        **dict.fromkeys(["homeless", "orphan", "unused"], "none"),
+        "southern": path_key("p2"),
+        "all": "several",
+    }
+
+
 def test_different_ids_with_one_hash_are_accepted(spark):
     with mock.patch.object(F, "xxhash64", return_value=F.lit(0)):
         check_ids({"plant": spark.range(3)})
